@@ -37,7 +37,8 @@ _SCALED_TAIL = (
 )
 
 
-def _polynomial(coefficients: Sequence[float], x: str) -> str:
+def polynomial(coefficients: Sequence[float], x: str) -> str:
+    """The SQL formula of a polynomial in ``x``, from its coefficients with the highest power first."""
     formula = f"{coefficients[0]!r}D"
     for coefficient in coefficients[1:]:
         formula = f"({formula} * ({x}) + {coefficient!r}D)"
@@ -46,7 +47,7 @@ def _polynomial(coefficients: Sequence[float], x: str) -> str:
 
 def _rational(coefficients: Sequence[Sequence[float]], x: str) -> str:
     numerator, denominator = coefficients
-    return f"({_polynomial(numerator, x)} / {_polynomial(denominator, x)})"
+    return f"({polynomial(numerator, x)} / {polynomial(denominator, x)})"
 
 
 def normal_cdf(z: str) -> Column:

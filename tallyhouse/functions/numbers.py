@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import Literal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -48,19 +49,20 @@ def parse_dirty_number(
     text: Column | str,
     tokens: Sequence[str] = (),
     placeholders: Mapping[str, float] | None = None,
-    decimal_comma: bool = False,
+    comma: Literal["thousands", "decimal"] | None = "thousands",
 ) -> Column:
     """A number that was written for people, such as ``$1,200 price drop``.
 
-    ``tokens`` are removed in order. Commas separate thousands unless ``decimal_comma`` is set.
+    ``tokens`` are removed in order, and ``comma`` says what a comma means, if one is allowed.
     What remains must be digits with an optional decimal part. Any other text is null, unless
     ``placeholders`` gives a value for it.
     """
     original = cleaned = as_column(text)
     for token in tokens:
         cleaned = F.replace(cleaned, F.lit(token))
-    cleaned = F.trim(F.replace(cleaned, F.lit(","), F.lit("." if decimal_comma else "")))
-    number = _cast_matching(cleaned, UNSIGNED_PATTERN, "double")
+    if comma is not None:
+        cleaned = F.replace(cleaned, F.lit(","), F.lit("." if comma == "decimal" else ""))
+    number = _cast_matching(F.trim(cleaned), UNSIGNED_PATTERN, "double")
     for placeholder, value in (placeholders or {}).items():
         number = F.when(original == placeholder, float(value)).otherwise(number)
     return number

@@ -29,7 +29,7 @@ def with_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:
 
 
 def join_summaries(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Put two tables with one row per ``by`` group side by side."""
+    """Add a table with one row per ``by`` group to another that is already aggregated."""
     return join_null_safe(left, right, by, "left") if by else with_totals(left, right)
 
 

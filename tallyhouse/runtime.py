@@ -12,6 +12,8 @@ from typing import Any, TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallyhouse.functions.columns import named
 
@@ -92,10 +94,9 @@ def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
 
 def local_frame(spark: SparkSession, schema: str, rows: Sequence[Sequence[Any]]) -> DataFrame:
     """A small literal table that is part of the plan, so reading it starts no Python worker."""
-    if not rows:
-        return spark.createDataFrame([], schema).limit(0)
-    columns = {str(position): pa.array(column) for position, column in enumerate(zip(*rows))}
-    return spark.createDataFrame(pa.table(columns), schema)
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
 def run_concurrently(spark: SparkSession, jobs: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:

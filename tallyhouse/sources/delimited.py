@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import named
 from tallyhouse.functions.numbers import DECIMAL_PATTERN, parse_integer
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _HIGH_BYTES = bytes(range(128, 256))
 # An opening quote and all that follows before the closing one. Possessive, so long fields never backtrack.
 _OPENED_FIELD = '"(?:[^"]++|"")*+'
