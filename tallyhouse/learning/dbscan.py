@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tallyhouse.functions.columns import named
 from tallyhouse.learning.cells import Cells, spread_cells, visit_cells
@@ -71,6 +72,10 @@ def dbscan(points: Points, radius: float, min_points: int) -> DataFrame:
     return everyone.select("id", "point_role", "cluster_id").fillna({"point_role": "noise", "cluster_id": NOISE})
 
 
+def _extended_schema(df: DataFrame, name: str) -> StructType:
+    return StructType([*df.schema, StructField(name, LongType())])
+
+
 def _merges(contacts: DataFrame) -> DataFrame:
     return connected_components(contacts.where("from_core").select(*named(a="source", b="touched")))
 
@@ -111,7 +116,7 @@ class _RadiusSearch:
             return cell.append_column("neighbors", pa.array(self._counts(cell, cell)))
 
         located = spread_cells(points.select("id", "features", self.cells.home().alias("cell")), self.cells.count)
-        return located.groupBy("cell").applyInArrow(count, "id bigint, features array<double>, cell int, neighbors bigint")
+        return located.groupBy("cell").applyInArrow(count, _extended_schema(located, "neighbors"))
 
     def count_elsewhere(self, residents: DataFrame, points: DataFrame) -> DataFrame:
         """For each of ``points``, how many ``more`` neighbours it has in other cells."""
@@ -132,8 +137,7 @@ class _RadiusSearch:
                 roots = join_roots(roots, first, second)
             return cell.append_column("cluster_id", cell["id"].take(roots))
 
-        schema = "id bigint, features array<double>, cell int, cluster_id bigint"
-        return spread_cells(cores, self.cells.count).groupBy("cell").applyInArrow(link, schema)
+        return spread_cells(cores, self.cells.count).groupBy("cell").applyInArrow(link, _extended_schema(cores, "cluster_id"))
 
     def touched_clusters(self, cores: DataFrame, visitors: DataFrame) -> DataFrame:
         """Which clusters are ``touched`` by which ``source``: a core visitor's cluster, or another visitor's id."""

@@ -19,6 +19,9 @@ from tallyhouse.operators.joins import lookup
 TILE_WIDTH = 8
 STEPS = 32
 
+# Stands in for the logarithm of 0, which could not be interpolated.
+_NOTHING = -1e305
+
 
 class Distribution(ABC):
     """Fits and scores any number of features at once."""
@@ -102,27 +105,23 @@ class KernelDensity(Distribution):
         numbered = rows.select("id", "features", F.explode(F.lit(list(feature_nos))).alias("feature_no"))
         values = self._tiled(numbered.selectExpr("id", "feature_no", "features[feature_no - 1] AS value"))
         curves = self._curves(fitted, values.select("feature_no", "tile").distinct(), labels)
-        last_node = TILE_WIDTH * STEPS
         placed = values.select(
             "*",
             *named(
-                offset=f"least(greatest((position - (tile - 0.5D) * {TILE_WIDTH}) * {STEPS}, 0), {last_node})",
-                node=f"least(int(offset), {last_node - 1})",
+                offset=f"least(greatest((position - (tile - 0.5D) * {TILE_WIDTH}) * {STEPS}, 0), {TILE_WIDTH * STEPS})",
+                step=f"least(int(offset), {TILE_WIDTH * STEPS - 1})",
             ),
         )
-        per_class = (
-            f"sum(curves[{no}][node] * (node + 1 - offset) + curves[{no}][node + 1] * (offset - node))"
-            for no in range(len(labels))
-        )
+        per_class = ", ".join(f"sum({_interpolated(f'curves[{class_no}]')})" for class_no in range(len(labels)))
         scored = lookup(placed, curves, ["feature_no", "tile"], "inner")
-        return rows.join(scored.groupBy("id").agg(*named(log_likelihood=f"array({', '.join(per_class)})")), "id")
+        return rows.join(scored.groupBy("id").agg(*named(log_likelihood=f"array({per_class})")), "id")
 
     def _tiled(self, values: DataFrame) -> DataFrame:
         position = f"value / {float(self.bandwidth)!r}D"
         return values.select("*", *named(position=position, tile=f"rint({position} / {TILE_WIDTH})"))
 
     def _curves(self, fitted: DataFrame, wanted: DataFrame, labels: Sequence[int]) -> DataFrame:
-        """For each wanted tile, every class's log density at the tile's evenly spaced nodes.
+        """For each wanted tile, every class's table of log densities.
 
         Only the tile's own kernels and those of the two nearest occupied tiles on each side matter:
         any other lies a whole tile beyond one of these, and weighs less than 1e-13 of it.
@@ -144,11 +143,30 @@ class KernelDensity(Distribution):
 
 
 def _tabulate(tiles: pa.Array, kernel_lists: pa.Array, scales: pa.Array) -> pa.Array:
-    nodes = np.linspace(-0.5, 0.5, TILE_WIDTH * STEPS + 1)
-    curves = []
+    """Four log densities per step: from the kernels to its left and to its right, each at its start and end.
+
+    In a gap between training values the whole log density bends too sharply to be interpolated,
+    but either side's share of it is always smooth.
+    """
+    tables = []
     for tile, kernels, scale in zip(tiles.to_numpy(), kernel_lists, scales.to_numpy()):
         centres, weights = (column.to_numpy() for column in kernels.values.flatten())
-        exponents = -0.5 * np.square(np.clip((tile + nodes[:, None]) * TILE_WIDTH - centres, -1e150, 1e150))
-        peaks = exponents.max(axis=1)
-        curves.append(peaks + np.log(np.exp(exponents - peaks[:, None]) @ weights / scale))
-    return from_matrix(np.array(curves))
+        offsets = (tile + np.linspace(-0.5, 0.5, TILE_WIDTH * STEPS + 1)[:, None]) * TILE_WIDTH - centres
+        terms = np.log(weights / scale) - 0.5 * np.square(np.clip(offsets, -1e150, 1e150))
+        sides, ends = (offsets[:-1] >= 0, offsets[:-1] < 0), (terms[:-1], terms[1:])
+        tables.append(np.column_stack([_log_sum(np.where(side, end, _NOTHING)) for side in sides for end in ends]).ravel())
+    return from_matrix(np.array(tables))
+
+
+def _log_sum(terms: np.ndarray) -> np.ndarray:
+    peaks = terms.max(axis=1)
+    return peaks + np.log(np.exp(np.maximum(terms - peaks[:, None], -50)).sum(axis=1))
+
+
+def _interpolated(table: str) -> str:
+    """The log density at ``offset`` within ``step``, from a table made by :func:`_tabulate`."""
+    left, right = (
+        f"({table}[4 * step + {side}] * (step + 1 - offset) + {table}[4 * step + {side + 1}] * (offset - step))"
+        for side in (0, 2)
+    )
+    return f"greatest({left}, {right}) + ln(1 + exp(-abs({left} - {right})))"

@@ -42,14 +42,14 @@ def user_tables(snapshots: DataFrame, day: date, skipped_schemas: Sequence[str]
 def row_counts(snapshots: DataFrame, day: date, skipped_schemas: Sequence[str] = WORKING_SCHEMAS) -> DataFrame:
     """``live_rows`` per table name on one day. A name that occurs twice counts under its newer id."""
     tracked = user_tables(snapshots, day, skipped_schemas).where(~F.col("table_name").startswith(MONITORING_PREFIX))
-    return tracked.groupBy(*TABLE_NAME).agg(*named(live_rows="max_by(live_rows, table_id)"))
+    return tracked.groupBy("snapshot_date", *TABLE_NAME).agg(*named(live_rows="max_by(live_rows, table_id)"))
 
 
 def row_count_delta(yesterday: DataFrame, today: DataFrame) -> DataFrame:
     """The change between two days' :func:`row_counts`, including tables that appeared or vanished."""
     return (
-        yesterday.withColumnRenamed("live_rows", "rows_yesterday")
-        .join(today.withColumnRenamed("live_rows", "rows_today"), TABLE_NAME, "full")
+        yesterday.selectExpr(*TABLE_NAME, "live_rows AS rows_yesterday")
+        .join(today.selectExpr(*TABLE_NAME, "live_rows AS rows_today"), TABLE_NAME, "full")
         .withColumn("delta", F.expr("rows_today - rows_yesterday"))
     )
 

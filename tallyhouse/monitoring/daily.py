@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.monitoring.campaigns import campaign_responses
 from tallyhouse.monitoring.catalog import biggest_tables, row_count_delta, row_counts
@@ -40,16 +41,16 @@ class DailyInputs:
 def refresh_row_count_delta(snapshots: DataFrame, today: date, warehouse: Warehouse) -> None:
     """Replace the report of row changes, and keep today's counts as tomorrow's baseline.
 
-    The stored baseline is used only if it is yesterday's. On a first or repeated run, yesterday's
-    counts come from its snapshot.
+    Yesterday's counts come from the baseline if it has them, and otherwise from yesterday's snapshot.
+    They stay in the baseline for today, so that a repeated run gives the same report.
     """
     yesterday = today - timedelta(days=1)
-    is_current = warehouse.progress(BASELINE_TABLE) == yesterday.isoformat()
-    before = warehouse.read(BASELINE_TABLE) if is_current else row_counts(snapshots, yesterday)
-    counts = row_counts(snapshots, today)
+    before, now = row_counts(snapshots, yesterday), row_counts(snapshots, today)
+    if yesterday.isoformat() in (warehouse.progress(BASELINE_TABLE) or ()):
+        before = warehouse.read(BASELINE_TABLE).where(F.col("snapshot_date") == yesterday)
     warehouse.commit(
-        replace={DELTA_TABLE: row_count_delta(before, counts), BASELINE_TABLE: counts},
-        progress={BASELINE_TABLE: today.isoformat()},
+        replace={DELTA_TABLE: row_count_delta(before, now), BASELINE_TABLE: before.unionByName(now)},
+        progress={BASELINE_TABLE: [yesterday.isoformat(), today.isoformat()]},
     )
 
 
