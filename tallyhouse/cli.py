@@ -13,14 +13,23 @@ from tallyhouse.runtime import build_session
 PREVIEW_ROWS = 20
 
 # How an option's text is read, by the type of its default. Settings of other types need Python.
-_READERS = {type(None): str, str: str, int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
+_READERS = {
+    type(None): str,
+    str: str,
+    int: int,
+    float: float,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+}
 
 
 def _add_job(commands: argparse._SubParsersAction, name: str, job: Callable) -> None:
     description = inspect.getdoc(job) or ""
     command = commands.add_parser(name, help=description.partition("\n")[0], description=description)
     command.add_argument("data_dir", help="the folder that holds the input tables")
-    command.add_argument("--save", metavar="PATH", help="write the result to this new Parquet folder instead of showing it")
+    command.add_argument(
+        "--save", metavar="PATH", help="write the result to this new Parquet folder instead of showing it"
+    )
     for setting in inspect.signature(job).parameters.values():
         if type(setting.default) in _READERS:
             default = datetime.now().replace(microsecond=0) if setting.name == "as_of" else setting.default

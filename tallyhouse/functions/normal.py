@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+
+from tallyhouse.functions.columns import named
 
 # Numerators and denominators, highest power first, of the three rational approximations in
 # Wichura (1988), "Algorithm AS 241: The percentage points of the normal distribution".
@@ -50,20 +51,24 @@ def _rational(coefficients: Sequence[Sequence[float]], x: str) -> str:
     return f"({polynomial(numerator, x)} / {polynomial(denominator, x)})"
 
 
-def normal_cdf(z: str) -> Column:
-    """The probability of a value at most ``z`` (a SQL formula), to about 15 decimals."""
-    distance = f"if(abs({z}) > 40, 40, abs({z}))"
-    tail = f"exp(-0.5D * ({z}) * ({z})) * {_rational(_SCALED_TAIL, distance)}"
-    return F.expr(f"abs(if(({z}) > 0, 1, 0) - {tail})")
+def with_normal_cdf(df: DataFrame, name: str, z: str) -> DataFrame:
+    """Add the probability of a value at most ``z`` (a SQL formula), to about 15 decimals."""
+    tail = f"exp(-0.5D * _distance * _distance) * {_rational(_SCALED_TAIL, '_distance')}"
+    prepared = df.select("*", *named(_z=z, _distance=f"least(abs({z}), 40D)"))
+    return prepared.select(*df.columns, *named(**{name: f"abs(int(_z > 0) - {tail})"}))
 
 
-def normal_quantile(p: str) -> Column:
-    """The value below which the probability is ``p`` (a SQL formula); exactly 0 at one half."""
-    offset = f"(({p}) - 0.5D)"
+def with_normal_quantile(df: DataFrame, name: str, p: str) -> DataFrame:
+    """Add the value below which the probability is ``p`` (a SQL formula); exactly 0 at one half."""
+    # The polynomials share one non-null argument, which keeps the generated code small enough to be compiled.
     depth = f"sqrt(-ln(least({p}, 1 - ({p}))))"
-    return F.expr(f"""
-        CASE WHEN abs({offset}) <= 0.425D
-             THEN {offset} * {_rational(_CENTRAL_QUANTILE, f"0.180625D - {offset} * {offset}")}
-             WHEN {depth} <= 5 THEN sign({offset}) * {_rational(_TAIL_QUANTILE, f"{depth} - 1.6D")}
-             ELSE sign({offset}) * {_rational(_FAR_TAIL_QUANTILE, f"{depth} - 5")}
-        END""")
+    argument = "if(abs(_offset) <= 0.425D, 0.180625D - _offset * _offset, _depth - if(_depth <= 5, 1.6D, 5D))"
+    quantile = f"""
+        CASE WHEN abs(_offset) <= 0.425D THEN _offset * {_rational(_CENTRAL_QUANTILE, "_x")}
+             WHEN _depth <= 5 THEN sign(_offset) * {_rational(_TAIL_QUANTILE, "_x")}
+             ELSE sign(_offset) * {_rational(_FAR_TAIL_QUANTILE, "_x")} END"""
+    return (
+        df.select("*", *named(_offset=f"({p}) - 0.5D", _depth=depth))
+        .select("*", *named(_x=f"coalesce({argument}, 0D)"))
+        .select(*df.columns, *named(**{name: quantile}))
+    )

@@ -146,4 +146,6 @@ def studentized_range_limit(alpha: float, groups: str, degrees: str) -> Column:
 def kolmogorov_p(scaled_statistic: str) -> Column:
     """The upper tail of Kolmogorov's limiting distribution, which is 1 to double precision below 0.15."""
     term = f"2 * pow(-1, k - 1) * exp(-2 * pow(k * ({scaled_statistic}), 2))"
-    return reported(F.expr(f"if(({scaled_statistic}) < 0.15, 1D, aggregate(sequence(1, 40), 0D, (p, k) -> p + {term}))"))
+    return reported(
+        F.expr(f"if(({scaled_statistic}) < 0.15, 1D, aggregate(sequence(1, 40), 0D, (p, k) -> p + {term}))")
+    )

@@ -48,7 +48,9 @@ def build_account_tables(warehouse: Warehouse) -> None:
     """
     accounts = materialize(_one_version(warehouse.read(cards.STAGED_ACCOUNTS_TABLE), ACCOUNT_KEY, cards.ACCOUNT_TIMES))
     companies = materialize(
-        _one_version(warehouse.read(cards.STAGED_COMPANIES_TABLE), AGREEMENT_KEY, ("docnum_date_open", "docnum_date_close"))
+        _one_version(
+            warehouse.read(cards.STAGED_COMPANIES_TABLE), AGREEMENT_KEY, ("docnum_date_open", "docnum_date_close")
+        )
     )
     counts = accounts.groupBy(*AGREEMENT_KEY).agg(
         *named(n_accounts="count(*)", n_open_accounts="count_if(date_close IS NULL)")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.ingestion.screening import REJECTED_TABLE, screen, with_strict_dates
 from tallyhouse.operators.cleaning import with_audit_columns
 from tallyhouse.sources.inbox import matching_files, newest_files
-from tallyhouse.sources.run_log import LOG_TABLE, RunLog, step_names
+from tallyhouse.sources.run_log import LOG_TABLE, RunLog
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.sources.workbooks import read_workbooks
 
@@ -27,9 +27,7 @@ def load_opt_outs(files: DataFrame, warehouse: Warehouse, as_of: datetime) -> No
     reported, and keeps a start entry without an end; its older workbooks never stand in.
     """
     newest = newest_files(matching_files(files, FEED, ".xlsx"))
-    log = RunLog(warehouse, as_of)
-    start, end = step_names(FEED)
-    warehouse.append(LOG_TABLE, log.folder_entries(start, newest))
+    end_entries = RunLog(warehouse, as_of).start_folders(FEED, newest)
 
     rows = read_workbooks(newest, SHEET_COLUMNS, sheet="active", ignore_case=True)
     filled = rows.where("coalesce(tel_sms, in_list_date, problem) IS NOT NULL")
@@ -39,6 +37,6 @@ def load_opt_outs(files: DataFrame, warehouse: Warehouse, as_of: datetime) -> No
         append={
             OPT_OUTS_TABLE: with_audit_columns(screening.accepted_rows.drop("file_name"), as_of),
             REJECTED_TABLE: rejections,
-            LOG_TABLE: log.folder_entries(end, newest.join(rejections, "folder", "left_anti")),
+            LOG_TABLE: end_entries().join(rejections, "folder", "left_anti"),
         }
     )

@@ -31,8 +31,8 @@ class Screening:
 def screen(rows: DataFrame) -> Screening:
     """Hold back every file in which any row has a ``problem``. The files are decoded only once."""
     decoded = materialize(rows)
-    verdicts = decoded.groupBy(*FILE_KEY).agg(*named(n_rows="count(*)", reason="min(problem)"))
-    faulty = decoded.where("problem IS NOT NULL").select(*FILE_KEY).distinct()
+    verdicts = materialize(decoded.groupBy(*FILE_KEY).agg(*named(n_rows="count(*)", reason="min(problem)")))
+    faulty = verdicts.where("reason IS NOT NULL").select(*FILE_KEY)
     return Screening(lookup(decoded, faulty, FILE_KEY, "left_anti").drop("problem"), verdicts)
 
 

@@ -45,7 +45,7 @@ def dbscan(points: Points, radius: float, min_points: int) -> DataFrame:
     """
     if not points.count:
         return local_frame(points.spark, "id bigint, point_role string, cluster_id bigint", [])
-    search = _RadiusSearch(Cells.around(points.rows, points.count), radius)
+    search = _RadiusSearch(Cells.around(points), radius)
     located = materialize(search.count_at_home(points.rows))
     sparse = located.where(F.col("neighbors") < min_points)
     cores = (
@@ -137,13 +137,17 @@ class _RadiusSearch:
                 roots = join_roots(roots, first, second)
             return cell.append_column("cluster_id", cell["id"].take(roots))
 
-        return spread_cells(cores, self.cells.count).groupBy("cell").applyInArrow(link, _extended_schema(cores, "cluster_id"))
+        return spread_cells(cores, self.cells.count).groupBy("cell").applyInArrow(
+            link, _extended_schema(cores, "cluster_id")
+        )
 
     def touched_clusters(self, cores: DataFrame, visitors: DataFrame) -> DataFrame:
         """Which clusters are ``touched`` by which ``source``: a core visitor's cluster, or another visitor's id."""
 
         def touch(at_home: pa.RecordBatch, guests: pa.RecordBatch) -> pa.RecordBatch:
-            sources, first_guests, source_nos = np.unique(guests["source"].to_numpy(), return_index=True, return_inverse=True)
+            sources, first_guests, source_nos = np.unique(
+                guests["source"].to_numpy(), return_index=True, return_inverse=True
+            )
             clusters, cluster_nos = np.unique(at_home["cluster_id"].to_numpy(), return_inverse=True)
             touching = np.zeros((len(sources), len(clusters)), bool)
             for guest, core in pairs_within(to_matrix(guests["features"]), to_matrix(at_home["features"]), self.radius):
@@ -152,7 +156,9 @@ class _RadiusSearch:
             from_core = guests["from_core"].take(first_guests[source])
             return pa.record_batch({"source": sources[source], "from_core": from_core, "touched": clusters[cluster]})
 
-        guests = visitors.select("features", "cell", *named(source="coalesce(cluster_id, id)", from_core="cluster_id IS NOT NULL"))
+        guests = visitors.select(
+            "features", "cell", *named(source="coalesce(cluster_id, id)", from_core="cluster_id IS NOT NULL")
+        )
         schema = "source bigint, from_core boolean, touched bigint"
         return visit_cells(cores.drop("id"), guests, self.cells.count, touch, schema)
 

@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
 from tallyhouse.learning.vectors import from_matrix
 from tallyhouse.operators.joins import lookup
+from tallyhouse.runtime import collect_bounded, core_count, local_frame
 
+MAX_MODEL_ROWS = 100_000
 # A kernel density is tabulated in tiles this many bandwidths wide, with this many steps per bandwidth.
 TILE_WIDTH = 8
 STEPS = 32
@@ -36,46 +39,34 @@ class Distribution(ABC):
 
 
 class Parametric(Distribution):
-    """A distribution that a few aggregates describe. To add one, implement its two formulas."""
+    """A distribution that a few numbers describe. A subclass only has to state its two kinds of SQL formula."""
 
-    @abstractmethod
-    def parameters(self, value: Column) -> Column:
-        """An aggregate, usually a struct, that estimates the parameters."""
-
-    @abstractmethod
-    def log_density(self, value: Column, parameters: Column) -> Column:
-        """The natural logarithm of the density at ``value``."""
+    # Each parameter as an aggregate of ``value``.
+    estimates: ClassVar[Mapping[str, str]]
+    # The natural logarithm of the density, with ``{value}`` and the parameters as placeholders.
+    log_density: ClassVar[str]
 
     def fit(self, values: DataFrame) -> DataFrame:
-        return values.groupBy("label", "feature_no").agg(self.parameters(F.col("value")).alias("parameters"))
+        fitted = values.groupBy("label", "feature_no").agg(*named(**self.estimates))
+        rows = collect_bounded(fitted, MAX_MODEL_ROWS, "combinations of class and feature")
+        return local_frame(values.sparkSession, fitted.schema.toDDL(), rows)
 
     def score(self, rows: DataFrame, fitted: DataFrame, feature_nos: Sequence[int], labels: Sequence[int]) -> DataFrame:
-        def add_feature(total: Column, feature: Column) -> Column:
-            return total + self.log_density(F.element_at("features", feature["feature_no"]), feature["parameters"])
-
-        # The whole model is one value of classes times features entries, so scoring moves no rows.
-        model = (
-            fitted.groupBy("label")
-            .agg(*named(features="sort_array(collect_list(struct(feature_no, parameters)))"))
-            .agg(*named(_model="sort_array(collect_list(struct(label, features))).features"))
-        )
-        per_class = F.transform("_model", lambda features: F.aggregate(features, F.lit(0.0), add_feature))
-        return lookup(rows, model, []).withColumn("log_likelihood", per_class).drop("_model")
+        # The parameters become literals of one expression, so scoring moves no rows.
+        terms: dict[int, list[str]] = {label: [] for label in labels}
+        for row in sorted(fitted.collect()):
+            parameters = {name: f"double('{row[name]}')" for name in self.estimates}
+            terms[row.label].append(self.log_density.format(value=f"features[{row.feature_no - 1}]", **parameters))
+        per_class = (" + ".join(f"({term})" for term in own) for own in terms.values())
+        return rows.withColumn("log_likelihood", F.expr(f"array({', '.join(per_class)})"))
 
 
 @dataclass(frozen=True)
 class Gaussian(Parametric):
-    """The normal distribution with the class's mean and population variance."""
+    """The normal distribution with the class's mean and population variance, which is kept above zero."""
 
-    min_variance: float = 1e-9
-
-    def parameters(self, value: Column) -> Column:
-        variance = F.greatest(F.var_pop(value), F.lit(self.min_variance))
-        return F.struct(F.avg(value).alias("mean"), variance.alias("variance"))
-
-    def log_density(self, value: Column, parameters: Column) -> Column:
-        deviation, variance = value - parameters["mean"], parameters["variance"]
-        return -0.5 * (F.log(2 * np.pi * variance) + deviation * deviation / variance)
+    estimates = {"mean": "avg(value)", "variance": "greatest(var_pop(value), 1e-9)"}
+    log_density = "-0.5D * (ln(2 * pi() * {variance}) + ({value} - {mean}) * ({value} - {mean}) / {variance})"
 
 
 @dataclass(frozen=True)
@@ -128,13 +119,16 @@ class KernelDensity(Distribution):
         """
         line = "PARTITION BY label, feature_no"
         neighbours = (
-            f"{side}(kernels, {step}) IGNORE NULLS OVER ({line} ORDER BY tile)" for side in ("lag", "lead") for step in (1, 2)
+            f"{side}(kernels, {step}) IGNORE NULLS OVER ({line} ORDER BY tile)"
+            for side in ("lag", "lead")
+            for step in (1, 2)
         )
         tiles = (
             wanted.select("*", F.explode(F.lit(list(labels))).alias("label"), F.lit(True).alias("wanted"))
             .join(fitted, ["label", "feature_no", "tile"], "full")
             .select("*", *named(total=f"sum(n) OVER ({line})", near=f"array(kernels, {', '.join(neighbours)})"))
             .where("wanted")
+            .repartition(core_count(wanted.sparkSession), "feature_no", "tile")
         )
         scale = F.col("total") * (self.bandwidth * np.sqrt(2 * np.pi))
         curve = F.arrow_udf(_tabulate, "array<double>")("tile", F.flatten(F.array_compact("near")), scale)
@@ -154,7 +148,9 @@ def _tabulate(tiles: pa.Array, kernel_lists: pa.Array, scales: pa.Array) -> pa.A
         offsets = (tile + np.linspace(-0.5, 0.5, TILE_WIDTH * STEPS + 1)[:, None]) * TILE_WIDTH - centres
         terms = np.log(weights / scale) - 0.5 * np.square(np.clip(offsets, -1e150, 1e150))
         sides, ends = (offsets[:-1] >= 0, offsets[:-1] < 0), (terms[:-1], terms[1:])
-        tables.append(np.column_stack([_log_sum(np.where(side, end, _NOTHING)) for side in sides for end in ends]).ravel())
+        tables.append(
+            np.column_stack([_log_sum(np.where(side, end, _NOTHING)) for side in sides for end in ends]).ravel()
+        )
     return from_matrix(np.array(tables))
 
 

@@ -8,19 +8,20 @@ exchange positions through a shuffle.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
-from tallyhouse.learning.cells import Cells, spread_cells
+from tallyhouse.learning.cells import CellIndex, spread_cells
 from tallyhouse.learning.neighbors import nearest_neighbors
 from tallyhouse.learning.points import Points
-from tallyhouse.learning.vectors import from_matrix, to_matrix
+from tallyhouse.learning.vectors import from_matrix, to_lists, to_matrix
 from tallyhouse.runtime import materialize
 
 EXCHANGES = 4
@@ -33,11 +34,13 @@ REPULSION, REPELLERS = 5.0, 16
 MAX_PUSH = 4.0
 
 _POSITIONS = "id bigint, x double, y double"
+_EDGES = "cell int, ids array<bigint>, others array<bigint>, weights array<float>"
+_TIES = "cell int, own array<bigint>, watched array<bigint>, heads array<int>, tails array<int>, weights array<float>"
 
 
-def _memberships(distance_lists: pa.Array, total: float) -> pa.Array:
-    """Weights that are 1 at a point's nearest distance and decay just fast enough to add up to ``total``."""
-    distances = to_matrix(distance_lists)
+def _memberships(distances: np.ndarray, neighborhood: int) -> np.ndarray:
+    """Weights that are 1 at a point's nearest distance and decay so as to add up to ``log2(neighborhood)``."""
+    total = math.log2(neighborhood)
     gaps = distances - distances[:, :1]
     weights = (gaps == 0).astype(float)
     solvable = (weights.sum(axis=1) < total) & (total < gaps.shape[1])
@@ -50,27 +53,24 @@ def _memberships(distance_lists: pa.Array, total: float) -> pa.Array:
             break
         rate += np.log(sums / total) * sums / (decayed * gaps).sum(axis=1, keepdims=True)
     weights[solvable] = decayed
-    return from_matrix(weights)
+    return weights
 
 
-def _directed_edges(points: Points, neighborhood: int, reach: float) -> DataFrame:
-    def weigh(distances: pa.Array) -> pa.Array:
-        return _memberships(distances, math.log2(neighborhood))
-
-    lists = nearest_neighbors(points.rows, points, neighborhood - 1, apart="id", reach=reach)
-    weighted = lists.select(
-        "id", F.col("neighbors.id").alias("other"), F.arrow_udf(weigh, "array<double>")("neighbors.distance").alias("weight")
-    )
-    return weighted.select("id", F.inline(F.arrays_zip("other", "weight")))
-
-
-def fuzzy_graph(points: Points, neighborhood: int = 60, reach: float = 1.0) -> DataFrame:
+def fuzzy_graph(points: Points, neighborhood: int = 60) -> DataFrame:
     """One row per pair in which either point is among the other's neighbours, with the ``weight`` of that tie.
 
     A ``neighborhood`` counts the point itself. The two directed weights combine as a fuzzy union.
     """
-    pairs = _directed_edges(points, neighborhood, reach).groupBy(*named(id_a="least(id, other)", id_b="greatest(id, other)"))
-    return pairs.agg(*named(weight="sum(weight) - if(count(*) = 2, min(weight) * max(weight), 0)"))
+
+    def weigh(distances: pa.Array) -> pa.Array:
+        return from_matrix(_memberships(to_matrix(distances), neighborhood))
+
+    return (
+        nearest_neighbors(CellIndex.of(points), neighborhood - 1)
+        .select("*", F.posexplode(F.arrow_udf(weigh, "array<double>")("distances")).alias("place", "weight"))
+        .groupBy(*named(id_a="least(id, neighbor_ids[place])", id_b="greatest(id, neighbor_ids[place])"))
+        .agg(*named(weight="sum(weight) - if(count(*) = 2, min(weight) * max(weight), 0)"))
+    )
 
 
 def _closeness_curve(min_distance: float) -> tuple[float, float]:
@@ -119,18 +119,44 @@ class _Forces:
         return np.minimum(2 * self.b / (squared * (1 + self.a * squared**self.b)), MAX_PUSH / np.sqrt(squared)) * away
 
 
+def _edges_by_cell(neighborhood: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Address every weighted edge to the cells of both its ends, as one row of lists per batch and cell."""
+    for batch in batches:
+        weights = _memberships(to_matrix(batch["distances"]), neighborhood)
+        ids, homes = (np.repeat(batch[name].to_numpy(), weights.shape[1]) for name in ("id", "home"))
+        others, other_homes = (batch[name].flatten().to_numpy() for name in ("neighbor_ids", "neighbor_cells"))
+        edges = {"ids": np.r_[ids, others], "others": np.r_[others, ids], "weights": np.float32([weights] * 2).ravel()}
+        order = np.r_[homes, other_homes].argsort(kind="stable")
+        cells, counts = np.unique(np.r_[homes, other_homes], return_counts=True)
+        yield pa.record_batch({"cell": cells, **{name: to_lists(each[order], counts) for name, each in edges.items()}})
+
+
+def _pack_ties(edges: pa.Table) -> pa.Table:
+    """One row with a cell's whole share of the graph, numbered so that no exchange has to do it again.
+
+    ``watched`` lists the ids that it involves. A tie joins the ``heads``-th of the ``own`` points to
+    the ``tails``-th watched one, and the two directions of a pair are united as in :func:`fuzzy_graph`.
+    """
+    ids, others, weights = (edges[name].combine_chunks().flatten().to_numpy() for name in ("ids", "others", "weights"))
+    own, heads = np.unique(ids, return_inverse=True)
+    watched, tails = np.unique(np.r_[others, own], return_inverse=True)
+    pairs, pair_nos = np.unique(heads * len(watched) + tails[: len(heads)], return_inverse=True)
+    untied = np.ones(len(pairs), np.float32)
+    np.multiply.at(untied, pair_nos, 1 - weights)
+    heads, tails = np.array(np.divmod(pairs, len(watched)), np.int32)
+    lists = {"own": own, "watched": watched, "heads": heads, "tails": tails, "weights": 1 - untied}
+    return pa.table({"cell": edges["cell"][:1], **{name: from_matrix(values[None]) for name, values in lists.items()}})
+
+
 def _relax(forces: _Forces, seed: int, exchange: int, ties: pa.Table, known: pa.Table) -> pa.Table:
     """One cell's epochs between two exchanges: new positions for its points, given all that it was sent."""
     if not len(ties):
         return known.select(["id", "x", "y"]).slice(0, 0)
-    ties, known = ties.sort_by("id"), known.sort_by("id")
-    ids, positions = known["id"].to_numpy(), (known["x"].to_numpy() + 1j * known["y"].to_numpy()).astype(np.complex64)
-    repellers = positions[known["repels"].to_numpy()]
-    others = ties["others"].combine_chunks()
-    own, heads = np.searchsorted(ids, ties["id"].to_numpy()), others.value_parent_indices().to_numpy()
-    tails = np.searchsorted(ids, others.flatten().to_numpy())
-    weights = ties["weights"].combine_chunks().flatten().to_numpy()
-    degrees = np.bincount(heads, weights)
+    own_ids, watched, heads, tails, weights = (ties[name][0].values.to_numpy() for name in ties.column_names[1:])
+    known = known.sort_by("id")
+    sent, repels = (known["x"].to_numpy() + 1j * known["y"].to_numpy()).astype(np.complex64), known["repels"].to_numpy()
+    positions, repellers = sent[~repels], sent[repels]
+    own, degrees = np.searchsorted(watched, own_ids), np.bincount(heads, weights)
     chance = np.random.default_rng([seed, exchange, ties["cell"][0].as_py()])
 
     for epoch in range(EPOCHS_PER_EXCHANGE):
@@ -140,34 +166,35 @@ def _relax(forces: _Forces, seed: int, exchange: int, ties: pa.Table, known: pa.
         pushes = forces.push(positions[own, None] - chance.choice(repellers, (len(own), REPELLERS))).mean(axis=1)
         step = FIRST_STEP * (1 - (exchange + epoch / EPOCHS_PER_EXCHANGE) / EXCHANGES)
         positions[own] += step * (pulls / degrees + REPULSION * pushes)
-    return pa.table({"id": ties["id"], "x": positions[own].real.astype(float), "y": positions[own].imag.astype(float)})
+    return pa.table({"id": own_ids, "x": positions[own].real.astype(float), "y": positions[own].imag.astype(float)})
 
 
-def embed(points: Points, seed: int, neighborhood: int = 60, min_distance: float = 0.6, reach: float = 1.0) -> DataFrame:
+def embed(
+    points: Points, seed: int, neighborhood: int = 60, min_distance: float = 0.6, reach: float = 1.0
+) -> DataFrame:
     """Coordinates ``x`` and ``y`` for every point that keep its neighbours close."""
     if points.count < 2:
         return points.rows.select("id", *named(x="0D", y="0D"))
-    cells = Cells.around(points.rows, points.count)
-    start = materialize(points.rows.select("id", cells.home().alias("cell"), _principal_plane(points).alias("position")))
-    # A point has its own neighbours and those that chose it, and geometry limits how many can do that.
-    ties = materialize(
-        fuzzy_graph(points, neighborhood, reach)
-        .selectExpr("stack(2, id_a, id_b, id_b, id_a) AS (id, other)", "float(weight) AS weight")
-        .groupBy("id")
-        .agg(*named(ties="sort_array(collect_list(struct(other, weight)))"))
-        .join(start, "id")
-        .select("cell", "id", *named(others="ties.other", weights="ties.weight"))
-    )
-    watched = materialize(ties.select("cell", *named(id="explode(array_append(others, id))")).distinct())
+    index = CellIndex.of(points)
+
+    def by_cell(df: DataFrame) -> GroupedData:
+        return spread_cells(df, index.cells.count).groupBy("cell")
+
+    # A cell gets its points' own edges and those that lead to them, and geometry limits how many can.
+    lists = nearest_neighbors(index, neighborhood - 1, carry=["cell"], reach=reach)
+    edges = lists.mapInArrow(partial(_edges_by_cell, neighborhood), _EDGES)
+    ties = materialize(by_cell(edges).applyInArrow(_pack_ties, _TIES))
+    watched = ties.select("cell", F.explode("watched").alias("id"))
 
-    positions = start.select("id", *named(x="position[0]", y="position[1]"))
-    a, b = _closeness_curve(min_distance)
+    start = points.rows.select("id", _principal_plane(points).alias("position"))
+    positions = materialize(start.select("id", *named(x="position[0]", y="position[1]")))
+    forces = _Forces(*_closeness_curve(min_distance))
     for exchange in range(EXCHANGES):
-        # Besides the points it is tied to, every cell is sent a fresh random share of all points as repellers.
-        random_cell = f"int(pmod(xxhash64(id, {seed:d}, {exchange}), {cells.count}))"
+        # Besides the points it watches, every cell is sent a fresh random share of all points as repellers.
+        random_cell = f"int(pmod(xxhash64(id, {seed:d}, {exchange}), {index.cells.count}))"
         known = positions.select("*", *named(cell=random_cell, repels="true")).unionByName(
-            watched.join(positions, "id").select("*", *named(repels="false"))
+            watched.join(positions, "id", "left").select("*", *named(repels="false"))
         )
-        both = spread_cells(ties, cells.count).groupBy("cell").cogroup(spread_cells(known, cells.count).groupBy("cell"))
-        positions = materialize(both.applyInArrow(partial(_relax, _Forces(a, b), seed, exchange), _POSITIONS))
+        moved = by_cell(ties).cogroup(by_cell(known)).applyInArrow(partial(_relax, forces, seed, exchange), _POSITIONS)
+        positions = materialize(moved)
     return positions

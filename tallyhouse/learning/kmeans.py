@@ -66,7 +66,9 @@ class WeightedSample:
         )
         drawn = ranked.orderBy(F.desc("priority")).limit(size + 1).toArrow()
         threshold = drawn["priority"][size].as_py() if len(drawn) > size else 0.0
-        return cls(to_matrix(drawn["features"])[:size], np.maximum(threshold / drawn["importance"].to_numpy()[:size], 1))
+        return cls(
+            to_matrix(drawn["features"])[:size], np.maximum(threshold / drawn["importance"].to_numpy()[:size], 1)
+        )
 
     def centres(self, k: int, chance: np.random.Generator, iterations: int = SAMPLE_ITERATIONS) -> np.ndarray:
         """Up to ``k`` centres, none of them empty: k-means++ seeds, improved by Lloyd's iterations."""
@@ -102,13 +104,19 @@ def assess(points: Points, centre_sets: Sequence[np.ndarray]) -> list[Clustering
         for centres in centre_sets:
             nearest = nearest_centre(features, centres)
             offsets = features - centres[nearest]
-            sums.append(group_sums(nearest, np.column_stack([np.ones(len(batch)), squared_norms(offsets), offsets]), len(centres)))
+            sums.append(
+                group_sums(
+                    nearest, np.column_stack([np.ones(len(batch)), squared_norms(offsets), offsets]), len(centres)
+                )
+            )
         return np.vstack(sums)
 
     totals = points.total(statistics, ["features"]).reshape(-1, points.dimensions + 2)
     ends = np.cumsum([len(centres) for centres in centre_sets])
     return [
-        Clustering(centres, own[:, 0].astype(int), centres + own[:, 2:] / np.maximum(own[:, :1], 1), float(own[:, 1].sum()))
+        Clustering(
+            centres, own[:, 0].astype(int), centres + own[:, 2:] / np.maximum(own[:, :1], 1), float(own[:, 1].sum())
+        )
         for centres, own in zip(centre_sets, np.split(totals, ends[:-1]))
     ]
 
@@ -132,6 +140,7 @@ def fit_kmeans(
             if k in fitted and not clustering.sizes.all():
                 continue
             fitted[k], shifts = clustering, clustering.means - clustering.centres
-            if np.abs(shifts).max() > max_shift and clustering.sizes @ squared_norms(shifts) > min_gain * clustering.inertia:
+            gain = clustering.sizes @ squared_norms(shifts)
+            if np.abs(shifts).max() > max_shift and gain > min_gain * clustering.inertia:
                 moving[k] = clustering.means
     return fitted

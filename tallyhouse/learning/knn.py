@@ -8,41 +8,40 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
+from tallyhouse.learning.cells import CellIndex
 from tallyhouse.learning.neighbors import nearest_neighbors
-from tallyhouse.learning.points import Points
+from tallyhouse.learning.points import FINGERPRINT, Points, with_fingerprint
 from tallyhouse.learning.tuning import Search, score_settings
 from tallyhouse.operators.joins import lookup
 from tallyhouse.runtime import materialize
 
 
 def _vote(k: int) -> str:
-    """The commonest of the first ``k`` of ``labels``, the smallest on ties."""
-    dissent = f"size(array_remove(slice(labels, 1, {k:d}), choice))"
+    """The commonest of the first ``k`` of ``neighbor_labels``, the smallest on ties."""
+    dissent = f"size(array_remove(slice(neighbor_labels, 1, {k:d}), choice))"
     return f"array_min(transform(choices, choice -> struct({dissent} AS dissent, choice AS label))).label"
 
 
 def _with_neighbor_results(queries: DataFrame, train: DataFrame, k: int, results: Sequence[Column]) -> DataFrame:
-    """Add ``results``, which may use a query's ``neighbors``, their ``labels`` and the distinct ``choices``.
+    """Add ``results``, which may use a query's ``neighbor_ids``, ``neighbor_labels`` and distinct ``choices``.
 
     Where rows have a ``fold``, their own fold is skipped. Equal vectors are searched only once, and
     of equal training vectors only the ``k`` with the smallest ids can ever be chosen.
     """
-    apart = "fold" if "fold" in train.columns else None
-    site = ["features", apart] if apart else ["features"]
-    copy_no = F.row_number().over(Window.partitionBy(*site).orderBy("id"))
-    candidates = Points.of(train.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k).drop("copy_no"))
-    sites = materialize(queries.groupBy(*site).agg(*named(id="min(id)")))
-    found = (
-        nearest_neighbors(sites, candidates, k, carry=["label"], apart=apart)
-        .select("*", *named(labels="neighbors.label", choices="array_distinct(neighbors.label)"))
-        .select("id", *results)
-    )
-    return lookup(queries, sites.join(found, "id").drop("id"), site)
+    folds = [name for name in train.columns if name == "fold"]
+    train, queries = with_fingerprint(train, *folds), with_fingerprint(queries, *folds)
+    numbered = train.withColumn("copy_no", F.row_number().over(Window.partitionBy(*FINGERPRINT).orderBy("id")))
+    index = CellIndex.of(Points.of(numbered.where(F.col("copy_no") <= k).drop("copy_no", *FINGERPRINT)))
+    distinct = Points.of(queries.groupBy(*FINGERPRINT, "features", *folds).agg(*named(id="min(id)")))
+    found = nearest_neighbors(index, k, distinct, carry=["label"], apart="fold" if folds else None)
+    answers = found.withColumn("choices", F.array_distinct("neighbor_labels")).select("id", *results)
+    keyed = distinct.rows.select("id", *FINGERPRINT).join(answers, "id").drop("id")
+    return lookup(queries, keyed, FINGERPRINT).drop(*FINGERPRINT)
 
 
 def knn_classify(train: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """Add ``predicted`` and the ``neighbor_ids`` that voted for it, nearest first."""
-    results = named(predicted=_vote(k), neighbor_ids="neighbors.id")
+    results = named(predicted=_vote(k), neighbor_ids="neighbor_ids")
     classified = _with_neighbor_results(queries, train.select("id", "features", "label"), k, results)
     return classified.withColumn("neighbor_ids", F.expr("coalesce(neighbor_ids, array())"))
 
@@ -55,7 +54,8 @@ def knn_search(folded: DataFrame, test: DataFrame, ks: Sequence[int]) -> Search:
     columns = ["id", "features", "label"]
     train = folded.select(*columns, "fold")
     queries = train.unionByName(test.select(*columns, F.lit(0).alias("fold")))
-    votes = named(predictions=f"array({', '.join(map(_vote, ks))})")
+    unanimous = f"array_repeat(choices[0], {len(ks)})"
+    votes = named(predictions=f"if(size(choices) = 1, {unanimous}, array({', '.join(map(_vote, ks))}))")
     voted = materialize(_with_neighbor_results(queries, train, max(ks), votes).drop("features"))
     scores = score_settings(voted.where("fold > 0"), ks)
     chosen = F.col("predictions")[list(ks).index(scores.best)]

@@ -36,6 +36,8 @@ def logistic_regression(train: DataFrame, queries: DataFrame, penalty: float = 1
             tol=TOLERANCE,
         )
         model = estimator.fit(train.select(vector, (F.array_position(labels, F.col("label")) - 1).alias("class_no")))
-        scored = model.transform(queries.select("*", vector)).withColumn("probabilities", vector_to_array(F.col("probability")))
+        scored = model.transform(queries.select("*", vector)).withColumn(
+            "probabilities", vector_to_array(F.col("probability"))
+        )
     winner = F.get(labels, F.expr("int(array_position(probabilities, array_max(probabilities))) - 1"))
     return scored.select(*queries.columns, winner.alias("predicted"), "probabilities")

@@ -42,7 +42,9 @@ def classification_report(predictions: DataFrame, label: str = "label", predicte
     correct = "if(label = predicted, n_rows, 0)"
     classes = materialize(
         _occupied_cells(predictions, label, predicted)
-        .selectExpr(f"stack(2, label, n_rows, 0L, {correct}, predicted, 0L, n_rows, 0L) AS (class, actual, claimed, correct)")
+        .selectExpr(
+            f"stack(2, label, n_rows, 0L, {correct}, predicted, 0L, n_rows, 0L) AS (class, actual, claimed, correct)"
+        )
         .groupBy(*named(entry="string(class)"))
         .agg(
             *named(
@@ -57,7 +59,9 @@ def classification_report(predictions: DataFrame, label: str = "label", predicte
     report = classes.drop("correct")
     for entry, weight in (("macro avg", "1"), ("weighted avg", "support")):
         averages = {score: f"sum({weight} * {score}) / sum({weight})" for score in _SCORES}
-        report = report.unionByName(classes.groupBy(F.lit(entry).alias("entry")).agg(*named(**averages, support="sum(support)")))
+        report = report.unionByName(
+            classes.groupBy(F.lit(entry).alias("entry")).agg(*named(**averages, support="sum(support)"))
+        )
     return with_totals(report, classes.agg(*named(accuracy="sum(correct) / sum(support)")))
 
 

@@ -37,15 +37,19 @@ class NaiveBayes:
         for feature_no, distribution in enumerate(distributions, start=1):
             features.setdefault(distribution, []).append(feature_no)
 
-        values = train.selectExpr("label", "posexplode(features)").selectExpr("label", "pos + 1 AS feature_no", "col AS value")
+        values = train.selectExpr("label", "posexplode(features)").selectExpr(
+            "label", "pos + 1 AS feature_no", "col AS value"
+        )
         fitted = {each: each.fit(values.where(F.col("feature_no").isin(numbers))) for each, numbers in features.items()}
         total = sum(row.size for row in classes)
         return cls({row.label: row.size / total for row in classes}, features, fitted)
 
     def parameter_table(self, distribution: Distribution) -> DataFrame:
         """One row per class and feature of a parametric distribution, with the class's prior."""
-        prior = F.map_from_arrays(self._labels(), F.lit(list(self.priors.values())).cast("array<double>"))[F.col("label")]
-        return self.fitted[distribution].select("label", prior.alias("prior"), "feature_no", "parameters.*")
+        prior = F.map_from_arrays(
+            self._labels(), F.lit(list(self.priors.values())).cast("array<double>")
+        )[F.col("label")]
+        return self.fitted[distribution].withColumn("prior", prior).coalesce(1)
 
     def predict(self, queries: DataFrame) -> DataFrame:
         """Add ``log_joints``, one per class, and ``predicted``: the class with the greatest, the smallest on ties."""
@@ -70,7 +74,10 @@ class NaiveBayes:
                 "id",
                 self._labels()[F.col("class_no")].alias("class_label"),
                 "log_joint",
-                *named(share="exp(log_joint - peak) / evidence", probability=f"if(share < {NEGLIGIBLE_PROBABILITY}, 0, share)"),
+                *named(
+                    share="exp(log_joint - peak) / evidence",
+                    probability=f"if(share < {NEGLIGIBLE_PROBABILITY}, 0, share)",
+                ),
                 "predicted",
             )
             .where("class_label IS NOT NULL")

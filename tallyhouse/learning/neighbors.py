@@ -1,12 +1,15 @@
 """Nearest neighbours by Euclidean distance, exact or approximate, as a join through cells.
 
-A query first searches its own cell. The k-th distance found there bounds the true one, so only the
-cells within that distance need a visit (after Lu et al. 2012).
+A query first looks around its own cell. The k-th distance found there bounds the true one, so only
+the cells within that distance need a visit (after Lu et al. 2012). Each visit brings back at most k
+candidates, and a last step keeps the best of them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -14,83 +17,110 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
-from tallyhouse.learning.cells import Cells, visit_cells
+from tallyhouse.learning.cells import CellIndex, spread_cells, visit_cells
 from tallyhouse.learning.points import Points
-from tallyhouse.learning.vectors import nearest_pairs, to_lists, to_matrix
-from tallyhouse.runtime import local_frame, materialize
+from tallyhouse.learning.vectors import exact_distances, kth_distance_bound, pairs_within, to_lists, to_matrix
 
 # An approximate search visits only the cells within this share of the exact search's radius.
 APPROXIMATE_REACH = 0.4
+QUERIES_PER_MERGE = 2048
 
-
-def _nearest_in_cell(
-    residents: pa.RecordBatch, visitors: pa.RecordBatch, radii: np.ndarray, k: int, carry: Sequence[str], apart: str | None
-) -> tuple[pa.ListArray, np.ndarray]:
-    """Each visitor's ``k`` nearest residents within its radius, and the radius that is then left."""
-    groups = (visitors[apart].to_numpy(), residents[apart].to_numpy()) if apart else None
-    query, point, distance = nearest_pairs(to_matrix(visitors["features"]), to_matrix(residents["features"]), radii, k, groups)
-    counts = np.bincount(query, minlength=len(visitors))
-    rank = np.arange(len(query)) - np.repeat(np.cumsum(counts) - counts, counts)
-    order = np.lexsort((residents["id"].to_numpy()[point], distance, query))
-    kept = order[rank < k]
-    columns = ["id", *carry]
-    neighbors = pa.StructArray.from_arrays(
-        [pa.array(distance[kept]), *(residents[name].take(point[kept]) for name in columns)], ["distance", *columns]
-    )
-    radii = radii.copy()
-    radii[counts >= k] = distance[order[rank == k - 1]]
-    return to_lists(neighbors, np.minimum(counts, k)), radii
+Rows = TypeVar("Rows", pa.RecordBatch, pa.Table)
 
 
 def nearest_neighbors(
-    queries: DataFrame,
-    candidates: Points,
+    index: CellIndex,
     k: int,
+    queries: Points | None = None,
     carry: Sequence[str] = (),
     apart: str | None = None,
     reach: float = 1.0,
 ) -> DataFrame:
-    """For each query ``id``, the list ``neighbors`` of its ``k`` nearest candidates, ties by smaller id.
+    """For each query ``id``, its ``k`` nearest indexed points, nearest first and ties by smaller id.
 
-    An entry holds ``distance``, ``id`` and the candidate's ``carry`` columns. A candidate is skipped
-    if it has the query's value in the integer column ``apart``. With ``reach`` below 1 the search may
-    miss neighbours near the edge of its radius. Cells cannot separate equal vectors, so callers
-    must merge large groups of copies first.
+    They come as the lists ``distances``, ``neighbor_ids`` and ``neighbor_<column>s`` for each of the
+    ``carry`` columns, beside the query's own cell as ``home``. A point is skipped if it has the query's
+    value in the integer column ``apart``. Without ``queries``, every indexed point looks for the
+    others. With ``reach`` below 1 the search may miss neighbours near the edge of its radius.
     """
-    entry = ", ".join(f"{name}: {kind}" for name, kind in candidates.rows.select("id", *carry).dtypes)
-    found = f"id bigint, neighbors array<struct<distance: double, {entry}>>"
-    if not candidates.count:
-        return local_frame(candidates.spark, found, [])
-    cells = Cells.around(candidates.rows, candidates.count)
-    query_columns = list(dict.fromkeys(["id", "features", apart or "id"]))
-    residents = materialize(candidates.rows.select(*query_columns, *carry, cells.home().alias("cell")))
-
-    def search_at_home(at_home: pa.RecordBatch, visitors: pa.RecordBatch) -> pa.RecordBatch:
-        neighbors, radii = _nearest_in_cell(at_home, visitors, np.full(len(visitors), np.inf), k, carry, apart)
-        nearby = cells.within(to_matrix(visitors["features"]), radii * reach)
-        own = {name: visitors[name] for name in (*query_columns[1:], "cell")}
-        return pa.record_batch({"id": visitors["id"], "neighbors": neighbors, **own, "radius": radii, "nearby": nearby})
-
-    def search_nearby(at_home: pa.RecordBatch, visitors: pa.RecordBatch) -> pa.RecordBatch:
-        neighbors, _ = _nearest_in_cell(at_home, visitors, visitors["radius"].to_numpy(), k, carry, apart)
-        return pa.record_batch({"id": visitors["id"], "neighbors": neighbors}).filter(np.diff(neighbors.offsets) > 0)
-
-    located = residents if queries is candidates.rows else queries.withColumn("cell", cells.home())
-    located = located.select(*query_columns, "cell")
-    first_schema = f"{found}, {located.drop('id').schema.toNullable().toDDL()}, radius double, nearby array<int>"
-    first = materialize(visit_cells(residents, located, cells.count, search_at_home, first_schema))
-    travellers = first.select(*query_columns, "radius", *named(cell="explode(array_remove(nearby, cell))"))
-    return (
-        first.select("id", "neighbors")
-        .unionByName(visit_cells(residents, travellers, cells.count, search_nearby, found))
-        .groupBy("id")
-        .agg(*named(neighbors=f"slice(sort_array(flatten(collect_list(neighbors))), 1, {k:d})"))
-    )
+    if queries is None:
+        located, n_queries, apart = index.rows, index.count, apart or "id"
+    else:
+        located, n_queries = queries.rows.withColumn("cell", index.cells.home()), queries.count
+    cells, lists = index.cells, {f"neighbor_{name}s": name for name in ("id", *carry)}
+    types = dict(index.rows.dtypes)
+    list_fields = ", ".join(f"{name} array<{types[column]}>" for name, column in lists.items())
+    found = f"id bigint, home int, distances array<double>, {list_fields}"
+    place = ["id", "features", "cell", *named(home="cell", side=f"bigint({apart or 0})")]
+    residents = index.rows.select(*place, *named(**lists))
+
+    def sides(at_home: pa.RecordBatch, visitors: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray] | None:
+        return (visitors["side"].to_numpy(), at_home["side"].to_numpy()) if apart else None
+
+    def plan_visits(at_home: pa.RecordBatch, visitors: pa.RecordBatch) -> pa.RecordBatch:
+        features = to_matrix(visitors["features"])
+        radii = kth_distance_bound(features, to_matrix(at_home["features"]), k, sides(at_home, visitors))
+        own = {name: visitors[name] for name in ("id", "home", "features", "side")}
+        return pa.record_batch({**own, "radius": radii, "cell": cells.within(features, radii * reach)})
+
+    def search(at_home: pa.RecordBatch, visitors: pa.RecordBatch) -> pa.RecordBatch:
+        features, radii = to_matrix(visitors["features"]), visitors["radius"].to_numpy()
+        query, point, distances = _candidates(
+            features, to_matrix(at_home["features"]), radii, k, sides(at_home, visitors)
+        )
+        details = {name: at_home[name].to_numpy()[point] for name in lists}
+        return _keep_nearest(visitors.select(["id", "home"]), query, {"distances": distances, **details}, k)
+
+    def merge(candidates: pa.Table) -> pa.Table:
+        _, firsts, query_nos = np.unique(candidates["id"].to_numpy(), return_index=True, return_inverse=True)
+        columns = {name: candidates[name].combine_chunks() for name in ("distances", *lists)}
+        query = query_nos[columns["distances"].value_parent_indices().to_numpy()]
+        details = {name: column.flatten().to_numpy() for name, column in columns.items()}
+        return _keep_nearest(candidates.select(["id", "home"]).take(firsts), query, details, k)
+
+    planned = "id bigint, home int, features array<double>, side bigint, radius double, cell array<int>"
+    visits = visit_cells(residents, located.select(*place), cells.count, plan_visits, planned)
+    candidates = visit_cells(residents, visits.withColumn("cell", F.explode("cell")), cells.count, search, found)
+    merges = max(math.ceil(n_queries / QUERIES_PER_MERGE), 1)
+    gathered = spread_cells(candidates.select("*", *named(cell=f"int(pmod(xxhash64(id), {merges}))")), merges)
+    return gathered.groupBy("cell").applyInArrow(merge, found)
+
+
+def _candidates(
+    queries: np.ndarray, points: np.ndarray, radii: np.ndarray, k: int, sides: tuple[np.ndarray, np.ndarray] | None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query number, point number and distance of the pairs that can be among a query's ``k`` nearest."""
+    tiles = [np.empty((2, 0), int), *pairs_within(queries, points, radii)]
+    query, point = np.hstack(tiles)
+    # A radius from a sparse cell can take in most of a dense one; this cell's own bound is then cheaper.
+    if len(query) > len(queries) * (k + len(points) / 16):
+        radii = np.minimum(radii, kth_distance_bound(queries, points, k, sides))
+        query, point = np.hstack(list(pairs_within(queries, points, radii)))
+    if sides is not None:
+        apart = sides[0][query] != sides[1][point]
+        query, point = query[apart], point[apart]
+    return query, point, exact_distances(queries, points, (query, point))
+
+
+def _keep_nearest(queries: Rows, query: np.ndarray, details: Mapping[str, np.ndarray], k: int) -> Rows:
+    """The ``queries`` that have candidates, each with lists of the ``details`` of its ``k`` nearest."""
+    # Complex numbers sort by their real part first, several times faster than a sort on two keys.
+    keys = query + 1j * details["distances"]
+    order = keys.argsort(kind="stable")
+    tied = np.diff(keys[order]) == 0
+    places = np.flatnonzero(np.r_[tied, False] | np.r_[False, tied])
+    order[places] = order[places][np.lexsort((details["neighbor_ids"][order[places]], keys[order[places]]))]
+
+    counts = np.bincount(query, minlength=len(queries))
+    kept = order[np.arange(len(order)) - np.repeat(np.cumsum(counts) - counts, counts) < k]
+    for name, column in details.items():
+        queries = queries.append_column(name, to_lists(column[kept], np.minimum(counts, k)))
+    return queries.filter(counts > 0)
 
 
 def neighbor_table(points: Points, k: int, reach: float = 1.0) -> DataFrame:
     """One row per point and ``neighbor_rank``, with the other point's ``neighbor_id`` and true ``distance``."""
-    lists = nearest_neighbors(points.rows, points, k, apart="id", reach=reach)
-    return lists.select("id", F.posexplode("neighbors")).select(
-        "id", *named(neighbor_rank="pos + 1", neighbor_id="col.id", distance="col.distance")
+    lists = nearest_neighbors(CellIndex.of(points), k, reach=reach)
+    return lists.select("id", "distances", F.posexplode("neighbor_ids")).select(
+        "id", *named(neighbor_rank="pos + 1", neighbor_id="col", distance="distances[pos]")
     )

@@ -11,13 +11,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.runtime import collect_bounded, materialize, materialize_measured
+from tallyhouse.functions.columns import named
+from tallyhouse.runtime import collect_bounded, core_count, materialize, materialize_measured
 
 MIN_POINTS_PER_TASK = 1000
 MAX_CLASSES = 1000
 # No task, and no caller, adds up more partial sums than this.
 FAN_IN = 32
 
+FINGERPRINT = ("fingerprint_high", "fingerprint_low")
+
 
 @dataclass(frozen=True)
 class Points:
@@ -33,7 +36,7 @@ class Points:
         """Compute ``df`` once. It is shuffled only if it is stored in too few partitions."""
         rows, size = materialize_measured(df, count="count(*)", dimensions="coalesce(max(size(features)), 0)")
         partitions = rows.rdd.getNumPartitions()
-        wanted = min(df.sparkSession.sparkContext.defaultParallelism, size["count"] // MIN_POINTS_PER_TASK)
+        wanted = min(core_count(df.sparkSession), size["count"] // MIN_POINTS_PER_TASK)
         if partitions < wanted:
             rows, partitions = materialize(rows.repartition(wanted, "id")), wanted
         return cls(rows, size["count"], size["dimensions"], partitions)
@@ -43,8 +46,10 @@ class Points:
         return self.rows.sparkSession
 
     def sample(self, size: int, seed: int) -> pa.Table:
-        """At most ``size`` random rows; see :func:`sample_rows`."""
-        return sample_rows(self.rows, self.count, size, seed)
+        """At most ``size`` rows, in a random order that depends only on their ids and the seed."""
+        chance = F.expr(f"xxhash64(id, {seed:d}) / pow(2, 64) + 0.5D")
+        likely = self.rows.where(chance <= (size + 5 * math.sqrt(size)) / max(self.count, 1))
+        return likely.orderBy(chance).limit(size).toArrow()
 
     def total(self, statistics: Callable[[pa.RecordBatch], np.ndarray], columns: Sequence[str]) -> np.ndarray:
         """One pass over all points: the flattened sum of ``statistics`` of every batch, added up as a tree."""
@@ -56,11 +61,13 @@ class Points:
         return _add_partial_sums(sums.toArrow())
 
 
-def sample_rows(df: DataFrame, count: int, size: int, seed: int) -> pa.Table:
-    """At most ``size`` of the ``count`` rows, in a random order that depends on their ids and the seed only."""
-    chance = F.expr(f"xxhash64(id, {seed:d}) / pow(2, 64) + 0.5D")
-    likely = df.where(chance <= (size + 5 * math.sqrt(size)) / max(count, 1))
-    return likely.orderBy(chance).limit(size).toArrow()
+def with_fingerprint(df: DataFrame, *more: str) -> DataFrame:
+    """Add the :data:`FINGERPRINT` columns: 128 bits that are equal where ``features`` and ``more`` are.
+
+    Sorting and joining on them is many times cheaper than on the vectors themselves.
+    """
+    content = ", ".join(["features", *more])
+    return df.select("*", *named(**{name: f"xxhash64({half}, {content})" for half, name in enumerate(FINGERPRINT)}))
 
 
 def class_sizes(train: DataFrame) -> dict[int, int]:

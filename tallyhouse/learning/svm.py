@@ -9,9 +9,8 @@ share each pass, where MLlib's solver would take up to a hundred passes for ever
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
@@ -35,6 +34,8 @@ TOLERANCE = 1e-3
 
 ALL_FOLDS = 0
 
+_STEP_FRACTIONS = np.r_[0.5 ** np.arange(12), 0]
+
 
 @dataclass(frozen=True)
 class FeatureMap:
@@ -71,43 +72,46 @@ def _kernel_values(kernel: str, gamma: float, points: np.ndarray, landmarks: np.
     return products * products * products if kernel == "poly" else np.tanh(products)
 
 
-def _hinge_statistics(design: np.ndarray, signs: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The smoothed hinge loss, its gradient and its curvature, packed. Rows with sign 0 take no part."""
-    shortfall = np.where(signs != 0, 1 + SMOOTHING - signs * (design @ weights), 0)
-    slope = np.clip(shortfall / (2 * SMOOTHING), 0, 1)
-    curved = design[(slope > 0) & (slope < 1)]
-    loss = slope @ (shortfall - SMOOTHING * slope)
-    return np.r_[loss, -(slope * signs) @ design, (curved.T @ curved).ravel() / (2 * SMOOTHING)]
-
-
 @dataclass
 class _Separator:
-    """The state of Newton's method for one pair of classes. ``trial`` is evaluated next."""
+    """The state of Newton's method for one pair of classes: the best ``weights`` so far, and the ``step`` to try."""
 
     pair: tuple[int, int]
-    trial: np.ndarray
-    weights: np.ndarray = field(init=False)
-    objective: float = math.inf
-    slope: float = 0.0
+    weights: np.ndarray
+    step: np.ndarray | float = 0.0
     converged: bool = False
 
-    def signs(self, labels: np.ndarray) -> np.ndarray:
-        return (labels == self.pair[0]).astype(float) - (labels == self.pair[1])
+    def statistics(self, design: np.ndarray, labels: np.ndarray, included: np.ndarray | bool = True) -> np.ndarray:
+        """These rows' loss at several fractions of the step, and its gradient and curvature at the step's end."""
+        signs = ((labels == self.pair[0]).astype(float) - (labels == self.pair[1])) * included
+        before, after = 1 + SMOOTHING - signs * (design @ np.column_stack([self.weights, self.weights + self.step])).T
+        costly = (signs != 0) & (np.maximum(before, after) > 0)
+        shortfalls = before[costly] + _STEP_FRACTIONS[:, None] * (after - before)[costly]
+        slopes = np.clip(shortfalls / (2 * SMOOTHING), 0, 1)
+        design, slope = design[costly], slopes[0]
+        curved = design[(slope > 0) & (slope < 1)]
+        losses = (slopes * (shortfalls - SMOOTHING * slopes)).sum(axis=1)
+        return np.r_[losses, -(slope * signs[costly]) @ design, (curved.T @ curved).ravel() / (2 * SMOOTHING)]
+
+    @property
+    def statistics_size(self) -> int:
+        return len(_STEP_FRACTIONS) + len(self.weights) * (len(self.weights) + 1)
 
     def advance(self, statistics: np.ndarray) -> None:
-        """Accept the trial and take a Newton step from it, or else shorten the step that led to it."""
-        size = len(self.trial)
-        penalised = np.r_[self.trial[:-1], 0]
-        objective = statistics[0] + penalised @ penalised / 2
-        if objective > self.objective:
-            shrink = np.clip(self.slope / (2 * (self.objective + self.slope - objective)), 0.1, 0.5)
-            self.trial, self.slope = self.weights + shrink * (self.trial - self.weights), shrink * self.slope
+        """Take the step and work out the next one, or shorten it if that would gain much more."""
+        size = len(self.weights)
+        losses, gradient, curvature = np.split(statistics, np.cumsum([len(_STEP_FRACTIONS), size]))
+        penalised = np.arange(size) < size - 1
+        objectives = losses + np.square(self.weights + _STEP_FRACTIONS[:, None] * self.step) @ penalised / 2
+        gains = objectives[-1] - objectives
+        if gains[0] < gains.max() / 4:
+            self.step = self.step * _STEP_FRACTIONS[gains[:-1].argmax()]
             return
-        gradient = statistics[1 : size + 1] + penalised
-        # The unit curvature for the free intercept only damps its step; it does not move the minimum.
-        step = -np.linalg.solve(statistics[size + 1 :].reshape(size, size) + np.eye(size), gradient)
-        self.weights, self.objective, self.slope, self.trial = self.trial, objective, gradient @ step, self.trial + step
-        self.converged = -self.slope / 2 <= TOLERANCE * objective + 1e-12
+        self.weights = self.weights + self.step
+        gradient = gradient + self.weights * penalised
+        # A trace of curvature keeps the free intercept's step finite where no row lies near the margin.
+        self.step = -np.linalg.solve(curvature.reshape(size, size) + np.diag(np.maximum(penalised, 1e-3)), gradient)
+        self.converged = -gradient @ self.step / 2 <= TOLERANCE * objectives[0] + 1e-12
 
 
 @dataclass(frozen=True)
@@ -137,7 +141,9 @@ class SvmModel:
         return queries.withColumn("predicted", F.arrow_udf(classify, "int")("features"))
 
 
-def _fit(train: Points, kernels: Sequence[str], folds: Sequence[int], penalty: float) -> dict[tuple[str, int], SvmModel]:
+def _fit(
+    train: Points, kernels: Sequence[str], folds: Sequence[int], penalty: float
+) -> dict[tuple[str, int], SvmModel]:
     """A model for each kernel and fold, trained on the rows of all other folds."""
     labels = list(class_sizes(train.rows))
     variance = train.rows.select(F.explode("features").alias("value")).agg(F.var_pop("value")).first()[0]
@@ -152,9 +158,8 @@ def _fit(train: Points, kernels: Sequence[str], folds: Sequence[int], penalty: f
         design = feature_map(points)
         for pair in combinations(labels, 2):
             start = _Separator(pair, np.zeros(design.shape[1]))
-            signs = start.signs(sample_labels)
             for _ in range(MAX_PASSES):
-                start.advance(penalty * _hinge_statistics(design, signs, start.trial))
+                start.advance(penalty * start.statistics(design, sample_labels))
                 if start.converged:
                     break
             separators.update({(kernel, fold, pair): _Separator(pair, start.weights) for fold in folds})
@@ -173,19 +178,21 @@ def _fit(train: Points, kernels: Sequence[str], folds: Sequence[int], penalty: f
     }
 
 
-def _newton_pass(train: Points, maps: Mapping[str, FeatureMap], separators: Mapping[tuple, _Separator], penalty: float) -> None:
+def _newton_pass(
+    train: Points, maps: Mapping[str, FeatureMap], separators: Mapping[tuple, _Separator], penalty: float
+) -> None:
     def statistics(batch: pa.RecordBatch) -> np.ndarray:
         points, labels, folds = to_matrix(batch["features"]), batch["label"].to_numpy(), batch["fold"].to_numpy()
         designs = {kernel: maps[kernel](points) for kernel in {kernel for kernel, _, _ in separators}}
         return np.concatenate(
             [
-                _hinge_statistics(designs[kernel], separator.signs(labels) * (folds != fold), separator.trial)
+                separator.statistics(designs[kernel], labels, folds != fold)
                 for (kernel, fold, _), separator in separators.items()
             ]
         )
 
     totals = penalty * train.total(statistics, ["features", "label", "fold"])
-    ends = np.cumsum([1 + len(separator.trial) * (len(separator.trial) + 1) for separator in separators.values()])
+    ends = np.cumsum([separator.statistics_size for separator in separators.values()])
     for separator, own in zip(separators.values(), np.split(totals, ends[:-1])):
         separator.advance(own)
 

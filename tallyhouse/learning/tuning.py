@@ -56,5 +56,8 @@ def score_settings(held_out: DataFrame, settings: Sequence[Any]) -> Scores:
     counted = held_out.groupBy("fold").agg(F.count("*").alias("size"), hits.alias("hits"))
     folds = sorted(collect_bounded(counted, MAX_FOLDS, "folds"))
     return Scores(
-        {setting: [Fraction(fold.hits[position], fold.size) for fold in folds] for position, setting in enumerate(settings)}
+        {
+            setting: [Fraction(fold.hits[position], fold.size) for fold in folds]
+            for position, setting in enumerate(settings)
+        }
     )

@@ -36,88 +36,79 @@ def squared_norms(points: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", points, points)
 
 
-def distance_tiles(first: np.ndarray, second: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-    """Squared distances from a few rows of ``first`` at a time to all of ``second``, by matrix product.
+def group_sums(groups: np.ndarray, values: np.ndarray, n_groups: int) -> np.ndarray:
+    """The rows of ``values`` added up by group number."""
+    return np.column_stack([np.bincount(groups, column, n_groups) for column in values.T])
+
 
-    The product is fast but not exact: see :func:`tile_error`.
+def distance_tiles(
+    first: np.ndarray, second: np.ndarray, less: np.ndarray | float = 0.0
+) -> Iterator[tuple[slice, np.ndarray]]:
+    """Squared distances, minus ``less``, from a few rows of ``first`` at a time to all of ``second``.
+
+    They come from a matrix product, which is fast but not exact: see :func:`tile_error`.
     """
     origin = second.mean(axis=0)
     first, second = first - origin, second - origin
-    left = np.column_stack([first, squared_norms(first), np.ones(len(first))])
-    right = np.vstack([-2 * second.T, np.ones(len(second)), squared_norms(second)])
+    left = np.column_stack([first, squared_norms(first) - less, np.ones(len(first))])
+    right = np.ascontiguousarray(np.vstack([-2 * second.T, np.ones(len(second)), squared_norms(second)]))
     step = max(PAIRS_PER_TILE // len(second), 8)
     for start in range(0, len(first), step):
         rows = slice(start, start + step)
         yield rows, left[rows] @ right
 
 
-def tile_error(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """For each row of ``first``, a bound on the absolute error of its :func:`distance_tiles`.
-
-    A relative error in the last few digits comes on top.
-    """
-    return 1e-12 * squared_norms(first - second.mean(axis=0))
+def tile_error(first: np.ndarray, second: np.ndarray, squared: np.ndarray | float = 0.0) -> np.ndarray:
+    """For each row of ``first``, a bound on the error of its :func:`distance_tiles` near the value ``squared``."""
+    return _RELATIVE_ERROR * (squared_norms(first - second.mean(axis=0)) + squared)
 
 
-def exact_distances(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Row-by-row distances, summed in feature order so that a pair gives the same value in every task."""
-    total = np.zeros(len(first))
-    for difference in (first - second).T:
-        total += difference * difference
+def exact_distances(first: np.ndarray, second: np.ndarray, pairs: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Distances for pairs of row numbers, summed in feature order so that every task finds the same value."""
+    total = np.zeros(len(pairs[0]))
+    for own, other in zip(first.T, second.T):
+        total += np.square(own[pairs[0]] - other[pairs[1]])
     return np.sqrt(total)
 
 
-def _possibly_within(squared: np.ndarray, limit: np.ndarray | float, error: np.ndarray) -> np.ndarray:
-    """The flat positions in a tile whose true squared distance may be at most ``limit``."""
-    return np.flatnonzero(squared < np.nextafter(limit * (1 + _RELATIVE_ERROR) + error, np.inf)[:, None])
-
-
-def pairs_within(queries: np.ndarray, points: np.ndarray, radius: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The query and point numbers of exactly the pairs within ``radius``, one tile at a time."""
+def pairs_within(
+    queries: np.ndarray, points: np.ndarray, radii: np.ndarray | float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The query and point numbers of exactly the pairs within each query's radius, in order, tile by tile."""
     if not len(points):
         return
-    error = tile_error(queries, points)
-    for rows, squared in distance_tiles(queries, points):
-        hits = _possibly_within(squared, radius**2, error[rows])
-        query, point = np.divmod(hits, len(points))
-        doubtful = np.flatnonzero(squared.ravel()[hits] > radius**2 * (1 - _RELATIVE_ERROR) - error[rows].max())
+    radii = np.broadcast_to(radii, len(queries))
+    squared_radii = np.minimum(radii, 1e150) ** 2
+    error = tile_error(queries, points, squared_radii)
+    for rows, excess in distance_tiles(queries, points, less=squared_radii + error):
+        hits = np.flatnonzero(excess <= 0)
+        query, point = np.divmod(hits + rows.start * len(points), len(points))
+        doubtful = np.flatnonzero(excess.ravel()[hits] >= -2 * error[query])
         if len(doubtful):
-            outside = doubtful[exact_distances(queries[rows][query[doubtful]], points[point[doubtful]]) > radius]
+            pairs = query[doubtful], point[doubtful]
+            outside = doubtful[exact_distances(queries, points, pairs) > radii[pairs[0]]]
             query, point = np.delete(query, outside), np.delete(point, outside)
-        yield query + rows.start, point
+        yield query, point
 
 
-def nearest_pairs(
-    queries: np.ndarray, points: np.ndarray, radii: np.ndarray, k: int, groups: tuple[np.ndarray, np.ndarray] | None
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query number, point number and distance of each query's ``k`` nearest points within its radius.
+def kth_distance_bound(
+    queries: np.ndarray, points: np.ndarray, k: int, groups: tuple[np.ndarray, np.ndarray] | None = None
+) -> np.ndarray:
+    """A radius just wide enough for each query's ``k`` nearest points; infinite if there are fewer.
 
-    Pairs come in query order and may include some further ones. ``groups`` gives a group to each
-    query and each point; pairs within a group are skipped.
+    ``groups`` gives a group to each query and each point. Pairs within a group do not count.
     """
-    if not len(points):
-        return np.empty(0, int), np.empty(0, int), np.empty(0)
-    error, found = tile_error(queries, points), []
+    if len(points) < k:
+        return np.full(len(queries), np.inf)
+    kth = np.empty(len(queries))
     for rows, squared in distance_tiles(queries, points):
         if groups is not None:
             np.putmask(squared, groups[0][rows, None] == groups[1], np.inf)
-        limit = radii[rows] ** 2
-        hits = _possibly_within(squared, limit, error[rows]) if np.isfinite(limit).all() or k >= len(points) else None
-        if hits is None or len(hits) > k * len(limit):
-            kth = np.partition(squared, k - 1, axis=1)[:, k - 1] + error[rows]
-            hits = _possibly_within(squared, np.minimum(limit, kth), error[rows])
-        found.append(hits + rows.start * len(points))
-    query, point = np.divmod(np.concatenate(found), len(points))
-    distance = exact_distances(queries[query], points[point])
-    inside = distance <= radii[query]
-    return query[inside], point[inside], distance[inside]
+        squared.partition(k - 1, axis=1)
+        kth[rows] = np.maximum(squared[:, k - 1], 0)
+    return np.sqrt(kth + 4 * tile_error(queries, points, kth))
 
 
 def nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The number of each point's nearest centre."""
     return np.concatenate([squared.argmin(axis=1) for _, squared in distance_tiles(points, centres)])
-
-
-def group_sums(groups: np.ndarray, values: np.ndarray, n_groups: int) -> np.ndarray:
-    """The rows of ``values`` added up by group number."""
-    return np.column_stack([np.bincount(groups, column, n_groups) for column in values.T])

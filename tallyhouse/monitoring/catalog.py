@@ -83,7 +83,9 @@ def cold_large_tables(
 ) -> DataFrame:
     """Candidates for removal: large tables with few writes per row, not analysed after ``analysed_by``."""
     large = user_tables(snapshots, day, skipped_schemas).where(
-        F.col("kind").isin(*STORED_KINDS) & ~F.col("schema_name").startswith("pg_") & (F.col("total_bytes") >= min_bytes)
+        F.col("kind").isin(*STORED_KINDS) & ~F.col("schema_name").startswith("pg_") & (
+            F.col("total_bytes") >= min_bytes
+        )
     )
     usage = named(
         operations=WRITE_OPERATIONS,

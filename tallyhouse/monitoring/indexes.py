@@ -26,7 +26,8 @@ _COMPLETE_INDEXES = """
     transform(table_indexes, i -> struct(
         i.index_id AS index_id, i.index_name AS index_name, i.scans AS scans, i.index_bytes AS index_bytes,
         coalesce(i.cols, array()) AS cols,
-        array(coalesce(i.cols, array()), coalesce(i.op_classes, array()), coalesce(i.collations, array())) AS definition,
+        array(coalesce(i.cols, array()), coalesce(i.op_classes, array()), coalesce(i.collations, array()))
+            AS definition,
         i.is_unique IS TRUE AS is_unique, i.is_primary IS TRUE AS is_primary, i.is_partial IS TRUE AS is_partial))"""
 
 
@@ -87,7 +88,9 @@ def nullable_indexes(tables: DataFrame) -> DataFrame:
         tables.select("*", F.inline("indexes"))
         .withColumn("leading", F.expr("columns_by_no[get(cols, 0)]"))
         .where("NOT is_unique AND NOT is_partial AND leading IS NOT NULL AND leading.not_null IS NOT TRUE")
-        .select("table_id", "index_id", "table_name", "index_name", *named(nullable_field="leading.col_name"), "index_bytes")
+        .select(
+            "table_id", "index_id", "table_name", "index_name", *named(nullable_field="leading.col_name"), "index_bytes"
+        )
         .orderBy(F.desc_nulls_last("index_bytes"), "table_id", "index_id")
     )
 
@@ -127,7 +130,7 @@ def duplicate_indexes(tables: DataFrame) -> DataFrame:
             "table_name",
             *named(
                 index_count="bigint(size(twins))",
-                group_bytes="aggregate(twins.index_bytes, bigint(NULL), (total, size) -> coalesce(total + size, total, size))",
+                group_bytes="aggregate(twins.index_bytes, bigint(NULL), (sum, n) -> coalesce(sum + n, sum, n))",
                 duplicated_indexes=f"nullif(array_join({captions}, '; '), '')",
             ),
         )
@@ -136,7 +139,8 @@ def duplicate_indexes(tables: DataFrame) -> DataFrame:
 
 def unindexed_foreign_keys(tables: DataFrame) -> DataFrame:
     """Foreign keys that no index covers, so that each change of a parent row scans the whole table."""
-    uncovered = f"filter(array_distinct(foreign_keys), key -> exists(indexes, i -> {_contains('i.cols', 'key')}) IS NOT TRUE)"
+    covered = f"exists(indexes, i -> {_contains('i.cols', 'key')})"
+    uncovered = f"filter(array_distinct(foreign_keys), key -> {covered} IS NOT TRUE)"
     return tables.withColumn("key_cols", F.explode(F.expr(uncovered))).select(
         "table_id", "key_cols", "table_name", *named(key_fields=_column_names("key_cols")), "table_bytes"
     )

@@ -48,14 +48,17 @@ def process_anomalies(
     log and already overdue. With ``open_starts_are_running``, a start that nothing follows is not
     called unfinished either: it is reported as still running once it is overdue.
     """
+    recent = F.col("created_at") >= midnight(as_of.date(), days_later=1 - days)
+    first_id, newest = log.where(recent).agg(F.min("id"), F.max("created_at")).first()
     overdue = F.col("created_at") < moment(as_of - slow_after)
-    is_newest = F.col("created_at") == log.agg(F.max("created_at")).scalar()
+    is_newest = F.col("created_at") == moment(newest or as_of)
     problem = F.coalesce("problem", F.when(is_newest & overdue, "still running"))
     if open_starts_are_running:
         problem = F.when(F.isnotnull("next_id"), problem).when(overdue, "still running")
+    # A successor may have any date but never a smaller id, so the log's older part need not be sorted.
     return (
-        judged_starts(log, slow_after)
-        .where(F.col("created_at") >= midnight(as_of.date(), days_later=1 - days))
+        judged_starts(log.where(F.col("id") >= first_id), slow_after)
+        .where(recent)
         .select(*log.columns, problem.alias("problem"))
         .where("problem IS NOT NULL")
         .orderBy(F.desc("created_at"), F.desc("id"))

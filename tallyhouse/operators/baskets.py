@@ -24,7 +24,8 @@ def to_baskets(df: DataFrame, item_columns: Sequence[str]) -> DataFrame:
 
 def top_items(baskets: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` most bought items, with their share of all purchases and their purchases per basket."""
-    counts = materialize(baskets.select(F.explode("items").alias("item")).groupBy("item").agg(*named(occurrences="count(*)")))
+    bought = baskets.select(F.explode_outer("items").alias("item")).where("item IS NOT NULL")
+    counts = materialize(bought.groupBy("item").agg(*named(occurrences="count(*)")))
     top = first_rows(counts, k, [-F.col("occurrences"), "item"], "item_rank")
     totals = with_totals(counts.agg(*named(purchases="sum(occurrences)")), baskets.agg(*named(baskets="count(*)")))
     return with_totals(top, totals).select(

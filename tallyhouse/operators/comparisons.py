@@ -14,7 +14,8 @@ from tallyhouse.operators.joins import join_null_safe, join_summaries
 from tallyhouse.operators.ordering import with_row_numbers
 
 _PAIR_DEGREES = "a.n + b.n - 2"
-_POOLED_T = f"try_divide(a.mean - b.mean, sqrt(try_divide(a.squares + b.squares, {_PAIR_DEGREES}) * (1 / a.n + 1 / b.n)))"
+_POOLED_VARIANCE = f"try_divide(a.squares + b.squares, {_PAIR_DEGREES})"
+_POOLED_T = f"try_divide(a.mean - b.mean, sqrt({_POOLED_VARIANCE} * (1 / a.n + 1 / b.n)))"
 
 
 def student_t(moments: DataFrame, group: str, first: Any, second: Any, by: Sequence[str] = ()) -> DataFrame:
@@ -55,10 +56,14 @@ def bonferroni_pairs(moments: DataFrame, group: str, by: Sequence[str] = (), alp
 
 def tukey_pairs(moments: DataFrame, group: str, by: Sequence[str] = (), alpha: float = SIGNIFICANCE) -> DataFrame:
     """The Tukey-Kramer test and simultaneous interval for every pair, with the variance pooled over all groups."""
-    pooled = moments.groupBy(*by).agg(*named(degrees="sum(n - 1)", mse="nullif(try_divide(sum(squares), sum(n - 1)), 0)"))
+    pooled = moments.groupBy(*by).agg(
+        *named(degrees="sum(n - 1)", mse="nullif(try_divide(sum(squares), sum(n - 1)), 0)")
+    )
     compared = join_summaries(_group_pairs(moments, group, by), pooled, by).select(
         "*",
-        *named(mean_diff="b.mean - a.mean", error="sqrt(mse / 2 * (1 / a.n + 1 / b.n))", q_value="abs(mean_diff) / error"),
+        *named(
+            mean_diff="b.mean - a.mean", error="sqrt(mse / 2 * (1 / a.n + 1 / b.n))", q_value="abs(mean_diff) / error"
+        ),
     )
     tails = {
         "p_adjusted": studentized_range_p("q_value", "k", "degrees"),

@@ -95,10 +95,12 @@ def outcome_independence(levels: DataFrame, by: Sequence[str] = ()) -> DataFrame
     totals = levels.groupBy(*by).agg(
         *named(rate="sum(successes) / sum(trials)", df="if(sum(successes) IN (0, sum(trials)), 0, count(*) - 1)")
     )
-    both_cells = f"{_cell_term('successes', 'trials * rate')} + {_cell_term('trials - successes', 'trials * (1 - rate)')}"
+    succeeded = _cell_term("successes", "trials * rate")
+    failed = _cell_term("trials - successes", "trials * (1 - rate)")
+    sums = named(trials="sum(trials)", successes="sum(successes)", statistic=f"sum({succeeded} + {failed})")
     return (
         join_summaries(levels, totals, by)
         .groupBy(*by)
-        .agg(*named(trials="sum(trials)", successes="sum(successes)", statistic=f"sum({both_cells})", df="max(df)"))
+        .agg(*sums, *named(df="max(df)"))
         .withColumn("p_value", chi_square_p("statistic", "df"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
-from tallyhouse.functions.normal import normal_cdf, normal_quantile, polynomial
+from tallyhouse.functions.normal import polynomial, with_normal_cdf, with_normal_quantile
 from tallyhouse.functions.tails import SIGNIFICANCE, kolmogorov_p, reported
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import with_row_numbers
@@ -36,15 +36,19 @@ def ranked_scores(values: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def qq_points(scores: DataFrame) -> DataFrame:
     """The points of a normal quantile plot, from :func:`ranked_scores`."""
     plotted = scores.where("z_score IS NOT NULL")
-    return plotted.withColumn("normal_quantile", normal_quantile("rank_no / (n_rows + 1)")).drop("n_rows")
+    return with_normal_quantile(plotted, "normal_quantile", "rank_no / (n_rows + 1)").drop("n_rows")
 
 
 def kolmogorov_smirnov(scores: DataFrame, by: Sequence[str] = (), alpha: float = SIGNIFICANCE) -> DataFrame:
     """The two-sided test of :func:`ranked_scores` against the standard normal distribution."""
     return (
-        scores.withColumn("expected", normal_cdf("z_score"))
+        with_normal_cdf(scores, "expected", "z_score")
         .groupBy(*by)
-        .agg(*named(n="count(*)", statistic="max(greatest(rank_no / n_rows - expected, expected - (rank_no - 1) / n_rows))"))
+        .agg(
+            *named(
+                n="count(*)", statistic="max(greatest(rank_no / n_rows - expected, expected - (rank_no - 1) / n_rows))"
+            )
+        )
         .withColumn("p_value", kolmogorov_p("statistic * sqrt(n)"))
         .withColumn("rejected", F.col("p_value") < alpha)
     )
@@ -57,9 +61,8 @@ def shapiro_wilk(values: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     values, where its approximation ends. All weights but the outermost two pairs are proportional to
     the normal scores, so one aggregation is enough and those pairs are corrected afterwards.
     """
-    scored = with_row_numbers(values.select(*by, "value"), ["value"], by).withColumn(
-        "score", normal_quantile("(row_no - 0.375D) / (n_rows + 0.25D)")
-    )
+    ranked = with_row_numbers(values.select(*by, "value"), ["value"], by)
+    scored = with_normal_quantile(ranked, "score", "(row_no - 0.375D) / (n_rows + 0.25D)")
     sums = scored.groupBy(*by).agg(
         *named(
             n="count(*)",
@@ -90,7 +93,8 @@ def shapiro_wilk(values: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             z=f"""if(n <= 11,
                 (-ln({polynomial(_SMALL_BOUND, "n")} - ln(1 - statistic)) - {polynomial(_SMALL_MEAN, "n")})
                     / exp({polynomial(_SMALL_LOG_STD, "n")}),
-                (ln(1 - statistic) - {polynomial(_LARGE_MEAN, "ln(n)")}) / exp({polynomial(_LARGE_LOG_STD, "ln(n)")}))""",
+                (ln(1 - statistic) - {polynomial(_LARGE_MEAN, "ln(n)")})
+                    / exp({polynomial(_LARGE_LOG_STD, "ln(n)")}))""",
         ),
     )
     p_value = F.expr(f"""
@@ -98,5 +102,5 @@ def shapiro_wilk(values: DataFrame, by: Sequence[str] = ()) -> DataFrame:
              WHEN statistic = 1 THEN 1D
              WHEN n = 3 THEN 6 / pi() * (asin(sqrt(statistic)) - asin(sqrt(0.75)))
              ELSE coalesce(tail, 0) END""")
-    tailed = weighted.withColumn("tail", normal_cdf("-z"))
+    tailed = with_normal_cdf(weighted, "tail", "-z")
     return tailed.select(*by, "n", "statistic", reported(p_value).alias("p_value"))

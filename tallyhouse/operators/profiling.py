@@ -21,7 +21,9 @@ def missing_profile(df: DataFrame) -> DataFrame:
 
     def entry(name: str, data_type: str):
         gap = f"{quoted(name)} IS NULL" + (f" OR isnan({quoted(name)})" if name in floating else "")
-        return F.struct(F.expr(f"count_if(NOT ({gap})) AS present"), F.lit(name).alias("name"), F.lit(data_type).alias("type"))
+        return F.struct(
+            F.expr(f"count_if(NOT ({gap})) AS present"), F.lit(name).alias("name"), F.lit(data_type).alias("type")
+        )
 
     entries = F.sort_array(F.array(*(entry(name, data_type) for name, data_type in df.dtypes)))
     counted = df.agg(F.count("*").alias("n_rows"), entries.alias("entries"))

@@ -27,7 +27,9 @@ def ranked_frequencies(values: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def _neighbours(p: float) -> tuple[str, str, str]:
     """Aggregates for the sorted values on either side of position (n - 1)p, and the fraction between."""
     position = f"(total_copies - 1) * {p!r}D"
-    below, above = (f"max(if(running_copies - copies <= {side}({position}), value, NULL))" for side in ("floor", "ceil"))
+    below, above = (
+        f"max(if(running_copies - copies <= {side}({position}), value, NULL))" for side in ("floor", "ceil")
+    )
     return below, above, f"max({position} - floor({position}))"
 
 
@@ -88,7 +90,7 @@ def box_summary(values: DataFrame, by: Sequence[str] = (), summary: DataFrame |
 
 
 def approximate_quartiles(values: DataFrame, by: Sequence[str] = (), rank_error: float = 0.001) -> DataFrame:
-    """Quartiles from one pass and a mergeable sketch. Each is a value within ``rank_error * n`` places of the true one."""
+    """Quartiles from one pass with a mergeable sketch, each within ``rank_error * n`` places of the true one."""
     # A tighter sketch than asked for leaves room for the error that merging adds.
     accuracy = round(5 / rank_error)
     sketched = values.groupBy(*by).agg(

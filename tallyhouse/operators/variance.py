@@ -53,7 +53,8 @@ def bartlett(moments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     degrees = "sum(n - 1)"
     uncorrected = f"{degrees} * ln(sum(squares) / {degrees}) - sum((n - 1) * ln(try_divide(squares, n - 1)))"
     correction = f"1 + (sum(try_divide(1, n - 1)) - 1 / {degrees}) / (3 * (count(*) - 1))"
-    statistic = f"CASE WHEN count(*) > 1 AND every((squares > 0) IS TRUE) THEN greatest({uncorrected}, 0) / ({correction}) END"
+    testable = "count(*) > 1 AND every((squares > 0) IS TRUE)"
+    statistic = f"CASE WHEN {testable} THEN greatest({uncorrected}, 0) / ({correction}) END"
     tested = moments.groupBy(*by).agg(*named(n="coalesce(sum(n), 0)", n_groups="count(*)", statistic=statistic))
     return tested.withColumn("p_value", chi_square_p("statistic", "n_groups - 1"))
 

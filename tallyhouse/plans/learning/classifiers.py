@@ -49,7 +49,9 @@ def train_test_split(
 def logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class probabilities of the held-out specimens by a regularised logistic regression."""
     split = _split(spark, data_dir, COMPARISON_HOLDOUT)
-    return logistic.logistic_regression(split.train, split.test).selectExpr(_SPECIMEN_ID, "label", "predicted", "probabilities")
+    return logistic.logistic_regression(split.train, split.test).selectExpr(
+        _SPECIMEN_ID, "label", "predicted", "probabilities"
+    )
 
 
 def svm_linear(spark: SparkSession, data_dir: str) -> DataFrame:

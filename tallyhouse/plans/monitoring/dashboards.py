@@ -31,6 +31,11 @@ def unknown_mart_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return datamarts.unknown_mart_sources(*read_tables(spark, data_dir, "table_loads", "mart_sources"))
 
 
+def daily_load_summary(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, days: int = 7) -> DataFrame:
+    """The last week's loads per day and loader: how many ran, how many failed, and how long they took."""
+    return datamarts.daily_load_summary(read_table(spark, data_dir, "table_loads"), as_of.date(), days)
+
+
 def task_duration_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each task's mean wait, typical run time and number of unusually long runs."""
     return datamarts.task_duration_profile(read_table(spark, data_dir, "task_runs"))

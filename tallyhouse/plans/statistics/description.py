@@ -26,7 +26,9 @@ def descriptive_study(spark: SparkSession, data_dir: str, output_dir: str | None
 def group_center_and_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centre and spread of body mass index and charges per region."""
     summary = quantiles.describe(_regional_values(spark, data_dir), _REGION_AND_MEASURE)
-    return summary.select(*_REGION_AND_MEASURE, "n", "mean", "median", "mode_value", "value_range", "std", "iqr_midpoint")
+    return summary.select(
+        *_REGION_AND_MEASURE, "n", "mean", "median", "mode_value", "value_range", "std", "iqr_midpoint"
+    )
 
 
 def approximate_quartiles(spark: SparkSession, data_dir: str, rank_error: float = 0.001) -> DataFrame:
@@ -42,7 +44,9 @@ def numeric_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 def stacked_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean charges per region, stacked by sex, with error bars."""
     people = read_table(spark, data_dir, "insured_people")
-    return charts.stacked_bars(people.select("region", "sex", finite("charges").alias("value")).dropna(), "region", "sex")
+    return charts.stacked_bars(
+        people.select("region", "sex", finite("charges").alias("value")).dropna(), "region", "sex"
+    )
 
 
 def mean_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:

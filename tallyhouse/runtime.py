@@ -79,9 +79,15 @@ def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
     return stored, measures["rows"]
 
 
+def core_count(spark: SparkSession) -> int:
+    """How many tasks can run at once."""
+    return spark.sparkContext.defaultParallelism
+
+
 def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
-    """How many tasks keep every core busy without giving any more than ``rows_per_task``."""
-    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / rows_per_task))
+    """The fewest full waves of tasks in which none gets more than ``rows_per_task``."""
+    cores = core_count(spark)
+    return cores * max(math.ceil(rows / rows_per_task / cores), 1)
 
 
 def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:

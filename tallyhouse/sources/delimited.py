@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
 from tallyhouse.functions.numbers import DECIMAL_PATTERN, parse_integer
+from tallyhouse.sources.inbox import FILE_KEY, decoding_tasks
+
+RECORDS_PER_CHUNK = 1000
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _HIGH_BYTES = bytes(range(128, 256))
@@ -77,13 +80,22 @@ def has_open_quote(record: Column, dialect: Dialect) -> Column:
 
 
 def read_records(files: DataFrame, dialect: Dialect) -> DataFrame:
-    """One row per non-empty ``record``, with ``record_no`` from 0 and the file's first fields as ``header``."""
-    # Parsing costs far more than moving the bytes, and one inbox often sits in a few blocks of its table.
-    balanced = files.repartition("file_id")
-    texts = balanced.withColumn("_text", decode(F.col("file_bytes"), dialect.encoding)).drop("file_bytes")
-    headed = texts.withColumn("header", split_fields(F.regexp_extract("_text", dialect.record_pattern, 0), dialect))
-    records = F.posexplode(F.regexp_extract_all("_text", F.lit(dialect.record_pattern), 0))
-    return headed.select("*", records.alias("record_no", "record")).drop("_text")
+    """One row per non-empty ``record``, with ``record_no`` from 0 and the file's first fields as ``header``.
+
+    Records are dealt to tasks in chunks, so the work on one huge file is shared as well.
+    """
+    records = F.regexp_extract_all(decode(F.col("file_bytes"), dialect.encoding), F.lit(dialect.record_pattern), 0)
+    return (
+        files.withColumn("_records", records)
+        .withColumn("header", split_fields(F.get("_records", 0), dialect))
+        .withColumn("_first", F.expr(f"explode(sequence(0, size(_records), {RECORDS_PER_CHUNK}))"))
+        .withColumn("_records", F.expr(f"slice(_records, _first + 1, {RECORDS_PER_CHUNK})"))
+        .drop("file_bytes")
+        .repartition(decoding_tasks(files), *FILE_KEY, "_first")
+        .select("*", F.posexplode("_records").alias("record_no", "record"))
+        .withColumn("record_no", F.expr("_first + record_no"))
+        .drop("_first", "_records")
+    )
 
 
 def read_fields(files: DataFrame, dialect: Dialect) -> DataFrame:

@@ -7,16 +7,17 @@ leaves a start without an end.
 from __future__ import annotations
 
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import moment
 from tallyhouse.operators.ordering import with_row_numbers
-from tallyhouse.runtime import local_frame
+from tallyhouse.runtime import local_frame, materialize_counted
 from tallyhouse.sources.warehouse import Warehouse
 
 LOG_TABLE = "run_log"
@@ -41,16 +42,25 @@ class RunLog:
         rows = [(first_id + offset, name, None, STATUS, self._now()) for offset, name in enumerate(names)]
         return local_frame(self._warehouse.spark, LOG_SCHEMA, rows).coalesce(1)
 
-    def folder_entries(self, name: str, folders: DataFrame) -> DataFrame:
-        """One new entry for each ``folder`` of a load that treats every folder on its own."""
-        numbered = with_row_numbers(folders.select("folder"), ["folder"])
-        return numbered.select(
-            (F.col("row_no") + (self._take_ids(numbered.count()) - 1)).alias("id"),
-            F.lit(name).alias("name_pr"),
-            "folder",
-            F.lit(STATUS).alias("status"),
-            moment(self._now()).alias("created_at"),
-        )
+    def start_folders(self, stem: str, folders: DataFrame) -> Callable[[], DataFrame]:
+        """Log ``<stem>_start`` for each ``folder`` of a load that treats every folder on its own.
+
+        Returns a function that makes their end entries, of which the caller commits those that are due.
+        """
+        numbered, count = materialize_counted(with_row_numbers(folders.select("folder"), ["folder"]))
+
+        def entries(name: str) -> DataFrame:
+            return numbered.select(
+                (F.col("row_no") + (self._take_ids(count) - 1)).alias("id"),
+                F.lit(name).alias("name_pr"),
+                "folder",
+                F.lit(STATUS).alias("status"),
+                moment(self._now()).alias("created_at"),
+            )
+
+        start, end = step_names(stem)
+        self._warehouse.append(LOG_TABLE, entries(start))
+        return partial(entries, end)
 
     @contextmanager
     def step(self, stem: str) -> Iterator[None]:

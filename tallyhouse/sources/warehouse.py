@@ -111,6 +111,13 @@ class Warehouse:
             state["progress"].update(progress or {})
             self._publish({**state, "version": state["version"] + 1})
 
+    def unused_folders(self, name: str) -> list[str]:
+        """A table's superseded and unfinished folders, which housekeeping may remove while no job runs."""
+        used = self._current()["tables"][name]["folders"]
+        stored = self._files.listStatus(self._path(f"{self.root}/{name}"))
+        folders = (f"{name}/{entry.getPath().getName()}" for entry in stored)
+        return sorted(f"{self.root}/{folder}" for folder in folders if folder not in used)
+
     def _write(self, name: str, df: DataFrame) -> str:
         folder = f"{name}/{uuid.uuid4().hex}"
         df.write.parquet(f"{self.root}/{folder}")

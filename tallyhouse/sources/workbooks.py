@@ -22,12 +22,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.columns import quoted
-from tallyhouse.runtime import task_count
-from tallyhouse.sources.inbox import FILE_KEY
+from tallyhouse.sources.inbox import FILE_KEY, decoding_tasks
 
 Sheet = Literal["first", "active"]
 
-FILES_PER_TASK = 1000
 ROWS_PER_BATCH = 10_000
 
 # Ids of the built-in number formats that show a date (ECMA-376, part 1, 18.8.30).
@@ -59,7 +57,9 @@ class _Workbook:
         shared = self._part(parts["sharedStrings"]) if "sharedStrings" in parts else ()
         self._strings = [self._rich_text(item) for item in shared]
         self._date_styles = self._find_date_styles(self._part(parts["styles"])) if "styles" in parts else set()
-        self._epoch = date(1904, 1, 1) if self._setting("workbookPr", "date1904") in ("1", "true") else date(1899, 12, 30)
+        self._epoch = date(1904, 1, 1) if self._setting(
+            "workbookPr", "date1904"
+        ) in ("1", "true") else date(1899, 12, 30)
 
     def rows(self, sheet: Sheet) -> Iterator[tuple[int, dict[int, str | None]]]:
         """Each stored row's number, with its cells' text by column number. Both count from 1."""
@@ -179,6 +179,5 @@ def read_workbooks(
         while chunk := list(islice(rows, ROWS_PER_BATCH)):
             yield pa.record_batch([pa.array(column, pa.string()) for column in zip(*chunk)], names=names)
 
-    tasks = task_count(files.sparkSession, files.count(), FILES_PER_TASK)
-    spread = files.select(*FILE_KEY, "file_bytes").repartition(tasks, *FILE_KEY)
+    spread = files.select(*FILE_KEY, "file_bytes").repartition(decoding_tasks(files), *FILE_KEY)
     return spread.mapInArrow(decode, ", ".join(f"{quoted(name)} string" for name in names))

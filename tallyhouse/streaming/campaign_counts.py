@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.columns import named
 from tallyhouse.monitoring.campaigns import GROUP, contacted_tasks, responses_per_task
 from tallyhouse.operators.joins import join_null_safe, lookup
-from tallyhouse.runtime import materialize
+from tallyhouse.runtime import materialize, materialize_measured
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.batches import Progress, start_stream
 
 COUNTS_TABLE = "campaign_counts"
-COUNTS_SCHEMA = "campaign_cd string, contact_date date, channel string, communication_amount bigint, response_amount bigint"
+COUNTS_SCHEMA = """campaign_cd string, contact_date date, channel string,
+    communication_amount bigint, response_amount bigint"""
 CONTACTS_TABLE = "seen_contacts"
 RESPONSES_TABLE = "seen_responses"
 
@@ -32,14 +34,23 @@ def follow_campaigns(
     return start_stream(events, warehouse, COUNTS_TABLE, _update_counts, interval)
 
 
+def _seen_before(events: DataFrame, warehouse: Warehouse) -> list[DataFrame]:
+    """The stored contacts and response counts of the tasks in this batch."""
+    tasks, ids = materialize_measured(events.select("task_id").distinct(), low="min(task_id)", high="max(task_id)")
+    # Task ids rise with time, so this range lets the scan skip most of the history.
+    plausible = F.isnull("task_id") | F.col("task_id").between(ids["low"], ids["high"])
+    return [
+        lookup(warehouse.read(table).where(plausible), tasks, ["task_id"], "left_semi")
+        for table in (CONTACTS_TABLE, RESPONSES_TABLE)
+    ]
+
+
 def _update_counts(events: DataFrame, warehouse: Warehouse, progress: Progress) -> None:
     new_contacts = contacted_tasks(events.where("is_contact"))
-    new_responses = responses_per_task(events.where("NOT is_contact"))
+    new_responses = materialize(responses_per_task(events.where("NOT is_contact")))
     old_contacts, old_responses = new_contacts.limit(0), new_responses.limit(0)
     if CONTACTS_TABLE in warehouse.tables():
-        tasks = events.select("task_id").distinct()
-        old_contacts = materialize(lookup(warehouse.read(CONTACTS_TABLE), tasks, ["task_id"], "left_semi"))
-        old_responses = lookup(warehouse.read(RESPONSES_TABLE), tasks, ["task_id"], "left_semi")
+        old_contacts, old_responses = _seen_before(events, warehouse)
     new_contacts = materialize(join_null_safe(new_contacts, old_contacts, new_contacts.columns, "left_anti"))
 
     # A new contact brings all responses to its task so far; a known one only gains the new responses.

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.functions.columns import named
 from tallyhouse.monitoring.processes import judged_starts, process_name
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.ordering import latest_per_key
 from tallyhouse.runtime import materialize
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.batches import Progress, start_stream
@@ -16,6 +17,7 @@ from tallyhouse.streaming.batches import Progress, start_stream
 ALERTS_TABLE = "process_alerts"
 ALERTS_SCHEMA = "id bigint, name_pr string, created_at timestamp_ntz, next_id bigint, problem string"
 MARKS_TABLE = "process_marks"
+LAST_MARKS_TABLE = "process_last_marks"
 
 _MARK = ("id", "name_pr", "created_at")
 
@@ -32,19 +34,30 @@ def follow_process_log(log: DataFrame, warehouse: Warehouse, interval: str | Non
 
 def _update_alerts(arrivals: DataFrame, warehouse: Warehouse, progress: Progress) -> None:
     stretch = arrivals.withColumn("affected", F.lit(True))
+    last_marks = warehouse.read(LAST_MARKS_TABLE, arrivals.schema.toDDL())
     if MARKS_TABLE in warehouse.tables():
-        stretch = stretch.unionByName(_surrounding_marks(warehouse.read(MARKS_TABLE), arrivals))
+        spans = materialize(arrivals.groupBy("process").agg(*named(first_id="min(id)", last_id="max(id)")))
+        known = spans.join(last_marks, "process")
+        # A process whose rows come in order needs only its last mark. Without late rows, no history is read.
+        continued = known.where("id < first_id").select("process", *_MARK, *named(affected="true"))
+        late = known.where("id > first_id").select(*spans.columns)
+        stretch = stretch.unionByName(continued).unionByName(_surrounding_marks(warehouse.read(MARKS_TABLE), late))
     judged = materialize(judged_starts(stretch).where("affected").select(*_MARK, "next_id", "problem"))
-    alerts = warehouse.upserted(ALERTS_TABLE, judged, ["id"]).where("problem IS NOT NULL")
-    warehouse.commit(replace={ALERTS_TABLE: alerts}, append={MARKS_TABLE: arrivals}, progress=progress)
+    warehouse.commit(
+        replace={
+            ALERTS_TABLE: warehouse.upserted(ALERTS_TABLE, judged, ["id"]).where("problem IS NOT NULL"),
+            LAST_MARKS_TABLE: latest_per_key(last_marks.unionByName(arrivals), ["process"], ["id"]),
+        },
+        append={MARKS_TABLE: arrivals},
+        progress=progress,
+    )
 
 
-def _surrounding_marks(known: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Per process, the known marks among the arrivals' ids, the last one before them and the first one after.
+def _surrounding_marks(known: DataFrame, spans: DataFrame) -> DataFrame:
+    """Per process, the known marks within its span of new ids, the last one before and the first one after.
 
     Only these are sorted again. The one after is context: its own successor cannot have changed.
     """
-    spans = arrivals.groupBy("process").agg(*named(first_id="min(id)", last_id="max(id)"))
     related = lookup(known, spans, ["process"], "inner")
     among = related.where("id BETWEEN first_id AND last_id").select("process", *_MARK, *named(affected="true"))
     nearest = (

@@ -14,11 +14,11 @@ from tallyhouse.learning.distributions import Gaussian, KernelDensity
 from tallyhouse.learning.knn import knn_classify, knn_search
 from tallyhouse.learning.logistic import logistic_regression
 from tallyhouse.learning.naive_bayes import NaiveBayes
-from tallyhouse.learning.points import class_sizes
+from tallyhouse.learning.points import Points, class_sizes
 from tallyhouse.learning.splits import train_test_split, with_folds
 from tallyhouse.learning.svm import svm_search
 from tallyhouse.learning.tuning import Search
-from tallyhouse.runtime import materialize, run_concurrently
+from tallyhouse.runtime import run_concurrently
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.studies.specimens import FEATURE_COUNT, labelled, usability_report
 
@@ -48,7 +48,8 @@ class Split:
 
     @classmethod
     def of(cls, specimens: DataFrame, holdout: Holdout) -> Split:
-        return cls(train_test_split(materialize(labelled(specimens)), holdout.train_share, holdout.seed), holdout.seed)
+        usable = Points.of(labelled(specimens)).rows
+        return cls(train_test_split(usable, holdout.train_share, holdout.seed), holdout.seed)
 
     @property
     def train(self) -> DataFrame:
@@ -125,7 +126,9 @@ def naive_bayes_study(specimens: DataFrame, warehouse: Warehouse, holdout: Holdo
     def evaluate(model: str) -> DataFrame:
         stored = warehouse.replace(f"{model}_predictions", models[model]().select("id", "subset", "label", "predicted"))
         scores = (
-            metrics.accuracy(stored.where(F.col("subset") == subset)).select(*named(model=repr(model), subset=repr(subset)), "*")
+            metrics.accuracy(stored.where(F.col("subset") == subset)).select(
+                *named(model=repr(model), subset=repr(subset)), "*"
+            )
             for subset in ("train", "test")
         )
         return reduce(DataFrame.unionByName, scores)

@@ -29,7 +29,9 @@ def distinct_points(specimens: DataFrame) -> DataFrame:
 
 def feature_values(points: DataFrame) -> DataFrame:
     """The long form: one row per specimen and ``feature_no``, counted from 1."""
-    return points.selectExpr("label", "posexplode(features)").selectExpr("label", "pos + 1 AS feature_no", "col AS value")
+    return points.selectExpr("label", "posexplode(features)").selectExpr(
+        "label", "pos + 1 AS feature_no", "col AS value"
+    )
 
 
 def usability_report(specimens: DataFrame) -> DataFrame:

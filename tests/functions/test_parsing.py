@@ -19,7 +19,9 @@ def test_integers(spark):
 
 
 def test_decimals(spark):
-    check(spark, parse_decimal("x"), {"-.5": -0.5, "2.": 2.0, "1e3": 1000.0}, ["NaN", "inf", "1e999", "1.5d", "0x10", "."])
+    check(
+        spark, parse_decimal("x"), {"-.5": -0.5, "2.": 2.0, "1e3": 1000.0}, ["NaN", "inf", "1e999", "1.5d", "0x10", "."]
+    )
 
 
 def test_numbers_written_for_people(spark):
@@ -31,7 +33,9 @@ def test_numbers_written_for_people(spark):
 
 def test_dates(spark):
     readable = {"1.2.2025": date(2025, 2, 1), "29.02.2024": date(2024, 2, 29), "10.10.1582": date(1582, 10, 10)}
-    check(spark, parse_date("x"), readable, ["29.02.2025", "1.2.25", "2025-02-01", "1.2.2025 ", "1.2.0000", "1.13.2025"])
+    check(
+        spark, parse_date("x"), readable, ["29.02.2025", "1.2.25", "2025-02-01", "1.2.2025 ", "1.2.0000", "1.13.2025"]
+    )
 
 
 def test_times_include_those_that_daylight_saving_skips(spark):

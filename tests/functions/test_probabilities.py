@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyhouse.functions import tails
-from tallyhouse.functions.normal import normal_cdf, normal_quantile
+from tallyhouse.functions.normal import with_normal_cdf, with_normal_quantile
 from tallyhouse.runtime import local_frame
 from tests.support import statistics
 from tests.support.comparing import assert_rows
@@ -34,7 +34,14 @@ def test_student_approaches_the_normal_on_very_large_tables(degrees):
 
 
 @pytest.mark.parametrize(
-    ("groups", "degrees", "printed"), [(2, 1, 17.97), (3, 10, 3.877), (4, 20, 3.958), (10, 5, 6.995), (20, 120, 5.126), (5, 1e12, 3.858)]
+    ("groups", "degrees", "printed"), [
+        (2, 1, 17.97),
+        (3, 10, 3.877),
+        (4, 20, 3.958),
+        (10, 5, 6.995),
+        (20, 120, 5.126),
+        (5, 1e12, 3.858),
+    ]
 )
 def test_studentized_range_matches_the_printed_five_percent_points(groups, degrees, printed):
     assert tails.studentized_range_critical(0.05, groups, degrees) == pytest.approx(printed, rel=2e-4)
@@ -47,7 +54,9 @@ def test_the_range_of_two_means_is_a_student_test(degrees):
 
 def test_undefined_statistics_have_no_p_value_and_negligible_ones_are_zero(spark):
     results = local_frame(spark, "statistic double", [(None,), (math.nan,), (0.0,), (2.0,), (100.0,)])
-    assert_rows(results.select(tails.chi_square_p("statistic", "2")), [(None,), (None,), (1.0,), (math.exp(-1),), (0.0,)])
+    assert_rows(
+        results.select(tails.chi_square_p("statistic", "2")), [(None,), (None,), (1.0,), (math.exp(-1),), (0.0,)]
+    )
 
 
 def test_kolmogorov_tail(spark):
@@ -57,11 +66,12 @@ def test_kolmogorov_tail(spark):
 
 def test_normal_cdf(spark):
     expected = [(z, math.erfc(-z / math.sqrt(2)) / 2) for z in [*np.linspace(-9, 9, 181).tolist(), -1e200, 1e200]]
-    computed = local_frame(spark, "z double, p double", expected).select("z", normal_cdf("z"))
+    computed = with_normal_cdf(local_frame(spark, "z double, p double", expected).drop("p"), "p", "z")
     assert_rows(computed, expected, 1e-13)
 
 
 def test_normal_quantile(spark):
     shares = [*np.linspace(0.01, 0.99, 99).tolist(), 0.5, *(10.0**-power for power in range(3, 40))]
     expected = [(p, statistics.NORMAL.inv_cdf(p)) for p in shares]
-    assert_rows(local_frame(spark, "p double, z double", expected).select("p", normal_quantile("p")), expected, 1e-14)
+    computed = with_normal_quantile(local_frame(spark, "p double, z double", expected).drop("z"), "z", "p")
+    assert_rows(computed, expected, 1e-14)

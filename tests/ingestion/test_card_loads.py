@@ -34,10 +34,14 @@ def test_company_lines_are_repaired_or_set_aside(spark, warehouse):
 def test_the_final_tables_are_built_after_both_feeds(spark, warehouse):
     drop = "7;A;01;1/1/2020 0:00:00;;old\n7;A;01;1/1/2021 0:00:00;;new\n7;B;01;;1/1/2022 0:00:00\n7;C;99\n7;;01\n"
     files = landed(spark, ("a", "iss_arg.csv", COMPANIES), ("a", "accounts.csv", drop), ("b", "notes.txt", ""))
-    report = cards.load_accounts_and_companies(files, warehouse, warehouse, lambda: accounts.build_account_tables(warehouse))
+    report = cards.load_accounts_and_companies(
+        files, warehouse, warehouse, lambda: accounts.build_account_tables(warehouse)
+    )
 
     nothing = [("b", feed, None, 0, 0, 0) for feed in ("accounts", "companies")]
-    assert_rows(report, [("a", "accounts", "accounts.csv", 5, 0, 0), ("a", "companies", "iss_arg.csv", 3, 1, 1), *nothing])
+    assert_rows(
+        report, [("a", "accounts", "accounts.csv", 5, 0, 0), ("a", "companies", "iss_arg.csv", 3, 1, 1), *nothing]
+    )
     assert_rows(
         warehouse.read(accounts.ACCOUNTS_TABLE).select("account_number", "stts", "inn", "has_company"),
         [("A", "new", "0042", True), ("B", None, "0042", True), ("C", None, None, False)],
@@ -54,7 +58,9 @@ def test_a_failing_feed_stops_the_follow_up_but_not_the_other_feed(spark, wareho
 
     monkeypatch.setattr(cards, "stage_accounts", fail)
     with pytest.raises(RuntimeError, match="made to fail"):
-        cards.load_accounts_and_companies(landed(spark, ("a", "iss_arg.csv", COMPANIES)), warehouse, warehouse, pytest.fail)
+        cards.load_accounts_and_companies(
+            landed(spark, ("a", "iss_arg.csv", COMPANIES)), warehouse, warehouse, pytest.fail
+        )
     assert warehouse.read(cards.STAGED_COMPANIES_TABLE).count() == 3
 
 
@@ -65,7 +71,11 @@ def test_merging_drops_twice_or_out_of_order_changes_nothing(spark, warehouse):
         accounts.merge_account_drops(drop, warehouse)
     assert_rows(
         warehouse.read(accounts.CURRENT_ACCOUNTS_TABLE).select("account_number", "office", "stts", "file_name"),
-        [("A", None, None, "accounts_new.csv"), ("B", "1", "old", "accounts_old.csv"), ("C", "2", "new", "accounts_new.csv")],
+        [
+            ("A", None, None, "accounts_new.csv"),
+            ("B", "1", "old", "accounts_old.csv"),
+            ("C", "2", "new", "accounts_new.csv"),
+        ],
     )
     assert warehouse.read(accounts.UNNUMBERED_TABLE).count() == 1
 

@@ -39,7 +39,11 @@ def newest(files):
 
 def records(file, separator=",", encoding="utf-8-sig"):
     csv.field_size_limit(1 << 30)
-    return [row for row in csv.reader(io.StringIO(file["file_bytes"].decode(encoding), newline=""), delimiter=separator) if row]
+    return [
+        row
+        for row in csv.reader(io.StringIO(file["file_bytes"].decode(encoding), newline=""), delimiter=separator)
+        if row
+    ]
 
 
 def padded(fields, width):
@@ -71,7 +75,10 @@ def sheet(file, active):
     strings = [text(item, "t") for item in tags("xl/sharedStrings.xml", "si")]
     position = int(tags("xl/workbook.xml", "workbookView")[0].getAttribute("activeTab") or 0) if active else 0
     link = tags("xl/workbook.xml", "sheet")[position].getAttribute("r:id")
-    targets = {each.getAttribute("Id"): each.getAttribute("Target") for each in tags("xl/_rels/workbook.xml.rels", "Relationship")}
+    targets = {
+        each.getAttribute("Id"): each.getAttribute("Target")
+        for each in tags("xl/_rels/workbook.xml.rels", "Relationship")
+    }
     grid = defaultdict(dict)
     for cell in tags(f"xl/{targets[link]}", "c"):
         column, row = re.fullmatch(r"([A-Z]+)(\d+)", cell.getAttribute("r")).groups()
@@ -86,7 +93,9 @@ def sheet(file, active):
             value = f"{float(value):.0f}"
         grid[int(row)][column] = value or None
     header = grid.pop(1, {})
-    return list(header.values()), [{title: row.get(column) for column, title in header.items()} for row in grid.values()]
+    return list(header.values()), [
+        {title: row.get(column) for column, title in header.items()} for row in grid.values()
+    ]
 
 
 def strict_date(value):
@@ -158,7 +167,9 @@ def test_load_opt_outs(spark, data_dir, inbox):
 
 
 def test_stage_accounts(spark, data_dir, inbox):
-    expected = [(file["folder"], *row) for file in newest(inbox("cards", "accounts", ".csv")) for row in accounts_of(file)]
+    expected = [
+        (file["folder"], *row) for file in newest(inbox("cards", "accounts", ".csv")) for row in accounts_of(file)
+    ]
     assert_rows(loads.stage_accounts(spark, data_dir), expected)
 
 
@@ -227,9 +238,19 @@ def test_stale_sessions(spark, data_dir, inbox):
             started = moment_or_none(row["query_start"], "%Y-%m-%d %H:%M:%S")
             if started is None:
                 continue
-            session = (file["folder"], int(row["pid"]) if (row["pid"] or "").isdigit() else None, row["usename"], started)
-            forgotten = (row["application_name"] or "").lower().startswith("dbeaver") and started.date() <= date(2025, 10, 13)
-            if forgotten and row["usename"] in ("acrm", "acrm_s") and (row["datname"], row["state"]) == ("acrm", "idle"):
+            session = (
+                file["folder"],
+                int(row["pid"]) if (row["pid"] or "").isdigit() else None,
+                row["usename"],
+                started,
+            )
+            forgotten = (
+                row["application_name"] or ""
+            ).lower().startswith("dbeaver") and started.date() <= date(2025, 10, 13)
+            if forgotten and row["usename"] in ("acrm", "acrm_s") and (
+                row["datname"],
+                row["state"],
+            ) == ("acrm", "idle"):
                 expected.append((*session, "idle"))
             overdue = NOW - started >= timedelta(hours=3) or started.hour <= 5
             if overdue and (row["query"] or "").lower().startswith("insert into dataset"):

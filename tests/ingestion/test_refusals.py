@@ -21,16 +21,24 @@ def test_only_sound_pages_of_the_latest_export_are_kept(spark, warehouse):
     for _ in range(2):
         refusals.refresh_from_latest(files, warehouse, NOW)
 
-    assert_rows(refusals.refusal_list(warehouse), [(None, None, "NULL", " ", 'two\r\n\r\nlines; \\"', *"fghijk", NOW, NOW)])
+    assert_rows(
+        refusals.refusal_list(warehouse), [(None, None, "NULL", " ", 'two\r\n\r\nlines; \\"', *"fghijk", NOW, NOW)]
+    )
     assert_rows(refusals.ledger(warehouse).select("entry_no", "rows_num", "delta"), [(1, 1, None), (2, 1, 0)])
     assert_rows(
         warehouse.read(REJECTED_TABLE).select("file_name", "reason").distinct(),
-        [("short.csv", "record 2 has 2 fields"), ("legacy.csv", "not UTF-8"), ("cut.csv", "ends inside a quoted field")],
+        [
+            ("short.csv", "record 2 has 2 fields"),
+            ("legacy.csv", "not UTF-8"),
+            ("cut.csv", "ends inside a quoted field"),
+        ],
     )
 
 
 def test_a_resumed_run_enters_no_day_twice(spark, warehouse):
-    files = landed(spark, ("day 1", "p", RECORD * 3), ("day 2", "p", ""), ("day 3", "p", RECORD), ("day 3", "q", RECORD))
+    files = landed(
+        spark, ("day 1", "p", RECORD * 3), ("day 2", "p", ""), ("day 3", "p", RECORD), ("day 3", "q", RECORD)
+    )
     refusals.refresh_each_day(files.where("folder < 'day 3'"), warehouse, NOW)
     refusals.refresh_each_day(files, warehouse, NOW)
     entries = refusals.ledger(warehouse).select("folder", "rows_num", "delta")

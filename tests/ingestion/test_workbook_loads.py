@@ -68,7 +68,12 @@ def test_each_branch_of_the_opt_outs_succeeds_fails_or_is_skipped_alone(spark, w
 
     expected = [("sound", "70001112233", date(2025, 2, 1), NOW, NOW), ("sound", " 0 ", None, NOW, NOW)]
     assert_rows(warehouse.read(opt_outs.OPT_OUTS_TABLE), expected)
-    assert_rows(warehouse.read(REJECTED_TABLE).select("folder", "reason"), [("failing", "bad in_list_date: 2025-02-01")])
-    log = [(row.name_pr.removeprefix("refusers_do_tel_"), row.folder) for row in warehouse.read(LOG_TABLE).sort("id").collect()]
+    assert_rows(
+        warehouse.read(REJECTED_TABLE).select("folder", "reason"), [("failing", "bad in_list_date: 2025-02-01")]
+    )
+    log = [
+        (row.name_pr.removeprefix("refusers_do_tel_"), row.folder)
+        for row in warehouse.read(LOG_TABLE).sort("id").collect()
+    ]
     assert sorted(log[:3]) == [("start", "empty"), ("start", "failing"), ("start", "sound")]
     assert sorted(log[3:]) == [("end", "empty"), ("end", "sound")]

@@ -1,10 +1,7 @@
 """Splits, metrics and models on small inputs with odd labels and extreme values."""
 
-from dataclasses import dataclass
-
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tallyhouse.learning import metrics
 from tallyhouse.learning import points as points_module
@@ -22,7 +19,9 @@ from tests.support.specimens import Specimens
 
 def blobs(labels, size=40):
     chance = np.random.default_rng(9)
-    return Specimens.of(np.vstack([chance.normal(10 * no, 1, (size, 2)) for no in range(len(labels))]), np.repeat(labels, size))
+    return Specimens.of(
+        np.vstack([chance.normal(10 * no, 1, (size, 2)) for no in range(len(labels))]), np.repeat(labels, size)
+    )
 
 
 @pytest.mark.parametrize(("rows", "percent"), [(1, 80), (100, 29), (100, 0), (100, 100), (30_000, 75)])
@@ -64,7 +63,9 @@ def test_a_radial_kernel_separates_a_disc_from_a_ring(spark):
 
 
 def test_kernel_densities_stay_exact_in_gaps_and_far_outside(spark):
-    train = Specimens.of([[-40.0, 1], [-40.004, 2], [0, 1.5], [400, 1], [-40.002, 1], [90, 2], [400.001, 3]], [0] * 4 + [5] * 3)
+    train = Specimens.of(
+        [[-40.0, 1], [-40.004, 2], [0, 1.5], [400, 1], [-40.002, 1], [90, 2], [400.001, 3]], [0] * 4 + [5] * 3
+    )
     queries = Specimens.of([[x, 1.5] for x in (-1e6, -300, -40, -20.01, 44.999, 45.001, 245, 500, 1e4)])
     model = NaiveBayes.fit(train.frame(spark), [KernelDensity(0.5), Gaussian()])
     found = model.probabilities(queries.frame(spark)).orderBy("id", "class_label").toPandas()["probability"]
@@ -72,13 +73,9 @@ def test_kernel_densities_stay_exact_in_gaps_and_far_outside(spark):
 
 
 def test_a_caller_can_bring_a_distribution(spark):
-    @dataclass(frozen=True)
     class Exponential(Parametric):
-        def parameters(self, value):
-            return F.avg(value)
-
-        def log_density(self, value, parameters):
-            return -F.log(parameters) - value / parameters
+        estimates = {"scale": "avg(value)"}
+        log_density = "-ln({scale}) - {value} / {scale}"
 
     model = NaiveBayes.fit(Specimens.of([[1], [3], [10]], [0, 0, 1]).frame(spark), [Exponential()])
     joints = model.probabilities(Specimens.of([[4]]).frame(spark)).select("class_label", "log_joint")
@@ -99,4 +96,6 @@ def test_kmeans_finds_a_lone_outlier_that_a_plain_sample_would_miss(spark):
 def test_partial_sums_are_added_in_several_levels(spark, monkeypatch):
     monkeypatch.setattr(points_module, "FAN_IN", 3)
     points = Points.of(spark.range(0, 20, 1, 25).selectExpr("id", "array(double(id)) AS features"))
-    assert points.total(lambda batch: np.array([len(batch), sum(batch["id"].to_pylist())]), ["id"]).tolist() == [20, 190]
+    assert points.total(
+        lambda batch: np.array([len(batch), sum(batch["id"].to_pylist())]), ["id"]
+    ).tolist() == [20, 190]

@@ -52,7 +52,9 @@ def with_copies():
 def test_exact_neighbors_break_ties_by_id(spark, shape):
     points = Specimens.of(SHAPES[shape])
     nearest = points.ids[points.nearest(points.features, 8)[:, 1:]].tolist()
-    expected = [(own, rank + 1, other) for own, others in zip(points.ids.tolist(), nearest) for rank, other in enumerate(others)]
+    expected = [
+        (own, rank + 1, other) for own, others in zip(points.ids.tolist(), nearest) for rank, other in enumerate(others)
+    ]
     assert_rows(neighbor_table(Points.of(points.frame(spark)), 7).drop("distance"), expected)
 
 
@@ -61,7 +63,9 @@ def test_votes_among_copies_and_among_too_few_rows(spark, with_copies, train_siz
     train, test = with_copies[:train_size], with_copies[450:]
     nearest = zip(test.ids.tolist(), train.nearest(test.features, 4))
     expected = [(own, majority(train.labels[near]), train.ids[near].tolist()) for own, near in nearest]
-    assert_rows(knn_classify(train.frame(spark), test.frame(spark), 4).select("id", "predicted", "neighbor_ids"), expected)
+    assert_rows(
+        knn_classify(train.frame(spark), test.frame(spark), 4).select("id", "predicted", "neighbor_ids"), expected
+    )
 
 
 @pytest.mark.parametrize(("shape", "radius", "min_points"), list(zip(SHAPES, [1.0, 1.1, 1.5, 1.0], [6, 5, 3, 2])))
@@ -94,4 +98,6 @@ def test_silhouettes_count_copies_and_give_a_lone_point_zero(spark, with_copies)
 def test_weights_fall_back_to_one_and_zero_when_no_scale_fits(spark):
     points = Specimens.of([[0], [1], [3]])
     first, second, third = points.ids.tolist()
-    assert_rows(fuzzy_graph(Points.of(points.frame(spark))), [(first, second, 1.0), (second, third, 1.0), (first, third, 0.0)])
+    assert_rows(
+        fuzzy_graph(Points.of(points.frame(spark))), [(first, second, 1.0), (second, third, 1.0), (first, third, 0.0)]
+    )

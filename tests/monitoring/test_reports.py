@@ -37,7 +37,9 @@ def test_process_problems(spark):
         ("newest_start", NOW - 2 * HOUR), ("newest_end", None),
         ("other_restart", then), (None, then),
     ]
-    log = local_frame(spark, "id int, name_pr string, created_at timestamp_ntz", [(no, *mark) for no, mark in enumerate(marks)])
+    log = local_frame(
+        spark, "id int, name_pr string, created_at timestamp_ntz", [(no, *mark) for no, mark in enumerate(marks)]
+    )
     settled = [(2, "slow"), (4, "unfinished"), (9, "still running")]
     for running, verdict in ((False, "unfinished"), (True, "still running")):
         found = process_anomalies(log, NOW, open_starts_are_running=running).select("id", "problem")
@@ -51,7 +53,9 @@ def test_lag_labels_are_cut_toward_zero(spark):
         WatchedTable(name, local_frame(spark, "at timestamp_ntz", list(zip(times))), "at", "at", "at")
         for name, times in latest.items()
     ]
-    assert_rows(table_freshness(watched, NOW).select("name_of_table", "lag_label"), zip(latest, ["t-0", "t-1", "t--1", None]))
+    assert_rows(
+        table_freshness(watched, NOW).select("name_of_table", "lag_label"), zip(latest, ["t-0", "t-1", "t--1", None])
+    )
 
 
 def test_a_session_is_listed_once_for_each_rule_that_it_breaks(spark):

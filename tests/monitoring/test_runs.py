@@ -37,7 +37,11 @@ def test_the_daily_run_keeps_finished_reports_and_can_be_repeated(spark, data_di
     summary = daily_monitoring_run(spark, data_dir, warehouse.root).orderBy("step_no").collect()
     assert logged_names(warehouse) == [*until_failure, *until_failure, "mon_top_biggest_tab_end"]
     assert [name for row in summary for name in row.log_entries] == logged_names(warehouse)[5:]
-    assert [row.report for row in summary if not row.log_entries] == ["process_log_anomalies", "campaign_responses", "stale_sessions"]
+    assert [row.report for row in summary if not row.log_entries] == [
+        "process_log_anomalies",
+        "campaign_responses",
+        "stale_sessions",
+    ]
     for row in summary[:5]:
         expected = run_sql(data_dir, equivalent_sql()[row.report])[1]
         assert row.rows_written == len(expected)

@@ -7,7 +7,9 @@ from tests.support.comparing import assert_rows
 
 def test_equality_passes_every_threshold(spark):
     # 0.07 * 100 is slightly above 7 in floating point.
-    rows = [("b", "a", "c", "a")] * 7 + [(None, "a", None, None)] * 28 + [("B", None, None, None)] * 6 + [(None,) * 4] * 59
+    rows = [("b", "a", "c", "a")] * 7 + [(None, "a", None, None)] * 28 + [
+        ("B", None, None, None)
+    ] * 6 + [(None,) * 4] * 59
     purchases = baskets.to_baskets(local_frame(spark, "w string, x string, y string, z string", rows), list("wxyz"))
     itemsets = baskets.frequent_itemsets(purchases, 0.07)
     expected = [(["a"], 35), *((list(items), 7) for items in ("b", "c", "ab", "ac", "bc", "abc"))]

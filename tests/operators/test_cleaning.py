@@ -9,12 +9,16 @@ from tests.support.comparing import assert_rows
 
 def test_imputing_uses_the_exact_median_and_leaves_an_empty_column_null(spark):
     rows = [(None, 1.0, None), ("a", 4.0, None), ("b", math.nan, None), ("", math.inf, None)]
-    filled = cleaning.impute(local_frame(spark, "name string, x double, empty int", rows), {"name": "other"}, ["x", "empty"])
+    filled = cleaning.impute(
+        local_frame(spark, "name string, x double, empty int", rows), {"name": "other"}, ["x", "empty"]
+    )
     assert_rows(filled, [("other", 1.0, None), ("a", 4.0, None), ("b", 2.5, None), ("", 2.5, None)])
 
 
 def test_duplicates_keep_the_smallest_id_and_treat_nulls_as_equal(spark):
-    distinct = cleaning.deduplicate(local_frame(spark, "id int, x string", [(3, None), (2, None), (1, "a"), (4, "A")]), "id")
+    distinct = cleaning.deduplicate(
+        local_frame(spark, "id int, x string", [(3, None), (2, None), (1, "a"), (4, "A")]), "id"
+    )
     assert_rows(distinct, [(2, None, 2), (1, "a", 1), (4, "A", 1)])
     assert_rows(cleaning.duplicate_report(distinct), [(4, 3, 1)])
 
@@ -27,7 +31,9 @@ def test_a_callers_function_may_return_any_type_and_never_sees_null(spark):
 
 def test_rescaling_is_null_where_the_divisor_is_zero_or_undefined(spark):
     rows = [("constant", 0.1)] * 4 + [("single", -2.0), ("zero", 0.0), ("zero", None)]
-    rescaled = cleaning.rescale(local_frame(spark, "name string, value double", rows), ["name"]).drop("value").distinct()
+    rescaled = cleaning.rescale(
+        local_frame(spark, "name string, value double", rows), ["name"]
+    ).drop("value").distinct()
     assert_rows(rescaled, [("constant", None, None, 0.5), ("single", None, None, -1.0), ("zero", None, None, None)])
 
 
@@ -36,5 +42,8 @@ def test_missing_percent_rounds_halves_to_even_and_ties_go_by_name(spark):
         "if(id < 3, double('nan'), 0) AS `b.c`", "if(id < 3, NULL, '') AS a", "nullif(id, 0) AS d"
     )
     profile = profiling.missing_profile(table)
-    assert_rows(profile.select("column_name", "missing_percent", "sparsity_rank"), [("a", 0.2, 1), ("b.c", 0.2, 2), ("d", 0.0, 3)])
+    assert_rows(
+        profile.select("column_name", "missing_percent", "sparsity_rank"),
+        [("a", 0.2, 1), ("b.c", 0.2, 2), ("d", 0.0, 3)],
+    )
     assert profiling.drop_sparsest_columns(table, profile).columns == ["d"]

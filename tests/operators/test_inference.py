@@ -39,7 +39,9 @@ def test_with_two_groups_all_tests_of_means_agree(spark):
     t, p_value = statistics.student(*groups.values())
     assert_rows(comparisons.student_t(moments, "name", "a", "b"), [(7, t, p_value)])
     assert_rows(variance.one_way_anova(moments).select("f_value", "p_value"), [(t * t, p_value)])
-    assert_rows(comparisons.tukey_pairs(moments, "name").select("mean_diff", "p_adjusted"), [(20 / 3 - 3.5, p_value)], 1e-6)
+    assert_rows(
+        comparisons.tukey_pairs(moments, "name").select("mean_diff", "p_adjusted"), [(20 / 3 - 3.5, p_value)], 1e-6
+    )
 
 
 def test_an_untestable_pair_still_counts_in_the_bonferroni_correction(spark):
@@ -68,7 +70,9 @@ def test_constant_groups_give_no_statistic(spark):
 )
 def test_two_way_table_of_unbalanced_designs(spark, cells):
     chance = np.random.default_rng(3)
-    rows = [(*cell, chance.normal(no % 3)) for no, cell in enumerate(cells.split()) for _ in range(chance.integers(2, 9))]
+    rows = [
+        (*cell, chance.normal(no % 3)) for no, cell in enumerate(cells.split()) for _ in range(chance.integers(2, 9))
+    ]
     first, second, values = map(np.array, zip(*rows))
     moments = variance.group_moments(local_frame(spark, "a string, b string, value double", rows), ["a", "b"])
     expected = zip(["a", "b", "a:b", "residual"], statistics.type_two_table(values, first, second))
@@ -85,7 +89,9 @@ def test_goodness_of_fit_with_other_shares_and_an_absent_level(spark):
 def test_independence_corrects_only_tables_with_one_degree_of_freedom(spark):
     rows = [("a", "x", 1, 12), ("a", "y", 1, 5), ("b", "x", 1, 3), ("b", "y", 1, 10)]
     counts = local_frame(spark, "first string, second string, same int, n int", rows)
-    tests = contingency.independence_tests(counts, {"square": ("first", "second"), "flat": ("first", "same")}, weight="n")
+    tests = contingency.independence_tests(
+        counts, {"square": ("first", "second"), "flat": ("first", "same")}, weight="n"
+    )
     yates = 30 * (abs(12 * 10 - 5 * 3) - 15) ** 2 / (17 * 13 * 15 * 15)
     expected = [("square", yates, 1, statistics.chi_square_p(yates, 1)), ("flat", 0.0, 0, 1.0)]
     assert_rows(tests.select("test_name", "statistic", "df", "p_value").distinct(), expected)
@@ -98,7 +104,16 @@ def test_correlation_is_null_for_a_constant_column(spark):
 
 
 def test_a_line_needs_two_distinct_values_among_complete_pairs(spark):
-    rows = [(None, 0.0, 1.0), (None, 2.0, 5.0), (None, 5.0, None), ("flat", 0.1, 1.0), ("flat", 0.1, 2.0), ("flat", 3.0, np.nan)]
-    fitted = regression.with_fitted_line(local_frame(spark, "name string, x double, y double", rows), "x", "y", ["name"])
+    rows = [
+        (None, 0.0, 1.0),
+        (None, 2.0, 5.0),
+        (None, 5.0, None),
+        ("flat", 0.1, 1.0),
+        ("flat", 0.1, 2.0),
+        ("flat", 3.0, np.nan),
+    ]
+    fitted = regression.with_fitted_line(
+        local_frame(spark, "name string, x double, y double", rows), "x", "y", ["name"]
+    )
     expected = [(None, 2, 1.0), (None, 2, 5.0), (None, 2, 11.0), *[("flat", 2, None)] * 3]
     assert_rows(fitted.select("name", "n_fit", "fitted"), expected)

@@ -12,7 +12,9 @@ from tests.support.files import landed
 
 
 def fields_of(spark, content, dialect=Dialect()):
-    return [row.fields for row in read_fields(landed(spark, ("a", "f", content)), dialect).orderBy("record_no").collect()]
+    return [
+        row.fields for row in read_fields(landed(spark, ("a", "f", content)), dialect).orderBy("record_no").collect()
+    ]
 
 
 def test_every_short_text_is_cut_as_the_standard_library_cuts_it(spark):
@@ -32,6 +34,12 @@ def test_a_very_long_quoted_field_is_read_whole(spark):
     assert fields_of(spark, f'1,"{quoted}",2\n3') == [["1", note, "2"], ["3"]]
 
 
+def test_one_large_file_is_shared_between_tasks_and_keeps_its_order(spark):
+    records = read_by_header(landed(spark, ("a", "f", "\n".join(["x", *map(str, range(1, 20_000))]))), ["x"])
+    assert records.where("int(x) = record_no").count() == records.count() == 19_999
+    assert records.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_byte_order_mark_is_ignored_and_backslashes_are_ordinary(spark):
     assert fields_of(spark, '"a\\";b\\\n'.encode("utf-8-sig"), Dialect(";")) == [["a\\", "b\\"]]
 

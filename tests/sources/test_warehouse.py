@@ -44,7 +44,9 @@ def test_a_failed_commit_changes_nothing(spark, warehouse, rows):
     warehouse.commit(replace={"first": rows}, append={"second": rows}, progress={"job": 1})
     broken = rows.withColumn("name", F.raise_error("made to fail").cast("string"))
     with pytest.raises(Exception, match="made to fail"):
-        warehouse.commit(replace={"first": rows.limit(0), "third": broken}, append={"second": rows}, progress={"job": 2})
+        warehouse.commit(
+            replace={"first": rows.limit(0), "third": broken}, append={"second": rows}, progress={"job": 2}
+        )
 
     reopened = Warehouse(spark, warehouse.root)
     assert (reopened.tables(), reopened.progress("job")) == (["first", "second"], 1)
@@ -56,6 +58,7 @@ def test_a_reader_keeps_its_rows_when_the_table_is_replaced(warehouse, rows):
     before = warehouse.replace("t", rows)
     assert_rows(warehouse.replace("t", rows.limit(0)), [])
     assert_rows(before, rows)
+    assert_rows(warehouse.spark.read.parquet(*warehouse.unused_folders("t")), rows)
 
 
 def test_an_absent_table_is_an_error_unless_its_schema_is_given(warehouse):

@@ -10,7 +10,9 @@ from tests.support.files import RawCell, landed, workbook
 
 
 def read(spark, content, columns=("a", "b"), **options):
-    return read_workbooks(landed(spark, ("folder", "book.xlsx", content)), columns, **options).drop("folder", "file_name")
+    return read_workbooks(
+        landed(spark, ("folder", "book.xlsx", content)), columns, **options
+    ).drop("folder", "file_name")
 
 
 @pytest.mark.parametrize("options", [{}, {"inline": True}, {"date1904": True}])

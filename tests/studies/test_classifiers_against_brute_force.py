@@ -141,7 +141,9 @@ def test_naive_bayes_with_kernel_densities(spark, data_dir, specimens, job, band
 def test_naive_bayes_study(spark, data_dir, specimens, warehouse):
     train, test = specimens.split(75, 24)
     classes = np.unique(train.labels)
-    result = {(row.model, row.subset): row for row in classifiers.naive_bayes_study(spark, data_dir, warehouse.root).collect()}
+    result = {
+        (row.model, row.subset): row for row in classifiers.naive_bayes_study(spark, data_dir, warehouse.root).collect()
+    }
     assert len(result) == 6
     for subset, rows in (("train", train), ("test", test)):
         predictions = {
@@ -150,7 +152,9 @@ def test_naive_bayes_study(spark, data_dir, specimens, warehouse):
             "knn": [majority(votes) for votes in train.labels[train.nearest(rows.features, 3)]],
         }
         for model, predicted in predictions.items():
-            accuracy = pytest.approx(np.mean(predicted == rows.labels), abs=1.5 / len(rows) if model == "kde" else 1e-12)
+            accuracy = pytest.approx(
+                np.mean(predicted == rows.labels), abs=1.5 / len(rows) if model == "kde" else 1e-12
+            )
             assert tuple(result[model, subset]) == (model, subset, len(rows), accuracy)
     assert warehouse.tables() == ["gaussian_parameters", "gaussian_predictions", "kde_predictions", "knn_predictions"]
 

@@ -78,7 +78,9 @@ def test_bonferroni_pairs(spark, data_dir, people):
     pairs, expected = list(combinations(sorted(bmi_by(people, "region").items()), 2)), []
     for (name_a, a), (name_b, b) in pairs:
         t, p_value = statistics.student(a, b)
-        expected.append((name_a, name_b, len(a), len(b), t, p_value, min(p_value * len(pairs), 1.0), p_value * len(pairs) <= 0.05))
+        expected.append(
+            (name_a, name_b, len(a), len(b), t, p_value, min(p_value * len(pairs), 1.0), p_value * len(pairs) <= 0.05)
+        )
     assert_rows(inference.bonferroni_pairs(spark, data_dir), expected, 1e-7)
 
 
@@ -89,7 +91,9 @@ def test_tukey_pairs_against_simulated_ranges(spark, data_dir, people):
         groups = bmi_by(people.assign(sex_region=people["sex"] + " / " + people["region"]), factor)
         degrees = sum(len(group) - 1 for group in groups.values())
         mse = sum(len(group) * group.var() for group in groups.values()) / degrees
-        ranges = np.ptp(chance.normal(size=(len(groups), 10**6)), axis=0) / np.sqrt(chance.chisquare(degrees, 10**6) / degrees)
+        ranges = np.ptp(chance.normal(size=(len(groups), 10**6)), axis=0) / np.sqrt(
+            chance.chisquare(degrees, 10**6) / degrees
+        )
         critical = np.quantile(ranges, 0.95)
         rows = {(row.group_a, row.group_b): row for row in result if row.factor == factor}
         assert sorted(rows) == list(combinations(sorted(groups), 2))
@@ -98,7 +102,9 @@ def test_tukey_pairs_against_simulated_ranges(spark, data_dir, people):
             error = math.sqrt(mse / 2 * (1 / len(groups[a]) + 1 / len(groups[b])))
             assert (row.mean_diff, row.q_value) == pytest.approx((difference, abs(difference) / error))
             assert row.p_adjusted == pytest.approx((ranges > row.q_value).mean(), abs=0.002)
-            assert (row.ci_high - difference, difference - row.ci_low) == pytest.approx([critical * error] * 2, rel=0.003)
+            assert (row.ci_high - difference, difference - row.ci_low) == pytest.approx(
+                [critical * error] * 2, rel=0.003
+            )
             assert row.rejected == (row.p_adjusted < 0.05)
 
 
@@ -112,7 +118,9 @@ def test_bmi_anova_study(spark, data_dir, warehouse):
         ("one_way", "residual", within, len(prepared) - len(regions), None, None),
     ]
     known = prepared.dropna(subset="sex")
-    table = statistics.type_two_table(known["bmi"].to_numpy(), known["sex"].to_numpy(str), known["region"].to_numpy(str))
+    table = statistics.type_two_table(
+        known["bmi"].to_numpy(), known["sex"].to_numpy(str), known["region"].to_numpy(str)
+    )
     expected += [("two_way", term, *row) for term, row in zip(["sex", "region", "sex:region", "residual"], table)]
 
     assert_rows(inference.bmi_anova_study(spark, data_dir, warehouse.root), expected, 1e-7)
@@ -125,7 +133,8 @@ def test_order_value_anova(spark, data_dir):
     _, rows = run_sql(
         data_dir,
         """SELECT list(o_totalprice) FROM orders, customer, nation, region
-           WHERE o_custkey = c_custkey AND c_nationkey = n_nationkey AND n_regionkey = r_regionkey AND isfinite(o_totalprice)
+           WHERE o_custkey = c_custkey AND c_nationkey = n_nationkey AND n_regionkey = r_regionkey
+             AND isfinite(o_totalprice)
            GROUP BY r_name""",
     )
     groups = [np.array(prices) for (prices,) in rows]
@@ -165,7 +174,9 @@ def test_class_density_curves(spark, data_dir):
         grid, width = np.linspace(values.min(), values.max(), 1000), np.ptp(values) / 5
         exact = np.exp(-0.5 * ((grid[:, None] - values) / width) ** 2).mean(axis=1) / width / math.sqrt(2 * math.pi)
         normal = np.exp(-0.5 * ((grid - values.mean()) / values.std()) ** 2) / values.std() / math.sqrt(2 * math.pi)
-        np.testing.assert_allclose(curve[["x", "normal_pdf", "normal_logpdf"]].T, [grid, normal, np.log(normal)], rtol=1e-8)
+        np.testing.assert_allclose(
+            curve[["x", "normal_pdf", "normal_logpdf"]].T, [grid, normal, np.log(normal)], rtol=1e-8
+        )
         assert np.abs(curve["kernel_pdf"] - exact).max() <= 0.0005 * exact.max()
 
 

@@ -44,7 +44,9 @@ def workbook(*sheets, active=0, inline=False, date1904=False):
         return f't="s"><v>{len(strings) - 1}</v>'
 
     def row(number, values):
-        cells = (f'<c r="{chr(65 + i)}{number}" {cell(value)}</c>' for i, value in enumerate(values) if value is not None)
+        cells = (
+            f'<c r="{chr(65 + i)}{number}" {cell(value)}</c>' for i, value in enumerate(values) if value is not None
+        )
         return f'<row r="{number}">{"".join(cells)}</row>' if values else ""
 
     parts, links = {}, [("strings", "sharedStrings", "sharedStrings.xml"), ("styles", "styles", "/xl/styles.xml")]

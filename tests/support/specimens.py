@@ -81,7 +81,9 @@ class Specimens:
 
     def nearest(self, queries, k):
         """For each query, the positions of its k nearest rows."""
-        return np.vstack([distances(block, self.features).argsort(kind="stable")[:, :k] for block in in_blocks(queries)])
+        return np.vstack(
+            [distances(block, self.features).argsort(kind="stable")[:, :k] for block in in_blocks(queries)]
+        )
 
     def nearest_mean_accuracy(self, test):
         classes = np.unique(self.labels)
@@ -97,7 +99,9 @@ class Specimens:
             for values, asked, width in zip(own.T, queries.T, bandwidths):
                 centres = values if width else values.mean(keepdims=True)
                 width = width or math.sqrt(max(values.var(), 1e-9))
-                kernels = [np.logaddexp.reduce(-0.5 * ((part - centres[:, None]) / width) ** 2) for part in in_blocks(asked)]
+                kernels = [
+                    np.logaddexp.reduce(-0.5 * ((part - centres[:, None]) / width) ** 2) for part in in_blocks(asked)
+                ]
                 joint = joint + np.concatenate(kernels) - np.log(len(centres) * width)
             joints.append(joint)
         odds = np.exp(joints - np.max(joints, axis=0))
@@ -112,7 +116,11 @@ class Specimens:
         return np.where(others[members] > 0, (b - a) / np.maximum(np.maximum(a, b), 1e-300), 0)
 
     def dbscan(self, radius, min_points):
-        near = [np.flatnonzero(row <= radius) for block in in_blocks(self.features) for row in distances(block, self.features)]
+        near = [
+            np.flatnonzero(row <= radius)
+            for block in in_blocks(self.features)
+            for row in distances(block, self.features)
+        ]
         is_core, clusters = np.array([len(each) >= min_points for each in near]), {}
         for seed in np.flatnonzero(is_core):
             frontier = [seed]
@@ -132,7 +140,9 @@ def ward_halves(means, sizes):
     while alive.sum() > 1:
         chain = chain or [int(alive.argmax())]
         tip = chain[-1]
-        costs = np.where(alive, sizes * sizes[tip] / (sizes + sizes[tip]) * ((means - means[tip]) ** 2).sum(axis=1), np.inf)
+        costs = np.where(
+            alive, sizes * sizes[tip] / (sizes + sizes[tip]) * ((means - means[tip]) ** 2).sum(axis=1), np.inf
+        )
         costs[tip] = np.inf
         if len(chain) == 1 or costs[chain[-2]] > costs.min():
             chain.append(int(costs.argmin()))

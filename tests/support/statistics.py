@@ -67,7 +67,9 @@ def type_two_table(values, first, second):
 
     additive, full = fit(first, second), fit(np.char.add(np.char.add(first, "|"), second))
     steps = [(fit(second), additive), (fit(first), additive), (additive, full), (full, (values, len(values)))]
-    *terms, (residual, degrees) = [(float(((large[0] - small[0]) ** 2).sum()), large[1] - small[1]) for small, large in steps]
+    *terms, (residual, degrees) = [
+        (float(((large[0] - small[0]) ** 2).sum()), large[1] - small[1]) for small, large in steps
+    ]
     ratios = [squares / df / (residual / degrees) if df else None for squares, df in terms]
     rows = [(*term, ratio, ratio and f_p(ratio, term[1], degrees)) for term, ratio in zip(terms, ratios)]
     return [*rows, (residual, degrees, None, None)]
