@@ -45,7 +45,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     for name, job in jobs.items():
         _add_job(commands, name, job)
     settings = vars(parser.parse_args(arguments))
-    job, destination = jobs[settings.pop("job")], settings.pop("save")
+    job = jobs[settings.pop("job")]
+    destination = settings.pop("save")
 
     result = job(build_session(), **settings)
     if destination:

@@ -1,4 +1,8 @@
-"""The card system's three CSV feeds: accounts, companies and the dictionary of status codes."""
+"""The card system's three CSV feeds: accounts, companies and the dictionary of status codes.
+
+Each load takes every branch's newest drop. By default it is appended, also if an earlier run has
+loaded the same drop; with ``mode="replace"`` the table holds this run's drops only.
+"""
 
 from __future__ import annotations
 
@@ -11,11 +15,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
 from tallyhouse.functions.times import SLASHED_TIME, parse_time
+from tallyhouse.operators.joins import union_all
 from tallyhouse.runtime import run_concurrently
 from tallyhouse.sources.delimited import Dialect, positional_columns, read_by_position, read_records, split_fields
 from tallyhouse.sources.inbox import FILE_KEY, matching_files, newest_files, newest_names
 from tallyhouse.sources.run_log import RunLog
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import Mode, Warehouse
 
 STAGED_ACCOUNTS_TABLE = "staged_accounts"
 STAGED_COMPANIES_TABLE = "staged_companies"
@@ -65,14 +70,14 @@ def repair_ragged(lines: DataFrame, width: int) -> DataFrame:
     return marked.withColumn("fields", F.expr(mended))
 
 
-def stage_accounts(files: DataFrame, warehouse: Warehouse) -> None:
-    """Append each branch's newest account drop to the staging table."""
+def stage_accounts(files: DataFrame, warehouse: Warehouse, mode: Mode = "append") -> None:
+    """Stage each branch's newest account drop."""
     accounts = read_accounts(newest_files(feed_files(files, ACCOUNT_PREFIX)))
-    warehouse.append(STAGED_ACCOUNTS_TABLE, accounts.select("folder", *ACCOUNT_FIELDS))
+    warehouse.write({STAGED_ACCOUNTS_TABLE: accounts.select("folder", *ACCOUNT_FIELDS)}, mode)
 
 
-def stage_companies(files: DataFrame, warehouse: Warehouse) -> None:
-    """Append each branch's newest company drop to the staging table, setting aside lines beyond repair."""
+def stage_companies(files: DataFrame, warehouse: Warehouse, mode: Mode = "append") -> None:
+    """Stage each branch's newest company drop, setting aside lines beyond repair."""
     lines = (
         read_records(newest_files(feed_files(files, COMPANY_PREFIX)), COMPANY_DIALECT)
         .select(*FILE_KEY, F.btrim("record", F.lit(_WHITE_SPACE)).alias("line"))
@@ -86,7 +91,7 @@ def stage_companies(files: DataFrame, warehouse: Warehouse) -> None:
         .withColumns({name: parse_time(name, SLASHED_TIME) for name in COMPANY_TIMES})
     )
     set_aside = lines.where("too_long").select(*FILE_KEY, "line")
-    warehouse.commit(append={STAGED_COMPANIES_TABLE: companies, UNREPAIRED_LINES_TABLE: set_aside})
+    warehouse.write({STAGED_COMPANIES_TABLE: companies, UNREPAIRED_LINES_TABLE: set_aside}, mode)
 
 
 def load_accounts_and_companies(
@@ -94,6 +99,7 @@ def load_accounts_and_companies(
     accounts_target: Warehouse,
     companies_target: Warehouse,
     follow_up: Callable[[], object] | None = None,
+    mode: Mode = "append",
 ) -> DataFrame:
     """The morning load: stage both feeds side by side, and report on every branch and feed.
 
@@ -101,8 +107,8 @@ def load_accounts_and_companies(
     are staged. The report is stored beside the accounts and returned; the targets may be the same.
     """
     feeds = {
-        "accounts": partial(stage_accounts, files, accounts_target),
-        "companies": partial(stage_companies, files, companies_target),
+        "accounts": partial(stage_accounts, files, accounts_target, mode),
+        "companies": partial(stage_companies, files, companies_target, mode),
     }
     run_concurrently(files.sparkSession, feeds)
     report = accounts_target.replace(STAGING_REPORT_TABLE, _staging_report(files, accounts_target, companies_target))
@@ -112,16 +118,18 @@ def load_accounts_and_companies(
 
 
 def _staging_report(files: DataFrame, accounts_target: Warehouse, companies_target: Warehouse) -> DataFrame:
-    accounts, companies = named(feed="'accounts'"), named(feed="'companies'")
-    facts = files.select("folder", *named(feed="explode(array('accounts', 'companies'))"))
-    for more in (
-        newest_names(feed_files(files, ACCOUNT_PREFIX)).select("*", *accounts),
-        newest_names(feed_files(files, COMPANY_PREFIX)).select("*", *companies),
-        accounts_target.read(STAGED_ACCOUNTS_TABLE).select("folder", *accounts, *named(staged="true")),
-        companies_target.read(STAGED_COMPANIES_TABLE).select("folder", *companies, *named(staged="true"), "repaired"),
-        companies_target.read(UNREPAIRED_LINES_TABLE).select("folder", *companies, *named(staged="false")),
-    ):
-        facts = facts.unionByName(more, allowMissingColumns=True)
+    """One row per folder and feed, from a single aggregation over everything that is known about them."""
+    staged, set_aside = F.lit(True).alias("staged"), F.lit(False).alias("staged")
+    sources = [
+        ("accounts", files.select("folder")),
+        ("accounts", newest_names(feed_files(files, ACCOUNT_PREFIX))),
+        ("accounts", accounts_target.read(STAGED_ACCOUNTS_TABLE).select("folder", staged)),
+        ("companies", files.select("folder")),
+        ("companies", newest_names(feed_files(files, COMPANY_PREFIX))),
+        ("companies", companies_target.read(STAGED_COMPANIES_TABLE).select("folder", staged, "repaired")),
+        ("companies", companies_target.read(UNREPAIRED_LINES_TABLE).select("folder", set_aside)),
+    ]
+    facts = union_all(rows.withColumn("feed", F.lit(feed)) for feed, rows in sources)
     return facts.groupBy("folder", "feed").agg(
         *named(
             file_name="max(file_name)",
@@ -132,9 +140,9 @@ def _staging_report(files: DataFrame, accounts_target: Warehouse, companies_targ
     )
 
 
-def load_status_dictionary(files: DataFrame, warehouse: Warehouse, as_of: datetime) -> None:
-    """Append each branch's newest list of status codes, between two log entries."""
+def load_status_dictionary(files: DataFrame, warehouse: Warehouse, as_of: datetime, mode: Mode = "append") -> None:
+    """Store each branch's newest list of status codes, between two log entries."""
     with RunLog(warehouse, as_of).step(DICTIONARY_STEP):
         newest = newest_files(feed_files(files, DICTIONARY_PREFIX))
         codes = read_by_position(newest, DICTIONARY_FIELDS, DICTIONARY_DIALECT, skip_header=True)
-        warehouse.append(DICTIONARY_TABLE, codes.select("folder", *DICTIONARY_FIELDS))
+        warehouse.write({DICTIONARY_TABLE: codes.select("folder", *DICTIONARY_FIELDS)}, mode)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import named
 from tallyhouse.ingestion.screening import REJECTED_TABLE, Screening, screen, with_strict_dates
 from tallyhouse.operators.cleaning import clamp_validity
-from tallyhouse.runtime import materialize
 from tallyhouse.sources.inbox import FILE_KEY
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.sources.workbooks import read_workbooks
@@ -43,30 +42,22 @@ def load_offers(files: DataFrame, warehouse: Warehouse, as_of: datetime) -> None
     if RECEIPTS_TABLE in warehouse.tables():
         files = files.join(warehouse.read(RECEIPTS_TABLE), _DELIVERY, "left_anti")
     screening = screen_offers(files, as_of.date())
-    receipts = materialize(_receipts(files, screening, as_of))
-    loaded = receipts.where("outcome = 'loaded'").select(*FILE_KEY, "archive_name")
+    stem = F.regexp_replace("file_name", r"\.[^.]*\z", "")
+    files = files.withColumn("archive_name", F.concat(F.lit(as_of.strftime(ARCHIVE_PREFIX)), stem, F.lit(".xlsx")))
     warehouse.commit(
         append={
-            OFFERS_TABLE: screening.accepted_rows,
-            RECEIPTS_TABLE: receipts,
-            ARCHIVE_TABLE: files.join(loaded, list(FILE_KEY)).select(*FILE_KEY, "archive_name", "file_bytes"),
+            OFFERS_TABLE: screening.accepted_rows(),
+            RECEIPTS_TABLE: _receipts(files, screening),
+            ARCHIVE_TABLE: screening.accepted(files).select(*FILE_KEY, "archive_name", "file_bytes"),
             REJECTED_TABLE: screening.rejections(OFFERS_TABLE),
         }
     )
 
 
-def _receipts(files: DataFrame, screening: Screening, as_of: datetime) -> DataFrame:
-    stem = F.regexp_replace("file_name", r"\.[^.]*\z", "")
-    archive_name = F.concat(F.lit(as_of.strftime(ARCHIVE_PREFIX)), stem, F.lit(".xlsx"))
-    return (
-        files.select(*_DELIVERY)
-        .join(screening.verdicts, list(FILE_KEY), "left")
-        .select(
-            *_DELIVERY,
-            *named(
-                outcome="if(reason IS NULL, 'loaded', 'rejected')",
-                rows_loaded="if(reason IS NULL, coalesce(n_rows, 0), 0)",
-            ),
-            F.when(F.isnull("reason"), archive_name).alias("archive_name"),
-        )
+def _receipts(files: DataFrame, screening: Screening) -> DataFrame:
+    outcome = named(
+        outcome="if(reason IS NULL, 'loaded', 'rejected')",
+        rows_loaded="if(reason IS NULL, coalesce(n_rows, 0), 0)",
+        archive_name="if(reason IS NULL, archive_name, NULL)",
     )
+    return files.join(screening.verdicts, list(FILE_KEY), "left").select(*_DELIVERY, *outcome)

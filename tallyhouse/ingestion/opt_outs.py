@@ -35,7 +35,7 @@ def load_opt_outs(files: DataFrame, warehouse: Warehouse, as_of: datetime) -> No
     rejections = screening.rejections(OPT_OUTS_TABLE)
     warehouse.commit(
         append={
-            OPT_OUTS_TABLE: with_audit_columns(screening.accepted_rows.drop("file_name"), as_of),
+            OPT_OUTS_TABLE: with_audit_columns(screening.accepted_rows().drop("file_name"), as_of),
             REJECTED_TABLE: rejections,
             LOG_TABLE: end_entries().join(rejections, "folder", "left_anti"),
         }

@@ -99,6 +99,6 @@ def _refresh(files: DataFrame, folder: str, completed_at: datetime, warehouse: W
         *named(delta="rows_num - rows_before"),
     )
     warehouse.commit(
-        replace={REFUSALS_TABLE: with_audit_columns(screening.accepted_rows.select(*FIELDS), as_of)},
+        replace={REFUSALS_TABLE: with_audit_columns(screening.accepted_rows().select(*FIELDS), as_of)},
         append={LEDGER_TABLE: entry, REJECTED_TABLE: screening.rejections(REFUSALS_TABLE)},
     )

@@ -18,11 +18,19 @@ REJECTED_TABLE = "rejected_files"
 
 @dataclass(frozen=True)
 class Screening:
-    """The rows of the sound files, and for every file with any row its ``n_rows`` and rejection ``reason``."""
+    """Decoded ``rows``, and for every file that has any its ``n_rows`` and its ``reason`` for rejection."""
 
-    accepted_rows: DataFrame
+    rows: DataFrame
     verdicts: DataFrame
 
+    def accepted(self, df: DataFrame) -> DataFrame:
+        """Those rows of ``df`` whose file was not rejected."""
+        return lookup(df, self.verdicts.where("reason IS NOT NULL").select(*FILE_KEY), FILE_KEY, "left_anti")
+
+    def accepted_rows(self) -> DataFrame:
+        """The decoded rows of the sound files."""
+        return self.accepted(self.rows).drop("problem")
+
     def rejections(self, feed: str) -> DataFrame:
         """Rows for the table of rejected files."""
         return self.verdicts.where("reason IS NOT NULL").select(F.lit(feed).alias("feed"), *FILE_KEY, "reason")
@@ -32,8 +40,7 @@ def screen(rows: DataFrame) -> Screening:
     """Hold back every file in which any row has a ``problem``. The files are decoded only once."""
     decoded = materialize(rows)
     verdicts = materialize(decoded.groupBy(*FILE_KEY).agg(*named(n_rows="count(*)", reason="min(problem)")))
-    faulty = verdicts.where("reason IS NOT NULL").select(*FILE_KEY)
-    return Screening(lookup(decoded, faulty, FILE_KEY, "left_anti").drop("problem"), verdicts)
+    return Screening(decoded, verdicts)
 
 
 def with_strict_dates(rows: DataFrame, *columns: str) -> DataFrame:

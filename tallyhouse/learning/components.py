@@ -43,7 +43,8 @@ def connected_components(edges: DataFrame, max_local_edges: int = MAX_EDGES_IN_O
             return downward.coalesce(1).mapInArrow(_finish, "node bigint, component bigint")
         if state == before:
             return downward.toDF("node", "component")
-        before, edges = state, _small_star(_large_star(downward))
+        before = state
+        edges = _small_star(_large_star(downward))
 
 
 def _large_star(downward: DataFrame) -> DataFrame:

@@ -1,12 +1,12 @@
 """Exact DBSCAN without a table of neighbouring pairs, which would grow with the square of the density.
 
-Every cell settles what it can alone. Points travel to nearby cells only for what is still open, and
+Every cell settles what it can alone. Points visit nearby cells only for what is still open, and
 bring back a count or the names of the clusters that they touch.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tallyhouse.functions.columns import named
-from tallyhouse.learning.cells import Cells, spread_cells, visit_cells
+from tallyhouse.learning.cells import Cells, map_cells, visit_cells
 from tallyhouse.learning.components import connected_components, join_roots
 from tallyhouse.learning.points import Points
 from tallyhouse.learning.vectors import pairs_within, to_matrix
@@ -23,19 +23,11 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.runtime import local_frame, materialize
 
 NOISE = -1
-# With more cells than this, one core point in SCOUT_SPACING travels ahead of the others.
+# With more cells than this, one core point in SCOUT_SPACING goes ahead of the others.
 SCOUTING_FROM_CELLS = 16
 SCOUT_SPACING = 256
 
 
-def standardize(points: Points) -> Points:
-    """Scale each feature by its mean and population deviation. A constant feature becomes 0."""
-    features = [f"features[{position}]" for position in range(points.dimensions)]
-    moments = points.rows.selectExpr(*(f"struct(avg({each}), stddev_pop({each}))" for each in features)).first() or ()
-    scaled = (f"({each} - ({mean!r}D)) / {std!r}D" if std else "0D" for each, (mean, std) in zip(features, moments))
-    return replace(points, rows=points.rows.withColumn("features", F.expr(f"array({', '.join(scaled)})")))
-
-
 def dbscan(points: Points, radius: float, min_points: int) -> DataFrame:
     """Each point's ``point_role`` and ``cluster_id``.
 
@@ -45,125 +37,135 @@ def dbscan(points: Points, radius: float, min_points: int) -> DataFrame:
     """
     if not points.count:
         return local_frame(points.spark, "id bigint, point_role string, cluster_id bigint", [])
-    search = _RadiusSearch(Cells.around(points), radius)
-    located = materialize(search.count_at_home(points.rows))
-    sparse = located.where(F.col("neighbors") < min_points)
-    cores = (
-        located.join(search.count_elsewhere(located, sparse), "id", "left")
-        .where(F.expr("neighbors + coalesce(more, 0)") >= min_points)
-        .select("id", "features", "cell")
-    )
-    cores = materialize(search.link_at_home(cores))
-    if search.cells.count > SCOUTING_FROM_CELLS:
-        scouts = search.travel(cores.where(f"pmod(xxhash64(id), {SCOUT_SPACING}) = 0"))
-        cores = materialize(_renamed(cores, _merges(search.touched_clusters(cores, scouts)), "cluster_id"))
-
-    others = search.travel(sparse.join(cores, "id", "left_anti"), with_home=True)
-    visitors = _towards_larger_clusters(cores, search).unionByName(others, allowMissingColumns=True)
-    contacts = materialize(search.touched_clusters(cores, visitors))
+    cells = Cells.around(points)
+    counted = materialize(_mark_cores(points, cells, radius, min_points))
+    cores = _partial_clusters(counted.where("is_core").select("id", "features", "cell"), cells, radius)
+    others = counted.where("NOT is_core")
+
+    # One last set of visits both completes the clusters and finds the borders.
+    other_visits = others.select("features", *named(cell="explode(neighbor_cells)", source="id", is_core="false"))
+    visits = _visits_to_larger_clusters(cores, cells, radius).unionByName(other_visits)
+    contacts = materialize(_contacts(cores, visits, cells, radius))
     merges = materialize(_merges(contacts))
-    borders = _renamed(contacts.where("NOT from_core"), merges, "touched").groupBy("source").agg(F.min("touched"))
-    clustered = (
-        _renamed(cores, merges, "cluster_id")
-        .select("id", "cluster_id", *named(point_role="'core'"))
-        .union(borders.select("*", F.lit("border")))
+
+    borders = (
+        _renamed(contacts.where("NOT is_core"), merges)
+        .groupBy(*named(id="source"))
+        .agg(*named(cluster_id="min(cluster_id)"))
+    )
+    outside = others.join(borders, "id", "left").select(
+        "id", *named(point_role="nvl2(cluster_id, 'border', 'noise')", cluster_id=f"coalesce(cluster_id, {NOISE})")
     )
-    everyone = located.select("id").join(clustered, "id", "left")
-    return everyone.select("id", "point_role", "cluster_id").fillna({"point_role": "noise", "cluster_id": NOISE})
+    return _renamed(cores, merges).select("id", *named(point_role="'core'"), "cluster_id").unionByName(outside)
 
 
-def _extended_schema(df: DataFrame, name: str) -> StructType:
-    return StructType([*df.schema, StructField(name, LongType())])
+def _mark_cores(points: Points, cells: Cells, radius: float, min_points: int) -> DataFrame:
+    """Add ``cell``, ``is_core`` and, for the other points, the few cells that hold their neighbours."""
+    located = points.rows.select("id", "features", cells.home().alias("cell"))
+    located = materialize(map_cells(located, cells.count, partial(_count_at_home, radius), _plus(located, "at_home")))
 
+    visits = _to_nearby_cells(located.where(F.col("at_home") < min_points), cells, radius)
+    elsewhere = (
+        visit_cells(located, visits, cells.count, partial(_count_visited, radius), "id bigint, cell int, found bigint")
+        .groupBy("id")
+        .agg(*named(elsewhere="sum(found)", other_cells="collect_list(cell)"))
+    )
+    verdict = named(
+        is_core=f"at_home + coalesce(elsewhere, 0) >= {min_points:d}",
+        neighbor_cells="if(is_core, NULL, array_append(coalesce(other_cells, array()), cell))",
+    )
+    return located.join(elsewhere, "id", "left").select("id", "features", "cell", *verdict)
 
-def _merges(contacts: DataFrame) -> DataFrame:
-    return connected_components(contacts.where("from_core").select(*named(a="source", b="touched")))
 
+def _partial_clusters(cores: DataFrame, cells: Cells, radius: float) -> DataFrame:
+    """Add a provisional ``cluster_id``, from the chains inside each cell.
 
-def _renamed(df: DataFrame, merges: DataFrame, column: str) -> DataFrame:
-    merged = lookup(df, merges.withColumnRenamed("node", column), [column])
-    return merged.withColumn(column, F.coalesce("component", column)).drop("component")
+    With many cells, a few scouts then join most of these pieces. That only saves work: whatever they
+    miss is found by the visits of all core points that follow.
+    """
+    linked = materialize(map_cells(cores, cells.count, partial(_link_at_home, radius), _plus(cores, "cluster_id")))
+    if cells.count <= SCOUTING_FROM_CELLS:
+        return linked
+    scouts = _to_nearby_cells(linked.where(f"pmod(xxhash64(id), {SCOUT_SPACING}) = 0"), cells, radius)
+    return materialize(_renamed(linked, _merges(_contacts(linked, _as_core_visits(scouts), cells, radius))))
 
 
-def _towards_larger_clusters(cores: DataFrame, search: _RadiusSearch) -> DataFrame:
+def _visits_to_larger_clusters(cores: DataFrame, cells: Cells, radius: float) -> DataFrame:
     """The visits that can still join two clusters.
 
     Of two touching clusters, only the smaller needs to find the other. So a core point skips every
-    cell without a larger cluster, and the inside of a large dense region does not travel at all.
+    cell without a larger cluster, and the largest cluster does not travel at all.
     """
     sizes = cores.groupBy("cluster_id").agg(*named(standing="struct(count(*) AS size, cluster_id)"))
     ranked = lookup(cores, sizes, ["cluster_id"])
     leaders = ranked.groupBy("cell").agg(*named(leader="max(standing)"))
-    return lookup(search.travel(ranked), leaders, ["cell"], "inner").where("standing < leader").select(*cores.columns)
-
-
-@dataclass(frozen=True)
-class _RadiusSearch:
-    """The steps that measure distances. All of them work on rows with ``id``, ``features`` and ``cell``."""
-
-    cells: Cells
-    radius: float
-
-    def travel(self, points: DataFrame, with_home: bool = False) -> DataFrame:
-        """Repeat each point for every other ``cell`` within the radius."""
-        nearby = self.cells.nearby(self.radius)
-        return points.withColumn("cell", F.explode(nearby if with_home else F.array_remove(nearby, F.col("cell"))))
-
-    def count_at_home(self, points: DataFrame) -> DataFrame:
-        """Add each point's ``cell`` and its number of ``neighbors`` there."""
-
-        def count(cell: pa.Table) -> pa.Table:
-            return cell.append_column("neighbors", pa.array(self._counts(cell, cell)))
-
-        located = spread_cells(points.select("id", "features", self.cells.home().alias("cell")), self.cells.count)
-        return located.groupBy("cell").applyInArrow(count, _extended_schema(located, "neighbors"))
-
-    def count_elsewhere(self, residents: DataFrame, points: DataFrame) -> DataFrame:
-        """For each of ``points``, how many ``more`` neighbours it has in other cells."""
-
-        def count(at_home: pa.RecordBatch, visitors: pa.RecordBatch) -> pa.RecordBatch:
-            return pa.record_batch({"id": visitors["id"], "more": self._counts(visitors, at_home)})
-
-        counts = visit_cells(residents, self.travel(points), self.cells.count, count, "id bigint, more bigint")
-        return counts.groupBy("id").agg(*named(more="sum(more)"))
-
-    def link_at_home(self, cores: DataFrame) -> DataFrame:
-        """Add ``cluster_id`` as far as chains inside a cell decide it."""
-
-        def link(cell: pa.Table) -> pa.Table:
-            cell = cell.sort_by("id")
-            features, roots = to_matrix(cell["features"]), np.arange(len(cell))
-            for first, second in pairs_within(features, features, self.radius):
-                roots = join_roots(roots, first, second)
-            return cell.append_column("cluster_id", cell["id"].take(roots))
-
-        return spread_cells(cores, self.cells.count).groupBy("cell").applyInArrow(
-            link, _extended_schema(cores, "cluster_id")
-        )
-
-    def touched_clusters(self, cores: DataFrame, visitors: DataFrame) -> DataFrame:
-        """Which clusters are ``touched`` by which ``source``: a core visitor's cluster, or another visitor's id."""
-
-        def touch(at_home: pa.RecordBatch, guests: pa.RecordBatch) -> pa.RecordBatch:
-            sources, first_guests, source_nos = np.unique(
-                guests["source"].to_numpy(), return_index=True, return_inverse=True
-            )
-            clusters, cluster_nos = np.unique(at_home["cluster_id"].to_numpy(), return_inverse=True)
-            touching = np.zeros((len(sources), len(clusters)), bool)
-            for guest, core in pairs_within(to_matrix(guests["features"]), to_matrix(at_home["features"]), self.radius):
-                touching[source_nos[guest], cluster_nos[core]] = True
-            source, cluster = np.nonzero(touching)
-            from_core = guests["from_core"].take(first_guests[source])
-            return pa.record_batch({"source": sources[source], "from_core": from_core, "touched": clusters[cluster]})
-
-        guests = visitors.select(
-            "features", "cell", *named(source="coalesce(cluster_id, id)", from_core="cluster_id IS NOT NULL")
-        )
-        schema = "source bigint, from_core boolean, touched bigint"
-        return visit_cells(cores.drop("id"), guests, self.cells.count, touch, schema)
-
-    def _counts(self, queries: pa.RecordBatch | pa.Table, points: pa.RecordBatch | pa.Table) -> np.ndarray:
-        counts = np.zeros(len(queries), np.int64)
-        for query, _ in pairs_within(to_matrix(queries["features"]), to_matrix(points["features"]), self.radius):
-            counts += np.bincount(query, minlength=len(counts))
-        return counts
+    smaller = ranked.where(F.col("standing") < sizes.agg(F.max("standing")).scalar())
+    visits = lookup(_to_nearby_cells(smaller, cells, radius), leaders, ["cell"], "inner")
+    return _as_core_visits(visits.where("standing < leader"))
+
+
+def _to_nearby_cells(points: DataFrame, cells: Cells, radius: float) -> DataFrame:
+    """Repeat each point for every other ``cell`` within the radius."""
+    return points.withColumn("cell", F.explode(F.array_remove(cells.nearby(radius), F.col("cell"))))
+
+
+def _as_core_visits(cores: DataFrame) -> DataFrame:
+    return cores.select("features", "cell", *named(source="cluster_id", is_core="true"))
+
+
+def _contacts(cores: DataFrame, visits: DataFrame, cells: Cells, radius: float) -> DataFrame:
+    """Each ``cluster_id`` that a ``source`` touches. A source is a core visitor's cluster or another visitor's id."""
+    schema = "source bigint, is_core boolean, cluster_id bigint"
+    return visit_cells(cores.drop("id"), visits, cells.count, partial(_find_contacts, radius), schema)
+
+
+def _merges(contacts: DataFrame) -> DataFrame:
+    """The ``component`` into which each provisional ``cluster_id`` is merged, if it is."""
+    links = contacts.where("is_core").select(*named(a="source", b="cluster_id"))
+    return connected_components(links).withColumnRenamed("node", "cluster_id")
+
+
+def _renamed(df: DataFrame, merges: DataFrame) -> DataFrame:
+    merged = lookup(df, merges, ["cluster_id"])
+    return merged.withColumn("cluster_id", F.coalesce("component", "cluster_id")).drop("component")
+
+
+def _plus(df: DataFrame, name: str) -> StructType:
+    return StructType([*df.schema, StructField(name, LongType())])
+
+
+def _neighbor_counts(queries: np.ndarray, points: np.ndarray, radius: float) -> np.ndarray:
+    counts = np.zeros(len(queries), np.int64)
+    for query, _ in pairs_within(queries, points, radius):
+        counts += np.bincount(query, minlength=len(counts))
+    return counts
+
+
+def _count_at_home(radius: float, cell: pa.Table) -> pa.Table:
+    features = to_matrix(cell["features"])
+    return cell.append_column("at_home", pa.array(_neighbor_counts(features, features, radius)))
+
+
+def _count_visited(radius: float, residents: pa.RecordBatch, visitors: pa.RecordBatch) -> pa.RecordBatch:
+    found = _neighbor_counts(to_matrix(visitors["features"]), to_matrix(residents["features"]), radius)
+    return visitors.select(["id", "cell"]).append_column("found", pa.array(found)).filter(found > 0)
+
+
+def _link_at_home(radius: float, cell: pa.Table) -> pa.Table:
+    cell = cell.sort_by("id")
+    features = to_matrix(cell["features"])
+    roots = np.arange(len(cell))
+    for first, second in pairs_within(features, features, radius):
+        roots = join_roots(roots, first, second)
+    return cell.append_column("cluster_id", cell["id"].take(roots))
+
+
+def _find_contacts(radius: float, cores: pa.RecordBatch, visitors: pa.RecordBatch) -> pa.RecordBatch:
+    _, first_rows, source_nos = np.unique(visitors["source"].to_numpy(), return_index=True, return_inverse=True)
+    clusters, cluster_nos = np.unique(cores["cluster_id"].to_numpy(), return_inverse=True)
+    touching = np.zeros((len(first_rows), len(clusters)), bool)
+    for visitor, core in pairs_within(to_matrix(visitors["features"]), to_matrix(cores["features"]), radius):
+        touching[source_nos[visitor], cluster_nos[core]] = True
+    source, cluster = np.nonzero(touching)
+    sources = visitors.select(["source", "is_core"]).take(first_rows[source])
+    return sources.append_column("cluster_id", pa.array(clusters[cluster]))

@@ -147,7 +147,8 @@ def _tabulate(tiles: pa.Array, kernel_lists: pa.Array, scales: pa.Array) -> pa.A
         centres, weights = (column.to_numpy() for column in kernels.values.flatten())
         offsets = (tile + np.linspace(-0.5, 0.5, TILE_WIDTH * STEPS + 1)[:, None]) * TILE_WIDTH - centres
         terms = np.log(weights / scale) - 0.5 * np.square(np.clip(offsets, -1e150, 1e150))
-        sides, ends = (offsets[:-1] >= 0, offsets[:-1] < 0), (terms[:-1], terms[1:])
+        sides = (offsets[:-1] >= 0, offsets[:-1] < 0)
+        ends = (terms[:-1], terms[1:])
         tables.append(
             np.column_stack([_log_sum(np.where(side, end, _NOTHING)) for side in sides for end in ends]).ravel()
         )

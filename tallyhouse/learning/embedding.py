@@ -1,4 +1,4 @@
-"""A weighted neighbour graph and a two-dimensional map of it, after UMAP (McInnes et al. 2018).
+"""A two-dimensional map of the neighbour graph, after UMAP (McInnes et al. 2018).
 
 UMAP moves one point at a time in shared memory. Here the graph is cut into cells. Every cell moves
 its own points for a number of epochs while the rest of the map stands still, and the cells then
@@ -14,14 +14,15 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
-from tallyhouse.learning.cells import CellIndex, spread_cells
+from tallyhouse.learning.cells import CellIndex, group_cells, map_cells
+from tallyhouse.learning.neighbor_graph import NEIGHBORHOOD, directed_weights
 from tallyhouse.learning.neighbors import nearest_neighbors
 from tallyhouse.learning.points import Points
-from tallyhouse.learning.vectors import from_matrix, to_lists, to_matrix
+from tallyhouse.learning.vectors import flattened, from_matrix, to_lists, to_matrix
 from tallyhouse.runtime import materialize
 
 EXCHANGES = 4
@@ -29,8 +30,9 @@ EPOCHS_PER_EXCHANGE = 20
 FIRST_STEP = 2.5
 # The starting map is the principal plane, scaled to this deviation along its first axis.
 START_SPREAD = 5.0
-# A point is pushed this many times as hard as it is pulled, by this many random points per epoch.
-REPULSION, REPELLERS = 5.0, 16
+# In each epoch a point is pushed by this many random points, in all this many times as hard as it is pulled.
+REPELLERS = 16
+REPULSION = 5.0
 MAX_PUSH = 4.0
 
 _POSITIONS = "id bigint, x double, y double"
@@ -38,54 +40,33 @@ _EDGES = "cell int, ids array<bigint>, others array<bigint>, weights array<float
 _TIES = "cell int, own array<bigint>, watched array<bigint>, heads array<int>, tails array<int>, weights array<float>"
 
 
-def _memberships(distances: np.ndarray, neighborhood: int) -> np.ndarray:
-    """Weights that are 1 at a point's nearest distance and decay so as to add up to ``log2(neighborhood)``."""
-    total = math.log2(neighborhood)
-    gaps = distances - distances[:, :1]
-    weights = (gaps == 0).astype(float)
-    solvable = (weights.sum(axis=1) < total) & (total < gaps.shape[1])
-    gaps, rate = gaps[solvable], np.zeros((solvable.sum(), 1))
-    # The logarithm of the sum is convex in the rate, so Newton's method from 0 never overshoots.
-    while True:
-        decayed = np.exp(-rate * gaps)
-        sums = decayed.sum(axis=1, keepdims=True)
-        if not (sums > total * (1 + 1e-13)).any():
-            break
-        rate += np.log(sums / total) * sums / (decayed * gaps).sum(axis=1, keepdims=True)
-    weights[solvable] = decayed
-    return weights
-
-
-def fuzzy_graph(points: Points, neighborhood: int = 60) -> DataFrame:
-    """One row per pair in which either point is among the other's neighbours, with the ``weight`` of that tie.
-
-    A ``neighborhood`` counts the point itself. The two directed weights combine as a fuzzy union.
-    """
-
-    def weigh(distances: pa.Array) -> pa.Array:
-        return from_matrix(_memberships(to_matrix(distances), neighborhood))
-
-    return (
-        nearest_neighbors(CellIndex.of(points), neighborhood - 1)
-        .select("*", F.posexplode(F.arrow_udf(weigh, "array<double>")("distances")).alias("place", "weight"))
-        .groupBy(*named(id_a="least(id, neighbor_ids[place])", id_b="greatest(id, neighbor_ids[place])"))
-        .agg(*named(weight="sum(weight) - if(count(*) = 2, min(weight) * max(weight), 0)"))
-    )
-
+def embed(
+    points: Points, seed: int, neighborhood: int = NEIGHBORHOOD, min_distance: float = 0.6, reach: float = 1.0
+) -> DataFrame:
+    """Coordinates ``x`` and ``y`` for every point that keep its neighbours close."""
+    if points.count < 2:
+        return points.rows.select("id", *named(x="0D", y="0D"))
+    index = CellIndex.of(points)
+    # A cell gets its points' own edges and those that lead to them, and geometry limits how many can.
+    lists = nearest_neighbors(index, neighborhood - 1, carry=["cell"], reach=reach)
+    edges = lists.mapInArrow(partial(_edges_by_cell, neighborhood), _EDGES)
+    ties = materialize(map_cells(edges, index.cells.count, _pack_ties, _TIES))
+    watched = ties.select("cell", F.explode("watched").alias("id"))
 
-def _closeness_curve(min_distance: float) -> tuple[float, float]:
-    """``a`` and ``b`` of ``1 / (1 + a * d^2b)``, fitted to be 1 up to ``min_distance`` and to decay beyond it."""
-    distance = np.linspace(0.01, 3, 300)
-    target = np.exp(-np.maximum(distance - min_distance, 0))
-    basis, parameters = np.column_stack([np.ones(len(distance)), 2 * np.log(distance)]), np.array([0.0, 1.0])
-    for _ in range(50):
-        curve = 1 / (1 + np.exp(basis @ parameters))
-        parameters += np.linalg.lstsq(basis * (curve * (1 - curve))[:, None], curve - target)[0]
-    return math.exp(parameters[0]), float(parameters[1])
+    positions = _principal_plane(points)
+    forces = _Forces.fit(min_distance)
+    for exchange in range(EXCHANGES):
+        # Besides the points it watches, every cell is sent a fresh random share of all points as repellers.
+        random_cell = f"int(pmod(xxhash64(id, {seed:d}, {exchange}), {index.cells.count}))"
+        repellers = positions.select("*", *named(cell=random_cell, repels="true"))
+        sent = repellers.unionByName(watched.join(positions, "id", "left").select("*", *named(repels="false")))
+        by_cell = group_cells(ties, index.cells.count).cogroup(group_cells(sent, index.cells.count))
+        positions = materialize(by_cell.applyInArrow(partial(_relax, forces, seed, exchange), _POSITIONS))
+    return positions
 
 
-def _principal_plane(points: Points) -> Column:
-    """Each row's coordinates along the two directions of greatest variance."""
+def _principal_plane(points: Points) -> DataFrame:
+    """Each point's coordinates along the two directions of greatest variance."""
 
     def moments(batch: pa.RecordBatch) -> np.ndarray:
         padded = np.column_stack([np.ones(len(batch)), to_matrix(batch["features"])])
@@ -94,21 +75,34 @@ def _principal_plane(points: Points) -> Column:
     products = points.total(moments, ["features"]).reshape(points.dimensions + 1, -1) / points.count
     mean = products[0, 1:]
     variances, directions = np.linalg.eigh(products[1:, 1:] - np.outer(mean, mean))
-    projection = directions[:, ::-1] @ np.eye(points.dimensions, 2) * START_SPREAD / math.sqrt(abs(variances[-1]) or 1)
+    axes = np.eye(2, points.dimensions) @ directions.T[::-1] * START_SPREAD / math.sqrt(abs(variances[-1]) or 1)
 
-    def project(features: pa.Array) -> pa.Array:
-        return from_matrix((to_matrix(features) - mean) @ projection)
+    def along(axis: np.ndarray) -> str:
+        terms = (f"features[{position}] * {weight!r}D" for position, weight in enumerate(axis.tolist()))
+        return f"{' + '.join(terms)} - ({float(axis @ mean)!r}D)"
 
-    return F.arrow_udf(project, "array<double>")("features")
+    return points.rows.select("id", *named(x=along(axes[0]), y=along(axes[1])))
 
 
 @dataclass(frozen=True)
 class _Forces:
-    """The gradients of the closeness curve. Offsets on the map are complex numbers."""
+    """The gradients of the closeness ``1 / (1 + a * distance^2b)``. Offsets on the map are complex numbers."""
 
     a: float
     b: float
 
+    @classmethod
+    def fit(cls, min_distance: float) -> _Forces:
+        """The least-squares curve that is 1 up to ``min_distance`` and decays exponentially beyond it."""
+        distance = np.linspace(0.01, 3, 300)
+        target = np.exp(-np.maximum(distance - min_distance, 0))
+        basis = np.column_stack([np.ones(len(distance)), 2 * np.log(distance)])
+        log_a_and_b = np.array([0.0, 1.0])
+        for _ in range(50):
+            curve = 1 / (1 + np.exp(basis @ log_a_and_b))
+            log_a_and_b += np.linalg.lstsq(basis * (curve * (1 - curve))[:, None], curve - target)[0]
+        return cls(math.exp(log_a_and_b[0]), float(log_a_and_b[1]))
+
     def pull(self, towards: np.ndarray) -> np.ndarray:
         squared = towards.real**2 + towards.imag**2 + 1e-12
         remoteness = self.a * squared**self.b
@@ -122,12 +116,13 @@ class _Forces:
 def _edges_by_cell(neighborhood: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Address every weighted edge to the cells of both its ends, as one row of lists per batch and cell."""
     for batch in batches:
-        weights = _memberships(to_matrix(batch["distances"]), neighborhood)
+        weights = directed_weights(to_matrix(batch["distances"]), neighborhood).astype(np.float32)
         ids, homes = (np.repeat(batch[name].to_numpy(), weights.shape[1]) for name in ("id", "home"))
-        others, other_homes = (batch[name].flatten().to_numpy() for name in ("neighbor_ids", "neighbor_cells"))
-        edges = {"ids": np.r_[ids, others], "others": np.r_[others, ids], "weights": np.float32([weights] * 2).ravel()}
-        order = np.r_[homes, other_homes].argsort(kind="stable")
-        cells, counts = np.unique(np.r_[homes, other_homes], return_counts=True)
+        others = flattened(batch["neighbor_ids"])
+        edges = {"ids": np.r_[ids, others], "others": np.r_[others, ids], "weights": np.tile(weights.ravel(), 2)}
+        addresses = np.r_[homes, flattened(batch["neighbor_cells"])]
+        order = addresses.argsort(kind="stable")
+        cells, counts = np.unique(addresses, return_counts=True)
         yield pa.record_batch({"cell": cells, **{name: to_lists(each[order], counts) for name, each in edges.items()}})
 
 
@@ -135,30 +130,31 @@ def _pack_ties(edges: pa.Table) -> pa.Table:
     """One row with a cell's whole share of the graph, numbered so that no exchange has to do it again.
 
     ``watched`` lists the ids that it involves. A tie joins the ``heads``-th of the ``own`` points to
-    the ``tails``-th watched one, and the two directions of a pair are united as in :func:`fuzzy_graph`.
+    the ``tails``-th watched one, and its weight is the fuzzy union of the pair's two directions.
     """
-    ids, others, weights = (edges[name].combine_chunks().flatten().to_numpy() for name in ("ids", "others", "weights"))
-    own, heads = np.unique(ids, return_inverse=True)
-    watched, tails = np.unique(np.r_[others, own], return_inverse=True)
+    own, heads = np.unique(flattened(edges["ids"]), return_inverse=True)
+    watched, tails = np.unique(np.r_[flattened(edges["others"]), own], return_inverse=True)
     pairs, pair_nos = np.unique(heads * len(watched) + tails[: len(heads)], return_inverse=True)
     untied = np.ones(len(pairs), np.float32)
-    np.multiply.at(untied, pair_nos, 1 - weights)
+    np.multiply.at(untied, pair_nos, 1 - flattened(edges["weights"]))
     heads, tails = np.array(np.divmod(pairs, len(watched)), np.int32)
     lists = {"own": own, "watched": watched, "heads": heads, "tails": tails, "weights": 1 - untied}
     return pa.table({"cell": edges["cell"][:1], **{name: from_matrix(values[None]) for name, values in lists.items()}})
 
 
-def _relax(forces: _Forces, seed: int, exchange: int, ties: pa.Table, known: pa.Table) -> pa.Table:
+def _relax(forces: _Forces, seed: int, exchange: int, ties: pa.Table, sent: pa.Table) -> pa.Table:
     """One cell's epochs between two exchanges: new positions for its points, given all that it was sent."""
     if not len(ties):
-        return known.select(["id", "x", "y"]).slice(0, 0)
-    own_ids, watched, heads, tails, weights = (ties[name][0].values.to_numpy() for name in ties.column_names[1:])
-    known = known.sort_by("id")
-    sent, repels = (known["x"].to_numpy() + 1j * known["y"].to_numpy()).astype(np.complex64), known["repels"].to_numpy()
-    positions, repellers = sent[~repels], sent[repels]
-    own, degrees = np.searchsorted(watched, own_ids), np.bincount(heads, weights)
+        return sent.select(["id", "x", "y"]).slice(0, 0)
+    sent = sent.sort_by("id")
+    places = (sent["x"].to_numpy() + 1j * sent["y"].to_numpy()).astype(np.complex64)
+    repels = sent["repels"].to_numpy()
+    positions, repellers = places[~repels], places[repels]
+
+    own_ids, heads, tails, weights = (flattened(ties[name]) for name in ("own", "heads", "tails", "weights"))
+    own = np.searchsorted(flattened(ties["watched"]), own_ids)
+    degrees = np.bincount(heads, weights)
     chance = np.random.default_rng([seed, exchange, ties["cell"][0].as_py()])
-
     for epoch in range(EPOCHS_PER_EXCHANGE):
         active = np.flatnonzero(chance.random(len(weights), np.float32) < weights)
         pulls = np.zeros(len(own), np.complex64)
@@ -167,34 +163,3 @@ def _relax(forces: _Forces, seed: int, exchange: int, ties: pa.Table, known: pa.
         step = FIRST_STEP * (1 - (exchange + epoch / EPOCHS_PER_EXCHANGE) / EXCHANGES)
         positions[own] += step * (pulls / degrees + REPULSION * pushes)
     return pa.table({"id": own_ids, "x": positions[own].real.astype(float), "y": positions[own].imag.astype(float)})
-
-
-def embed(
-    points: Points, seed: int, neighborhood: int = 60, min_distance: float = 0.6, reach: float = 1.0
-) -> DataFrame:
-    """Coordinates ``x`` and ``y`` for every point that keep its neighbours close."""
-    if points.count < 2:
-        return points.rows.select("id", *named(x="0D", y="0D"))
-    index = CellIndex.of(points)
-
-    def by_cell(df: DataFrame) -> GroupedData:
-        return spread_cells(df, index.cells.count).groupBy("cell")
-
-    # A cell gets its points' own edges and those that lead to them, and geometry limits how many can.
-    lists = nearest_neighbors(index, neighborhood - 1, carry=["cell"], reach=reach)
-    edges = lists.mapInArrow(partial(_edges_by_cell, neighborhood), _EDGES)
-    ties = materialize(by_cell(edges).applyInArrow(_pack_ties, _TIES))
-    watched = ties.select("cell", F.explode("watched").alias("id"))
-
-    start = points.rows.select("id", _principal_plane(points).alias("position"))
-    positions = materialize(start.select("id", *named(x="position[0]", y="position[1]")))
-    forces = _Forces(*_closeness_curve(min_distance))
-    for exchange in range(EXCHANGES):
-        # Besides the points it watches, every cell is sent a fresh random share of all points as repellers.
-        random_cell = f"int(pmod(xxhash64(id, {seed:d}, {exchange}), {index.cells.count}))"
-        known = positions.select("*", *named(cell=random_cell, repels="true")).unionByName(
-            watched.join(positions, "id", "left").select("*", *named(repels="false"))
-        )
-        moved = by_cell(ties).cogroup(by_cell(known)).applyInArrow(partial(_relax, forces, seed, exchange), _POSITIONS)
-        positions = materialize(moved)
-    return positions

@@ -1,0 +1,68 @@
+"""Newton's method for one soft-margin separator, with the hinge's corner smoothed (Chapelle 2007).
+
+It minimises the summed hinge loss plus half the squared weights. All that a step needs from the
+data is a sum over its rows, so each step is one pass.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+
+# The hinge is replaced by a parabola within this distance of its corner.
+SMOOTHING = 0.25
+# A separator is finished once another step would lower its objective by less than this share.
+TOLERANCE = 1e-3
+
+# From the whole step down to none of it.
+_STEP_FRACTIONS = np.append(0.5 ** np.arange(12), 0)
+# A trace of curvature keeps the free intercept's step finite where no row lies near the margin.
+_INTERCEPT_DAMPING = 1e-3
+
+
+@dataclass
+class Separator:
+    """The best ``weights`` so far between two labels, with the intercept last, and the ``step`` to try next."""
+
+    pair: tuple[int, int]
+    weights: np.ndarray
+    step: np.ndarray | float = 0.0
+    converged: bool = False
+
+    @property
+    def statistics_size(self) -> int:
+        return len(_STEP_FRACTIONS) + len(self.weights) + len(self.weights) ** 2
+
+    def statistics(self, design: np.ndarray, labels: np.ndarray, included: np.ndarray | bool = True) -> np.ndarray:
+        """These rows' loss at several fractions of the step, and its gradient and curvature at the step's end."""
+        signs = ((labels == self.pair[0]).astype(float) - (labels == self.pair[1])) * included
+        margins = signs * (design @ np.column_stack([self.weights, self.weights + self.step])).T
+        costly = (signs != 0) & (margins.min(axis=0) < 1 + SMOOTHING)
+        design = design[costly]
+        signs = signs[costly]
+        before, after = margins[:, costly]
+
+        shortfalls = 1 + SMOOTHING - before - _STEP_FRACTIONS[:, None] * (after - before)
+        slopes = np.clip(shortfalls / (2 * SMOOTHING), 0, 1)
+        losses = (slopes * (shortfalls - SMOOTHING * slopes)).sum(axis=1)
+        gradient = -(slopes[0] * signs) @ design
+        on_parabola = design[(slopes[0] > 0) & (slopes[0] < 1)]
+        curvature = on_parabola.T @ on_parabola / (2 * SMOOTHING)
+        return np.concatenate([losses, gradient, curvature.ravel()])
+
+    def advance(self, statistics: np.ndarray) -> None:
+        """Take the step and work out the next one, or shorten it if that would gain much more."""
+        size = len(self.weights)
+        losses, gradient, curvature = np.split(statistics, np.cumsum([len(_STEP_FRACTIONS), size]))
+        penalised = np.arange(size) < size - 1
+        objectives = losses + np.square(self.weights + _STEP_FRACTIONS[:, None] * self.step) @ penalised / 2
+        gains = objectives[-1] - objectives
+        if gains[0] < gains.max() / 4:
+            self.step = self.step * _STEP_FRACTIONS[gains[:-1].argmax()]
+            return
+        self.weights = self.weights + self.step
+        gradient = gradient + self.weights * penalised
+        curvature = curvature.reshape(size, size) + np.diag(np.maximum(penalised, _INTERCEPT_DAMPING))
+        self.step = -np.linalg.solve(curvature, gradient)
+        self.converged = -gradient @ self.step / 2 <= TOLERANCE * objectives[0] + 1e-12

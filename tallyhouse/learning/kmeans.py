@@ -53,10 +53,9 @@ class WeightedSample:
     @classmethod
     def of(cls, points: Points, seed: int, size: int = SAMPLE_SIZE) -> WeightedSample:
         """Favour points far from the mean, which are rare but decide where centres go (Bachem et al. 2018)."""
-        features = [f"features[{position}]" for position in range(points.dimensions)]
-        variance = " + ".join(f"var_pop({feature})" for feature in features)
-        spread, *means = points.rows.selectExpr(variance, *(f"avg({feature})" for feature in features)).first()
-        distance = " + ".join(f"pow({feature} - ({mean!r}D), 2)" for feature, mean in zip(features, means))
+        moments = points.moments()
+        spread = sum(std**2 for _, std in moments)
+        distance = " + ".join(f"pow(features[{i}] - ({mean!r}D), 2)" for i, (mean, _) in enumerate(moments))
         ranked = points.rows.select(
             "features",
             *named(
@@ -83,7 +82,8 @@ class WeightedSample:
         for _ in range(iterations):
             sums = group_sums(nearest, weighted, len(centres))
             moved = np.divide(sums[:, 1:], sums[:, :1], out=centres.copy(), where=sums[:, :1] > 0)
-            before, nearest = nearest, nearest_centre(self.points, moved)
+            before = nearest
+            nearest = nearest_centre(self.points, moved)
             if not np.bincount(nearest, minlength=len(moved)).all():
                 break
             centres = moved
@@ -100,25 +100,24 @@ def assess(points: Points, centre_sets: Sequence[np.ndarray]) -> list[Clustering
     """Assign all points to each set of centres, in one pass."""
 
     def statistics(batch: pa.RecordBatch) -> np.ndarray:
-        features, sums = to_matrix(batch["features"]), []
-        for centres in centre_sets:
-            nearest = nearest_centre(features, centres)
-            offsets = features - centres[nearest]
-            sums.append(
-                group_sums(
-                    nearest, np.column_stack([np.ones(len(batch)), squared_norms(offsets), offsets]), len(centres)
-                )
-            )
-        return np.vstack(sums)
+        features = to_matrix(batch["features"])
+        return np.vstack([_cluster_sums(features, centres) for centres in centre_sets])
 
     totals = points.total(statistics, ["features"]).reshape(-1, points.dimensions + 2)
     ends = np.cumsum([len(centres) for centres in centre_sets])
-    return [
-        Clustering(
-            centres, own[:, 0].astype(int), centres + own[:, 2:] / np.maximum(own[:, :1], 1), float(own[:, 1].sum())
-        )
-        for centres, own in zip(centre_sets, np.split(totals, ends[:-1]))
-    ]
+    clusterings = []
+    for centres, sums in zip(centre_sets, np.split(totals, ends[:-1])):
+        sizes, squares, offsets = np.hsplit(sums, [1, 2])
+        means = centres + offsets / np.maximum(sizes, 1)
+        clusterings.append(Clustering(centres, sizes.ravel().astype(int), means, float(squares.sum())))
+    return clusterings
+
+
+def _cluster_sums(features: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """One row per centre: the number of its points, their squared distances and their offsets from it."""
+    nearest = nearest_centre(features, centres)
+    offsets = features - centres[nearest]
+    return group_sums(nearest, np.column_stack([np.ones(len(offsets)), squared_norms(offsets), offsets]), len(centres))
 
 
 def fit_kmeans(
@@ -129,17 +128,20 @@ def fit_kmeans(
     A ``k`` is finished once no centre coordinate is more than ``max_shift`` from its cluster's mean,
     or once moving the centres would lower the inertia by no more than the share ``min_gain``.
     """
-    sample, chance = WeightedSample.of(points, seed), np.random.default_rng(seed)
+    sample = WeightedSample.of(points, seed)
+    chance = np.random.default_rng(seed)
     moving = {k: min((sample.centres(k, chance) for _ in range(RESTARTS)), key=sample.inertia) for k in ks}
     fitted: dict[int, Clustering] = {}
     for _ in range(MAX_PASSES):
         if not moving:
             break
-        assessed, moving = zip(moving, assess(points, list(moving.values()))), {}
+        assessed = zip(moving, assess(points, list(moving.values())))
+        moving = {}
         for k, clustering in assessed:
             if k in fitted and not clustering.sizes.all():
                 continue
-            fitted[k], shifts = clustering, clustering.means - clustering.centres
+            fitted[k] = clustering
+            shifts = clustering.means - clustering.centres
             gain = clustering.sizes @ squared_norms(shifts)
             if np.abs(shifts).max() > max_shift and gain > min_gain * clustering.inertia:
                 moving[k] = clustering.means

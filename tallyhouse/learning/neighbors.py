@@ -1,14 +1,18 @@
 """Nearest neighbours by Euclidean distance, exact or approximate, as a join through cells.
 
-A query first looks around its own cell. The k-th distance found there bounds the true one, so only
-the cells within that distance need a visit (after Lu et al. 2012). Each visit brings back at most k
-candidates, and a last step keeps the best of them.
+The search has three steps, each one shuffle (after Lu et al. 2012):
+
+1. A query looks around its own cell. The k-th distance there bounds the true one.
+2. It visits the cells within that radius, and brings back at most k candidates from each.
+3. Its candidates are merged.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
 from typing import TypeVar
 
 import numpy as np
@@ -17,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
-from tallyhouse.learning.cells import CellIndex, spread_cells, visit_cells
+from tallyhouse.learning.cells import CellIndex, Cells, map_cells, visit_cells
 from tallyhouse.learning.points import Points
 from tallyhouse.learning.vectors import exact_distances, kth_distance_bound, pairs_within, to_lists, to_matrix
 
@@ -25,9 +29,25 @@ from tallyhouse.learning.vectors import exact_distances, kth_distance_bound, pai
 APPROXIMATE_REACH = 0.4
 QUERIES_PER_MERGE = 2048
 
+_VISITS = "id bigint, home int, features array<double>, side bigint, radius double, cell array<int>"
+
 Rows = TypeVar("Rows", pa.RecordBatch, pa.Table)
 
 
+@dataclass(frozen=True)
+class _Search:
+    """What the tasks need to know. ``details`` are the residents' columns that a candidate carries along."""
+
+    cells: Cells
+    k: int
+    reach: float
+    details: Sequence[str]
+    skips_own_side: bool
+
+    def sides(self, residents: pa.RecordBatch, visitors: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray] | None:
+        return (visitors["side"].to_numpy(), residents["side"].to_numpy()) if self.skips_own_side else None
+
+
 def nearest_neighbors(
     index: CellIndex,
     k: int,
@@ -44,83 +64,83 @@ def nearest_neighbors(
     others. With ``reach`` below 1 the search may miss neighbours near the edge of its radius.
     """
     if queries is None:
-        located, n_queries, apart = index.rows, index.count, apart or "id"
+        located, n_queries = index.rows, index.count
+        apart = apart or "id"
     else:
-        located, n_queries = queries.rows.withColumn("cell", index.cells.home()), queries.count
-    cells, lists = index.cells, {f"neighbor_{name}s": name for name in ("id", *carry)}
-    types = dict(index.rows.dtypes)
-    list_fields = ", ".join(f"{name} array<{types[column]}>" for name, column in lists.items())
-    found = f"id bigint, home int, distances array<double>, {list_fields}"
+        located = queries.rows.withColumn("cell", index.cells.home())
+        n_queries = queries.count
+    details = {f"neighbor_{column}s": column for column in ("id", *carry)}
+    search = _Search(index.cells, k, reach, list(details), skips_own_side=apart is not None)
+
     place = ["id", "features", "cell", *named(home="cell", side=f"bigint({apart or 0})")]
-    residents = index.rows.select(*place, *named(**lists))
-
-    def sides(at_home: pa.RecordBatch, visitors: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray] | None:
-        return (visitors["side"].to_numpy(), at_home["side"].to_numpy()) if apart else None
-
-    def plan_visits(at_home: pa.RecordBatch, visitors: pa.RecordBatch) -> pa.RecordBatch:
-        features = to_matrix(visitors["features"])
-        radii = kth_distance_bound(features, to_matrix(at_home["features"]), k, sides(at_home, visitors))
-        own = {name: visitors[name] for name in ("id", "home", "features", "side")}
-        return pa.record_batch({**own, "radius": radii, "cell": cells.within(features, radii * reach)})
-
-    def search(at_home: pa.RecordBatch, visitors: pa.RecordBatch) -> pa.RecordBatch:
-        features, radii = to_matrix(visitors["features"]), visitors["radius"].to_numpy()
-        query, point, distances = _candidates(
-            features, to_matrix(at_home["features"]), radii, k, sides(at_home, visitors)
-        )
-        details = {name: at_home[name].to_numpy()[point] for name in lists}
-        return _keep_nearest(visitors.select(["id", "home"]), query, {"distances": distances, **details}, k)
-
-    def merge(candidates: pa.Table) -> pa.Table:
-        _, firsts, query_nos = np.unique(candidates["id"].to_numpy(), return_index=True, return_inverse=True)
-        columns = {name: candidates[name].combine_chunks() for name in ("distances", *lists)}
-        query = query_nos[columns["distances"].value_parent_indices().to_numpy()]
-        details = {name: column.flatten().to_numpy() for name, column in columns.items()}
-        return _keep_nearest(candidates.select(["id", "home"]).take(firsts), query, details, k)
-
-    planned = "id bigint, home int, features array<double>, side bigint, radius double, cell array<int>"
-    visits = visit_cells(residents, located.select(*place), cells.count, plan_visits, planned)
-    candidates = visit_cells(residents, visits.withColumn("cell", F.explode("cell")), cells.count, search, found)
+    residents = index.rows.select(*place, *named(**details))
+    lists = ", ".join(f"{name} array<{data_type}>" for name, data_type in residents.select(*details).dtypes)
+    found = f"id bigint, home int, distances array<double>, {lists}"
+
+    planned = visit_cells(residents, located.select(*place), index.cells.count, partial(_plan_visits, search), _VISITS)
+    visits = planned.withColumn("cell", F.explode("cell"))
+    candidates = visit_cells(residents, visits, index.cells.count, partial(_find_candidates, search), found)
     merges = max(math.ceil(n_queries / QUERIES_PER_MERGE), 1)
-    gathered = spread_cells(candidates.select("*", *named(cell=f"int(pmod(xxhash64(id), {merges}))")), merges)
-    return gathered.groupBy("cell").applyInArrow(merge, found)
-
-
-def _candidates(
-    queries: np.ndarray, points: np.ndarray, radii: np.ndarray, k: int, sides: tuple[np.ndarray, np.ndarray] | None
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query number, point number and distance of the pairs that can be among a query's ``k`` nearest."""
-    tiles = [np.empty((2, 0), int), *pairs_within(queries, points, radii)]
-    query, point = np.hstack(tiles)
-    # A radius from a sparse cell can take in most of a dense one; this cell's own bound is then cheaper.
-    if len(query) > len(queries) * (k + len(points) / 16):
-        radii = np.minimum(radii, kth_distance_bound(queries, points, k, sides))
+    dealt = candidates.select("*", *named(cell=f"int(pmod(xxhash64(id), {merges}))"))
+    return map_cells(dealt, merges, partial(_merge_candidates, search), found)
+
+
+def neighbor_table(points: Points, k: int, reach: float = 1.0) -> DataFrame:
+    """One row per point and ``neighbor_rank``, with the other point's ``neighbor_id`` and true ``distance``."""
+    return (
+        nearest_neighbors(CellIndex.of(points), k, reach=reach)
+        .select("id", "distances", F.posexplode("neighbor_ids"))
+        .select("id", *named(neighbor_rank="pos + 1", neighbor_id="col", distance="distances[pos]"))
+    )
+
+
+def _plan_visits(search: _Search, residents: pa.RecordBatch, visitors: pa.RecordBatch) -> pa.RecordBatch:
+    """Each query's radius, from its own cell, and the cells within it."""
+    queries = to_matrix(visitors["features"])
+    radii = kth_distance_bound(queries, to_matrix(residents["features"]), search.k, search.sides(residents, visitors))
+    own = {name: visitors[name] for name in ("id", "home", "features", "side")}
+    return pa.record_batch({**own, "radius": radii, "cell": search.cells.within(queries, radii * search.reach)})
+
+
+def _find_candidates(search: _Search, residents: pa.RecordBatch, visitors: pa.RecordBatch) -> pa.RecordBatch:
+    """Each visitor's nearest residents within its radius."""
+    queries, points = to_matrix(visitors["features"]), to_matrix(residents["features"])
+    radii = visitors["radius"].to_numpy()
+    sides = search.sides(residents, visitors)
+    query, point = np.hstack([np.empty((2, 0), int), *pairs_within(queries, points, radii)])
+    # A radius from a sparse cell can take in much of a dense one; this cell's own bound is then cheaper.
+    if len(query) > len(queries) * (search.k + len(points) / 16):
+        radii = np.minimum(radii, kth_distance_bound(queries, points, search.k, sides))
         query, point = np.hstack(list(pairs_within(queries, points, radii)))
     if sides is not None:
         apart = sides[0][query] != sides[1][point]
         query, point = query[apart], point[apart]
-    return query, point, exact_distances(queries, points, (query, point))
+    candidates = {"distances": exact_distances(queries, points, (query, point))}
+    candidates.update({name: residents[name].to_numpy()[point] for name in search.details})
+    return _keep_nearest(visitors.select(["id", "home"]), query, candidates, search.k)
+
 
+def _merge_candidates(search: _Search, found: pa.Table) -> pa.Table:
+    """One row per query, from one row per query and visited cell."""
+    _, first_rows, query_of_row = np.unique(found["id"].to_numpy(), return_index=True, return_inverse=True)
+    lists = {name: found[name].combine_chunks() for name in ("distances", *search.details)}
+    query = query_of_row[lists["distances"].value_parent_indices().to_numpy()]
+    candidates = {name: column.flatten().to_numpy() for name, column in lists.items()}
+    return _keep_nearest(found.select(["id", "home"]).take(first_rows), query, candidates, search.k)
 
-def _keep_nearest(queries: Rows, query: np.ndarray, details: Mapping[str, np.ndarray], k: int) -> Rows:
-    """The ``queries`` that have candidates, each with lists of the ``details`` of its ``k`` nearest."""
+
+def _keep_nearest(queries: Rows, query: np.ndarray, candidates: Mapping[str, np.ndarray], k: int) -> Rows:
+    """The ``queries`` that have candidates, with lists of their ``k`` nearest. ``query`` says whose each one is."""
     # Complex numbers sort by their real part first, several times faster than a sort on two keys.
-    keys = query + 1j * details["distances"]
+    keys = query + 1j * candidates["distances"]
     order = keys.argsort(kind="stable")
-    tied = np.diff(keys[order]) == 0
-    places = np.flatnonzero(np.r_[tied, False] | np.r_[False, tied])
-    order[places] = order[places][np.lexsort((details["neighbor_ids"][order[places]], keys[order[places]]))]
+    same_as_next = np.diff(keys[order]) == 0
+    tied = np.flatnonzero(np.r_[same_as_next, False] | np.r_[False, same_as_next])
+    order[tied] = order[tied][np.lexsort((candidates["neighbor_ids"][order[tied]], keys[order[tied]]))]
 
     counts = np.bincount(query, minlength=len(queries))
-    kept = order[np.arange(len(order)) - np.repeat(np.cumsum(counts) - counts, counts) < k]
-    for name, column in details.items():
+    ranks = np.arange(len(order)) - np.repeat(np.cumsum(counts) - counts, counts)
+    kept = order[ranks < k]
+    for name, column in candidates.items():
         queries = queries.append_column(name, to_lists(column[kept], np.minimum(counts, k)))
     return queries.filter(counts > 0)
-
-
-def neighbor_table(points: Points, k: int, reach: float = 1.0) -> DataFrame:
-    """One row per point and ``neighbor_rank``, with the other point's ``neighbor_id`` and true ``distance``."""
-    lists = nearest_neighbors(CellIndex.of(points), k, reach=reach)
-    return lists.select("id", "distances", F.posexplode("neighbor_ids")).select(
-        "id", *named(neighbor_rank="pos + 1", neighbor_id="col", distance="distances[pos]")
-    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -38,13 +38,27 @@ class Points:
         partitions = rows.rdd.getNumPartitions()
         wanted = min(core_count(df.sparkSession), size["count"] // MIN_POINTS_PER_TASK)
         if partitions < wanted:
-            rows, partitions = materialize(rows.repartition(wanted, "id")), wanted
+            rows = materialize(rows.repartition(wanted, "id"))
+            partitions = wanted
         return cls(rows, size["count"], size["dimensions"], partitions)
 
     @property
     def spark(self) -> SparkSession:
         return self.rows.sparkSession
 
+    def moments(self) -> list[tuple[float, float]]:
+        """Each feature's mean and population deviation."""
+        pairs = (f"struct(avg(features[{i}]), stddev_pop(features[{i}]))" for i in range(self.dimensions))
+        return [tuple(pair) for pair in self.rows.selectExpr(*pairs).first() or ()]
+
+    def standardized(self) -> Points:
+        """The same points with every feature as a z-score. A constant feature becomes 0."""
+        scores = (
+            f"(features[{position}] - ({mean!r}D)) / {std!r}D" if std else "0D"
+            for position, (mean, std) in enumerate(self.moments())
+        )
+        return replace(self, rows=self.rows.withColumn("features", F.expr(f"array({', '.join(scores)})")))
+
     def sample(self, size: int, seed: int) -> pa.Table:
         """At most ``size`` rows, in a random order that depends only on their ids and the seed."""
         chance = F.expr(f"xxhash64(id, {seed:d}) / pow(2, 64) + 0.5D")
@@ -53,7 +67,8 @@ class Points:
 
     def total(self, statistics: Callable[[pa.RecordBatch], np.ndarray], columns: Sequence[str]) -> np.ndarray:
         """One pass over all points: the flattened sum of ``statistics`` of every batch, added up as a tree."""
-        sums, parts = _sum_per_partition(self.rows.select(*columns), statistics), self.partitions
+        sums = _sum_per_partition(self.rows.select(*columns), statistics)
+        parts = self.partitions
         while parts > FAN_IN:
             parts = math.ceil(parts / FAN_IN)
             gathered = sums.withColumn("part", F.spark_partition_id()).repartitionById(parts, "part")

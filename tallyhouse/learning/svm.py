@@ -1,10 +1,7 @@
 """Support vector classifiers that train on all rows in a few passes.
 
-An exact kernel machine needs the kernel of every pair of rows. Here a kernel becomes an explicit
-feature map through a fixed number of landmarks (Williams and Seeger 2001), and the linear problem
-is solved in the primal by Newton's method, with the hinge's corner smoothed (Chapelle 2007). Every
-pair of classes gets a separator, and they vote. The separators of all kernels, folds and pairs
-share each pass, where MLlib's solver would take up to a hundred passes for every one of them.
+Every pair of classes gets a separator, and they vote. The separators of all kernels, folds and pairs
+share each pass. MLlib has no kernels, and would read the data up to a hundred times for each of them.
 """
 
 from __future__ import annotations
@@ -19,117 +16,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
+from tallyhouse.learning.hinge import Separator
+from tallyhouse.learning.kernels import KERNELS, FeatureMap
 from tallyhouse.learning.points import Points, class_sizes
-from tallyhouse.learning.tuning import MAX_FOLDS, Search, score_settings
-from tallyhouse.learning.vectors import distance_tiles, from_matrix, to_matrix
+from tallyhouse.learning.tuning import MAX_FOLDS, Scores, Search, score_settings
+from tallyhouse.learning.vectors import from_matrix, to_matrix
 from tallyhouse.runtime import collect_bounded
 
-KERNELS = ("linear", "rbf", "poly", "sigmoid")
-LANDMARKS = 96
-# The hinge is replaced by a parabola within this distance of its corner.
-SMOOTHING = 0.25
 WARM_START_ROWS = 8192
 MAX_PASSES = 60
-TOLERANCE = 1e-3
 
-ALL_FOLDS = 0
-
-_STEP_FRACTIONS = np.r_[0.5 ** np.arange(12), 0]
-
-
-@dataclass(frozen=True)
-class FeatureMap:
-    """Coordinates whose dot products approximate a kernel. The last one is 1, for the intercept."""
-
-    kernel: str
-    gamma: float
-    landmarks: np.ndarray
-    basis: np.ndarray
-
-    @classmethod
-    def through(cls, landmarks: np.ndarray, kernel: str, gamma: float) -> FeatureMap:
-        if kernel not in KERNELS:
-            raise ValueError(f"kernel must be one of {', '.join(KERNELS)}")
-        if kernel == "linear":
-            return cls(kernel, gamma, landmarks, np.eye(landmarks.shape[1]))
-        # The sigmoid kernel has negative eigenvalues too, of which only the size is used.
-        eigenvalues, directions = np.linalg.eigh(_kernel_values(kernel, gamma, landmarks, landmarks))
-        strength = np.abs(eigenvalues)
-        kept = strength > 1e-12 * strength.max()
-        return cls(kernel, gamma, landmarks, directions[:, kept] / np.sqrt(strength[kept]))
-
-    def __call__(self, points: np.ndarray) -> np.ndarray:
-        # Moving the origin to a landmark changes only the intercept, and keeps the equations well conditioned.
-        points = np.vstack([self.landmarks[:1], points])
-        raw = points if self.kernel == "linear" else _kernel_values(self.kernel, self.gamma, points, self.landmarks)
-        return np.column_stack([(raw[1:] - raw[0]) @ self.basis, np.ones(len(points) - 1)])
-
-
-def _kernel_values(kernel: str, gamma: float, points: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
-    if kernel == "rbf":
-        return np.exp(-gamma * np.vstack([squared for _, squared in distance_tiles(points, landmarks)]))
-    products = points @ (gamma * landmarks.T)
-    return products * products * products if kernel == "poly" else np.tanh(products)
-
-
-@dataclass
-class _Separator:
-    """The state of Newton's method for one pair of classes: the best ``weights`` so far, and the ``step`` to try."""
-
-    pair: tuple[int, int]
-    weights: np.ndarray
-    step: np.ndarray | float = 0.0
-    converged: bool = False
-
-    def statistics(self, design: np.ndarray, labels: np.ndarray, included: np.ndarray | bool = True) -> np.ndarray:
-        """These rows' loss at several fractions of the step, and its gradient and curvature at the step's end."""
-        signs = ((labels == self.pair[0]).astype(float) - (labels == self.pair[1])) * included
-        before, after = 1 + SMOOTHING - signs * (design @ np.column_stack([self.weights, self.weights + self.step])).T
-        costly = (signs != 0) & (np.maximum(before, after) > 0)
-        shortfalls = before[costly] + _STEP_FRACTIONS[:, None] * (after - before)[costly]
-        slopes = np.clip(shortfalls / (2 * SMOOTHING), 0, 1)
-        design, slope = design[costly], slopes[0]
-        curved = design[(slope > 0) & (slope < 1)]
-        losses = (slopes * (shortfalls - SMOOTHING * slopes)).sum(axis=1)
-        return np.r_[losses, -(slope * signs[costly]) @ design, (curved.T @ curved).ravel() / (2 * SMOOTHING)]
-
-    @property
-    def statistics_size(self) -> int:
-        return len(_STEP_FRACTIONS) + len(self.weights) * (len(self.weights) + 1)
-
-    def advance(self, statistics: np.ndarray) -> None:
-        """Take the step and work out the next one, or shorten it if that would gain much more."""
-        size = len(self.weights)
-        losses, gradient, curvature = np.split(statistics, np.cumsum([len(_STEP_FRACTIONS), size]))
-        penalised = np.arange(size) < size - 1
-        objectives = losses + np.square(self.weights + _STEP_FRACTIONS[:, None] * self.step) @ penalised / 2
-        gains = objectives[-1] - objectives
-        if gains[0] < gains.max() / 4:
-            self.step = self.step * _STEP_FRACTIONS[gains[:-1].argmax()]
-            return
-        self.weights = self.weights + self.step
-        gradient = gradient + self.weights * penalised
-        # A trace of curvature keeps the free intercept's step finite where no row lies near the margin.
-        self.step = -np.linalg.solve(curvature.reshape(size, size) + np.diag(np.maximum(penalised, 1e-3)), gradient)
-        self.converged = -gradient @ self.step / 2 <= TOLERANCE * objectives[0] + 1e-12
+# Folds count from 1, so a model that leaves out this one is trained on all rows.
+NO_FOLD = 0
 
 
 @dataclass(frozen=True)
 class SvmModel:
-    """A feature map, and a separator for every pair of the ``labels``."""
+    """A feature map, and a separator for every pair of the ``labels``, trained without ``held_out_fold``."""
 
     feature_map: FeatureMap
+    held_out_fold: int
     labels: Sequence[int]
-    separators: Mapping[tuple[int, int], np.ndarray]
+    separators: Sequence[Separator]
 
     def classify(self, points: np.ndarray) -> np.ndarray:
         """The label that wins most of its pairs, the smallest on ties."""
         design = self.feature_map(points)
         votes = {label: np.zeros(len(points)) for label in self.labels}
-        for (first, second), weights in self.separators.items():
-            wins = design @ weights >= 0
-            votes[first] += wins
-            votes[second] += ~wins
+        for separator in self.separators:
+            first_wins = design @ separator.weights >= 0
+            votes[separator.pair[0]] += first_wins
+            votes[separator.pair[1]] += ~first_wins
         return np.array(self.labels, np.int32)[np.argmax(list(votes.values()), axis=0)]
 
     def predict(self, queries: DataFrame) -> DataFrame:
@@ -141,90 +58,91 @@ class SvmModel:
         return queries.withColumn("predicted", F.arrow_udf(classify, "int")("features"))
 
 
-def _fit(
-    train: Points, kernels: Sequence[str], folds: Sequence[int], penalty: float
-) -> dict[tuple[str, int], SvmModel]:
-    """A model for each kernel and fold, trained on the rows of all other folds."""
-    labels = list(class_sizes(train.rows))
-    variance = train.rows.select(F.explode("features").alias("value")).agg(F.var_pop("value")).first()[0]
-    sample = train.sample(WARM_START_ROWS, seed=0)
-    points, sample_labels = to_matrix(sample["features"]), sample["label"].to_numpy()
-    gamma = 1 / (train.dimensions * variance) if variance else 1.0
-    maps = {kernel: FeatureMap.through(points[:LANDMARKS], kernel, gamma) for kernel in kernels}
-
-    # The problem is convex, so a start from a sample's solution saves passes and changes no result.
-    separators = {}
-    for kernel, feature_map in maps.items():
-        design = feature_map(points)
-        for pair in combinations(labels, 2):
-            start = _Separator(pair, np.zeros(design.shape[1]))
-            for _ in range(MAX_PASSES):
-                start.advance(penalty * start.statistics(design, sample_labels))
-                if start.converged:
-                    break
-            separators.update({(kernel, fold, pair): _Separator(pair, start.weights) for fold in folds})
-
-    for _ in range(MAX_PASSES):
-        unfinished = {key: separator for key, separator in separators.items() if not separator.converged}
-        if not unfinished:
-            break
-        _newton_pass(train, maps, unfinished, penalty)
-    return {
-        (kernel, fold): SvmModel(
-            maps[kernel], labels, {pair: separators[kernel, fold, pair].weights for pair in combinations(labels, 2)}
-        )
-        for kernel in kernels
-        for fold in folds
-    }
-
-
-def _newton_pass(
-    train: Points, maps: Mapping[str, FeatureMap], separators: Mapping[tuple, _Separator], penalty: float
-) -> None:
-    def statistics(batch: pa.RecordBatch) -> np.ndarray:
-        points, labels, folds = to_matrix(batch["features"]), batch["label"].to_numpy(), batch["fold"].to_numpy()
-        designs = {kernel: maps[kernel](points) for kernel in {kernel for kernel, _, _ in separators}}
-        return np.concatenate(
-            [
-                separator.statistics(designs[kernel], labels, folds != fold)
-                for (kernel, fold, _), separator in separators.items()
-            ]
-        )
-
-    totals = penalty * train.total(statistics, ["features", "label", "fold"])
-    ends = np.cumsum([separator.statistics_size for separator in separators.values()])
-    for separator, own in zip(separators.values(), np.split(totals, ends[:-1])):
-        separator.advance(own)
-
-
 def svm_classify(train: DataFrame, queries: DataFrame, kernel: str = "linear", penalty: float = 1.0) -> DataFrame:
     """Add ``predicted``. A kernel's scale is one over the number of features times their pooled variance."""
     points = Points.of(train.select("id", "features", "label", *named(fold="1")))
     if not points.count:
         return queries.select("*", *named(predicted="int(NULL)"))
-    return _fit(points, [kernel], [ALL_FOLDS], penalty)[kernel, ALL_FOLDS].predict(queries)
+    return _fit(points, [kernel], [NO_FOLD], penalty)[kernel, NO_FOLD].predict(queries)
 
 
 def svm_search(folded: DataFrame, test: DataFrame, kernels: Sequence[str] = KERNELS, penalty: float = 1.0) -> Search:
     """Choose the kernel by cross-validation over the ``fold`` column, and predict ``test`` with it.
 
-    The models on all folds are trained in the same passes, so the winner needs no second fit. The
+    Every kernel's refit on all folds runs in the same passes, so the winner is ready at once. The
     kernel's scale and landmarks, which involve no labels, are shared by all folds.
     """
     train = Points.of(folded.select("id", "features", "label", "fold"))
     if not train.count:
-        scores = score_settings(train.rows.select("*", *named(predictions="array(label)")), kernels)
-        return Search(scores, test.select("id", "label", *named(predicted="int(NULL)")))
+        unpredicted = test.select("id", "label", *named(predicted="int(NULL)"))
+        return Search(Scores({kernel: [] for kernel in kernels}), unpredicted)
     folds = [row.fold for row in collect_bounded(train.rows.select("fold").distinct(), MAX_FOLDS, "folds")]
-    models = _fit(train, kernels, [ALL_FOLDS, *folds], penalty)
+    models = _fit(train, kernels, [NO_FOLD, *folds], penalty)
 
-    def held_out_predictions(features: pa.Array, own_folds: pa.Array) -> pa.Array:
-        points, predictions = to_matrix(features), np.empty((len(features), len(kernels)), np.int32)
+    def classify_held_out(features: pa.Array, own_folds: pa.Array) -> pa.Array:
+        points = to_matrix(features)
+        predictions = np.empty((len(points), len(kernels)), np.int32)
         for fold in np.unique(own_folds):
             rows = own_folds.to_numpy() == fold
             predictions[rows] = np.column_stack([models[kernel, fold].classify(points[rows]) for kernel in kernels])
         return from_matrix(predictions)
 
-    held_out = train.rows.withColumn("predictions", F.arrow_udf(held_out_predictions, "array<int>")("features", "fold"))
+    held_out = train.rows.withColumn("predictions", F.arrow_udf(classify_held_out, "array<int>")("features", "fold"))
     scores = score_settings(held_out, kernels)
-    return Search(scores, models[scores.best, ALL_FOLDS].predict(test).select("id", "label", "predicted"))
+    return Search(scores, models[scores.best, NO_FOLD].predict(test).select("id", "label", "predicted"))
+
+
+def _fit(
+    train: Points, kernels: Sequence[str], folds: Sequence[int], penalty: float
+) -> dict[tuple[str, int], SvmModel]:
+    """A model for each kernel and held-out fold."""
+    labels = list(class_sizes(train.rows))
+    variance = train.rows.select(F.explode("features").alias("value")).agg(F.var_pop("value")).first()[0]
+    gamma = 1 / (train.dimensions * variance) if variance else 1.0
+    sample = train.sample(WARM_START_ROWS, seed=0)
+    sample_points = to_matrix(sample["features"])
+
+    models = {}
+    for kernel in kernels:
+        feature_map = FeatureMap.fit(sample_points, kernel, gamma)
+        design = feature_map(sample_points)
+        starts = [_warm_start(pair, design, sample["label"].to_numpy(), penalty) for pair in combinations(labels, 2)]
+        for fold in folds:
+            separators = [Separator(start.pair, start.weights) for start in starts]
+            models[kernel, fold] = SvmModel(feature_map, fold, labels, separators)
+
+    for _ in range(MAX_PASSES):
+        if all(separator.converged for model in models.values() for separator in model.separators):
+            break
+        _newton_pass(train, models, penalty)
+    return models
+
+
+def _warm_start(pair: tuple[int, int], design: np.ndarray, labels: np.ndarray, penalty: float) -> Separator:
+    """A sample's separator. The problem is convex, so starting from it saves passes and changes no result."""
+    separator = Separator(pair, np.zeros(design.shape[1]))
+    for _ in range(MAX_PASSES):
+        separator.advance(penalty * separator.statistics(design, labels))
+        if separator.converged:
+            break
+    return separator
+
+
+def _newton_pass(train: Points, models: Mapping[tuple[str, int], SvmModel], penalty: float) -> None:
+    """Advance all unfinished separators by one pass over the training rows."""
+    unfinished = [(model, each) for model in models.values() for each in model.separators if not each.converged]
+    feature_maps = {model.feature_map.kernel: model.feature_map for model, _ in unfinished}
+
+    def statistics(batch: pa.RecordBatch) -> np.ndarray:
+        labels, folds = batch["label"].to_numpy(), batch["fold"].to_numpy()
+        designs = {kernel: feature_map(to_matrix(batch["features"])) for kernel, feature_map in feature_maps.items()}
+        parts = [
+            separator.statistics(designs[model.feature_map.kernel], labels, folds != model.held_out_fold)
+            for model, separator in unfinished
+        ]
+        return np.concatenate(parts)
+
+    totals = penalty * train.total(statistics, ["features", "label", "fold"])
+    ends = np.cumsum([separator.statistics_size for _, separator in unfinished])
+    for (_, separator), own in zip(unfinished, np.split(totals, ends[:-1])):
+        separator.advance(own)

@@ -13,11 +13,14 @@ PAIRS_PER_TILE = 1 << 17
 _RELATIVE_ERROR = 1e-11
 
 
+def flattened(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """All elements of a list column, in order."""
+    return (lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists).flatten().to_numpy()
+
+
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A column of equally long lists as a matrix with one row each."""
-    if isinstance(vectors, pa.ChunkedArray):
-        vectors = vectors.combine_chunks()
-    values = vectors.flatten().to_numpy()
+    values = flattened(vectors)
     return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
 
 

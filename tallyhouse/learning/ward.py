@@ -39,13 +39,15 @@ class Merge:
 
 def merge_leaves(sizes: np.ndarray, means: np.ndarray) -> list[Merge]:
     """Join the non-empty leaves into one group, always taking the cheapest merge."""
-    sizes, means = sizes.astype(float), means.copy()
+    sizes = sizes.astype(float)
+    means = means.copy()
 
     def costs_from(leaf: int) -> np.ndarray:
         cost = sizes * sizes[leaf] / np.maximum(sizes + sizes[leaf], 1) * squared_norms(means - means[leaf])
         return np.where((sizes * sizes[leaf] > 0) & (np.arange(len(sizes)) != leaf), cost, np.inf)
 
-    costs, merges = np.array([costs_from(leaf) for leaf in range(len(sizes))]), []
+    costs = np.array([costs_from(leaf) for leaf in range(len(sizes))])
+    merges = []
     for _ in range(np.count_nonzero(sizes) - 1):
         pair = list(divmod(int(costs.argmin()), len(sizes)))
         merges.append(Merge(*pair, float(costs[pair[0], pair[1]]), int(sizes[pair].sum())))
@@ -89,7 +91,8 @@ def _below_cut(merges: list[Merge], k: int) -> list[Merge]:
 
 def _best_hierarchy(points: Points, k: int, seed: int, leaves: int) -> tuple[Clustering, list[Merge]]:
     """The pooling, with its merges, that leaves the least sum of squares within ``k`` clusters."""
-    sample, chance = WeightedSample.of(points, seed), np.random.default_rng(seed)
+    sample = WeightedSample.of(points, seed)
+    chance = np.random.default_rng(seed)
     poolings = assess(points, [sample.centres(leaves, chance, POOLING_ITERATIONS) for _ in range(POOLINGS)])
 
     def squares_within(hierarchy: tuple[Clustering, list[Merge]]) -> float:

@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import moment
+from tallyhouse.operators.joins import union_all
 
 
 @dataclass(frozen=True)
@@ -40,4 +40,4 @@ def table_freshness(watched: Sequence[WatchedTable], as_of: datetime) -> DataFra
         for table in watched
     )
     whole_days = F.extract(F.lit("DAY"), moment(as_of) - F.col("max_business_date"))
-    return reduce(DataFrame.unionByName, rows).withColumn("lag_label", F.concat(F.lit("t-"), whole_days))
+    return union_all(rows).withColumn("lag_label", F.concat(F.lit("t-"), whole_days))

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
+from tallyhouse.operators.joins import union_all
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -22,4 +22,4 @@ def run_summary(warehouse: Warehouse, logged: Mapping[str, list[str]], **aggrega
         )
         for step_no, (report, entries) in enumerate(logged.items(), start=1)
     )
-    return reduce(DataFrame.unionByName, rows)
+    return union_all(rows)

@@ -35,7 +35,8 @@ def goodness_of_fit(
     shares = dict(expected) if isinstance(expected, Mapping) else dict.fromkeys(expected, 1.0)
     if not shares or min(shares.values()) <= 0:
         raise ValueError("every expected share must be positive")
-    level, amount = as_column(column), F.expr(weight)
+    level = as_column(column)
+    amount = F.expr(weight)
     observed = F.array(*(F.sum(F.when(level == name, amount).otherwise(0)) for name in shares))
     counted = df.where(level.isin(*shares)).groupBy(*by).agg(F.sum(amount).alias("n"), observed.alias("observed"))
     due = [f"(n * {share / sum(shares.values())!r}D)" for share in shares.values()]

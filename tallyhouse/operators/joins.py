@@ -1,8 +1,9 @@
-"""Joining many rows to a keyed table when a single key may hold most of the rows."""
+"""Combining tables, also when a single key holds most of the rows."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,11 @@ ROWS_PER_SALT = 200_000
 MAX_SALTED_KEYS = 10_000
 
 
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all ``frames``, matched by column name. A column that a frame lacks is null."""
+    return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), frames)
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti equi-join in which null is a key like any other."""
     aliases = {key: f"_key_{position}" for position, key in enumerate(keys)}
@@ -37,7 +43,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     """Join ``rows`` to ``table`` on null-safe keys without sending all rows of a key to one task.
 
     ``table`` is computed once and measured. If it is small it is broadcast and ``rows`` do not
-    move at all. Otherwise both sides are shuffled, with the most frequent keys salted.
+    move at all. Otherwise the keys of ``rows`` are counted in an extra pass, and both sides are
+    shuffled with the most frequent keys salted.
     """
     if not keys:
         return with_totals(rows, materialize(table))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named, quoted
@@ -47,10 +47,16 @@ def _sorted_ranges(df: DataFrame, order_by: OrderBy, by: Sequence[str]) -> DataF
     return materialize(ranges.select("*", *places).drop("_origin"))
 
 
+def _across_ranges(by: Sequence[str]) -> WindowSpec:
+    """A window over a group's summary rows, of which there is at most one per range."""
+    # Without any key Spark would warn that all data moves to one task, although only these few rows do.
+    return Window.partitionBy(*by or [F.col("_range") >= 0])
+
+
 def with_row_numbers(df: DataFrame, order_by: OrderBy, by: Sequence[str] = (), number: str = "row_no") -> DataFrame:
     """Number each group's rows from 1, and add the group's size as ``n_rows``."""
     ranges = _sorted_ranges(df, order_by, by)
-    group = Window.partitionBy(*by)
+    group = _across_ranges(by)
     spans = ranges.groupBy(*by, "_range").agg(*named(_size="count(*)", _last="max(_position)"))
     offsets = spans.select(
         *by,
@@ -71,7 +77,7 @@ def with_running_totals(
     """
     ranges = _sorted_ranges(df, order_by, by)
     sums = {name: F.expr(f"sum(coalesce({formula}, 0))") for name, formula in amounts.items()}
-    group = Window.partitionBy(*by)
+    group = _across_ranges(by)
     earlier_ranges = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     inside_range = Window.partitionBy(*by, "_range").orderBy("_position").rowsBetween(Window.unboundedPreceding, 0)
 
@@ -95,7 +101,7 @@ def with_successor(df: DataFrame, columns: Sequence[str], order_by: OrderBy, by:
     ranges = _sorted_ranges(df, order_by, by)
     content = F.struct(*columns)
     heads = ranges.groupBy(*by, "_range").agg(F.min_by(content, "_position").alias("_head"))
-    next_heads = heads.withColumn("_head", F.lead("_head").over(Window.partitionBy(*by).orderBy("_range")))
+    next_heads = heads.withColumn("_head", F.lead("_head").over(_across_ranges(by).orderBy("_range")))
     next_inside = F.lead(content).over(Window.partitionBy(*by, "_range").orderBy("_position"))
     return (
         lookup(ranges.withColumn("successor", next_inside), next_heads.where("_head IS NOT NULL"), [*by, "_range"])

@@ -67,7 +67,8 @@ def two_way_table(cells: DataFrame, first: str, second: str) -> DataFrame:
     """
     columns = [first, second, "n", "mean", "squares"]
     design = pd.DataFrame(collect_bounded(cells.select(*columns), MAX_DESIGN_CELLS, "design cells"), columns=columns)
-    residual_sq, residual_df = float(design["squares"].sum()), int(design["n"].sum()) - len(design)
+    residual_sq = float(design["squares"].sum())
+    residual_df = int(design["n"].sum()) - len(design)
     rows = [("residual", residual_sq, residual_df, None)]
     for term, (sum_sq, df) in _type_two_sums(design, first, second).items():
         sum_sq = max(float(sum_sq), 0.0) if df else 0.0

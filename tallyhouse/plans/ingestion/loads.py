@@ -12,7 +12,7 @@ from tallyhouse.functions.times import midnight
 from tallyhouse.ingestion import accounts, cards, offers, opt_outs, refusals
 from tallyhouse.plans import DEFAULT_AS_OF
 from tallyhouse.sources.inbox import read_inbox
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import Mode, Warehouse
 
 
 def load_offers(
@@ -33,31 +33,37 @@ def load_opt_outs(
     return warehouse.read(opt_outs.OPT_OUTS_TABLE)
 
 
-def stage_accounts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stage_accounts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, mode: Mode = "append"
+) -> DataFrame:
     """Stage each branch's newest account drop."""
     warehouse = Warehouse(spark, output_dir)
-    cards.stage_accounts(read_inbox(spark, data_dir, "cards"), warehouse)
+    cards.stage_accounts(read_inbox(spark, data_dir, "cards"), warehouse, mode)
     return warehouse.read(cards.STAGED_ACCOUNTS_TABLE)
 
 
-def stage_companies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stage_companies(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, mode: Mode = "append"
+) -> DataFrame:
     """Stage each branch's newest company drop, repairing lines with one separator too many."""
     warehouse = Warehouse(spark, output_dir)
-    cards.stage_companies(read_inbox(spark, data_dir, "cards"), warehouse)
+    cards.stage_companies(read_inbox(spark, data_dir, "cards"), warehouse, mode)
     return warehouse.read(cards.STAGED_COMPANIES_TABLE)
 
 
-def load_accounts_and_companies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_accounts_and_companies(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, mode: Mode = "append"
+) -> DataFrame:
     """The morning load: stage both card feeds and report what each branch delivered."""
     warehouse = Warehouse(spark, output_dir)
-    return cards.load_accounts_and_companies(read_inbox(spark, data_dir, "cards"), warehouse, warehouse)
+    return cards.load_accounts_and_companies(read_inbox(spark, data_dir, "cards"), warehouse, warehouse, mode=mode)
 
 
 def build_account_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stage both card feeds, then build the final tables; returns every account with its company."""
+    """Stage both card feeds afresh, then build the final tables; returns every account with its company."""
     warehouse = Warehouse(spark, output_dir)
     build = partial(accounts.build_account_tables, warehouse)
-    cards.load_accounts_and_companies(read_inbox(spark, data_dir, "cards"), warehouse, warehouse, follow_up=build)
+    cards.load_accounts_and_companies(read_inbox(spark, data_dir, "cards"), warehouse, warehouse, build, "replace")
     return warehouse.read(accounts.ACCOUNTS_TABLE)
 
 
@@ -74,11 +80,15 @@ def upsert_account_drops(
 
 
 def load_status_dictionary(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    mode: Mode = "append",
 ) -> DataFrame:
     """Append each branch's newest list of card status codes, as a logged load."""
     warehouse = Warehouse(spark, output_dir)
-    cards.load_status_dictionary(read_inbox(spark, data_dir, "cards"), warehouse, as_of)
+    cards.load_status_dictionary(read_inbox(spark, data_dir, "cards"), warehouse, as_of, mode)
     return warehouse.read(cards.DICTIONARY_TABLE)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,11 +24,15 @@ def _store_audit(
 
 
 def monthly_index_audit(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    schemas: Sequence[str] = indexes.AUDITED_SCHEMAS,
 ) -> DataFrame:
     """Rebuild the four index audits as one unit and log the steps; returns what each one wrote."""
     snapshots = read_table(spark, data_dir, "catalog_snapshots")
-    return indexes.run_index_audit(snapshots, as_of.date(), Warehouse(spark, output_dir), as_of)
+    return indexes.run_index_audit(snapshots, as_of.date(), Warehouse(spark, output_dir), as_of, schemas)
 
 
 def rarely_used_indexes(

@@ -50,8 +50,14 @@ def decode(content: Column, encoding: str) -> Column:
     """Bytes as text, without a byte order mark. Bytes that mean nothing become U+FFFD."""
     if encoding.lower() == "utf-8":
         return F.ltrim(F.make_valid_utf8(content.cast("string")), F.lit(_BYTE_ORDER_MARK))
-    # Spark knows few character sets unless a session-wide legacy flag is set; Latin-1 keeps every byte.
-    latin = F.decode(content, "ISO-8859-1")
+    return recode_latin(F.decode(content, "ISO-8859-1"), encoding)
+
+
+def recode_latin(latin: Column, encoding: str) -> Column:
+    """Text in a single-byte character set, from the same bytes read as Latin-1.
+
+    Spark knows few character sets unless a session-wide legacy flag is set, but Latin-1 keeps every byte.
+    """
     return F.translate(latin, _HIGH_BYTES.decode("latin-1"), _HIGH_BYTES.decode(encoding, errors="replace"))
 
 

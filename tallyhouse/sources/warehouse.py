@@ -13,7 +13,7 @@ import threading
 import uuid
 from collections.abc import Mapping, Sequence
 from functools import partial
-from typing import Any
+from typing import Any, Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +24,7 @@ from tallyhouse.operators.joins import join_null_safe
 from tallyhouse.runtime import local_frame, run_concurrently, scratch_path
 
 Tables = Mapping[str, DataFrame]
+Mode = Literal["append", "replace"]
 
 
 def align_columns(df: DataFrame, schema: StructType) -> DataFrame:
@@ -75,6 +76,12 @@ class Warehouse:
         """Add rows by column name. An absent table is created, with ``schema`` where that is given."""
         self.commit(append={name: align_columns(df, StructType.fromDDL(schema)) if schema else df})
 
+    def write(self, tables: Tables, mode: Mode) -> None:
+        """Append to all of ``tables`` or replace them all, as the caller's ``mode`` says."""
+        if mode not in ("append", "replace"):
+            raise ValueError(f"mode must be 'append' or 'replace', not {mode!r}")
+        self.commit(**{mode: tables})
+
     def update(self, name: str, assignments: Mapping[str, Column], where: Column | None = None) -> None:
         """Set columns on all rows, or on those where the condition is true. Column types stay."""
         table = self.read(name)
@@ -101,7 +108,9 @@ class Warehouse:
         for name in append.keys() & stored.keys():
             append[name] = align_columns(append[name], StructType.fromJson(stored[name]["schema"]))
         frames = {**replace, **append}
-        written = run_concurrently(self.spark, {name: partial(self._write, name, df) for name, df in frames.items()})
+        written = run_concurrently(
+            self.spark, {name: partial(self._write_folder, name, df) for name, df in frames.items()}
+        )
         with self._publishing:
             state = self._current()
             for name, folder in written.items():
@@ -118,7 +127,7 @@ class Warehouse:
         folders = (f"{name}/{entry.getPath().getName()}" for entry in stored)
         return sorted(f"{self.root}/{folder}" for folder in folders if folder not in used)
 
-    def _write(self, name: str, df: DataFrame) -> str:
+    def _write_folder(self, name: str, df: DataFrame) -> str:
         folder = f"{name}/{uuid.uuid4().hex}"
         df.write.parquet(f"{self.root}/{folder}")
         return folder

@@ -73,7 +73,8 @@ class _Workbook:
                 if row.tag != row_tag:
                     continue
                 row_no = int(row.get("r", row_no + 1))
-                cells, column_no = {}, 0
+                cells = {}
+                column_no = 0
                 for cell in row.findall(cell_tag):
                     column_no = _column_number(cell.get("r", "")) or column_no + 1
                     cells[column_no] = self._cell_text(cell) or None

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from tallyhouse.learning.points import Points, class_sizes
 from tallyhouse.learning.splits import train_test_split, with_folds
 from tallyhouse.learning.svm import svm_search
 from tallyhouse.learning.tuning import Search
+from tallyhouse.operators.joins import union_all
 from tallyhouse.runtime import run_concurrently
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.studies.specimens import FEATURE_COUNT, labelled, usability_report
@@ -93,7 +94,7 @@ def compare_classifiers(specimens: DataFrame, warehouse: Warehouse, holdout: Hol
     warehouse.replace("class_balance", usability_report(specimens))
     matrices = run_concurrently(specimens.sparkSession, {model: partial(evaluate, model) for model in models})
     correct = "sum(if(label = predicted, n_rows, 0)) OVER (PARTITION BY model)"
-    return reduce(DataFrame.unionByName, matrices.values()).select(
+    return union_all(matrices.values()).select(
         "model",
         "label",
         "predicted",
@@ -131,7 +132,7 @@ def naive_bayes_study(specimens: DataFrame, warehouse: Warehouse, holdout: Holdo
             )
             for subset in ("train", "test")
         )
-        return reduce(DataFrame.unionByName, scores)
+        return union_all(scores)
 
     scores = run_concurrently(specimens.sparkSession, {model: partial(evaluate, model) for model in models})
-    return reduce(DataFrame.unionByName, scores.values())
+    return union_all(scores.values())

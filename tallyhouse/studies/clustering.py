@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
-from tallyhouse.learning.dbscan import dbscan, standardize
+from tallyhouse.learning.dbscan import dbscan
 from tallyhouse.learning.embedding import embed
 from tallyhouse.learning.kmeans import fit_kmeans
 from tallyhouse.learning.neighbors import APPROXIMATE_REACH
@@ -22,7 +22,8 @@ from tallyhouse.studies.specimens import distinct_points, usability_report
 CLUSTERS = 2
 CLUSTER_RANGE = range(2, 10)
 CLUSTER_SEED = 123
-DENSITY_RADIUS, DENSITY_MIN_POINTS = 1.67, 8
+DENSITY_RADIUS = 1.67
+DENSITY_MIN_POINTS = 8
 MAP_SEED = 92
 # Comparing numbers of clusters needs each inertia only to about this share.
 SWEEP_MIN_GAIN = 1e-3
@@ -35,7 +36,8 @@ def kmeans_clusters(points: Points, k: int = CLUSTERS, seed: int = CLUSTER_SEED)
 
     Clusters are numbered in the order of their smallest ids.
     """
-    assigned, rows = points.rows.select("id", "label", F.lit(0).alias("centre_no")), []
+    assigned = points.rows.select("id", "label", F.lit(0).alias("centre_no"))
+    rows = []
     if points.count:
         fitted = fit_kmeans(points, [k], seed)[k]
         assigned = materialize(points.rows.select("id", "label", fitted.nearest().alias("centre_no")))
@@ -49,7 +51,8 @@ def kmeans_clusters(points: Points, k: int = CLUSTERS, seed: int = CLUSTER_SEED)
 
 def kmeans_sweep(points: Points, ks: Sequence[int] = CLUSTER_RANGE, seed: int = CLUSTER_SEED) -> DataFrame:
     """Centres, inertia and mean silhouette for each ``k`` below the number of points, marking the best silhouette."""
-    ks, rows = [k for k in ks if k < points.count], []
+    ks = [k for k in ks if k < points.count]
+    rows = []
     if ks:
         fitted = fit_kmeans(points, ks, seed, max_shift=0, min_gain=SWEEP_MIN_GAIN)
         silhouettes = dict(zip(fitted, estimate_mean_silhouettes(points, list(fitted.values()), seed)))
@@ -61,7 +64,7 @@ def kmeans_sweep(points: Points, ks: Sequence[int] = CLUSTER_RANGE, seed: int =
 
 def density_clusters(points: Points, radius: float = DENSITY_RADIUS, min_points: int = DENSITY_MIN_POINTS) -> DataFrame:
     """DBSCAN on standardised features."""
-    return dbscan(standardize(points), radius, min_points)
+    return dbscan(points.standardized(), radius, min_points)
 
 
 def specimen_map(points: Points, seed: int = MAP_SEED) -> DataFrame:

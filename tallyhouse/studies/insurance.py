@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -15,7 +14,7 @@ from tallyhouse.functions.tails import SIGNIFICANCE
 from tallyhouse.operators import comparisons, normality, sampling
 from tallyhouse.operators.charts import histogram
 from tallyhouse.operators.cleaning import deduplicate, duplicate_report, encode_flag, measure_values, numeric_columns
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.operators.quantiles import box_summary, describe
 from tallyhouse.operators.variance import bartlett, group_moments, one_way_anova, one_way_table, two_way_table
 from tallyhouse.runtime import local_frame, materialize, run_concurrently
@@ -27,7 +26,8 @@ SMOKER_CODES = {"yes": 1, "no": 0}
 DECIMALS = 3
 HISTOGRAM_BINS = 10
 SAMPLE_SIZE = 140
-DRAWS, DRAW_SIZE = 300, 12
+DRAWS = 300
+DRAW_SIZE = 12
 
 PREPARED_TABLE = "prepared_people"
 SUMMARY_TABLE = "summary"
@@ -59,7 +59,7 @@ def mean_confidence_intervals(people: DataFrame) -> DataFrame:
     for measure in MAIN_MEASURES:
         sample = sampling.exact_sample(measure_values(people, [measure], keep=[ID]), SAMPLE_SIZE, ID)
         scoped.append(sample.select("measure", "value", F.lit("sample").alias("scope")))
-    intervals = sampling.mean_intervals(reduce(DataFrame.unionByName, scoped), ["measure", "scope"])
+    intervals = sampling.mean_intervals(union_all(scoped), ["measure", "scope"])
     return _with_every(intervals, measure=MAIN_MEASURES, scope=("all", "sample"))
 
 
@@ -156,7 +156,7 @@ def bmi_anova_study(people: DataFrame, warehouse: Warehouse) -> DataFrame:
     }
     warehouse.commit(replace=run_concurrently(people.sparkSession, tables))
     models = (warehouse.read(model).select(F.lit(model).alias("model"), "*") for model in ("one_way", "two_way"))
-    return reduce(DataFrame.unionByName, models)
+    return union_all(models)
 
 
 def two_region_comparison(people: DataFrame, first: str = "northwest", second: str = "southwest") -> DataFrame:
@@ -172,7 +172,7 @@ def two_region_comparison(people: DataFrame, first: str = "northwest", second: s
         bartlett(testable).withColumn("test_name", F.lit("bartlett")),
         comparisons.student_t(testable, "region", first, second).withColumn("test_name", F.lit("student")),
     )
-    results = reduce(DataFrame.unionByName, (test.select("test_name", "n", "statistic", "p_value") for test in tests))
+    results = union_all(test.select("test_name", "n", "statistic", "p_value") for test in tests)
     names = (f"shapiro_{first}", f"shapiro_{second}", "bartlett", "student")
     return _with_every(results, test_name=names).withColumn("rejected", F.col("p_value") < SIGNIFICANCE)
 

@@ -31,6 +31,12 @@ def test_company_lines_are_repaired_or_set_aside(spark, warehouse):
     assert_rows(warehouse.read(cards.UNREPAIRED_LINES_TABLE), [("a", "iss_arg.csv", "03;7;;;;;;a;b;c;0044")])
 
 
+def test_staging_appends_unless_it_is_told_to_replace(spark, warehouse):
+    for mode, expected in (("append", 1), ("append", 2), ("replace", 1)):
+        cards.stage_accounts(landed(spark, ("a", "accounts.csv", "7;A")), warehouse, mode)
+        assert warehouse.read(cards.STAGED_ACCOUNTS_TABLE).count() == expected
+
+
 def test_the_final_tables_are_built_after_both_feeds(spark, warehouse):
     drop = "7;A;01;1/1/2020 0:00:00;;old\n7;A;01;1/1/2021 0:00:00;;new\n7;B;01;;1/1/2022 0:00:00\n7;C;99\n7;;01\n"
     files = landed(spark, ("a", "iss_arg.csv", COMPANIES), ("a", "accounts.csv", drop), ("b", "notes.txt", ""))

@@ -148,7 +148,8 @@ def test_load_offers(spark, data_dir, inbox):
 def test_offers_inbox_stream(spark, data_dir, inbox):
     expected = []
     for file in inbox("offers"):
-        rows, archive_name = offers_of(file), f"po_20251015_070500_{file['file_name'].rsplit('.', 1)[0]}.xlsx"
+        rows = offers_of(file)
+        archive_name = f"po_20251015_070500_{file['file_name'].rsplit('.', 1)[0]}.xlsx"
         outcome = ("rejected", 0, None) if rows is None else ("loaded", len(rows), archive_name)
         expected.append((file["folder"], file["file_name"], *outcome))
     assert_rows(offers_inbox_stream(spark, data_dir), expected)

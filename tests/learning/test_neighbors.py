@@ -7,9 +7,9 @@ import pytest
 
 from tallyhouse.learning import cells, silhouette
 from tallyhouse.learning.components import connected_components
-from tallyhouse.learning.dbscan import dbscan, standardize
-from tallyhouse.learning.embedding import fuzzy_graph
+from tallyhouse.learning.dbscan import dbscan
 from tallyhouse.learning.knn import knn_classify
+from tallyhouse.learning.neighbor_graph import fuzzy_graph
 from tallyhouse.learning.neighbors import neighbor_table
 from tallyhouse.learning.points import Points
 from tallyhouse.runtime import local_frame
@@ -60,7 +60,8 @@ def test_exact_neighbors_break_ties_by_id(spark, shape):
 
 @pytest.mark.parametrize("train_size", [2, 450])
 def test_votes_among_copies_and_among_too_few_rows(spark, with_copies, train_size):
-    train, test = with_copies[:train_size], with_copies[450:]
+    train = with_copies[:train_size]
+    test = with_copies[450:]
     nearest = zip(test.ids.tolist(), train.nearest(test.features, 4))
     expected = [(own, majority(train.labels[near]), train.ids[near].tolist()) for own, near in nearest]
     assert_rows(
@@ -76,7 +77,7 @@ def test_dbscan(spark, shape, radius, min_points):
 
 def test_a_constant_feature_is_standardized_to_zero(spark):
     points = Points.of(Specimens.of([[0.1, -3], [0.1, -1]]).frame(spark))
-    assert_rows(standardize(points).rows.select("features"), [([0.0, -1.0],), ([0.0, 1.0],)])
+    assert_rows(points.standardized().rows.select("features"), [([0.0, -1.0],), ([0.0, 1.0],)])
 
 
 def test_star_steps_settle_long_chains_and_hubs(spark):

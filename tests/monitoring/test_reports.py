@@ -13,7 +13,8 @@ from tallyhouse.sources.tables import read_table
 from tests.support.comparing import assert_rows
 from tests.support.files import NOW
 
-HOUR, TICK = timedelta(hours=1), timedelta(microseconds=1)
+HOUR = timedelta(hours=1)
+TICK = timedelta(microseconds=1)
 
 
 @pytest.fixture

@@ -61,7 +61,8 @@ def test_violins_skip_constant_groups(values):
     expected = []
     for name, group in GROUPS.items():
         if np.ptp(group):
-            width, grid = group.std(ddof=1) * len(group) ** -0.2, np.linspace(group.min(), group.max(), 20)
+            width = group.std(ddof=1) * len(group) ** -0.2
+            grid = np.linspace(group.min(), group.max(), 20)
             density = np.exp(-0.5 * ((grid[:, None] - group) / width) ** 2).mean(axis=1) / width / np.sqrt(2 * np.pi)
             expected += [(name, no + 1, grid[no], density[no]) for no in range(20)]
     assert_rows(charts.violins(values, ["name"], 20).select("name", "point_no", "x", "density"), expected, 1e-8)

@@ -23,14 +23,16 @@ def skewed(spark):
 
 @groupings
 def test_row_numbers(skewed, by):
-    order, group = [F.desc("value"), "id"], Window.partitionBy(*by)
+    order = [F.desc("value"), "id"]
+    group = Window.partitionBy(*by)
     expected = skewed.select("id", F.row_number().over(group.orderBy(*order)), F.count("*").over(group))
     assert_rows(ordering.with_row_numbers(skewed, order, by).select("id", "row_no", "n_rows"), expected)
 
 
 @groupings
 def test_running_totals(skewed, by):
-    amount, group = F.expr("sum(coalesce(value, 0))"), Window.partitionBy(*by)
+    amount = F.expr("sum(coalesce(value, 0))")
+    group = Window.partitionBy(*by)
     totalled = ordering.with_running_totals(skewed, {"value": "value"}, ["id"], by)
     expected = skewed.select("id", amount.over(group.orderBy("id")), amount.over(group))
     assert_rows(totalled.select("id", "running_value", "total_value"), expected)

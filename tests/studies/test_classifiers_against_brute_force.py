@@ -21,7 +21,8 @@ def specimens(data_dir):
 def knn_grid(specimens):
     """Each k's cross-validated accuracy, the best k, and its predictions for the test rows."""
     train, test = specimens.split(80, 271)
-    folds, scores = train.folds(271), {k: [] for k in KS}
+    folds = train.folds(271)
+    scores = {k: [] for k in KS}
     for fold in set(folds):
         others, own = train[folds != fold], train[folds == fold]
         votes = others.labels[others.nearest(own.features, max(KS))]
@@ -58,7 +59,8 @@ def exact_logistic(train, queries):
 
 def exact_kernel_accuracy(train, test):
     """One-against-one machines on the full radial kernel matrix, by coordinate ascent on the dual."""
-    gamma, votes = 1 / (12 * train.features.var()), []
+    gamma = 1 / (12 * train.features.var())
+    votes = []
     for first, second in combinations(np.unique(train.labels), 2):
         pair = train[np.isin(train.labels, [first, second])]
         signs = np.where(pair.labels == first, 1.0, -1.0)

@@ -75,7 +75,8 @@ def test_segment_assumption_checks(spark, data_dir, people):
 
 
 def test_bonferroni_pairs(spark, data_dir, people):
-    pairs, expected = list(combinations(sorted(bmi_by(people, "region").items()), 2)), []
+    pairs = list(combinations(sorted(bmi_by(people, "region").items()), 2))
+    expected = []
     for (name_a, a), (name_b, b) in pairs:
         t, p_value = statistics.student(a, b)
         expected.append(
@@ -171,7 +172,8 @@ def test_class_density_curves(spark, data_dir):
     assert len(curves) == len(set(specimens.labels)) * 12 * 1000
     for (label, feature_no), curve in curves.groupby(["label", "feature_no"]):
         values = specimens.features[specimens.labels == label, feature_no - 1]
-        grid, width = np.linspace(values.min(), values.max(), 1000), np.ptp(values) / 5
+        grid = np.linspace(values.min(), values.max(), 1000)
+        width = np.ptp(values) / 5
         exact = np.exp(-0.5 * ((grid[:, None] - values) / width) ** 2).mean(axis=1) / width / math.sqrt(2 * math.pi)
         normal = np.exp(-0.5 * ((grid - values.mean()) / values.std()) ** 2) / values.std() / math.sqrt(2 * math.pi)
         np.testing.assert_allclose(

@@ -49,7 +49,8 @@ def workbook(*sheets, active=0, inline=False, date1904=False):
         )
         return f'<row r="{number}">{"".join(cells)}</row>' if values else ""
 
-    parts, links = {}, [("strings", "sharedStrings", "sharedStrings.xml"), ("styles", "styles", "/xl/styles.xml")]
+    parts = {}
+    links = [("strings", "sharedStrings", "sharedStrings.xml"), ("styles", "styles", "/xl/styles.xml")]
     for position, rows in enumerate(sheets):
         # Part names run backwards, so that the first sheet is not always sheet1.xml.
         target = f"worksheets/sheet{len(sheets) - position}.xml"

@@ -112,7 +112,8 @@ class Specimens:
         sums = np.vstack([distances(block, self.features) @ members for block in in_blocks(self.features)])
         others = members.sum(axis=0) - members
         means = sums / np.maximum(others, 1)
-        a, b = means[members], np.where(members, np.inf, means).min(axis=1)
+        a = means[members]
+        b = np.where(members, np.inf, means).min(axis=1)
         return np.where(others[members] > 0, (b - a) / np.maximum(np.maximum(a, b), 1e-300), 0)
 
     def dbscan(self, radius, min_points):
@@ -121,7 +122,8 @@ class Specimens:
             for block in in_blocks(self.features)
             for row in distances(block, self.features)
         ]
-        is_core, clusters = np.array([len(each) >= min_points for each in near]), {}
+        is_core = np.array([len(each) >= min_points for each in near])
+        clusters = {}
         for seed in np.flatnonzero(is_core):
             frontier = [seed]
             while frontier:
@@ -136,7 +138,9 @@ class Specimens:
 def ward_halves(means, sizes):
     """Which of the last two groups each leaf ends in, by the nearest-neighbour chain."""
     means, sizes, groups = np.array(means, float), np.array(sizes, float), np.arange(len(sizes))
-    alive, chain, costliest = np.ones(len(sizes), bool), [], (-1.0, None)
+    alive = np.ones(len(sizes), bool)
+    chain = []
+    costliest = (-1.0, None)
     while alive.sum() > 1:
         chain = chain or [int(alive.argmax())]
         tip = chain[-1]
@@ -150,6 +154,8 @@ def ward_halves(means, sizes):
         pair, chain = chain[-2:], chain[:-2]
         if costs.min() >= costliest[0]:
             costliest = costs.min(), groups == tip
-        means[tip], sizes[tip] = np.average(means[pair], axis=0, weights=sizes[pair]), sizes[pair].sum()
-        groups[groups == pair[0]], alive[pair[0]] = tip, False
+        means[tip] = np.average(means[pair], axis=0, weights=sizes[pair])
+        sizes[tip] = sizes[pair].sum()
+        groups[groups == pair[0]] = tip
+        alive[pair[0]] = False
     return costliest[1]

@@ -52,7 +52,8 @@ def one_way(groups):
     everything = np.concatenate(groups)
     between = float(sum(len(group) * (np.mean(group) - everything.mean()) ** 2 for group in groups))
     within = float(sum(len(group) * np.var(group) for group in groups))
-    upper, lower = len(groups) - 1, len(everything) - len(groups)
+    upper = len(groups) - 1
+    lower = len(everything) - len(groups)
     f_value = between / upper / (within / lower)
     return between, within, f_value, f_p(f_value, upper, lower)
 
@@ -65,7 +66,8 @@ def type_two_table(values, first, second):
         coefficients, _, rank, _ = np.linalg.lstsq(dummies, values)
         return dummies @ coefficients, int(rank)
 
-    additive, full = fit(first, second), fit(np.char.add(np.char.add(first, "|"), second))
+    additive = fit(first, second)
+    full = fit(np.char.add(np.char.add(first, "|"), second))
     steps = [(fit(second), additive), (fit(first), additive), (additive, full), (full, (values, len(values)))]
     *terms, (residual, degrees) = [
         (float(((large[0] - small[0]) ** 2).sum()), large[1] - small[1]) for small, large in steps
@@ -94,9 +96,12 @@ def shapiro_wilk(values):
     if n == 3:
         return w, 6 / math.pi * (math.asin(math.sqrt(w)) - math.pi / 3)
     if n <= 11:
-        y, x = -math.log(0.459 * n - 2.273 - math.log(1 - w)), n
+        y = -math.log(0.459 * n - 2.273 - math.log(1 - w))
+        x = n
         mean, log_std = (-0.0006714, 0.025054, -0.39978, 0.5440), (-0.0020322, 0.062767, -0.77857, 1.3822)
     else:
-        y, x = math.log(1 - w), math.log(n)
-        mean, log_std = (0.0038915, -0.083751, -0.31082, -1.5861), (0.0030302, -0.082676, -0.4803)
+        y = math.log(1 - w)
+        x = math.log(n)
+        mean = (0.0038915, -0.083751, -0.31082, -1.5861)
+        log_std = (0.0030302, -0.082676, -0.4803)
     return w, None if n > 5000 else reported(NORMAL.cdf((np.polyval(mean, x) - y) / math.exp(np.polyval(log_std, x))))
