@@ -22,6 +22,7 @@ from tallyhouse.learning.cells import CellIndex, group_cells, map_cells
 from tallyhouse.learning.neighbor_graph import NEIGHBORHOOD, directed_weights
 from tallyhouse.learning.neighbors import nearest_neighbors
 from tallyhouse.learning.points import Points
+from tallyhouse.learning.scoring import linear_formula
 from tallyhouse.learning.vectors import flattened, from_matrix, to_lists, to_matrix
 from tallyhouse.runtime import materialize
 
@@ -76,12 +77,8 @@ def _principal_plane(points: Points) -> DataFrame:
     mean = products[0, 1:]
     variances, directions = np.linalg.eigh(products[1:, 1:] - np.outer(mean, mean))
     axes = np.eye(2, points.dimensions) @ directions.T[::-1] * START_SPREAD / math.sqrt(abs(variances[-1]) or 1)
-
-    def along(axis: np.ndarray) -> str:
-        terms = (f"features[{position}] * {weight!r}D" for position, weight in enumerate(axis.tolist()))
-        return f"{' + '.join(terms)} - ({float(axis @ mean)!r}D)"
-
-    return points.rows.select("id", *named(x=along(axes[0]), y=along(axes[1])))
+    x, y = (linear_formula(axis, -axis @ mean) for axis in axes)
+    return points.rows.select("id", *named(x=x, y=y))
 
 
 @dataclass(frozen=True)

@@ -1,16 +1,55 @@
-"""Multinomial logistic regression with a ridge penalty, by MLlib."""
+"""Multinomial logistic regression with a ridge penalty.
+
+MLlib's quasi-Newton solver takes dozens of passes over unscaled features, and stops short of the
+minimum when a few rows are extreme. So this uses :mod:`tallyhouse.learning.newton`.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.learning.points import class_sizes
+from tallyhouse.learning.newton import STEP_FRACTIONS, WARM_START_ROWS, Solver, minimise
+from tallyhouse.learning.points import Points, class_sizes
+from tallyhouse.learning.scoring import best_label, linear_formula, with_softmax
+from tallyhouse.learning.vectors import to_matrix
+
+TOLERANCE = 1e-10
+# Every task sums a square matrix with one row per weight.
+MAX_WEIGHTS = 2000
+
+
+@dataclass(frozen=True)
+class _LogLoss:
+    """The loss of features that are measured from ``origin``, which only shifts the intercepts."""
+
+    labels: Sequence[int]
+    origin: np.ndarray
+    penalty: float
 
-MAX_ITERATIONS = 1000
-TOLERANCE = 1e-9
+    def statistics(self, solver: Solver, rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+        design = np.column_stack([to_matrix(rows["features"]) - self.origin, np.ones(len(rows))])
+        targets = np.equal.outer(self.labels, rows["label"].to_numpy())
+
+        def log_probabilities(fraction: float) -> np.ndarray:
+            scores = (solver.weights + fraction * solver.step) @ design.T
+            scores -= scores.max(axis=0)
+            return scores - np.log(np.exp(scores).sum(axis=0))
+
+        losses = [-log_probabilities(fraction).sum(where=targets) for fraction in STEP_FRACTIONS]
+        probabilities = np.exp(log_probabilities(1))
+        gradient = (probabilities - targets) @ design
+        weighted = np.hstack([share[:, None] * design for share in probabilities])
+        curvature = -weighted.T @ weighted
+        for own in np.split(np.arange(len(curvature)), len(self.labels)):
+            curvature[np.ix_(own, own)] += design.T @ weighted[:, own]
+        return self.penalty * np.concatenate([losses, gradient.ravel(), curvature.ravel()])
 
 
 def logistic_regression(train: DataFrame, queries: DataFrame, penalty: float = 1.0) -> DataFrame:
@@ -19,25 +58,25 @@ def logistic_regression(train: DataFrame, queries: DataFrame, penalty: float = 1
     The model minimises ``penalty`` times the summed log loss plus half the squared weights, on the
     features as they are. Intercepts are free.
     """
-    sizes = class_sizes(train)
-    labels = F.lit(list(sizes)).cast("array<int>")
-    vector = array_to_vector(F.col("features")).alias("vector")
-    if len(sizes) < 2:
-        scored = queries.withColumn("probabilities", F.array_repeat(F.lit(1.0), len(sizes)))
-    else:
-        estimator = LogisticRegression(
-            featuresCol="vector",
-            labelCol="class_no",
-            family="multinomial",
-            # MLlib averages the loss, and would otherwise penalise the weights of standardised features.
-            regParam=1 / (penalty * sum(sizes.values())),
-            standardization=False,
-            maxIter=MAX_ITERATIONS,
-            tol=TOLERANCE,
-        )
-        model = estimator.fit(train.select(vector, (F.array_position(labels, F.col("label")) - 1).alias("class_no")))
-        scored = model.transform(queries.select("*", vector)).withColumn(
-            "probabilities", vector_to_array(F.col("probability"))
-        )
-    winner = F.get(labels, F.expr("int(array_position(probabilities, array_max(probabilities))) - 1"))
-    return scored.select(*queries.columns, winner.alias("predicted"), "probabilities")
+    points = Points.of(train.select("id", "features", "label"))
+    labels = list(class_sizes(points.rows))
+    formulas = _fit(points, labels, penalty) if labels else []
+    scores = F.expr(f"CAST(array({', '.join(formulas)}) AS array<double>)")
+    scored = with_softmax(queries.withColumn("scores", scores), "scores")
+    return scored.select(*queries.columns, best_label(labels, "probabilities").alias("predicted"), "probabilities")
+
+
+def _fit(train: Points, labels: Sequence[int], penalty: float) -> list[str]:
+    """Each class's score as a SQL formula of ``features``."""
+    zeros = np.zeros((len(labels), train.dimensions + 1))
+    if zeros.size > MAX_WEIGHTS:
+        raise ValueError(f"more than {MAX_WEIGHTS} weights; use MLlib for wide models")
+    sample = train.sample(WARM_START_ROWS, seed=0)
+    loss = _LogLoss(labels, np.median(to_matrix(sample["features"]), axis=0), penalty)
+
+    def on_all_rows(solver: Solver) -> np.ndarray:
+        return train.total(partial(loss.statistics, solver), ["features", "label"])
+
+    start = minimise(zeros, TOLERANCE, partial(loss.statistics, rows=sample))
+    weights = minimise(start, TOLERANCE, on_all_rows)
+    return [linear_formula(row[:-1], row[-1] - row[:-1] @ loss.origin) for row in weights]

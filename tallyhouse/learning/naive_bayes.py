@@ -6,12 +6,13 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
 from tallyhouse.learning.distributions import Distribution
-from tallyhouse.learning.points import MAX_CLASSES
+from tallyhouse.learning.points import MAX_CLASSES, feature_values
+from tallyhouse.learning.scoring import best_label, label_list, with_softmax
 from tallyhouse.runtime import collect_bounded
 
 NEGLIGIBLE_PROBABILITY = 1e-100
@@ -37,19 +38,17 @@ class NaiveBayes:
         for feature_no, distribution in enumerate(distributions, start=1):
             features.setdefault(distribution, []).append(feature_no)
 
-        values = train.selectExpr("label", "posexplode(features)").selectExpr(
-            "label", "pos + 1 AS feature_no", "col AS value"
-        )
+        values = feature_values(train)
         fitted = {each: each.fit(values.where(F.col("feature_no").isin(numbers))) for each, numbers in features.items()}
         total = sum(row.size for row in classes)
         return cls({row.label: row.size / total for row in classes}, features, fitted)
 
     def parameter_table(self, distribution: Distribution) -> DataFrame:
         """One row per class and feature of a parametric distribution, with the class's prior."""
-        prior = F.map_from_arrays(
-            self._labels(), F.lit(list(self.priors.values())).cast("array<double>")
-        )[F.col("label")]
-        return self.fitted[distribution].withColumn("prior", prior).coalesce(1)
+        priors = F.create_map(
+            *(F.lit(item) for entry in self.priors.items() for item in entry)
+        ).cast("map<int, double>")
+        return self.fitted[distribution].withColumn("prior", priors[F.col("label")]).coalesce(1)
 
     def predict(self, queries: DataFrame) -> DataFrame:
         """Add ``log_joints``, one per class, and ``predicted``: the class with the greatest, the smallest on ties."""
@@ -59,30 +58,14 @@ class NaiveBayes:
             scored = distribution.score(scored, self.fitted[distribution], numbers, list(self.priors))
             summed = F.expr("zip_with(log_joints, log_likelihood, (so_far, more) -> so_far + more)")
             scored = scored.withColumn("log_joints", summed).drop("log_likelihood")
-        winner = F.expr("int(array_position(log_joints, array_max(log_joints))) - 1")
-        return scored.withColumn("predicted", F.get(self._labels(), winner))
+        return scored.withColumn("predicted", best_label(list(self.priors), "log_joints"))
 
     def probabilities(self, queries: DataFrame) -> DataFrame:
         """One row per query ``id`` and ``class_label``, with ``log_joint``, ``probability`` and ``predicted``."""
-        # Subtracting the greatest log joint first keeps the sum from underflowing far from all classes.
-        return (
-            self.predict(queries)
-            .select("id", "log_joints", "predicted", *named(peak="array_max(log_joints)"))
-            .select("*", *named(evidence="aggregate(log_joints, 0D, (total, each) -> total + exp(each - peak))"))
-            .select("*", F.posexplode_outer("log_joints").alias("class_no", "log_joint"))
-            .select(
-                "id",
-                self._labels()[F.col("class_no")].alias("class_label"),
-                "log_joint",
-                *named(
-                    share="exp(log_joint - peak) / evidence",
-                    probability=f"if(share < {NEGLIGIBLE_PROBABILITY}, 0, share)",
-                ),
-                "predicted",
-            )
-            .where("class_label IS NOT NULL")
-            .drop("share")
+        classes = F.posexplode(label_list(list(self.priors))).alias("class_no", "class_label")
+        entries = named(
+            log_joint="log_joints[class_no]",
+            probability=f"if(probabilities[class_no] < {NEGLIGIBLE_PROBABILITY}, 0, probabilities[class_no])",
         )
-
-    def _labels(self) -> Column:
-        return F.lit(list(self.priors)).cast("array<int>")
+        scored = with_softmax(self.predict(queries), "log_joints")
+        return scored.select("*", classes).select("id", "class_label", *entries, "predicted")

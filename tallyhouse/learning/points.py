@@ -85,6 +85,13 @@ def with_fingerprint(df: DataFrame, *more: str) -> DataFrame:
     return df.select("*", *named(**{name: f"xxhash64({half}, {content})" for half, name in enumerate(FINGERPRINT)}))
 
 
+def feature_values(points: DataFrame) -> DataFrame:
+    """The long form: one row per point and ``feature_no``, counted from 1."""
+    return points.selectExpr("label", "posexplode(features)").selectExpr(
+        "label", "pos + 1 AS feature_no", "col AS value"
+    )
+
+
 def class_sizes(train: DataFrame) -> dict[int, int]:
     """The number of rows of every label, in ascending order of the labels."""
     return dict(sorted(collect_bounded(train.groupBy("label").count(), MAX_CLASSES, "classes")))

@@ -1,13 +1,15 @@
 """Support vector classifiers that train on all rows in a few passes.
 
-Every pair of classes gets a separator, and they vote. The separators of all kernels, folds and pairs
-share each pass. MLlib has no kernels, and would read the data up to a hundred times for each of them.
+Every pair of classes gets a separator, trained in the primal (Chapelle 2007), and they vote. The
+separators of all kernels, folds and pairs share each pass. MLlib has no kernels, and would read the
+data up to a hundred times for each of them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -16,19 +18,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
-from tallyhouse.learning.hinge import Separator
 from tallyhouse.learning.kernels import KERNELS, FeatureMap
+from tallyhouse.learning.newton import MAX_STEPS, STEP_FRACTIONS, WARM_START_ROWS, Solver, minimise
 from tallyhouse.learning.points import Points, class_sizes
 from tallyhouse.learning.tuning import MAX_FOLDS, Scores, Search, score_settings
 from tallyhouse.learning.vectors import from_matrix, to_matrix
 from tallyhouse.runtime import collect_bounded
 
-WARM_START_ROWS = 8192
-MAX_PASSES = 60
+# The hinge is replaced by a parabola within this distance of its corner.
+SMOOTHING = 0.25
+TOLERANCE = 1e-3
 
 # Folds count from 1, so a model that leaves out this one is trained on all rows.
 NO_FOLD = 0
 
+Pair = tuple[int, int]
+
 
 @dataclass(frozen=True)
 class SvmModel:
@@ -37,16 +42,16 @@ class SvmModel:
     feature_map: FeatureMap
     held_out_fold: int
     labels: Sequence[int]
-    separators: Sequence[Separator]
+    separators: Mapping[Pair, Solver]
 
     def classify(self, points: np.ndarray) -> np.ndarray:
         """The label that wins most of its pairs, the smallest on ties."""
         design = self.feature_map(points)
         votes = {label: np.zeros(len(points)) for label in self.labels}
-        for separator in self.separators:
+        for (first, second), separator in self.separators.items():
             first_wins = design @ separator.weights >= 0
-            votes[separator.pair[0]] += first_wins
-            votes[separator.pair[1]] += ~first_wins
+            votes[first] += first_wins
+            votes[second] += ~first_wins
         return np.array(self.labels, np.int32)[np.argmax(list(votes.values()), axis=0)]
 
     def predict(self, queries: DataFrame) -> DataFrame:
@@ -106,43 +111,63 @@ def _fit(
     for kernel in kernels:
         feature_map = FeatureMap.fit(sample_points, kernel, gamma)
         design = feature_map(sample_points)
-        starts = [_warm_start(pair, design, sample["label"].to_numpy(), penalty) for pair in combinations(labels, 2)]
+        starts = {}
+        for pair in combinations(labels, 2):
+            on_sample = partial(_hinge_statistics, design, _signs(sample["label"].to_numpy(), pair), penalty)
+            starts[pair] = minimise(np.zeros(design.shape[1]), TOLERANCE, on_sample)
         for fold in folds:
-            separators = [Separator(start.pair, start.weights) for start in starts]
+            separators = {pair: Solver(start, TOLERANCE) for pair, start in starts.items()}
             models[kernel, fold] = SvmModel(feature_map, fold, labels, separators)
 
-    for _ in range(MAX_PASSES):
-        if all(separator.converged for model in models.values() for separator in model.separators):
+    for _ in range(MAX_STEPS):
+        unfinished = [
+            (model, pair)
+            for model in models.values()
+            for pair, separator in model.separators.items()
+            if not separator.converged
+        ]
+        if not unfinished:
             break
-        _newton_pass(train, models, penalty)
+        _advance_together(train, unfinished, penalty)
     return models
 
 
-def _warm_start(pair: tuple[int, int], design: np.ndarray, labels: np.ndarray, penalty: float) -> Separator:
-    """A sample's separator. The problem is convex, so starting from it saves passes and changes no result."""
-    separator = Separator(pair, np.zeros(design.shape[1]))
-    for _ in range(MAX_PASSES):
-        separator.advance(penalty * separator.statistics(design, labels))
-        if separator.converged:
-            break
-    return separator
-
-
-def _newton_pass(train: Points, models: Mapping[tuple[str, int], SvmModel], penalty: float) -> None:
-    """Advance all unfinished separators by one pass over the training rows."""
-    unfinished = [(model, each) for model in models.values() for each in model.separators if not each.converged]
+def _advance_together(train: Points, unfinished: Sequence[tuple[SvmModel, Pair]], penalty: float) -> None:
+    """Advance these separators by one step each, in a single pass over the training rows."""
     feature_maps = {model.feature_map.kernel: model.feature_map for model, _ in unfinished}
 
     def statistics(batch: pa.RecordBatch) -> np.ndarray:
         labels, folds = batch["label"].to_numpy(), batch["fold"].to_numpy()
         designs = {kernel: feature_map(to_matrix(batch["features"])) for kernel, feature_map in feature_maps.items()}
-        parts = [
-            separator.statistics(designs[model.feature_map.kernel], labels, folds != model.held_out_fold)
-            for model, separator in unfinished
-        ]
+        parts = []
+        for model, pair in unfinished:
+            signs = _signs(labels, pair) * (folds != model.held_out_fold)
+            parts.append(_hinge_statistics(designs[model.feature_map.kernel], signs, penalty, model.separators[pair]))
         return np.concatenate(parts)
 
-    totals = penalty * train.total(statistics, ["features", "label", "fold"])
-    ends = np.cumsum([separator.statistics_size for _, separator in unfinished])
-    for (_, separator), own in zip(unfinished, np.split(totals, ends[:-1])):
+    separators = [model.separators[pair] for model, pair in unfinished]
+    ends = np.cumsum([separator.statistics_size for separator in separators])
+    totals = train.total(statistics, ["features", "label", "fold"])
+    for separator, own in zip(separators, np.split(totals, ends[:-1])):
         separator.advance(own)
+
+
+def _signs(labels: np.ndarray, pair: Pair) -> np.ndarray:
+    """1 for the pair's first label, -1 for its second, and 0 for rows that take no part."""
+    return (labels == pair[0]).astype(float) - (labels == pair[1])
+
+
+def _hinge_statistics(design: np.ndarray, signs: np.ndarray, penalty: float, solver: Solver) -> np.ndarray:
+    """What ``solver`` needs to know about the smoothed hinge loss of these rows."""
+    margins = signs * (design @ np.column_stack([solver.weights, solver.weights + solver.step])).T
+    costly = (signs != 0) & (margins.min(axis=0) < 1 + SMOOTHING)
+    design, signs = design[costly], signs[costly]
+    before, after = margins[:, costly]
+
+    shortfalls = 1 + SMOOTHING - before - STEP_FRACTIONS[:, None] * (after - before)
+    slopes = np.clip(shortfalls / (2 * SMOOTHING), 0, 1)
+    losses = (slopes * (shortfalls - SMOOTHING * slopes)).sum(axis=1)
+    gradient = -(slopes[0] * signs) @ design
+    on_parabola = design[(slopes[0] > 0) & (slopes[0] < 1)]
+    curvature = on_parabola.T @ on_parabola / (2 * SMOOTHING)
+    return penalty * np.concatenate([losses, gradient, curvature.ravel()])

@@ -8,6 +8,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.text import has_affixes
 from tallyhouse.functions.times import midnight, moment
 
 
@@ -31,10 +32,10 @@ def stale_sessions(sessions: DataFrame, as_of: datetime, rules: SessionRules = S
         F.col("usename").isin(*rules.idle_users)
         & (F.col("datname") == rules.idle_database)
         & (F.col("state") == "idle")
-        & F.lower("application_name").startswith(rules.idle_client_prefix.lower())
+        & has_affixes("application_name", rules.idle_client_prefix)
         & (started < midnight(as_of.date(), days_later=1 - rules.idle_days))
     )
-    long_insert = F.lower("query").startswith(rules.insert_prefix.lower()) & (
+    long_insert = has_affixes("query", rules.insert_prefix) & (
         (started <= moment(as_of - rules.insert_limit)) | F.hour(started).between(*rules.night_hours)
     )
     reasons = F.explode(F.array(F.when(idle, "idle"), F.when(long_insert, "long insert")))

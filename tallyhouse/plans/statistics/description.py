@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.numbers import finite
+from tallyhouse.learning.points import feature_values
 from tallyhouse.operators import charts, normality, quantiles
 from tallyhouse.operators.cleaning import measure_values
 from tallyhouse.sources.tables import read_table
@@ -82,17 +83,17 @@ def cumulative_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_density_histograms(spark: SparkSession, data_dir: str, bins: int = 7) -> DataFrame:
     """A density histogram of every feature within every class of specimens."""
-    values = specimens.feature_values(specimens.labelled(read_table(spark, data_dir, "specimens")))
+    values = feature_values(specimens.labelled(read_table(spark, data_dir, "specimens")))
     return charts.histogram(values, bins, ["label", "feature_no"])
 
 
 def class_density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """A kernel density beside the fitted normal density for every class and feature."""
-    values = specimens.feature_values(specimens.labelled(read_table(spark, data_dir, "specimens")))
+    values = feature_values(specimens.labelled(read_table(spark, data_dir, "specimens")))
     return charts.density_against_normal(values, ["label", "feature_no"])
 
 
 def violin_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature's density curve, extremes and median."""
-    values = specimens.feature_values(specimens.complete(read_table(spark, data_dir, "specimens")))
+    values = feature_values(specimens.complete(read_table(spark, data_dir, "specimens")))
     return charts.violins(values, ["feature_no"])

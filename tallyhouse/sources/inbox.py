@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
+from tallyhouse.functions.text import has_affixes
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import latest_per_key
 from tallyhouse.runtime import task_count
@@ -59,8 +60,7 @@ def decoding_tasks(files: DataFrame) -> int:
 
 def matching_files(files: DataFrame, prefix: str, suffix: str) -> DataFrame:
     """Files whose name starts and ends as given, ignoring case."""
-    name = F.lower("file_name")
-    return files.where(name.startswith(prefix.lower()) & name.endswith(suffix.lower()))
+    return files.where(has_affixes("file_name", prefix, suffix))
 
 
 def newest_names(files: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
+from tallyhouse.functions.times import parse_date
 from tallyhouse.operators.cleaning import (
     deduplicate,
     duplicate_report,
@@ -74,7 +75,7 @@ def cumulative_cases(reports: DataFrame) -> DataFrame:
     Of several reports for one day the highest figures count, so a repeated report adds nothing.
     Reports without a real date are left out.
     """
-    report_date = F.try_make_timestamp_ntz(*(F.col(part).try_cast("int") for part in DAY), *[F.lit(0)] * 3).cast("date")
+    report_date = parse_date(F.concat_ws(".", *reversed(DAY)))
     days = (
         reports.fillna(UNKNOWN, ["territory"])
         .withColumn("report_date", report_date)

@@ -27,13 +27,6 @@ def distinct_points(specimens: DataFrame) -> DataFrame:
     return firsts.select("id", "features", "label")
 
 
-def feature_values(points: DataFrame) -> DataFrame:
-    """The long form: one row per specimen and ``feature_no``, counted from 1."""
-    return points.selectExpr("label", "posexplode(features)").selectExpr(
-        "label", "pos + 1 AS feature_no", "col AS value"
-    )
-
-
 def usability_report(specimens: DataFrame) -> DataFrame:
     """Per class: how many rows there are, how many are unusable, and how many are complete."""
     return specimens.groupBy("label").agg(

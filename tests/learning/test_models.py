@@ -53,6 +53,22 @@ def test_linear_models_accept_any_labels(spark, classify, labels):
     assert_rows(classify(rows, rows).select("id", "predicted"), rows.select("id", "label"))
 
 
+def test_logistic_regression_reaches_its_minimum_despite_extreme_rows(spark):
+    chance = np.random.default_rng(12)
+    labels = chance.integers(3, size=10_000)
+    features = 20 + chance.normal(size=(10_000, 3)) + np.eye(3)[labels]
+    features[:4] *= 1000
+    train = Specimens.of(features, labels).frame(spark)
+    probabilities = np.stack(logistic_regression(train, train).orderBy("id").toPandas()["probabilities"])
+
+    # At the minimum, each class's weights are the sum of its residuals times the features.
+    residuals = np.eye(3)[labels] - probabilities
+    log_odds = np.log(probabilities[4:]) - np.log(probabilities[4:]).mean(axis=1, keepdims=True)
+    weights = np.linalg.lstsq(np.column_stack([features[4:], np.ones(9996)]), log_odds)[0][:3]
+    np.testing.assert_allclose(residuals.sum(axis=0), 0, atol=0.05)
+    assert np.abs((features.T @ residuals - weights) / np.abs(features).sum(axis=0)[:, None]).max() < 1e-4
+
+
 def test_a_radial_kernel_separates_a_disc_from_a_ring(spark):
     chance = np.random.default_rng(10)
     labels = chance.integers(2, size=600)

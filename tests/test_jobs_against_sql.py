@@ -1,17 +1,27 @@
-"""Every job whose result SQL can state returns exactly that result."""
+"""Every job whose result SQL can state returns exactly that result, on ordinary and on spoiled tables."""
 
 import pytest
 
 from tallyhouse.plans import equivalent_sql
 from tallyhouse.plans.catalog import all_jobs
 from tests.support.comparing import assert_rows, run_sql
+from tests.support.odd_tables import write_odd_tables
 
 SQL = equivalent_sql()
 
 
+@pytest.fixture(scope="module")
+def odd_dir(data_root, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_tables(data_root / "sf0.001", folder)
+    return str(folder)
+
+
+@pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
 @pytest.mark.parametrize("name", SQL)
-def test_job_matches_its_sql(spark, data_dir, name):
-    columns, expected = run_sql(data_dir, SQL[name])
-    result = all_jobs()[name](spark, data_dir)
+def test_job_matches_its_sql(spark, request, name, tables):
+    folder = request.getfixturevalue(tables)
+    columns, expected = run_sql(folder, SQL[name])
+    result = all_jobs()[name](spark, folder)
     assert result.columns == columns
     assert_rows(result, expected)
