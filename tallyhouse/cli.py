@@ -31,10 +31,13 @@ def _add_job(commands: argparse._SubParsersAction, name: str, job: Callable) ->
         "--save", metavar="PATH", help="write the result to this new Parquet folder instead of showing it"
     )
     for setting in inspect.signature(job).parameters.values():
-        if type(setting.default) in _READERS:
-            default = datetime.now().replace(microsecond=0) if setting.name == "as_of" else setting.default
+        default = datetime.now().replace(microsecond=0) if setting.name == "as_of" else setting.default
+        is_list = isinstance(default, tuple)
+        if reader := _READERS.get(type(default[0] if is_list else default)):
             flag = "--" + setting.name.replace("_", "-")
-            command.add_argument(flag, type=_READERS[type(default)], default=default, help="default: %(default)s")
+            command.add_argument(
+                flag, type=reader, nargs="+" if is_list else None, default=default, help="default: %(default)s"
+            )
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

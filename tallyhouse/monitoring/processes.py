@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import midnight, moment
 from tallyhouse.operators.ordering import with_successor
+from tallyhouse.runtime import materialize
 
 SLOW_AFTER = timedelta(hours=1)
 LOOK_BACK_DAYS = 30
@@ -56,10 +57,7 @@ def process_anomalies(
     if open_starts_are_running:
         problem = F.when(F.isnotnull("next_id"), problem).when(overdue, "still running")
     # A successor may have any date but never a smaller id, so the log's older part need not be sorted.
-    return (
-        judged_starts(log.where(F.col("id") >= first_id), slow_after)
-        .where(recent)
-        .select(*log.columns, problem.alias("problem"))
-        .where("problem IS NOT NULL")
-        .orderBy(F.desc("created_at"), F.desc("id"))
-    )
+    judged = judged_starts(log.where(F.col("id") >= first_id), slow_after).where(recent)
+    anomalies = judged.select(*log.columns, problem.alias("problem")).where("problem IS NOT NULL")
+    # Sorting samples its input first, which would run the pairing a second time.
+    return materialize(anomalies).orderBy(F.desc("created_at"), F.desc("id"))

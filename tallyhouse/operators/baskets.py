@@ -62,7 +62,11 @@ def _ratio_at_least(numerator: Sequence[str], denominator: Sequence[str], thresh
 
 
 def association_rules(
-    itemsets: DataFrame, min_confidence: float = 0.2, strong_confidence: float = 0.3, strong_lift: float = 1.0001
+    itemsets: DataFrame,
+    min_confidence: float = 0.2,
+    min_lift: float = 0.0,
+    strong_confidence: float = 0.3,
+    strong_lift: float = 1.0001,
 ) -> DataFrame:
     """Rules from :func:`frequent_itemsets`, with any number of items on both sides.
 
@@ -88,7 +92,8 @@ def association_rules(
 
     confidence = ["n_baskets"], ["n_antecedent"]
     lift = ["n_baskets", "all_baskets"], ["n_antecedent", "n_consequent"]
-    return splits.where(_ratio_at_least(*confidence, min_confidence)).select(
+    rules = splits.where(_ratio_at_least(*confidence, min_confidence)).where(_ratio_at_least(*lift, min_lift))
+    return rules.select(
         "antecedent",
         "consequent",
         "n_baskets",

@@ -20,6 +20,8 @@ KERNEL_REACH = 39
 POOLS_PER_BANDWIDTH = 32
 KERNEL_TERMS_PER_TASK = 500_000_000
 
+_SCOTTS_RULE = "std * pow(n, -0.2)"
+
 
 def histogram(values: DataFrame, bins: int, by: Sequence[str] = ()) -> DataFrame:
     """Counts and densities in equal bins over each group's own range, empty bins included.
@@ -101,12 +103,20 @@ def kernel_density(
     return joined.select("*", *named(x=x, density=density)).drop("step", "height")
 
 
+def density_curves(
+    values: DataFrame, by: Sequence[str] = (), points: int = 100, bandwidth: float | None = None
+) -> DataFrame:
+    """Each group's exact density curve over its own range, by Scott's rule unless a ``bandwidth`` is given."""
+    curves = _shapes(values, by).withColumn("bandwidth", F.lit(bandwidth) if bandwidth else F.expr(_SCOTTS_RULE))
+    return kernel_density(values, curves, points, by).select(*by, "point_no", "x", "density", "bandwidth")
+
+
 def violins(values: DataFrame, by: Sequence[str] = (), points: int = 100) -> DataFrame:
     """Each group's exact density curve by Scott's rule, with its extremes and median. Constant groups have none."""
     curves = (
         describe(values, by)
         .where("min_value < max_value")
-        .select(*by, "n", *named(bandwidth="std * pow(n, -0.2)"), "min_value", "median", "max_value")
+        .select(*by, "n", *named(bandwidth=_SCOTTS_RULE), "min_value", "median", "max_value")
     )
     return kernel_density(values, curves, points, by).select(
         *by, "point_no", "x", "density", "bandwidth", "min_value", "median", "max_value"
@@ -115,21 +125,25 @@ def violins(values: DataFrame, by: Sequence[str] = (), points: int = 100) -> Dat
 
 def density_against_normal(values: DataFrame, by: Sequence[str] = (), points: int = 1000) -> DataFrame:
     """Each group's kernel density, with a fifth of its range as bandwidth, beside its fitted normal density."""
-    curves = values.groupBy(*by).agg(
-        *named(
-            n="count(*)",
-            min_value="min(value)",
-            max_value="max(value)",
-            bandwidth="(max(value) - min(value)) / 5",
-            mean="avg(value)",
-            std="stddev_pop(value)",
-        )
-    )
-    log_density = f"-0.5D * pow((x - mean) / std, 2) - ln(std * {ROOT_TWO_PI!r}D)"
-    return kernel_density(values, curves.where("min_value < max_value"), points, by, pooled=True).select(
+    curves = _shapes(values, by).withColumn("bandwidth", F.expr("(max_value - min_value) / 5"))
+    log_density = f"-0.5D * pow((x - mean) / population_std, 2) - ln(population_std * {ROOT_TWO_PI!r}D)"
+    return kernel_density(values, curves, points, by, pooled=True).select(
         *by,
         "point_no",
         "x",
         "bandwidth",
         *named(normal_pdf=f"exp({log_density})", normal_logpdf=log_density, kernel_pdf="density"),
     )
+
+
+def _shapes(values: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The size, extremes and moments of each group that is not constant."""
+    shapes = named(
+        n="count(*)",
+        min_value="min(value)",
+        max_value="max(value)",
+        mean="avg(value)",
+        std="stddev_samp(value)",
+        population_std="stddev_pop(value)",
+    )
+    return values.groupBy(*by).agg(*shapes).where("min_value < max_value")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named, quoted
 from tallyhouse.operators.joins import lookup
-from tallyhouse.runtime import materialize
+from tallyhouse.runtime import materialize, planned_tasks
 
 SHIFT_BLOCK_ROWS = 8192
 
@@ -36,28 +36,12 @@ def first_rows(df: DataFrame, n: int, order_by: OrderBy, number: str = "row_no")
     return ordered.select(F.posexplode("entries")).selectExpr(f"pos + 1 AS {quoted(number)}", "col.content.*")
 
 
-def _sorted_ranges(df: DataFrame, order_by: OrderBy, by: Sequence[str]) -> DataFrame:
-    """Sort rows into ranges and fix the result, adding ``_range`` and a rising ``_position``.
-
-    The input partition breaks ties, which lets even a long run of equal rows span ranges.
-    """
-    keys = [*by, *order_by, "_origin"]
-    ranges = df.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*keys).sortWithinPartitions(*keys)
-    places = named(_range="spark_partition_id()", _position="monotonically_increasing_id()")
-    return materialize(ranges.select("*", *places).drop("_origin"))
-
-
-def _across_ranges(by: Sequence[str]) -> WindowSpec:
-    """A window over a group's summary rows, of which there is at most one per range."""
-    # Without any key Spark would warn that all data moves to one task, although only these few rows do.
-    return Window.partitionBy(*by or [F.col("_range") >= 0])
-
-
 def with_row_numbers(df: DataFrame, order_by: OrderBy, by: Sequence[str] = (), number: str = "row_no") -> DataFrame:
     """Number each group's rows from 1, and add the group's size as ``n_rows``."""
-    ranges = _sorted_ranges(df, order_by, by)
-    group = _across_ranges(by)
+    in_order = _cut_into_ranges(df, order_by, by).sortWithinPartitions(*by, *order_by)
+    ranges = materialize(in_order.withColumn("_position", F.monotonically_increasing_id()))
     spans = ranges.groupBy(*by, "_range").agg(*named(_size="count(*)", _last="max(_position)"))
+    group = _across_ranges(by)
     offsets = spans.select(
         *by,
         "_range",
@@ -75,39 +59,35 @@ def with_running_totals(
 
     Null amounts count as 0.
     """
-    ranges = _sorted_ranges(df, order_by, by)
+    ranges = materialize(_cut_into_ranges(df, order_by, by))
     sums = {name: F.expr(f"sum(coalesce({formula}, 0))") for name, formula in amounts.items()}
+    spans = ranges.groupBy(*by, "_range").agg(*(total.alias(f"_{name}") for name, total in sums.items()))
     group = _across_ranges(by)
     earlier_ranges = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    inside_range = Window.partitionBy(*by, "_range").orderBy("_position").rowsBetween(Window.unboundedPreceding, 0)
-
-    spans = ranges.groupBy(*by, "_range").agg(*(total.alias(f"_{name}") for name, total in sums.items()))
     offsets = spans.select(
         *by,
         "_range",
         *(F.sum(f"_{name}").over(earlier_ranges).alias(f"_before_{name}") for name in sums),
         *(F.sum(f"_{name}").over(group).alias(f"total_{name}") for name in sums),
     )
+
+    so_far = _inside_range(order_by, by).rowsBetween(Window.unboundedPreceding, 0)
     running = {
-        f"running_{name}": total.over(inside_range) + F.expr(f"coalesce(_before_{name}, 0)")
-        for name, total in sums.items()
+        f"running_{name}": total.over(so_far) + F.expr(f"coalesce(_before_{name}, 0)") for name, total in sums.items()
     }
-    totalled = lookup(ranges, offsets, [*by, "_range"], "inner").withColumns(running)
-    return totalled.drop("_range", "_position", *(f"_before_{name}" for name in sums))
+    totalled = _one_task_each(lookup(ranges, offsets, [*by, "_range"], "inner"), ranges).withColumns(running)
+    return totalled.drop("_range", *(f"_before_{name}" for name in sums))
 
 
 def with_successor(df: DataFrame, columns: Sequence[str], order_by: OrderBy, by: Sequence[str] = ()) -> DataFrame:
-    """Add ``successor``, a struct of the next row's ``columns``; null on a group's last row."""
-    ranges = _sorted_ranges(df, order_by, by)
+    """Add ``successor``, a struct of ``columns`` from the next row in ascending order; null on a group's last."""
+    ranges = materialize(_cut_into_ranges(df, order_by, by))
     content = F.struct(*columns)
-    heads = ranges.groupBy(*by, "_range").agg(F.min_by(content, "_position").alias("_head"))
+    heads = ranges.groupBy(*by, "_range").agg(F.min_by(content, F.struct(*order_by)).alias("_head"))
     next_heads = heads.withColumn("_head", F.lead("_head").over(_across_ranges(by).orderBy("_range")))
-    next_inside = F.lead(content).over(Window.partitionBy(*by, "_range").orderBy("_position"))
-    return (
-        lookup(ranges.withColumn("successor", next_inside), next_heads.where("_head IS NOT NULL"), [*by, "_range"])
-        .withColumn("successor", F.coalesce("successor", "_head"))
-        .drop("_range", "_position", "_head")
-    )
+    joined = lookup(ranges, next_heads.where("_head IS NOT NULL"), [*by, "_range"])
+    successor = F.coalesce(F.lead(content).over(_inside_range(order_by, by)), "_head")
+    return _one_task_each(joined, ranges).withColumn("successor", successor).drop("_range", "_head")
 
 
 def with_value_ahead(df: DataFrame, steps: int, by: Sequence[str] = ()) -> DataFrame:
@@ -127,3 +107,28 @@ def with_value_ahead(df: DataFrame, steps: int, by: Sequence[str] = ()) -> DataF
         .where(f"_block = {own_block}")
         .drop("_block")
     )
+
+
+def _cut_into_ranges(df: DataFrame, order_by: OrderBy, by: Sequence[str]) -> DataFrame:
+    """Add the number of each row's ``_range``. Borders come from a sample, so materialize the result.
+
+    The input partition breaks ties, which lets even a long run of equal rows span ranges.
+    """
+    tagged = df.withColumn("_origin", F.spark_partition_id())
+    ranges = tagged.repartitionByRange(planned_tasks(df), *by, *order_by, "_origin")
+    return ranges.drop("_origin").withColumn("_range", F.spark_partition_id())
+
+
+def _one_task_each(rows: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Give every range its own task. Left to a window's hashing, several would share one."""
+    return rows.repartitionById(max(ranges.rdd.getNumPartitions(), 1), "_range")
+
+
+def _inside_range(order_by: OrderBy, by: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*by, "_range").orderBy(*order_by)
+
+
+def _across_ranges(by: Sequence[str]) -> WindowSpec:
+    """A window over a group's summary rows, of which there is at most one per range."""
+    # Without any key Spark would warn that all data moves to one task, although only these few rows do.
+    return Window.partitionBy(*by or [F.col("_range") >= 0])

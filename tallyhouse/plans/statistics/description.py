@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.numbers import finite
 from tallyhouse.learning.points import feature_values
 from tallyhouse.operators import charts, normality, quantiles
-from tallyhouse.operators.cleaning import measure_values
+from tallyhouse.operators.cleaning import measure_values, numeric_columns
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.studies import epidemic, insurance, specimens
@@ -42,6 +42,13 @@ def numeric_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     return insurance.numeric_histograms(read_table(spark, data_dir, "insured_people"))
 
 
+def measure_density_curves(spark: SparkSession, data_dir: str, points: int = 100) -> DataFrame:
+    """A smooth density curve to lay over the histogram of every numeric column of the insured."""
+    people = read_table(spark, data_dir, "insured_people")
+    values = measure_values(people, numeric_columns(people, exclude=[insurance.ID]))
+    return charts.density_curves(values, ["measure"], points)
+
+
 def stacked_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean charges per region, stacked by sex, with error bars."""
     people = read_table(spark, data_dir, "insured_people")

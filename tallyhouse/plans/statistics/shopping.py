@@ -24,8 +24,8 @@ def frequent_itemsets(spark: SparkSession, data_dir: str, min_support: float = 0
 
 
 def association_rules(
-    spark: SparkSession, data_dir: str, min_support: float = 0.04, min_confidence: float = 0.2
+    spark: SparkSession, data_dir: str, min_support: float = 0.04, min_confidence: float = 0.2, min_lift: float = 0.0
 ) -> DataFrame:
     """Rules of the form "who buys these also buys those", with support, confidence and lift."""
     itemsets = baskets.frequent_itemsets(_read_baskets(spark, data_dir), min_support)
-    return baskets.association_rules(itemsets, min_confidence)
+    return baskets.association_rules(itemsets, min_confidence, min_lift)

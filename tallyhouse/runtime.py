@@ -21,6 +21,8 @@ Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
+MIN_BYTES_PER_TASK = 64 * 1024
+MAX_BYTES_PER_TASK = 16 * 1024 * 1024
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -90,6 +92,19 @@ def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
     return cores * max(math.ceil(rows / rows_per_task / cores), 1)
 
 
+def planned_tasks(df: DataFrame) -> int:
+    """How many tasks should share ``df``, going by Spark's estimate of its size. No job is run.
+
+    Adaptive execution sizes tasks by compressed shuffle bytes, which packs far too much into one where
+    rows are repetitive or costly to process. Estimates can be far too high, so the session's number of
+    shuffle partitions is the limit.
+    """
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    cores = core_count(df.sparkSession)
+    limit = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), cores)
+    return min(max(size // MAX_BYTES_PER_TASK, cores), size // MIN_BYTES_PER_TASK + 1, limit)
+
+
 def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
     """Fetch a parameter-sized result, refusing one that turns out to be table-sized."""
     rows = df.limit(limit + 1).collect()

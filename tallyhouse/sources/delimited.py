@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
 from tallyhouse.functions.numbers import DECIMAL_PATTERN, parse_integer
-from tallyhouse.sources.inbox import FILE_KEY, decoding_tasks
+from tallyhouse.runtime import planned_tasks
+from tallyhouse.sources.inbox import FILE_KEY
 
 RECORDS_PER_CHUNK = 1000
 
@@ -97,7 +98,7 @@ def read_records(files: DataFrame, dialect: Dialect) -> DataFrame:
         .withColumn("_first", F.expr(f"explode(sequence(0, size(_records), {RECORDS_PER_CHUNK}))"))
         .withColumn("_records", F.expr(f"slice(_records, _first + 1, {RECORDS_PER_CHUNK})"))
         .drop("file_bytes")
-        .repartition(decoding_tasks(files), *FILE_KEY, "_first")
+        .repartition(planned_tasks(files), *FILE_KEY, "_first")
         .select("*", F.posexplode("_records").alias("record_no", "record"))
         .withColumn("record_no", F.expr("_first + record_no"))
         .drop("_first", "_records")

@@ -14,12 +14,10 @@ from tallyhouse.functions.columns import named
 from tallyhouse.functions.text import has_affixes
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import latest_per_key
-from tallyhouse.runtime import task_count
 from tallyhouse.sources.tables import read_table
 
 FILE_KEY = ("folder", "file_name")
 FILE_AGE = ("modified_at", "file_id")
-FILES_PER_TASK = 1000
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -49,15 +47,6 @@ def scan_directory(spark: SparkSession, path: str, streaming: bool = False) -> D
     )
 
 
-def decoding_tasks(files: DataFrame) -> int:
-    """How many tasks should decode these files.
-
-    Decoding costs far more than moving the bytes, and one inbox often sits in a few blocks of its
-    table, so the readers spread their work instead of keeping the scan's partitions.
-    """
-    return task_count(files.sparkSession, files.count(), FILES_PER_TASK)
-
-
 def matching_files(files: DataFrame, prefix: str, suffix: str) -> DataFrame:
     """Files whose name starts and ends as given, ignoring case."""
     return files.where(has_affixes("file_name", prefix, suffix))

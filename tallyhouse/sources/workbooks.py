@@ -22,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.columns import quoted
-from tallyhouse.sources.inbox import FILE_KEY, decoding_tasks
+from tallyhouse.runtime import planned_tasks
+from tallyhouse.sources.inbox import FILE_KEY
 
 Sheet = Literal["first", "active"]
 
@@ -180,5 +181,5 @@ def read_workbooks(
         while chunk := list(islice(rows, ROWS_PER_BATCH)):
             yield pa.record_batch([pa.array(column, pa.string()) for column in zip(*chunk)], names=names)
 
-    spread = files.select(*FILE_KEY, "file_bytes").repartition(decoding_tasks(files), *FILE_KEY)
+    spread = files.select(*FILE_KEY, "file_bytes").repartition(planned_tasks(files), *FILE_KEY)
     return spread.mapInArrow(decode, ", ".join(f"{quoted(name)} string" for name in names))

@@ -5,13 +5,13 @@ from pathlib import Path
 
 import pytest
 
-from tallyhouse.runtime import build_session
+from tallyhouse import runtime
 from tallyhouse.sources.warehouse import Warehouse
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
+    session = runtime.build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
@@ -42,8 +42,10 @@ def warehouse(spark, tmp_path):
 
 
 @pytest.fixture
-def many_partitions(spark):
-    """Keep small shuffles spread over several partitions, as large ones are."""
+def many_partitions(spark, monkeypatch):
+    """Keep small tables spread over several partitions, as large ones are."""
+    monkeypatch.setattr(runtime, "MIN_BYTES_PER_TASK", 1)
+    monkeypatch.setattr(runtime, "MAX_BYTES_PER_TASK", 1)
     setting = "spark.sql.adaptive.coalescePartitions.enabled"
     spark.conf.set(setting, "false")
     yield

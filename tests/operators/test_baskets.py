@@ -17,5 +17,6 @@ def test_equality_passes_every_threshold(spark):
 
     rules = baskets.association_rules(itemsets, min_confidence=0.2)
     assert rules.count() == 12
+    assert baskets.association_rules(itemsets, min_lift=3).count() == 6
     from_a = rules.where("antecedent = array('a')").select("consequent", "confidence", "lift", "strong")
     assert_rows(from_a, [(list(items), 0.2, 0.2 / 0.07, False) for items in ("b", "c", "bc")])

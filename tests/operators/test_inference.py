@@ -79,6 +79,13 @@ def test_two_way_table_of_unbalanced_designs(spark, cells):
     assert_rows(variance.two_way_table(moments, "a", "b"), [(term, *row) for term, row in expected], 1e-8)
 
 
+def test_a_fair_die_is_not_rejected(spark):
+    # How often each face came up in 600 throws.
+    throws = local_frame(spark, "face int, n int", list(enumerate([97, 98, 109, 95, 97, 104], start=1)))
+    tested = contingency.goodness_of_fit(throws, "face", range(1, 7), weight="n")
+    assert_rows(tested, [(600, 1.44, 5, 0.919888, False)], 1e-6)
+
+
 def test_goodness_of_fit_with_other_shares_and_an_absent_level(spark):
     counts = local_frame(spark, "level string, n int", [("a", 70), ("b", 30), ("ignored", 5)])
     tested = contingency.goodness_of_fit(counts, "level", {"a": 0.6, "b": 0.3, "c": 0.1}, weight="n")

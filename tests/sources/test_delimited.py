@@ -4,6 +4,7 @@ import csv
 import io
 from itertools import product
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.delimited import Dialect, has_open_quote, infer_schema, read_by_header, read_fields
@@ -34,6 +35,7 @@ def test_a_very_long_quoted_field_is_read_whole(spark):
     assert fields_of(spark, f'1,"{quoted}",2\n3') == [["1", note, "2"], ["3"]]
 
 
+@pytest.mark.usefixtures("many_partitions")
 def test_one_large_file_is_shared_between_tasks_and_keeps_its_order(spark):
     records = read_by_header(landed(spark, ("a", "f", "\n".join(["x", *map(str, range(1, 20_000))]))), ["x"])
     assert records.where("int(x) = record_no").count() == records.count() == 19_999

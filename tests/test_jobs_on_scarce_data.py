@@ -1,5 +1,6 @@
-"""Every job finishes on tables that have no rows, or only one."""
+"""Every job finishes on tables that have no rows, or only one, and returns its documented columns."""
 
+import re
 from functools import partial
 from pathlib import Path
 
@@ -28,18 +29,21 @@ ROWS_WITHOUT_DATA = {
 }
 
 
+def documented_columns():
+    text = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    return dict(re.findall(r"^### `(\w+)`.*?^- Returns: `(.*?)`", text, re.MULTILINE | re.DOTALL))
+
+
 @pytest.mark.parametrize("rows", [0, 1])
 def test_every_job_finishes(spark, data_root, tmp_path, rows):
     for path in Path(data_root, "sf0.001").glob("*.parquet"):
         pq.write_table(pq.read_table(path).slice(0, rows), tmp_path / path.name)
 
     def outcome(job):
-        try:
-            return len(job(spark, str(tmp_path)).collect())
-        except Exception as error:
-            return str(error)[:300]
+        result = job(spark, str(tmp_path))
+        return ", ".join(map(" ".join, result.dtypes)), len(result.collect())
 
     outcomes = run_concurrently(spark, {name: partial(outcome, job) for name, job in all_jobs().items()})
-    assert {name: error for name, error in outcomes.items() if isinstance(error, str)} == {}
+    assert {name: columns for name, (columns, _) in outcomes.items()} == documented_columns()
     if rows == 0:
-        assert {name: count for name, count in outcomes.items() if count} == ROWS_WITHOUT_DATA
+        assert {name: count for name, (_, count) in outcomes.items() if count} == ROWS_WITHOUT_DATA
