@@ -63,11 +63,12 @@ class WeightedSample:
                 priority=f"importance / ((shiftrightunsigned(xxhash64(id, {seed:d}), 11) + 1) / pow(2, 53))",
             ),
         )
-        drawn = ranked.orderBy(F.desc("priority")).limit(size + 1).toArrow()
+        # At least twice the sample's size is expected to pass, so the sort sees few rows and misses none.
+        likely = ranked.where(F.col("priority") >= points.count / (2 * size))
+        drawn = likely.orderBy(F.desc("priority")).limit(size + 1).toArrow()
         threshold = drawn["priority"][size].as_py() if len(drawn) > size else 0.0
-        return cls(
-            to_matrix(drawn["features"])[:size], np.maximum(threshold / drawn["importance"].to_numpy()[:size], 1)
-        )
+        kept = drawn.slice(0, size)
+        return cls(to_matrix(kept["features"]), np.maximum(threshold / kept["importance"].to_numpy(), 1))
 
     def centres(self, k: int, chance: np.random.Generator, iterations: int = SAMPLE_ITERATIONS) -> np.ndarray:
         """Up to ``k`` centres, none of them empty: k-means++ seeds, improved by Lloyd's iterations."""
@@ -123,7 +124,7 @@ def _cluster_sums(features: np.ndarray, centres: np.ndarray) -> np.ndarray:
 def fit_kmeans(
     points: Points, ks: Sequence[int], seed: int, max_shift: float = 0.005, min_gain: float = 0.0
 ) -> dict[int, Clustering]:
-    """Cluster at least one point for each ``k``, leaving no cluster empty.
+    """A clustering without empty clusters for each ``k``. There must be at least one point.
 
     A ``k`` is finished once no centre coordinate is more than ``max_shift`` from its cluster's mean,
     or once moving the centres would lower the inertia by no more than the share ``min_gain``.

@@ -39,23 +39,18 @@ def confusion_matrix(
 
 def classification_report(predictions: DataFrame, label: str = "label", predicted: str = "predicted") -> DataFrame:
     """Precision, recall, F1 and support per class, their plain and weighted averages, and the accuracy."""
-    correct = "if(label = predicted, n_rows, 0)"
-    classes = materialize(
-        _occupied_cells(predictions, label, predicted)
-        .selectExpr(
-            f"stack(2, label, n_rows, 0L, {correct}, predicted, 0L, n_rows, 0L) AS (class, actual, claimed, correct)"
-        )
-        .groupBy(*named(entry="string(class)"))
-        .agg(
-            *named(
-                precision_score="coalesce(try_divide(sum(correct), sum(claimed)), 0)",
-                recall_score="coalesce(try_divide(sum(correct), sum(actual)), 0)",
-                f1_score="2 * sum(correct) / sum(actual + claimed)",
-                support="sum(actual)",
-                correct="sum(correct)",
-            )
-        )
+    # A cell counts once for its true class and once for its predicted one.
+    both_classes = """stack(2, label, n_rows, 0L, if(label = predicted, n_rows, 0),
+        predicted, 0L, n_rows, 0L) AS (class, actual, claimed, correct)"""
+    scores = named(
+        precision_score="coalesce(try_divide(sum(correct), sum(claimed)), 0)",
+        recall_score="coalesce(try_divide(sum(correct), sum(actual)), 0)",
+        f1_score="2 * sum(correct) / sum(actual + claimed)",
+        support="sum(actual)",
+        correct="sum(correct)",
     )
+    counts = _occupied_cells(predictions, label, predicted).selectExpr(both_classes)
+    classes = materialize(counts.groupBy(*named(entry="string(class)")).agg(*scores))
     report = classes.drop("correct")
     for entry, weight in (("macro avg", "1"), ("weighted avg", "support")):
         averages = {score: f"sum({weight} * {score}) / sum({weight})" for score in _SCORES}

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.ordering import with_row_numbers
@@ -13,37 +13,47 @@ from tallyhouse.operators.sampling import shuffle_key
 
 DIGITS_PER_PASS = 3
 
+_KEY_LENGTH = 32
+_AFTER_ALL_KEYS = "g"
 
-def train_test_split(df: DataFrame, train_share: float, seed: int, id_column: str = "id") -> DataFrame:
-    """Add ``subset``: 'train' for the first ``floor(train_share * n)`` rows in shuffled order, else 'test'.
 
-    No row is moved or sorted. The shuffle keys are hexadecimal text, so the key that separates the two
-    subsets is found a few digits at a time, from at most 4096 counts per pass.
-    """
+def train_test_split(df: DataFrame, train_share: float, seed: int, id_column: str = "id") -> DataFrame:
+    """Add ``subset``: 'train' for the first ``floor(train_share * n)`` rows in shuffled order, else 'test'."""
     if not 0 <= train_share <= 1:
         raise ValueError("train_share must lie between 0 and 1")
     key = shuffle_key(id_column, seed)
-    prefix, wanted = "", None
-    while True:
-        longer = F.substring(key, 1, len(prefix) + DIGITS_PER_PASS)
-        counts = sorted(df.where(key.startswith(prefix)).groupBy(longer).count().collect())
-        if wanted is None:
-            wanted = math.floor(Fraction(str(train_share)) * sum(count for _, count in counts))
-        # "g" follows every key, and stays the border if all rows are for training.
-        border = "g"
-        for digits, count in counts:
-            if count > wanted:
-                border = digits
-                break
-            wanted -= count
-        if wanted == 0:
-            return df.withColumn("subset", F.when(key < border, "train").otherwise("test"))
-        if border == prefix:
-            raise ValueError(f"{id_column} is not unique")
-        prefix = border
+    border = _border(df.select(key.alias("key")), Fraction(str(train_share)))
+    return df.withColumn("subset", F.when(key < border, "train").otherwise("test"))
 
 
 def with_folds(train: DataFrame, folds: int, seed: int) -> DataFrame:
     """Add ``fold``: within each label, rows are dealt in shuffled order to folds 1, 2 and so on in turn."""
     numbered = with_row_numbers(train.withColumn("_key", shuffle_key("id", seed)), ["_key"], ["label"])
     return numbered.select(*train.columns, F.expr(f"int((row_no - 1) % {folds:d} + 1) AS fold"))
+
+
+def _border(keys: DataFrame, share: Fraction) -> str:
+    """A text that exactly ``floor(share * n)`` of the hexadecimal keys precede.
+
+    No row is moved or sorted: the border is found a few digits at a time, from at most 4096 counts per pass.
+    """
+    counts = _next_digits(keys, "")
+    still_needed = math.floor(share * sum(count for _, count in counts))
+    while True:
+        for digits, count in counts:
+            if count > still_needed:
+                break
+            still_needed -= count
+        else:
+            return _AFTER_ALL_KEYS
+        if still_needed == 0:
+            return digits
+        if len(digits) == _KEY_LENGTH:
+            raise ValueError("the ids are not unique")
+        counts = _next_digits(keys, digits)
+
+
+def _next_digits(keys: DataFrame, known: str) -> list[Row]:
+    """How many of the keys that begin with ``known`` continue in each way, in ascending order."""
+    matching = keys.where(F.col("key").startswith(known))
+    return sorted(matching.groupBy(F.substring("key", 1, len(known) + DIGITS_PER_PASS)).count().collect())

@@ -51,7 +51,7 @@ def distance_tiles(
 
     They come from a matrix product, which is fast but not exact: see :func:`tile_error`.
     """
-    origin = second.mean(axis=0)
+    origin = _middle(second)
     first, second = first - origin, second - origin
     left = np.column_stack([first, squared_norms(first) - less, np.ones(len(first))])
     right = np.ascontiguousarray(np.vstack([-2 * second.T, np.ones(len(second)), squared_norms(second)]))
@@ -63,7 +63,7 @@ def distance_tiles(
 
 def tile_error(first: np.ndarray, second: np.ndarray, squared: np.ndarray | float = 0.0) -> np.ndarray:
     """For each row of ``first``, a bound on the error of its :func:`distance_tiles` near the value ``squared``."""
-    return _RELATIVE_ERROR * (squared_norms(first - second.mean(axis=0)) + squared)
+    return _RELATIVE_ERROR * (squared_norms(first - _middle(second)) + squared)
 
 
 def exact_distances(first: np.ndarray, second: np.ndarray, pairs: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
@@ -115,3 +115,9 @@ def kth_distance_bound(
 def nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The number of each point's nearest centre."""
     return np.concatenate([squared.argmin(axis=1) for _, squared in distance_tiles(points, centres)])
+
+
+def _middle(points: np.ndarray) -> np.ndarray:
+    """A place among most of the points. Products lose the fewest digits near it, and an outlier cannot drag it away."""
+    few = points[:: len(points) // 32 + 1]
+    return np.sort(few, axis=0)[len(few) // 2]

@@ -57,7 +57,10 @@ def sampling_distribution(values: DataFrame, id_column: str, size: int, draws: i
         if population.n >= size
         for number in chance.sample(range(population.n), size)
     ]
-    pool = exact_sample(values.select(id_column, "value"), len(places), id_column, seed)
+    # Far more rows than needed pass this filter, yet few enough that no task forwards thousands of its own.
+    chance_of_row = F.conv(F.substring(shuffle_key(id_column, seed), 1, 15), 16, 10).cast("double") / 16**15
+    likely = values.where(chance_of_row * population.n < 2 * len(places) + 1000)
+    pool = exact_sample(likely.select(id_column, "value"), len(places), id_column, seed)
     samples = materialize(
         local_frame(values.sparkSession, "draw_no int, place int", picks)
         .join(pool.withColumnRenamed("draw_no", "place"), "place")

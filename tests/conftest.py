@@ -17,6 +17,7 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.crossJoin.enabled": "false",
             # A zone with daylight saving shows up any job that depends on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",
         },

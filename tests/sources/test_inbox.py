@@ -2,7 +2,7 @@
 
 import os
 
-from tallyhouse.sources.inbox import matching_files, newest_files, scan_directory
+from tallyhouse.sources.inbox import matching_files, newest_files, newest_names, read_inbox, scan_directory
 from tests.support.comparing import assert_rows
 from tests.support.files import landed
 
@@ -21,6 +21,13 @@ def test_newest_matching_file_per_folder(spark):
     assert_rows(chosen, [("north", "ACCOUNTS_1.CSV"), ("south", "accounts_b.csv")])
 
 
+def test_choosing_files_reads_one_inbox_and_no_content(spark, data_dir, capsys):
+    newest_names(read_inbox(spark, data_dir, "cards")).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "EqualTo(inbox,cards)" in plan
+    assert "file_bytes" not in plan
+
+
 def test_a_directory_tree_is_an_inbox(spark, tmp_path):
     (tmp_path / "north").mkdir()
     for age, name in enumerate(["new drop.csv", "old.csv"]):
