@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import named
 from tallyhouse.functions.times import SLASHED_TIME, parse_time
 from tallyhouse.operators.joins import union_all
-from tallyhouse.runtime import run_concurrently
+from tallyhouse.runtime import materialize, run_concurrently
 from tallyhouse.sources.delimited import Dialect, positional_columns, read_by_position, read_records, split_fields
 from tallyhouse.sources.inbox import FILE_KEY, matching_files, newest_files, newest_names
 from tallyhouse.sources.run_log import RunLog
@@ -84,7 +84,7 @@ def stage_companies(files: DataFrame, warehouse: Warehouse, mode: Mode = "append
         .where("line != ''")
         .withColumn("fields", split_fields(F.col("line"), COMPANY_DIALECT))
     )
-    lines = repair_ragged(lines, len(COMPANY_FIELDS))
+    lines = materialize(repair_ragged(lines, len(COMPANY_FIELDS)))
     companies = (
         lines.where("NOT too_long")
         .select("folder", *positional_columns(COMPANY_FIELDS), "repaired")

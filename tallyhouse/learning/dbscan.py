@@ -161,11 +161,17 @@ def _link_at_home(radius: float, cell: pa.Table) -> pa.Table:
 
 
 def _find_contacts(radius: float, cores: pa.RecordBatch, visitors: pa.RecordBatch) -> pa.RecordBatch:
-    _, first_rows, source_nos = np.unique(visitors["source"].to_numpy(), return_index=True, return_inverse=True)
+    sources, first_rows, source_nos = np.unique(visitors["source"].to_numpy(), return_index=True, return_inverse=True)
     clusters, cluster_nos = np.unique(cores["cluster_id"].to_numpy(), return_inverse=True)
-    touching = np.zeros((len(first_rows), len(clusters)), bool)
-    for visitor, core in pairs_within(to_matrix(visitors["features"]), to_matrix(cores["features"]), radius):
-        touching[source_nos[visitor], cluster_nos[core]] = True
+    touching = np.zeros((len(sources), len(clusters)), bool)
+    queries, points = to_matrix(visitors["features"]), to_matrix(cores["features"])
+    # In a dense region nearly all pairs lie within one cluster, and tell nothing.
+    from_commonest = source_nos == np.bincount(source_nos).argmax()
+    foreign = clusters[cluster_nos] != sources[source_nos[from_commonest][0]]
+    for askers, hosts in ((from_commonest, foreign), (~from_commonest, slice(None))):
+        own_nos, other_nos = source_nos[askers], cluster_nos[hosts]
+        for visitor, core in pairs_within(queries[askers], points[hosts], radius):
+            touching[own_nos[visitor], other_nos[core]] = True
     source, cluster = np.nonzero(touching)
-    sources = visitors.select(["source", "is_core"]).take(first_rows[source])
-    return sources.append_column("cluster_id", pa.array(clusters[cluster]))
+    contacts = visitors.select(["source", "is_core"]).take(first_rows[source])
+    return contacts.append_column("cluster_id", pa.array(clusters[cluster]))

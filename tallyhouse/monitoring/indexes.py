@@ -1,7 +1,7 @@
 """The monthly search for indexes that cost more than they give.
 
-A snapshot row carries its table's indexes, columns and constraints as lists. Every audit works
-inside that row, so none of them needs a join or a shuffle.
+A snapshot row carries its table's indexes, columns and constraints as lists. Audits of single indexes
+work inside that row. Those that compare indexes join or group them, and never try all pairs of a table.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import named
 from tallyhouse.monitoring.catalog import WRITE_OPERATIONS
 from tallyhouse.monitoring.summary import run_summary
+from tallyhouse.operators.joins import join_null_safe
 from tallyhouse.sources.run_log import LOG_TABLE, RunLog, step_names
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -26,8 +27,7 @@ _COMPLETE_INDEXES = """
     transform(table_indexes, i -> struct(
         i.index_id AS index_id, i.index_name AS index_name, i.scans AS scans, i.index_bytes AS index_bytes,
         coalesce(i.cols, array()) AS cols,
-        array(coalesce(i.cols, array()), coalesce(i.op_classes, array()), coalesce(i.collations, array()))
-            AS definition,
+        coalesce(i.op_classes, array()) AS op_classes, coalesce(i.collations, array()) AS collations,
         i.is_unique IS TRUE AS is_unique, i.is_primary IS TRUE AS is_primary, i.is_partial IS TRUE AS is_partial))"""
 
 
@@ -100,40 +100,47 @@ def overlapping_indexes(tables: DataFrame, both_directions: bool = False) -> Dat
 
     With ``both_directions``, an index that lies strictly within an earlier one is reported too.
     """
-    order = "wider.index_id > narrow.index_id"
+    listed = tables.select("*", F.explode_outer("indexes").alias("index")).where("index IS NOT NULL")
+    # A wider index holds every column of the narrower, so any one of them will do as the join key.
+    # An index without columns lies within all others, and meets them under a null key.
+    narrow = listed.select(
+        "table_id",
+        "table_name",
+        *named(narrow="index", col_no="array_max(index.cols)", intersected_cols=_column_names("index.cols")),
+    )
+    wide = listed.select("table_id", *named(wide="index", col_no="explode(array_union(index.cols, array(NULL)))"))
+    is_due = "wide.index_id > narrow.index_id"
     if both_directions:
-        order = f"({order} OR NOT {_contains('narrow.cols', 'wider.cols')})"
-    covering = f"explode(filter(indexes, wider -> {order} AND {_contains('wider.cols', 'narrow.cols')}))"
+        is_due += f" OR NOT {_contains('narrow.cols', 'wide.cols')}"
     captions = (f"concat('idx=', {side}.index_name, ' , size=', {side}.index_bytes)" for side in ("narrow", "wide"))
     return (
-        tables.withColumn("narrow", F.explode("indexes"))
-        .withColumn("wide", F.expr(covering))
+        join_null_safe(narrow, wide.hint("merge"), ["table_id", "col_no"])
+        .where(f"({is_due}) AND {_contains('wide.cols', 'narrow.cols')}")
         .select(
             "table_id",
             *named(index_id="narrow.index_id", covering_index_id="wide.index_id"),
             "table_name",
-            *named(intersected_cols=_column_names("narrow.cols"), intersected_indexes=" || '; ' || ".join(captions)),
+            "intersected_cols",
+            *named(intersected_indexes=" || '; ' || ".join(captions)),
         )
     )
 
 
 def duplicate_indexes(tables: DataFrame) -> DataFrame:
     """Groups of a table's indexes that have the same columns, operator classes and collations."""
-    groups = "explode(transform(array_distinct(indexes.definition), d -> filter(indexes, i -> i.definition = d)))"
-    captions = "transform(sort_array(twins), i -> concat('idx=', i.index_name, ', size=', i.index_bytes))"
+    groups = named(
+        first_index_id="min(index_id)",
+        index_count="count(*)",
+        group_bytes="sum(index_bytes)",
+        duplicated_indexes="""listagg(concat('idx=', index_name, ', size=', index_bytes), '; ')
+            WITHIN GROUP (ORDER BY index_id)""",
+    )
     return (
-        tables.withColumn("twins", F.expr(groups))
-        .where("size(twins) > 1")
-        .select(
-            "table_id",
-            *named(first_index_id="array_min(twins.index_id)"),
-            "table_name",
-            *named(
-                index_count="bigint(size(twins))",
-                group_bytes="aggregate(twins.index_bytes, bigint(NULL), (sum, n) -> coalesce(sum + n, sum, n))",
-                duplicated_indexes=f"nullif(array_join({captions}, '; '), '')",
-            ),
-        )
+        tables.select("table_id", "table_name", F.inline_outer("indexes"))
+        .groupBy("table_id", "table_name", "cols", "op_classes", "collations")
+        .agg(*groups)
+        .where("index_count > 1")
+        .select("table_id", "first_index_id", "table_name", "index_count", "group_bytes", "duplicated_indexes")
     )
 
 

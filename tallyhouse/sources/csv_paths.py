@@ -6,9 +6,12 @@ Use it for bulk exports that are too large to be rows of an inbox and need no ve
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import as_column
-from tallyhouse.sources.delimited import Dialect, recode_latin
+from tallyhouse.sources.delimited import Dialect
+
+_HIGH_BYTES = bytes(range(128, 256))
 
 
 def read_csv(
@@ -17,21 +20,22 @@ def read_csv(
     """A file or a folder of files with one record per line. Empty fields are null, quoted or not.
 
     A ``schema`` names and types the fields by position, replacing any header. Without one, types are
-    inferred in an extra pass.
+    inferred in an extra pass. The encoding may be UTF-8 or any single-byte character set.
     """
-    is_utf8 = dialect.encoding.lower() == "utf-8"
     table = spark.read.csv(
         path,
         schema,
         sep=dialect.separator,
-        encoding="UTF-8" if is_utf8 else "ISO-8859-1",
+        encoding="UTF-8" if dialect.is_utf8 else "ISO-8859-1",
         quote='"' if dialect.quoting else "",
         escape='"',
         header=header,
         inferSchema=schema is None,
     )
-    if is_utf8:
+    if dialect.is_utf8:
         return table
-    texts = {name: recode_latin(as_column(name), dialect.encoding) for name, kind in table.dtypes if kind == "string"}
+    # Spark knows few character sets, but Latin-1 has kept every byte.
+    alphabets = _HIGH_BYTES.decode("latin-1"), _HIGH_BYTES.decode(dialect.encoding, "replace")
+    texts = {name: F.translate(as_column(name), *alphabets) for name, kind in table.dtypes if kind == "string"}
     names = table.columns if schema else [name.encode("latin-1").decode(dialect.encoding) for name in table.columns]
     return table.withColumns(texts).toDF(*names)

@@ -11,6 +11,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,19 +23,22 @@ from tallyhouse.sources.inbox import FILE_KEY
 RECORDS_PER_CHUNK = 1000
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-_HIGH_BYTES = bytes(range(128, 256))
 # An opening quote and all that follows before the closing one. Possessive, so long fields never backtrack.
 _OPENED_FIELD = '"(?:[^"]++|"")*+'
 
 
 @dataclass(frozen=True)
 class Dialect:
-    """How a feed is written. ``encoding`` is UTF-8 or any single-byte character set."""
+    """How a feed is written."""
 
     separator: str = ","
     encoding: str = "utf-8"
     quoting: bool = True
 
+    @property
+    def is_utf8(self) -> bool:
+        return self.encoding.lower() == "utf-8"
+
     @property
     def field_pattern(self) -> str:
         """One field. A quote has a meaning only at its start."""
@@ -44,22 +48,21 @@ class Dialect:
     @property
     def record_pattern(self) -> str:
         """One non-empty record, which spans several lines if a quoted field does."""
-        return rf"(?=[^\r\n]){self.field_pattern}(?:{re.escape(self.separator)}{self.field_pattern})*+"
+        without_quotes = r'[^"\r\n]++(?!")'
+        by_fields = f"{self.field_pattern}(?:{re.escape(self.separator)}{self.field_pattern})*+"
+        return rf"{without_quotes}|(?=[^\r\n]){by_fields}"
 
 
-def decode(content: Column, encoding: str) -> Column:
+def _decoded(content: Column, dialect: Dialect) -> Column:
     """Bytes as text, without a byte order mark. Bytes that mean nothing become U+FFFD."""
-    if encoding.lower() == "utf-8":
+    if dialect.is_utf8:
         return F.ltrim(F.make_valid_utf8(content.cast("string")), F.lit(_BYTE_ORDER_MARK))
-    return recode_latin(F.decode(content, "ISO-8859-1"), encoding)
 
+    # Spark decodes other character sets only under session-wide legacy flags.
+    def decode(contents: pa.Array) -> pa.Array:
+        return pa.array([each.decode(dialect.encoding, "replace") for each in contents.to_pylist()], pa.string())
 
-def recode_latin(latin: Column, encoding: str) -> Column:
-    """Text in a single-byte character set, from the same bytes read as Latin-1.
-
-    Spark knows few character sets unless a session-wide legacy flag is set, but Latin-1 keeps every byte.
-    """
-    return F.translate(latin, _HIGH_BYTES.decode("latin-1"), _HIGH_BYTES.decode(encoding, errors="replace"))
+    return F.arrow_udf(decode, "string")(content)
 
 
 def _raw_fields(record: Column, dialect: Dialect) -> Column:
@@ -91,9 +94,9 @@ def read_records(files: DataFrame, dialect: Dialect) -> DataFrame:
 
     Records are dealt to tasks in chunks, so the work on one huge file is shared as well.
     """
-    records = F.regexp_extract_all(decode(F.col("file_bytes"), dialect.encoding), F.lit(dialect.record_pattern), 0)
+    text = _decoded(F.col("file_bytes"), dialect)
     return (
-        files.withColumn("_records", records)
+        files.withColumn("_records", F.regexp_extract_all(text, F.lit(dialect.record_pattern), 0))
         .withColumn("header", split_fields(F.get("_records", 0), dialect))
         .withColumn("_first", F.expr(f"explode(sequence(0, size(_records), {RECORDS_PER_CHUNK}))"))
         .withColumn("_records", F.expr(f"slice(_records, _first + 1, {RECORDS_PER_CHUNK})"))
