@@ -149,9 +149,8 @@ def _tabulate(tiles: pa.Array, kernel_lists: pa.Array, scales: pa.Array) -> pa.A
         terms = np.log(weights / scale) - 0.5 * np.square(np.clip(offsets, -1e150, 1e150))
         sides = (offsets[:-1] >= 0, offsets[:-1] < 0)
         ends = (terms[:-1], terms[1:])
-        tables.append(
-            np.column_stack([_log_sum(np.where(side, end, _NOTHING)) for side in sides for end in ends]).ravel()
-        )
+        columns = [_log_sum(np.where(side, end, _NOTHING)) for side in sides for end in ends]
+        tables.append(np.column_stack(columns).ravel())
     return from_matrix(np.array(tables))
 
 

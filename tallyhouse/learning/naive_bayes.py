@@ -13,7 +13,7 @@ from tallyhouse.functions.columns import named
 from tallyhouse.learning.distributions import Distribution
 from tallyhouse.learning.points import MAX_CLASSES, feature_values
 from tallyhouse.learning.scoring import best_label, label_list, with_softmax
-from tallyhouse.runtime import collect_bounded
+from tallyhouse.runtime import collect_bounded, local_frame
 
 NEGLIGIBLE_PROBABILITY = 1e-100
 
@@ -45,16 +45,17 @@ class NaiveBayes:
 
     def parameter_table(self, distribution: Distribution) -> DataFrame:
         """One row per class and feature of a parametric distribution, with the class's prior."""
-        priors = F.create_map(
-            *(F.lit(item) for entry in self.priors.items() for item in entry)
-        ).cast("map<int, double>")
-        return self.fitted[distribution].withColumn("prior", priors[F.col("label")]).coalesce(1)
+        fitted = self.fitted[distribution]
+        priors = local_frame(fitted.sparkSession, "label int, prior double", list(self.priors.items()))
+        return priors.join(fitted, "label").coalesce(1)
 
     def predict(self, queries: DataFrame) -> DataFrame:
         """Add ``log_joints``, one per class, and ``predicted``: the class with the greatest, the smallest on ties."""
         log_priors = F.lit([math.log(prior) for prior in self.priors.values()]).cast("array<double>")
         scored = queries.withColumn("log_joints", log_priors)
-        for distribution, numbers in self.features.items() if self.priors else ():
+        if not self.priors:
+            return scored.select("*", *named(predicted="int(NULL)"))
+        for distribution, numbers in self.features.items():
             scored = distribution.score(scored, self.fitted[distribution], numbers, list(self.priors))
             summed = F.expr("zip_with(log_joints, log_likelihood, (so_far, more) -> so_far + more)")
             scored = scored.withColumn("log_joints", summed).drop("log_likelihood")

@@ -54,9 +54,8 @@ def shares_of_total(values: DataFrame, label: str) -> DataFrame:
     """Per label, the number of values, their ``total`` and its percentage of the sum over all labels."""
     totals = materialize(values.groupBy(label).agg(*named(n="count(value)", total="sum(value)")))
     overall = totals.agg(*named(overall="sum(total)"))
-    return with_totals(totals, overall).select(
-        *totals.columns, *named(share_percent="try_divide(100 * total, overall)")
-    )
+    share = named(share_percent="try_divide(100 * total, overall)")
+    return with_totals(totals, overall).select(*totals.columns, *share)
 
 
 def stacked_bars(values: DataFrame, category: str, series: str, height: str = "avg(value)") -> DataFrame:

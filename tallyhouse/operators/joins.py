@@ -15,6 +15,8 @@ MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 ROWS_PER_SALT = 200_000
 MAX_SALTED_KEYS = 10_000
 
+_EXACT_TYPES = ("int", "bigint", "string", "date", "timestamp", "timestamp_ntz")
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all ``frames``, matched by column name. A column that a frame lacks is null."""
@@ -56,11 +58,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Spread each frequent key over as many salts as it needs, and repeat its rows of ``table`` for each."""
     salts = rows.groupBy(*keys).agg(*named(_salts=f"ceil(count(*) / {ROWS_PER_SALT})"))
     hot = F.broadcast(materialize(salts.where("_salts > 1").orderBy(F.desc("_salts")).limit(MAX_SALTED_KEYS)))
-    # The salt depends on a row's content and input partition only, so a retried task repeats it.
+    # A retried task must give each row the same salt, so it comes from the input partition and exact values only.
+    exact = [quoted(name) for name, data_type in rows.dtypes if data_type in _EXACT_TYPES]
     salted_rows = (
-        join_null_safe(rows.withColumn("_salt", F.expr("xxhash64(*, spark_partition_id())")), hot, keys, "left")
+        join_null_safe(rows.withColumn("_salt", F.xxhash64(F.spark_partition_id(), *exact)), hot, keys, "left")
         .withColumn("_salt", F.expr("pmod(_salt, coalesce(_salts, 1))"))
         .drop("_salts")
     )

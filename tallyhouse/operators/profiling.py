@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import as_column, named, quoted
@@ -19,7 +19,7 @@ def missing_profile(df: DataFrame) -> DataFrame:
     """
     floating = floating_columns(df)
 
-    def entry(name: str, data_type: str):
+    def entry(name: str, data_type: str) -> Column:
         gap = f"{quoted(name)} IS NULL" + (f" OR isnan({quoted(name)})" if name in floating else "")
         return F.struct(
             F.expr(f"count_if(NOT ({gap})) AS present"), F.lit(name).alias("name"), F.lit(data_type).alias("type")

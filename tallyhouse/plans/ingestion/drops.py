@@ -23,7 +23,11 @@ EXPLORED_INBOXES = ("car_listings", "coin_prices", "sessions")
 
 
 def clean_car_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Turn the texts of scraped car listings into numbers, and store a report of what is missing."""
+    """Turn the texts of scraped car listings into numbers, and store a report of what is missing.
+
+    Units, currency signs and thousands separators are removed. Placeholders such as ``Not Priced`` become
+    null, and no listing is dropped.
+    """
     warehouse = Warehouse(spark, output_dir)
     listings = warehouse.replace("car_listings", read_car_listings(read_inbox(spark, data_dir, "car_listings")))
     warehouse.replace("car_listing_gaps", missing_profile(listings))
@@ -31,26 +35,40 @@ def clean_car_listings(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def car_price_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The total asking price per car name, and its share of all."""
+    """The total asking price per car name, and its share of all.
+
+    Listings without a readable price are left out.
+    """
     listings = read_car_listings(read_inbox(spark, data_dir, "car_listings"))
     shares = shares_of_total(listings.withColumnRenamed("price", "value"), "car_name").where("n > 0")
     return shares.withColumnsRenamed({"n": "n_listings", "total": "total_price"})
 
 
 def visitor_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly visitors per region, with running totals."""
+    """Monthly visitors per region, with running totals.
+
+    Every column after the first is a region. Repeated months are added together, and missing ones are not
+    filled in.
+    """
     return read_visitor_series(read_inbox(spark, data_dir, "visitors"))
 
 
 def infer_csv_schema(spark: SparkSession, data_dir: str, inboxes: Sequence[str] = EXPLORED_INBOXES) -> DataFrame:
-    """Infer the column types of CSV drops, and count their missing values."""
+    """Infer the column types of CSV drops, and count their missing values.
+
+    A column is integer, float or text, going by all of its values in all files of its inbox.
+    """
     return infer_schema(read_table(spark, data_dir, "landed_files").where(F.col("inbox").isin(*inboxes)), ["inbox"])
 
 
 def coin_price_forecast(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, horizon: int = FORECAST_HORIZON
 ) -> DataFrame:
-    """Forecast each coin's next opening prices from its last ones, and store a report of what is missing."""
+    """Forecast each coin's next opening prices from its last ones, and store a report of what is missing.
+
+    Each file is one series in file order. Prices ``horizon`` records later are regressed on current ones, and
+    the line is applied to the last ``horizon`` records.
+    """
     prices = materialize(read_coin_prices(read_inbox(spark, data_dir, "coin_prices")))
     Warehouse(spark, output_dir).replace("coin_price_gaps", missing_profile(prices.drop(*FILE_KEY, "row_no")))
     fitted = shift_forecast(prices.select(*FILE_KEY, "row_no", *named(value="open")), FILE_KEY, horizon)

@@ -18,7 +18,11 @@ from tallyhouse.sources.warehouse import Mode, Warehouse
 def load_offers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Load every waiting offer workbook, repairing dates so that each offer is live today."""
+    """Load every waiting offer workbook, repairing dates so that each offer is live today.
+
+    Rows without a client are dropped. One bad date or a missing column rejects the whole file, so that a
+    partner can fix and resend it without causing duplicates.
+    """
     warehouse = Warehouse(spark, output_dir)
     offers.load_offers(read_inbox(spark, data_dir, "offers"), warehouse, as_of)
     return warehouse.read(offers.OFFERS_TABLE)
@@ -27,7 +31,11 @@ def load_offers(
 def load_opt_outs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Append each branch's newest workbook of phone opt-outs, as a logged load."""
+    """Append each branch's newest workbook of phone opt-outs, as a logged load.
+
+    The active sheet is read. A faulty workbook fails only its own branch, and an outdated one is never used
+    in its place.
+    """
     warehouse = Warehouse(spark, output_dir)
     opt_outs.load_opt_outs(read_inbox(spark, data_dir, "opt_outs"), warehouse, as_of)
     return warehouse.read(opt_outs.OPT_OUTS_TABLE)
@@ -36,7 +44,11 @@ def load_opt_outs(
 def stage_accounts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, mode: Mode = "append"
 ) -> DataFrame:
-    """Stage each branch's newest account drop."""
+    """Stage each branch's newest account drop.
+
+    Six of the ten fields are kept, as text so that leading zeros survive. A time that cannot be read becomes
+    null.
+    """
     warehouse = Warehouse(spark, output_dir)
     cards.stage_accounts(read_inbox(spark, data_dir, "cards"), warehouse, mode)
     return warehouse.read(cards.STAGED_ACCOUNTS_TABLE)
@@ -45,7 +57,11 @@ def stage_accounts(
 def stage_companies(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, mode: Mode = "append"
 ) -> DataFrame:
-    """Stage each branch's newest company drop, repairing lines with one separator too many."""
+    """Stage each branch's newest company drop, repairing lines with one separator too many.
+
+    The feed has no quoting, so a separator inside a company's name shifts its tax number. Lines with two or
+    more of them are set aside.
+    """
     warehouse = Warehouse(spark, output_dir)
     cards.stage_companies(read_inbox(spark, data_dir, "cards"), warehouse, mode)
     return warehouse.read(cards.STAGED_COMPANIES_TABLE)
@@ -54,13 +70,20 @@ def stage_companies(
 def load_accounts_and_companies(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, mode: Mode = "append"
 ) -> DataFrame:
-    """The morning load: stage both card feeds and report what each branch delivered."""
+    """The morning load: stage both card feeds and report what each branch delivered.
+
+    Every branch gets a row for both feeds, with a null file name and zero counts where it sent nothing.
+    """
     warehouse = Warehouse(spark, output_dir)
     return cards.load_accounts_and_companies(read_inbox(spark, data_dir, "cards"), warehouse, warehouse, mode=mode)
 
 
 def build_account_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stage both card feeds afresh, then build the final tables; returns every account with its company."""
+    """Stage both card feeds afresh, then build the final tables; returns every account with its company.
+
+    Of several versions of an account the one opened last counts. Accounts whose agreement is unknown stay,
+    with ``has_company`` false.
+    """
     warehouse = Warehouse(spark, output_dir)
     build = partial(accounts.build_account_tables, warehouse)
     cards.load_accounts_and_companies(read_inbox(spark, data_dir, "cards"), warehouse, warehouse, build, "replace")
@@ -70,7 +93,11 @@ def build_account_tables(spark: SparkSession, data_dir: str, output_dir: str | N
 def upsert_account_drops(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Merge today's account drops into the current account table, and then the backlog of older ones."""
+    """Merge today's account drops into the current account table, and then the backlog of older ones.
+
+    An account takes its whole record from the newest drop that lists it, and stays when later drops omit it.
+    The order of merging does not matter.
+    """
     warehouse = Warehouse(spark, output_dir)
     files = read_inbox(spark, data_dir, "cards")
     landed_today = F.col("modified_at") >= midnight(as_of.date())
@@ -86,7 +113,10 @@ def load_status_dictionary(
     as_of: datetime = DEFAULT_AS_OF,
     mode: Mode = "append",
 ) -> DataFrame:
-    """Append each branch's newest list of card status codes, as a logged load."""
+    """Append each branch's newest list of card status codes, as a logged load.
+
+    Branches word the header differently, so it is discarded and the fields are taken by position.
+    """
     warehouse = Warehouse(spark, output_dir)
     cards.load_status_dictionary(read_inbox(spark, data_dir, "cards"), warehouse, as_of, mode)
     return warehouse.read(cards.DICTIONARY_TABLE)
@@ -95,7 +125,11 @@ def load_status_dictionary(
 def refresh_refusal_list(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Replace the refusal list with all sound pages of the latest export."""
+    """Replace the refusal list with all sound pages of the latest export.
+
+    A page with any record of the wrong length loads nothing. The row count and its change go to a ledger,
+    where a partial export stands out.
+    """
     warehouse = Warehouse(spark, output_dir)
     refusals.refresh_from_latest(read_inbox(spark, data_dir, "refusals"), warehouse, as_of)
     return refusals.refusal_list(warehouse)
@@ -104,7 +138,10 @@ def refresh_refusal_list(
 def refusal_refresh_ledger(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Refresh the refusal list from each export day in turn; returns the ledger of row counts."""
+    """Refresh the refusal list from each export day in turn; returns the ledger of row counts.
+
+    Days that the ledger already has are skipped, so a stopped run can be resumed.
+    """
     warehouse = Warehouse(spark, output_dir)
     refusals.refresh_each_day(read_inbox(spark, data_dir, "refusals"), warehouse, as_of)
     return refusals.ledger(warehouse).drop("entry_no")

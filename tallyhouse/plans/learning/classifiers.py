@@ -26,12 +26,19 @@ def _split(spark: SparkSession, data_dir: str, holdout: Holdout) -> Split:
 
 
 def classifier_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Compare logistic regression, a tuned support vector machine and tuned nearest neighbours."""
+    """Compare logistic regression, a tuned support vector machine and tuned nearest neighbours.
+
+    All three use the same 80% for training and tuning. The result is their confusion matrices on the rest.
+    """
     return classification.compare_classifiers(read_table(spark, data_dir, "specimens"), Warehouse(spark, output_dir))
 
 
 def naive_bayes_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Compare Gaussian and kernel-density Naive Bayes with three nearest neighbours."""
+    """Compare Gaussian and kernel-density Naive Bayes with three nearest neighbours.
+
+    Accuracy is given on the 75% used for training as well as on the rest, which shows how much each model
+    overfits.
+    """
     return classification.naive_bayes_study(read_table(spark, data_dir, "specimens"), Warehouse(spark, output_dir))
 
 
@@ -41,13 +48,19 @@ def train_test_split(
     train_share: float = COMPARISON_HOLDOUT.train_share,
     seed: int = COMPARISON_HOLDOUT.seed,
 ) -> DataFrame:
-    """Divide all specimens into training and test rows of exact sizes."""
+    """Divide all specimens into training and test rows of exact sizes.
+
+    The split is shuffled but not stratified, and depends only on the ids and the seed.
+    """
     specimens = read_table(spark, data_dir, "specimens").select("specimen_id", "label")
     return splits.train_test_split(specimens, train_share, seed, "specimen_id")
 
 
 def logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Class probabilities of the held-out specimens by a regularised logistic regression."""
+    """Class probabilities of the held-out specimens by a regularised logistic regression.
+
+    It is trained on 80% of the complete, labelled specimens, with unscaled features.
+    """
     split = _split(spark, data_dir, COMPARISON_HOLDOUT)
     return logistic.logistic_regression(split.train, split.test).selectExpr(
         _SPECIMEN_ID, "label", "predicted", "probabilities"
@@ -55,31 +68,46 @@ def logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def svm_linear(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict the held-out specimens with a linear support vector classifier."""
+    """Predict the held-out specimens with a linear support vector classifier.
+
+    It is trained on 80% of the complete, labelled specimens. The separators of all pairs of classes vote.
+    """
     split = _split(spark, data_dir, COMPARISON_HOLDOUT)
     return svm.svm_classify(split.train, split.test, "linear").selectExpr(_SPECIMEN_ID, "label", "predicted")
 
 
 def svm_rbf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict the held-out specimens with a support vector classifier on a radial kernel."""
+    """Predict the held-out specimens with a support vector classifier on a radial kernel.
+
+    The kernel is approximated through landmarks, so that the cost is linear in the number of rows.
+    """
     split = _split(spark, data_dir, COMPARISON_HOLDOUT)
     return svm.svm_classify(split.train, split.test, "rbf").selectExpr(_SPECIMEN_ID, "label", "predicted")
 
 
 def svm_kernel_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose among four kernels by stratified cross-validation, and score the winner on held-out rows."""
+    """Choose among four kernels by stratified cross-validation, and score the winner on held-out rows.
+
+    The kernels are linear, radial, cubic and sigmoid, and there are six folds.
+    """
     split = _split(spark, data_dir, COMPARISON_HOLDOUT)
     return svm.svm_search(split.folded_train(), split.test).table("kernel string")
 
 
 def knn_classify(spark: SparkSession, data_dir: str, k: int = BASELINE_NEIGHBORS) -> DataFrame:
-    """Predict the held-out specimens by a vote of their exact nearest training neighbours."""
+    """Predict the held-out specimens by a vote of their exact nearest training neighbours.
+
+    Equal distances go to the smaller id, and tied votes to the smaller label.
+    """
     split = _split(spark, data_dir, BAYES_HOLDOUT)
     return knn.knn_classify(split.train, split.test, k).selectExpr(_SPECIMEN_ID, "label", "predicted", "neighbor_ids")
 
 
 def knn_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose the number of neighbours by stratified cross-validation, and score the winner on held-out rows."""
+    """Choose the number of neighbours by stratified cross-validation, and score the winner on held-out rows.
+
+    The even numbers from 4 to 26 are tried on six folds; the smallest wins a tie.
+    """
     split = _split(spark, data_dir, COMPARISON_HOLDOUT)
     search = knn.knn_search(split.folded_train(), split.test, classification.NEIGHBOR_GRID)
     return search.table("k int").drop("fold_accuracies")
@@ -111,12 +139,18 @@ def naive_bayes_gaussian(spark: SparkSession, data_dir: str, output_dir: str | N
 def naive_bayes_mixed(
     spark: SparkSession, data_dir: str, distributions: Sequence[Distribution] = FIRST_FOUR_BY_KERNEL
 ) -> DataFrame:
-    """Class probabilities of the held-out specimens by Naive Bayes with a chosen distribution per feature."""
+    """Class probabilities of the held-out specimens by Naive Bayes with a chosen distribution per feature.
+
+    By default the first four features get kernel densities and the others normal ones.
+    """
     split = _split(spark, data_dir, BAYES_HOLDOUT)
     scored = NaiveBayes.fit(split.train, distributions).probabilities(split.test)
     return scored.selectExpr(_SPECIMEN_ID, "class_label", "probability", "predicted")
 
 
 def naive_bayes_kde(spark: SparkSession, data_dir: str, bandwidth: float = 1.0) -> DataFrame:
-    """Class probabilities of the held-out specimens by Naive Bayes with kernel densities."""
+    """Class probabilities of the held-out specimens by Naive Bayes with kernel densities.
+
+    Unlike the Gaussian model, it can follow a class that has several varieties.
+    """
     return naive_bayes_mixed(spark, data_dir, [KernelDensity(bandwidth)] * FEATURE_COUNT)

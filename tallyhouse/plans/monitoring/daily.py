@@ -29,7 +29,10 @@ def _watched_tables(spark: SparkSession, data_dir: str) -> list[WatchedTable]:
 def daily_monitoring_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Rebuild the six daily reports in order and log the steps; returns what each one wrote."""
+    """Rebuild the six daily reports in order and log the steps; returns what each one wrote.
+
+    If a step fails, the reports before it stay and the log keeps its start without an end.
+    """
     inputs = daily.DailyInputs(
         snapshots=read_table(spark, data_dir, "catalog_snapshots"),
         watched=_watched_tables(spark, data_dir),
@@ -44,7 +47,11 @@ def daily_monitoring_run(
 def row_count_delta(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Each table's change in rows since yesterday, including tables that appeared or vanished."""
+    """Each table's change in rows since yesterday, including tables that appeared or vanished.
+
+    Tables are matched by name, so one that was dropped and made anew keeps its history. Working schemas are
+    not tracked.
+    """
     warehouse = Warehouse(spark, output_dir)
     daily.refresh_row_count_delta(read_table(spark, data_dir, "catalog_snapshots"), as_of.date(), warehouse)
     return warehouse.read(daily.DELTA_TABLE)
@@ -53,7 +60,10 @@ def row_count_delta(
 def table_freshness(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """How current each watched table is."""
+    """How current each watched table is.
+
+    A label such as ``t-1`` gives the whole days by which the newest business date lags behind the run time.
+    """
     report = freshness.table_freshness(_watched_tables(spark, data_dir), as_of)
     return Warehouse(spark, output_dir).replace("table_freshness", report)
 
@@ -61,7 +71,10 @@ def table_freshness(
 def process_log_anomalies(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Processes of the last 30 days that never finished, took over an hour, or are still running."""
+    """Processes of the last 30 days that never finished, took over an hour, or are still running.
+
+    Each start is judged by the next row of its process in id order, because times can tie or run backwards.
+    """
     report = processes.process_anomalies(read_table(spark, data_dir, "process_log"), as_of)
     return Warehouse(spark, output_dir).replace("process_log_anomalies", report)
 
@@ -69,7 +82,10 @@ def process_log_anomalies(
 def biggest_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """All user tables from largest to smallest, with readable sizes."""
+    """All user tables from largest to smallest, with readable sizes.
+
+    The ranking runs over all databases together. Index size is the total less the table's own size.
+    """
     report = catalog.biggest_tables(read_table(spark, data_dir, "catalog_snapshots"), as_of.date())
     return Warehouse(spark, output_dir).replace("biggest_tables", report)
 
@@ -77,7 +93,10 @@ def biggest_tables(
 def campaign_responses(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """The last seven days' contacts and their responses per campaign, day and channel."""
+    """The last seven days' contacts and their responses per campaign, day and channel.
+
+    A task counts once per group, with all of its responses, whenever and however they came.
+    """
     contacts = read_table(spark, data_dir, "contact_history")
     report = campaigns.campaign_responses(contacts, read_table(spark, data_dir, "contact_responses"), as_of)
     return Warehouse(spark, output_dir).replace("campaign_responses", report)
@@ -86,6 +105,9 @@ def campaign_responses(
 def stale_sessions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Forgotten editor windows, and dataset inserts that run too long or began at night."""
+    """Forgotten editor windows, and dataset inserts that run too long or began at night.
+
+    The list is advice for an administrator. A session that breaks both rules appears twice.
+    """
     report = sessions.stale_sessions(read_sessions(read_inbox(spark, data_dir, "sessions")), as_of)
     return Warehouse(spark, output_dir).replace("stale_sessions", report)

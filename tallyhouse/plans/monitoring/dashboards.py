@@ -12,22 +12,36 @@ from tallyhouse.sources.tables import read_table, read_tables
 
 
 def datamart_status(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """For every data mart, the latest load since yesterday of the mart and of each of its sources."""
+    """For every data mart, the latest load since yesterday of the mart and of each of its sources.
+
+    Only direct sources count, and members without such a load are absent. A status that needs attention ends
+    in ``TO DAY``.
+    """
     return datamarts.datamart_status(*read_tables(spark, data_dir, "table_loads", "mart_sources"), as_of.date())
 
 
 def datamart_readiness(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """One line per data mart that says whether it and all of its sources are loaded."""
+    """One line per data mart that says whether it and all of its sources are loaded.
+
+    Unlike the status report, it also counts the members that have had no load since yesterday.
+    """
     return datamarts.datamart_readiness(*read_tables(spark, data_dir, "table_loads", "mart_sources"), as_of.date())
 
 
 def datamart_eta(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Each data mart's tasks with their status and their predicted start and end."""
+    """Each data mart's tasks with their status and their predicted start and end.
+
+    Predictions add the task's mean wait and mean run time over the last four days' successes to its current
+    run.
+    """
     return datamarts.datamart_eta(*read_tables(spark, data_dir, "task_runs", "mart_sources"), as_of.date())
 
 
 def unknown_mart_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Entries of the hand-kept source list that match no load, and so never show on a dashboard."""
+    """Entries of the hand-kept source list that match no load, and so never show on a dashboard.
+
+    Where a loaded table differs only in case or outer spaces, it is suggested.
+    """
     return datamarts.unknown_mart_sources(*read_tables(spark, data_dir, "table_loads", "mart_sources"))
 
 
@@ -37,15 +51,24 @@ def daily_load_summary(spark: SparkSession, data_dir: str, as_of: datetime = DEF
 
 
 def task_duration_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each task's mean wait, typical run time and number of unusually long runs."""
+    """Each task's mean wait, typical run time and number of unusually long runs.
+
+    Only successful runs count. Unusually long means more than 1.5 quartile ranges above the third quartile.
+    """
     return datamarts.task_duration_profile(read_table(spark, data_dir, "task_runs"))
 
 
 def channel_response_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every campaign, whether the chance of a response depends on the contact channel."""
+    """For every campaign, whether the chance of a response depends on the contact channel.
+
+    This is a chi-square test of channel against answered or not, with each contact counted once.
+    """
     return campaigns.channel_response_test(*read_tables(spark, data_dir, "contact_history", "contact_responses"))
 
 
 def unmatched_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Responses per day and channel that belong to no known contact."""
+    """Responses per day and channel that belong to no known contact.
+
+    No campaign report counts them, so a rise here points to a gap in the contact feed.
+    """
     return campaigns.unmatched_responses(*read_tables(spark, data_dir, "contact_history", "contact_responses"))

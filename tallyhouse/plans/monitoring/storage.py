@@ -30,7 +30,10 @@ def monthly_index_audit(
     as_of: datetime = DEFAULT_AS_OF,
     schemas: Sequence[str] = indexes.AUDITED_SCHEMAS,
 ) -> DataFrame:
-    """Rebuild the four index audits as one unit and log the steps; returns what each one wrote."""
+    """Rebuild the four index audits as one unit and log the steps; returns what each one wrote.
+
+    A run that fails leaves last month's reports and the log untouched.
+    """
     snapshots = read_table(spark, data_dir, "catalog_snapshots")
     return indexes.run_index_audit(snapshots, as_of.date(), Warehouse(spark, output_dir), as_of, schemas)
 
@@ -38,40 +41,60 @@ def monthly_index_audit(
 def rarely_used_indexes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Indexes that are hardly scanned and back no foreign key, marking those that look safe to delete."""
+    """Indexes that are hardly scanned and back no foreign key, marking those that look safe to delete.
+
+    Rare means under 50 scans. Unique indexes enforce a rule and are left out, except primary keys, which are
+    flagged.
+    """
     return _store_audit(indexes.rarely_used_indexes, spark, data_dir, output_dir, as_of)
 
 
 def nullable_indexes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Full, non-unique indexes whose leading column allows nulls."""
+    """Full, non-unique indexes whose leading column allows nulls.
+
+    A partial index without the null rows would be smaller. The largest indexes come first.
+    """
     return _store_audit(indexes.nullable_indexes, spark, data_dir, output_dir, as_of)
 
 
 def overlapping_indexes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Indexes whose columns all occur in a later index of the same table."""
+    """Indexes whose columns all occur in a later index of the same table.
+
+    The order of the columns is ignored, so a pair is a hint to look at and no proof that one index is
+    needless.
+    """
     return _store_audit(indexes.overlapping_indexes, spark, data_dir, output_dir, as_of)
 
 
 def duplicate_indexes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Groups of indexes with the same columns, operator classes and collations."""
+    """Groups of indexes with the same columns, operator classes and collations.
+
+    Here the order of the columns counts and flags do not: a unique index can duplicate a plain one.
+    """
     return _store_audit(indexes.duplicate_indexes, spark, data_dir, output_dir, as_of)
 
 
 def unindexed_foreign_keys(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Foreign keys that no index covers."""
+    """Foreign keys that no index covers.
+
+    Without such an index, every change of a parent row scans the whole child table.
+    """
     return _store_audit(indexes.unindexed_foreign_keys, spark, data_dir, output_dir, as_of)
 
 
 def cold_large_tables(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, analysed_by: date = DEFAULT_ANALYSED_BY
 ) -> DataFrame:
-    """Large tables that are hardly written to and have not been analysed lately."""
+    """Large tables that are hardly written to and have not been analysed lately.
+
+    Large means 13 GB or more, and hardly written means fewer writes than 1% of the rows.
+    """
     return catalog.cold_large_tables(read_table(spark, data_dir, "catalog_snapshots"), as_of.date(), analysed_by)

@@ -20,12 +20,18 @@ def _regional_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def descriptive_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Describe every numeric column of the insured, and store the study's chart and test tables."""
+    """Describe every numeric column of the insured, and store the study's chart and test tables.
+
+    Each column uses its own finite values, and all quantiles are exact.
+    """
     return insurance.descriptive_study(read_table(spark, data_dir, "insured_people"), Warehouse(spark, output_dir))
 
 
 def group_center_and_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The centre and spread of body mass index and charges per region."""
+    """The centre and spread of body mass index and charges per region.
+
+    People without a region form a group of their own. Medians and modes are exact.
+    """
     summary = quantiles.describe(_regional_values(spark, data_dir), _REGION_AND_MEASURE)
     return summary.select(
         *_REGION_AND_MEASURE, "n", "mean", "median", "mode_value", "value_range", "std", "iqr_midpoint"
@@ -33,12 +39,18 @@ def group_center_and_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approximate_quartiles(spark: SparkSession, data_dir: str, rank_error: float = 0.001) -> DataFrame:
-    """Quartiles of body mass index and charges per region, from a single pass."""
+    """Quartiles of body mass index and charges per region, from a single pass.
+
+    Use it where the exact ones cost too much: it needs no sort.
+    """
     return quantiles.approximate_quartiles(_regional_values(spark, data_dir), _REGION_AND_MEASURE, rank_error)
 
 
 def numeric_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten equal bins for every numeric column of the insured."""
+    """Ten equal bins for every numeric column of the insured.
+
+    Empty bins are listed, and the largest value falls into the last one.
+    """
     return insurance.numeric_histograms(read_table(spark, data_dir, "insured_people"))
 
 
@@ -58,28 +70,43 @@ def stacked_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mean_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Confidence intervals for mean body mass index and charges, from a sample and from everyone."""
+    """Confidence intervals for mean body mass index and charges, from a sample and from everyone.
+
+    The intervals reach 1.96 and 3 standard errors to either side of the mean. The sample has 140 people.
+    """
     return insurance.mean_confidence_intervals(read_table(spark, data_dir, "insured_people"))
 
 
 def sampling_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How mean charges vary over 300 random samples of 12 people."""
+    """How mean charges vary over 300 random samples of 12 people.
+
+    It shows the central limit theorem at work: the means are nearly normal although charges are skewed.
+    """
     return insurance.charges_sampling_distribution(read_table(spark, data_dir, "insured_people"))
 
 
 def qq_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The points of normal quantile plots of body mass index and charges."""
+    """The points of normal quantile plots of body mass index and charges.
+
+    Every value is a point. Normal data lies along the diagonal.
+    """
     return normality.qq_points(insurance.main_measure_scores(read_table(spark, data_dir, "insured_people")))
 
 
 def box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quartiles, whiskers and outlier counts of the epidemic figures."""
+    """Quartiles, whiskers and outlier counts of the epidemic figures.
+
+    Whiskers end at the furthest values within 1.5 quartile ranges of the box.
+    """
     values = measure_values(read_table(spark, data_dir, "case_reports"), ["cases", "deaths", "population", "rate_14d"])
     return quantiles.box_summary(values, ["measure"]).drop("fence_low", "fence_high")
 
 
 def high_death_days(spark: SparkSession, data_dir: str, threshold: int = epidemic.HIGH_DEATHS) -> DataFrame:
-    """The territories where a day's deaths exceeded the threshold, and on how many days."""
+    """The territories where a day's deaths exceeded the threshold, and on how many days.
+
+    A day that is reported twice counts once, and its reports are not added up.
+    """
     return epidemic.high_death_days(read_table(spark, data_dir, "case_reports"), threshold)
 
 
@@ -89,18 +116,27 @@ def cumulative_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_density_histograms(spark: SparkSession, data_dir: str, bins: int = 7) -> DataFrame:
-    """A density histogram of every feature within every class of specimens."""
+    """A density histogram of every feature within every class of specimens.
+
+    Each has area 1 over its class's own range, so classes of different size can be compared.
+    """
     values = feature_values(specimens.labelled(read_table(spark, data_dir, "specimens")))
     return charts.histogram(values, bins, ["label", "feature_no"])
 
 
 def class_density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A kernel density beside the fitted normal density for every class and feature."""
+    """A kernel density beside the fitted normal density for every class and feature.
+
+    Where the two differ much, Gaussian Naive Bayes rests on a wrong assumption.
+    """
     values = feature_values(specimens.labelled(read_table(spark, data_dir, "specimens")))
     return charts.density_against_normal(values, ["label", "feature_no"])
 
 
 def violin_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every feature's density curve, extremes and median."""
+    """Every feature's density curve, extremes and median.
+
+    The bandwidth follows Scott's rule. Constant features have no curve.
+    """
     values = feature_values(specimens.complete(read_table(spark, data_dir, "specimens")))
     return charts.violins(values, ["feature_no"])

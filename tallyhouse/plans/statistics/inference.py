@@ -21,52 +21,80 @@ MAIN_REGIONS = ("northeast", "northwest", "southeast", "southwest")
 
 
 def ks_normality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Kolmogorov-Smirnov tests of body mass index and charges for normality."""
+    """Kolmogorov-Smirnov tests of body mass index and charges for normality.
+
+    Values are standardised by their own mean and deviation, and the p-value is the large-sample one.
+    """
     return insurance.ks_normality(insurance.main_measure_scores(read_table(spark, data_dir, "insured_people")))
 
 
 def two_region_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Student's test of body mass index in two regions, with checks of normality and equal variances."""
+    """Student's test of body mass index in two regions, with checks of normality and equal variances.
+
+    All four tests are reported, whatever the checks find. Shapiro-Wilk has no p-value above 5000 values.
+    """
     return insurance.two_region_comparison(read_table(spark, data_dir, "insured_people"))
 
 
 def segment_assumption_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every age, tests of normal body mass index and of equal variances and means across regions."""
+    """For every age, tests of normal body mass index and of equal variances and means across regions.
+
+    Regions with a single distinct value are left out, as are ages with fewer than two other regions.
+    """
     return insurance.segment_assumption_checks(read_table(spark, data_dir, "insured_people"))
 
 
 def bmi_anova_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Whether region, sex and their interaction affect body mass index, with stored pairwise tests."""
+    """Whether region, sex and their interaction affect body mass index, with stored pairwise tests.
+
+    It runs on the prepared, distinct records. The two-way table has Type II sums, which suit unbalanced
+    groups.
+    """
     return insurance.bmi_anova_study(read_table(spark, data_dir, "insured_people"), Warehouse(spark, output_dir))
 
 
 def bonferroni_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Student's tests of body mass index for every pair of regions, with the Bonferroni correction."""
+    """Student's tests of body mass index for every pair of regions, with the Bonferroni correction.
+
+    Each test pools the variance of its two regions only.
+    """
     return insurance.region_bonferroni_pairs(read_table(spark, data_dir, "insured_people"))
 
 
 def tukey_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tukey's test of body mass index between regions, and between combinations of sex and region."""
+    """Tukey's test of body mass index between regions, and between combinations of sex and region.
+
+    The variance is pooled over all groups, and the intervals hold together at 95%.
+    """
     return insurance.tukey_pairs(read_table(spark, data_dir, "insured_people"))
 
 
 def chi_square_fit(
     spark: SparkSession, data_dir: str, expected: Mapping[str, float] | Sequence[str] = MAIN_REGIONS
 ) -> DataFrame:
-    """For every age, whether people are spread over the regions as expected: by default, evenly."""
+    """For every age, whether people are spread over the regions as expected: by default, evenly.
+
+    People in other regions are left out. An expected region in which nobody lives counts as 0.
+    """
     people = read_table(spark, data_dir, "insured_people").where("age IS NOT NULL")
     return contingency.goodness_of_fit(people, "region", expected, ["age"])
 
 
 def chi_square_independence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the number of children depends on the region, and smoking on sex."""
+    """Whether the number of children depends on the region, and smoking on sex.
+
+    Every cell shows its observed and expected count. A table of two by two gets Yates' correction.
+    """
     smoker = F.when(F.col("smoker").isin(*insurance.SMOKER_CODES), F.col("smoker"))
     pairs = {"region_children": ("region", "children"), "sex_smoker": ("sex", smoker)}
     return contingency.independence_tests(read_table(spark, data_dir, "insured_people"), pairs)
 
 
 def order_value_anova(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the value of an order differs by its customer's world region."""
+    """Whether the value of an order differs by its customer's world region.
+
+    This is a one-way analysis of variance. Orders that cannot be traced to a region are left out.
+    """
     orders, customers, nations, regions = read_tables(spark, data_dir, "orders", "customer", "nation", "region")
     homes = (
         customers.join(nations, F.expr("c_nationkey = n_nationkey"))
@@ -79,19 +107,28 @@ def order_value_anova(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pearson_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pearson's correlation for every pair of the insured's numeric columns."""
+    """Pearson's correlation for every pair of the insured's numeric columns.
+
+    Each pair uses all rows in which both of its values are finite.
+    """
     people = read_table(spark, data_dir, "insured_people")
     return regression.pearson_correlations(people, numeric_columns(people, exclude=[insurance.ID]))
 
 
 def linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A line of charges on body mass index per smoker group, and every record's fitted value."""
+    """A line of charges on body mass index per smoker group, and every record's fitted value.
+
+    Records without charges take no part in the fit but still get a fitted value.
+    """
     fitted = regression.with_fitted_line(read_table(spark, data_dir, "insured_people"), "bmi", "charges", ["smoker"])
     return fitted.select(insurance.ID, "smoker", "n_fit", "slope", "intercept", "fitted")
 
 
 def long_series_forecast(spark: SparkSession, data_dir: str, horizon: int = regression.FORECAST_HORIZON) -> DataFrame:
-    """Treat all events as one series in time, and predict each value some rows ahead."""
+    """Treat all events as one series in time, and predict each value some rows ahead.
+
+    Later values are regressed on current ones, so the last ``horizon`` rows carry the forecast.
+    """
     events = read_table(spark, data_dir, "events").select("ts", "event_id", "value")
     series = with_row_numbers(events.where(F.isnotnull("ts") & is_finite("value")), events.columns)
     forecast = regression.shift_forecast(series.select("row_no", "value"), horizon=horizon)

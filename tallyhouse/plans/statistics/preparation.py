@@ -20,30 +20,46 @@ def first_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
 
 
 def exact_size_sample(spark: SparkSession, data_dir: str, size: int = SAMPLE_SIZE, seed: int = 0) -> DataFrame:
-    """A repeatable sample of the insured, of exactly the given size."""
+    """A repeatable sample of the insured, of exactly the given size.
+
+    Rows are drawn by a hash of the seed and their id, so a smaller sample is the beginning of a larger one.
+    """
     people = read_table(spark, data_dir, "insured_people")
     return sampling.exact_sample(people, size, ID, seed).select(ID, "draw_no", *people.drop(ID).columns)
 
 
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The values of the insured's category columns, with counts and shares."""
+    """The values of the insured's category columns, with counts and shares.
+
+    Text is compared exactly, which is how variants such as ``No`` and ``no`` come to light.
+    """
     return profiling.value_counts(read_table(spark, data_dir, "insured_people"), ["sex", "smoker", "region"])
 
 
 def rescale_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Body mass index and charges as z-scores and scaled to unit length."""
+    """Body mass index and charges as z-scores and scaled to unit length.
+
+    Every row stays. Results are null where the value is missing or its column is constant.
+    """
     people = read_table(spark, data_dir, "insured_people")
     values = cleaning.measure_values(people, MAIN_MEASURES, keep=[ID], keep_missing=True)
     return cleaning.rescale(values, ["measure"]).drop("value")
 
 
 def prepare_insured_people(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Even out decimals, encode the smoker flag and merge duplicate records."""
+    """Even out decimals, encode the smoker flag and merge duplicate records.
+
+    Records that are equal only after rounding to three decimals are duplicates too. Each keeps its smallest
+    id and its number of copies.
+    """
     return insurance.prepare_people(read_table(spark, data_dir, "insured_people"), Warehouse(spark, output_dir))
 
 
 def missing_value_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 2) -> DataFrame:
-    """Count the gaps in the case reports, and store the reports without their sparsest columns."""
+    """Count the gaps in the case reports, and store the reports without their sparsest columns.
+
+    Null and NaN are missing; empty text and zero are not.
+    """
     warehouse = Warehouse(spark, output_dir)
     reports = read_table(spark, data_dir, "case_reports")
     profile = warehouse.replace("missing_values", profiling.missing_profile(reports))
@@ -57,7 +73,11 @@ def complete_case_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_case_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Drop the case reports' sparsest columns, fill the other gaps and remove duplicates."""
+    """Drop the case reports' sparsest columns, fill the other gaps and remove duplicates.
+
+    Unknown names become ``other`` and unknown figures the column's median. Negative counts are corrections
+    and stay.
+    """
     return epidemic.clean_case_reports(read_table(spark, data_dir, "case_reports"), Warehouse(spark, output_dir))
 
 
@@ -67,6 +87,9 @@ def _error_pattern(message: str) -> str:
 
 
 def apply_user_function(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce every task run's error message to its pattern, with a plain Python function."""
+    """Reduce every task run's error message to its pattern, with a plain Python function.
+
+    Errors that differ only in their numbers get the same pattern and can then be counted together.
+    """
     pattern = cleaning.apply_function("error_desc", _error_pattern, "string")
     return read_table(spark, data_dir, "task_runs").select("task_run_id", pattern.alias("error_pattern"))

@@ -14,18 +14,27 @@ def _read_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_basket_items(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    """The most bought items, with their share of all purchases and their purchases per basket."""
+    """The most bought items, with their share of all purchases and their purchases per basket.
+
+    An item that is in a basket twice counts twice.
+    """
     return baskets.top_items(_read_baskets(spark, data_dir), k)
 
 
 def frequent_itemsets(spark: SparkSession, data_dir: str, min_support: float = 0.04) -> DataFrame:
-    """All sets of items that are bought together in at least the given share of baskets."""
+    """All sets of items that are bought together in at least the given share of baskets.
+
+    Empty baskets count towards the total, and an item counts once per basket.
+    """
     return baskets.frequent_itemsets(_read_baskets(spark, data_dir), min_support).drop("all_baskets")
 
 
 def association_rules(
     spark: SparkSession, data_dir: str, min_support: float = 0.04, min_confidence: float = 0.2, min_lift: float = 0.0
 ) -> DataFrame:
-    """Rules of the form "who buys these also buys those", with support, confidence and lift."""
+    """Rules of the form "who buys these also buys those", with support, confidence and lift.
+
+    Both sides may have several items. A rule is strong from a confidence of 0.3 and a lift of 1.0001.
+    """
     itemsets = baskets.frequent_itemsets(_read_baskets(spark, data_dir), min_support)
     return baskets.association_rules(itemsets, min_confidence, min_lift)

@@ -24,7 +24,10 @@ from tallyhouse.streaming.process_alerts import ALERTS_SCHEMA, ALERTS_TABLE, fol
 def offers_inbox_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Load and archive each new offer workbook exactly once; returns every file's outcome."""
+    """Load and archive each new offer workbook exactly once; returns every file's outcome.
+
+    Files are treated exactly as by ``load_offers``.
+    """
     warehouse = Warehouse(spark, output_dir)
     arrivals = in_inbox(stream_table(spark, data_dir, "landed_files"), "offers")
     watch_offer_inbox(arrivals, warehouse, clock=lambda: as_of, interval=None).awaitTermination()
@@ -32,14 +35,20 @@ def offers_inbox_stream(
 
 
 def process_log_alerts_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Follow the process log and keep the table of unfinished and slow runs."""
+    """Follow the process log and keep the table of unfinished and slow runs.
+
+    A start is unfinished until its end arrives; an alert that a later row disproves is withdrawn.
+    """
     warehouse = Warehouse(spark, output_dir)
     follow_process_log(stream_table(spark, data_dir, "process_log"), warehouse, interval=None).awaitTermination()
     return warehouse.read(ALERTS_TABLE, ALERTS_SCHEMA)
 
 
 def campaign_responses_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Follow contacts and responses and keep their counts per campaign, day and channel."""
+    """Follow contacts and responses and keep their counts per campaign, day and channel.
+
+    All days are kept. A response that arrives before its contact is counted as soon as the contact is there.
+    """
     warehouse = Warehouse(spark, output_dir)
     contacts = stream_table(spark, data_dir, "contact_history")
     responses = stream_table(spark, data_dir, "contact_responses")
@@ -48,7 +57,10 @@ def campaign_responses_stream(spark: SparkSession, data_dir: str, output_dir: st
 
 
 def latest_load_upsert_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Follow the load records and keep the latest load of every warehouse table."""
+    """Follow the load records and keep the latest load of every warehouse table.
+
+    A record that arrives late raises ``n_loads`` but never replaces a later load.
+    """
     warehouse = Warehouse(spark, output_dir)
     follow_loads(stream_table(spark, data_dir, "table_loads"), warehouse, interval=None).awaitTermination()
     return warehouse.read(STATUS_TABLE, STATUS_SCHEMA)

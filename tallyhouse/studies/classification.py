@@ -126,13 +126,11 @@ def naive_bayes_study(specimens: DataFrame, warehouse: Warehouse, holdout: Holdo
 
     def evaluate(model: str) -> DataFrame:
         stored = warehouse.replace(f"{model}_predictions", models[model]().select("id", "subset", "label", "predicted"))
-        scores = (
-            metrics.accuracy(stored.where(F.col("subset") == subset)).select(
-                *named(model=repr(model), subset=repr(subset)), "*"
-            )
+        per_subset = (
+            metrics.accuracy(stored.where(F.col("subset") == subset)).withColumn("subset", F.lit(subset))
             for subset in ("train", "test")
         )
-        return union_all(scores)
+        return union_all(per_subset).select(F.lit(model).alias("model"), "subset", "n_rows", "accuracy")
 
     scores = run_concurrently(specimens.sparkSession, {model: partial(evaluate, model) for model in models})
     return union_all(scores.values())

@@ -30,6 +30,8 @@ SWEEP_MIN_GAIN = 1e-3
 
 MAP_TABLE = "cluster_map"
 
+_CENTRES_SCHEMA = "centre_no int, cluster_id int, cluster_size bigint, center array<double>"
+
 
 def kmeans_clusters(points: Points, k: int = CLUSTERS, seed: int = CLUSTER_SEED) -> tuple[DataFrame, DataFrame]:
     """Each point with its cluster's number, size and centre, and the table of these clusters.
@@ -43,9 +45,7 @@ def kmeans_clusters(points: Points, k: int = CLUSTERS, seed: int = CLUSTER_SEED)
         assigned = materialize(points.rows.select("id", "label", fitted.nearest().alias("centre_no")))
         firsts = assigned.groupBy("centre_no").agg(*named(first="min(id)")).orderBy("first").take(k)
         rows = [(no, rank, int(fitted.sizes[no]), fitted.centres[no].tolist()) for rank, (no, _) in enumerate(firsts)]
-    centres = local_frame(
-        points.spark, "centre_no int, cluster_id int, cluster_size bigint, center array<double>", rows
-    )
+    centres = local_frame(points.spark, _CENTRES_SCHEMA, rows)
     return assigned.join(F.broadcast(centres), "centre_no").drop("centre_no"), centres.drop("centre_no").coalesce(1)
 
 
@@ -74,9 +74,8 @@ def specimen_map(points: Points, seed: int = MAP_SEED) -> DataFrame:
 
 def group_sizes(df: DataFrame, groupings: Sequence[str]) -> DataFrame:
     """The size of every group under each of several groupings, such as clusters beside true classes."""
-    return df.unpivot([], list(groupings), "grouping", "group_id").groupBy("grouping", "group_id").agg(
-        *named(size="count(*)")
-    )
+    memberships = df.unpivot([], list(groupings), "grouping", "group_id")
+    return memberships.groupBy("grouping", "group_id").agg(*named(size="count(*)"))
 
 
 def compare_clusterings(specimens: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -114,10 +114,8 @@ def prepare_people(people: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     Stores the result with a report of the surplus copies, and returns it.
     """
-    evened = {name: F.bround(finite(name), DECIMALS) for name in MAIN_MEASURES}
-    prepared = materialize(
-        deduplicate(people.withColumns({**evened, "smoker": encode_flag("smoker", SMOKER_CODES)}), ID)
-    )
+    evened = people.withColumns({name: F.bround(finite(name), DECIMALS) for name in MAIN_MEASURES})
+    prepared = materialize(deduplicate(evened.withColumn("smoker", encode_flag("smoker", SMOKER_CODES)), ID))
     if not deduplicate(prepared.drop(ID, "copies")).where("copies > 1").isEmpty():
         raise RuntimeError("duplicate records remain after preparation")
     warehouse.commit(replace={PREPARED_TABLE: prepared, "duplicate_report": duplicate_report(prepared)})
@@ -185,9 +183,8 @@ def segment_assumption_checks(people: DataFrame, segment: str = "age", group: st
     values = bmi_values(people, segment, group)
     moments = group_moments(values, [segment, group]).where("squares > 0")
     kept = lookup(values, moments.select(segment, group), [segment, group], "left_semi")
-    shapiro = normality.shapiro_wilk(kept, [segment]).select(
-        segment, *named(shapiro_w="statistic", shapiro_p="p_value")
-    )
+    shapiro = normality.shapiro_wilk(kept, [segment])
+    shapiro = shapiro.select(segment, *named(shapiro_w="statistic", shapiro_p="p_value"))
     variances = bartlett(moments, [segment]).select(segment, *named(bartlett="statistic", bartlett_p="p_value"))
     means = one_way_anova(moments, [segment]).where("n_groups > 1").withColumnRenamed("p_value", "f_p")
     joined = means.join(variances, segment).join(shapiro, segment)
