@@ -26,8 +26,8 @@ from tallyhouse.learning.scoring import linear_formula
 from tallyhouse.learning.vectors import flattened, from_matrix, to_lists, to_matrix
 from tallyhouse.runtime import materialize
 
-EXCHANGES = 4
-EPOCHS_PER_EXCHANGE = 20
+EPOCHS = 80
+MIN_EXCHANGES = 4
 FIRST_STEP = 2.5
 # The starting map is the principal plane, scaled to this deviation along its first axis.
 START_SPREAD = 5.0
@@ -56,13 +56,16 @@ def embed(
 
     positions = _principal_plane(points)
     forces = _Forces.fit(min_distance)
-    for exchange in range(EXCHANGES):
+    # The more often space is cut, the more ties lead out of a cell and the sooner its view grows stale.
+    exchanges = max(MIN_EXCHANGES, index.cells.depth + 1)
+    for exchange in range(exchanges):
+        epochs = range(exchange * EPOCHS // exchanges, (exchange + 1) * EPOCHS // exchanges)
         # Besides the points it watches, every cell is sent a fresh random share of all points as repellers.
         random_cell = f"int(pmod(xxhash64(id, {seed:d}, {exchange}), {index.cells.count}))"
         repellers = positions.select("*", *named(cell=random_cell, repels="true"))
         sent = repellers.unionByName(watched.join(positions, "id", "left").select("*", *named(repels="false")))
         by_cell = group_cells(ties, index.cells.count).cogroup(group_cells(sent, index.cells.count))
-        positions = materialize(by_cell.applyInArrow(partial(_relax, forces, seed, exchange), _POSITIONS))
+        positions = materialize(by_cell.applyInArrow(partial(_relax, forces, seed, epochs), _POSITIONS))
     return positions
 
 
@@ -139,7 +142,7 @@ def _pack_ties(edges: pa.Table) -> pa.Table:
     return pa.table({"cell": edges["cell"][:1], **{name: from_matrix(values[None]) for name, values in lists.items()}})
 
 
-def _relax(forces: _Forces, seed: int, exchange: int, ties: pa.Table, sent: pa.Table) -> pa.Table:
+def _relax(forces: _Forces, seed: int, epochs: range, ties: pa.Table, sent: pa.Table) -> pa.Table:
     """One cell's epochs between two exchanges: new positions for its points, given all that it was sent."""
     if not len(ties):
         return sent.select(["id", "x", "y"]).slice(0, 0)
@@ -151,12 +154,12 @@ def _relax(forces: _Forces, seed: int, exchange: int, ties: pa.Table, sent: pa.T
     own_ids, heads, tails, weights = (flattened(ties[name]) for name in ("own", "heads", "tails", "weights"))
     own = np.searchsorted(flattened(ties["watched"]), own_ids)
     degrees = np.bincount(heads, weights)
-    chance = np.random.default_rng([seed, exchange, ties["cell"][0].as_py()])
-    for epoch in range(EPOCHS_PER_EXCHANGE):
+    chance = np.random.default_rng([seed, epochs.start, ties["cell"][0].as_py()])
+    for epoch in epochs:
         active = np.flatnonzero(chance.random(len(weights), np.float32) < weights)
         pulls = np.zeros(len(own), np.complex64)
         np.add.at(pulls, heads[active], forces.pull(positions[tails[active]] - positions[own[heads[active]]]))
         pushes = forces.push(positions[own, None] - chance.choice(repellers, (len(own), REPELLERS))).mean(axis=1)
-        step = FIRST_STEP * (1 - (exchange + epoch / EPOCHS_PER_EXCHANGE) / EXCHANGES)
+        step = FIRST_STEP * (1 - epoch / EPOCHS)
         positions[own] += step * (pulls / degrees + REPULSION * pushes)
     return pa.table({"id": own_ids, "x": positions[own].real.astype(float), "y": positions[own].imag.astype(float)})

@@ -26,7 +26,7 @@ from tallyhouse.learning.points import Points
 from tallyhouse.learning.vectors import exact_distances, kth_distance_bound, pairs_within, to_lists, to_matrix
 
 # An approximate search visits only the cells within this share of the exact search's radius.
-APPROXIMATE_REACH = 0.4
+APPROXIMATE_REACH = 0.45
 QUERIES_PER_MERGE = 2048
 
 _VISITS = "id bigint, home int, features array<double>, side bigint, radius double, cell array<int>"

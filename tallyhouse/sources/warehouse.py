@@ -13,7 +13,7 @@ import threading
 import uuid
 from collections.abc import Mapping, Sequence
 from functools import partial
-from typing import Any, Literal
+from typing import Any, Literal, get_args
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +27,12 @@ Tables = Mapping[str, DataFrame]
 Mode = Literal["append", "replace"]
 
 
+def check_mode(mode: str) -> None:
+    """Refuse anything but the two ways of writing a table."""
+    if mode not in get_args(Mode):
+        raise ValueError(f"mode must be 'append' or 'replace', not {mode!r}")
+
+
 def align_columns(df: DataFrame, schema: StructType) -> DataFrame:
     """Arrange ``df`` as ``schema`` by column name. Unlisted columns are null; unknown ones are refused."""
     present = df.columns
@@ -78,8 +84,7 @@ class Warehouse:
 
     def write(self, tables: Tables, mode: Mode) -> None:
         """Append to all of ``tables`` or replace them all, as the caller's ``mode`` says."""
-        if mode not in ("append", "replace"):
-            raise ValueError(f"mode must be 'append' or 'replace', not {mode!r}")
+        check_mode(mode)
         self.commit(**{mode: tables})
 
     def update(self, name: str, assignments: Mapping[str, Column], where: Column | None = None) -> None:

@@ -1,5 +1,7 @@
 """Every job whose result SQL can state returns exactly that result, on ordinary and on spoiled tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallyhouse.plans import equivalent_sql
@@ -11,17 +13,30 @@ SQL = equivalent_sql()
 
 
 @pytest.fixture(scope="module")
-def odd_dir(data_root, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("odd")
-    write_odd_tables(data_root / "sf0.001", folder)
-    return str(folder)
+def folders(data_root, data_dir, tmp_path_factory):
+    spoiled = tmp_path_factory.mktemp("spoiled")
+    write_odd_tables(data_root / "sf0.001", spoiled)
+    return {"ordinary": data_dir, "spoiled": str(spoiled)}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The jobs of all selected tests, started side by side because each alone leaves most cores idle."""
+
+    def run(name, tables):
+        result = all_jobs()[name](spark, folders[tables])
+        return result.columns, result.collect()
+
+    selected = [test.callspec.params for test in request.session.items if test.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
+@pytest.mark.parametrize("tables", ["ordinary", "spoiled"])
 @pytest.mark.parametrize("name", SQL)
-def test_job_matches_its_sql(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    columns, expected = run_sql(folder, SQL[name])
-    result = all_jobs()[name](spark, folder)
-    assert result.columns == columns
-    assert_rows(result, expected)
+def test_job_matches_its_sql(folders, results, name, tables):
+    expected_columns, expected_rows = run_sql(folders[tables], SQL[name])
+    columns, rows = results[name, tables].result()
+    assert columns == expected_columns
+    assert_rows(rows, expected_rows)
