@@ -52,7 +52,7 @@ class Parametric(Distribution):
         return local_frame(values.sparkSession, fitted.schema.toDDL(), rows)
 
     def score(self, rows: DataFrame, fitted: DataFrame, feature_nos: Sequence[int], labels: Sequence[int]) -> DataFrame:
-        # The parameters become literals of one expression, so scoring moves no rows.
+        # The fitted table is already local. Its values become literals, so scoring moves no rows.
         terms: dict[int, list[str]] = {label: [] for label in labels}
         for row in sorted(fitted.collect()):
             parameters = {name: f"double('{row[name]}')" for name in self.estimates}

@@ -30,6 +30,7 @@ def _with_neighbor_results(queries: DataFrame, train: DataFrame, k: int, results
     """
     folds = [name for name in train.columns if name == "fold"]
     train, queries = with_fingerprint(train, *folds), with_fingerprint(queries, *folds)
+    # Spark applies this limit before the shuffle too, so no task receives a whole group of copies.
     numbered = train.withColumn("copy_no", F.row_number().over(Window.partitionBy(*FINGERPRINT).orderBy("id")))
     index = CellIndex.of(Points.of(numbered.where(F.col("copy_no") <= k).drop("copy_no", *FINGERPRINT)))
     distinct = Points.of(queries.groupBy(*FINGERPRINT, "features", *folds).agg(*named(id="min(id)")))

@@ -81,6 +81,7 @@ def ward_clusters(points: Points, k: int, seed: int, leaves: int = LEAVES) -> tu
         (number, names[merge.kept], names[merge.absorbed], (2 * merge.cost) ** 0.5, merge.size)
         for number, merge in enumerate(merges, start=1)
     ]
+    # The table has at most ``leaves`` rows, however many points there are.
     assignments = pooled.join(F.broadcast(leaf_table), "leaf").drop("leaf")
     return assignments, local_frame(points.spark, _MERGES_SCHEMA, merge_rows).coalesce(1)
 

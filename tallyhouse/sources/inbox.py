@@ -33,7 +33,10 @@ def read_inbox(spark: SparkSession, data_dir: str, inbox: str) -> DataFrame:
 
 
 def scan_directory(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
-    """The files ``<path>/<folder>/<file_name>``, as a table or as a stream of new arrivals."""
+    """The files ``<path>/<folder>/<file_name>``, as a table or as a stream of new arrivals.
+
+    Spark does not list files whose names begin with a dot or an underscore.
+    """
     reader = spark.readStream if streaming else spark.read
     found = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).option("recursiveFileLookup", True).load(path)
     return found.select(

@@ -46,6 +46,7 @@ def kmeans_clusters(points: Points, k: int = CLUSTERS, seed: int = CLUSTER_SEED)
         firsts = assigned.groupBy("centre_no").agg(*named(first="min(id)")).orderBy("first").take(k)
         rows = [(no, rank, int(fitted.sizes[no]), fitted.centres[no].tolist()) for rank, (no, _) in enumerate(firsts)]
     centres = local_frame(points.spark, _CENTRES_SCHEMA, rows)
+    # There are only k centres, and each is the key of a large share of the points.
     return assigned.join(F.broadcast(centres), "centre_no").drop("centre_no"), centres.drop("centre_no").coalesce(1)
 
 

@@ -1,4 +1,4 @@
-"""The reports' rules at their boundaries."""
+"""The reports' rules at their boundaries. All logs, sessions and catalogs here are made up for the tests."""
 
 from datetime import datetime, timedelta
 

@@ -1,4 +1,4 @@
-"""Cutting CSV bytes into records and fields."""
+"""Cutting CSV bytes into records and fields. The texts, some of them damaged, are made up for the tests."""
 
 import csv
 import io

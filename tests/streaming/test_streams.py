@@ -75,6 +75,7 @@ def test_a_watched_directory_loads_each_workbook_once(spark, warehouse, tmp_path
     (sender / "first.xlsx").write_bytes(workbook([offers.SHEET_COLUMNS, [1], [1]]))
     run()
     (sender / "second.xlsx").write_bytes(workbook([offers.SHEET_COLUMNS, [2]]))
+    # A damaged file, made up for the test.
     (sender / "broken.xlsx").write_bytes(b"no workbook")
     crash_after_commit(monkeypatch, run)
     run()

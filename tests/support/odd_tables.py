@@ -1,4 +1,4 @@
-"""A copy of the sample tables in which many values are deliberately spoiled. Keys keep their guarantees."""
+"""A copy of the sample tables with many spoiled values, made up for the tests. Keys keep their guarantees."""
 
 import math
 import random
