@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from tallyhouse.functions.columns import named, quoted
 from tallyhouse.runtime import materialize, materialize_measured
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 ROWS_PER_SALT = 200_000
-MAX_SALTED_KEYS = 10_000
 
 _EXACT_TYPES = ("int", "bigint", "string", "date", "timestamp", "timestamp_ntz")
+_FIXED_BYTES = "8L"
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -41,36 +43,79 @@ def join_summaries(left: DataFrame, right: DataFrame, by: Sequence[str]) -> Data
     return join_null_safe(left, right, by, "left") if by else with_totals(left, right)
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+@dataclass(frozen=True)
+class MeasuredTable:
+    """A table that has been computed once into the shared folder, and its size."""
+
+    frame: DataFrame
+    n_rows: int
+    n_bytes: int
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the table may be broadcast."""
+        return self.n_bytes <= MAX_BROADCAST_BYTES
+
+    def for_join(self) -> DataFrame:
+        """The table as the right side of a join: broadcast if it is small, and shuffled otherwise."""
+        return F.broadcast(self.frame) if self.is_small else self.frame.hint("merge")
+
+
+def measured(table: DataFrame) -> MeasuredTable:
+    """Compute and measure ``table``, so that several lookups can share it."""
+    row_bytes = " + ".join(_value_bytes(quoted(field.name), field.dataType) for field in table.schema)
+    stored, size = materialize_measured(table, rows="count(*)", bytes=f"coalesce(sum(16 + {row_bytes}), 0)")
+    return MeasuredTable(stored, size["rows"], size["bytes"])
+
+
+def lookup(rows: DataFrame, table: DataFrame | MeasuredTable, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to ``table`` on null-safe keys without sending all rows of a key to one task.
 
     ``table`` is computed once and measured. If it is small it is broadcast and ``rows`` do not
     move at all. Otherwise the keys of ``rows`` are counted in an extra pass, and both sides are
-    shuffled with the most frequent keys salted.
+    shuffled with all frequent keys salted.
     """
+    table = table if isinstance(table, MeasuredTable) else measured(table)
     if not keys:
-        return with_totals(rows, materialize(table))
-    row_bytes = f"{8 * (len(table.columns) + 1)} + octet_length(string(struct(*)))"
-    stored, size = materialize_measured(table, bytes=f"coalesce(sum({row_bytes}), 0)")
-    if size["bytes"] <= MAX_BROADCAST_BYTES:
-        return join_null_safe(rows, F.broadcast(stored), keys, how)
-    return _salted_join(rows, stored, keys, how)
+        return with_totals(rows, table.frame)
+    if table.is_small:
+        return join_null_safe(rows, table.for_join(), keys, how)
+    return _salted_join(rows, table.frame, keys, how)
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Spread each frequent key over as many salts as it needs, and repeat its rows of ``table`` for each."""
-    salts = rows.groupBy(*keys).agg(*named(_salts=f"ceil(count(*) / {ROWS_PER_SALT})"))
-    hot = F.broadcast(materialize(salts.where("_salts > 1").orderBy(F.desc("_salts")).limit(MAX_SALTED_KEYS)))
+    hot = measured(rows.groupBy(*keys).agg(*named(_salts=f"ceil(count(*) / {ROWS_PER_SALT})")).where("_salts > 1"))
+    if not hot.n_rows:
+        return join_null_safe(rows, table.hint("merge"), keys, how)
     # A retried task must give each row the same salt, so it comes from the input partition and exact values only.
     exact = [quoted(name) for name, data_type in rows.dtypes if data_type in _EXACT_TYPES]
+    hashed = rows.withColumn("_salt", F.xxhash64(F.spark_partition_id(), *exact))
     salted_rows = (
-        join_null_safe(rows.withColumn("_salt", F.xxhash64(F.spark_partition_id(), *exact)), hot, keys, "left")
+        join_null_safe(hashed, hot.for_join(), keys, "left")
         .withColumn("_salt", F.expr("pmod(_salt, coalesce(_salts, 1))"))
         .drop("_salts")
     )
     repeated_table = (
-        join_null_safe(table, hot, keys, "left")
+        join_null_safe(table, hot.for_join(), keys, "left")
         .withColumn("_salt", F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))"))
         .drop("_salts")
     )
     return join_null_safe(salted_rows, repeated_table.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _value_bytes(value: str, data_type: DataType) -> str:
+    """A formula for the bytes that a value takes in one of Spark's rows."""
+    if isinstance(data_type, (StringType, BinaryType)):
+        return f"16L + coalesce(octet_length({value}), 0)"
+    if isinstance(data_type, StructType):
+        fields = (_value_bytes(f"{value}.{quoted(field.name)}", field.dataType) for field in data_type)
+        return " + ".join(["16L", *fields])
+    if isinstance(data_type, MapType):
+        keys = _value_bytes(f"map_keys({value})", ArrayType(data_type.keyType))
+        return f"{keys} + {_value_bytes(f'map_values({value})', ArrayType(data_type.valueType))}"
+    if isinstance(data_type, ArrayType):
+        each = _value_bytes("item", data_type.elementType)
+        total = f"aggregate({value}, 0L, (total, item) -> total + {each})"
+        return f"24L + greatest({f'{each} * size({value})' if each == _FIXED_BYTES else total}, 0)"
+    return _FIXED_BYTES

@@ -37,3 +37,8 @@ def test_a_hot_key_is_spread_over_the_tasks(rows, table):
     placed = joins.lookup(rows, table, ["key"]).withColumn("task", F.spark_partition_id())
     for hot in ("key = 0", "key IS NULL"):
         assert placed.where(hot).groupBy("task").count().agg(F.max("count")).first()[0] < 700
+
+
+def test_nested_values_count_towards_the_size_of_a_table(spark):
+    for value in ("array(repeat('x', 5000))", "map(1, repeat('x', 5000))", "struct(array_repeat(id, 625))"):
+        assert 10_000 <= joins.measured(spark.range(2).selectExpr(f"{value} AS `odd.name`")).n_bytes < 10_500
