@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.columns import named
 from tallyhouse.operators.joins import lookup
-from tallyhouse.runtime import materialize_measured
+from tallyhouse.runtime import materialize
 
-# Once a graph has no more edges than this, one task finishes it.
-MAX_EDGES_IN_ONE_TASK = 1_000_000
+# A task contracts its edges in runs of this many, which bounds its memory.
+EDGES_PER_RUN = 1_000_000
 
 
 def join_roots(roots: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -29,22 +29,31 @@ def join_roots(roots: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.n
             roots = above
 
 
-def connected_components(edges: DataFrame, max_local_edges: int = MAX_EDGES_IN_ONE_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` of the edges ``a``-``b``, the smallest node that it is linked to, as ``component``.
 
-    That smallest node itself has no row. Large graphs shrink by alternating large-star and small-star
-    steps (Kiveris et al. 2014), whose number grows only with the logarithm of the longest chain.
+    That smallest node itself has no row. Small-star and large-star steps (Kiveris et al. 2014) alternate
+    until every component is one star. Their number grows only with the logarithm of the longest chain.
     """
-    before = None
+    downward = edges.where("a != b").select(*named(high="bigint(greatest(a, b))", low="bigint(least(a, b))"))
     while True:
-        downward = edges.where("a != b").select(*named(high="greatest(a, b)", low="least(a, b)")).distinct()
-        downward, state = materialize_measured(downward, edges="count(*)", checksum="bit_xor(xxhash64(high, low))")
-        if state["edges"] <= max_local_edges:
-            return downward.coalesce(1).mapInArrow(_finish, "node bigint, component bigint")
-        if state == before:
+        downward = materialize(_small_star(downward))
+        if _only_stars(downward):
             return downward.toDF("node", "component")
-        before = state
-        edges = _small_star(_large_star(downward))
+        downward = _large_star(downward)
+
+
+def _small_star(downward: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest node that their task can reach from them.
+
+    Contracting before the shuffle as well leaves a hub one edge per run, however many it had.
+    """
+    return _contracted(_contracted(downward).repartition("high"))
+
+
+def _contracted(downward: DataFrame) -> DataFrame:
+    """Replace each run of edges by stars. Sorting gives a retried task the same runs."""
+    return downward.sortWithinPartitions("high", "low").mapInArrow(_contract, "high bigint, low bigint")
 
 
 def _large_star(downward: DataFrame) -> DataFrame:
@@ -53,15 +62,25 @@ def _large_star(downward: DataFrame) -> DataFrame:
     return lookup(downward, smallest, ["low"]).select("high", *named(low="coalesce(smallest, low)"))
 
 
-def _small_star(downward: DataFrame) -> DataFrame:
-    """Link each node and its smaller neighbours to the smallest of them."""
-    smallest = downward.groupBy("high").agg(*named(smallest="min(low)"))
-    return lookup(downward, smallest, ["high"]).select(*named(a="if(low = smallest, high, low)", b="smallest"))
+def _only_stars(downward: DataFrame) -> bool:
+    """Whether each node either has one edge to a centre, or is a centre."""
+    ends = downward.selectExpr("inline(array((high AS node, 1 AS outer), (low AS node, 0 AS outer)))")
+    degrees = ends.groupBy("node").agg(*named(edges="count(*)", outer="max(outer)"))
+    return not degrees.where("outer = 1 AND edges > 1").count()
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    run = []
+    for batch in batches:
+        run.append(np.column_stack([batch["high"].to_numpy(), batch["low"].to_numpy()]))
+        if sum(map(len, run)) >= EDGES_PER_RUN:
+            yield _stars(np.vstack(run))
+            run = []
+    if run:
+        yield _stars(np.vstack(run))
 
 
-def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ends = [np.column_stack([batch["high"].to_numpy(), batch["low"].to_numpy()]) for batch in batches]
-    if ends:
-        nodes, numbered = np.unique(np.vstack(ends), return_inverse=True)
-        components = nodes[join_roots(np.arange(len(nodes)), *numbered.reshape(-1, 2).T)]
-        yield pa.record_batch({"node": nodes, "component": components}).filter(nodes != components)
+def _stars(ends: np.ndarray) -> pa.RecordBatch:
+    nodes, numbered = np.unique(ends, return_inverse=True)
+    centres = nodes[join_roots(np.arange(len(nodes)), *numbered.reshape(-1, 2).T)]
+    return pa.record_batch({"high": nodes, "low": centres}).filter(nodes != centres)

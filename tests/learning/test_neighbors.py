@@ -80,11 +80,12 @@ def test_a_constant_feature_is_standardized_to_zero(spark):
     assert_rows(points.standardized().rows.select("features"), [([0.0, -1.0],), ([0.0, 1.0],)])
 
 
+@pytest.mark.usefixtures("many_partitions")
 def test_star_steps_settle_long_chains_and_hubs(spark):
     nodes = np.random.default_rng(8).permutation(200).tolist()
     chain, star = nodes[:100], nodes[100:]
     edges = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star)]
-    found = connected_components(local_frame(spark, "a bigint, b bigint", edges), max_local_edges=0)
+    found = connected_components(local_frame(spark, "a bigint, b bigint", edges))
     assert_rows(found, [(node, min(group)) for group in (chain, star) for node in group if node != min(group)])
 
 
