@@ -85,8 +85,7 @@ class _WindowSet:
 
     @classmethod
     def of(cls, benchmark: pa.Table, window: int) -> _WindowSet:
-        texts = benchmark["text"].cast(pa.binary()).to_pylist()
-        words = Slab(b"".join(texts), running_total(np.fromiter(map(len, texts), np.int64))).words(ALPHANUMERIC)
+        words = Slab.of(benchmark["text"].combine_chunks()).words(ALPHANUMERIC)
         items = words.texts()
         lengths = np.minimum(words.counts(), window)[items]
         firsts = np.flatnonzero(np.arange(len(items)) + lengths <= words.firsts[items + 1])

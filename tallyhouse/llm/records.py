@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import named
 from tallyhouse.llm.columns import whole_text
 from tallyhouse.llm.crc32c import masked_crc32c
-from tallyhouse.llm.slabs import SLAB_BYTES, binary_array, limit_arrow_batches, running_total, slabs
+from tallyhouse.llm.slabs import binary_array, limit_arrow_batches, runs_of_bytes, slabs
 from tallyhouse.llm.tokenizing import Tokenizer
 from tallyhouse.operators.joins import lookup, measured
 from tallyhouse.operators.ordering import with_running_totals
@@ -134,21 +134,23 @@ def _write_file(
 
 
 def _read_runs(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fetch the indexed records about a slab at a time, with one read for each run of adjacent ones."""
+    """Fetch the indexed records about a slab at a time."""
     files, root = FileSystem.from_uri(folder)
     for batch in batches:
-        names, offsets = batch["file"].to_numpy(zero_copy_only=False), batch["offset"].to_numpy()
         sizes = batch["n_tokens"].to_numpy() * batch["id_bytes"].to_numpy() + _FRAME_BYTES
-        ends = offsets + sizes
-        new_run = np.r_[True, (names[1:] != names[:-1]) | (offsets[1:] != ends[:-1])]
-        cuts = np.flatnonzero(np.diff(running_total(sizes)[:-1] // SLAB_BYTES, prepend=-1))
-        for low, high in pairwise([*cuts, len(batch)]):
-            runs = []
-            for first, end in pairwise([low, *(low + 1 + np.flatnonzero(new_run[low + 1 : high])), high]):
-                with files.open_input_file(f"{root}/{names[first]}") as stream:
-                    runs.append(stream.read_at(ends[end - 1] - offsets[first], offsets[first]))
-            payloads = unframe(b"".join(runs))
-            if [len(payload) + _FRAME_BYTES for payload in payloads] != sizes[low:high].tolist():
+        for rows in runs_of_bytes(sizes):
+            payloads = unframe(b"".join(_fetch(files, root, batch[rows], sizes[rows])))
+            if [len(payload) + _FRAME_BYTES for payload in payloads] != sizes[rows].tolist():
                 raise ValueError("the records do not match their index")
-            described = batch[low:high].select(["doc_id", "start", "n_tokens", "id_bytes"])
+            described = batch[rows].select(["doc_id", "start", "n_tokens", "id_bytes"])
             yield described.append_column("ids", pa.array(payloads, pa.binary()))
+
+
+def _fetch(files: FileSystem, root: str, index: pa.RecordBatch, sizes: np.ndarray) -> Iterator[bytes]:
+    """The bytes of the indexed records, with one read for each run of adjacent ones."""
+    names, starts = index["file"].to_numpy(zero_copy_only=False), index["offset"].to_numpy()
+    ends = starts + sizes
+    breaks = 1 + np.flatnonzero((names[1:] != names[:-1]) | (starts[1:] != ends[:-1]))
+    for first, end in pairwise([0, *breaks, len(index)]):
+        with files.open_input_file(f"{root}/{names[first]}") as stream:
+            yield stream.read_at(ends[end - 1] - starts[first], starts[first])

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -39,9 +40,21 @@ class Slab:
     data: bytes
     offsets: np.ndarray
 
+    @classmethod
+    def of(cls, texts: pa.Array) -> Slab:
+        """All texts of a column. Null is empty."""
+        texts = texts.fill_null("").cast(pa.large_binary())
+        _, offset_buffer, data = texts.buffers()
+        offsets = np.frombuffer(offset_buffer, np.int64, len(texts) + 1, 8 * texts.offset)
+        return cls(bytes(memoryview(data or b"")[offsets[0] : offsets[-1]]), offsets - offsets[0])
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
+    def to_arrow(self) -> pa.Array:
+        """The texts as a string column."""
+        return pa.LargeStringArray.from_buffers(len(self), pa.py_buffer(self.offsets), pa.py_buffer(self.data))
+
     def words(self, word_bytes: bytes) -> Spans:
         """The longest runs of ``word_bytes`` in each text, with A-Z in lower case."""
         inside = np.frombuffer(b"\0" + self.data.translate(word_bytes) + b"\0", np.bool_)
@@ -91,13 +104,14 @@ class Spans:
 
 def slabs(texts: pa.Array) -> Iterator[tuple[slice, Slab]]:
     """Cut a column into slabs of whole texts, each with the rows that it holds. Null is empty."""
-    texts = texts.fill_null("").cast(pa.large_binary())
-    _, offset_buffer, data = texts.buffers()
-    offsets = np.frombuffer(offset_buffer, np.int64, len(texts) + 1, 8 * texts.offset)
-    cuts = np.flatnonzero(np.diff(offsets[:-1] // SLAB_BYTES, prepend=-1))
-    for first, end in pairwise([*cuts.tolist(), len(texts)]):
-        content = bytes(memoryview(data or b"")[offsets[first] : offsets[end]])
-        yield slice(first, end), Slab(content, offsets[first : end + 1] - offsets[first])
+    for rows in runs_of_bytes(pc.binary_length(texts).fill_null(0).to_numpy()):
+        yield rows, Slab.of(texts[rows])
+
+
+def runs_of_bytes(sizes: np.ndarray) -> Iterator[slice]:
+    """Consecutive runs of rows whose sizes add up to about ``SLAB_BYTES``."""
+    cuts = np.flatnonzero(np.diff(running_total(sizes)[:-1] // SLAB_BYTES, prepend=-1))
+    return starmap(slice, pairwise([*cuts.tolist(), len(sizes)]))
 
 
 def slab_udf(spark: SparkSession, function: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:

@@ -56,3 +56,19 @@ def library_ids(vocabulary, texts):
 def ids_crc32(ids):
     """The checksum of ids as little-endian 32-bit integers."""
     return zlib.crc32(np.array(ids, "<u4"))
+
+
+def smallest_reachable(links):
+    """For each linked id that is not the smallest of its component, that smallest id."""
+    parents = {}
+
+    def root(node):
+        while node in parents:
+            node = parents[node]
+        return node
+
+    for link in links:
+        low, high = sorted(map(root, link))
+        if low != high:
+            parents[high] = low
+    return {node: root(node) for node in parents}
