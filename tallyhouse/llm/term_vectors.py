@@ -50,12 +50,12 @@ def count_known(slab: Slab, vocabulary: np.ndarray) -> tuple[SparseRows, np.ndar
 
 
 def tf_idf(counts: SparseRows, n_terms: np.ndarray, idf: np.ndarray) -> SparseRows:
-    """Unit vectors with logarithmic term frequencies. The pooled other terms come last, with the lowest IDF, 1."""
+    """Unit vectors. The pooled other terms come last, with an IDF of 1 and, being so many, a logarithmic frequency."""
     others = n_terms - np.bincount(counts.rows, counts.values, counts.n_rows)
     holders = np.flatnonzero(others)
     ends = np.searchsorted(counts.rows, holders, "right")
     rows, terms = np.insert(counts.rows, ends, holders), np.insert(counts.terms, ends, len(idf))
-    weights = (1 + np.log(np.insert(counts.values, ends, others[holders]))) * np.append(idf, 1)[terms]
+    weights = np.insert(counts.values * idf[counts.terms], ends, 1 + np.log(others[holders]))
     norms = np.sqrt(np.bincount(rows, weights * weights, counts.n_rows))
     return SparseRows(counts.n_rows, rows, terms, weights / norms[rows])
 

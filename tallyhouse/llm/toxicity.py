@@ -2,8 +2,8 @@
 
 A few insults do not move the cosine of two long texts, which would follow topic and language instead. So, as is
 usual for nearest-neighbour text classifiers, only the terms that the labels single out get their own dimension.
-All others count as one further term, which lets a stray word weigh little in a long text. Neighbours vote with
-their cosine, and a logistic curve fitted to out-of-fold votes turns the vote into a probability.
+All others count as one further term, which lets a stray word weigh little in a long text. Neighbours vote by
+inverse distance, and a logistic curve fitted to out-of-fold votes turns the vote into a probability.
 """
 
 from __future__ import annotations
@@ -20,6 +20,9 @@ from tallyhouse.llm.slabs import Slab, slab_udf, struct_array
 from tallyhouse.llm.term_selection import collect_counts, draw_examples, select_terms
 from tallyhouse.llm.term_vectors import count_known, inverse_document_frequencies, tf_idf
 
+# Added to every distance, so that an identical example does not outvote all others.
+DISTANCE_OFFSET = 0.1
+
 _TOXICITY = "struct<score: double, evidence: array<struct<doc_id: bigint, cosine: double, toxic: boolean>>>"
 
 
@@ -55,7 +58,7 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, k: int = 15, max_examples: int = 20_000, max_terms: int = 1024
+    docs: DataFrame, labels: DataFrame, k: int = 9, max_examples: int = 20_000, max_terms: int = 1024
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
 
@@ -93,8 +96,8 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``toxicity``: the ``score`` from 0 to 1, and as ``evidence`` the neighbours that voted, nearest first.
 
-    A text without any of the model's terms, null and empty ones included, has no neighbours and scores as such
-    texts did among the examples. Equal cosines go to the smaller id. Every row is returned as often as it occurs.
+    A text without words, such as a null or empty one, has no neighbours and scores like one whose neighbours are
+    all clean. Equal cosines go to the smaller id. Every row is returned as often as it occurs.
     """
     return docs.withColumn("toxicity", model.judge(docs.sparkSession))
 
@@ -111,8 +114,10 @@ def _index(vectors: SparseRows, n_selected: int, k: int) -> BlockMaxIndex:
 
 
 def _votes(examples: np.ndarray, cosines: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """The toxic share of the neighbours' cosines. One abstention keeps few or distant neighbours weak."""
-    return (np.append(toxic, False)[examples] * cosines).sum(axis=1) / (1 + cosines.sum(axis=1))
+    """The toxic share of the neighbours' weights. One abstention keeps few or distant neighbours weak."""
+    distances = np.sqrt(np.maximum(2 - 2 * cosines, 0))
+    weights = (examples != NO_EXAMPLE) / (distances + DISTANCE_OFFSET)
+    return (np.append(toxic, False)[examples] * weights).sum(axis=1) / (1 + weights.sum(axis=1))
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
