@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,11 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), F.expr(condition), how).drop(*aliases.values())
 
 
+def upserted(table: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What ``table`` holds once ``changes`` have replaced the rows with the same keys."""
+    return join_null_safe(table, changes.select(*keys), keys, "left_anti").unionByName(changes)
+
+
 def with_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:
     """Add the columns of a one-row table to every row, through a scalar subquery."""
     packed = totals.select(F.struct("*")).scalar()
@@ -45,11 +51,12 @@ def join_summaries(left: DataFrame, right: DataFrame, by: Sequence[str]) -> Data
 
 @dataclass(frozen=True)
 class MeasuredTable:
-    """A table that has been computed once into the shared folder, and its size."""
+    """A table that has been computed once into the shared folder, with its size and any further ``facts``."""
 
     frame: DataFrame
     n_rows: int
     n_bytes: int
+    facts: Mapping[str, Any] = field(default_factory=dict)
 
     @property
     def is_small(self) -> bool:
@@ -61,11 +68,11 @@ class MeasuredTable:
         return F.broadcast(self.frame) if self.is_small else self.frame.hint("merge")
 
 
-def measured(table: DataFrame) -> MeasuredTable:
-    """Compute and measure ``table``, so that several lookups can share it."""
-    row_bytes = " + ".join(_value_bytes(quoted(field.name), field.dataType) for field in table.schema)
-    stored, size = materialize_measured(table, rows="count(*)", bytes=f"coalesce(sum(16 + {row_bytes}), 0)")
-    return MeasuredTable(stored, size["rows"], size["bytes"])
+def measured(table: DataFrame, **facts: str) -> MeasuredTable:
+    """Compute and measure ``table``, so that several lookups can share it. ``facts`` are SQL aggregates."""
+    row_bytes = " + ".join(_value_bytes(quoted(column.name), column.dataType) for column in table.schema)
+    stored, found = materialize_measured(table, rows="count(*)", bytes=f"coalesce(sum(16 + {row_bytes}), 0)", **facts)
+    return MeasuredTable(stored, found["rows"], found["bytes"], found)
 
 
 def lookup(rows: DataFrame, table: DataFrame | MeasuredTable, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -109,7 +116,7 @@ def _value_bytes(value: str, data_type: DataType) -> str:
     if isinstance(data_type, (StringType, BinaryType)):
         return f"16L + coalesce(octet_length({value}), 0)"
     if isinstance(data_type, StructType):
-        fields = (_value_bytes(f"{value}.{quoted(field.name)}", field.dataType) for field in data_type)
+        fields = (_value_bytes(f"{value}.{quoted(part.name)}", part.dataType) for part in data_type)
         return " + ".join(["16L", *fields])
     if isinstance(data_type, MapType):
         keys = _value_bytes(f"map_keys({value})", ArrayType(data_type.keyType))
