@@ -25,7 +25,7 @@ def split_large_groups(rows: DataFrame, by: Column, max_rows: int) -> DataFrame:
 def tiled(left: DataFrame, right: DataFrame, side: int) -> tuple[DataFrame, DataFrame]:
     """Repeat rows so that each left ``node`` of a group meets each right one in exactly one ``TILE``.
 
-    Both sides carry their group's ``n_left`` and ``n_right``. A tile has about ``side`` rows of each.
+    Both sides carry their group's sizes as ``n_left`` and ``n_right``. A tile gets about ``side`` of each.
     """
 
     def own(count: str) -> str:

@@ -1,14 +1,16 @@
 """Groups of documents whose word shingles overlap: fast similarity sketches, banding and exact verification.
 
-Two documents are candidates if their sketches agree in a whole band. No bucket is capped, yet its pairs are
-not listed either:
+Two documents are candidates if their sketches agree in a whole band. No bucket is capped, and no pair of
+candidates ever becomes a row:
 
 1. Equal shingle sets are merged before banding.
-2. Each set is verified against the one most central set in its buckets, which joins a family of near copies at
-   a cost of one comparison per member.
-3. Only buckets that still span several components stay open. Where many do so because they quote one passage,
-   counting each document's shared shingles proves that most of them cannot be linked at all.
-4. What remains is compared by sketch in bounded tiles, across components only, and the survivors are verified.
+2. Buckets that surround the same central document form one neighbourhood, so a text travels about once and not
+   once per band.
+3. A task gets a bounded block of a neighbourhood, counts all its overlaps exactly, and returns a spanning forest
+   of the links.
+4. Every block of a larger neighbourhood also gets its centre, which joins a family of near copies at linear cost.
+   Counting shared shingles then rules out those that only quote the same passage. Only what is still outside the
+   largest component is compared with the other blocks.
 """
 
 from __future__ import annotations
@@ -16,41 +18,42 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import lru_cache, partial
+from functools import partial
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
-from tallyhouse.learning.components import connected_components
+from tallyhouse.learning.components import connected_components, join_roots
 from tallyhouse.learning.vectors import from_matrix, to_lists
 from tallyhouse.llm.columns import wrapped
-from tallyhouse.llm.grouping import TILE, tiled
-from tallyhouse.llm.sketches import exact_shingles, fast_sketches, hashed_shingles
+from tallyhouse.llm.grouping import TILE, apply_to_groups, tiled
+from tallyhouse.llm.overlaps import overlap_matrix, shingle_holders
+from tallyhouse.llm.sketches import fast_sketches, hashed_shingles
 from tallyhouse.llm.slabs import Slab, slab_udf, struct_array
-from tallyhouse.operators.joins import MeasuredTable, lookup, measured
-from tallyhouse.runtime import materialize, materialize_counted, materialize_measured, task_count
+from tallyhouse.operators.joins import lookup, measured
+from tallyhouse.runtime import materialize, materialize_measured
 
 # Four 16-bit bins make one band, which is stored as one bigint.
 BINS_PER_BAND = 4
-# A bucket is crowded if comparing its components could take more pairs than this.
-CROWDED = 32
-TILE_SIDE = 1024
-# With more candidates per document than this, each document first tries its best one alone.
-PAIRS_PER_NODE = 4
-TEXTS_PER_TASK = 5000
+SHINGLES_PER_BLOCK = 400_000
+# A short text counts as this many shingles, which also bounds the number of texts in a block.
+MIN_WEIGHT = 320
+
+Amount = TypeVar("Amount", Column, np.ndarray)
 
 
 @dataclass(frozen=True)
 class Similarity:
     """Documents are linked if their sets of ``width``-word shingles have a Jaccard similarity of ``threshold``.
 
-    The sketch is sized so that banding, and likewise the sketch filter, overlooks a pair right at the threshold
-    with at most ``miss_probability``. More similar pairs are overlooked far less often.
+    The sketch is sized so that banding overlooks a pair right at the threshold with ``miss_probability``. More
+    similar pairs are overlooked far less often.
     """
 
     threshold: float = 0.75
@@ -63,28 +66,12 @@ class Similarity:
 
     @property
     def n_bands(self) -> int:
-        """A multiple of four, because the filter packs four bands into one bigint."""
-        return 4 * math.ceil(math.log(self.miss_probability) / math.log1p(-self.threshold**BINS_PER_BAND) / 4)
-
-    def max_mismatches(self) -> int:
-        """In how many bins the low four bits of two linked sketches can differ, by the Chernoff bound."""
-        n_bins, rate = self.n_bands * BINS_PER_BAND, (1 - self.threshold) * 15 / 16
-        for count in range(math.ceil(rate * n_bins), n_bins):
-            share = count / n_bins
-            divergence = share * math.log(share / rate) + (1 - share) * math.log((1 - share) / (1 - rate))
-            if n_bins * divergence >= -math.log(self.miss_probability):
-                return count - 1
-        return n_bins
-
-    def overlap_weights(self) -> tuple[int, int]:
-        """Integers ``(p, q)`` such that sets are linked exactly if ``p * overlap >= q * (the sum of their sizes)``."""
-        exact = Fraction(str(self.threshold))
-        return exact.denominator + exact.numerator, exact.numerator
-
-    def suffices(self, overlap: str, size: str, other_size: str) -> str:
-        """The SQL condition that this overlap links sets of these sizes."""
-        p, q = self.overlap_weights()
-        return f"{p} * {overlap} >= {q} * ({size} + {other_size})"
+        return math.ceil(math.log(self.miss_probability) / math.log1p(-self.threshold**BINS_PER_BAND))
+
+    def links(self, overlap: Amount, size: Amount, other_size: Amount) -> Amount:
+        """Whether this overlap links sets of these sizes, in exact integer arithmetic."""
+        numerator, denominator = Fraction(str(self.threshold)).as_integer_ratio()
+        return overlap * denominator >= (size + other_size - overlap) * numerator
 
 
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -108,7 +95,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     originals = sets.where("copies > 1").select("set_key", *named(b="doc_id"))
     copies = lookup(linkable.select("set_key", *named(a="doc_id")), originals, ["set_key"], "inner")
     links = _links_between(sets, texts, similarity)
-    components = connected_components(copies.select("a", "b").union(links.select("doc_id", "other_doc_id")))
+    components = connected_components(copies.select("a", "b").union(links))
     labelled = lookup(sketched.select("doc_id", "n_shingles"), components.toDF("doc_id", "component"), ["doc_id"])
     return labelled.select(
         "doc_id", "n_shingles", *named(component_id="coalesce(component, doc_id)", kept="component IS NULL")
@@ -121,10 +108,10 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Of several rows with the same non-null id and the same text, one stays.
     """
     verdicts = find_near_duplicates(docs, similarity).where("doc_id IS NOT NULL").groupBy("doc_id", "kept").count()
-    exceptions = measured(verdicts.where("NOT kept OR count > 1").select("doc_id", "kept"))
+    exceptions = measured(verdicts.where("NOT kept OR count > 1").drop("count"), repeated="count_if(kept)")
     marked = lookup(wrapped(docs, doc_id=F.col("doc_id")), exceptions, ["doc_id"])
     remaining = marked.where("kept IS NULL").select("row")
-    if exceptions.frame.where("kept").count():
+    if exceptions.facts["repeated"]:
         repeated = marked.where("kept").withColumn("text_hash", F.xxhash64("row.text"))
         remaining = remaining.union(repeated.dropDuplicates(["doc_id", "text_hash"]).select("row"))
     return remaining.select("row.*")
@@ -139,127 +126,87 @@ def _sketch(similarity: Similarity, slab: Slab) -> pa.StructArray:
     )
 
 
-def _links_between(sets: DataFrame, all_texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Verified links that connect whatever the links among all candidates would connect."""
-    members = _bucket_members(sets)
-    texts = measured(lookup(all_texts, members.select("node").distinct(), ["node"], "left_semi").distinct())
-    links = materialize(_verified(_to_most_central(members), texts, similarity))
-    while True:
-        members = _open_buckets(_with_components(members, links))
-        pairs = _candidate_pairs(_without_hopeless(members, texts, similarity), sets, similarity)
-        choices = pairs.groupBy("node").agg(*named(other="min(struct(mismatches, other)).other", n_pairs="count(*)"))
-        best, size = materialize_measured(choices, nodes="count(*)", pairs="coalesce(sum(n_pairs), 0)")
-        if size["pairs"] > PAIRS_PER_NODE * size["nodes"]:
-            merges, n_merges = materialize_counted(_verified(best.select("node", "other"), texts, similarity))
-            if n_merges:
-                links = links.union(merges)
-                continue
-        return links.union(_verified(pairs.select("node", "other").distinct(), texts, similarity))
-
-
-def _bucket_members(sets: DataFrame) -> DataFrame:
-    """One row for each set in each bucket that has several, with that bucket's ``size``."""
-    banded = sets.select("node", "n_shingles", F.posexplode("bands"))
-    members = banded.select("node", "n_shingles", *named(bucket="xxhash64(pos, col)"))
-    shared = members.groupBy("bucket").agg(*named(size="count(*)")).where("size > 1")
-    return materialize(lookup(members, shared, ["bucket"], "inner"))
-
-
-def _to_most_central(members: DataFrame) -> DataFrame:
-    """Pair each set with the bucket mate that collides most often, which in a family of copies is the original."""
-    collisions = F.sum(F.col("size") - 1).over(Window.partitionBy("node"))
-    ranked = members.select("bucket", F.struct(collisions.alias("collisions"), "node").alias("rank"))
-    centres = ranked.groupBy("bucket").agg(*named(centre="max(rank)"))
-    offers = lookup(members.select("bucket", "node"), centres, ["bucket"])
-    return offers.groupBy("node").agg(*named(other="max(centre).node")).where("node != other")
-
-
-def _verified(pairs: DataFrame, texts: MeasuredTable, similarity: Similarity) -> DataFrame:
-    """The pairs of ``node`` and ``other`` whose full sets of shingles, compared as words, are linked."""
-    p, q = similarity.overlap_weights()
-
-    @F.arrow_udf("boolean")
-    def linked(own_texts: pa.Array, other_texts: pa.Array) -> pa.Array:
-        shingles = lru_cache(maxsize=2)(partial(exact_shingles, width=similarity.width))
-        both = zip(*(map(shingles, column.cast(pa.binary()).to_pylist()) for column in (own_texts, other_texts)))
-        return pa.array([p * len(own & other) >= q * (len(own) + len(other)) for own, other in both], pa.bool_())
-
-    pairs, n_pairs = materialize_counted(pairs)
-    dealt = pairs.repartition(task_count(pairs.sparkSession, n_pairs, TEXTS_PER_TASK), "node", "other")
-    others = MeasuredTable(texts.frame.toDF("other", "other_doc_id", "other_text"), texts.n_rows, texts.n_bytes)
-    both = lookup(lookup(dealt, texts, ["node"], "inner"), others, ["other"], "inner")
-    return both.where(linked.asNondeterministic()("text", "other_text")).select("node", "other", "doc_id", "other_doc_id")
-
-
-def _with_components(members: DataFrame, links: DataFrame) -> DataFrame:
-    components = connected_components(links.select(*named(a="node", b="other")))
-    labelled = lookup(members.select("bucket", "node", "n_shingles"), components, ["node"])
-    return labelled.withColumn("component", F.coalesce("component", "node"))
-
-
-def _open_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets that span components. ``n_left`` of the ``n_right`` lie outside the ``main`` one."""
-    shares = members.groupBy("bucket", "component").count()
-    buckets = shares.groupBy("bucket").agg(
-        *named(main="max(struct(count, component)).component", n_left="sum(count) - max(count)", n_right="sum(count)")
+def _links_between(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Pairs of ids ``a`` and ``b`` that connect whatever the verified links among all candidates connect."""
+    members = _neighbourhoods(sets)
+    shapes = members.groupBy("group").agg(
+        *named(centre="max(rank).node", n_blocks=f"if(count(*) > 2, ceil(sum(weight) / {SHINGLES_PER_BLOCK}), 1)")
     )
-    return materialize(lookup(members, buckets.where("n_left > 0"), ["bucket"], "inner"))
+    placed = lookup(texts, lookup(members, shapes, ["group"]).drop("rank"), ["node"], "inner")
+    placed, found = materialize_measured(placed, any_large="any(n_blocks > 1)")
 
+    own_blocks = "if(node = centre, sequence(0, n_blocks - 1), array(pmod(xxhash64(node), n_blocks)))"
+    blocks = placed.select("group", "doc_id", "text", *named(block=f"explode({own_blocks})"))
+    links = materialize(_verify(blocks, ["group", "block"], similarity))
+    if not found["any_large"]:
+        return links
+    labelled = lookup(placed.where("n_blocks > 1"), connected_components(links).toDF("doc_id", "component"), ["doc_id"])
+    unsettled = _without_hopeless(labelled.withColumn("component", F.coalesce("component", "doc_id")), similarity)
+    return links.union(_verify(_across_blocks(unsettled), ["group", *TILE], similarity))
 
-def _without_hopeless(members: DataFrame, texts: MeasuredTable, similarity: Similarity) -> DataFrame:
-    """Add ``reach``, a bound on a set's overlap with its bucket's other components, and drop those that fall short.
 
-    In a crowded bucket it is the number of the set's shingles that another component of any crowded bucket has.
+def _neighbourhoods(sets: DataFrame) -> DataFrame:
+    """Put each ``node`` into groups, such that any two that share a bucket also share a ``group``.
+
+    A set's ``rank`` is how often it collides, which in a family of copies is highest for the original. A bucket
+    goes to its highest member, and from there to the highest set that this one meets.
     """
-    crowded = members.where(f"n_left > {CROWDED} / n_right").select("bucket", "node", "n_shingles", "component")
-    roomy = members.where(f"n_left <= {CROWDED} / n_right").withColumn("reach", F.col("n_shingles"))
-    nodes = measured(crowded.select("node", "component").distinct())
-    if not nodes.n_rows:
-        return roomy
-    bounded = lookup(crowded, _shared_shingles(nodes, texts, similarity.width), ["node"], "inner")
-    possible = bounded.where(similarity.suffices("reach", "n_shingles", "reach"))
-    smallest = possible.groupBy("bucket").agg(*named(smallest="min(n_shingles)"))
-    hopeful = lookup(possible, smallest, ["bucket"]).where(similarity.suffices("reach", "n_shingles", "smallest"))
-    return roomy.unionByName(_open_buckets(hopeful.drop("smallest")))
-
-
-def _shared_shingles(nodes: MeasuredTable, texts: MeasuredTable, width: int) -> DataFrame:
-    """For each node, as ``reach``, how many of its shingles a node of another component has too."""
-    spark = nodes.frame.sparkSession
+    banded = sets.select("node", F.posexplode("bands"), *named(weight=f"greatest(n_shingles, {MIN_WEIGHT})"))
+    entries = banded.select("node", "weight", *named(bucket="xxhash64(pos, col)"))
+    shared = entries.groupBy("bucket").agg(*named(others="count(*) - 1")).where("others > 0")
+    rank = F.struct(F.sum("others").over(Window.partitionBy("node")).alias("collisions"), "node")
+    members = materialize(lookup(entries, shared, ["bucket"], "inner").withColumn("rank", rank))
+
+    leaders = members.groupBy("bucket").agg(*named(leader="max(rank)"))
+    led = materialize(lookup(members, leaders, ["bucket"]).select("node", "weight", "rank", "leader").distinct())
+    highest = led.groupBy(*named(leader="node")).agg(F.max("leader")["node"].alias("group"))
+    grouped = lookup(led.withColumn("leader", F.col("leader.node")), highest, ["leader"])
+    return materialize(grouped.drop("leader").distinct())
+
+
+def _verify(rows: DataFrame, block: list[str], similarity: Similarity) -> DataFrame:
+    texts = rows.select(*block, "doc_id", "text")
+    return apply_to_groups(texts, block, partial(_spanning_links, similarity), "a bigint, b bigint")
+
+
+def _spanning_links(similarity: Similarity, block: pa.Table) -> pa.Table:
+    """Tie each text to the smallest id that exact links within the block reach."""
+    block = block.sort_by("doc_id")
+    shingles, texts = shingle_holders(Slab.of(block["text"].combine_chunks()), similarity.width)
+    sizes, overlaps = np.bincount(texts), overlap_matrix(shingles, texts, len(block))
+    first, second = np.nonzero(np.triu(overlaps >= np.floor(sizes * similarity.threshold), 1))
+    linked = similarity.links(overlaps[first, second].astype(np.int64), sizes[first], sizes[second])
+    doc_ids = block["doc_id"].to_numpy()
+    roots = doc_ids[join_roots(np.arange(len(block)), first[linked], second[linked])]
+    return pa.table({"a": doc_ids[doc_ids != roots], "b": roots[doc_ids != roots]})
+
+
+def _without_hopeless(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Drop the members that share too few shingles with their group's other components to be linked to any."""
 
     def shingle_lists(slab: Slab) -> pa.Array:
-        hashes, offsets = hashed_shingles(slab, width)
+        hashes, offsets = hashed_shingles(slab, similarity.width)
         return to_lists(hashes.view(np.int64), np.diff(offsets))
 
-    uses = (
-        lookup(texts.frame, nodes, ["node"], "inner")
-        .repartition(task_count(spark, nodes.n_rows, TEXTS_PER_TASK), "node")
-        .withColumn("shingles", slab_udf(spark, shingle_lists, "array<bigint>")("text"))
-        .select("node", "component", F.explode("shingles").alias("shingle"))
-    )
+    listed = members.withColumn("shingles", slab_udf(members.sparkSession, shingle_lists, "array<bigint>")("text"))
+    uses = listed.select("group", "node", "component", *named(size="bigint(size(shingles))", shingle="explode(shingles)"))
+    uses = uses.withColumn("shingle", F.xxhash64("group", "shingle"))
     shared = uses.groupBy("shingle").agg(*named(is_shared="min(component) != max(component)")).where("is_shared")
-    return lookup(uses, shared.select("shingle"), ["shingle"], "left_semi").groupBy("node").agg(*named(reach="count(*)"))
-
-
-def _candidate_pairs(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Bucket mates of different components whose sizes and sketches allow a link, with their ``mismatches``."""
-    digits = {
-        f"digits_{word}": " | ".join(f"shiftleft(bands[{4 * word + i}] & {0x000F000F000F000F}, {4 * i})" for i in range(4))
-        for word in range(similarity.n_bands // 4)
-    }
-    wanted = lookup(sets, members.select("node").distinct(), ["node"], "left_semi")
-    described = lookup(members, wanted.select("node", *named(**digits)), ["node"], "inner")
-    left, right = tiled(described.where("component != main"), described, TILE_SIDE)
-
-    def differing(word: str) -> str:
-        folded = " | ".join(f"shiftrightunsigned(l.{word} ^ r.{word}, {bit})" for bit in range(4))
-        return f"bit_count(({folded}) & {0x1111111111111111})"
-
-    return (
-        left.alias("l")
-        .join(right.alias("r").hint("merge"), ["bucket", *TILE])
-        .where("l.component != r.component AND (r.component = r.main OR l.node < r.node)")
-        .where(similarity.suffices("least(l.reach, r.reach)", "l.n_shingles", "r.n_shingles"))
-        .select(*named(node="l.node", other="r.node", mismatches=" + ".join(map(differing, digits))))
-        .where(f"mismatches <= {similarity.max_mismatches()}")
+    reaches = lookup(uses, shared.select("shingle"), ["shingle"], "left_semi").groupBy("group", "node", "size").count()
+
+    reach, size = F.col("count"), F.col("size")
+    possible = materialize(reaches.where(similarity.links(reach, size, reach)))
+    smallest = possible.groupBy("group").agg(*named(smallest="min(size)"))
+    hopeful = lookup(possible, smallest, ["group"]).where(similarity.links(reach, size, F.col("smallest")))
+    return materialize(lookup(members, hopeful.select("group", "node"), ["group", "node"], "left_semi"))
+
+
+def _across_blocks(members: DataFrame) -> DataFrame:
+    """Tiles in which each member outside its group's largest component meets all members."""
+    shares = members.groupBy("group", "component").agg(*named(weight="sum(weight)"))
+    groups = shares.groupBy("group").agg(
+        *named(main="max(struct(weight, component)).component", n_left="sum(weight) - max(weight)", n_right="sum(weight)")
     )
+    sized = lookup(members, groups.where("n_left > 0"), ["group"], "inner")
+    outsiders, everyone = tiled(sized.where("component != main"), sized, SHINGLES_PER_BLOCK)
+    return outsiders.union(everyone)

@@ -17,17 +17,16 @@ from tallyhouse.llm.slabs import GOLDEN_GAMMA, NOT_WHITESPACE, Slab, mix, ranges
 _EMPTY_BIN = np.iinfo(np.uint64).max
 
 
-def exact_shingles(text: bytes, width: int) -> set[tuple[bytes, ...]]:
-    """A text's distinct runs of ``width`` words, or all its words as one if it has fewer, with A-Z in lower case."""
-    words = text.lower().split()
-    return set(zip(*(words[skip:] for skip in range(min(width, len(words))))))
+def window_counts(n_words: np.ndarray, width: int) -> np.ndarray:
+    """How many shingles texts have, repeats included. Fewer words than ``width``, but not none, make one."""
+    return np.where(n_words > 0, np.maximum(n_words - width + 1, 1), 0)
 
 
 def hashed_shingles(slab: Slab, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes of each text's :func:`exact_shingles`, and the offsets that separate the texts."""
+    """The sorted hashes of each text's distinct shingles, and the offsets that separate the texts."""
     words = slab.words(NOT_WHITESPACE)
     n_words = words.counts()
-    n_windows = np.where(n_words > 0, np.maximum(n_words - width + 1, 1), 0)
+    n_windows = window_counts(n_words, width)
     offsets = running_total(n_windows)
     short = np.zeros(len(slab), np.uint64)
     for length, windows in window_hashes(words.fingerprints(), width):

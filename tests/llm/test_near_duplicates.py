@@ -11,7 +11,8 @@ import pytest
 
 from tallyhouse.llm import jobs, near_duplicates
 from tallyhouse.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
-from tallyhouse.llm.sketches import exact_shingles, fast_sketches, hashed_shingles
+from tallyhouse.llm.overlaps import overlap_matrix, shingle_holders
+from tallyhouse.llm.sketches import fast_sketches, hashed_shingles
 from tallyhouse.llm.slabs import Slab
 from tallyhouse.operators import joins
 from tests.llm.support import ODD_TEXTS, documents, odd_rows, prose, smallest_reachable, with_clashing_columns
@@ -47,26 +48,27 @@ def numbered_at_random(texts):
 
 
 @pytest.fixture
-def verified_pairs(monkeypatch):
-    """How many pairs each call has compared by their texts."""
-    counts, verify = [], near_duplicates._verified
+def verified_texts(monkeypatch):
+    """How many texts each step has sent to be compared."""
+    counts, verify = [], near_duplicates._verify
 
-    def counting(pairs, *others):
-        counts.append(pairs.count())
-        return verify(pairs, *others)
+    def counting(rows, *others):
+        counts.append(rows.count())
+        return verify(rows, *others)
 
-    monkeypatch.setattr(near_duplicates, "_verified", counting)
+    monkeypatch.setattr(near_duplicates, "_verify", counting)
     return counts
 
 
-def test_hashed_and_exact_shingles_follow_the_definition():
-    texts = [*ODD_TEXTS, "a b c d", "A  b c d e", "a b c d e a b c d e f", "b c d e a"]
-    hashes, offsets = hashed_shingles(Slab.of(pa.array(texts)), 5)
+def test_hashed_shingles_and_exact_overlaps_follow_the_definition():
+    texts = [*ODD_TEXTS, "a b c d", "A  b c d e", "a b c d e a b c d e f", "b c d e a", "X", "a b c d"]
+    texts += [edited(prose(0, 1500), seed % 20, 5) for seed in range(30)]
+    sets, slab = list(map(shingles, texts)), Slab.of(pa.array(texts))
+    expected = np.array([[len(a & b) for a in sets] for b in sets])
+    hashes, offsets = hashed_shingles(slab, 5)
     hashed = [set(hashes[start:end]) for start, end in pairwise(offsets)]
-    assert [exact_shingles((text or "").encode(), 5) for text in texts] == list(map(shingles, texts))
-    assert [[len(a & b) for a in hashed] for b in hashed] == [
-        [len(shingles(a) & shingles(b)) for a in texts] for b in texts
-    ]
+    np.testing.assert_equal([[len(a & b) for a in hashed] for b in hashed], expected)
+    np.testing.assert_equal(np.triu(overlap_matrix(*shingle_holders(slab, 5), len(texts)), 1), np.triu(expected, 1))
 
 
 @pytest.mark.parametrize("union", [4, 40, 4000])
@@ -95,8 +97,7 @@ def test_the_threshold_is_exact_and_links_chain(spark):
 
 
 def test_a_loose_family_is_resolved_across_tiles_without_broadcasts(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "TILE_SIDE", 16)
-    monkeypatch.setattr(near_duplicates, "CROWDED", 8)
+    monkeypatch.setattr(near_duplicates, "SHINGLES_PER_BLOCK", 4000)
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     texts = [prose(2, 150)]
     for seed in range(120):
@@ -105,12 +106,13 @@ def test_a_loose_family_is_resolved_across_tiles_without_broadcasts(spark, monke
     assert_rows(find_near_duplicates(documents(spark, rows)), all_pairs_result(rows))
 
 
-def test_hot_families_and_a_shared_passage_cost_linear_work(spark, verified_pairs):
+def test_hot_families_and_a_shared_passage_cost_linear_work(spark, monkeypatch, verified_texts):
+    monkeypatch.setattr(near_duplicates, "SHINGLES_PER_BLOCK", 8000)
     passage = prose(3, 60)
     quoting = [f"{passage} {prose(seed, 6 + seed % 20)}" for seed in range(100, 350)]
     rows = numbered_at_random([*quoting, *(edited(prose(4, 80), seed, 1) for seed in range(200)), *["same"] * 200])
     assert_rows(find_near_duplicates(documents(spark, rows)), all_pairs_result(rows))
-    assert sum(verified_pairs) < 2 * len(rows)
+    assert sum(verified_texts) < 2 * len(rows)
 
 
 def test_odd_rows(spark):
@@ -127,8 +129,10 @@ def test_an_empty_table_has_no_groups(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 
 
-def test_a_lower_threshold_gets_more_bands():
-    assert Similarity(0.5).n_bands > Similarity().n_bands == 40
+@pytest.mark.parametrize("threshold", [0.5, 0.75, 0.9])
+def test_there_are_just_enough_bands_for_the_miss_probability(threshold):
+    missed_by_one = 1 - threshold**4
+    assert 1e-6 * missed_by_one < missed_by_one ** Similarity(threshold).n_bands <= 1e-6
 
 
 def test_the_job_on_the_sample_documents(spark, data_dir):
