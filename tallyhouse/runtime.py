@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import atexit
 import math
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -23,6 +26,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
 MIN_BYTES_PER_TASK = 64 * 1024
 MAX_BYTES_PER_TASK = 16 * 1024 * 1024
+# What Spark estimates for a source without statistics.
+_UNKNOWN_BYTES = 2**63 - 1
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -44,7 +49,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    Only a single-machine session may leave the setting out; it then gets a temporary folder, which lasts
+    as long as the process.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -52,6 +58,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tallyhouse-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -62,6 +69,11 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+def as_uri(path: str) -> str:
+    """A folder's address as PyArrow takes it. A path without a scheme is a local one."""
+    return (path if "://" in path else Path(path.removeprefix("file:")).absolute().as_uri()).rstrip("/")
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it outlives any executor."""
     shared_folder(df.sparkSession)
@@ -92,17 +104,39 @@ def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
     return cores * max(math.ceil(rows / rows_per_task / cores), 1)
 
 
+def tasks_for_bytes(spark: SparkSession, size: int) -> int:
+    """How many tasks should share that much data: all cores, unless it is very little or very much."""
+    return min(max(size // MAX_BYTES_PER_TASK, core_count(spark)), size // MIN_BYTES_PER_TASK + 1)
+
+
 def planned_tasks(df: DataFrame) -> int:
     """How many tasks should share ``df``, going by Spark's estimate of its size. No job is run.
 
     Adaptive execution sizes tasks by compressed shuffle bytes, which packs far too much into one where
-    rows are repetitive or costly to process. Estimates can be far too high, so the session's number of
-    shuffle partitions is the limit.
+    rows are repetitive or costly to process. Estimates multiply at every join, so beyond the session's
+    number of shuffle partitions one is believed only as far as the files behind ``df`` bear it out.
     """
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    cores = core_count(df.sparkSession)
-    limit = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), cores)
-    return min(max(size // MAX_BYTES_PER_TASK, cores), size // MIN_BYTES_PER_TASK + 1, limit)
+    spark, plan = df.sparkSession, df._jdf.queryExecution().optimizedPlan()
+    estimated = tasks_for_bytes(spark, _estimated_bytes(plan))
+    usual = max(int(spark.conf.get("spark.sql.shuffle.partitions")), core_count(spark))
+    if estimated <= usual:
+        return estimated
+    leaves = plan.collectLeaves()
+    stored = sum(_stored_bytes(spark, leaves.apply(position)) for position in range(leaves.size()))
+    return min(estimated, max(tasks_for_bytes(spark, stored), usual))
+
+
+def _estimated_bytes(plan: Any) -> int:
+    return int(str(plan.stats().sizeInBytes()))
+
+
+def _stored_bytes(spark: SparkSession, source: Any) -> int:
+    """The size of a table's or a checkpoint's files, or 0 where Spark does not know it."""
+    if source.nodeName() == "LogicalRDD" and (folder := source.rdd().getCheckpointFile()).isDefined():
+        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder.get())
+        return path.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(path).getLength()
+    size = _estimated_bytes(source)
+    return size if size < _UNKNOWN_BYTES else 0
 
 
 def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:

@@ -42,3 +42,12 @@ def test_tied_rows_keep_their_numbers_when_all_shuffle_output_is_lost(spark):
     environment = spark._jvm.org.apache.spark.SparkEnv.get()
     environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
     assert_rows(numbered, before)
+
+
+def test_task_counts_follow_stored_bytes_but_not_the_estimates_of_joins(spark, monkeypatch):
+    stored = runtime.materialize(spark.range(200_000).selectExpr("xxhash64(id) AS id"))
+    joined = runtime.materialize(stored.join(stored, "id").join(stored, "id"))
+    assert runtime.planned_tasks(joined) <= max(runtime.core_count(spark), 8)
+    monkeypatch.setattr(runtime, "MIN_BYTES_PER_TASK", 1)
+    monkeypatch.setattr(runtime, "MAX_BYTES_PER_TASK", 1000)
+    assert 1000 < runtime.planned_tasks(joined) < 10_000
