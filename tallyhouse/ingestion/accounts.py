@@ -10,11 +10,12 @@ from tallyhouse.ingestion import cards
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import latest_per_key
 from tallyhouse.runtime import materialize
-from tallyhouse.sources.inbox import FILE_AGE
+from tallyhouse.sources.inbox import DELIVERY, FILE_AGE, waiting_files
 from tallyhouse.sources.warehouse import Warehouse
 
 CURRENT_ACCOUNTS_TABLE = "current_accounts"
 UNNUMBERED_TABLE = "accounts_set_aside"
+MERGED_DROPS_TABLE = "merged_account_drops"
 ACCOUNTS_TABLE = "accounts"
 COMPANIES_TABLE = "companies"
 
@@ -28,15 +29,21 @@ RECORD_AGE = [*FILE_AGE, "record_no"]
 def merge_account_drops(files: DataFrame, warehouse: Warehouse) -> None:
     """Merge account drops into the table that holds the newest record of every account.
 
-    Each stored record remembers its age, so drops may come twice or out of order. Records without
-    an account number go to a side table.
+    Each stored record remembers its age, so drops may come out of order, and a drop that has been merged
+    is not read again. Records without an account number go to a side table.
     """
     drops = cards.feed_files(files, cards.ACCOUNT_PREFIX)
+    if MERGED_DROPS_TABLE in warehouse.tables():
+        drops = waiting_files(drops, warehouse.read(MERGED_DROPS_TABLE))
+        if drops.isEmpty():
+            return
     records = materialize(cards.read_accounts(drops).select("folder", *cards.ACCOUNT_FIELDS, "file_name", *RECORD_AGE))
     known = warehouse.read(CURRENT_ACCOUNTS_TABLE, records.schema.toDDL())
     current = latest_per_key(known.unionByName(records.where("account_number IS NOT NULL")), ACCOUNT_KEY, RECORD_AGE)
-    unnumbered = warehouse.upserted(UNNUMBERED_TABLE, records.where("account_number IS NULL"), RECORD_AGE)
-    warehouse.commit(replace={CURRENT_ACCOUNTS_TABLE: current, UNNUMBERED_TABLE: unnumbered})
+    warehouse.commit(
+        replace={CURRENT_ACCOUNTS_TABLE: current},
+        append={UNNUMBERED_TABLE: records.where("account_number IS NULL"), MERGED_DROPS_TABLE: drops.select(*DELIVERY)},
+    )
 
 
 def build_account_tables(warehouse: Warehouse) -> None:

@@ -18,9 +18,9 @@ from tallyhouse.functions.times import SLASHED_TIME, parse_time
 from tallyhouse.operators.joins import union_all
 from tallyhouse.runtime import materialize, run_concurrently
 from tallyhouse.sources.delimited import Dialect, positional_columns, read_by_position, read_records, split_fields
-from tallyhouse.sources.inbox import FILE_KEY, matching_files, newest_files, newest_names
+from tallyhouse.sources.inbox import FILE_KEY, matching_files, newest_files
 from tallyhouse.sources.run_log import RunLog
-from tallyhouse.sources.warehouse import Mode, Warehouse
+from tallyhouse.sources.targets import Mode, Target
 
 STAGED_ACCOUNTS_TABLE = "staged_accounts"
 STAGED_COMPANIES_TABLE = "staged_companies"
@@ -70,16 +70,18 @@ def repair_ragged(lines: DataFrame, width: int) -> DataFrame:
     return marked.withColumn("fields", F.expr(mended))
 
 
-def stage_accounts(files: DataFrame, warehouse: Warehouse, mode: Mode = "append") -> None:
-    """Stage each branch's newest account drop."""
-    accounts = read_accounts(newest_files(feed_files(files, ACCOUNT_PREFIX)))
-    warehouse.write({STAGED_ACCOUNTS_TABLE: accounts.select("folder", *ACCOUNT_FIELDS)}, mode)
+def stage_accounts(files: DataFrame, target: Target, mode: Mode = "append") -> DataFrame:
+    """Stage each branch's newest account drop, and return these files' outcomes."""
+    newest = newest_files(feed_files(files, ACCOUNT_PREFIX))
+    written = target.write({STAGED_ACCOUNTS_TABLE: read_accounts(newest).select("folder", *ACCOUNT_FIELDS)}, mode)
+    return _outcomes(newest, written[STAGED_ACCOUNTS_TABLE].select("folder", *named(fate="'staged'")))
 
 
-def stage_companies(files: DataFrame, warehouse: Warehouse, mode: Mode = "append") -> None:
-    """Stage each branch's newest company drop, setting aside lines beyond repair."""
+def stage_companies(files: DataFrame, target: Target, mode: Mode = "append") -> DataFrame:
+    """Stage each branch's newest company drop, setting aside lines beyond repair, and return these files' outcomes."""
+    newest = newest_files(feed_files(files, COMPANY_PREFIX))
     lines = (
-        read_records(newest_files(feed_files(files, COMPANY_PREFIX)), COMPANY_DIALECT)
+        read_records(newest, COMPANY_DIALECT)
         .select(*FILE_KEY, F.btrim("record", F.lit(_WHITE_SPACE)).alias("line"))
         .where("line != ''")
         .withColumn("fields", split_fields(F.col("line"), COMPANY_DIALECT))
@@ -91,17 +93,22 @@ def stage_companies(files: DataFrame, warehouse: Warehouse, mode: Mode = "append
         .withColumns({name: parse_time(name, SLASHED_TIME) for name in COMPANY_TIMES})
     )
     set_aside = lines.where("too_long").select(*FILE_KEY, "line")
-    warehouse.write({STAGED_COMPANIES_TABLE: companies, UNREPAIRED_LINES_TABLE: set_aside}, mode)
+    written = target.write({STAGED_COMPANIES_TABLE: companies, UNREPAIRED_LINES_TABLE: set_aside}, mode)
+    return _outcomes(
+        newest,
+        written[STAGED_COMPANIES_TABLE].select("folder", *named(fate="if(repaired, 'repaired', 'staged')")),
+        written[UNREPAIRED_LINES_TABLE].select("folder", *named(fate="'set aside'")),
+    )
 
 
 def load_accounts_and_companies(
     files: DataFrame,
-    accounts_target: Warehouse,
-    companies_target: Warehouse,
+    accounts_target: Target,
+    companies_target: Target,
     follow_up: Callable[[], object] | None = None,
     mode: Mode = "append",
 ) -> DataFrame:
-    """The morning load: stage both feeds side by side, and report on every branch and feed.
+    """The morning load: stage both feeds side by side, and report this run's rows for every branch and feed.
 
     Neither feed waits for the other or is stopped by its failure. ``follow_up`` runs only once both
     are staged. The report is stored beside the accounts and returned; the targets may be the same.
@@ -110,39 +117,34 @@ def load_accounts_and_companies(
         "accounts": partial(stage_accounts, files, accounts_target, mode),
         "companies": partial(stage_companies, files, companies_target, mode),
     }
-    run_concurrently(files.sparkSession, feeds)
-    report = accounts_target.replace(STAGING_REPORT_TABLE, _staging_report(files, accounts_target, companies_target))
+    outcomes = run_concurrently(files.sparkSession, feeds)
+    delivered = union_all(rows.withColumn("feed", F.lit(feed)) for feed, rows in outcomes.items())
+    expected = files.select("folder").distinct().withColumn("feed", F.explode(F.lit(list(feeds))))
+    counts = expected.join(delivered, ["folder", "feed"], "left").drop("outcome").fillna(0)
+    report = accounts_target.replace(STAGING_REPORT_TABLE, counts.withColumnRenamed("rows_loaded", "rows_staged"))
     if follow_up is not None:
         follow_up()
     return report
 
 
-def _staging_report(files: DataFrame, accounts_target: Warehouse, companies_target: Warehouse) -> DataFrame:
-    """One row per folder and feed, from a single aggregation over everything that is known about them."""
-    staged, set_aside = F.lit(True).alias("staged"), F.lit(False).alias("staged")
-    sources = [
-        ("accounts", files.select("folder")),
-        ("accounts", newest_names(feed_files(files, ACCOUNT_PREFIX))),
-        ("accounts", accounts_target.read(STAGED_ACCOUNTS_TABLE).select("folder", staged)),
-        ("companies", files.select("folder")),
-        ("companies", newest_names(feed_files(files, COMPANY_PREFIX))),
-        ("companies", companies_target.read(STAGED_COMPANIES_TABLE).select("folder", staged, "repaired")),
-        ("companies", companies_target.read(UNREPAIRED_LINES_TABLE).select("folder", set_aside)),
-    ]
-    facts = union_all(rows.withColumn("feed", F.lit(feed)) for feed, rows in sources)
-    return facts.groupBy("folder", "feed").agg(
+def load_status_dictionary(files: DataFrame, target: Target, as_of: datetime, mode: Mode = "append") -> DataFrame:
+    """Store each branch's newest list of status codes, between two log entries, and return these files' outcomes."""
+    with RunLog(target, as_of).step(DICTIONARY_STEP):
+        newest = newest_files(feed_files(files, DICTIONARY_PREFIX))
+        codes = read_by_position(newest, DICTIONARY_FIELDS, DICTIONARY_DIALECT, skip_header=True)
+        written = target.write({DICTIONARY_TABLE: codes.select("folder", *DICTIONARY_FIELDS)}, mode)
+    return _outcomes(newest, written[DICTIONARY_TABLE].select("folder", *named(fate="'staged'")))
+
+
+def _outcomes(newest: DataFrame, *lines: DataFrame) -> DataFrame:
+    """One row for each folder's file, counting its ``lines`` by their ``fate``."""
+    facts = union_all([newest.select(*FILE_KEY), *lines])
+    return facts.groupBy("folder").agg(
         *named(
             file_name="max(file_name)",
-            rows_staged="count_if(staged)",
-            rows_repaired="count_if(repaired)",
-            rows_set_aside="count_if(NOT staged)",
+            outcome="'loaded'",
+            rows_loaded="count_if(fate != 'set aside')",
+            rows_repaired="count_if(fate = 'repaired')",
+            rows_set_aside="count_if(fate = 'set aside')",
         )
     )
-
-
-def load_status_dictionary(files: DataFrame, warehouse: Warehouse, as_of: datetime, mode: Mode = "append") -> None:
-    """Store each branch's newest list of status codes, between two log entries."""
-    with RunLog(warehouse, as_of).step(DICTIONARY_STEP):
-        newest = newest_files(feed_files(files, DICTIONARY_PREFIX))
-        codes = read_by_position(newest, DICTIONARY_FIELDS, DICTIONARY_DIALECT, skip_header=True)
-        warehouse.write({DICTIONARY_TABLE: codes.select("folder", *DICTIONARY_FIELDS)}, mode)

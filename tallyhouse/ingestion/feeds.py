@@ -51,6 +51,6 @@ def read_visitor_series(files: DataFrame) -> DataFrame:
         .groupBy(*FILE_KEY, *named(region_name="column_name", yearmon="first_cell"))
         .agg(F.sum(parse_integer("cell")).alias("visitors"))
     )
-    # A series is one column of one file, and the whole file has already fitted into a single row.
+    # A series is one column of one file, with one row per month.
     months_so_far = Window.partitionBy(*FILE_KEY, "region_name").orderBy("yearmon")
     return monthly.withColumn("running_total", F.expr("sum(coalesce(visitors, 0))").over(months_so_far))

@@ -7,11 +7,10 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import named
 from tallyhouse.ingestion.screening import REJECTED_TABLE, Screening, screen, with_strict_dates
 from tallyhouse.operators.cleaning import clamp_validity
-from tallyhouse.sources.inbox import FILE_KEY
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.inbox import DELIVERY, FILE_KEY, waiting_files, with_bytes
+from tallyhouse.sources.targets import Target
 from tallyhouse.sources.workbooks import read_workbooks
 
 OFFERS_TABLE = "offers"
@@ -22,9 +21,6 @@ SHEET_COLUMNS = ("client_id", "offer_code", "begin_date", "end_date")
 CRM_ID = 1
 ARCHIVE_PREFIX = "po_%Y%m%d_%H%M%S_"
 
-# A name that comes back with a new modification time is a new delivery.
-_DELIVERY = [*FILE_KEY, "modified_at"]
-
 
 def screen_offers(files: DataFrame, today: date) -> Screening:
     """Read and validate workbooks, and repair the dates so that every offer is live today."""
@@ -33,31 +29,32 @@ def screen_offers(files: DataFrame, today: date) -> Screening:
     return screen(clamp_validity(dated, "begin_date", "end_date", today).withColumn("crm_id", F.lit(CRM_ID)))
 
 
-def load_offers(files: DataFrame, warehouse: Warehouse, as_of: datetime) -> None:
+def load_offers(files: DataFrame, target: Target, as_of: datetime) -> DataFrame:
     """Append the offers of every waiting workbook, archive it, and report those that were rejected.
 
-    Every file gets a receipt in the same commit as its rows, and a file with a receipt is no longer
-    waiting. A repeated or resumed run therefore loads nothing twice, and the inbox is left untouched.
+    Every file gets a receipt in the same commit as its rows, and a file with a receipt is never read again. A
+    repeated or resumed run therefore loads nothing twice, and the inbox is left untouched. Returns the receipts
+    of all ``files``.
     """
-    if RECEIPTS_TABLE in warehouse.tables():
-        files = files.join(warehouse.read(RECEIPTS_TABLE), _DELIVERY, "left_anti")
+    if RECEIPTS_TABLE not in target.tables():
+        _load(files, target, as_of)
+    elif not (waiting := waiting_files(files, target.read(RECEIPTS_TABLE))).isEmpty():
+        _load(waiting, target, as_of)
+    return target.read(RECEIPTS_TABLE).join(files, list(DELIVERY), "left_semi")
+
+
+def _load(files: DataFrame, target: Target, as_of: datetime) -> None:
+    files = with_bytes(files)
     screening = screen_offers(files, as_of.date())
     stem = F.regexp_replace("file_name", r"\.[^.]*\z", "")
-    files = files.withColumn("archive_name", F.concat(F.lit(as_of.strftime(ARCHIVE_PREFIX)), stem, F.lit(".xlsx")))
-    warehouse.commit(
+    archive_name = F.concat(F.lit(as_of.strftime(ARCHIVE_PREFIX)), stem, F.lit(".xlsx"))
+    receipts = screening.outcomes(files).withColumn("archive_name", F.when(F.col("outcome") == "loaded", archive_name))
+    archive = screening.accepted(files).select(*FILE_KEY, archive_name.alias("archive_name"), "file_bytes")
+    target.commit(
         append={
             OFFERS_TABLE: screening.accepted_rows(),
-            RECEIPTS_TABLE: _receipts(files, screening),
-            ARCHIVE_TABLE: screening.accepted(files).select(*FILE_KEY, "archive_name", "file_bytes"),
+            RECEIPTS_TABLE: receipts,
+            ARCHIVE_TABLE: archive,
             REJECTED_TABLE: screening.rejections(OFFERS_TABLE),
         }
     )
-
-
-def _receipts(files: DataFrame, screening: Screening) -> DataFrame:
-    outcome = named(
-        outcome="if(reason IS NULL, 'loaded', 'rejected')",
-        rows_loaded="if(reason IS NULL, coalesce(n_rows, 0), 0)",
-        archive_name="if(reason IS NULL, archive_name, NULL)",
-    )
-    return files.join(screening.verdicts, list(FILE_KEY), "left").select(*_DELIVERY, *outcome)

@@ -6,11 +6,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.ingestion.screening import REJECTED_TABLE, screen, with_strict_dates
+from tallyhouse.ingestion.screening import REJECTED_TABLE, Screening, screen, with_strict_dates
 from tallyhouse.operators.cleaning import with_audit_columns
 from tallyhouse.sources.inbox import matching_files, newest_files
 from tallyhouse.sources.run_log import LOG_TABLE, RunLog
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.targets import Target
 from tallyhouse.sources.workbooks import read_workbooks
 
 OPT_OUTS_TABLE = "opt_outs"
@@ -20,23 +20,33 @@ FEED = "refusers_do_tel"
 SHEET_COLUMNS = ("tel_sms", "in_list_date")
 
 
-def load_opt_outs(files: DataFrame, warehouse: Warehouse, as_of: datetime) -> None:
-    """Append each branch's newest workbook, as a logged load per branch.
+def current_workbooks(files: DataFrame) -> DataFrame:
+    """Each branch's newest workbook of this feed."""
+    return newest_files(matching_files(files, FEED, ".xlsx"))
+
+
+def screen_opt_outs(workbooks: DataFrame) -> Screening:
+    """Read and validate the active sheets, skipping blank rows."""
+    rows = read_workbooks(workbooks, SHEET_COLUMNS, sheet="active", ignore_case=True)
+    filled = rows.where("coalesce(tel_sms, in_list_date, problem) IS NOT NULL")
+    return screen(with_strict_dates(filled, "in_list_date"))
+
+
+def load_opt_outs(files: DataFrame, target: Target, as_of: datetime) -> DataFrame:
+    """Append each branch's newest workbook, as a logged load per branch, and return these files' outcomes.
 
     A branch without a workbook is skipped silently. One whose workbook is faulty loads nothing, is
     reported, and keeps a start entry without an end; its older workbooks never stand in.
     """
-    newest = newest_files(matching_files(files, FEED, ".xlsx"))
-    end_entries = RunLog(warehouse, as_of).start_folders(FEED, newest)
-
-    rows = read_workbooks(newest, SHEET_COLUMNS, sheet="active", ignore_case=True)
-    filled = rows.where("coalesce(tel_sms, in_list_date, problem) IS NOT NULL")
-    screening = screen(with_strict_dates(filled, "in_list_date"))
+    newest = current_workbooks(files)
+    end_entries = RunLog(target, as_of).start_folders(FEED, newest)
+    screening = screen_opt_outs(newest)
     rejections = screening.rejections(OPT_OUTS_TABLE)
-    warehouse.commit(
+    target.commit(
         append={
             OPT_OUTS_TABLE: with_audit_columns(screening.accepted_rows().drop("file_name"), as_of),
             REJECTED_TABLE: rejections,
             LOG_TABLE: end_entries().join(rejections, "folder", "left_anti"),
         }
     )
+    return screening.outcomes(newest)

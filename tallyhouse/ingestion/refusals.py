@@ -15,7 +15,7 @@ from tallyhouse.operators.joins import with_totals
 from tallyhouse.runtime import collect_bounded
 from tallyhouse.sources.delimited import Dialect, has_open_quote, positional_columns, read_fields
 from tallyhouse.sources.inbox import FILE_KEY
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.targets import Target
 
 REFUSALS_TABLE = "refusals"
 LEDGER_TABLE = "refusal_ledger"
@@ -44,53 +44,59 @@ _LIST_SCHEMA = ", ".join(
 _LEDGER_SCHEMA = "entry_no bigint, folder string, created_dttm timestamp_ntz, rows_num bigint, delta bigint"
 
 
-def refusal_list(warehouse: Warehouse) -> DataFrame:
+def refusal_list(target: Target) -> DataFrame:
     """The stored list, which is empty before the first refresh."""
-    return warehouse.read(REFUSALS_TABLE, _LIST_SCHEMA)
+    return target.read(REFUSALS_TABLE, _LIST_SCHEMA)
 
 
-def ledger(warehouse: Warehouse) -> DataFrame:
+def ledger(target: Target) -> DataFrame:
     """One entry per refresh: the export, when it was complete, its row count and the change in it."""
-    return warehouse.read(LEDGER_TABLE, _LEDGER_SCHEMA)
+    return target.read(LEDGER_TABLE, _LEDGER_SCHEMA)
 
 
 def screen_pages(pages: DataFrame) -> Screening:
     """Read pages, rejecting those that are not UTF-8, are cut off, or have a record of the wrong length."""
-    records = read_fields(pages.withColumn("decodable", F.expr("is_valid_utf8(string(file_bytes))")), DIALECT)
+    records = read_fields(pages, DIALECT, check_encoding=True)
     length = F.size("fields")
     problem = (
         F.when(~F.col("decodable"), "not UTF-8")
-        .when(length != len(FIELDS), F.format_string("record %d has %d fields", F.col("record_no") + 1, length))
         .when(has_open_quote(F.col("record"), DIALECT), "ends inside a quoted field")
+        .when(length != len(FIELDS), F.format_string("record %d has %d fields", F.col("record_no") + 1, length))
     )
     return screen(records.select(*FILE_KEY, *positional_columns(FIELDS), problem.alias("problem")))
 
 
-def refresh_from_latest(files: DataFrame, warehouse: Warehouse, as_of: datetime) -> None:
-    """Replace the list with the export whose folder name is greatest. An empty inbox changes nothing."""
-    for export in _exports(files).orderBy(F.desc("folder")).take(1):
-        _refresh(files, export.folder, export.completed_at, warehouse, as_of)
+def refresh_from_latest(files: DataFrame, target: Target, as_of: datetime) -> DataFrame:
+    """Replace the list with the export whose folder name is greatest, and return its pages' outcomes.
+
+    An empty inbox changes nothing.
+    """
+    export = _exports(files).orderBy(F.desc("folder")).first()
+    if export is None:
+        return screen_pages(files).outcomes(files)
+    return _refresh(files, export.folder, export.completed_at, target, as_of)
 
 
-def refresh_each_day(files: DataFrame, warehouse: Warehouse, as_of: datetime) -> None:
+def refresh_each_day(files: DataFrame, target: Target, as_of: datetime) -> None:
     """Refresh from every export after the last one in the ledger, oldest first.
 
     The list and its ledger entry are committed together, so a stopped run resumes with the next day.
     """
-    entered = ledger(warehouse).agg(*named(last_folder="max(folder)"))
+    entered = ledger(target).agg(*named(last_folder="max(folder)"))
     waiting = with_totals(_exports(files), entered).where("last_folder IS NULL OR folder > last_folder")
     for export in sorted(collect_bounded(waiting, MAX_EXPORT_DAYS, "export days")):
-        _refresh(files, export.folder, export.completed_at, warehouse, as_of)
+        _refresh(files, export.folder, export.completed_at, target, as_of)
 
 
 def _exports(files: DataFrame) -> DataFrame:
     return files.groupBy("folder").agg(*named(completed_at="max(modified_at)"))
 
 
-def _refresh(files: DataFrame, folder: str, completed_at: datetime, warehouse: Warehouse, as_of: datetime) -> None:
-    screening = screen_pages(files.where(F.col("folder") == folder))
+def _refresh(files: DataFrame, folder: str, completed_at: datetime, target: Target, as_of: datetime) -> DataFrame:
+    pages = files.where(F.col("folder") == folder)
+    screening = screen_pages(pages)
     counted = screening.verdicts.where("reason IS NULL").agg(*named(rows_num="coalesce(sum(n_rows), 0)"))
-    previous = ledger(warehouse).agg(*named(entry_no="count(*) + 1", rows_before="max_by(rows_num, entry_no)"))
+    previous = ledger(target).agg(*named(entry_no="count(*) + 1", rows_before="max_by(rows_num, entry_no)"))
     entry = with_totals(counted, previous).select(
         "entry_no",
         F.lit(folder).alias("folder"),
@@ -98,7 +104,8 @@ def _refresh(files: DataFrame, folder: str, completed_at: datetime, warehouse: W
         "rows_num",
         *named(delta="rows_num - rows_before"),
     )
-    warehouse.commit(
+    target.commit(
         replace={REFUSALS_TABLE: with_audit_columns(screening.accepted_rows().select(*FIELDS), as_of)},
         append={LEDGER_TABLE: entry, REJECTED_TABLE: screening.rejections(REFUSALS_TABLE)},
     )
+    return screening.outcomes(pages)

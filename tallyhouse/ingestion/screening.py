@@ -11,10 +11,18 @@ from tallyhouse.functions.columns import named
 from tallyhouse.functions.times import parse_date
 from tallyhouse.operators.joins import lookup
 from tallyhouse.runtime import materialize
-from tallyhouse.sources.inbox import FILE_KEY
+from tallyhouse.sources.inbox import DELIVERY, FILE_KEY
 
 REJECTED_TABLE = "rejected_files"
 
+# The kinds of fault from the gravest on, each with a pattern for the problems that belong to it.
+FAULTS = {
+    "unreadable": "^(unreadable|not UTF-8|ends inside)",
+    "missing column": "^missing columns",
+    "bad date": "^bad ",
+    "wrong field count": "^record ",
+}
+
 
 @dataclass(frozen=True)
 class Screening:
@@ -35,11 +43,25 @@ class Screening:
         """Rows for the table of rejected files."""
         return self.verdicts.where("reason IS NOT NULL").select(F.lit(feed).alias("feed"), *FILE_KEY, "reason")
 
+    def outcomes(self, files: DataFrame) -> DataFrame:
+        """Each of the screened ``files`` with its ``outcome`` and its ``rows_loaded``."""
+        verdict = named(
+            outcome="if(reason IS NULL, 'loaded', 'rejected')", rows_loaded="if(reason IS NULL, coalesce(n_rows, 0), 0)"
+        )
+        return files.join(self.verdicts, list(FILE_KEY), "left").select(*DELIVERY, *verdict)
+
+
+def fault_kind(problem: str) -> Column:
+    """Which of the ``FAULTS`` the column describes."""
+    return F.coalesce(*(F.when(F.col(problem).rlike(pattern), kind) for kind, pattern in FAULTS.items()))
+
 
 def screen(rows: DataFrame) -> Screening:
-    """Hold back every file in which any row has a ``problem``. The files are decoded only once."""
+    """Hold back every file in which any row has a ``problem``, naming the gravest. The files are decoded only once."""
     decoded = materialize(rows)
-    verdicts = materialize(decoded.groupBy(*FILE_KEY).agg(*named(n_rows="count(*)", reason="min(problem)")))
+    gravity = F.array_position(F.lit(list(FAULTS)), fault_kind("problem"))
+    reason = F.min(F.when(F.isnotnull("problem"), F.struct(gravity, "problem")))["problem"]
+    verdicts = materialize(decoded.groupBy(*FILE_KEY).agg(*named(n_rows="count(*)"), reason.alias("reason")))
     return Screening(decoded, verdicts)
 
 

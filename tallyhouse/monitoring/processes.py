@@ -20,8 +20,8 @@ def process_name() -> Column:
     return F.regexp_replace("name_pr", r"_(?:start|end)\z", "")
 
 
-def judged_starts(log: DataFrame, slow_after: timedelta = SLOW_AFTER) -> DataFrame:
-    """Every start, with the ``next_id`` of its process and its ``problem``, which is null if there is none.
+def judged_marks(log: DataFrame, slow_after: timedelta = SLOW_AFTER) -> DataFrame:
+    """Every named row, with the ``next_id`` of its process and its ``problem``, which only a start can have.
 
     A start is unfinished if nothing or another start follows it, and slow if its end comes late.
     """
@@ -29,10 +29,25 @@ def judged_starts(log: DataFrame, slow_after: timedelta = SLOW_AFTER) -> DataFra
     paired = with_successor(marks, ["id", "name_pr", "created_at"], ["id"], ["process"])
     unfinished = F.expr("successor IS NULL OR endswith(successor.name_pr, 'start')")
     slow = F.col("successor.name_pr").endswith("end") & (F.expr("successor.created_at - created_at") > slow_after)
-    return paired.where("endswith(name_pr, 'start')").select(
-        *log.columns,
-        F.col("successor.id").alias("next_id"),
-        F.when(unfinished, "unfinished").when(slow, "slow").alias("problem"),
+    problem = F.when(F.col("name_pr").endswith("start"), F.when(unfinished, "unfinished").when(slow, "slow"))
+    return paired.select(*log.columns, F.col("successor.id").alias("next_id"), problem.alias("problem"))
+
+
+def audit_run_log(log: DataFrame, slow_after: timedelta = SLOW_AFTER) -> DataFrame:
+    """Every step that the jobs have started in their own run log, and whether it ``finished`` and was ``slow``.
+
+    A step is finished if the next entry of the same process and folder is an end.
+    """
+    marks = log.withColumn("process", process_name())
+    starts = with_successor(marks, ["name_pr", "created_at"], ["id"], ["process", "folder"])
+    finished = F.expr("endswith(successor.name_pr, '_end') IS TRUE")
+    return starts.where("endswith(name_pr, '_start')").select(
+        "process",
+        "folder",
+        finished.alias("finished"),
+        (finished & (F.expr("successor.created_at - created_at") > slow_after)).alias("slow"),
+        F.col("created_at").alias("started_at"),
+        F.when(finished, F.col("successor.created_at")).alias("ended_at"),
     )
 
 
@@ -57,7 +72,8 @@ def process_anomalies(
     if open_starts_are_running:
         problem = F.when(F.isnotnull("next_id"), problem).when(overdue, "still running")
     # A successor may have any date but never a smaller id, so the log's older part need not be sorted.
-    judged = judged_starts(log.where(F.col("id") >= first_id), slow_after).where(recent)
-    anomalies = judged.select(*log.columns, problem.alias("problem")).where("problem IS NOT NULL")
+    judged = judged_marks(log.where(F.col("id") >= first_id), slow_after)
+    starts = judged.where(recent & F.col("name_pr").endswith("start"))
+    anomalies = starts.select(*log.columns, problem.alias("problem")).where("problem IS NOT NULL")
     # Sorting samples its input first, which would run the pairing a second time.
     return materialize(anomalies).orderBy(F.desc("created_at"), F.desc("id"))

@@ -1,4 +1,8 @@
-"""Scheduled loads from the inboxes. Each returns its target table as read back."""
+"""Scheduled loads from the inboxes. Each returns its target table as read back.
+
+A load reads its inbox from the ``landed_files`` table, or from the directory ``inbox_dir`` where that is given.
+It writes to ``output_dir``, or to the database at ``jdbc_url`` where that is given.
+"""
 
 from __future__ import annotations
 
@@ -9,76 +13,119 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import midnight
-from tallyhouse.ingestion import accounts, cards, offers, opt_outs, refusals
+from tallyhouse.ingestion import accounts, all_feeds, cards, offers, opt_outs, refusals
+from tallyhouse.monitoring.processes import audit_run_log
 from tallyhouse.plans import DEFAULT_AS_OF
-from tallyhouse.sources.inbox import read_inbox
-from tallyhouse.sources.warehouse import Mode, Warehouse
+from tallyhouse.runtime import materialize
+from tallyhouse.sources.database import Database, DatabaseTarget
+from tallyhouse.sources.inbox import read_inbox, scan_directory
+from tallyhouse.sources.run_log import LOG_TABLE
+from tallyhouse.sources.targets import Mode, Target
+from tallyhouse.sources.warehouse import Warehouse
+
+
+def _files(spark: SparkSession, data_dir: str, inbox: str, inbox_dir: str | None) -> DataFrame:
+    return scan_directory(spark, inbox_dir) if inbox_dir else read_inbox(spark, data_dir, inbox)
+
+
+def _target(spark: SparkSession, output_dir: str | None, jdbc_url: str | None) -> Target:
+    return DatabaseTarget(spark, Database(jdbc_url)) if jdbc_url else Warehouse(spark, output_dir)
 
 
 def load_offers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    inbox_dir: str | None = None,
+    jdbc_url: str | None = None,
 ) -> DataFrame:
     """Load every waiting offer workbook, repairing dates so that each offer is live today.
 
     Rows without a client are dropped. One bad date or a missing column rejects the whole file, so that a
     partner can fix and resend it without causing duplicates.
     """
-    warehouse = Warehouse(spark, output_dir)
-    offers.load_offers(read_inbox(spark, data_dir, "offers"), warehouse, as_of)
-    return warehouse.read(offers.OFFERS_TABLE)
+    target = _target(spark, output_dir, jdbc_url)
+    offers.load_offers(_files(spark, data_dir, "offers", inbox_dir), target, as_of)
+    return target.read(offers.OFFERS_TABLE)
 
 
 def load_opt_outs(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    inbox_dir: str | None = None,
+    jdbc_url: str | None = None,
 ) -> DataFrame:
     """Append each branch's newest workbook of phone opt-outs, as a logged load.
 
     The active sheet is read. A faulty workbook fails only its own branch, and an outdated one is never used
     in its place.
     """
-    warehouse = Warehouse(spark, output_dir)
-    opt_outs.load_opt_outs(read_inbox(spark, data_dir, "opt_outs"), warehouse, as_of)
-    return warehouse.read(opt_outs.OPT_OUTS_TABLE)
+    target = _target(spark, output_dir, jdbc_url)
+    opt_outs.load_opt_outs(_files(spark, data_dir, "opt_outs", inbox_dir), target, as_of)
+    return target.read(opt_outs.OPT_OUTS_TABLE)
 
 
 def stage_accounts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, mode: Mode = "append"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    mode: Mode = "append",
+    inbox_dir: str | None = None,
+    jdbc_url: str | None = None,
 ) -> DataFrame:
     """Stage each branch's newest account drop.
 
     Six of the ten fields are kept, as text so that leading zeros survive. A time that cannot be read becomes
     null.
     """
-    warehouse = Warehouse(spark, output_dir)
-    cards.stage_accounts(read_inbox(spark, data_dir, "cards"), warehouse, mode)
-    return warehouse.read(cards.STAGED_ACCOUNTS_TABLE)
+    target = _target(spark, output_dir, jdbc_url)
+    cards.stage_accounts(_files(spark, data_dir, "cards", inbox_dir), target, mode)
+    return target.read(cards.STAGED_ACCOUNTS_TABLE)
 
 
 def stage_companies(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, mode: Mode = "append"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    mode: Mode = "append",
+    inbox_dir: str | None = None,
+    jdbc_url: str | None = None,
 ) -> DataFrame:
     """Stage each branch's newest company drop, repairing lines with one separator too many.
 
     The feed has no quoting, so a separator inside a company's name shifts its tax number. Lines with two or
     more of them are set aside.
     """
-    warehouse = Warehouse(spark, output_dir)
-    cards.stage_companies(read_inbox(spark, data_dir, "cards"), warehouse, mode)
-    return warehouse.read(cards.STAGED_COMPANIES_TABLE)
+    target = _target(spark, output_dir, jdbc_url)
+    cards.stage_companies(_files(spark, data_dir, "cards", inbox_dir), target, mode)
+    return target.read(cards.STAGED_COMPANIES_TABLE)
 
 
 def load_accounts_and_companies(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, mode: Mode = "append"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    mode: Mode = "append",
+    inbox_dir: str | None = None,
+    jdbc_url: str | None = None,
 ) -> DataFrame:
     """The morning load: stage both card feeds and report what each branch delivered.
 
     Every branch gets a row for both feeds, with a null file name and zero counts where it sent nothing.
     """
-    warehouse = Warehouse(spark, output_dir)
-    return cards.load_accounts_and_companies(read_inbox(spark, data_dir, "cards"), warehouse, warehouse, mode=mode)
+    target = _target(spark, output_dir, jdbc_url)
+    return cards.load_accounts_and_companies(_files(spark, data_dir, "cards", inbox_dir), target, target, mode=mode)
 
 
-def build_account_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_account_tables(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    inbox_dir: str | None = None,
+) -> DataFrame:
     """Stage both card feeds afresh, then build the final tables; returns every account with its company.
 
     Of several versions of an account the one opened last counts. Accounts whose agreement is unknown stay,
@@ -86,12 +133,17 @@ def build_account_tables(spark: SparkSession, data_dir: str, output_dir: str | N
     """
     warehouse = Warehouse(spark, output_dir)
     build = partial(accounts.build_account_tables, warehouse)
-    cards.load_accounts_and_companies(read_inbox(spark, data_dir, "cards"), warehouse, warehouse, build, "replace")
+    files = _files(spark, data_dir, "cards", inbox_dir)
+    cards.load_accounts_and_companies(files, warehouse, warehouse, build, "replace")
     return warehouse.read(accounts.ACCOUNTS_TABLE)
 
 
 def upsert_account_drops(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    inbox_dir: str | None = None,
 ) -> DataFrame:
     """Merge today's account drops into the current account table, and then the backlog of older ones.
 
@@ -99,7 +151,7 @@ def upsert_account_drops(
     The order of merging does not matter.
     """
     warehouse = Warehouse(spark, output_dir)
-    files = read_inbox(spark, data_dir, "cards")
+    files = _files(spark, data_dir, "cards", inbox_dir)
     landed_today = F.col("modified_at") >= midnight(as_of.date())
     for drops in (files.where(landed_today), files.where(~landed_today)):
         accounts.merge_account_drops(drops, warehouse)
@@ -112,36 +164,96 @@ def load_status_dictionary(
     output_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
     mode: Mode = "append",
+    inbox_dir: str | None = None,
+    jdbc_url: str | None = None,
 ) -> DataFrame:
     """Append each branch's newest list of card status codes, as a logged load.
 
     Branches word the header differently, so it is discarded and the fields are taken by position.
     """
-    warehouse = Warehouse(spark, output_dir)
-    cards.load_status_dictionary(read_inbox(spark, data_dir, "cards"), warehouse, as_of, mode)
-    return warehouse.read(cards.DICTIONARY_TABLE)
+    target = _target(spark, output_dir, jdbc_url)
+    cards.load_status_dictionary(_files(spark, data_dir, "cards", inbox_dir), target, as_of, mode)
+    return target.read(cards.DICTIONARY_TABLE)
 
 
 def refresh_refusal_list(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    inbox_dir: str | None = None,
+    jdbc_url: str | None = None,
 ) -> DataFrame:
     """Replace the refusal list with all sound pages of the latest export.
 
     A page with any record of the wrong length loads nothing. The row count and its change go to a ledger,
     where a partial export stands out.
     """
-    warehouse = Warehouse(spark, output_dir)
-    refusals.refresh_from_latest(read_inbox(spark, data_dir, "refusals"), warehouse, as_of)
-    return refusals.refusal_list(warehouse)
+    target = _target(spark, output_dir, jdbc_url)
+    refusals.refresh_from_latest(_files(spark, data_dir, "refusals", inbox_dir), target, as_of)
+    return refusals.refusal_list(target)
 
 
 def refusal_refresh_ledger(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    inbox_dir: str | None = None,
+    jdbc_url: str | None = None,
 ) -> DataFrame:
     """Refresh the refusal list from each export day in turn; returns the ledger of row counts.
 
     Days that the ledger already has are skipped, so a stopped run can be resumed.
     """
+    target = _target(spark, output_dir, jdbc_url)
+    refusals.refresh_each_day(_files(spark, data_dir, "refusals", inbox_dir), target, as_of)
+    return refusals.ledger(target).drop("entry_no")
+
+
+def load_inbox_directory(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    jdbc_url: str | None = None,
+) -> DataFrame:
+    """Run every load on the real files under ``<data_dir>/<inbox>/``; returns what became of each file.
+
+    The inboxes are ``offers``, ``opt_outs``, ``cards`` and ``refusals``. Their folders may be nested, and a missing
+    inbox counts as empty.
+    """
+    inboxes = {inbox: scan_directory(spark, f"{data_dir}/{inbox}") for inbox in all_feeds.INBOXES}
+    return all_feeds.load_all(inboxes, _target(spark, output_dir, jdbc_url), as_of)
+
+
+def rejected_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Every file that the offer, opt-out and refusal loads refuse, so that its sender can correct it.
+
+    Nothing is loaded. ``reason`` is the gravest kind of fault in the file, and ``detail`` says where it lies.
+    """
+    inboxes = {inbox: read_inbox(spark, data_dir, inbox) for inbox in all_feeds.INBOXES}
+    return Warehouse(spark, output_dir).replace("refused_files", all_feeds.refused_files(inboxes, as_of))
+
+
+def run_log_audit(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    log_dir: str | None = None,
+) -> DataFrame:
+    """Run the two logged loads, and show which steps of the run log finished and which were slow.
+
+    With ``log_dir``, nothing is loaded and the log of any jobs that had it as their ``output_dir`` is checked. The
+    unfinished and slow steps are stored, newest first.
+    """
     warehouse = Warehouse(spark, output_dir)
-    refusals.refresh_each_day(read_inbox(spark, data_dir, "refusals"), warehouse, as_of)
-    return refusals.ledger(warehouse).drop("entry_no")
+    if not log_dir:
+        cards.load_status_dictionary(read_inbox(spark, data_dir, "cards"), warehouse, as_of)
+        opt_outs.load_opt_outs(read_inbox(spark, data_dir, "opt_outs"), warehouse, as_of)
+    steps = materialize(audit_run_log(Warehouse(spark, log_dir or warehouse.root).read(LOG_TABLE)))
+    warehouse.commit(replace={"troubled_steps": steps.where("slow OR NOT finished").orderBy(F.desc("started_at"))})
+    return steps

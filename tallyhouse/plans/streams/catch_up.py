@@ -17,20 +17,27 @@ from tallyhouse.sources.tables import stream_table
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.campaign_counts import COUNTS_SCHEMA, COUNTS_TABLE, follow_campaigns
 from tallyhouse.streaming.load_status import STATUS_SCHEMA, STATUS_TABLE, follow_loads
-from tallyhouse.streaming.offer_inbox import watch_offer_inbox
+from tallyhouse.streaming.offer_inbox import watch_offer_directory, watch_offer_inbox
 from tallyhouse.streaming.process_alerts import ALERTS_SCHEMA, ALERTS_TABLE, follow_process_log
 
 
 def offers_inbox_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    inbox_dir: str | None = None,
 ) -> DataFrame:
     """Load and archive each new offer workbook exactly once; returns every file's outcome.
 
-    Files are treated exactly as by ``load_offers``.
+    Files are treated exactly as by ``load_offers``. With ``inbox_dir`` they come from that directory.
     """
     warehouse = Warehouse(spark, output_dir)
-    arrivals = in_inbox(stream_table(spark, data_dir, "landed_files"), "offers")
-    watch_offer_inbox(arrivals, warehouse, clock=lambda: as_of, interval=None).awaitTermination()
+    if inbox_dir:
+        watch_offer_directory(spark, inbox_dir, warehouse, clock=lambda: as_of, interval=None).awaitTermination()
+    else:
+        arrivals = in_inbox(stream_table(spark, data_dir, "landed_files"), "offers")
+        watch_offer_inbox(arrivals, warehouse, clock=lambda: as_of, interval=None).awaitTermination()
     return warehouse.read(RECEIPTS_TABLE).drop("modified_at")
 
 

@@ -1,4 +1,4 @@
-"""CSV files that arrive as rows of bytes, cut into records and fields by built-in expressions.
+"""Landed CSV files, cut into records and fields by built-in expressions.
 
 Spark's CSV reader takes paths, and tells neither a record's place in its file nor how many fields
 it had. The loads need both. All functions keep the other columns of their input, so every record
@@ -8,8 +8,11 @@ still names its file.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from codecs import BOM_UTF8
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -17,19 +20,18 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
 from tallyhouse.functions.numbers import DECIMAL_PATTERN, parse_integer
-from tallyhouse.runtime import planned_tasks
-from tallyhouse.sources.inbox import FILE_KEY
+from tallyhouse.sources.inbox import FILE_KEY, content_column, open_content, reading_tasks
 
-RECORDS_PER_CHUNK = 1000
+BYTES_PER_CHUNK = 256 * 1024
+CHUNKS_PER_BATCH = 64
 
-_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 # An opening quote and all that follows before the closing one. Possessive, so long fields never backtrack.
 _OPENED_FIELD = '"(?:[^"]++|"")*+'
 
 
 @dataclass(frozen=True)
 class Dialect:
-    """How a feed is written."""
+    """How a feed is written. The encoding may be UTF-8 or any single-byte character set."""
 
     separator: str = ","
     encoding: str = "utf-8"
@@ -53,16 +55,38 @@ class Dialect:
         return rf"{without_quotes}|(?=[^\r\n]){by_fields}"
 
 
-def _decoded(content: Column, dialect: Dialect) -> Column:
-    """Bytes as text, without a byte order mark. Bytes that mean nothing become U+FFFD."""
-    if dialect.is_utf8:
-        return F.ltrim(F.make_valid_utf8(content.cast("string")), F.lit(_BYTE_ORDER_MARK))
-
-    # Spark decodes other character sets only under session-wide legacy flags.
-    def decode(contents: pa.Array) -> pa.Array:
-        return pa.array([each.decode(dialect.encoding, "replace") for each in contents.to_pylist()], pa.string())
-
-    return F.arrow_udf(decode, "string")(content)
+def _chunks(content: pa.Scalar, dialect: Dialect) -> Iterator[tuple[bytes, int, bytes]]:
+    """Stream a file as pieces of whole records: its first record, the number of records before, and the piece."""
+    pattern = re.compile(dialect.record_pattern.encode())
+    header, n_before = b"", 0
+    with open_content(content) as stream:
+        pending = stream.read(BYTES_PER_CHUNK).removeprefix(BOM_UTF8 if dialect.is_utf8 else b"")
+        while more := stream.read(max(BYTES_PER_CHUNK, len(pending) // 2)):
+            # The last record may go on in what follows, so it is held back.
+            records = list(pattern.finditer(pending))
+            cut = records.pop().start() if records else len(pending)
+            if records:
+                header = header or records[0][0]
+                yield header, n_before, pending[:cut]
+            pending, n_before = pending[cut:] + more, n_before + len(records)
+    if first := pattern.search(pending):
+        yield header or first[0], n_before, pending
+
+
+def _cut_files(dialect: Dialect, column: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per chunk, in UTF-8. Spark decodes other character sets only under session-wide legacy flags."""
+
+    def as_utf8(pieces: Sequence[bytes]) -> pa.Array:
+        recoded = (piece.decode(dialect.encoding, "replace").encode() for piece in pieces)
+        return pa.array(pieces if dialect.is_utf8 else recoded, pa.binary())
+
+    for batch in batches:
+        chunks = ((row, *chunk) for row, content in enumerate(batch[column]) for chunk in _chunks(content, dialect))
+        for some in batched(chunks, CHUNKS_PER_BATCH):
+            rows, headers, firsts, pieces = zip(*some)
+            files = batch.drop_columns(column).take(list(rows))
+            added = [as_utf8(headers), pa.array(firsts, pa.int64()), as_utf8(pieces)]
+            yield pa.record_batch([*files.columns, *added], [*files.column_names, "_header", "_first", "_chunk"])
 
 
 def _raw_fields(record: Column, dialect: Dialect) -> Column:
@@ -89,28 +113,34 @@ def has_open_quote(record: Column, dialect: Dialect) -> Column:
     return record.rlike(rf"\A(?:{dialect.field_pattern}{re.escape(dialect.separator)})*+{_OPENED_FIELD}\z")
 
 
-def read_records(files: DataFrame, dialect: Dialect) -> DataFrame:
+def read_records(files: DataFrame, dialect: Dialect, check_encoding: bool = False) -> DataFrame:
     """One row per non-empty ``record``, with ``record_no`` from 0 and the file's first fields as ``header``.
 
-    Records are dealt to tasks in chunks, so the work on one huge file is shared as well.
+    A file is streamed into chunks that many tasks share, so its size is not limited by memory. Bytes that mean
+    nothing become U+FFFD; with ``check_encoding``, ``decodable`` is false for the records of such a chunk.
     """
-    text = _decoded(F.col("file_bytes"), dialect)
+
+    def text(name: str) -> Column:
+        return F.make_valid_utf8(F.col(name).cast("string"))
+
+    column, n_tasks = content_column(files), reading_tasks(files)
+    spread = files.repartition(n_tasks, *FILE_KEY) if column == "file_uri" else files
+    schema = f"{files.drop(column).schema.toDDL()}, _header binary, _first bigint, _chunk binary"
+    chunks = spread.mapInArrow(partial(_cut_files, dialect, column), schema).repartition(n_tasks, *FILE_KEY, "_first")
+    if check_encoding:
+        chunks = chunks.withColumn("decodable", F.expr("is_valid_utf8(string(_chunk))"))
+    records = F.regexp_extract_all(text("_chunk"), F.lit(dialect.record_pattern), 0)
     return (
-        files.withColumn("_records", F.regexp_extract_all(text, F.lit(dialect.record_pattern), 0))
-        .withColumn("header", split_fields(F.get("_records", 0), dialect))
-        .withColumn("_first", F.expr(f"explode(sequence(0, size(_records), {RECORDS_PER_CHUNK}))"))
-        .withColumn("_records", F.expr(f"slice(_records, _first + 1, {RECORDS_PER_CHUNK})"))
-        .drop("file_bytes")
-        .repartition(planned_tasks(files), *FILE_KEY, "_first")
-        .select("*", F.posexplode("_records").alias("record_no", "record"))
+        chunks.withColumn("header", split_fields(text("_header"), dialect))
+        .select("*", F.posexplode(records).alias("record_no", "record"))
         .withColumn("record_no", F.expr("_first + record_no"))
-        .drop("_first", "_records")
+        .drop("_header", "_first", "_chunk")
     )
 
 
-def read_fields(files: DataFrame, dialect: Dialect) -> DataFrame:
+def read_fields(files: DataFrame, dialect: Dialect, check_encoding: bool = False) -> DataFrame:
     """Like :func:`read_records`, with each record's ``fields`` as well."""
-    return read_records(files, dialect).withColumn("fields", split_fields(F.col("record"), dialect))
+    return read_records(files, dialect, check_encoding).withColumn("fields", split_fields(F.col("record"), dialect))
 
 
 def positional_columns(columns: Sequence[str]) -> list[Column]:

@@ -1,25 +1,42 @@
 """Landed files as rows, and choosing among them.
 
-Every load takes a DataFrame with one row per file of one inbox: ``folder``, ``file_name``,
-``modified_at``, ``file_id`` and ``file_bytes``. It comes either from a table that a landing
-service fills, or straight from a directory tree.
+Every load takes a DataFrame with one row per file of one inbox: ``folder``, ``file_name``, ``modified_at``
+and ``file_id``. A table that a landing service fills adds the ``file_bytes``. A directory listing adds
+``file_uri`` and ``file_size`` instead, and a file is opened only by the task that needs it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
 from tallyhouse.functions.text import has_affixes
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, measured
 from tallyhouse.operators.ordering import latest_per_key
+from tallyhouse.runtime import (
+    as_uri,
+    local_frame,
+    materialize,
+    materialize_counted,
+    planned_tasks,
+    task_count,
+    tasks_for_bytes,
+)
 from tallyhouse.sources.tables import read_table
 
 FILE_KEY = ("folder", "file_name")
 FILE_AGE = ("modified_at", "file_id")
+# A name that comes back with a new modification time is a new delivery.
+DELIVERY = (*FILE_KEY, "modified_at")
+FOLDERS_PER_TASK = 100
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_ENTRY_SCHEMA = "entry string, is_file boolean, modified_micros bigint, file_size bigint"
 
 
 def in_inbox(landed_files: DataFrame, inbox: str) -> DataFrame:
@@ -32,22 +49,25 @@ def read_inbox(spark: SparkSession, data_dir: str, inbox: str) -> DataFrame:
     return in_inbox(read_table(spark, data_dir, "landed_files"), inbox)
 
 
-def scan_directory(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
-    """The files ``<path>/<folder>/<file_name>``, as a table or as a stream of new arrivals.
+def scan_directory(spark: SparkSession, path: str) -> DataFrame:
+    """A snapshot of all files below ``path``, which may be absent. ``folder`` is the whole path in between.
 
-    Spark does not list files whose names begin with a dot or an underscore.
+    Tasks list the subfolders through PyArrow, because Spark's own listing omits empty and hidden files, and an
+    empty drop may be the newest. ``file_id`` is the relative path, so tied times go to the greater name.
     """
-    reader = spark.readStream if streaming else spark.read
-    found = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).option("recursiveFileLookup", True).load(path)
-    return found.select(
-        *named(
-            file_id="xxhash64(path)",
-            folder="split_part(path, '/', -2)",
-            file_name="split_part(path, '/', -1)",
-            modified_at="CAST(modificationTime AS timestamp_ntz)",
-            file_bytes="content",
-        )
+    root = as_uri(path)
+    start = local_frame(spark, "entry string", [("",)])
+    top, n_entries = materialize_counted(start.mapInArrow(partial(_list, root, False), _ENTRY_SCHEMA))
+    folders = top.where("NOT is_file").repartition(task_count(spark, n_entries, FOLDERS_PER_TASK), "entry")
+    entries = top.union(folders.mapInArrow(partial(_list, root, True), _ENTRY_SCHEMA))
+    uri = F.concat(F.lit(f"{root}/"), F.expr("replace(replace(url_encode(entry), '+', '%20'), '%2F', '/')"))
+    described = named(
+        file_id="entry",
+        folder=r"regexp_replace(entry, '/?[^/]*\\z', '')",
+        file_name="substring_index(entry, '/', -1)",
+        modified_at="CAST(timestamp_micros(modified_micros) AS timestamp_ntz)",
     )
+    return materialize(entries.where("is_file").select(*described, uri.alias("file_uri"), "file_size"))
 
 
 def matching_files(files: DataFrame, prefix: str, suffix: str) -> DataFrame:
@@ -56,10 +76,79 @@ def matching_files(files: DataFrame, prefix: str, suffix: str) -> DataFrame:
 
 
 def newest_names(files: DataFrame) -> DataFrame:
-    """``folder`` and ``file_name`` of each folder's newest file. No file content is read."""
-    return latest_per_key(files.select(*FILE_KEY, *FILE_AGE), ["folder"], FILE_AGE).select(*FILE_KEY)
+    """The name, time and id of each folder's newest file. No file content is read."""
+    return latest_per_key(files.select(*FILE_KEY, *FILE_AGE), ["folder"], FILE_AGE)
 
 
 def newest_files(files: DataFrame) -> DataFrame:
     """Each folder's newest file; of two equally old ones, that with the larger id."""
-    return lookup(files, newest_names(files), FILE_KEY, "left_semi")
+    return _chosen(files, newest_names(files))
+
+
+def waiting_files(files: DataFrame, receipts: DataFrame) -> DataFrame:
+    """The files whose ``DELIVERY`` has no row in ``receipts``."""
+    return _chosen(files, files.join(receipts, list(DELIVERY), "left_anti"))
+
+
+def content_column(files: DataFrame) -> str:
+    """The column whose values :func:`open_content` takes."""
+    return "file_bytes" if "file_bytes" in files.columns else "file_uri"
+
+
+def open_content(content: pa.Scalar) -> pa.NativeFile:
+    """A file as a stream, from its bytes or its address."""
+    if isinstance(content, pa.StringScalar):
+        file_system, path = FileSystem.from_uri(content.as_py())
+        return file_system.open_input_file(path)
+    return pa.BufferReader(content.as_buffer())
+
+
+def reading_tasks(files: DataFrame) -> int:
+    """How many tasks should share the content of these files."""
+    if content_column(files) == "file_bytes":
+        return planned_tasks(files)
+    return tasks_for_bytes(files.sparkSession, files.agg(F.sum("file_size")).first()[0] or 0)
+
+
+def with_bytes(files: DataFrame) -> DataFrame:
+    """The files with ``file_bytes``. Those of a directory are read once, so that all uses see the same content."""
+    if content_column(files) == "file_bytes":
+        return files
+
+    @F.arrow_udf("binary")
+    def read(addresses: pa.Array) -> pa.Array:
+        return pa.array([read_content(address) for address in addresses], pa.binary())
+
+    return materialize(files.repartition(reading_tasks(files), *FILE_KEY).withColumn("file_bytes", read("file_uri")))
+
+
+def read_content(content: pa.Scalar) -> bytes:
+    """All bytes of a file."""
+    with open_content(content) as stream:
+        return stream.read()
+
+
+def _chosen(files: DataFrame, choice: DataFrame) -> DataFrame:
+    """The files whose ids are in ``choice``, which is settled first, without any content.
+
+    The range of these ids reaches the scan, which then skips the files that landed earlier. A bound on
+    ``modified_at`` would not: Spark passes no filter on a ``timestamp_ntz`` to Parquet.
+    """
+    ids = measured(choice.select("file_id"), lowest="min(file_id)", highest="max(file_id)")
+    in_range = F.col("file_id").between(ids.facts["lowest"], ids.facts["highest"])
+    return lookup(files.where(in_range), ids, ["file_id"], "left_semi")
+
+
+def _list(root: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, base = FileSystem.from_uri(root)
+    for folder in (folder for batch in batches for folder in batch["entry"].to_pylist()):
+        selector = FileSelector(f"{base}/{folder}".rstrip("/"), allow_not_found=True, recursive=recursive)
+        if found := [it for it in file_system.get_file_info(selector) if it.is_file or it.type == FileType.Directory]:
+            yield pa.record_batch(
+                {
+                    "entry": [it.path.removeprefix(f"{base}/") for it in found],
+                    "is_file": [it.is_file for it in found],
+                    "modified_micros": [(it.mtime_ns or 0) // 1000 for it in found],
+                    "file_size": [it.size or 0 for it in found],
+                }
+            )

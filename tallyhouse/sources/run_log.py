@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import moment
 from tallyhouse.operators.ordering import with_row_numbers
 from tallyhouse.runtime import local_frame, materialize_counted
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.targets import Target
 
 LOG_TABLE = "run_log"
 LOG_SCHEMA = "id bigint, name_pr string, folder string, status string, created_at timestamp_ntz"
@@ -28,19 +28,19 @@ STATUS = "done"
 class RunLog:
     """Makes log entries with rising ids. Their clock starts at ``as_of`` and runs on from there."""
 
-    def __init__(self, warehouse: Warehouse, as_of: datetime):
-        self._warehouse = warehouse
+    def __init__(self, target: Target, as_of: datetime):
+        self._target = target
         self._as_of = as_of
         self._started = time.monotonic()
         self._last_id = 0
-        if LOG_TABLE in warehouse.tables():
-            self._last_id = warehouse.read(LOG_TABLE).agg(F.max("id")).first()[0] or 0
+        if LOG_TABLE in target.tables():
+            self._last_id = target.read(LOG_TABLE).agg(F.max("id")).first()[0] or 0
 
     def entries(self, *names: str) -> DataFrame:
         """New entries, for the caller to commit together with the work that they describe."""
         first_id = self._take_ids(len(names))
         rows = [(first_id + offset, name, None, STATUS, self._now()) for offset, name in enumerate(names)]
-        return local_frame(self._warehouse.spark, LOG_SCHEMA, rows).coalesce(1)
+        return local_frame(self._target.spark, LOG_SCHEMA, rows).coalesce(1)
 
     def start_folders(self, stem: str, folders: DataFrame) -> Callable[[], DataFrame]:
         """Log ``<stem>_start`` for each ``folder`` of a load that treats every folder on its own.
@@ -59,16 +59,16 @@ class RunLog:
             )
 
         start, end = step_names(stem)
-        self._warehouse.append(LOG_TABLE, entries(start))
+        self._target.append(LOG_TABLE, entries(start))
         return partial(entries, end)
 
     @contextmanager
     def step(self, stem: str) -> Iterator[None]:
         """Log ``<stem>_start`` now, and ``<stem>_end`` only if the block succeeds."""
         start, end = step_names(stem)
-        self._warehouse.append(LOG_TABLE, self.entries(start))
+        self._target.append(LOG_TABLE, self.entries(start))
         yield
-        self._warehouse.append(LOG_TABLE, self.entries(end))
+        self._target.append(LOG_TABLE, self.entries(end))
 
     def _take_ids(self, count: int) -> int:
         first_id = self._last_id + 1

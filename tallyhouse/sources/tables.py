@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 MAX_BYTES_PER_BATCH = 256 * 1024**3
+# By default Spark silently ignores a file that is dated a week before the newest one, as a backfill may be.
+MAX_FILE_AGE = "1000000d"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -18,8 +20,9 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table as a stream: its present files, and those that are added later."""
+    """The table as a stream: its present files, and those that are added later, whatever their dates."""
     schema = read_table(spark, data_dir, name).schema
     # The file source accepts a single file only when its path is written as a pattern.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).parquet(pattern)
+    reader = spark.readStream.schema(schema).options(maxBytesPerTrigger=MAX_BYTES_PER_BATCH, maxFileAge=MAX_FILE_AGE)
+    return reader.parquet(pattern)

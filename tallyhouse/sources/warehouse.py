@@ -9,43 +9,36 @@ are never removed. One job at a time may write to a location.
 from __future__ import annotations
 
 import json
+import math
 import threading
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
-from typing import Any, Literal, get_args
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.columns import as_column
-from tallyhouse.operators.joins import join_null_safe
-from tallyhouse.runtime import local_frame, run_concurrently, scratch_path
+from tallyhouse.operators.joins import upserted
+from tallyhouse.runtime import materialize_measured, planned_tasks, run_concurrently, scratch_path
+from tallyhouse.sources.targets import Mode, Tables, Target, align_columns, check_mode
 
-Tables = Mapping[str, DataFrame]
-Mode = Literal["append", "replace"]
+# This many appended folders of one generation are merged into one of the next, so a table never has many.
+FOLDERS_PER_MERGE = 32
 
 
-def check_mode(mode: str) -> None:
-    """Refuse anything but the two ways of writing a table."""
-    if mode not in get_args(Mode):
-        raise ValueError(f"mode must be 'append' or 'replace', not {mode!r}")
+@dataclass(frozen=True)
+class Staged:
+    """Written folders that no reader sees until a commit makes them a table."""
 
+    schema: StructType
+    folders: Sequence[str]
 
-def align_columns(df: DataFrame, schema: StructType) -> DataFrame:
-    """Arrange ``df`` as ``schema`` by column name. Unlisted columns are null; unknown ones are refused."""
-    present = df.columns
-    unknown = [name for name in present if name not in schema.names]
-    if unknown:
-        raise ValueError(f"the target has no column {', '.join(unknown)}")
-    if df.schema.simpleString() == schema.simpleString():
-        return df
-    values = (as_column(field.name) if field.name in present else F.lit(None) for field in schema)
-    return df.select(*(value.cast(field.dataType).alias(field.name) for value, field in zip(values, schema)))
 
-
-class Warehouse:
+class Warehouse(Target):
     """The tables stored under ``root``, which defaults to a new folder in the cluster's shared folder."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
@@ -53,39 +46,21 @@ class Warehouse:
         self.root = (root or scratch_path(spark, "warehouse")).rstrip("/")
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
-        self._publishing = threading.Lock()
+        self._lock = threading.RLock()
+        self._state: dict[str, Any] = {"version": 0, "tables": {}, "progress": {}}
 
     def tables(self) -> list[str]:
-        """The names of all stored tables."""
         return sorted(self._current()["tables"])
 
-    def read(self, name: str, schema: str | None = None) -> DataFrame:
-        """A table's current rows. If it is absent, an empty table of ``schema`` where that is given."""
-        table = self._current()["tables"].get(name)
-        if table is None:
-            if schema is None:
-                raise KeyError(f"no table {name} in {self.root}")
-            return local_frame(self.spark, schema, [])
-        folders = [f"{self.root}/{folder}" for folder in table["folders"]]
-        return self.spark.read.schema(StructType.fromJson(table["schema"])).parquet(*folders)
-
     def progress(self, job: str) -> Any:
         """What ``job`` last recorded with a commit, or None."""
         return self._current()["progress"].get(job)
 
-    def replace(self, name: str, df: DataFrame) -> DataFrame:
-        """Make ``df`` the table's content, and return it as read back."""
-        self.commit(replace={name: df})
-        return self.read(name)
-
-    def append(self, name: str, df: DataFrame, schema: str | None = None) -> None:
-        """Add rows by column name. An absent table is created, with ``schema`` where that is given."""
-        self.commit(append={name: align_columns(df, StructType.fromDDL(schema)) if schema else df})
-
-    def write(self, tables: Tables, mode: Mode) -> None:
-        """Append to all of ``tables`` or replace them all, as the caller's ``mode`` says."""
+    def write(self, tables: Tables, mode: Mode) -> Tables:
         check_mode(mode)
         self.commit(**{mode: tables})
+        written = {name: self._published(name) for name in tables}
+        return {name: self._load(table.schema, table.folders[-1:]) for name, table in written.items()}
 
     def update(self, name: str, assignments: Mapping[str, Column], where: Column | None = None) -> None:
         """Set columns on all rows, or on those where the condition is true. Column types stay."""
@@ -98,54 +73,106 @@ class Warehouse:
 
     def upserted(self, name: str, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
         """What the table holds once ``changes`` have replaced the rows with the same keys."""
-        if name not in self.tables():
-            return changes
-        return join_null_safe(self.read(name), changes.select(*keys), keys, "left_anti").unionByName(changes)
+        return upserted(self.read(name), changes, keys) if name in self.tables() else changes
+
+    def stage(self, name: str, df: DataFrame, generation: int = 0) -> Staged:
+        """Write rows now that a later commit is to publish."""
+        folder = f"{name}/{generation}-{uuid.uuid4().hex}"
+        df.write.parquet(f"{self.root}/{folder}")
+        return Staged(df.schema, [folder])
+
+    def stage_merge(
+        self, name: str, changes: DataFrame, slice_by: str, merge: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> Staged:
+        """The table with ``merge(old rows, changes)`` in place of the slices that ``changes`` touch.
+
+        ``slice_by`` is a SQL formula that gives each row one of at most some thousand integers, such as its day or
+        a bucket of its key. The other slices are neither read nor written.
+        """
+        changes, found = materialize_measured(changes, slices=f"collect_set({slice_by})")
+        touched = tuple(f"/slice={number}" for number in found["slices"])
+        stored = self._published(name) or Staged(changes.schema, [])
+        kept = {folder for folder in stored.folders if "/slice=" in folder and not folder.endswith(touched)}
+        merged = merge(self._load(stored.schema, [folder for folder in stored.folders if folder not in kept]), changes)
+
+        parent = f"{name}/{uuid.uuid4().hex}"
+        n_tasks = planned_tasks(merged)
+        file_no = F.pmod(F.xxhash64(*map(as_column, merged.columns)), F.lit(math.ceil(n_tasks / max(len(touched), 1))))
+        sliced = merged.withColumn("slice", F.expr(slice_by)).repartition(n_tasks, "slice", file_no)
+        sliced.write.partitionBy("slice").parquet(f"{self.root}/{parent}")
+        return Staged(merged.schema, sorted([*kept, *(each for each in self._children(parent) if "/slice=" in each)]))
 
     def commit(
-        self, replace: Tables | None = None, append: Tables | None = None, progress: Mapping[str, Any] | None = None
+        self,
+        replace: Mapping[str, DataFrame | Staged] | None = None,
+        append: Tables | None = None,
+        progress: Mapping[str, Any] | None = None,
     ) -> None:
         """Replace some tables, append to others and record progress: all of it, or none on failure."""
-        replace, append = dict(replace or {}), dict(append or {})
+        replace, append = replace or {}, append or {}
         if replace.keys() & append.keys():
             raise ValueError("a table cannot be replaced and appended to in one commit")
-        stored = self._current()["tables"]
-        for name in append.keys() & stored.keys():
-            append[name] = align_columns(append[name], StructType.fromJson(stored[name]["schema"]))
-        frames = {**replace, **append}
-        written = run_concurrently(
-            self.spark, {name: partial(self._write_folder, name, df) for name, df in frames.items()}
-        )
-        with self._publishing:
+        writes = {name: partial(self.stage, name, df) for name, df in replace.items() if isinstance(df, DataFrame)}
+        writes |= {name: partial(self._stage_append, name, df) for name, df in append.items()}
+        entries = {
+            name: {"schema": table.schema.toNullable().jsonValue(), "folders": list(table.folders)}
+            for name, table in {**replace, **run_concurrently(self.spark, writes)}.items()
+        }
+        with self._lock:
             state = self._current()
-            for name, folder in written.items():
-                kept = state["tables"].get(name, {}).get("folders", []) if name in append else []
-                schema = frames[name].schema.toNullable().jsonValue()
-                state["tables"][name] = {"schema": schema, "folders": [*kept, folder]}
-            state["progress"].update(progress or {})
-            self._publish({**state, "version": state["version"] + 1})
+            recorded = {**state["progress"], **(progress or {})}
+            self._publish({"version": state["version"] + 1, "tables": state["tables"] | entries, "progress": recorded})
 
     def unused_folders(self, name: str) -> list[str]:
         """A table's superseded and unfinished folders, which housekeeping may remove while no job runs."""
-        used = self._current()["tables"][name]["folders"]
-        stored = self._files.listStatus(self._path(f"{self.root}/{name}"))
-        folders = (f"{name}/{entry.getPath().getName()}" for entry in stored)
-        return sorted(f"{self.root}/{folder}" for folder in folders if folder not in used)
+        used = {folder.partition("/slice=")[0] for folder in self._published(name).folders}
+        return sorted(f"{self.root}/{folder}" for folder in self._children(name) if folder not in used)
+
+    def _stage_append(self, name: str, df: DataFrame) -> Staged:
+        """The table's folders, followed by one with the new rows."""
+        stored = self._published(name)
+        if stored is None:
+            return self.stage(name, df)
+        added = self.stage(name, align_columns(df, stored.schema))
+        folders, generation = list(stored.folders), 0
+        while len(alike := [each for each in folders if each.startswith(f"{name}/{generation}-")]) >= FOLDERS_PER_MERGE:
+            generation += 1
+            merged = self.stage(name, self._load(stored.schema, alike), generation)
+            folders = [*(each for each in folders if each not in alike), *merged.folders]
+        return Staged(stored.schema, [*folders, *added.folders])
+
+    def _published(self, name: str) -> Staged | None:
+        table = self._current()["tables"].get(name)
+        return table and Staged(StructType.fromJson(table["schema"]), table["folders"])
 
-    def _write_folder(self, name: str, df: DataFrame) -> str:
-        folder = f"{name}/{uuid.uuid4().hex}"
-        df.write.parquet(f"{self.root}/{folder}")
-        return folder
+    def _stored(self, name: str) -> DataFrame | None:
+        table = self._published(name)
+        return table and self._load(table.schema, table.folders)
+
+    def _load(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{folder}" for folder in folders))
+
+    def _children(self, folder: str) -> list[str]:
+        entries = self._files.listStatus(self._path(f"{self.root}/{folder}"))
+        return [f"{folder}/{entry.getPath().getName()}" for entry in entries]
+
+    def _version_file(self, version: int) -> Any:
+        return self._path(f"{self.root}/_version-{version:012}.json")
 
     def _current(self) -> dict[str, Any]:
-        versions = self._files.globStatus(self._path(f"{self.root}/_version-*.json"))
-        if not versions:
-            return {"version": 0, "tables": {}, "progress": {}}
-        stream = self._files.open(versions[len(versions) - 1].getPath())
-        try:
-            return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
+        """The newest state. Versions have no gaps, so doubling steps find it without listing them."""
+        with self._lock:
+            version, step = self._state["version"], 1
+            while step:
+                exists = self._files.exists(self._version_file(version + step))
+                version, step = (version + step, 2 * step) if exists else (version, step // 2)
+            if version != self._state["version"]:
+                stream = self._files.open(self._version_file(version))
+                try:
+                    self._state = json.loads(bytes(stream.readAllBytes()))
+                finally:
+                    stream.close()
+            return self._state
 
     def _publish(self, state: Mapping[str, Any]) -> None:
         draft = self._path(f"{self.root}/_draft-{uuid.uuid4().hex}.json")
@@ -154,6 +181,6 @@ class Warehouse:
             stream.write(json.dumps(state).encode())
         finally:
             stream.close()
-        final = self._path(f"{self.root}/_version-{state['version']:012}.json")
+        final = self._version_file(state["version"])
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise RuntimeError(f"another job is writing to {self.root}")

@@ -9,6 +9,7 @@ import io
 import posixpath
 import re
 import zlib
+from collections import deque
 from collections.abc import Iterator, Sequence
 from datetime import date, timedelta
 from decimal import Decimal
@@ -22,8 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.columns import quoted
-from tallyhouse.runtime import planned_tasks
-from tallyhouse.sources.inbox import FILE_KEY
+from tallyhouse.sources.inbox import FILE_KEY, content_column, read_content, reading_tasks
 
 Sheet = Literal["first", "active"]
 
@@ -151,6 +151,8 @@ def _declared_rows(
         places = {title.lower() if ignore_case else title: column_no for title, column_no in reversed(titles)}
         missing = [name for name in columns if name not in places]
         if missing:
+            # Damage further down is the graver fault.
+            deque(rows, maxlen=0)
             yield (*blank, f"missing columns: {', '.join(missing)}")
             return
         wanted = [places[name] for name in columns]
@@ -176,10 +178,10 @@ def read_workbooks(
             (folder, file_name, *row)
             for batch in batches
             for folder, file_name, content in zip(batch[0].to_pylist(), batch[1].to_pylist(), batch[2])
-            for row in _declared_rows(content.as_py(), columns, sheet, ignore_case)
+            for row in _declared_rows(read_content(content), columns, sheet, ignore_case)
         )
         while chunk := list(islice(rows, ROWS_PER_BATCH)):
             yield pa.record_batch([pa.array(column, pa.string()) for column in zip(*chunk)], names=names)
 
-    spread = files.select(*FILE_KEY, "file_bytes").repartition(planned_tasks(files), *FILE_KEY)
+    spread = files.select(*FILE_KEY, content_column(files)).repartition(reading_tasks(files), *FILE_KEY)
     return spread.mapInArrow(decode, ", ".join(f"{quoted(name)} string" for name in names))

@@ -9,10 +9,28 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.sources.warehouse import Warehouse
 
+# A keyed table is stored in this many slices, of which a batch rewrites those that it touches.
+KEY_BUCKETS = 32
+
 Progress = Mapping[str, int]
 BatchJob = Callable[[DataFrame, Warehouse, Progress], None]
 
 
+def key_bucket(key: str) -> str:
+    """The SQL formula for the slice of a keyed table in which a row lies."""
+    return f"pmod(xxhash64({key}), {KEY_BUCKETS})"
+
+
+def day_number(moment: str) -> str:
+    """The SQL formula for the slice of a dated table in which a row lies. Undated rows share one."""
+    return f"coalesce(unix_date(date({moment})), 0)"
+
+
+def trigger_settings(interval: str | None) -> dict[str, str | bool]:
+    """Run at the given interval or, with None, until the backlog is done."""
+    return {"processingTime": interval} if interval else {"availableNow": True}
+
+
 def start_stream(
     stream: DataFrame, warehouse: Warehouse, name: str, job: BatchJob, interval: str | None, output_mode: str = "append"
 ) -> StreamingQuery:
@@ -33,6 +51,5 @@ def start_stream(
             # Stateful operators save their state only when the batch is consumed.
             batch.write.format("noop").mode("append").save()
 
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{root}/_streams/{name}")
-    return writer.foreachBatch(run_once).trigger(**trigger).start()
+    return writer.foreachBatch(run_once).trigger(**trigger_settings(interval)).start()

@@ -11,7 +11,7 @@ from tallyhouse.monitoring.campaigns import GROUP, contacted_tasks, responses_pe
 from tallyhouse.operators.joins import join_null_safe, lookup
 from tallyhouse.runtime import materialize, materialize_measured
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.batches import Progress, start_stream
+from tallyhouse.streaming.batches import Progress, day_number, start_stream
 
 COUNTS_TABLE = "campaign_counts"
 COUNTS_SCHEMA = """campaign_cd string, contact_date date, channel string,
@@ -61,15 +61,14 @@ def _update_counts(events: DataFrame, warehouse: Warehouse, progress: Progress)
     by_old = old_contacts.join(new_responses, "task_id").select(
         *GROUP, *named(communication_amount="0L", response_amount="responses")
     )
-    counts = (
-        warehouse.read(COUNTS_TABLE, COUNTS_SCHEMA)
-        .unionByName(by_new)
-        .unionByName(by_old)
-        .groupBy(*GROUP)
-        .agg(*named(communication_amount="sum(communication_amount)", response_amount="sum(response_amount)"))
-    )
+    counts = warehouse.stage_merge(COUNTS_TABLE, _summed(by_new, by_old), day_number("contact_date"), _summed)
     warehouse.commit(
         replace={COUNTS_TABLE: counts},
         append={CONTACTS_TABLE: new_contacts, RESPONSES_TABLE: new_responses},
         progress=progress,
     )
+
+
+def _summed(counts: DataFrame, more: DataFrame) -> DataFrame:
+    amounts = named(communication_amount="sum(communication_amount)", response_amount="sum(response_amount)")
+    return counts.unionByName(more).groupBy(*GROUP).agg(*amounts)

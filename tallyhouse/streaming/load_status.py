@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.columns import named
-from tallyhouse.runtime import materialize
+from tallyhouse.operators.joins import upserted
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.batches import Progress, start_stream
+from tallyhouse.streaming.batches import Progress, key_bucket, start_stream
 
 STATUS_TABLE = "latest_loads"
 STATUS_SCHEMA = """name_table string, id bigint, start_dttm timestamp_ntz, end_dttm timestamp_ntz,
@@ -28,5 +30,6 @@ def follow_loads(loads: DataFrame, warehouse: Warehouse, interval: str | None =
 
 
 def _upsert(changed: DataFrame, warehouse: Warehouse, progress: Progress) -> None:
-    current = warehouse.upserted(STATUS_TABLE, materialize(changed), ["name_table"])
+    by_name = partial(upserted, keys=["name_table"])
+    current = warehouse.stage_merge(STATUS_TABLE, changed, key_bucket("name_table"), by_name)
     warehouse.commit(replace={STATUS_TABLE: current}, progress=progress)

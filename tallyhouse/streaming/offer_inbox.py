@@ -5,12 +5,15 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.ingestion.offers import load_offers
+from tallyhouse.runtime import scratch_path
+from tallyhouse.sources.inbox import scan_directory
+from tallyhouse.sources.targets import Target
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.batches import Progress, start_stream
+from tallyhouse.streaming.batches import Progress, start_stream, trigger_settings
 
 POLL_INTERVAL = "10 minutes"
 
@@ -21,10 +24,31 @@ def watch_offer_inbox(
     clock: Callable[[], datetime] = datetime.now,
     interval: str | None = POLL_INTERVAL,
 ) -> StreamingQuery:
-    """Load, archive or reject each arriving workbook once. ``clock`` gives every batch its run time."""
+    """Load, archive or reject each workbook of a stream once. ``clock`` gives every batch its run time."""
 
     def load(files: DataFrame, target: Warehouse, _: Progress) -> None:
         # The load's own receipts already make a replayed batch harmless.
         load_offers(files, target, clock())
 
     return start_stream(arrivals, warehouse, "offer_inbox", load, interval)
+
+
+def watch_offer_directory(
+    spark: SparkSession,
+    path: str,
+    target: Target,
+    clock: Callable[[], datetime] = datetime.now,
+    interval: str | None = POLL_INTERVAL,
+) -> StreamingQuery:
+    """Poll a directory, and load every workbook whose path and modification time have no receipt yet.
+
+    Spark's file source remembers only paths, and would never see a workbook that is sent again under its old
+    name. So the stream merely ticks, and the receipts are all the state that there is.
+    """
+
+    def poll(*_: object) -> None:
+        load_offers(scan_directory(spark, path), target, clock())
+
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    writer = ticks.writeStream.option("checkpointLocation", scratch_path(spark, "ticks")).foreachBatch(poll)
+    return writer.trigger(**trigger_settings(interval)).start()

@@ -7,17 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.columns import named
-from tallyhouse.monitoring.processes import judged_starts, process_name
-from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ordering import latest_per_key
+from tallyhouse.monitoring.processes import judged_marks, process_name
+from tallyhouse.operators.joins import lookup, measured, union_all, upserted
 from tallyhouse.runtime import materialize
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.batches import Progress, start_stream
+from tallyhouse.streaming.batches import Progress, day_number, key_bucket, start_stream
 
 ALERTS_TABLE = "process_alerts"
 ALERTS_SCHEMA = "id bigint, name_pr string, created_at timestamp_ntz, next_id bigint, problem string"
 MARKS_TABLE = "process_marks"
-LAST_MARKS_TABLE = "process_last_marks"
+# Per process: its last mark, its smallest id, and the widest gap between two consecutive ids that it ever had.
+EXTENTS_TABLE = "process_extents"
 
 _MARK = ("id", "name_pr", "created_at")
 
@@ -34,31 +34,50 @@ def follow_process_log(log: DataFrame, warehouse: Warehouse, interval: str | Non
 
 def _update_alerts(arrivals: DataFrame, warehouse: Warehouse, progress: Progress) -> None:
     stretch = arrivals.withColumn("affected", F.lit(True))
-    last_marks = warehouse.read(LAST_MARKS_TABLE, arrivals.schema.toDDL())
     if MARKS_TABLE in warehouse.tables():
-        spans = materialize(arrivals.groupBy("process").agg(*named(first_id="min(id)", last_id="max(id)")))
-        known = spans.join(last_marks, "process")
+        spans = arrivals.groupBy("process").agg(*named(first_id="min(id)", last_id="max(id)"))
+        known = materialize(spans.join(warehouse.read(EXTENTS_TABLE), "process"))
         # A process whose rows come in order needs only its last mark. Without late rows, no history is read.
-        continued = known.where("id < first_id").select("process", *_MARK, *named(affected="true"))
-        late = known.where("id > first_id").select(*spans.columns)
+        continued = known.where("last.id < first_id").select("process", "last.*", *named(affected="true"))
+        late = known.where("last.id > first_id").drop("last")
         stretch = stretch.unionByName(continued).unionByName(_surrounding_marks(warehouse.read(MARKS_TABLE), late))
-    judged = materialize(judged_starts(stretch).where("affected").select(*_MARK, "next_id", "problem"))
+    judged = materialize(judged_marks(stretch).where("affected"))
+    starts = judged.where("endswith(name_pr, 'start')").select(*_MARK, "next_id", "problem")
+    extents = judged.select(
+        "process", F.struct(*_MARK).alias("last"), *named(smallest_id="id", gap="CAST(next_id AS decimal(20)) - id")
+    )
     warehouse.commit(
         replace={
-            ALERTS_TABLE: warehouse.upserted(ALERTS_TABLE, judged, ["id"]).where("problem IS NOT NULL"),
-            LAST_MARKS_TABLE: latest_per_key(last_marks.unionByName(arrivals), ["process"], ["id"]),
+            ALERTS_TABLE: warehouse.stage_merge(ALERTS_TABLE, starts, day_number("created_at"), _current_alerts),
+            EXTENTS_TABLE: warehouse.stage_merge(EXTENTS_TABLE, _widest(extents), key_bucket("process"), _widest),
         },
         append={MARKS_TABLE: arrivals},
         progress=progress,
     )
 
 
+def _current_alerts(alerts: DataFrame, starts: DataFrame) -> DataFrame:
+    return upserted(alerts, starts, ["id"]).where("problem IS NOT NULL")
+
+
+def _widest(*extents: DataFrame) -> DataFrame:
+    combined = named(last="max(last)", smallest_id="min(smallest_id)", gap="coalesce(max(gap), 0)")
+    return union_all(extents).groupBy("process").agg(*combined)
+
+
 def _surrounding_marks(known: DataFrame, spans: DataFrame) -> DataFrame:
     """Per process, the known marks within its span of new ids, the last one before and the first one after.
 
-    Only these are sorted again. The one after is context: its own successor cannot have changed.
+    Only these are sorted again. The one after is context: its own successor cannot have changed. Both lie within
+    the process's widest gap, or are its first mark, so only that range of ids is scanned.
     """
-    related = lookup(known, spans, ["process"], "inner")
+    spans = measured(
+        spans,
+        low="bigint(min(greatest(first_id - gap, smallest_id)))",
+        high=f"bigint(max(least(greatest(last_id + gap, smallest_id), {2**63 - 1})))",
+    )
+    nearby = known.where(F.col("id").between(spans.facts["low"], spans.facts["high"]))
+    related = lookup(nearby, spans, ["process"], "inner")
     among = related.where("id BETWEEN first_id AND last_id").select("process", *_MARK, *named(affected="true"))
     nearest = (
         related.where("id NOT BETWEEN first_id AND last_id")

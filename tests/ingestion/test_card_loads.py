@@ -58,6 +58,14 @@ def test_the_final_tables_are_built_after_both_feeds(spark, warehouse):
     )
 
 
+def test_the_second_morning_reports_only_its_own_rows(spark, warehouse):
+    files = landed(spark, ("a", "iss_arg.csv", COMPANIES), ("a", "accounts.csv", "7;A"))
+    for _ in range(2):
+        report = cards.load_accounts_and_companies(files, warehouse, warehouse)
+        assert_rows(report, [("a", "accounts", "accounts.csv", 1, 0, 0), ("a", "companies", "iss_arg.csv", 3, 1, 1)])
+    assert warehouse.read(cards.STAGED_COMPANIES_TABLE).count() == 6
+
+
 def test_a_failing_feed_stops_the_follow_up_but_not_the_other_feed(spark, warehouse, monkeypatch):
     def fail(*_):
         raise RuntimeError("made to fail")

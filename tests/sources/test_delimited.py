@@ -7,6 +7,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.sources import delimited
 from tallyhouse.sources.delimited import Dialect, has_open_quote, infer_schema, read_by_header, read_fields
 from tests.support.comparing import assert_rows
 from tests.support.files import landed
@@ -18,7 +19,9 @@ def fields_of(spark, content, dialect=Dialect()):
     ]
 
 
-def test_every_short_text_is_cut_as_the_standard_library_cuts_it(spark):
+@pytest.mark.parametrize("chunk_bytes", [1, 3, 100])
+def test_every_short_text_is_cut_as_the_standard_library_cuts_it(spark, monkeypatch, chunk_bytes):
+    monkeypatch.setattr(delimited, "BYTES_PER_CHUNK", chunk_bytes)
     texts = ["".join(letters) for length in range(7) for letters in product('a,"\n\r', repeat=length)]
     expected = [
         (text, record_no, fields)
@@ -36,7 +39,8 @@ def test_a_very_long_quoted_field_is_read_whole(spark):
 
 
 @pytest.mark.usefixtures("many_partitions")
-def test_one_large_file_is_shared_between_tasks_and_keeps_its_order(spark):
+def test_one_large_file_is_shared_between_tasks_and_keeps_its_order(spark, monkeypatch):
+    monkeypatch.setattr(delimited, "BYTES_PER_CHUNK", 5000)
     records = read_by_header(landed(spark, ("a", "f", "\n".join(["x", *map(str, range(1, 20_000))]))), ["x"])
     assert records.where("int(x) = record_no").count() == records.count() == 19_999
     assert records.select(F.spark_partition_id()).distinct().count() > 1

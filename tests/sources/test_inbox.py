@@ -2,7 +2,9 @@
 
 import os
 
-from tallyhouse.sources.inbox import matching_files, newest_files, newest_names, read_inbox, scan_directory
+import pyarrow.parquet as pq
+
+from tallyhouse.sources.inbox import matching_files, newest_files, newest_names, read_inbox, scan_directory, with_bytes
 from tests.support.comparing import assert_rows
 from tests.support.files import landed
 
@@ -28,11 +30,37 @@ def test_choosing_files_reads_one_inbox_and_no_content(spark, data_dir, capsys):
     assert "file_bytes" not in plan
 
 
-def test_a_directory_tree_is_an_inbox(spark, tmp_path):
+def test_a_directory_tree_is_an_inbox_whose_old_files_are_never_opened(spark, tmp_path):
     (tmp_path / "north").mkdir()
     for age, name in enumerate(["new drop.csv", "old.csv"]):
         path = tmp_path / "north" / name
         path.write_text(name)
         os.utime(path, (1_700_000_000 - age, 1_700_000_000 - age))
-    chosen = newest_files(scan_directory(spark, str(tmp_path)))
+    files = scan_directory(spark, str(tmp_path))
+    path.unlink()
+    chosen = with_bytes(newest_files(files))
     assert_rows(chosen.select("folder", "file_name", "file_bytes"), [("north", "new drop.csv", b"new drop.csv")])
+
+
+def test_nested_folders_stay_apart_and_empty_or_oddly_named_files_count(spark, tmp_path):
+    contents = {"a/2025/x.csv": b"a", "b/2025/x.csv": b"b", "b/2025/y.csv": b"", "_top 1+1%20#?.gz": b"c", "я/.x": b"d"}
+    for name, content in contents.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+        os.utime(tmp_path / name, (0, 0))
+    chosen = with_bytes(newest_files(scan_directory(spark, str(tmp_path)))).select("folder", "file_name", "file_bytes")
+    del contents["b/2025/x.csv"]
+    assert_rows(chosen, [(*name.rpartition("/")[::2], content) for name, content in contents.items()])
+    assert scan_directory(spark, str(tmp_path / "absent")).isEmpty()
+
+
+def test_the_bytes_of_old_drops_in_a_table_are_not_read(spark, tmp_path):
+    path = tmp_path / "files.parquet"
+    files = landed(spark, ("a", "old.csv", "old", 24), ("a", "new.csv", "new"))
+    pq.write_table(files.toArrow(), path, row_group_size=1)
+    # The old drop's content is destroyed for the test, so that any attempt to read it would fail.
+    old_bytes = pq.read_metadata(path).row_group(0).column(4)
+    with path.open("r+b") as stream:
+        stream.seek(old_bytes.dictionary_page_offset)
+        stream.write(b"\xff" * old_bytes.total_compressed_size)
+    assert_rows(newest_files(spark.read.parquet(str(path))).select("file_bytes"), [(b"new",)])

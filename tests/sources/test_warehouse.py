@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.runtime import local_frame
+from tallyhouse.sources import warehouse as warehouse_module
 from tallyhouse.sources.warehouse import Warehouse
 from tests.support.comparing import assert_rows
 
@@ -65,3 +66,12 @@ def test_an_absent_table_is_an_error_unless_its_schema_is_given(warehouse):
     assert warehouse.read("t", "id int").isEmpty()
     with pytest.raises(KeyError):
         warehouse.read("t")
+
+
+def test_many_appends_are_merged_into_few_folders(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "FOLDERS_PER_MERGE", 2)
+    for number in range(9):
+        assert_rows(warehouse.write({"t": spark.range(number, number + 1, 1, 1)}, "append")["t"], [(number,)])
+    stored = Warehouse(spark, warehouse.root).read("t")
+    assert_rows(stored, spark.range(9))
+    assert len({file.rpartition("/")[0] for file in stored.inputFiles()}) == 2

@@ -1,7 +1,9 @@
 """Streams give the batch result however their input is ordered and cut, and across stops and replays."""
 
+import os
 import random
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,11 +11,10 @@ from pyspark.errors import StreamingQueryException
 from tallyhouse.ingestion import offers
 from tallyhouse.plans import equivalent_sql
 from tallyhouse.plans.streams import catch_up
-from tallyhouse.sources.inbox import scan_directory
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.offer_inbox import watch_offer_inbox
+from tallyhouse.streaming import process_alerts
 from tests.support.comparing import assert_rows, run_sql
-from tests.support.files import NOW, workbook
+from tests.support.files import workbook
 
 DELIVERIES = 3
 INPUTS = {
@@ -33,6 +34,13 @@ def deliver(data_dir, arrivals, table, delivery, shuffled):
     folder = arrivals / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     pq.write_table(rows.take(part), folder / f"part-{delivery}.parquet")
+    date_back(folder / f"part-{delivery}.parquet", years=delivery)
+
+
+def date_back(path, years):
+    """Make a file look as old as a backfill does that keeps its dates."""
+    moment = path.stat().st_mtime - years * 365 * 86_400
+    os.utime(path, (moment, moment))
 
 
 def crash_after_commit(monkeypatch, run):
@@ -69,8 +77,7 @@ def test_a_watched_directory_loads_each_workbook_once(spark, warehouse, tmp_path
     sender.mkdir(parents=True)
 
     def run():
-        arrivals = scan_directory(spark, str(sender.parent), streaming=True)
-        watch_offer_inbox(arrivals, warehouse, clock=lambda: NOW, interval=None).awaitTermination()
+        catch_up.offers_inbox_stream(spark, "unused", warehouse.root, inbox_dir=str(sender.parent))
 
     (sender / "first.xlsx").write_bytes(workbook([offers.SHEET_COLUMNS, [1], [1]]))
     run()
@@ -85,3 +92,42 @@ def test_a_watched_directory_loads_each_workbook_once(spark, warehouse, tmp_path
         warehouse.read(offers.RECEIPTS_TABLE).select("file_name", "outcome", "rows_loaded"),
         [("first.xlsx", "loaded", 2), ("second.xlsx", "loaded", 1), ("broken.xlsx", "rejected", 0)],
     )
+
+    (sender / "broken.xlsx").write_bytes(workbook([offers.SHEET_COLUMNS, [3]]))
+    date_back(sender / "broken.xlsx", years=1)
+    run()
+    run()
+    assert_rows(warehouse.read(offers.OFFERS_TABLE).select("client_id"), [("1",), ("1",), ("2",), ("3",)])
+
+
+def test_landed_files_that_are_dated_back_still_load(spark, data_dir, tmp_path):
+    for delivery in range(DELIVERIES):
+        deliver(data_dir, tmp_path, "landed_files", delivery, shuffled=True)
+        outcomes = catch_up.offers_inbox_stream(spark, str(tmp_path), str(tmp_path / "output"))
+    assert_rows(outcomes, catch_up.offers_inbox_stream(spark, data_dir))
+
+
+@pytest.mark.parametrize("name", INPUTS)
+def test_one_late_row_rewrites_one_slice_and_reads_little_history(spark, data_dir, tmp_path, monkeypatch, name):
+    def run():
+        return getattr(catch_up, name)(spark, str(tmp_path), str(tmp_path / "output"))
+
+    def counting(marks, *others):
+        scanned.append(marks.count())
+        return lookup(marks, *others)
+
+    for table in reversed(INPUTS[name]):
+        rows = pq.read_table(f"{data_dir}/{table}.parquet")
+        rows = rows.sort_by(rows.column_names[0])
+        late = len(rows) // 2
+        (folder := tmp_path / f"{table}.parquet").mkdir()
+        pq.write_table(pa.concat_tables([rows[:late], rows[late + 1 :]]), folder / "first.parquet")
+    before = set(run().inputFiles())
+    pq.write_table(rows[late : late + 1], folder / "late.parquet")
+    scanned, lookup = [], process_alerts.lookup
+    monkeypatch.setattr(process_alerts, "lookup", counting)
+    result = run()
+
+    assert len(before) > 10 and len(set(result.inputFiles()) - before) <= 1
+    assert sum(scanned) < len(rows) / 2
+    assert_rows(result, run_sql(tmp_path, equivalent_sql()[name])[1])
