@@ -61,7 +61,7 @@ def dbscan(points: Points, radius: float, min_points: int) -> DataFrame:
 
 def _mark_cores(points: Points, cells: Cells, radius: float, min_points: int) -> DataFrame:
     """Add ``cell``, ``is_core`` and, for the other points, the few cells that hold their neighbours."""
-    located = points.rows.select("id", "features", cells.home().alias("cell"))
+    located = cells.with_home(points.rows.select("id", "features"))
     located = materialize(map_cells(located, cells.count, partial(_count_at_home, radius), _plus(located, "at_home")))
 
     visits = _to_nearby_cells(located.where(F.col("at_home") < min_points), cells, radius)
@@ -106,7 +106,7 @@ def _visits_to_larger_clusters(cores: DataFrame, cells: Cells, radius: float) ->
 
 def _to_nearby_cells(points: DataFrame, cells: Cells, radius: float) -> DataFrame:
     """Repeat each point for every other ``cell`` within the radius."""
-    return points.withColumn("cell", F.explode(F.array_remove(cells.nearby(radius), F.col("cell"))))
+    return cells.with_visits(points.withColumn("radius", F.lit(float(radius)))).drop("radius")
 
 
 def _as_core_visits(cores: DataFrame) -> DataFrame:

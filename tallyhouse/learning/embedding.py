@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
-from tallyhouse.learning.cells import CellIndex, group_cells, map_cells
+from tallyhouse.learning.cells import Cells, group_cells, map_cells
 from tallyhouse.learning.neighbor_graph import NEIGHBORHOOD, directed_weights
-from tallyhouse.learning.neighbors import nearest_neighbors
+from tallyhouse.learning.neighbors import EXACT, Effort, nearest_neighbors
 from tallyhouse.learning.points import Points
 from tallyhouse.learning.scoring import linear_formula
 from tallyhouse.learning.vectors import flattened, from_matrix, to_lists, to_matrix
@@ -42,29 +42,31 @@ _TIES = "cell int, own array<bigint>, watched array<bigint>, heads array<int>, t
 
 
 def embed(
-    points: Points, seed: int, neighborhood: int = NEIGHBORHOOD, min_distance: float = 0.6, reach: float = 1.0
+    points: Points, seed: int, neighborhood: int = NEIGHBORHOOD, min_distance: float = 0.6, effort: Effort = EXACT
 ) -> DataFrame:
     """Coordinates ``x`` and ``y`` for every point that keep its neighbours close."""
     if points.count < 2:
         return points.rows.select("id", *named(x="0D", y="0D"))
-    index = CellIndex.of(points)
+    cells = Cells.around(points)
+    placed = replace(points, rows=materialize(cells.with_home(points.rows)))
     # A cell gets its points' own edges and those that lead to them, and geometry limits how many can.
-    lists = nearest_neighbors(index, neighborhood - 1, carry=["cell"], reach=reach)
-    edges = lists.mapInArrow(partial(_edges_by_cell, neighborhood), _EDGES)
-    ties = materialize(map_cells(edges, index.cells.count, _pack_ties, _TIES))
+    lists = nearest_neighbors(placed, neighborhood - 1, carry=["cell"], effort=effort)
+    homes = placed.rows.select("id", *named(home="cell"))
+    edges = lists.join(homes, "id").mapInArrow(partial(_edges_by_cell, neighborhood), _EDGES)
+    ties = materialize(map_cells(edges, cells.count, _pack_ties, _TIES))
     watched = ties.select("cell", F.explode("watched").alias("id"))
 
     positions = _principal_plane(points)
     forces = _Forces.fit(min_distance)
     # The more often space is cut, the more ties lead out of a cell and the sooner its view grows stale.
-    exchanges = max(MIN_EXCHANGES, index.cells.depth + 1)
+    exchanges = max(MIN_EXCHANGES, cells.depth + 1)
     for exchange in range(exchanges):
         epochs = range(exchange * EPOCHS // exchanges, (exchange + 1) * EPOCHS // exchanges)
         # Besides the points it watches, every cell is sent a fresh random share of all points as repellers.
-        random_cell = f"int(pmod(xxhash64(id, {seed:d}, {exchange}), {index.cells.count}))"
+        random_cell = f"int(pmod(xxhash64(id, {seed:d}, {exchange}), {cells.count}))"
         repellers = positions.select("*", *named(cell=random_cell, repels="true"))
         sent = repellers.unionByName(watched.join(positions, "id", "left").select("*", *named(repels="false")))
-        by_cell = group_cells(ties, index.cells.count).cogroup(group_cells(sent, index.cells.count))
+        by_cell = group_cells(ties, cells.count).cogroup(group_cells(sent, cells.count))
         positions = materialize(by_cell.applyInArrow(partial(_relax, forces, seed, epochs), _POSITIONS))
     return positions
 

@@ -13,7 +13,6 @@ import numpy as np
 from tallyhouse.learning.vectors import distance_tiles
 
 KERNELS = ("linear", "rbf", "poly", "sigmoid")
-LANDMARKS = 96
 
 
 @dataclass(frozen=True)
@@ -26,11 +25,10 @@ class FeatureMap:
     basis: np.ndarray
 
     @classmethod
-    def fit(cls, sample: np.ndarray, kernel: str, gamma: float) -> FeatureMap:
-        """The map whose landmarks are the first rows of a random ``sample``."""
+    def fit(cls, landmarks: np.ndarray, kernel: str, gamma: float) -> FeatureMap:
+        """The map through ``landmarks``, which should be random training rows."""
         if kernel not in KERNELS:
             raise ValueError(f"kernel must be one of {', '.join(KERNELS)}")
-        landmarks = sample[:LANDMARKS]
         if kernel == "linear":
             return cls(kernel, gamma, landmarks, np.eye(landmarks.shape[1]))
         eigenvalues, directions = np.linalg.eigh(_kernel_values(kernel, gamma, landmarks, landmarks))
@@ -50,6 +48,7 @@ class FeatureMap:
 
 def _kernel_values(kernel: str, gamma: float, points: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
     if kernel == "rbf":
-        return np.exp(-gamma * np.vstack([squared for _, squared in distance_tiles(points, landmarks)]))
+        tiles = [squared for _, squared in distance_tiles(points, landmarks)]
+        return np.exp(-gamma * np.vstack([np.empty((0, len(landmarks))), *tiles]))
     products = points @ (gamma * landmarks.T)
     return products * products * products if kernel == "poly" else np.tanh(products)

@@ -1,13 +1,15 @@
 """K-means for several numbers of clusters at once.
 
-Restarts are tried on a small weighted sample. Lloyd's iterations then run over all points, and
-every k shares each pass, where MLlib would read the data anew for each k and restart.
+A small weighted sample proposes starting centres. All points then choose among these restarts and
+drive Lloyd's iterations. Every k shares each pass, where MLlib would read the data anew for each
+k and restart.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,11 @@ class Clustering:
     means: np.ndarray
     inertia: float
 
+    @property
+    def within(self) -> float:
+        """The summed squared distance to the clusters' means."""
+        return self.inertia - self.sizes @ squared_norms(self.means - self.centres)
+
     def nearest(self) -> Column:
         """The number of the centre that is nearest to each row's ``features``."""
         centres = self.centres
@@ -92,10 +99,6 @@ class WeightedSample:
                 break
         return centres
 
-    def inertia(self, centres: np.ndarray) -> float:
-        """An estimate of the summed squared distance from all points to their nearest centre."""
-        return self.weights @ squared_norms(self.points - centres[nearest_centre(self.points, centres)])
-
 
 def assess(points: Points, centre_sets: Sequence[np.ndarray]) -> list[Clustering]:
     """Assign all points to each set of centres, in one pass."""
@@ -122,28 +125,33 @@ def _cluster_sums(features: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def fit_kmeans(
-    points: Points, ks: Sequence[int], seed: int, max_shift: float = 0.005, min_gain: float = 0.0
+    points: Points,
+    ks: Sequence[int],
+    seed: int,
+    max_shift: float = 0.005,
+    min_gain: float = 0.0,
+    seed_rows: int = SAMPLE_SIZE,
 ) -> dict[int, Clustering]:
     """A clustering without empty clusters for each ``k``. There must be at least one point.
 
     A ``k`` is finished once no centre coordinate is more than ``max_shift`` from its cluster's mean,
-    or once moving the centres would lower the inertia by no more than the share ``min_gain``.
+    or once moving the centres would lower the inertia by no more than the share ``min_gain``. If that
+    takes more than ``MAX_PASSES``, an error is raised. ``seed_rows`` points propose the starts.
     """
-    sample = WeightedSample.of(points, seed)
+    sample = WeightedSample.of(points, seed, seed_rows)
     chance = np.random.default_rng(seed)
-    moving = {k: min((sample.centres(k, chance) for _ in range(RESTARTS)), key=sample.inertia) for k in ks}
-    fitted: dict[int, Clustering] = {}
+    restarts = assess(points, [sample.centres(k, chance) for k in ks for _ in range(RESTARTS)])
+    fitted = {k: min(own, key=lambda start: start.within) for k, own in zip(ks, batched(restarts, RESTARTS))}
+
+    def unsettled(clustering: Clustering) -> bool:
+        shift = np.abs(clustering.means - clustering.centres).max()
+        return shift > max_shift and clustering.within < (1 - min_gain) * clustering.inertia
+
+    moving = list(ks)
     for _ in range(MAX_PASSES):
-        if not moving:
-            break
-        assessed = zip(moving, assess(points, list(moving.values())))
-        moving = {}
-        for k, clustering in assessed:
-            if k in fitted and not clustering.sizes.all():
-                continue
-            fitted[k] = clustering
-            shifts = clustering.means - clustering.centres
-            gain = clustering.sizes @ squared_norms(shifts)
-            if np.abs(shifts).max() > max_shift and gain > min_gain * clustering.inertia:
-                moving[k] = clustering.means
-    return fitted
+        if not (moving := [k for k in moving if unsettled(fitted[k])]):
+            return fitted
+        moved = zip(moving, assess(points, [fitted[k].means for k in moving]))
+        improved = {k: clustering for k, clustering in moved if clustering.sizes.all()}
+        fitted, moving = fitted | improved, list(improved)
+    raise RuntimeError(f"k-means has not converged in {MAX_PASSES} passes")

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
-from tallyhouse.learning.cells import CellIndex
 from tallyhouse.learning.neighbors import nearest_neighbors
 from tallyhouse.learning.points import FINGERPRINT, Points, with_fingerprint
 from tallyhouse.learning.tuning import Search, score_settings
@@ -32,9 +31,9 @@ def _with_neighbor_results(queries: DataFrame, train: DataFrame, k: int, results
     train, queries = with_fingerprint(train, *folds), with_fingerprint(queries, *folds)
     # Spark applies this limit before the shuffle too, so no task receives a whole group of copies.
     numbered = train.withColumn("copy_no", F.row_number().over(Window.partitionBy(*FINGERPRINT).orderBy("id")))
-    index = CellIndex.of(Points.of(numbered.where(F.col("copy_no") <= k).drop("copy_no", *FINGERPRINT)))
+    eligible = Points.of(numbered.where(F.col("copy_no") <= k).drop("copy_no", *FINGERPRINT))
     distinct = Points.of(queries.groupBy(*FINGERPRINT, "features", *folds).agg(*named(id="min(id)")))
-    found = nearest_neighbors(index, k, distinct, carry=["label"], apart="fold" if folds else None)
+    found = nearest_neighbors(eligible, k, distinct, carry=["label"], apart="fold" if folds else None)
     answers = found.withColumn("choices", F.array_distinct("neighbor_labels")).select("id", *results)
     keyed = distinct.rows.select("id", *FINGERPRINT).join(answers, "id").drop("id")
     return lookup(queries, keyed, FINGERPRINT).drop(*FINGERPRINT)

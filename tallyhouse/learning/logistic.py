@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.learning.newton import STEP_FRACTIONS, WARM_START_ROWS, Solver, minimise
+from tallyhouse.learning.newton import STEP_FRACTIONS, WARM_START_ROWS, Solver, minimise, warm_start
 from tallyhouse.learning.points import Points, class_sizes
 from tallyhouse.learning.scoring import best_label, linear_formula, with_softmax
 from tallyhouse.learning.vectors import to_matrix
@@ -52,31 +52,34 @@ class _LogLoss:
         return self.penalty * np.concatenate([losses, gradient.ravel(), curvature.ravel()])
 
 
-def logistic_regression(train: DataFrame, queries: DataFrame, penalty: float = 1.0) -> DataFrame:
+def logistic_regression(
+    train: DataFrame, queries: DataFrame, penalty: float = 1.0, start_rows: int = WARM_START_ROWS
+) -> DataFrame:
     """Add ``predicted`` and ``probabilities``, one per training label in ascending order.
 
     The model minimises ``penalty`` times the summed log loss plus half the squared weights, on the
-    features as they are. Intercepts are free.
+    features as they are. Intercepts are free. The passes over all rows start from the solution for
+    ``start_rows`` of them, which changes only their number.
     """
     points = Points.of(train.select("id", "features", "label"))
     labels = list(class_sizes(points.rows))
-    formulas = _fit(points, labels, penalty) if labels else []
+    formulas = _fit(points, labels, penalty, start_rows) if labels else []
     scores = F.expr(f"CAST(array({', '.join(formulas)}) AS array<double>)")
     scored = with_softmax(queries.withColumn("scores", scores), "scores")
     return scored.select(*queries.columns, best_label(labels, "probabilities").alias("predicted"), "probabilities")
 
 
-def _fit(train: Points, labels: Sequence[int], penalty: float) -> list[str]:
+def _fit(train: Points, labels: Sequence[int], penalty: float, start_rows: int) -> list[str]:
     """Each class's score as a SQL formula of ``features``."""
     zeros = np.zeros((len(labels), train.dimensions + 1))
     if zeros.size > MAX_WEIGHTS:
         raise ValueError(f"more than {MAX_WEIGHTS} weights; use MLlib for wide models")
-    sample = train.sample(WARM_START_ROWS, seed=0)
+    sample = train.sample(start_rows, seed=0)
     loss = _LogLoss(labels, np.median(to_matrix(sample["features"]), axis=0), penalty)
 
     def on_all_rows(solver: Solver) -> np.ndarray:
         return train.total(partial(loss.statistics, solver), ["features", "label"])
 
-    start = minimise(zeros, TOLERANCE, partial(loss.statistics, rows=sample))
+    start = warm_start(zeros, TOLERANCE, partial(loss.statistics, rows=sample))
     weights = minimise(start, TOLERANCE, on_all_rows)
     return [linear_formula(row[:-1], row[-1] - row[:-1] @ loss.origin) for row in weights]

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
-from tallyhouse.learning.distributions import Distribution
+from tallyhouse.learning.distributions import MAX_MODEL_ROWS, Distribution
 from tallyhouse.learning.points import MAX_CLASSES, feature_values
-from tallyhouse.learning.scoring import best_label, label_list, with_softmax
+from tallyhouse.learning.scoring import best_label, label_list, with_log_softmax, with_softmax
 from tallyhouse.runtime import collect_bounded, local_frame
 
 NEGLIGIBLE_PROBABILITY = 1e-100
+CERTAIN_LOG_PROBABILITY = -1e-8
 
 
 @dataclass(frozen=True)
@@ -49,6 +50,14 @@ class NaiveBayes:
         priors = local_frame(fitted.sparkSession, "label int, prior double", list(self.priors.items()))
         return priors.join(fitted, "label").coalesce(1)
 
+    @classmethod
+    def from_parameter_table(cls, table: DataFrame, distribution: Distribution) -> NaiveBayes:
+        """The model that a stored :meth:`parameter_table` describes."""
+        rows = sorted(collect_bounded(table, MAX_MODEL_ROWS, "combinations of class and feature"))
+        fitted = local_frame(table.sparkSession, table.schema.toDDL(), rows).drop("prior")
+        features = sorted({row.feature_no for row in rows})
+        return cls({row.label: row.prior for row in rows}, {distribution: features}, {distribution: fitted})
+
     def predict(self, queries: DataFrame) -> DataFrame:
         """Add ``log_joints``, one per class, and ``predicted``: the class with the greatest, the smallest on ties."""
         log_priors = F.lit([math.log(prior) for prior in self.priors.values()]).cast("array<double>")
@@ -70,3 +79,14 @@ class NaiveBayes:
         )
         scored = with_softmax(self.predict(queries), "log_joints")
         return scored.select("*", classes).select("id", "class_label", *entries, "predicted")
+
+    def log_probabilities(self, queries: DataFrame) -> DataFrame:
+        """One row per query and ``class_label``, with ``predicted`` and the normalised ``log_probability``.
+
+        It stays finite where the probability itself is too small to represent, and is 0 for a certain class.
+        """
+        classes = F.posexplode(label_list(list(self.priors))).alias("class_no", "class_label")
+        own = "log_probabilities[class_no]"
+        entry = named(log_probability=f"if({own} > {CERTAIN_LOG_PROBABILITY}, 0, {own})")
+        scored = with_log_softmax(self.predict(queries), "log_joints")
+        return scored.select("*", classes).select(*queries.columns, "class_label", *entry, "predicted")

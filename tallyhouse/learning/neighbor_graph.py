@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
-from tallyhouse.learning.cells import CellIndex
 from tallyhouse.learning.neighbors import nearest_neighbors
 from tallyhouse.learning.points import Points
 from tallyhouse.learning.vectors import from_matrix, to_matrix
@@ -50,7 +49,7 @@ def fuzzy_graph(points: Points, neighborhood: int = NEIGHBORHOOD) -> DataFrame:
         return from_matrix(directed_weights(to_matrix(distances), neighborhood))
 
     return (
-        nearest_neighbors(CellIndex.of(points), neighborhood - 1)
+        nearest_neighbors(points, neighborhood - 1)
         .select("*", F.posexplode(F.arrow_udf(weigh, "array<double>")("distances")).alias("place", "weight"))
         .groupBy(*named(id_a="least(id, neighbor_ids[place])", id_b="greatest(id, neighbor_ids[place])"))
         .agg(*named(weight="sum(weight) - if(count(*) = 2, min(weight) * max(weight), 0)"))

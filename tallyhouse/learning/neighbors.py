@@ -2,9 +2,12 @@
 
 The search has three steps, each one shuffle (after Lu et al. 2012):
 
-1. A query looks around its own cell. The k-th distance there bounds the true one.
-2. It visits the cells within that radius, and brings back at most k candidates from each.
+1. A query searches its own cell. The k-th distance there bounds the true one.
+2. It visits the other cells within that radius, and brings back at most k candidates from each.
 3. Its candidates are merged.
+
+Cells are large, so that the radius is tight and few lie within it. Inside a task a cell is cut into leaves. A
+query tries the nearest leaves first, shrinks its radius, and skips every leaf whose bounding box lies beyond it.
 """
 
 from __future__ import annotations
@@ -13,111 +16,159 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
-from tallyhouse.learning.cells import CellIndex, Cells, map_cells, visit_cells
+from tallyhouse.learning.boxes import Leaves, squared_reach
+from tallyhouse.learning.cells import Cells, map_cells, visit_cells
 from tallyhouse.learning.points import Points
 from tallyhouse.learning.vectors import exact_distances, kth_distance_bound, pairs_within, to_lists, to_matrix
+from tallyhouse.runtime import materialize
 
-# An approximate search visits only the cells within this share of the exact search's radius.
-APPROXIMATE_REACH = 0.45
+POINTS_PER_SEARCH_CELL = 131_072
+POINTS_PER_LEAF = 1024
+# A query tightens its radius after this many of the nearest leaves.
+WAVES = (1, 4, 16)
 QUERIES_PER_MERGE = 2048
 
-_VISITS = "id bigint, home int, features array<double>, side bigint, radius double, cell array<int>"
-
 Rows = TypeVar("Rows", pa.RecordBatch, pa.Table)
+Pairs = tuple[np.ndarray, np.ndarray]
+
+
+@dataclass(frozen=True)
+class Effort:
+    """Limits on the cells that a query searches and on the leaves in each, which fix its cost. None is no limit."""
+
+    cells: int | None = None
+    leaves: int | None = None
+
+
+EXACT = Effort()
+APPROXIMATE = Effort(cells=6, leaves=16)
 
 
 @dataclass(frozen=True)
 class _Search:
     """What the tasks need to know. ``details`` are the residents' columns that a candidate carries along."""
 
-    cells: Cells
     k: int
-    reach: float
+    effort: Effort
     details: Sequence[str]
     skips_own_side: bool
 
-    def sides(self, residents: pa.RecordBatch, visitors: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray] | None:
-        return (visitors["side"].to_numpy(), residents["side"].to_numpy()) if self.skips_own_side else None
-
 
 def nearest_neighbors(
-    index: CellIndex,
+    points: Points,
     k: int,
     queries: Points | None = None,
     carry: Sequence[str] = (),
     apart: str | None = None,
-    reach: float = 1.0,
+    effort: Effort = EXACT,
 ) -> DataFrame:
-    """For each query ``id``, its ``k`` nearest indexed points, nearest first and ties by smaller id.
+    """For each query ``id``, its ``k`` nearest ``points``, nearest first and ties by smaller id.
 
-    They come as the lists ``distances``, ``neighbor_ids`` and ``neighbor_<column>s`` for each of the
-    ``carry`` columns, beside the query's own cell as ``home``. A point is skipped if it has the query's
-    value in the integer column ``apart``. Without ``queries``, every indexed point looks for the
-    others. With ``reach`` below 1 the search may miss neighbours near the edge of its radius.
+    They come as the lists ``distances``, ``neighbor_ids`` and ``neighbor_<column>s`` for each of the ``carry``
+    columns. A point is skipped if it has the query's value in the integer column ``apart``. Without ``queries``,
+    every point looks for the others. No cut can separate equal vectors, so merge large groups of copies first.
     """
     if queries is None:
-        located, n_queries = index.rows, index.count
-        apart = apart or "id"
-    else:
-        located = queries.rows.withColumn("cell", index.cells.home())
-        n_queries = queries.count
+        queries, apart = points, apart or "id"
     details = {f"neighbor_{column}s": column for column in ("id", *carry)}
-    search = _Search(index.cells, k, reach, list(details), skips_own_side=apart is not None)
+    search = _Search(k, effort, list(details), skips_own_side=apart is not None)
+    cells = Cells.around(points, POINTS_PER_SEARCH_CELL)
 
-    place = ["id", "features", "cell", *named(home="cell", side=f"bigint({apart or 0})")]
-    residents = index.rows.select(*place, *named(**details))
+    place = ["id", "features", *named(side=f"bigint({apart or 0})")]
+    residents = materialize(cells.with_home(points.rows.select(*place, *named(**details))))
+    askers = residents.drop(*details) if queries is points else cells.with_home(queries.rows.select(*place))
     lists = ", ".join(f"{name} array<{data_type}>" for name, data_type in residents.select(*details).dtypes)
-    found = f"id bigint, home int, distances array<double>, {lists}"
+    found = f"id bigint, distances array<double>, {lists}"
+
+    def ask(visitors: DataFrame, answer: partial, schema: str) -> DataFrame:
+        return visit_cells(residents, visitors, cells.count, answer, schema, _Host)
 
-    planned = visit_cells(residents, located.select(*place), index.cells.count, partial(_plan_visits, search), _VISITS)
-    visits = planned.withColumn("cell", F.explode("cell"))
-    candidates = visit_cells(residents, visits, index.cells.count, partial(_find_candidates, search), found)
-    merges = max(math.ceil(n_queries / QUERIES_PER_MERGE), 1)
+    at_home = materialize(
+        ask(askers, partial(_search_home, search), f"features array<double>, side bigint, cell int, {found}")
+    )
+    radius = named(radius=f"coalesce(get(distances, {k - 1:d}), double('inf'))")
+    visits = cells.with_visits(at_home.select("id", "features", "side", "cell", *radius), effort.cells)
+    candidates = ask(visits, partial(_search_visited, search), found).union(at_home.select("id", "distances", *details))
+    merges = max(math.ceil(queries.count / QUERIES_PER_MERGE), 1)
     dealt = candidates.select("*", *named(cell=f"int(pmod(xxhash64(id), {merges}))"))
     return map_cells(dealt, merges, partial(_merge_candidates, search), found)
 
 
-def neighbor_table(points: Points, k: int, reach: float = 1.0) -> DataFrame:
+def neighbor_table(points: Points, k: int, effort: Effort = EXACT) -> DataFrame:
     """One row per point and ``neighbor_rank``, with the other point's ``neighbor_id`` and true ``distance``."""
     return (
-        nearest_neighbors(CellIndex.of(points), k, reach=reach)
+        nearest_neighbors(points, k, effort=effort)
         .select("id", "distances", F.posexplode("neighbor_ids"))
         .select("id", *named(neighbor_rank="pos + 1", neighbor_id="col", distance="distances[pos]"))
     )
 
 
-def _plan_visits(search: _Search, residents: pa.RecordBatch, visitors: pa.RecordBatch) -> pa.RecordBatch:
-    """Each query's radius, from its own cell, and the cells within it."""
-    queries = to_matrix(visitors["features"])
-    radii = kth_distance_bound(queries, to_matrix(residents["features"]), search.k, search.sides(residents, visitors))
-    own = {name: visitors[name] for name in ("id", "home", "features", "side")}
-    return pa.record_batch({**own, "radius": radii, "cell": search.cells.within(queries, radii * search.reach)})
-
-
-def _find_candidates(search: _Search, residents: pa.RecordBatch, visitors: pa.RecordBatch) -> pa.RecordBatch:
-    """Each visitor's nearest residents within its radius."""
-    queries, points = to_matrix(visitors["features"]), to_matrix(residents["features"])
-    radii = visitors["radius"].to_numpy()
-    sides = search.sides(residents, visitors)
-    query, point = np.hstack([np.empty((2, 0), int), *pairs_within(queries, points, radii)])
-    # A radius from a sparse cell can take in much of a dense one; this cell's own bound is then cheaper.
-    if len(query) > len(queries) * (search.k + len(points) / 16):
-        radii = np.minimum(radii, kth_distance_bound(queries, points, search.k, sides))
-        query, point = np.hstack(list(pairs_within(queries, points, radii)))
-    if sides is not None:
-        apart = sides[0][query] != sides[1][point]
-        query, point = query[apart], point[apart]
-    candidates = {"distances": exact_distances(queries, points, (query, point))}
-    candidates.update({name: residents[name].to_numpy()[point] for name in search.details})
-    return _keep_nearest(visitors.select(["id", "home"]), query, candidates, search.k)
+class _Host:
+    """The residents of one cell, cut into leaves."""
+
+    def __init__(self, residents: pa.RecordBatch):
+        self.residents = residents.sort_by("id")
+        self.points, self.sides = to_matrix(self.residents["features"]), self.residents["side"].to_numpy()
+        self.leaves = Leaves.of(self.points, POINTS_PER_LEAF) if len(residents) else None
+
+    def nearest(self, search: _Search, visitors: Rows, radii: np.ndarray, columns: list[str]) -> Rows:
+        """These ``columns`` of the visitors, with lists of their nearest residents within their radii."""
+        queries = to_matrix(visitors["features"])
+        query, point, distances = np.empty(0, int), np.empty(0, int), np.empty(0)
+        if self.leaves:
+            rotated = queries @ self.leaves.rotation
+            gaps, ranks = self.leaves.squared_gaps(rotated), self.leaves.ranks(rotated)
+            sides = visitors["side"].to_numpy() if search.skips_own_side else None
+            n_leaves = min(search.effort.leaves or math.inf, len(self.leaves.members))
+            for start, end in pairwise([0, *(wave for wave in WAVES if wave < n_leaves), n_leaves]):
+                radii = np.minimum(radii, _kth_distances(query, distances, search.k, len(queries)))
+                wanted = (start <= ranks) & (ranks < end) & (gaps <= squared_reach(rotated, radii)[:, None])
+                pairs = self._pairs(queries, sides, radii, wanted, search.k)
+                kept = distances <= radii[query]
+                query, point = np.r_[query[kept], pairs[0]], np.r_[point[kept], pairs[1]]
+                distances = np.r_[distances[kept], exact_distances(queries, self.points, pairs)]
+        details = {name: self.residents[name].to_numpy()[point] for name in search.details}
+        return _keep_nearest(visitors.select(columns), query, {"distances": distances, **details}, search.k)
+
+    def _pairs(
+        self, queries: np.ndarray, sides: np.ndarray | None, radii: np.ndarray, wanted: np.ndarray, k: int
+    ) -> Pairs:
+        """Queries and the residents of their ``wanted`` leaves that may be among their ``k`` nearest."""
+        found = [np.empty((2, 0), int)]
+        for members, askers in zip(self.leaves.members, map(np.flatnonzero, wanted.T)):
+            own, others, reach = queries[askers], self.points[members], radii[askers]
+            if (unbounded := np.isinf(reach)).any():
+                groups = None if sides is None else (sides[askers[unbounded]], self.sides[members])
+                reach[unbounded] = kth_distance_bound(own[unbounded], others, k, groups)
+            found += [(askers[query], members[point]) for query, point in pairs_within(own, others, reach)]
+        query, point = np.hstack(found)
+        apart = slice(None) if sides is None else sides[query] != self.sides[point]
+        return query[apart], point[apart]
+
+
+def _kth_distances(query: np.ndarray, distances: np.ndarray, k: int, n_queries: int) -> np.ndarray:
+    """Each query's k-th smallest distance, or infinity if it has fewer."""
+    in_order = np.append(np.sort(query + 1j * distances).imag, np.inf)
+    counts = np.bincount(query, minlength=n_queries)
+    return in_order[np.where(counts >= k, np.cumsum(counts) - counts + k - 1, -1)]
+
+
+def _search_home(search: _Search, host: _Host, visitors: pa.RecordBatch) -> pa.RecordBatch:
+    return host.nearest(search, visitors, np.full(len(visitors), np.inf), ["features", "side", "cell", "id"])
+
+
+def _search_visited(search: _Search, host: _Host, visitors: pa.RecordBatch) -> pa.RecordBatch:
+    return _successful(host.nearest(search, visitors, visitors["radius"].to_numpy(), ["id"]))
 
 
 def _merge_candidates(search: _Search, found: pa.Table) -> pa.Table:
@@ -126,11 +177,15 @@ def _merge_candidates(search: _Search, found: pa.Table) -> pa.Table:
     lists = {name: found[name].combine_chunks() for name in ("distances", *search.details)}
     query = query_of_row[lists["distances"].value_parent_indices().to_numpy()]
     candidates = {name: column.flatten().to_numpy() for name, column in lists.items()}
-    return _keep_nearest(found.select(["id", "home"]).take(first_rows), query, candidates, search.k)
+    return _successful(_keep_nearest(found.select(["id"]).take(first_rows), query, candidates, search.k))
+
+
+def _successful(queries: Rows) -> Rows:
+    return queries.filter(pc.list_value_length(queries["distances"]).to_numpy() > 0)
 
 
 def _keep_nearest(queries: Rows, query: np.ndarray, candidates: Mapping[str, np.ndarray], k: int) -> Rows:
-    """The ``queries`` that have candidates, with lists of their ``k`` nearest. ``query`` says whose each one is."""
+    """The ``queries`` with lists of their ``k`` nearest candidates. ``query`` says whose each one is."""
     # Complex numbers sort by their real part first, several times faster than a sort on two keys.
     keys = query + 1j * candidates["distances"]
     order = keys.argsort(kind="stable")
@@ -143,4 +198,4 @@ def _keep_nearest(queries: Rows, query: np.ndarray, candidates: Mapping[str, np.
     kept = order[ranks < k]
     for name, column in candidates.items():
         queries = queries.append_column(name, to_lists(column[kept], np.minimum(counts, k)))
-    return queries.filter(counts > 0)
+    return queries

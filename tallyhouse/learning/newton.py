@@ -6,13 +6,14 @@ weights of these models, a handful of passes is enough however badly the feature
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 
 MAX_STEPS = 100
-# Models start from the solution for a sample of this size. They are convex, so that only saves passes.
+# By default, models start from the solution for a sample of this size. They are convex, so that only saves passes.
 WARM_START_ROWS = 8192
 # From the whole step down to none of it.
 STEP_FRACTIONS = np.append(0.5 ** np.arange(12), 0)
@@ -31,7 +32,12 @@ class Solver:
     weights: np.ndarray
     tolerance: float
     step: np.ndarray | float = 0.0
-    converged: bool = False
+    objective: float = math.nan
+    expected_gain: float = math.inf
+
+    @property
+    def converged(self) -> bool:
+        return self.expected_gain <= self.tolerance * self.objective + 1e-12
 
     @property
     def statistics_size(self) -> int:
@@ -59,14 +65,25 @@ class Solver:
         curvature = curvature.reshape(size, size) + np.diag(np.maximum(penalised.ravel(), _INTERCEPT_DAMPING))
         step = -np.linalg.solve(curvature, gradient)
         self.step = step.reshape(self.weights.shape)
-        self.converged = -gradient @ step / 2 <= self.tolerance * objectives[0] + 1e-12
+        self.objective, self.expected_gain = objectives[0], -gradient @ step / 2
 
 
 def minimise(start: np.ndarray, tolerance: float, statistics: Callable[[Solver], np.ndarray]) -> np.ndarray:
-    """The weights at which a solver that is fed ``statistics`` comes to rest."""
-    solver = Solver(start, tolerance)
+    """The weights at which a solver that is fed ``statistics`` comes to rest. It is an error if it does not."""
+    solver = _iterate(Solver(start, tolerance), statistics)
+    if not solver.converged:
+        raise RuntimeError(f"the model has not converged in {MAX_STEPS} steps")
+    return solver.weights
+
+
+def warm_start(start: np.ndarray, tolerance: float, statistics: Callable[[Solver], np.ndarray]) -> np.ndarray:
+    """Like :func:`minimise`, for weights that are only a start. A sample that lacks a class has no minimum."""
+    return _iterate(Solver(start, tolerance), statistics).weights
+
+
+def _iterate(solver: Solver, statistics: Callable[[Solver], np.ndarray]) -> Solver:
     for _ in range(MAX_STEPS):
         solver.advance(statistics(solver))
         if solver.converged:
             break
-    return solver.weights
+    return solver

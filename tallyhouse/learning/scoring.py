@@ -34,3 +34,12 @@ def with_softmax(df: DataFrame, scores: str) -> DataFrame:
         .select("*", *named(_total="aggregate(_odds, 0D, (total, odds) -> total + odds)"))
         .select(*df.columns, *named(probabilities="transform(_odds, odds -> odds / _total)"))
     )
+
+
+def with_log_softmax(df: DataFrame, scores: str) -> DataFrame:
+    """Add ``log_probabilities``, the logarithms of the softmax, without ever forming the probabilities."""
+    return (
+        df.select("*", *named(_peak=f"array_max({scores})"))
+        .select("*", *named(_log_total=f"ln(aggregate({scores}, 0D, (total, score) -> total + exp(score - _peak)))"))
+        .select(*df.columns, *named(log_probabilities=f"transform({scores}, score -> score - _peak - _log_total)"))
+    )

@@ -14,20 +14,21 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
 from tallyhouse.learning.kernels import KERNELS, FeatureMap
-from tallyhouse.learning.newton import MAX_STEPS, STEP_FRACTIONS, WARM_START_ROWS, Solver, minimise
-from tallyhouse.learning.points import Points, class_sizes
+from tallyhouse.learning.newton import STEP_FRACTIONS, WARM_START_ROWS, Solver, warm_start
+from tallyhouse.learning.points import MAX_CLASSES, Points
 from tallyhouse.learning.tuning import MAX_FOLDS, Scores, Search, score_settings
 from tallyhouse.learning.vectors import from_matrix, to_matrix
 from tallyhouse.runtime import collect_bounded
 
-# The hinge is replaced by a parabola within this distance of its corner.
-SMOOTHING = 0.25
-TOLERANCE = 1e-3
+# Each stage narrows the hinge's smoothing by this factor.
+NARROWING = 4
+FIRST_SMOOTHING = 0.25
+MAX_PASSES = 500
 
 # Folds count from 1, so a model that leaves out this one is trained on all rows.
 NO_FOLD = 0
@@ -35,21 +36,64 @@ NO_FOLD = 0
 Pair = tuple[int, int]
 
 
+@dataclass(frozen=True)
+class SvmSettings:
+    """Each separator minimises ``penalty`` times the summed hinge loss of all rows, plus half its squared weights.
+
+    A kernel is approximated through ``landmarks`` random training rows. The passes start from the solution for
+    ``start_rows`` of them. Newton's method needs curvature, so the hinge's corner is rounded, and the rounding
+    shrinks in stages until it alters the objective by less than the share ``tolerance``. Landmarks are far coarser
+    than that, so the other kernels stop at ``kernel_tolerance``.
+    """
+
+    penalty: float = 1.0
+    landmarks: int = 96
+    start_rows: int = WARM_START_ROWS
+    tolerance: float = 1e-5
+    kernel_tolerance: float = 1e-3
+
+
+class Separator:
+    """A solver for one pair of classes, and the ``smoothing`` of the hinge that it is working on."""
+
+    def __init__(self, start: np.ndarray, tolerance: float):
+        self.smoothing = FIRST_SMOOTHING
+        self.solver = Solver(start, tolerance)
+        self.finished = False
+        self._earlier: np.ndarray | None = None
+
+    def advance(self, statistics: np.ndarray) -> None:
+        """Take a step. Once less is left to gain than the smoothing distorts, narrow that."""
+        distortion, before = statistics[-1], self.solver.weights
+        self.solver.advance(statistics[:-1])
+        if self.solver.weights is before:
+            return
+        if distortion <= self.solver.tolerance * self.solver.objective + 1e-12:
+            self.finished = self.solver.converged
+        elif self.solver.expected_gain <= distortion / NARROWING**2:
+            # The solution moves almost in proportion to the smoothing, so the last stage foretells the next.
+            self.smoothing /= NARROWING
+            self.solver.step = 0.0 if self._earlier is None else (self.solver.weights - self._earlier) / NARROWING
+            self._earlier = self.solver.weights
+
+
 @dataclass(frozen=True)
 class SvmModel:
     """A feature map, and a separator for every pair of the ``labels``, trained without ``held_out_fold``."""
 
-    feature_map: FeatureMap
+    feature_map: FeatureMap | None
     held_out_fold: int
     labels: Sequence[int]
-    separators: Mapping[Pair, Solver]
+    separators: Mapping[Pair, Separator]
 
     def classify(self, points: np.ndarray) -> np.ndarray:
-        """The label that wins most of its pairs, the smallest on ties."""
+        """The label that wins most of its pairs, the smallest on ties. A model without rows is always wrong."""
+        if not self.labels:
+            return np.full(len(points), np.iinfo(np.int32).min)
         design = self.feature_map(points)
         votes = {label: np.zeros(len(points)) for label in self.labels}
         for (first, second), separator in self.separators.items():
-            first_wins = design @ separator.weights >= 0
+            first_wins = design @ separator.solver.weights >= 0
             votes[first] += first_wins
             votes[second] += ~first_wins
         return np.array(self.labels, np.int32)[np.argmax(list(votes.values()), axis=0)]
@@ -63,26 +107,29 @@ class SvmModel:
         return queries.withColumn("predicted", F.arrow_udf(classify, "int")("features"))
 
 
-def svm_classify(train: DataFrame, queries: DataFrame, kernel: str = "linear", penalty: float = 1.0) -> DataFrame:
+def svm_classify(
+    train: DataFrame, queries: DataFrame, kernel: str = "linear", settings: SvmSettings = SvmSettings()
+) -> DataFrame:
     """Add ``predicted``. A kernel's scale is one over the number of features times their pooled variance."""
     points = Points.of(train.select("id", "features", "label", *named(fold="1")))
     if not points.count:
         return queries.select("*", *named(predicted="int(NULL)"))
-    return _fit(points, [kernel], [NO_FOLD], penalty)[kernel, NO_FOLD].predict(queries)
+    return fit_svms(points, [kernel], [NO_FOLD], settings)[kernel, NO_FOLD].predict(queries)
 
 
-def svm_search(folded: DataFrame, test: DataFrame, kernels: Sequence[str] = KERNELS, penalty: float = 1.0) -> Search:
+def svm_search(
+    folded: DataFrame, test: DataFrame, kernels: Sequence[str] = KERNELS, settings: SvmSettings = SvmSettings()
+) -> Search:
     """Choose the kernel by cross-validation over the ``fold`` column, and predict ``test`` with it.
 
-    Every kernel's refit on all folds runs in the same passes, so the winner is ready at once. The
-    kernel's scale and landmarks, which involve no labels, are shared by all folds.
+    Every kernel's refit on all folds runs in the same passes, so the winner is ready at once.
     """
     train = Points.of(folded.select("id", "features", "label", "fold"))
     if not train.count:
         unpredicted = test.select("id", "label", *named(predicted="int(NULL)"))
         return Search(Scores({kernel: [] for kernel in kernels}), unpredicted)
     folds = [row.fold for row in collect_bounded(train.rows.select("fold").distinct(), MAX_FOLDS, "folds")]
-    models = _fit(train, kernels, [NO_FOLD, *folds], penalty)
+    models = fit_svms(train, kernels, [NO_FOLD, *folds], settings)
 
     def classify_held_out(features: pa.Array, own_folds: pa.Array) -> pa.Array:
         points = to_matrix(features)
@@ -97,56 +144,61 @@ def svm_search(folded: DataFrame, test: DataFrame, kernels: Sequence[str] = KERN
     return Search(scores, models[scores.best, NO_FOLD].predict(test).select("id", "label", "predicted"))
 
 
-def _fit(
-    train: Points, kernels: Sequence[str], folds: Sequence[int], penalty: float
+def fit_svms(
+    train: Points, kernels: Sequence[str], folds: Sequence[int], settings: SvmSettings = SvmSettings()
 ) -> dict[tuple[str, int], SvmModel]:
-    """A model for each kernel and held-out fold."""
-    labels = list(class_sizes(train.rows))
-    variance = train.rows.select(F.explode("features").alias("value")).agg(F.var_pop("value")).first()[0]
-    gamma = 1 / (train.dimensions * variance) if variance else 1.0
-    sample = train.sample(WARM_START_ROWS, seed=0)
-    sample_points = to_matrix(sample["features"])
+    """A model for each kernel and held-out fold. Nothing in it depends on the features or labels of that fold."""
+    values = train.rows.select("fold", "label", F.explode("features").alias("value"))
+    moments = values.groupBy("fold", "label").agg(*named(n="count(*)", mean="avg(value)", variance="var_pop(value)"))
+    groups = sorted(collect_bounded(moments, MAX_FOLDS * MAX_CLASSES, "classes in folds"))
+    sample = train.sample(max(settings.start_rows, 2 * settings.landmarks), seed=0)
 
     models = {}
-    for kernel in kernels:
-        feature_map = FeatureMap.fit(sample_points, kernel, gamma)
-        design = feature_map(sample_points)
-        starts = {}
-        for pair in combinations(labels, 2):
-            on_sample = partial(_hinge_statistics, design, _signs(sample["label"].to_numpy(), pair), penalty)
-            starts[pair] = minimise(np.zeros(design.shape[1]), TOLERANCE, on_sample)
-        for fold in folds:
-            separators = {pair: Solver(start, TOLERANCE) for pair, start in starts.items()}
-            models[kernel, fold] = SvmModel(feature_map, fold, labels, separators)
-
-    for _ in range(MAX_STEPS):
-        unfinished = [
-            (model, pair)
-            for model in models.values()
-            for pair, separator in model.separators.items()
-            if not separator.converged
-        ]
-        if not unfinished:
-            break
-        _advance_together(train, unfinished, penalty)
-    return models
+    for fold in folds:
+        own_groups = [group for group in groups if group.fold != fold]
+        own_sample = sample.filter(sample["fold"].to_numpy() != fold)
+        models |= {(kernel, fold): _start(kernel, fold, own_groups, own_sample, settings) for kernel in kernels}
+    for _ in range(MAX_PASSES):
+        separators = ((model, pair, each) for model in models.values() for pair, each in model.separators.items())
+        if not (unfinished := [(model, pair) for model, pair, separator in separators if not separator.finished]):
+            return models
+        _advance_together(train, unfinished, settings.penalty)
+    raise RuntimeError(f"the separators have not converged in {MAX_PASSES} passes")
+
+
+def _start(kernel: str, fold: int, groups: Sequence[Row], sample: pa.Table, settings: SvmSettings) -> SvmModel:
+    """A model with the scale of these groups of feature values, and the landmarks and solution of their sample."""
+    if not len(sample):
+        return SvmModel(None, fold, [], {})
+    _, labels, counts, means, variances = map(np.array, zip(*groups))
+    variance = np.average(variances + (means - np.average(means, weights=counts)) ** 2, weights=counts)
+    points = to_matrix(sample["features"])
+    gamma = 1 / (points.shape[1] * variance) if variance else 1.0
+    feature_map = FeatureMap.fit(points[: settings.landmarks], kernel, gamma)
+
+    design, labels, separators = feature_map(points), np.unique(labels).tolist(), {}
+    for pair in combinations(labels, 2):
+        on_sample = partial(_hinge_statistics, design, _signs(sample["label"].to_numpy(), pair), settings.penalty)
+        start = warm_start(np.zeros(design.shape[1]), 1e-3, lambda solver: on_sample(FIRST_SMOOTHING, solver)[:-1])
+        separators[pair] = Separator(start, settings.tolerance if kernel == "linear" else settings.kernel_tolerance)
+    return SvmModel(feature_map, fold, labels, separators)
 
 
 def _advance_together(train: Points, unfinished: Sequence[tuple[SvmModel, Pair]], penalty: float) -> None:
     """Advance these separators by one step each, in a single pass over the training rows."""
-    feature_maps = {model.feature_map.kernel: model.feature_map for model, _ in unfinished}
 
     def statistics(batch: pa.RecordBatch) -> np.ndarray:
-        labels, folds = batch["label"].to_numpy(), batch["fold"].to_numpy()
-        designs = {kernel: feature_map(to_matrix(batch["features"])) for kernel, feature_map in feature_maps.items()}
-        parts = []
+        parts, previous = [], None
         for model, pair in unfinished:
-            signs = _signs(labels, pair) * (folds != model.held_out_fold)
-            parts.append(_hinge_statistics(designs[model.feature_map.kernel], signs, penalty, model.separators[pair]))
+            if model is not previous:
+                rows = batch.filter(batch["fold"].to_numpy() != model.held_out_fold)
+                design, previous = model.feature_map(to_matrix(rows["features"]).reshape(-1, dimensions)), model
+            signs, separator = _signs(rows["label"].to_numpy(), pair), model.separators[pair]
+            parts.append(_hinge_statistics(design, signs, penalty, separator.smoothing, separator.solver))
         return np.concatenate(parts)
 
-    separators = [model.separators[pair] for model, pair in unfinished]
-    ends = np.cumsum([separator.statistics_size for separator in separators])
+    dimensions, separators = train.dimensions, [model.separators[pair] for model, pair in unfinished]
+    ends = np.cumsum([separator.solver.statistics_size + 1 for separator in separators])
     totals = train.total(statistics, ["features", "label", "fold"])
     for separator, own in zip(separators, np.split(totals, ends[:-1])):
         separator.advance(own)
@@ -157,17 +209,24 @@ def _signs(labels: np.ndarray, pair: Pair) -> np.ndarray:
     return (labels == pair[0]).astype(float) - (labels == pair[1])
 
 
-def _hinge_statistics(design: np.ndarray, signs: np.ndarray, penalty: float, solver: Solver) -> np.ndarray:
-    """What ``solver`` needs to know about the smoothed hinge loss of these rows."""
+def _hinge_statistics(
+    design: np.ndarray, signs: np.ndarray, penalty: float, smoothing: float, solver: Solver
+) -> np.ndarray:
+    """What ``solver`` needs to know about the smoothed hinge loss of these rows, and then the distortion.
+
+    The hinge is replaced by a parabola within ``smoothing`` of its corner. At the smoothed minimum, the distortion
+    is the duality gap of the true problem, so it bounds how far the true objective is from its own minimum.
+    """
     margins = signs * (design @ np.column_stack([solver.weights, solver.weights + solver.step])).T
-    costly = (signs != 0) & (margins.min(axis=0) < 1 + SMOOTHING)
+    costly = (signs != 0) & (margins.min(axis=0) < 1 + smoothing)
     design, signs = design[costly], signs[costly]
     before, after = margins[:, costly]
 
-    shortfalls = 1 + SMOOTHING - before - STEP_FRACTIONS[:, None] * (after - before)
-    slopes = np.clip(shortfalls / (2 * SMOOTHING), 0, 1)
-    losses = (slopes * (shortfalls - SMOOTHING * slopes)).sum(axis=1)
+    shortfalls = 1 + smoothing - before - STEP_FRACTIONS[:, None] * (after - before)
+    slopes = np.clip(shortfalls / (2 * smoothing), 0, 1)
+    losses = (slopes * (shortfalls - smoothing * slopes)).sum(axis=1)
     gradient = -(slopes[0] * signs) @ design
     on_parabola = design[(slopes[0] > 0) & (slopes[0] < 1)]
-    curvature = on_parabola.T @ on_parabola / (2 * SMOOTHING)
-    return penalty * np.concatenate([losses, gradient, curvature.ravel()])
+    curvature = on_parabola.T @ on_parabola / (2 * smoothing)
+    distortion = (np.maximum(1 - after, 0) - slopes[0] * (1 - after)).sum()
+    return penalty * np.concatenate([losses, gradient, curvature.ravel(), [distortion]])

@@ -22,6 +22,7 @@ from tallyhouse.runtime import local_frame, materialize
 LEAVES = 256
 # Greedy merging is sensitive to how the leaves fall, so several poolings compete.
 POOLINGS = 6
+# A sample only seeds the leaves. This many of Lloyd's passes over all points shape them.
 POOLING_ITERATIONS = 3
 
 _MERGES_SCHEMA = "merge_no int, leaf_a bigint, leaf_b bigint, distance double, size bigint"
@@ -94,11 +95,12 @@ def _best_hierarchy(points: Points, k: int, seed: int, leaves: int) -> tuple[Clu
     """The pooling, with its merges, that leaves the least sum of squares within ``k`` clusters."""
     sample = WeightedSample.of(points, seed)
     chance = np.random.default_rng(seed)
-    poolings = assess(points, [sample.centres(leaves, chance, POOLING_ITERATIONS) for _ in range(POOLINGS)])
+    poolings = assess(points, [sample.centres(leaves, chance, iterations=0) for _ in range(POOLINGS)])
+    for _ in range(POOLING_ITERATIONS):
+        poolings = assess(points, [pooling.means for pooling in poolings])
 
     def squares_within(hierarchy: tuple[Clustering, list[Merge]]) -> float:
         pooling, merges = hierarchy
-        in_leaves = pooling.inertia - pooling.sizes @ squared_norms(pooling.means - pooling.centres)
-        return in_leaves + sum(merge.cost for merge in _below_cut(merges, k))
+        return pooling.within + sum(merge.cost for merge in _below_cut(merges, k))
 
     return min(((pooling, merge_leaves(pooling.sizes, pooling.means)) for pooling in poolings), key=squares_within)

@@ -13,7 +13,7 @@ from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.studies import classification
 from tallyhouse.studies.classification import BASELINE_NEIGHBORS, BAYES_HOLDOUT, COMPARISON_HOLDOUT, Holdout, Split
-from tallyhouse.studies.specimens import FEATURE_COUNT
+from tallyhouse.studies.specimens import FEATURE_COUNT, complete, labelled
 
 ALL_GAUSSIAN = (Gaussian(),) * FEATURE_COUNT
 FIRST_FOUR_BY_KERNEL = (KernelDensity(0.3),) * 4 + ALL_GAUSSIAN[4:]
@@ -136,6 +136,23 @@ def naive_bayes_gaussian(spark: SparkSession, data_dir: str, output_dir: str | N
     return model.probabilities(split.test).withColumnRenamed("id", "specimen_id")
 
 
+def score_with_stored_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Fit Gaussian Naive Bayes on all labelled specimens, store it, and score every specimen with the stored model.
+
+    Unlabelled specimens are scored too, with normalised log-probabilities. Given an earlier run's ``output_dir`` as
+    ``model_dir``, nothing is fitted and no labels are needed.
+    """
+    specimens, warehouse = read_table(spark, data_dir, "specimens"), Warehouse(spark, model_dir or output_dir)
+    if not model_dir:
+        fitted = NaiveBayes.fit(labelled(specimens), ALL_GAUSSIAN)
+        warehouse.commit(replace={"gaussian_parameters": fitted.parameter_table(Gaussian())})
+    model = NaiveBayes.from_parameter_table(warehouse.read("gaussian_parameters"), Gaussian())
+    scored = model.log_probabilities(complete(specimens))
+    return scored.selectExpr(_SPECIMEN_ID, "class_label", "label", "log_probability", "predicted")
+
+
 def naive_bayes_mixed(
     spark: SparkSession, data_dir: str, distributions: Sequence[Distribution] = FIRST_FOUR_BY_KERNEL
 ) -> DataFrame:

@@ -11,9 +11,9 @@ from tallyhouse.functions.columns import named
 from tallyhouse.learning.dbscan import dbscan
 from tallyhouse.learning.embedding import embed
 from tallyhouse.learning.kmeans import fit_kmeans
-from tallyhouse.learning.neighbors import APPROXIMATE_REACH
+from tallyhouse.learning.neighbors import APPROXIMATE
 from tallyhouse.learning.points import Points
-from tallyhouse.learning.silhouette import estimate_mean_silhouettes
+from tallyhouse.learning.silhouette import mean_silhouettes
 from tallyhouse.learning.ward import ward_clusters
 from tallyhouse.runtime import local_frame, materialize, run_concurrently
 from tallyhouse.sources.warehouse import Warehouse
@@ -56,7 +56,7 @@ def kmeans_sweep(points: Points, ks: Sequence[int] = CLUSTER_RANGE, seed: int =
     rows = []
     if ks:
         fitted = fit_kmeans(points, ks, seed, max_shift=0, min_gain=SWEEP_MIN_GAIN)
-        silhouettes = dict(zip(fitted, estimate_mean_silhouettes(points, list(fitted.values()), seed)))
+        silhouettes = dict(zip(fitted, mean_silhouettes(points, list(fitted.values()), seed)))
         best = max(sorted(ks), key=silhouettes.get)
         rows = [(k, fitted[k].centres.tolist(), fitted[k].inertia, silhouettes[k], k == best) for k in ks]
     schema = "k int, centers array<array<double>>, inertia double, silhouette double, is_best boolean"
@@ -70,7 +70,7 @@ def density_clusters(points: Points, radius: float = DENSITY_RADIUS, min_points:
 
 def specimen_map(points: Points, seed: int = MAP_SEED) -> DataFrame:
     """The two-dimensional map. A few missed neighbours do not show on it, so the search is approximate."""
-    return embed(points, seed, reach=APPROXIMATE_REACH)
+    return embed(points, seed, effort=APPROXIMATE)
 
 
 def group_sizes(df: DataFrame, groupings: Sequence[str]) -> DataFrame:

@@ -3,15 +3,20 @@
 import numpy as np
 import pytest
 
-from tallyhouse.learning import metrics
+from tallyhouse import runtime
+from tallyhouse.learning import kmeans, metrics, newton, svm
 from tallyhouse.learning import points as points_module
 from tallyhouse.learning.distributions import Gaussian, KernelDensity, Parametric
 from tallyhouse.learning.kmeans import fit_kmeans
 from tallyhouse.learning.logistic import logistic_regression
 from tallyhouse.learning.naive_bayes import NaiveBayes
+from tallyhouse.learning.neighbors import Effort, neighbor_table
 from tallyhouse.learning.points import Points
+from tallyhouse.learning.silhouette import mean_silhouettes
 from tallyhouse.learning.splits import train_test_split
-from tallyhouse.learning.svm import svm_classify
+from tallyhouse.learning.svm import fit_svms, svm_classify
+from tallyhouse.learning.ward import ward_clusters
+from tallyhouse.plans.learning.classifiers import score_with_stored_model
 from tallyhouse.runtime import local_frame
 from tests.support.comparing import assert_rows
 from tests.support.specimens import Specimens
@@ -115,3 +120,86 @@ def test_partial_sums_are_added_in_several_levels(spark, monkeypatch):
     assert points.total(
         lambda batch: np.array([len(batch), sum(batch["id"].to_pylist())]), ["id"]
     ).tolist() == [20, 190]
+
+
+def overlapping_classes(size):
+    chance = np.random.default_rng(13)
+    labels = chance.integers(2, size=size)
+    return Specimens.of(chance.normal(size=(size, 4)) * [1, 3, 0.2, 1] + labels[:, None] * [1, 2, 0.2, 0], labels)
+
+
+def hinge_solution_by_pairwise_ascent(features, signs):
+    """The weights and the objective from the dual problem, improving the most violating pair of rows at a time."""
+    shares, weights = np.zeros(len(signs)), np.zeros(features.shape[1])
+    while True:
+        slopes, up, down = signs - features @ weights, np.maximum(signs, 0) - shares, shares - np.minimum(signs, 0)
+        first, second = np.where(up > 0, slopes, -np.inf).argmax(), np.where(down > 0, slopes, np.inf).argmin()
+        if slopes[first] - slopes[second] < 1e-7:
+            return weights, shares @ signs - weights @ weights / 2
+        direction = features[first] - features[second]
+        step = min(up[first], down[second], (slopes[first] - slopes[second]) / (direction @ direction))
+        shares[[first, second]] += step, -step
+        weights += step * direction
+
+
+def test_a_linear_separator_minimises_the_true_hinge_loss(spark):
+    rows = overlapping_classes(400)
+    train, signs = Points.of(rows.frame(spark).selectExpr("*", "1 AS fold")), 1.0 - 2 * rows.labels
+    model = fit_svms(train, ["linear"], [svm.NO_FOLD], svm.SvmSettings(start_rows=50))["linear", svm.NO_FOLD]
+    found = model.separators[0, 1].solver.weights
+    loss = np.maximum(1 - signs * (model.feature_map(rows.features) @ found), 0).sum()
+    weights, objective = hinge_solution_by_pairwise_ascent(rows.features, signs)
+    assert loss + found[:-1] @ found[:-1] / 2 == pytest.approx(objective, rel=2e-5)
+    assert np.linalg.norm(found[:-1] - weights) < 0.01 * np.linalg.norm(weights)
+
+
+def test_a_held_out_fold_has_no_influence_on_its_model(spark):
+    def scores(rows):
+        train = Points.of(rows.frame(spark).selectExpr("*", "int(1 + pmod(id, 2)) AS fold"))
+        models = fit_svms(train, ["linear", "rbf", "sigmoid"], [1]).values()
+        return [each.feature_map(original.features) @ each.separators[0, 1].solver.weights for each in models]
+
+    original = overlapping_classes(300)
+    held_out = original.ids % 2 == 0
+    changed = Specimens.of(original.features + 50 * held_out[:, None], np.where(held_out, 7, original.labels))
+    np.testing.assert_allclose(scores(changed), scores(original), atol=1e-6)
+
+
+def test_a_model_that_has_not_converged_is_refused(spark, monkeypatch):
+    rows = overlapping_classes(12_000).frame(spark)
+    for module, limit in ((newton, "MAX_STEPS"), (svm, "MAX_PASSES"), (kmeans, "MAX_PASSES")):
+        monkeypatch.setattr(module, limit, 1)
+    for fit in (logistic_regression, svm_classify, lambda train, _: fit_kmeans(Points.of(train), [5], seed=1)):
+        with pytest.raises(RuntimeError, match="not converged"):
+            fit(rows, rows)
+
+
+def test_the_mean_silhouette_of_many_points_is_close_to_the_exact_one(spark):
+    rows = overlapping_classes(12_000)
+    points = Points.of(rows.frame(spark))
+    clustering = fit_kmeans(points, [4], seed=1)[4]
+    groups = ((rows.features[:, None] - clustering.centres) ** 2).sum(axis=2).argmin(axis=1)
+    assert mean_silhouettes(points, [clustering], seed=1) == pytest.approx([rows.silhouettes(groups).mean()], abs=0.002)
+
+
+def test_clusters_and_approximate_neighbors_do_not_depend_on_the_number_of_cores(spark, monkeypatch):
+    def results(cores):
+        for module in (runtime, points_module):
+            monkeypatch.setattr(module, "core_count", lambda _: cores)
+        points = Points.of(overlapping_classes(12_000).frame(spark).coalesce(1))
+        near = neighbor_table(points, 3, Effort(cells=2, leaves=1)).collect()
+        return sorted(near), sorted(ward_clusters(points, 2, seed=1)[0].collect())
+
+    assert results(1) == results(4)
+
+
+def test_a_stored_model_scores_without_labels_and_its_logarithms_stay_finite(spark, data_dir, tmp_path):
+    rows = Specimens.read(data_dir)
+    scored = score_with_stored_model(spark, data_dir, str(tmp_path)).orderBy("specimen_id", "class_label").toPandas()
+    expected = rows.labelled().bayes_probabilities(rows.features, [None] * 12).ravel()
+    np.testing.assert_allclose(np.exp(scored["log_probability"]), expected, rtol=1e-7, atol=1e-300)
+
+    remote = spark.sql("SELECT 1L AS specimen_id, array_repeat(1e4, 12) AS features, int(NULL) AS label")
+    remote.write.parquet(str(tmp_path / "specimens.parquet"))
+    later = score_with_stored_model(spark, str(tmp_path), model_dir=str(tmp_path)).toPandas()["log_probability"]
+    assert later.max() == 0 and -np.inf < later.min() < -1000

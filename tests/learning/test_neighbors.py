@@ -5,7 +5,7 @@ from itertools import product
 import numpy as np
 import pytest
 
-from tallyhouse.learning import cells, silhouette
+from tallyhouse.learning import cells, neighbors, silhouette
 from tallyhouse.learning.components import connected_components
 from tallyhouse.learning.dbscan import dbscan
 from tallyhouse.learning.knn import knn_classify
@@ -30,9 +30,12 @@ shapes = pytest.mark.parametrize("shape", SHAPES)
 
 @pytest.fixture(autouse=True)
 def small_cells(spark, monkeypatch):
-    """Cut a few hundred points as finely as a large table: full depth, shared boxes and several batches per cell."""
+    """Cut a few hundred points like a large table: several tiers, and several leaves and batches per cell."""
     monkeypatch.setattr(cells, "POINTS_PER_CELL", 16)
-    monkeypatch.setattr(cells, "MAX_DEPTH", 4)
+    monkeypatch.setattr(cells, "DEPTH_PER_TIER", 2)
+    monkeypatch.setattr(cells, "SAMPLE_PER_CELL", 2)
+    monkeypatch.setattr(neighbors, "POINTS_PER_SEARCH_CELL", 40)
+    monkeypatch.setattr(neighbors, "POINTS_PER_LEAF", 5)
     monkeypatch.setattr(cells, "VISITORS_PER_CALL", 10)
     monkeypatch.setattr(silhouette, "POINTS_PER_BLOCK", 50)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
