@@ -7,6 +7,7 @@ turns into segments, which are formatted by different tasks.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import groupby
@@ -20,9 +21,13 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.columns import as_column, named
 from tallyhouse.llm.chat_template import ChatTemplate, PartFlattener
+from tallyhouse.llm.columns import wrapped
 from tallyhouse.llm.slabs import SLAB_BYTES, limit_arrow_batches
+from tallyhouse.llm.token_counts import count_tokens
+from tallyhouse.llm.tokenizing import Tokenizer
 from tallyhouse.operators.joins import lookup, measured
 from tallyhouse.operators.ordering import with_running_totals
+from tallyhouse.runtime import materialize
 
 FORMATTED_SCHEMA = """
     conv_id bigint, segment bigint, is_whole boolean, text string,
@@ -79,6 +84,15 @@ def format_conversations(
     return _map_runs(gathered, keys, partial(_format, template), FORMATTED_SCHEMA)
 
 
+def with_expanded_tokens(
+    formatted: DataFrame, tokenizer: Tokenizer, template: ChatTemplate = ChatTemplate()
+) -> DataFrame:
+    """Add ``n_tokens``: the tokens of the text without its placeholders, plus all that these expand to."""
+    placeholders = "|".join(map(re.escape, (template.image, template.audio, template.document)))
+    counted = count_tokens(wrapped(materialize(formatted), text=F.regexp_replace("text", placeholders, "")), tokenizer)
+    return counted.select("row.*", *named(n_tokens="n_tokens + row.attachment_tokens"))
+
+
 def read_back_digests(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Parse formatted text again and digest it, to audit that formatting has lost and added nothing.
 

@@ -64,7 +64,7 @@ class PartFlattener:
         self._length = 0
         self._open_text: list[str] = []
         self._trained = False
-        self._visitors = {None: self.visit_text, "text": self.visit_text, "image": self.visit_image, "audio": self.visit_audio}
+        self._visitors = {"text": self.visit_text, "image": self.visit_image, "audio": self.visit_audio}
 
     def text(self) -> str:
         """All turns so far."""
@@ -75,7 +75,7 @@ class PartFlattener:
         self._trained = role == self.template.trained_role
         self._write(self.template.turn_start + self.template.escape(role) + self.template.content_start)
         for part in filter(None, parts):
-            self._visitors.get(part.get("type"), self.visit_document)(part)
+            self._visitors.get(part.get("type") or "text", self.visit_document)(part)
         self._close_text()
         self._write(self.template.turn_end)
 

@@ -145,9 +145,9 @@ def _count_tile(threshold: float, tile: pa.Table) -> pa.Table:
 def _true_link_counts(vectors: DataFrame, threshold: float, audit_size: int) -> DataFrame:
     """By brute force, ``true_links`` for those of the audited vectors that have any."""
     audited = vectors.select("node", "embedding").orderBy(F.xxhash64("node")).limit(audit_size).toArrow()
-    shared = vectors.sparkSession.sparkContext.broadcast(
-        {matrix.shape[1]: (audited["node"].to_numpy()[rows], matrix) for rows, matrix in by_dimension(audited["embedding"])}
-    )
+    nodes = audited["node"].to_numpy()
+    queries = {matrix.shape[1]: (nodes[rows], matrix) for rows, matrix in by_dimension(audited["embedding"])}
+    shared = vectors.sparkSession.sparkContext.broadcast(queries)
     counts = vectors.mapInArrow(partial(_count_audited, shared, threshold), "node bigint, links bigint")
     return counts.groupBy("node").agg(*named(true_links="sum(links)"))
 

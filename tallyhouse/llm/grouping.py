@@ -15,7 +15,7 @@ TILE = ("left_block", "right_block")
 
 
 def split_large_groups(rows: DataFrame, by: Column, max_rows: int) -> DataFrame:
-    """Give the rows of each ``group`` with more than ``max_rows`` new groups of about that size, by a hash of ``by``."""
+    """Deal each ``group`` of more than ``max_rows`` into new groups of about that size, by a hash of ``by``."""
     large = rows.groupBy("group").agg(*named(n_parts=f"ceil(count(*) / {max_rows})")).where("n_parts > 1")
     part = F.xxhash64("group", F.pmod(F.xxhash64("group", by), "n_parts"))
     renamed = F.when(F.col("n_parts").isNull(), F.col("group")).otherwise(part)

@@ -188,9 +188,11 @@ def _without_hopeless(members: DataFrame, similarity: Similarity) -> DataFrame:
         hashes, offsets = hashed_shingles(slab, similarity.width)
         return to_lists(hashes.view(np.int64), np.diff(offsets))
 
-    listed = members.withColumn("shingles", slab_udf(members.sparkSession, shingle_lists, "array<bigint>")("text"))
-    uses = listed.select("group", "node", "component", *named(size="bigint(size(shingles))", shingle="explode(shingles)"))
-    uses = uses.withColumn("shingle", F.xxhash64("group", "shingle"))
+    uses = (
+        members.withColumn("shingles", slab_udf(members.sparkSession, shingle_lists, "array<bigint>")("text"))
+        .select("group", "node", "component", *named(size="bigint(size(shingles))", shingle="explode(shingles)"))
+        .withColumn("shingle", F.xxhash64("group", "shingle"))
+    )
     shared = uses.groupBy("shingle").agg(*named(is_shared="min(component) != max(component)")).where("is_shared")
     reaches = lookup(uses, shared.select("shingle"), ["shingle"], "left_semi").groupBy("group", "node", "size").count()
 
@@ -204,9 +206,8 @@ def _without_hopeless(members: DataFrame, similarity: Similarity) -> DataFrame:
 def _across_blocks(members: DataFrame) -> DataFrame:
     """Tiles in which each member outside its group's largest component meets all members."""
     shares = members.groupBy("group", "component").agg(*named(weight="sum(weight)"))
-    groups = shares.groupBy("group").agg(
-        *named(main="max(struct(weight, component)).component", n_left="sum(weight) - max(weight)", n_right="sum(weight)")
-    )
+    sizes = named(n_left="sum(weight) - max(weight)", n_right="sum(weight)")
+    groups = shares.groupBy("group").agg(*named(main="max(struct(weight, component)).component"), *sizes)
     sized = lookup(members, groups.where("n_left > 0"), ["group"], "inner")
     outsiders, everyone = tiled(sized.where("component != main"), sized, SHINGLES_PER_BLOCK)
     return outsiders.union(everyone)

@@ -19,8 +19,8 @@ ODD_TEXTS = (
     " \t\n ",
     "x",
     "It's  A\n\ntest,don't. 12,345.6 '.s",
-    "a   b   c　 d\u0085 e \x1c f\x0b g",
-    "ΟΔΟΣ İstanbul é ́. 日本語 の 😀 ÀÉ, à b",
+    "a\u00a0 \u00a0b \u2003 c\u3000 d\u0085 e \x1c f\x0b g",
+    "ΟΔΟΣ İstanbul e\u0301 \u0301. 日本語 の 😀 ÀÉ, à b",
     "end\n\n<|endoftext|>  <|startoftext|> <|ENDOFTEXT|> </s> <s>",
     "nul \0 byte\0\0 " + "z" * 300 + " " + "z" * 299 + "y",
 )
@@ -44,7 +44,8 @@ def prose(seed, n_words, vocabulary=5000):
 
 def odd_rows():
     """Odd texts, a very long one, a repeated row, a repeated id and a null id."""
-    return [*enumerate(ODD_TEXTS), (20, prose(0, 250_000)), (21, "twice"), (21, "twice"), (21, "other"), (None, "no id")]
+    repeats = [(21, "twice"), (21, "twice"), (21, "other")]
+    return [*enumerate(ODD_TEXTS), (20, prose(0, 250_000)), *repeats, (None, "no id")]
 
 
 def library_ids(vocabulary, texts):

@@ -1,6 +1,7 @@
 """Formatted conversations can be read back exactly, whatever their texts hold. All turns here are made up."""
 
 import hashlib
+import re
 from itertools import groupby
 
 import pytest
@@ -8,14 +9,16 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tallyhouse.llm import jobs
-from tallyhouse.llm.chat import format_conversations, read_back_digests, text_parts
+from tallyhouse.llm.chat import format_conversations, read_back_digests, text_parts, with_expanded_tokens
 from tallyhouse.llm.chat_template import ChatTemplate, PartFlattener
+from tallyhouse.llm.tokenizing import Tokenizer
 from tallyhouse.runtime import local_frame
 from tallyhouse.sources.tables import read_table
-from tests.llm.support import ODD_TEXTS, prose, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, library_ids, prose, with_clashing_columns
 from tests.support.comparing import assert_rows, table_rows
 
 TEMPLATE = ChatTemplate()
+VOCABULARY = "byte_bpe_50k.json"
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 FRAGMENTS = ("<", "[", "\\", "|end|>", "|content|>", "|turn|>", "|image|>", "/s>", "INST]", "a", "\n")
 HOSTILE = st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join)
@@ -53,7 +56,7 @@ def test_parts_become_ordered_placeholders_with_references_and_token_counts(spar
     answer += [{"type": "document", "uri": "c.pdf", "pages": 2}, {"type": "audio", "seconds": float("nan")}]
     rows = [(1, 1, "assistant", answer), (1, 0, "user", question), (1, 2, "user", None)]
     turns = local_frame(spark, f"conv_id bigint, turn int, role string, parts array<{part}>", rows)
-    (row,) = format_conversations(turns).collect()
+    (row,) = with_expanded_tokens(format_conversations(turns), Tokenizer.load(spark, VOCABULARY)).collect()
     assert row.text == (
         "<|turn|>user<|content|>é?<|image|><|document|><|end|>"
         "<|turn|>assistant<|content|><\\s><|audio|>see<|document|><|audio|><|end|>"
@@ -67,14 +70,16 @@ def test_parts_become_ordered_placeholders_with_references_and_token_counts(spar
         ("document", "c.pdf", "<|doc", 512),
         ("audio", None, "<|aud", 25),
     ]
-    assert row.attachment_tokens == 834
+    (text_ids,) = library_ids(VOCABULARY, [re.sub(r"<\|(image|audio|document)\|>", "", row.text)])
+    assert (row.attachment_tokens, row.n_tokens) == (834, 834 + len(text_ids))
 
 
 @pytest.mark.usefixtures("many_partitions")
 def test_odd_rows_and_a_conversation_that_spans_segments(spark):
     rows = [(1, turn, "assistant", text) for turn, text in enumerate((*ODD_TEXTS, prose(0, 250_000)))]
     rows += [(2, turn // 2, ("user", "assistant")[turn % 2], f"[INST]{turn}") for turn in range(500)]
-    rows += [*[(3, 0, "assistant", "again")] * 200, (3, None, None, None), (None, 0, "user", "a"), (None, 0, "user", "b")]
+    rows += [*[(3, 0, "assistant", "again")] * 200, (3, None, None, None)]
+    rows += [(None, 0, "user", "a"), (None, 0, "user", "b")]
     turns = with_clashing_columns(local_frame(spark, TURNS, rows)).withColumn("parts", text_parts("text"))
     formatted = format_conversations(turns, max_segment_bytes=5000)
     assert formatted.where("conv_id > 1").selectExpr("max(length(text))").first()[0] < 5000

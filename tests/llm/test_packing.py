@@ -81,7 +81,7 @@ def test_pieces_that_fit_badly_are_cut_only_if_that_is_allowed(spark, tokenizer)
 @pytest.mark.usefixtures("many_partitions")
 def test_the_packing_does_not_depend_on_the_partitions(spark, tokenizer):
     docs = documents(spark, [(doc_id, prose(doc_id % 40, doc_id % 40)) for doc_id in range(300)])
-    assert_rows(pack_documents(docs.repartition(7), tokenizer, 0, 64), pack_documents(docs.coalesce(1), tokenizer, 0, 64))
+    assert_rows(*(pack_documents(dealt, tokenizer, 0, 64) for dealt in (docs.repartition(7), docs.coalesce(1))))
 
 
 def test_an_empty_table_gives_no_pieces(spark, tokenizer):

@@ -19,7 +19,8 @@ from tests.llm.support import ODD_TEXTS, documents, library_ids, odd_rows, prose
 from tests.support.comparing import assert_rows, table_rows
 
 VOCABULARIES = ("word_bpe_49k.json", "byte_bpe_50k.json")
-FRAGMENTS = (*" \n\t\r\x0b\x1c\x85\xa0   　.,'!aZ7éàΣ́日😀", "'s", "'ll", "<|endoftext|>", "the")
+CHARACTERS = " \n\t\r\x0b\x1c\x85\xa0\u1680\u2009\u2028\u3000.,'!aZ7éàΣ\u0301日😀"
+FRAGMENTS = (*CHARACTERS, "'s", "'ll", "<|endoftext|>", "the")
 
 
 def encoded(tokenizer, texts):
