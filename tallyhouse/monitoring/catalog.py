@@ -70,7 +70,7 @@ def biggest_tables(snapshots: DataFrame, day: date, skipped_schemas: Sequence[st
         [F.desc_nulls_last("total_bytes"), "table_id"],
         number="size_rank",
     )
-    return ranked.orderBy("size_rank").select("table_id", "size_rank", *TABLE_NAME, *_readable_sizes(), "live_rows")
+    return ranked.select("table_id", "size_rank", *TABLE_NAME, *_readable_sizes(), "live_rows")
 
 
 def cold_large_tables(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import named
 from tallyhouse.monitoring.catalog import WRITE_OPERATIONS
 from tallyhouse.monitoring.summary import run_summary
-from tallyhouse.operators.joins import join_null_safe
+from tallyhouse.operators.joins import join_null_safe, union_all
 from tallyhouse.sources.run_log import LOG_TABLE, RunLog, step_names
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -165,9 +165,14 @@ AUDITS = (
 def run_index_audit(
     snapshots: DataFrame, day: date, warehouse: Warehouse, as_of: datetime, schemas: Sequence[str] = AUDITED_SCHEMAS
 ) -> DataFrame:
-    """Replace the four audit tables and log their steps in one commit, and summarise what was written."""
-    tables = audited_tables(snapshots, day, schemas)
+    """Build the four audits in order, each between its log entries, publish all at once, and summarise them."""
+    tables, log = audited_tables(snapshots, day, schemas), RunLog(warehouse, as_of)
     logged = {report: step_names(stem) for report, stem, _ in AUDITS}
-    entries = RunLog(warehouse, as_of).entries(*(name for names in logged.values() for name in names))
-    warehouse.commit(replace={report: audit(tables) for report, _, audit in AUDITS}, append={LOG_TABLE: entries})
-    return run_summary(warehouse, logged, tables_affected="count(DISTINCT table_id)")
+    staged, entries = {}, []
+    for report, _, audit in AUDITS:
+        start, end = logged[report]
+        entries.append(log.entries(start))
+        staged[report] = warehouse.stage(report, audit(tables))
+        entries.append(log.entries(end))
+    warehouse.commit(replace=staged, append={LOG_TABLE: union_all(entries).coalesce(1)})
+    return run_summary(warehouse, logged, tables_affected="table_id")

@@ -9,17 +9,20 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
 from tallyhouse.operators.joins import union_all
+from tallyhouse.runtime import local_frame
 from tallyhouse.sources.warehouse import Warehouse
 
 
-def run_summary(warehouse: Warehouse, logged: Mapping[str, list[str]], **aggregates: str) -> DataFrame:
-    """One row per report in ``logged``: its rows as read back, further SQL aggregates, and its log entries."""
+def run_summary(warehouse: Warehouse, logged: Mapping[str, list[str]], **distinct: str) -> DataFrame:
+    """One row per report in ``logged``: its rows as read back, counts of ``distinct`` columns, and its log entries."""
+    # These rows keep an empty report in the summary. One aggregation then serves all reports.
+    steps = local_frame(warehouse.spark, "step_no int", [(step_no,) for step_no in range(1, len(logged) + 1)])
     rows = (
-        warehouse.read(report).agg(
-            F.lit(report).alias("report"),
-            *named(step_no=str(step_no), rows_written="count(*)", **aggregates),
-            F.lit(entries).cast("array<string>").alias("log_entries"),
-        )
-        for step_no, (report, entries) in enumerate(logged.items(), start=1)
+        warehouse.read(report).select(F.lit(step_no).alias("step_no"), *distinct.values())
+        for step_no, report in enumerate(logged, start=1)
     )
-    return union_all(rows)
+    counts = named(rows_written="count(*) - 1", **{name: f"count(DISTINCT {of})" for name, of in distinct.items()})
+    entries = F.array(*(F.lit(names).cast("array<string>") for names in logged.values()))
+    counted = union_all([steps.coalesce(1), *rows]).groupBy("step_no").agg(*counts)
+    position = F.col("step_no") - 1
+    return counted.select(F.lit(list(logged))[position].alias("report"), "*", entries[position].alias("log_entries"))

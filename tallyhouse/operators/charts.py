@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
 from tallyhouse.operators.joins import join_null_safe, lookup, with_totals
-from tallyhouse.operators.quantiles import describe
+from tallyhouse.operators.quantiles import copies, describe
 from tallyhouse.runtime import materialize, materialize_counted, task_count
 
 ROOT_TWO_PI = math.sqrt(2 * math.pi)
@@ -27,6 +27,7 @@ def histogram(values: DataFrame, bins: int, by: Sequence[str] = ()) -> DataFrame
     """Counts and densities in equal bins over each group's own range, empty bins included.
 
     The last bin includes its upper edge. A constant group gets a range of width 1 around its value.
+    ``values`` may be a table of frequencies.
     """
     padding = "if(min(value) = max(value), 0.5D, 0)"
     ranges = values.groupBy(*by).agg(*named(lo=f"min(value) - {padding}", hi=f"max(value) + {padding}"))
@@ -34,7 +35,7 @@ def histogram(values: DataFrame, bins: int, by: Sequence[str] = ()) -> DataFrame
     counts = (
         lookup(values, ranges, by, "inner")
         .groupBy(*ranges.columns, *named(bin_no=bin_no))
-        .agg(*named(n="count(*)"))
+        .agg(*named(n=f"sum({copies(values)})"))
         .groupBy(*ranges.columns)
         .agg(*named(total="sum(n)", counts="map_from_entries(collect_list(struct(bin_no, n)))"))
     )

@@ -24,6 +24,8 @@ _SMALL_LOG_STD = (-0.0020322, 0.062767, -0.77857, 1.3822)
 _LARGE_MEAN = (0.0038915, -0.083751, -0.31082, -1.5861)
 _LARGE_LOG_STD = (0.0030302, -0.082676, -0.4803)
 SHAPIRO_P_LIMIT = 5000
+# The copies of one value are handed to tasks in runs of this many.
+RANKS_PER_RUN = 100_000
 
 
 def ranked_scores(values: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -33,6 +35,21 @@ def ranked_scores(values: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return lookup(ranked, scales, by).select(*by, "rank_no", "n_rows", *named(z_score="try_divide(value - mean, std)"))
 
 
+def scores_from_frequencies(ranked: DataFrame, summary: DataFrame, by: Sequence[str], n_tasks: int) -> DataFrame:
+    """:func:`ranked_scores` without a second sort, from ranked frequencies and each group's ``mean`` and ``std``."""
+    runs = lookup(ranked, summary, by).select(
+        *by,
+        *named(
+            n_rows="total_copies",
+            z_score="try_divide(value - mean, std)",
+            last="running_copies",
+            first=f"explode(sequence(running_copies - copies + 1, running_copies, {RANKS_PER_RUN}))",
+        ),
+    )
+    ranks = named(rank_no=f"explode(sequence(first, least(first + {RANKS_PER_RUN - 1}, last)))")
+    return runs.repartition(n_tasks, *by, "first").select(*by, *ranks, "n_rows", "z_score")
+
+
 def qq_points(scores: DataFrame) -> DataFrame:
     """The points of a normal quantile plot, from :func:`ranked_scores`."""
     plotted = scores.where("z_score IS NOT NULL")

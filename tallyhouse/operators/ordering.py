@@ -37,7 +37,7 @@ def first_rows(df: DataFrame, n: int, order_by: OrderBy, number: str = "row_no")
 
 
 def with_row_numbers(df: DataFrame, order_by: OrderBy, by: Sequence[str] = (), number: str = "row_no") -> DataFrame:
-    """Number each group's rows from 1, and add the group's size as ``n_rows``."""
+    """Number each group's rows from 1, and add the group's size as ``n_rows``. The rows come out in order."""
     in_order = _cut_into_ranges(df, order_by, by).sortWithinPartitions(*by, *order_by)
     ranges = materialize(in_order.withColumn("_position", F.monotonically_increasing_id()))
     spans = ranges.groupBy(*by, "_range").agg(*named(_size="count(*)", _last="max(_position)"))
@@ -59,8 +59,11 @@ def with_running_totals(
 
     Null amounts count as 0.
     """
-    ranges = materialize(_cut_into_ranges(df, order_by, by))
+    so_far = _inside_range(order_by, by).rowsBetween(Window.unboundedPreceding, 0)
     sums = {name: F.expr(f"sum(coalesce({formula}, 0))") for name, formula in amounts.items()}
+    inside = {f"running_{name}": total.over(so_far) for name, total in sums.items()}
+    ranges = materialize(_one_task_each(df, order_by, by).withColumns(inside))
+
     spans = ranges.groupBy(*by, "_range").agg(*(total.alias(f"_{name}") for name, total in sums.items()))
     group = _across_ranges(by)
     earlier_ranges = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
@@ -70,24 +73,20 @@ def with_running_totals(
         *(F.sum(f"_{name}").over(earlier_ranges).alias(f"_before_{name}") for name in sums),
         *(F.sum(f"_{name}").over(group).alias(f"total_{name}") for name in sums),
     )
-
-    so_far = _inside_range(order_by, by).rowsBetween(Window.unboundedPreceding, 0)
-    running = {
-        f"running_{name}": total.over(so_far) + F.expr(f"coalesce(_before_{name}, 0)") for name, total in sums.items()
-    }
-    totalled = _one_task_each(lookup(ranges, offsets, [*by, "_range"], "inner"), ranges).withColumns(running)
+    running = {f"running_{name}": F.expr(f"running_{name} + coalesce(_before_{name}, 0)") for name in sums}
+    totalled = lookup(ranges, offsets, [*by, "_range"], "inner").withColumns(running)
     return totalled.drop("_range", *(f"_before_{name}" for name in sums))
 
 
 def with_successor(df: DataFrame, columns: Sequence[str], order_by: OrderBy, by: Sequence[str] = ()) -> DataFrame:
     """Add ``successor``, a struct of ``columns`` from the next row in ascending order; null on a group's last."""
-    ranges = materialize(_cut_into_ranges(df, order_by, by))
     content = F.struct(*columns)
+    inside = F.lead(content).over(_inside_range(order_by, by))
+    ranges = materialize(_one_task_each(df, order_by, by).withColumn("successor", inside))
     heads = ranges.groupBy(*by, "_range").agg(F.min_by(content, F.struct(*order_by)).alias("_head"))
     next_heads = heads.withColumn("_head", F.lead("_head").over(_across_ranges(by).orderBy("_range")))
     joined = lookup(ranges, next_heads.where("_head IS NOT NULL"), [*by, "_range"])
-    successor = F.coalesce(F.lead(content).over(_inside_range(order_by, by)), "_head")
-    return _one_task_each(joined, ranges).withColumn("successor", successor).drop("_range", "_head")
+    return joined.withColumn("successor", F.coalesce("successor", "_head")).drop("_range", "_head")
 
 
 def with_value_ahead(df: DataFrame, steps: int, by: Sequence[str] = ()) -> DataFrame:
@@ -119,9 +118,9 @@ def _cut_into_ranges(df: DataFrame, order_by: OrderBy, by: Sequence[str]) -> Dat
     return ranges.drop("_origin").withColumn("_range", F.spark_partition_id())
 
 
-def _one_task_each(rows: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Give every range its own task. Left to a window's hashing, several would share one."""
-    return rows.repartitionById(max(ranges.rdd.getNumPartitions(), 1), "_range")
+def _one_task_each(df: DataFrame, order_by: OrderBy, by: Sequence[str]) -> DataFrame:
+    """Ranges that keep their own tasks under a window. Left to its hashing, several would share one."""
+    return _cut_into_ranges(df, order_by, by).repartitionById(planned_tasks(df), "_range")
 
 
 def _inside_range(order_by: OrderBy, by: Sequence[str]) -> WindowSpec:

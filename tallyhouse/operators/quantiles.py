@@ -24,6 +24,11 @@ def ranked_frequencies(values: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return with_running_totals(frequencies, {"copies": "copies", "value": "copies * value"}, ["value"], by)
 
 
+def copies(values: DataFrame) -> str:
+    """The SQL formula for how many values a row stands for: its ``copies`` in a table of frequencies, or else 1."""
+    return "copies" if "copies" in values.columns else "1"
+
+
 def _neighbours(p: float) -> tuple[str, str, str]:
     """Aggregates for the sorted values on either side of position (n - 1)p, and the fraction between."""
     position = f"(total_copies - 1) * {p!r}D"
@@ -50,6 +55,11 @@ def describe(values: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     ``std`` is the sample deviation, and ``mode_value`` the smallest of the most frequent values.
     """
+    return describe_frequencies(ranked_frequencies(values, by), by)
+
+
+def describe_frequencies(ranked: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """:func:`describe` from :func:`ranked_frequencies` that are already at hand."""
     squares = "if(min(value) = max(value), 0, sum(copies * pow(value - total_value / total_copies, 2)))"
     summary = named(
         n="coalesce(sum(copies), 0)",
@@ -64,13 +74,13 @@ def describe(values: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         value_range="max(value) - min(value)",
         iqr_midpoint=f"{midpoint_quantile(0.75)} - {midpoint_quantile(0.25)}",
     )
-    return ranked_frequencies(values, by).groupBy(*by).agg(*summary)
+    return ranked.groupBy(*by).agg(*summary)
 
 
 def box_summary(values: DataFrame, by: Sequence[str] = (), summary: DataFrame | None = None) -> DataFrame:
     """Quartiles, fences 1.5 quartile ranges beyond them, the furthest values inside, and the counts outside.
 
-    Pass the result of :func:`describe` as ``summary`` if it is already at hand.
+    If :func:`describe` is already at hand, pass it as ``summary``; ``values`` may then be a table of frequencies.
     """
     fences = (describe(values, by) if summary is None else summary).select(
         *by,
@@ -83,8 +93,8 @@ def box_summary(values: DataFrame, by: Sequence[str] = (), summary: DataFrame |
     tails = named(
         whisker_low="min(if(value >= fence_low, value, NULL))",
         whisker_high="max(if(value <= fence_high, value, NULL))",
-        outliers_low="count_if(value < fence_low)",
-        outliers_high="count_if(value > fence_high)",
+        outliers_low=f"sum(if(value < fence_low, {copies(values)}, 0))",
+        outliers_high=f"sum(if(value > fence_high, {copies(values)}, 0))",
     )
     return lookup(values, fences, by, "inner").groupBy(*fences.columns).agg(*tails)
 

@@ -6,7 +6,8 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
 from tallyhouse.functions.tails import chi_square_p, f_p
@@ -18,8 +19,29 @@ MAX_DESIGN_CELLS = 1_000_000
 
 def group_moments(values: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Each group's ``n``, ``mean`` and ``squares`` around that mean: the input of all tests on means and variances."""
+    return materialize(partial_moments(values, groups))
+
+
+def partial_moments(values: DataFrame, parts: Sequence[str]) -> DataFrame:
+    """The moments of finer parts, such as those of a join key, for :func:`pooled_moments`."""
     moments = named(n="count(value)", mean="avg(value)", squares="var_pop(value) * count(value)")
-    return materialize(values.groupBy(*groups).agg(*moments))
+    return values.groupBy(*parts).agg(*moments)
+
+
+def pooled_moments(parts: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """:func:`group_moments` from the moments of parts, without subtracting one large sum from another."""
+    # Parts of equal size weigh the same, so the built-in variance applies. There are few distinct sizes.
+    by_size = parts.groupBy(*groups, "n").agg(
+        *named(rows="sum(n)", centre="avg(mean)", scatter="sum(squares) + var_pop(mean) * sum(n)")
+    )
+    group = Window.partitionBy(*groups)
+    centred = by_size.withColumn("overall", F.expr("sum(rows * centre)").over(group) / F.sum("rows").over(group))
+    moments = named(
+        n="sum(rows)",
+        mean="if(min(centre) = max(centre), min(centre), max(overall))",
+        squares="sum(scatter) + if(min(centre) = max(centre), 0, sum(rows * pow(centre - overall, 2)))",
+    )
+    return materialize(centred.groupBy(*groups).agg(*moments))
 
 
 def one_way_anova(moments: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,9 +12,6 @@ from tallyhouse.plans import DEFAULT_AS_OF
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.warehouse import Warehouse
 
-# Statistics from this day or earlier count as old.
-DEFAULT_ANALYSED_BY = date(2025, 9, 1)
-
 
 def _store_audit(
     audit: Callable[[DataFrame], DataFrame], spark: SparkSession, data_dir: str, output_dir: str | None, as_of: datetime
@@ -90,11 +87,10 @@ def unindexed_foreign_keys(
     return _store_audit(indexes.unindexed_foreign_keys, spark, data_dir, output_dir, as_of)
 
 
-def cold_large_tables(
-    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, analysed_by: date = DEFAULT_ANALYSED_BY
-) -> DataFrame:
-    """Large tables that are hardly written to and have not been analysed lately.
+def cold_large_tables(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Large tables that are hardly written to and have not been analysed since the first day of last month.
 
     Large means 13 GB or more, and hardly written means fewer writes than 1% of the rows.
     """
+    analysed_by = (as_of.date().replace(day=1) - timedelta(days=1)).replace(day=1)
     return catalog.cold_large_tables(read_table(spark, data_dir, "catalog_snapshots"), as_of.date(), analysed_by)

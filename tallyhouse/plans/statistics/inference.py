@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import finite, is_finite
 from tallyhouse.operators import contingency, regression
 from tallyhouse.operators.cleaning import numeric_columns
-from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import with_row_numbers
-from tallyhouse.operators.variance import group_moments, one_way_anova
+from tallyhouse.operators.variance import one_way_anova, partial_moments, pooled_moments
 from tallyhouse.sources.tables import read_table, read_tables
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.studies import insurance
@@ -102,7 +101,8 @@ def order_value_anova(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr("c_custkey AS o_custkey", "r_name")
     )
     values = orders.select("o_custkey", finite("o_totalprice").alias("value")).dropna()
-    moments = group_moments(lookup(values, homes, ["o_custkey"], "inner"), ["r_name"])
+    # One row per customer enters the join, however many orders a single customer has.
+    moments = pooled_moments(partial_moments(values, ["o_custkey"]).join(homes, "o_custkey"), ["r_name"])
     return one_way_anova(moments).withColumnRenamed("n", "n_orders")
 
 

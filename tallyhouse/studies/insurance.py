@@ -15,9 +15,9 @@ from tallyhouse.operators import comparisons, normality, sampling
 from tallyhouse.operators.charts import histogram
 from tallyhouse.operators.cleaning import deduplicate, duplicate_report, encode_flag, measure_values, numeric_columns
 from tallyhouse.operators.joins import lookup, union_all
-from tallyhouse.operators.quantiles import box_summary, describe
+from tallyhouse.operators.quantiles import box_summary, describe_frequencies, ranked_frequencies
 from tallyhouse.operators.variance import bartlett, group_moments, one_way_anova, one_way_table, two_way_table
-from tallyhouse.runtime import local_frame, materialize, run_concurrently
+from tallyhouse.runtime import local_frame, materialize, planned_tasks, run_concurrently
 from tallyhouse.sources.warehouse import Warehouse
 
 ID = "row_id"
@@ -81,30 +81,31 @@ def ks_normality(scores: DataFrame) -> DataFrame:
 def descriptive_study(people: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store the centre, spread and shape of every numeric column with all chart and test tables.
 
-    Returns the summary table.
+    One table of frequencies serves all but the sampled means. Returns the summary table.
     """
     measures = numeric_columns(people, exclude=[ID])
     values = measure_values(people, measures)
 
-    def spread() -> dict[str, DataFrame]:
-        summary = materialize(describe(values, _BY_MEASURE))
+    def shape() -> dict[str, DataFrame]:
+        ranked = ranked_frequencies(values, _BY_MEASURE)
+        summary = materialize(describe_frequencies(ranked, _BY_MEASURE))
+        main = ranked.where(F.col("measure").isin(*MAIN_MEASURES))
+        scores = materialize(normality.scores_from_frequencies(main, summary, _BY_MEASURE, planned_tasks(values)))
         return {
             SUMMARY_TABLE: _with_every(summary, measure=measures),
-            "box_summary": box_summary(values, _BY_MEASURE, summary),
+            "box_summary": box_summary(ranked, _BY_MEASURE, summary),
+            "numeric_histograms": histogram(ranked, HISTOGRAM_BINS, _BY_MEASURE).drop("density"),
+            "qq_points": normality.qq_points(scores),
+            "ks_normality": ks_normality(scores),
         }
 
-    def shape() -> dict[str, DataFrame]:
-        scores = main_measure_scores(people)
-        return {"qq_points": normality.qq_points(scores), "ks_normality": ks_normality(scores)}
-
     def means() -> dict[str, DataFrame]:
         return {
-            "numeric_histograms": numeric_histograms(people),
             "mean_confidence_intervals": mean_confidence_intervals(people),
             "sampling_distribution": charges_sampling_distribution(people),
         }
 
-    parts = run_concurrently(people.sparkSession, {"spread": spread, "shape": shape, "means": means})
+    parts = run_concurrently(people.sparkSession, {"shape": shape, "means": means})
     warehouse.commit(replace={name: table for part in parts.values() for name, table in part.items()})
     return warehouse.read(SUMMARY_TABLE)
 

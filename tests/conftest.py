@@ -48,7 +48,7 @@ def warehouse(spark, tmp_path):
 def many_partitions(spark, monkeypatch):
     """Keep small tables spread over several partitions, as large ones are."""
     monkeypatch.setattr(runtime, "MIN_BYTES_PER_TASK", 1)
-    monkeypatch.setattr(runtime, "MAX_BYTES_PER_TASK", 1)
+    monkeypatch.setattr(runtime, "core_count", lambda _: 8)
     setting = "spark.sql.adaptive.coalescePartitions.enabled"
     spark.conf.set(setting, "false")
     yield

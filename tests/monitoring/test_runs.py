@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.monitoring import daily, indexes
 from tallyhouse.plans import equivalent_sql
-from tallyhouse.plans.monitoring.daily import daily_monitoring_run
-from tallyhouse.plans.monitoring.storage import monthly_index_audit
+from tallyhouse.plans.monitoring.daily import biggest_tables, daily_monitoring_run
+from tallyhouse.plans.monitoring.storage import cold_large_tables, monthly_index_audit
 from tallyhouse.sources.run_log import LOG_TABLE
 from tallyhouse.sources.tables import read_table
 from tests.support.comparing import assert_rows, run_sql
@@ -67,3 +67,25 @@ def test_the_monthly_audit_replaces_all_reports_or_none(spark, data_dir, warehou
         expected = run_sql(data_dir, equivalent_sql()[row.report])[1]
         assert (row.rows_written, row.tables_affected) == (len(expected), len({each[0] for each in expected}))
         assert_rows(warehouse.read(row.report), expected)
+
+
+def test_each_audit_is_built_between_its_two_log_entries(spark, data_dir, warehouse):
+    monthly_index_audit(spark, data_dir, warehouse.root)
+    times = [entry.created_at for entry in warehouse.read(LOG_TABLE).orderBy("id").collect()]
+    assert times == sorted(times)
+    assert all(end - start > timedelta(milliseconds=20) for start, end in zip(times[::2], times[1::2]))
+
+
+def test_the_stored_size_ranking_is_in_order(spark, data_dir, warehouse):
+    biggest_tables(spark, data_dir, warehouse.root)
+    stored = warehouse.read("biggest_tables").orderBy("_metadata.file_name", "_metadata.row_index")
+    assert [row.size_rank for row in stored.collect()] == list(range(1, stored.count() + 1))
+
+
+def test_the_age_limit_of_statistics_follows_the_run_time(spark, data_dir, tmp_path):
+    snapshots = read_table(spark, data_dir, "catalog_snapshots")
+    dated = ("snapshot_date", "last_analyze", "last_autoanalyze")
+    a_year_later = snapshots.withColumns({name: F.expr(f"{name} + INTERVAL 1 YEAR") for name in dated})
+    a_year_later.write.parquet(str(tmp_path / "catalog_snapshots.parquet"))
+    later = cold_large_tables(spark, str(tmp_path), NOW.replace(year=NOW.year + 1))
+    assert_rows(later.drop("last_stat_upd"), cold_large_tables(spark, data_dir).drop("last_stat_upd"))
