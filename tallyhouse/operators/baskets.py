@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named, quoted
-from tallyhouse.operators.joins import with_totals
+from tallyhouse.operators.joins import lookup, with_totals
 from tallyhouse.operators.ordering import first_rows
 from tallyhouse.runtime import materialize
 
@@ -103,4 +103,32 @@ def association_rules(
             lift="confidence / (n_consequent / all_baskets)",
             strong=f"{_ratio_at_least(*confidence, strong_confidence)} AND {_ratio_at_least(*lift, strong_lift)}",
         ),
+        "n_antecedent",
     )
+
+
+def recommend(baskets: DataFrame, rules: DataFrame) -> DataFrame:
+    """For each ``basket_id``, every ``item`` that it lacks and that a one-item rule predicts from what it holds.
+
+    An item is credited to its most confident rule, then to the shortest and first antecedent. A basket meets only
+    the rules that begin with one of its items.
+    """
+    # Thirty decimal places tell any two ratios of counts apart, where a double might not.
+    scale = "CAST(1e15 AS decimal(16))"
+    scaled = f"n_baskets * {scale}"
+    doubt = f"(-({scaled} div n_antecedent), -({scaled} % n_antecedent * {scale} div n_antecedent))"
+    keyed = rules.where("size(consequent) = 1").select(
+        *named(
+            held="antecedent[0]",
+            item="consequent[0]",
+            rule=f"struct({doubt} AS doubt, size(antecedent) AS length, antecedent, confidence, lift)",
+        )
+    )
+    best = (
+        lookup(baskets.withColumn("held", F.explode(F.array_distinct("items"))), keyed, ["held"], "inner")
+        .where("NOT array_contains(items, item) AND size(array_except(rule.antecedent, items)) = 0")
+        .groupBy("basket_id", "item")
+        .agg(*named(rule="min(rule)"))
+    )
+    rank = F.row_number().over(Window.partitionBy("basket_id").orderBy("rule.doubt", "item"))
+    return best.select("basket_id", "item", rank.alias("item_rank"), "rule.antecedent", "rule.confidence", "rule.lift")

@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named, quoted
 from tallyhouse.functions.numbers import finite
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ordering import with_value_ahead
+from tallyhouse.operators.ordering import with_running_totals, with_value_ahead
 from tallyhouse.runtime import materialize
 
 FORECAST_HORIZON = 14
@@ -51,3 +51,35 @@ def shift_forecast(series: DataFrame, by: Sequence[str] = (), horizon: int = FOR
     """
     shifted = materialize(with_value_ahead(series, horizon, by))
     return with_fitted_line(shifted, "value", "value_ahead", by).withColumnRenamed("fitted", "predicted")
+
+
+def backtest_shift_forecast(series: DataFrame, by: Sequence[str], horizon: int = FORECAST_HORIZON) -> DataFrame:
+    """Replay :func:`shift_forecast` at every row of each series, using only what was known there.
+
+    A row is a trial once its fit has ``horizon`` distinct earlier values. The errors are set beside those of
+    assuming no change. All fits come from one set of running sums, so the cost is linear.
+    """
+    once = with_value_ahead(series, horizon, by).select(*by, "row_no", *named(x="value", value="value_ahead"))
+    twice = with_value_ahead(once, horizon, by).withColumnsRenamed({"value": "y", "value_ahead": "outcome"})
+    rows = materialize(twice.where("y IS NOT NULL"))
+    debuts = rows.where("x IS NOT NULL").groupBy(*by, "x").agg(*named(row_no="min(row_no)"))
+    beginnings = (
+        debuts.withColumn("nth", F.row_number().over(Window.partitionBy(*by).orderBy("row_no")))
+        .where(F.col("nth") == horizon)
+        .select(*by, *named(first_trial="row_no", origin="x"))
+    )
+    # Sums around an early value of the series keep their digits, however high its level is.
+    dx, dy = "(x - origin)", "(y - origin)"
+    amounts = {"n": "nvl2(x, 1, 0)", "x": dx, "y": f"nvl2(x, {dy}, 0)", "xx": f"{dx} * {dx}", "xy": f"{dx} * {dy}"}
+    sums = with_running_totals(lookup(rows, beginnings, by, "inner"), amounts, ["row_no"], by)
+    slope = "try_divide(running_n * running_xy - running_x * running_y, running_n * running_xx - running_x * running_x)"
+    forecast = f"origin + running_y / running_n + {slope} * ({dy} - running_x / running_n)"
+    trials = sums.where("row_no >= first_trial").select(*by, *named(error=f"{forecast} - outcome", naive="y - outcome"))
+    scores = named(
+        n_trials="count(naive)",
+        mae="avg(abs(error))",
+        rmse="sqrt(avg(error * error))",
+        naive_mae="avg(abs(naive))",
+        naive_rmse="sqrt(avg(naive * naive))",
+    )
+    return series.select(*by).unionByName(trials, allowMissingColumns=True).groupBy(*by).agg(*scores)

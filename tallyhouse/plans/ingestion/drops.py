@@ -12,7 +12,7 @@ from tallyhouse.ingestion.feeds import read_car_listings, read_coin_prices, read
 from tallyhouse.operators.charts import shares_of_total
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.profiling import missing_profile
-from tallyhouse.operators.regression import FORECAST_HORIZON, shift_forecast
+from tallyhouse.operators.regression import FORECAST_HORIZON, backtest_shift_forecast, shift_forecast
 from tallyhouse.runtime import materialize
 from tallyhouse.sources.delimited import infer_schema
 from tallyhouse.sources.inbox import FILE_KEY, read_inbox
@@ -78,3 +78,14 @@ def coin_price_forecast(
         .where(F.col("row_no") > F.col("length") - horizon)
         .selectExpr(*FILE_KEY, "row_no", "value AS open_price", "predicted", "slope", "intercept", "n_fit AS n_pairs")
     )
+
+
+def coin_forecast_backtest(spark: SparkSession, data_dir: str, horizon: int = FORECAST_HORIZON) -> DataFrame:
+    """Replay the price forecast over each coin's history, and compare its errors with assuming no change.
+
+    Every trial is fitted on earlier records only. A file that is too short for any trial still gets its row.
+    """
+    files = read_inbox(spark, data_dir, "coin_prices")
+    prices = materialize(read_coin_prices(files).select(*FILE_KEY, "row_no", *named(value="open")))
+    scores = backtest_shift_forecast(prices, FILE_KEY, horizon)
+    return files.select(*FILE_KEY).join(scores, list(FILE_KEY), "left").fillna(0, ["n_trials"])

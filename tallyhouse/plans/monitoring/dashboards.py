@@ -37,6 +37,15 @@ def datamart_eta(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_A
     return datamarts.datamart_eta(*read_tables(spark, data_dir, "task_runs", "mart_sources"), as_of.date())
 
 
+def failed_load_impact(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Every data mart that a failed load affects, directly or through any chain of other marts.
+
+    A table has failed if its latest load since yesterday is neither running nor successful. ``marts_affected``
+    tells which failure to mend first.
+    """
+    return datamarts.failed_load_impact(*read_tables(spark, data_dir, "table_loads", "mart_sources"), as_of.date())
+
+
 def unknown_mart_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entries of the hand-kept source list that match no load, and so never show on a dashboard.
 

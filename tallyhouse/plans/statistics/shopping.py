@@ -37,4 +37,16 @@ def association_rules(
     Both sides may have several items. A rule is strong from a confidence of 0.3 and a lift of 1.0001.
     """
     itemsets = baskets.frequent_itemsets(_read_baskets(spark, data_dir), min_support)
-    return baskets.association_rules(itemsets, min_confidence, min_lift)
+    return baskets.association_rules(itemsets, min_confidence, min_lift).drop("n_antecedent")
+
+
+def basket_recommendations(
+    spark: SparkSession, data_dir: str, min_support: float = 0.04, min_confidence: float = 0.2, min_lift: float = 1.0001
+) -> DataFrame:
+    """Suggest to every basket the items that it lacks and that its contents predict, the surest first.
+
+    Each suggestion comes with the rule behind it. A basket that no rule fits gets none.
+    """
+    purchases = _read_baskets(spark, data_dir)
+    rules = baskets.association_rules(baskets.frequent_itemsets(purchases, min_support), min_confidence, min_lift)
+    return baskets.recommend(purchases, rules)

@@ -335,3 +335,16 @@ def test_coin_price_forecast(spark, data_dir, inbox):
             predicted = None if None in (price, slope) else intercept + slope * price
             expected.append((file["folder"], file["file_name"], row_no, price, predicted, slope, intercept, len(pairs)))
     assert_rows(drops.coin_price_forecast(spark, data_dir), expected, tolerance=1e-7)
+
+
+def test_coin_forecast_backtest(spark, data_dir, inbox):
+    expected = []
+    for file in inbox("coin_prices"):
+        prices, errors = [row["open"] and float(row["open"]) for row in by_header(file)], []
+        for known, (price, outcome) in enumerate(zip(prices, prices[14:]), start=1):
+            pairs = [pair for pair in zip(prices, prices[14:known]) if None not in pair]
+            if None not in (price, outcome) and len({x for x, _ in pairs}) >= 14:
+                errors.append((np.polyval(np.polyfit(*zip(*pairs), 1), price) - outcome, price - outcome))
+        scores = [float(np.mean(np.abs(own) ** p) ** (1 / p)) for own in zip(*errors) for p in (1, 2)] or [None] * 4
+        expected.append((file["folder"], file["file_name"], len(errors), *scores))
+    assert_rows(drops.coin_forecast_backtest(spark, data_dir), expected, tolerance=1e-7)

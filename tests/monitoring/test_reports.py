@@ -4,11 +4,12 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from tallyhouse.monitoring import datamarts, indexes
+from tallyhouse.monitoring import campaigns, datamarts, indexes
 from tallyhouse.monitoring.freshness import WatchedTable, table_freshness
-from tallyhouse.monitoring.processes import process_anomalies
+from tallyhouse.monitoring.processes import audit_run_log, process_anomalies
 from tallyhouse.monitoring.sessions import stale_sessions
 from tallyhouse.runtime import local_frame
+from tallyhouse.sources.run_log import LOG_SCHEMA
 from tallyhouse.sources.tables import read_table
 from tests.support.comparing import assert_rows
 from tests.support.files import NOW
@@ -116,3 +117,71 @@ def test_index_audits_read_null_lists_as_empty_and_null_flags_as_false(rows_like
     assert_rows(indexes.overlapping_indexes(tables), [(1, 3, 4, "t", "five, expression", None)])
     either_way = indexes.overlapping_indexes(tables, both_directions=True).select("index_id", "covering_index_id")
     assert_rows(either_way, [(3, 4), (3, 2), (4, 2), (9, 2), (9, 3), (9, 4)])
+
+
+@pytest.fixture
+def loads(rows_like):
+    """A has failed after a success, B is running, M and N are loaded, and OLD failed a week ago."""
+    runs = [("A", 3, "SUCCESSFUL"), ("A", 2, "FAILED"), ("B", 1, "RUNNING"), ("M", 2, "SUCCESSFUL")]
+    runs += [("N", 1, "SUCCESSFUL"), ("OLD", 24 * 8, "FAILED")]
+    return rows_like(
+        "table_loads",
+        *(
+            {"id": number, "name_table": name, "start_dttm": NOW - hours * HOUR, "end_dttm": NOW, "status": status}
+            for number, (name, hours, status) in enumerate(runs)
+        ),
+    )
+
+
+def mart_sources(spark, *links):
+    return local_frame(spark, "datamart_name string, source_table string", links)
+
+
+def test_readiness_counts_each_member_once(spark, loads):
+    sources = mart_sources(spark, ("M", "A"), ("M", "A"), ("M", "B"), ("M", "OLD"), ("N", "M"), ("N", None))
+    expected = [("M", 4, 1, 1, 1, 1, False), ("N", 2, 2, 0, 0, 0, True)]
+    assert_rows(datamarts.datamart_readiness(loads, sources, NOW.date()), expected)
+
+
+def test_a_failure_spreads_along_the_shortest_chains_and_around_cycles(spark, loads):
+    sources = mart_sources(spark, ("M", "A"), ("N", "M"), ("M", "N"), ("P", "N"), ("Q", "P"), ("Q", "M"), ("R", "OLD"))
+    expected = [(mart, "A", hops, 1, "FAILED", 4) for mart, hops in {"M": 1, "N": 2, "P": 3, "Q": 2}.items()]
+    assert_rows(datamarts.failed_load_impact(loads, sources, NOW.date()), expected)
+
+
+def test_unknown_sources_come_with_the_name_that_was_meant(spark, loads):
+    sources = mart_sources(spark, ("M", "a "), ("N", "a "), ("N", "a "), ("M", "Z"), ("M", "OLD"), (None, "Y"))
+    assert_rows(datamarts.unknown_mart_sources(loads, sources), [("a ", 2, "A"), ("Z", 1, None)])
+
+
+def test_the_load_summary_times_only_successes(loads):
+    assert_rows(datamarts.daily_load_summary(loads, NOW.date()), [(NOW.date(), None, 5, 4, 1, 7200.0)])
+
+
+def test_responses_without_a_known_task(rows_like):
+    contacts = rows_like("contact_history", {"task_id": 1}, {"task_id": None})
+    answers = [{"task_id": task, "channel": "sms", "create_dttm": NOW} for task in (1, 2, 2, 3, None)]
+    found = campaigns.unmatched_responses(contacts, rows_like("contact_responses", *answers))
+    assert_rows(found, [(NOW.date(), "sms", 1, 3, 2)])
+
+
+def test_a_foreign_key_needs_one_index_with_all_its_columns(rows_like):
+    table = {
+        "table_id": 1,
+        "snapshot_date": NOW.date(),
+        "schema_name": "cdm",
+        "table_columns": [{"col_no": number, "col_name": name} for number, name in enumerate("abc", start=1)],
+        "table_constraints": [{"kind": "f", "cols": [2, 1]}, {"kind": "f", "cols": [2, 3]}, {"kind": "c", "cols": [9]}],
+        "table_indexes": [{"index_id": 1, "cols": [1, 2]}, {"index_id": 2, "cols": [3]}],
+    }
+    tables = indexes.audited_tables(rows_like("catalog_snapshots", table), NOW.date())
+    assert_rows(indexes.unindexed_foreign_keys(tables).select("key_cols", "key_fields"), [([2, 3], "b, c")])
+
+
+def test_steps_of_the_run_log_are_paired_within_their_folder(spark):
+    marks = [("x_start", "a", 0), ("x_start", None, 0), ("x_end", "a", 1), ("x_start", None, 1), ("x_end", None, 3)]
+    rows = [(number, name, folder, "done", NOW + hours * HOUR) for number, (name, folder, hours) in enumerate(marks)]
+    assert_rows(
+        audit_run_log(local_frame(spark, LOG_SCHEMA, rows)).drop("process", "started_at"),
+        [("a", True, False, NOW + HOUR), (None, False, False, None), (None, True, True, NOW + 3 * HOUR)],
+    )
