@@ -18,8 +18,8 @@ class HashTable:
 
     @classmethod
     def with_room_for(cls, entries: int, value_type: type = np.int32) -> HashTable:
-        """An empty table that stays at most half full with that many entries."""
-        slots = 1 << (2 * max(entries, 1) - 1).bit_length()
+        """An empty table that stays at most two thirds full with that many entries."""
+        slots = 1 << (3 * max(entries, 1) // 2).bit_length()
         return cls(np.zeros(slots, np.uint64), np.full(slots, ABSENT, value_type))
 
     def get(self, keys: np.ndarray) -> np.ndarray:

@@ -1,6 +1,6 @@
 """Texts as NumPy sees them: runs of whole texts in one byte string, cut into hashed words.
 
-Working on about a megabyte at a time keeps every temporary array in the processor's cache, and makes a
+Working on half a megabyte at a time keeps every temporary array in the processor's cache, and makes a
 task's memory depend on its longest text rather than on its share of the corpus.
 """
 
@@ -17,8 +17,8 @@ import xxhash
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-SLAB_BYTES = 1 << 20
-ARROW_BATCH_BYTES = 8 << 20
+SLAB_BYTES = 1 << 19
+ARROW_BATCH_BYTES = 2 << 20
 
 _LANE_BYTES = 8
 _LONG_SPAN_BYTES = 32
@@ -106,6 +106,8 @@ def slabs(texts: pa.Array) -> Iterator[tuple[slice, Slab]]:
     """Cut a column into slabs of whole texts, each with the rows that it holds. Null is empty."""
     for rows in runs_of_bytes(pc.binary_length(texts).fill_null(0).to_numpy()):
         yield rows, Slab.of(texts[rows])
+    # Workers are reused, and Arrow's allocator would keep the high-water mark of one job through all later ones.
+    pa.default_memory_pool().release_unused()
 
 
 def runs_of_bytes(sizes: np.ndarray) -> Iterator[slice]:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -88,8 +89,8 @@ def _repeated_in(slab: Slab, tokenizer: Tokenizer) -> np.ndarray:
 
 def _heaviest(summaries: Iterable[np.ndarray], size: int) -> np.ndarray:
     total = np.empty(0, _ENTRY)
-    for summary in summaries:
-        both = np.concatenate([total, summary])
+    for some in batched(summaries, MERGE_FAN_IN):
+        both = np.concatenate([total, *some])
         _, firsts, merged = np.unique(both["key"], return_index=True, return_inverse=True)
         total = both[firsts]
         total["count"] = np.bincount(merged, both["count"])

@@ -22,10 +22,10 @@ from pyspark.sql import SparkSession
 from tallyhouse.llm.hash_table import ABSENT, HashTable
 from tallyhouse.llm.slabs import Slab, Spans, ranges, running_total
 
-# A worker's cache starts afresh beyond either bound, which holds it to about 100 MB.
-CACHED_PRETOKENS = 1 << 21
-CACHED_IDS = 1 << 24
-PRETOKENS_PER_CALL = 4096
+# A worker's cache starts afresh beyond either bound, which holds it to about 50 MB.
+CACHED_PRETOKENS = 1_390_000
+CACHED_IDS = 1 << 23
+PRETOKENS_PER_CALL = 2048
 
 # The split rule of the word-ending BPE vocabularies.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
