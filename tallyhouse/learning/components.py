@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.columns import named
 from tallyhouse.operators.joins import lookup
-from tallyhouse.runtime import materialize
+from tallyhouse.runtime import materialize, materialize_counted
 
 # A task contracts its edges in runs of this many, which bounds its memory.
 EDGES_PER_RUN = 1_000_000
@@ -37,18 +37,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     downward = edges.where("a != b").select(*named(high="bigint(greatest(a, b))", low="bigint(least(a, b))"))
     while True:
-        downward = materialize(_small_star(downward))
+        downward, n_edges = materialize_counted(downward)
+        n_tasks = n_edges // EDGES_PER_RUN + 1
+        downward = materialize(_small_star(downward.coalesce(n_tasks), n_tasks)).coalesce(n_tasks)
         if _only_stars(downward):
             return downward.toDF("node", "component")
         downward = _large_star(downward)
 
 
-def _small_star(downward: DataFrame) -> DataFrame:
+def _small_star(downward: DataFrame, n_tasks: int) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest node that their task can reach from them.
 
     Contracting before the shuffle as well leaves a hub one edge per run, however many it had.
     """
-    return _contracted(_contracted(downward).repartition("high"))
+    return _contracted(_contracted(downward).repartition(n_tasks, "high"))
 
 
 def _contracted(downward: DataFrame) -> DataFrame:

@@ -57,11 +57,10 @@ def impute(df: DataFrame, constants: Mapping[str, Any], median_columns: Sequence
     filled = {name: F.coalesce(as_column(name), F.lit(value)) for name, value in constants.items()}
     if not median_columns:
         return df.withColumns(filled)
-    medians = describe(measure_values(df, median_columns), ["measure"]).agg(
-        *named(_medians="map_from_entries(collect_list(struct(measure, median)))")
-    )
-    filled.update({name: F.coalesce(finite(name), F.col("_medians")[name]) for name in median_columns})
-    return lookup(df, medians, []).withColumns(filled).drop("_medians")
+    medians = describe(measure_values(df, median_columns), ["measure"]).select("measure", "median")
+    known = dict(medians.collect())
+    filled.update({name: F.coalesce(finite(name), F.lit(known.get(name))) for name in median_columns})
+    return df.withColumns(filled)
 
 
 def deduplicate(df: DataFrame, id_column: str | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from tallyhouse.functions.columns import named, quoted
-from tallyhouse.runtime import materialize_measured
+from tallyhouse.runtime import materialize_measured, tasks_for_bytes
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 ROWS_PER_SALT = 200_000
@@ -51,7 +51,10 @@ def join_summaries(left: DataFrame, right: DataFrame, by: Sequence[str]) -> Data
 
 @dataclass(frozen=True)
 class MeasuredTable:
-    """A table that has been computed once into the shared folder, with its size and any further ``facts``."""
+    """A table that has been computed once into the shared folder, with its size and any further ``facts``.
+
+    Its ``frame`` is read by no more tasks than that size calls for.
+    """
 
     frame: DataFrame
     n_rows: int
@@ -72,7 +75,8 @@ def measured(table: DataFrame, **facts: str) -> MeasuredTable:
     """Compute and measure ``table``, so that several lookups can share it. ``facts`` are SQL aggregates."""
     row_bytes = " + ".join(_value_bytes(quoted(column.name), column.dataType) for column in table.schema)
     stored, found = materialize_measured(table, rows="count(*)", bytes=f"coalesce(sum(16 + {row_bytes}), 0)", **facts)
-    return MeasuredTable(stored, found["rows"], found["bytes"], found)
+    compact = stored.coalesce(tasks_for_bytes(table.sparkSession, found["bytes"]))
+    return MeasuredTable(compact, found["rows"], found["bytes"], found)
 
 
 def lookup(rows: DataFrame, table: DataFrame | MeasuredTable, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -59,34 +59,34 @@ def with_running_totals(
 
     Null amounts count as 0.
     """
-    so_far = _inside_range(order_by, by).rowsBetween(Window.unboundedPreceding, 0)
-    sums = {name: F.expr(f"sum(coalesce({formula}, 0))") for name, formula in amounts.items()}
-    inside = {f"running_{name}": total.over(so_far) for name, total in sums.items()}
-    ranges = materialize(_one_task_each(df, order_by, by).withColumns(inside))
+    inside = _inside_range(order_by, by)
+    so_far = inside.rowsBetween(Window.unboundedPreceding, 0)
+    sums = {f"running_{name}": F.expr(f"sum(coalesce({amount}, 0))").over(so_far) for name, amount in amounts.items()}
+    is_last = F.lead(F.lit(False), default=True).over(inside)
+    ranges = materialize(_one_task_each(df, order_by, by).withColumns({**sums, "_is_last": is_last}))
 
-    spans = ranges.groupBy(*by, "_range").agg(*(total.alias(f"_{name}") for name, total in sums.items()))
     group = _across_ranges(by)
     earlier_ranges = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = spans.select(
+    offsets = ranges.where("_is_last").select(
         *by,
         "_range",
-        *(F.sum(f"_{name}").over(earlier_ranges).alias(f"_before_{name}") for name in sums),
-        *(F.sum(f"_{name}").over(group).alias(f"total_{name}") for name in sums),
+        *(F.sum(f"running_{name}").over(earlier_ranges).alias(f"_before_{name}") for name in amounts),
+        *(F.sum(f"running_{name}").over(group).alias(f"total_{name}") for name in amounts),
     )
-    running = {f"running_{name}": F.expr(f"running_{name} + coalesce(_before_{name}, 0)") for name in sums}
+    running = {f"running_{name}": F.expr(f"running_{name} + coalesce(_before_{name}, 0)") for name in amounts}
     totalled = lookup(ranges, offsets, [*by, "_range"], "inner").withColumns(running)
-    return totalled.drop("_range", *(f"_before_{name}" for name in sums))
+    return totalled.drop("_range", "_is_last", *(f"_before_{name}" for name in amounts))
 
 
 def with_successor(df: DataFrame, columns: Sequence[str], order_by: OrderBy, by: Sequence[str] = ()) -> DataFrame:
     """Add ``successor``, a struct of ``columns`` from the next row in ascending order; null on a group's last."""
-    content = F.struct(*columns)
-    inside = F.lead(content).over(_inside_range(order_by, by))
-    ranges = materialize(_one_task_each(df, order_by, by).withColumn("successor", inside))
-    heads = ranges.groupBy(*by, "_range").agg(F.min_by(content, F.struct(*order_by)).alias("_head"))
-    next_heads = heads.withColumn("_head", F.lead("_head").over(_across_ranges(by).orderBy("_range")))
+    content, inside = F.struct(*columns), _inside_range(order_by, by)
+    added = {"successor": F.lead(content).over(inside), "_is_first": F.row_number().over(inside) == 1}
+    ranges = materialize(_one_task_each(df, order_by, by).withColumns(added))
+    next_head = F.lead(content).over(_across_ranges(by).orderBy("_range"))
+    next_heads = ranges.where("_is_first").select(*by, "_range", next_head.alias("_head"))
     joined = lookup(ranges, next_heads.where("_head IS NOT NULL"), [*by, "_range"])
-    return joined.withColumn("successor", F.coalesce("successor", "_head")).drop("_range", "_head")
+    return joined.withColumn("successor", F.coalesce("successor", "_head")).drop("_range", "_is_first", "_head")
 
 
 def with_value_ahead(df: DataFrame, steps: int, by: Sequence[str] = ()) -> DataFrame:

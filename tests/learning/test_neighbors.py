@@ -5,7 +5,7 @@ from itertools import product
 import numpy as np
 import pytest
 
-from tallyhouse.learning import cells, neighbors, silhouette
+from tallyhouse.learning import cells, components, neighbors, silhouette
 from tallyhouse.learning.components import connected_components
 from tallyhouse.learning.dbscan import dbscan
 from tallyhouse.learning.knn import knn_classify
@@ -37,6 +37,7 @@ def small_cells(spark, monkeypatch):
     monkeypatch.setattr(neighbors, "POINTS_PER_SEARCH_CELL", 40)
     monkeypatch.setattr(neighbors, "POINTS_PER_LEAF", 5)
     monkeypatch.setattr(cells, "VISITORS_PER_CALL", 10)
+    monkeypatch.setattr(components, "EDGES_PER_RUN", 30)
     monkeypatch.setattr(silhouette, "POINTS_PER_BLOCK", 50)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
     yield
@@ -83,7 +84,6 @@ def test_a_constant_feature_is_standardized_to_zero(spark):
     assert_rows(points.standardized().rows.select("features"), [([0.0, -1.0],), ([0.0, 1.0],)])
 
 
-@pytest.mark.usefixtures("many_partitions")
 def test_star_steps_settle_long_chains_and_hubs(spark):
     nodes = np.random.default_rng(8).permutation(200).tolist()
     chain, star = nodes[:100], nodes[100:]
