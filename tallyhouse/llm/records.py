@@ -31,6 +31,7 @@ from tallyhouse.llm.slabs import binary_array, limit_arrow_batches, runs_of_byte
 from tallyhouse.llm.tokenizing import Tokenizer
 from tallyhouse.operators.joins import lookup, measured
 from tallyhouse.operators.ordering import with_running_totals
+from tallyhouse.runtime import as_uri
 
 INDEX_SCHEMA = "doc_id bigint, file string, offset bigint, n_tokens bigint, id_bytes int, tokens_before bigint"
 TOKENS_PER_READ_TASK = 16 << 20
@@ -45,7 +46,7 @@ def write_records(
 ) -> None:
     """Write each document's ids and ``end_id`` as one record, in ascending ``doc_id`` order, to a new folder.
 
-    ``path`` must be absolute, on a file system that both Spark and PyArrow reach. A null or empty text gives a
+    ``path`` must lie on a file system that both Spark and PyArrow reach. A null or empty text gives a
     record of the end id alone. Null ids come first; rows with the same id are all written, ordered by a hash of
     their texts. Other columns are ignored, and an empty table gives an empty index.
     """
@@ -56,7 +57,7 @@ def write_records(
     keyed = texts.select("*", *named(text_hash="xxhash64(text)", origin="spark_partition_id()"))
     ranges = keyed.repartitionByRange(n_files, "doc_id", "text_hash", "origin")
     in_order = ranges.sortWithinPartitions("doc_id", "text_hash").select("doc_id", "text")
-    index = in_order.mapInArrow(partial(_write_file, tokenizer, end_id, f"{path}/records"), INDEX_SCHEMA)
+    index = in_order.mapInArrow(partial(_write_file, tokenizer, end_id, f"{as_uri(path)}/records"), INDEX_SCHEMA)
     index.write.parquet(f"{path}/index")
 
 
@@ -70,7 +71,7 @@ def read_index(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_records(spark: SparkSession, path: str, shuffle_seed: int | None = None) -> DataFrame:
-    """All records as ``doc_id``, ``start``, ``n_tokens``, ``id_bytes`` and the binary ``ids``.
+    """All records as ``doc_id``, ``start``, ``n_tokens`` and ``ids``, the bytes of little-endian 32-bit integers.
 
     They come in file order, or with ``shuffle_seed`` in a repeatable random order for which only the index is
     shuffled. A record whose length or checksums are wrong raises an error.
@@ -79,8 +80,8 @@ def read_records(spark: SparkSession, path: str, shuffle_seed: int | None = None
     n_tasks = (index.agg(F.sum("n_tokens")).first()[0] or 0) // TOKENS_PER_READ_TASK + 1
     order = ["start"] if shuffle_seed is None else [F.xxhash64(F.lit(shuffle_seed), "start"), "start"]
     wanted = index.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
-    schema = "doc_id bigint, start bigint, n_tokens bigint, id_bytes int, ids binary"
-    return wanted.mapInArrow(partial(_read_runs, f"{path}/records"), schema)
+    schema = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
+    return wanted.mapInArrow(partial(_read_runs, f"{as_uri(path)}/records"), schema)
 
 
 def frame(payloads: list[bytes]) -> bytes:
@@ -142,8 +143,9 @@ def _read_runs(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
             payloads = unframe(b"".join(_fetch(files, root, batch[rows], sizes[rows])))
             if [len(payload) + _FRAME_BYTES for payload in payloads] != sizes[rows].tolist():
                 raise ValueError("the records do not match their index")
-            described = batch[rows].select(["doc_id", "start", "n_tokens", "id_bytes"])
-            yield described.append_column("ids", pa.array(payloads, pa.binary()))
+            stored = zip(payloads, batch["id_bytes"][rows].to_pylist())
+            ids = [np.frombuffer(payload, f"<u{width}").astype("<u4").tobytes() for payload, width in stored]
+            yield batch[rows].select(["doc_id", "start", "n_tokens"]).append_column("ids", pa.array(ids))
 
 
 def _fetch(files: FileSystem, root: str, index: pa.RecordBatch, sizes: np.ndarray) -> Iterator[bytes]:

@@ -75,7 +75,7 @@ def test_odd_rows_make_the_round_trip(spark, tokenizer, tmp_path, monkeypatch, s
 
     read = records.read_records(spark, str(tmp_path), shuffle_seed).collect()
     expected = [(row[0], [*ids, 1]) for row, ids in zip(rows, library_ids(VOCABULARY, [text for _, text in rows]))]
-    assert_rows([(row.doc_id, np.frombuffer(row.ids, "<u2").tolist()) for row in read], expected)
+    assert_rows([(row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in read], expected)
     in_order = sorted(read, key=lambda row: row.start)
     assert (in_order == read) == (shuffle_seed is None)
     assert [row.start for row in in_order] == [0, *accumulate(row.n_tokens for row in in_order[:-1])]
