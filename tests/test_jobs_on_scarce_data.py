@@ -12,6 +12,7 @@ from tallyhouse.runtime import run_concurrently
 
 # The jobs that have rows to show even when nothing was read.
 ROWS_WITHOUT_DATA = {
+    "run_log_audit": 1,
     "daily_monitoring_run": 6,
     "table_freshness": 3,
     "monthly_index_audit": 4,
