@@ -26,9 +26,11 @@ from tallyhouse.learning.vectors import from_matrix, to_matrix
 from tallyhouse.runtime import collect_bounded
 
 # Each stage narrows the hinge's smoothing by this factor.
-NARROWING = 4
+NARROWING = 8
 FIRST_SMOOTHING = 0.25
 MAX_PASSES = 500
+# Rows just outside the parabola get up to this share of its curvature, or steps would overshoot into them.
+SHOULDER = 0.06
 
 # Folds count from 1, so a model that leaves out this one is trained on all rows.
 NO_FOLD = 0
@@ -218,7 +220,8 @@ def _hinge_statistics(
     is the duality gap of the true problem, so it bounds how far the true objective is from its own minimum.
     """
     margins = signs * (design @ np.column_stack([solver.weights, solver.weights + solver.step])).T
-    costly = (signs != 0) & (margins.min(axis=0) < 1 + smoothing)
+    reach = min(NARROWING * smoothing, FIRST_SMOOTHING)
+    costly = (signs != 0) & (margins.min(axis=0) < 1 + reach)
     design, signs = design[costly], signs[costly]
     before, after = margins[:, costly]
 
@@ -226,7 +229,9 @@ def _hinge_statistics(
     slopes = np.clip(shortfalls / (2 * smoothing), 0, 1)
     losses = (slopes * (shortfalls - smoothing * slopes)).sum(axis=1)
     gradient = -(slopes[0] * signs) @ design
-    on_parabola = design[(slopes[0] > 0) & (slopes[0] < 1)]
-    curvature = on_parabola.T @ on_parabola / (2 * smoothing)
+    near = np.abs(1 - after) < reach
+    widths = np.maximum(np.abs(1 - after[near]) / smoothing, 1)
+    bent = design[near] * np.where(widths > 1, SHOULDER**0.5 / widths, 1)[:, None]
+    curvature = bent.T @ bent / (2 * smoothing)
     distortion = (np.maximum(1 - after, 0) - slopes[0] * (1 - after)).sum()
     return penalty * np.concatenate([losses, gradient, curvature.ravel(), [distortion]])
