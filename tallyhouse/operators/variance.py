@@ -89,6 +89,8 @@ def two_way_table(cells: DataFrame, first: str, second: str) -> DataFrame:
     """
     columns = [first, second, "n", "mean", "squares"]
     design = pd.DataFrame(collect_bounded(cells.select(*columns), MAX_DESIGN_CELLS, "design cells"), columns=columns)
+    if design[first].nunique() * design[second].nunique() > MAX_DESIGN_CELLS:
+        raise ValueError(f"more than {MAX_DESIGN_CELLS} design cells, counting the empty ones")
     residual_sq = float(design["squares"].sum())
     residual_df = int(design["n"].sum()) - len(design)
     rows = [("residual", residual_sq, residual_df, None)]
