@@ -348,3 +348,33 @@ def test_coin_forecast_backtest(spark, data_dir, inbox):
         scores = [float(np.mean(np.abs(own) ** p) ** (1 / p)) for own in zip(*errors) for p in (1, 2)] or [None] * 4
         expected.append((file["folder"], file["file_name"], len(errors), *scores))
     assert_rows(drops.coin_forecast_backtest(spark, data_dir), expected, tolerance=1e-7)
+
+
+def workbook_fault(file, active, columns):
+    """The gravest fault of an offer workbook or, on the ``active`` sheet, of an opt-out workbook."""
+    try:
+        header, rows = sheet(file, active)
+        if not set(columns) <= {title.lower() if active else title for title in header}:
+            return "missing column"
+        for row in rows:
+            if active or row["client_id"]:
+                list(map(strict_date, (value for title, value in row.items() if title.lower().endswith("_date"))))
+    except BadZipFile:
+        return "unreadable"
+    except ValueError:
+        return "bad date"
+    return None
+
+
+def test_rejected_files_and_the_audit_of_their_loads(spark, data_dir, inbox):
+    offer_columns = ("client_id", "offer_code", "begin_date", "end_date")
+    chosen = newest(inbox("opt_outs", "refusers_do_tel", ".xlsx"))
+    branches = [(file, workbook_fault(file, True, ("tel_sms", "in_list_date"))) for file in chosen]
+    faults = [*branches, *((file, workbook_fault(file, False, offer_columns)) for file in inbox("offers"))]
+    faults += [(file, "wrong field count") for file in inbox("refusals") if records(file) and not refusals_of(file)]
+    expected = [(file["file_id"], file["inbox"], file["folder"], file["file_name"], it) for file, it in faults if it]
+    assert_rows(loads.rejected_files(spark, data_dir).drop("detail"), expected)
+
+    steps = [("refusers_do_tel", file["folder"], fault is None, False) for file, fault in branches]
+    audited = loads.run_log_audit(spark, data_dir).drop("started_at", "ended_at")
+    assert_rows(audited, [("dic_card_statuses", None, True, False), *steps])
