@@ -1,12 +1,13 @@
 """Shards of equal size through fixed virtual slots.
 
-A record's slot depends on nothing but its id. A small, versioned map says which shard holds each slot, so
-rebalancing or adding shards edits that map and moves only the records of the slots that it reassigns.
+A record's slot is a hash of its text, which keeps copies in one shard. A small, versioned map says which shard
+holds each slot, so rebalancing or adding shards edits that map and moves only the records of the slots that it
+reassigns. The map also names the few texts whose copies would overfill a shard; those are hashed by id instead.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -21,17 +22,26 @@ from tallyhouse.sources.warehouse import Warehouse
 MAX_SLOTS = 1 << 18
 ID_BYTES = 8
 MAP_TABLE = "shard_maps"
-MAP_SCHEMA = "version int, n_shards int, virtual_slot int, shard int, bytes bigint"
+MAP_SCHEMA = "version int, n_shards int, virtual_slot int, shard int, bytes bigint, spread array<bigint>"
 
 
 @dataclass(frozen=True, eq=False)
 class ShardMap:
-    """For each virtual slot, its shard and the bytes that it held when this version was made."""
+    """For each virtual slot, its shard and the bytes that it held when this version was made.
+
+    ``spread`` has the hashes of the texts whose copies are spread by id.
+    """
 
     version: int
     n_shards: int
     shards: np.ndarray
     slot_bytes: np.ndarray
+    spread: frozenset[int] = frozenset()
+
+    def virtual_slot(self) -> Column:
+        """Each record's slot."""
+        key = F.when(_text_hash().isin(sorted(self.spread)), F.xxhash64("doc_id")).otherwise(_text_hash())
+        return F.pmod(key, F.lit(len(self.shards))).cast("int")
 
     def shard_bytes(self) -> np.ndarray:
         """The size of each shard."""
@@ -41,8 +51,11 @@ class ShardMap:
         """Add this version to the stored ones, which it must directly follow."""
         if self.version != (warehouse.progress(MAP_TABLE) or 0) + 1:
             raise ValueError(f"version {self.version} does not follow the latest stored shard map")
-        slots = enumerate(zip(self.shards.tolist(), self.slot_bytes.tolist()))
-        rows = [(self.version, self.n_shards, slot, shard, size) for slot, (shard, size) in slots]
+        n_slots = len(self.shards)
+        rows = [
+            (self.version, self.n_shards, slot, shard, size, [it for it in self.spread if it % n_slots == slot])
+            for slot, (shard, size) in enumerate(zip(self.shards.tolist(), self.slot_bytes.tolist()))
+        ]
         table = local_frame(warehouse.spark, MAP_SCHEMA, rows).coalesce(1)
         warehouse.commit(append={MAP_TABLE: table}, progress={MAP_TABLE: self.version})
 
@@ -54,7 +67,8 @@ class ShardMap:
         rows = sorted(collect_bounded(stored, MAX_SLOTS, "virtual slots"))
         if not rows:
             return None
-        return cls(version, rows[0].n_shards, *np.array([(row.shard, row.bytes) for row in rows]).T)
+        shards, slot_bytes = np.array([(row.shard, row.bytes) for row in rows]).T
+        return cls(version, rows[0].n_shards, shards, slot_bytes, frozenset(it for row in rows for it in row.spread))
 
 
 def record_size() -> Column:
@@ -62,16 +76,11 @@ def record_size() -> Column:
     return F.octet_length(whole_text()).cast("bigint") + ID_BYTES
 
 
-def virtual_slot(n_slots: int) -> Column:
-    """A record's slot, from its id, or from its text if the id is null."""
-    key = F.when(F.col("doc_id").isNull(), F.xxhash64(whole_text())).otherwise(F.xxhash64("doc_id"))
-    return F.pmod(key, F.lit(n_slots)).cast("int")
-
-
 def plan_shards(docs: DataFrame, n_shards: int, n_slots: int = 4096) -> ShardMap:
     """The first version of a map that makes the shards of ``docs`` as equal in bytes as whole slots allow.
 
-    Rows with the same id share a slot, and every copy counts. An empty table gives each shard equally many slots.
+    Null text equals empty text, every repeated row counts, and null ids are placed like any others. An empty table
+    gives each shard equally many slots.
     """
     if n_slots > MAX_SLOTS:
         raise ValueError(f"more than {MAX_SLOTS} virtual slots")
@@ -88,18 +97,19 @@ def rebalance(current: ShardMap, docs: DataFrame, n_shards: int | None = None, t
     n_shards, n_slots = n_shards or current.n_shards, len(current.shards)
     if not 1 <= n_shards <= n_slots:
         raise ValueError(f"the number of shards must lie between 1 and {n_slots}")
-    slot_bytes = np.zeros(n_slots, np.int64)
-    for slot, size in docs.groupBy(virtual_slot(n_slots)).agg(F.sum(record_size())).collect():
-        slot_bytes[slot] = size
+    slot_bytes = _slot_bytes(docs, current)
+    if oversized := _oversized_texts(docs, current, slot_bytes, n_shards) - current.spread:
+        current = replace(current, spread=current.spread | oversized)
+        slot_bytes = _slot_bytes(docs, current)
     shards = current.shards.copy()
     _place_homeless(shards, slot_bytes, n_shards)
     _level(shards, slot_bytes, n_shards, tolerance * slot_bytes.sum() / n_shards)
-    return ShardMap(current.version + 1, n_shards, shards, slot_bytes)
+    return ShardMap(current.version + 1, n_shards, shards, slot_bytes, current.spread)
 
 
 def assign_shards(docs: DataFrame, shard_map: ShardMap) -> DataFrame:
     """Add or replace ``virtual_slot`` and ``shard`` on every row, without a shuffle."""
-    slotted = docs.withColumn("virtual_slot", virtual_slot(len(shard_map.shards)))
+    slotted = docs.withColumn("virtual_slot", shard_map.virtual_slot())
     return slotted.withColumn("shard", _of_slot(shard_map.shards))
 
 
@@ -115,7 +125,7 @@ def write_shards(docs: DataFrame, shard_map: ShardMap, path: str, file_bytes: in
         sizes = shard_map.slot_bytes[own]
         first_file[own] = n_files + (np.cumsum(sizes) - sizes) // file_bytes
         n_files += int(sizes.sum()) // file_bytes + 1
-    salt = F.pmod(F.xxhash64("text", F.spark_partition_id()), _of_slot(shard_map.slot_bytes // file_bytes + 1))
+    salt = F.pmod(F.xxhash64("doc_id", F.spark_partition_id()), _of_slot(shard_map.slot_bytes // file_bytes + 1))
     dealt = wrapped(assign_shards(docs, shard_map), file=(_of_slot(first_file) + salt).cast("int"))
     files = dealt.repartitionById(n_files, "file").select("row.*")
     in_order = files.sortWithinPartitions("shard", "virtual_slot", "doc_id", "text")
@@ -134,6 +144,27 @@ def read_shards(spark: SparkSession, path: str, schema: StructType | None = None
     return lookup(rows, files, ["shard", "file"]).select(numbered.alias("row")).select("row.*")
 
 
+def _text_hash() -> Column:
+    return F.xxhash64(whole_text())
+
+
+def _slot_bytes(docs: DataFrame, shard_map: ShardMap) -> np.ndarray:
+    slot_bytes = np.zeros(len(shard_map.shards), np.int64)
+    for slot, size in docs.groupBy(shard_map.virtual_slot()).agg(F.sum(record_size())).collect():
+        slot_bytes[slot] = size
+    return slot_bytes
+
+
+def _oversized_texts(docs: DataFrame, shard_map: ShardMap, slot_bytes: np.ndarray, n_shards: int) -> set[int]:
+    """The hashes of the texts whose copies outweigh a shard, of which there are fewer than shards."""
+    shard_bytes = int(slot_bytes.sum()) // n_shards
+    overfull = np.flatnonzero(slot_bytes > shard_bytes).tolist()
+    if not overfull:
+        return set()
+    texts = docs.where(shard_map.virtual_slot().isin(overfull)).groupBy(_text_hash().alias("key"))
+    return {row.key for row in texts.agg(F.sum(record_size()).alias("bytes")).where(f"bytes > {shard_bytes}").collect()}
+
+
 def _of_slot(values: np.ndarray) -> Column:
     """The value of each row's virtual slot. The list travels as one string and is folded into a constant."""
     return F.split(F.lit(",".join(map(str, values.tolist()))), ",").cast("array<int>")[F.col("virtual_slot")]

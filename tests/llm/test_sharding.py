@@ -6,13 +6,15 @@ import numpy as np
 import pytest
 
 from tallyhouse.llm import jobs
-from tallyhouse.llm.sharding import ShardMap, plan_shards, rebalance, write_shards
+from tallyhouse.llm.sharding import ShardMap, assign_shards, plan_shards, rebalance, write_shards
 from tests.llm.support import documents, odd_rows, with_clashing_columns
 from tests.support.comparing import assert_rows, table_rows
 
 
 def uneven_documents(spark, n_docs):
-    return spark.range(n_docs).selectExpr("id AS doc_id", "repeat('é', id * id % 997) AS text")
+    """A third of them are copies of one text."""
+    text = "if(id % 3 = 0, repeat('x', 900), id || repeat('é', id * id % 997))"
+    return spark.range(n_docs).selectExpr("id AS doc_id", f"{text} AS text")
 
 
 def assert_gapless(rows):
@@ -25,6 +27,12 @@ def test_shards_differ_by_less_than_a_document(spark):
     assert np.ptp(plan_shards(uneven_documents(spark, 50_000), 24).shard_bytes()) < 2000
 
 
+def test_copies_share_a_shard_unless_they_would_overfill_it(spark):
+    docs = uneven_documents(spark, 3000).selectExpr("explode(array(doc_id, -doc_id)) AS doc_id", "text")
+    shards_per_text = assign_shards(docs, plan_shards(docs, 24)).select("text", "shard").distinct().groupBy("text")
+    assert_rows(shards_per_text.count().where("count > 1"), [("x" * 900, 24)])
+
+
 def test_growing_moves_little_more_than_the_new_shards_share(spark):
     docs = uneven_documents(spark, 50_000)
     first = plan_shards(docs, 24)
@@ -47,9 +55,9 @@ def test_versions_are_stored_in_order(spark, warehouse):
         second.save(warehouse)
 
 
-def test_odd_rows_come_back_and_a_hot_id_spans_files(spark, tmp_path):
-    rows = [*odd_rows(), *((77, f"copy {number}") for number in range(20_000))]
-    docs = with_clashing_columns(documents(spark, rows)).selectExpr("*", "'old' AS shard", "'old' AS position")
+def test_odd_rows_come_back_and_a_repeated_row_spans_files(spark, tmp_path):
+    rows = [*odd_rows(), *[(77, "again " * 20)] * 2000]
+    docs = with_clashing_columns(documents(spark, rows).repartition(8)).selectExpr("*", "0 shard", "0 position")
     stored = write_shards(docs, plan_shards(docs, 3), str(tmp_path / "shards"), file_bytes=100_000)
     assert_rows(stored.drop("shard", "virtual_slot", "position"), docs.drop("shard", "position"))
     assert_gapless(stored.select("shard", "position").collect())
