@@ -36,7 +36,7 @@ from tallyhouse.llm.grouping import TILE, apply_to_groups, tiled
 from tallyhouse.llm.overlaps import overlap_matrix, shingle_holders
 from tallyhouse.llm.sketches import fast_sketches, hashed_shingles
 from tallyhouse.llm.slabs import Slab, slab_udf, struct_array
-from tallyhouse.operators.joins import lookup, measured
+from tallyhouse.operators.joins import MeasuredTable, lookup, measured
 from tallyhouse.runtime import materialize, materialize_measured
 
 # Four 16-bit bins make one band, which is stored as one bigint.
@@ -86,11 +86,11 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     sketch = slab_udf(docs.sparkSession, partial(_sketch, similarity), sketch_type)("text")
     sketched = materialize(texts.select("node", "doc_id", sketch.alias("sketch")).select("node", "doc_id", "sketch.*"))
     linkable = sketched.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    sets = materialize(
+    sets = measured(
         linkable.groupBy("set_key")
         .agg(*named(first="min(struct(doc_id, node, n_shingles, bands))", copies="count(*)"))
         .select("set_key", "copies", "first.*")
-    )
+    ).frame
 
     originals = sets.where("copies > 1").select("set_key", *named(b="doc_id"))
     copies = lookup(linkable.select("set_key", *named(a="doc_id")), originals, ["set_key"], "inner")
@@ -129,15 +129,18 @@ def _sketch(similarity: Similarity, slab: Slab) -> pa.StructArray:
 def _links_between(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Pairs of ids ``a`` and ``b`` that connect whatever the verified links among all candidates connect."""
     members = _neighbourhoods(sets)
-    shapes = members.groupBy("group").agg(
+    shapes = members.frame.groupBy("group").agg(
         *named(centre="max(rank).node", n_blocks=f"if(count(*) > 2, ceil(sum(weight) / {SHINGLES_PER_BLOCK}), 1)")
     )
-    placed = lookup(texts, lookup(members, shapes, ["group"]).drop("rank"), ["node"], "inner")
-    placed, found = materialize_measured(placed, any_large="any(n_blocks > 1)")
+    placed = lookup(texts, lookup(members.frame, shapes, ["group"]).drop("rank"), ["node"], "inner")
+    placed, found = materialize_measured(placed, rows="count(*)", any_large="any(n_blocks > 1)")
+    if found["rows"] > members.n_rows:
+        # The input repeats whole rows, which would all meet in one block.
+        placed = materialize(placed.distinct())
 
     own_blocks = "if(node = centre, sequence(0, n_blocks - 1), array(pmod(xxhash64(node), n_blocks)))"
     blocks = placed.select("group", "doc_id", "text", *named(block=f"explode({own_blocks})"))
-    links = materialize(_verify(blocks, ["group", "block"], similarity))
+    links = measured(_verify(blocks, ["group", "block"], similarity)).frame
     if not found["any_large"]:
         return links
     labelled = lookup(placed.where("n_blocks > 1"), connected_components(links).toDF("doc_id", "component"), ["doc_id"])
@@ -145,7 +148,7 @@ def _links_between(sets: DataFrame, texts: DataFrame, similarity: Similarity) ->
     return links.union(_verify(_across_blocks(unsettled), ["group", *TILE], similarity))
 
 
-def _neighbourhoods(sets: DataFrame) -> DataFrame:
+def _neighbourhoods(sets: DataFrame) -> MeasuredTable:
     """Put each ``node`` into groups, such that any two that share a bucket also share a ``group``.
 
     A set's ``rank`` is how often it collides, which in a family of copies is highest for the original. A bucket
@@ -155,13 +158,13 @@ def _neighbourhoods(sets: DataFrame) -> DataFrame:
     entries = banded.select("node", "weight", *named(bucket="xxhash64(pos, col)"))
     shared = entries.groupBy("bucket").agg(*named(others="count(*) - 1")).where("others > 0")
     rank = F.struct(F.sum("others").over(Window.partitionBy("node")).alias("collisions"), "node")
-    members = materialize(lookup(entries, shared, ["bucket"], "inner").withColumn("rank", rank))
+    members = measured(lookup(entries, shared, ["bucket"], "inner").withColumn("rank", rank)).frame
 
     leaders = members.groupBy("bucket").agg(*named(leader="max(rank)"))
-    led = materialize(lookup(members, leaders, ["bucket"]).select("node", "weight", "rank", "leader").distinct())
+    led = measured(lookup(members, leaders, ["bucket"]).select("node", "weight", "rank", "leader").distinct()).frame
     highest = led.groupBy(*named(leader="node")).agg(F.max("leader")["node"].alias("group"))
     grouped = lookup(led.withColumn("leader", F.col("leader.node")), highest, ["leader"])
-    return materialize(grouped.drop("leader").distinct())
+    return measured(grouped.drop("leader").distinct())
 
 
 def _verify(rows: DataFrame, block: list[str], similarity: Similarity) -> DataFrame:
@@ -197,7 +200,7 @@ def _without_hopeless(members: DataFrame, similarity: Similarity) -> DataFrame:
     reaches = lookup(uses, shared.select("shingle"), ["shingle"], "left_semi").groupBy("group", "node", "size").count()
 
     reach, size = F.col("count"), F.col("size")
-    possible = materialize(reaches.where(similarity.links(reach, size, reach)))
+    possible = measured(reaches.where(similarity.links(reach, size, reach))).frame
     smallest = possible.groupBy("group").agg(*named(smallest="min(size)"))
     hopeful = lookup(possible, smallest, ["group"]).where(similarity.links(reach, size, F.col("smallest")))
     return materialize(lookup(members, hopeful.select("group", "node"), ["group", "node"], "left_semi"))

@@ -115,6 +115,12 @@ def test_hot_families_and_a_shared_passage_cost_linear_work(spark, monkeypatch,
     assert sum(verified_texts) < 2 * len(rows)
 
 
+def test_a_row_that_is_repeated_many_times_is_compared_once(spark, verified_texts):
+    found = find_near_duplicates(documents(spark, [(1, prose(5, 50)), *[(2, prose(5, 51))] * 5000]))
+    assert_rows(found, [(1, 46, 1, True), *[(2, 47, 1, False)] * 5000])
+    assert verified_texts == [2]
+
+
 def test_odd_rows(spark):
     rows = [*odd_rows(), (30, "X"), (31, None), (32, "OTHER"), (33, "no id"), (None, "no id"), (34, prose(0, 240_000))]
     docs = with_clashing_columns(documents(spark, rows))
