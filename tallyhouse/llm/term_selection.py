@@ -6,7 +6,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
@@ -43,7 +43,8 @@ def draw_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> Data
         .select(*named(doc_id="bigint(doc_id)", fold=f"pmod(xxhash64(doc_id), {N_FOLDS})"), "toxic", "content.*")
     )
     keys = described.select("doc_id", "toxic", F.explode("family_keys").alias("key"))
-    copies = keys.withColumn("first", F.min("doc_id").over(Window.partitionBy("key", "toxic"))).where("doc_id > first")
+    families = keys.groupBy("key", "toxic").agg(*named(first="min(doc_id)", size="count(*)")).where("size > 1")
+    copies = lookup(keys, families, ["key", "toxic"], "inner").where("doc_id > first")
     return lookup(described, copies.select("doc_id"), ["doc_id"], "left_anti")
 
 
