@@ -26,8 +26,8 @@ from tallyhouse.functions.columns import named
 from tallyhouse.learning.components import join_roots
 from tallyhouse.learning.vectors import from_matrix, to_lists, to_matrix
 from tallyhouse.llm.grouping import apply_to_groups, split_large_groups
-from tallyhouse.operators.joins import MeasuredTable, lookup
-from tallyhouse.runtime import materialize, materialize_measured
+from tallyhouse.operators.joins import MeasuredTable, lookup, measured
+from tallyhouse.runtime import materialize
 
 CODE_BITS = 62
 # Seeding sorts buckets of about this many vectors by code, and compares them in half-overlapping windows.
@@ -36,6 +36,8 @@ WINDOW_ROWS = 256
 SEED_MISS_RATE = 0.02
 MEMBERS_PER_HUB = 64
 
+_POOLED_LISTS = "array_distinct(flatten(collect_list(neighbors)))"
+
 
 @dataclass(frozen=True)
 class Descent:
@@ -103,19 +105,21 @@ def seed_lists(vectors: MeasuredTable, descent: Descent, seed: int) -> DataFrame
     for finer in (F.shiftright("code", shift - 8), F.col("node")):
         buckets = split_large_groups(buckets, finer, 4 * BUCKET_ROWS)
     schema = "node bigint, neighbors array<bigint>, root bigint"
-    return materialize(apply_to_groups(buckets, ["group"], partial(_compare_windows, descent), schema))
+    return measured(apply_to_groups(buckets, ["group"], partial(_compare_windows, descent), schema)).frame
 
 
 def descend(lists: DataFrame, vectors: MeasuredTable, descent: Descent, seed: int) -> DataFrame:
     """Merge the rows of ``lists`` by node, and refine the graph until it stops gaining links."""
-    merged = lists.groupBy("node").agg(*named(neighbors="array_distinct(flatten(collect_list(neighbors)))"))
-    graph = materialize(merged.withColumn("n_linked", F.lit(0)))
+    merged = lists.groupBy("node").agg(*named(neighbors=_POOLED_LISTS))
+    graph = measured(merged.withColumn("n_linked", F.lit(0))).frame
+    # No step reaches a vector that is not listed yet, and in most corpora that is true of most vectors.
+    listed = graph.select(*named(node="explode(array_append(neighbors, node))")).distinct()
+    vectors = measured(vectors.frame.select("node", "embedding").join(listed, "node", "left_semi"))
     for step in count():
-        graph, state = materialize_measured(
-            _step(graph, vectors, descent, f"{seed}, {step}"), lists="count(*)", gained="count_if(gained)"
-        )
-        if state["gained"] <= descent.tolerance * state["lists"]:
-            return graph.drop("gained")
+        refined = measured(_step(graph, vectors, descent, f"{seed}, {step}"), gained="count_if(gained)")
+        graph = refined.frame.drop("gained")
+        if refined.facts["gained"] <= descent.tolerance * refined.n_rows:
+            return graph
 
 
 def _step(graph: DataFrame, vectors: MeasuredTable, descent: Descent, salt: str) -> DataFrame:
@@ -124,14 +128,15 @@ def _step(graph: DataFrame, vectors: MeasuredTable, descent: Descent, salt: str)
     choices = graph.withColumn("hub", F.expr(hub)).withColumn("group", F.col("hub"))
     members = split_large_groups(choices, F.col("node"), MEMBERS_PER_HUB)
     hub_lists = members.select("group", "hub").distinct().join(graph.select(*named(hub="node"), "neighbors"), "hub")
-    offered = members.select("group", "neighbors").union(hub_lists.select("group", "neighbors"))
+    lists = members.select("group", "neighbors").union(hub_lists.select("group", "neighbors"))
+    offered = lists.groupBy("group").agg(*named(neighbors=_POOLED_LISTS))
     participants = (
         offered.select("group", F.explode("neighbors").alias("node"), *named(n_linked="NULL"))
         .union(members.select("group", "node", "n_linked"))
         .groupBy("group", "node")
         .agg(*named(n_linked="max(n_linked)"))
     )
-    groups = lookup(participants, vectors, ["node"], "inner").select("group", "node", "n_linked", "embedding")
+    groups = lookup(participants, vectors, ["node"], "inner")
     schema = "node bigint, neighbors array<bigint>, n_linked bigint, gained boolean"
     return apply_to_groups(groups, ["group"], partial(_refine, descent), schema)
 
