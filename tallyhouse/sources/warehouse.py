@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.columns import as_column
-from tallyhouse.operators.joins import upserted
-from tallyhouse.runtime import materialize_measured, planned_tasks, run_concurrently, scratch_path
+from tallyhouse.operators.joins import measured, upserted
+from tallyhouse.runtime import planned_tasks, run_concurrently, scratch_path, tasks_for_bytes
 from tallyhouse.sources.targets import Mode, Tables, Target, align_columns, check_mode
 
 # This many appended folders of one generation are merged into one of the next, so a table never has many.
@@ -89,14 +89,15 @@ class Warehouse(Target):
         ``slice_by`` is a SQL formula that gives each row one of at most some thousand integers, such as its day or
         a bucket of its key. The other slices are neither read nor written.
         """
-        changes, found = materialize_measured(changes, slices=f"collect_set({slice_by})")
-        touched = tuple(f"/slice={number}" for number in found["slices"])
+        new = measured(changes, slices=f"collect_set({slice_by})")
+        touched = tuple(f"/slice={number}" for number in new.facts["slices"])
         stored = self._published(name) or Staged(changes.schema, [])
         kept = {folder for folder in stored.folders if "/slice=" in folder and not folder.endswith(touched)}
-        merged = merge(self._load(stored.schema, [folder for folder in stored.folders if folder not in kept]), changes)
+        old = self._load(stored.schema, [folder for folder in stored.folders if folder not in kept])
+        merged = merge(old, new.frame)
 
         parent = f"{name}/{uuid.uuid4().hex}"
-        n_tasks = planned_tasks(merged)
+        n_tasks = max(planned_tasks(old), tasks_for_bytes(self.spark, new.n_bytes))
         file_no = F.pmod(F.xxhash64(*map(as_column, merged.columns)), F.lit(math.ceil(n_tasks / max(len(touched), 1))))
         sliced = merged.withColumn("slice", F.expr(slice_by)).repartition(n_tasks, "slice", file_no)
         sliced.write.partitionBy("slice").parquet(f"{self.root}/{parent}")
