@@ -1,7 +1,7 @@
 """Landed files as rows, and choosing among them.
 
 Every load takes a DataFrame with one row per file of one inbox: ``folder``, ``file_name``, ``modified_at``
-and ``file_id``. A table that a landing service fills adds the ``file_bytes``. A directory listing adds
+and a unique ``file_id``. A table that a landing service fills adds the ``file_bytes``. A directory listing adds
 ``file_uri`` and ``file_size`` instead, and a file is opened only by the task that needs it.
 """
 
