@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -18,7 +19,7 @@ from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.operators.quantiles import box_summary, describe_frequencies, ranked_frequencies
 from tallyhouse.operators.variance import bartlett, group_moments, one_way_anova, one_way_table, two_way_table
 from tallyhouse.runtime import local_frame, materialize, planned_tasks, run_concurrently
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import Staged, Warehouse
 
 ID = "row_id"
 MAIN_MEASURES = ("bmi", "charges")
@@ -86,27 +87,33 @@ def descriptive_study(people: DataFrame, warehouse: Warehouse) -> DataFrame:
     measures = numeric_columns(people, exclude=[ID])
     values = measure_values(people, measures)
 
-    def shape() -> dict[str, DataFrame]:
+    def staged(**builders: Callable[[], DataFrame]) -> dict[str, Staged]:
+        def stage(name: str) -> Staged:
+            return warehouse.stage(name, builders[name]())
+
+        return run_concurrently(people.sparkSession, {name: partial(stage, name) for name in builders})
+
+    def shape() -> dict[str, Staged]:
         ranked = ranked_frequencies(values, _BY_MEASURE)
         summary = materialize(describe_frequencies(ranked, _BY_MEASURE))
         main = ranked.where(F.col("measure").isin(*MAIN_MEASURES))
-        scores = materialize(normality.scores_from_frequencies(main, summary, _BY_MEASURE, planned_tasks(values)))
-        return {
-            SUMMARY_TABLE: _with_every(summary, measure=measures),
-            "box_summary": box_summary(ranked, _BY_MEASURE, summary),
-            "numeric_histograms": histogram(ranked, HISTOGRAM_BINS, _BY_MEASURE).drop("density"),
-            "qq_points": normality.qq_points(scores),
-            "ks_normality": ks_normality(scores),
-        }
-
-    def means() -> dict[str, DataFrame]:
-        return {
-            "mean_confidence_intervals": mean_confidence_intervals(people),
-            "sampling_distribution": charges_sampling_distribution(people),
-        }
+        scores = normality.scores_from_frequencies(main, summary, _BY_MEASURE, planned_tasks(values))
+        return staged(
+            summary=lambda: _with_every(summary, measure=measures),
+            box_summary=lambda: box_summary(ranked, _BY_MEASURE, summary),
+            numeric_histograms=lambda: histogram(ranked, HISTOGRAM_BINS, _BY_MEASURE).drop("density"),
+            qq_points=lambda: normality.qq_points(scores),
+            ks_normality=lambda: ks_normality(scores),
+        )
+
+    def means() -> dict[str, Staged]:
+        return staged(
+            mean_confidence_intervals=lambda: mean_confidence_intervals(people),
+            sampling_distribution=lambda: charges_sampling_distribution(people),
+        )
 
     parts = run_concurrently(people.sparkSession, {"shape": shape, "means": means})
-    warehouse.commit(replace={name: table for part in parts.values() for name, table in part.items()})
+    warehouse.commit(replace=parts["shape"] | parts["means"])
     return warehouse.read(SUMMARY_TABLE)
 
 
