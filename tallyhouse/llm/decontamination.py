@@ -30,6 +30,8 @@ MIN_FLAGS = 1 << 20
 _SPAN = pa.struct({"start": pa.int32(), "end": pa.int32()})
 _FINDING = "struct<n_words: bigint, n_hit: bigint, item_ids: array<bigint>, spans: array<struct<start: int, end: int>>>"
 
+ItemIds = frozenset[int | None]
+
 
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, window: int = 10, max_benchmark_bytes: int = 8 << 20
@@ -110,8 +112,12 @@ class _WindowSet:
             lengths=set(np.unique(lengths).tolist()),
         )
 
-    def occurrences(self, words: Spans) -> Iterator[tuple[int, slice, int | None]]:
-        """The text, the range of words and the item id of every confirmed occurrence of a window."""
+    def occurrences(self, words: Spans) -> Iterator[tuple[int, slice, ItemIds]]:
+        """The text, the range of words and the item ids of every confirmed occurrence of a window.
+
+        Many items may share a passage, such as an instruction, so they are looked through once for each wording.
+        """
+        holders: dict[bytes, ItemIds] = {}
         for length, hashes in window_hashes(words.fingerprints(), max(self.lengths, default=0)):
             if length not in self.lengths:
                 continue
@@ -122,9 +128,11 @@ class _WindowSet:
             for text, first, *windows in np.column_stack([texts, firsts, low, high])[likely].tolist():
                 place = slice(first, first + length)
                 seen = b" ".join(words.contents(place))
-                for window in range(*windows):
-                    if seen == self.words[self.starts[window] : self.ends[window]]:
-                        yield text, place, self.item_ids[self.items[window]]
+                if seen not in holders:
+                    equal = (it for it in range(*windows) if seen == self.words[self.starts[it] : self.ends[it]])
+                    holders[seen] = frozenset(self.item_ids[self.items[it]] for it in equal)
+                if holders[seen]:
+                    yield text, place, holders[seen]
 
 
 def _leading_bits(hashes: np.ndarray, flags: np.ndarray) -> np.ndarray:
@@ -155,16 +163,16 @@ def _scan(shared: Broadcast, slab: Slab, earlier: pa.StructArray) -> pa.StructAr
     """Add one part's hits to those of the ``earlier`` parts."""
     words = slab.words(ALPHANUMERIC)
     hit = np.zeros(len(words.starts), np.bool_)
-    item_ids: dict[int, set[int | None]] = {}
+    item_ids: dict[int, set[ItemIds]] = {}
     for text, before in enumerate(earlier.to_pylist()):
         if before and before["n_hit"]:
-            item_ids[text] = set(before["item_ids"])
+            item_ids[text] = {frozenset(before["item_ids"])}
             for span in before["spans"]:
                 first, end = np.searchsorted(words.starts, slab.offsets[text] + [span["start"], span["end"]])
                 hit[first:end] = True
-    for text, place, item_id in _WindowSet(**shared.value).occurrences(words):
+    for text, place, holders in _WindowSet(**shared.value).occurrences(words):
         hit[place] = True
-        item_ids.setdefault(text, set()).add(item_id)
+        item_ids.setdefault(text, set()).add(holders)
 
     n_hit = np.zeros(len(slab), np.int64)
     listed, spans = [[]] * len(slab), [[]] * len(slab)
@@ -173,7 +181,7 @@ def _scan(shared: Broadcast, slab: Slab, earlier: pa.StructArray) -> pa.StructAr
         runs = first + np.flatnonzero(np.diff(hit[first:end], prepend=False, append=False)).reshape(-1, 2)
         places = np.column_stack([words.starts[runs[:, 0]], words.ends[runs[:, 1] - 1]]) - slab.offsets[text]
         n_hit[text] = np.count_nonzero(hit[first:end])
-        listed[text], spans[text] = sorted(ids - {None}), list(map(tuple, places.tolist()))
+        listed[text], spans[text] = sorted(set().union(*ids) - {None}), list(map(tuple, places.tolist()))
     return struct_array(
         n_words=words.counts(),
         n_hit=n_hit,

@@ -85,3 +85,10 @@ def test_the_report_on_the_sample_documents(spark, data_dir):
         for doc_id, n, hit, met in plain_search(rows, items)
     ]
     assert_rows(jobs.contamination_report(spark, data_dir), expected)
+
+
+def test_an_instruction_that_all_items_share_may_fill_a_document(spark):
+    instruction = prose(0, 10)
+    benchmark = spark.range(20_000).selectExpr("id AS item_id", f"concat('{instruction} question', id) AS text")
+    found = find_contamination(documents(spark, [(1, f"{instruction} other " * 20_000)]), benchmark).first()
+    assert found.contamination[:3] == (220_000, 200_000, list(range(20_000)))
