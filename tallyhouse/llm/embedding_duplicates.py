@@ -1,17 +1,16 @@
 """Groups of vectors that point nearly the same way, from an audited NN-descent graph.
 
-Equal vectors are merged first. Where a group is so dense that even the enlarged lists overflow, its links are
-counted exactly without being listed. A sample of vectors is then compared with all others; while the graph holds
-too few of their links, it gets fresh seeds and descends again.
+Equal vectors are merged by their hashes and first neighbours are found by signatures, so only vectors that have a
+neighbour enter the descent. Where a group is so dense that even the enlarged lists overflow, its links are counted
+exactly without being listed. A sample of vectors is then compared with all others; while the graph holds too few of
+their links, it gets fresh seeds and descends again.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -19,13 +18,15 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
 from tallyhouse.learning.components import connected_components
-from tallyhouse.llm.grouping import TILE, apply_to_groups, tiled
-from tallyhouse.llm.nn_descent import Descent, by_dimension, descend, seed_lists, unit_rows
-from tallyhouse.operators.joins import MeasuredTable, lookup, measured, union_all
+from tallyhouse.llm.dense_groups import count_links, find_bridges
+from tallyhouse.llm.nn_descent import Descent, descend, links, seed_lists
+from tallyhouse.llm.signatures import by_dimension, signed
+from tallyhouse.operators.joins import MeasuredTable, lookup, measured
 from tallyhouse.runtime import materialize
 
-TILE_SIDE = 1024
 MAX_SEEDINGS = 6
+# The audited vectors are compared with this many rows at a time.
+AUDIT_BLOCK = 1024
 
 _USABLE = "exists(embedding, x -> x != 0) AND forall(embedding, x -> abs(x) < double('inf'))"
 
@@ -37,126 +38,117 @@ def find_embedding_duplicates(
 
     Every link has a cosine of at least the threshold in double precision. ``audited_recall`` is the mean share of
     their links that was found for ``audit_size`` vectors drawn by hash. If it stays below ``min_recall``, an error
-    is raised.
+    is raised. ``embeddings`` is read several times instead of being copied, so it should be a stored table.
 
     Vectors that are null, empty or zero, or hold a null or non-finite component, link with nothing; nor do vectors
     of different lengths. A row with a null id is kept and has a null component. Rows that share an id count as one
     vector, the greatest usable one, and are all returned. Other columns are ignored.
     """
-    rows = embeddings.select(*named(vec_id="bigint(vec_id)"), "embedding")
-    usable = materialize(
-        rows.where(f"vec_id IS NOT NULL AND {_USABLE}")
-        .groupBy("vec_id")
-        .agg(*named(embedding="max(embedding)"))
-        .withColumn("content", F.expr("struct(xxhash64(embedding), xxhash64(1, embedding))"))
-    )
-    distinct = usable.groupBy("content").agg(*named(node="min(vec_id)", copies="count(*)", embedding="min(embedding)"))
-    vectors = measured(distinct)
-    nodes, recall = _audited_search(vectors, descent, min_recall, audit_size)
+    rows = embeddings.select(*named(node="bigint(vec_id)"), "embedding")
+    vectors = _one_per_node(rows.where(f"node IS NOT NULL AND {_USABLE}"))
+    content = F.expr("struct(xxhash64(embedding), xxhash64(1, embedding))")
+    described = materialize(signed(vectors).withColumn("content", content).drop("embedding"))
+    distinct = described.groupBy("content", "signature", "n_dims").agg(*named(node="min(node)", copies="count(*)"))
+    nodes, recall = _audited_search(measured(distinct), vectors, descent, min_recall, audit_size)
 
     by_content = nodes.select("content", "component", *named(n_links="n_links + copies - 1"))
-    found = lookup(usable.select("vec_id", "content"), by_content.where("n_links > 0"), ["content"], "inner")
-    return lookup(rows.select("vec_id"), found.drop("content"), ["vec_id"]).select(
-        "vec_id",
+    found = lookup(described.select("node", "content"), by_content.where("n_links > 0"), ["content"], "inner")
+    return lookup(rows.select("node"), found.drop("content"), ["node"]).select(
         *named(
+            vec_id="node",
             n_links="coalesce(n_links, 0)",
-            component_id="coalesce(component, vec_id)",
-            kept="coalesce(component = vec_id, true)",
+            component_id="coalesce(component, node)",
+            kept="coalesce(component = node, true)",
         ),
         F.lit(recall).alias("audited_recall"),
     )
 
 
+def _one_per_node(vectors: DataFrame) -> DataFrame:
+    """The greatest vector of every id. Ids are counted first, as they seldom repeat and are cheaper to move."""
+    repeated = measured(vectors.groupBy("node").count().where("count > 1").select("node"))
+    if not repeated.n_rows:
+        return vectors
+    greatest = lookup(vectors, repeated, ["node"], "left_semi").groupBy("node").agg(*named(embedding="max(embedding)"))
+    return materialize(lookup(vectors, repeated, ["node"], "left_anti").union(greatest))
+
+
 def _audited_search(
-    vectors: MeasuredTable, descent: Descent, min_recall: float, audit_size: int
+    distinct: MeasuredTable, vectors: DataFrame, descent: Descent, min_recall: float, audit_size: int
 ) -> tuple[DataFrame, float]:
     """Each distinct vector's component and links to other vectors, and the recall that the audit measured."""
-    truth = materialize(_true_link_counts(vectors.frame, descent.threshold, audit_size))
-    lists, bridges = [], []
+    nodes = distinct.frame.select("node", "content", "copies")
+    signatures = MeasuredTable(distinct.frame.drop("content", "copies"), distinct.n_rows, distinct.n_bytes)
+    truth = materialize(_true_link_counts(nodes, vectors, descent.threshold, audit_size))
+    graph = components = None
     for seed in range(MAX_SEEDINGS):
-        seeds = seed_lists(vectors, descent, seed)
-        bridges.append(seeds.select(*named(a="node", b="root")))
-        lists = [descend(union_all([*lists, seeds]), vectors, descent, seed)]
-        nodes = materialize(_summarize(lists[0], union_all(bridges), vectors.frame, descent))
-        shares = truth.join(nodes, "node").agg(*named(recall="coalesce(avg(least(n_links / true_links, 1)), 1)"))
+        lists = seed_lists(signatures, descent, seed, graph)
+        listed = measured(vectors.join(measured(lists.select("node")).for_join(), "node", "left_semi"))
+        graph = descend(lists, listed, descent, seed)
+        components = _bridged(_connected(links(graph), components), graph, listed.frame, descent, seed)
+        counted = materialize(_with_link_counts(nodes, components, graph, listed.frame, descent))
+        shares = truth.join(counted, "node").agg(*named(recall="coalesce(avg(least(n_links / true_links, 1)), 1)"))
         if (recall := shares.first().recall) >= min_recall:
-            return nodes, recall
+            return counted, recall
     raise RuntimeError(f"after {MAX_SEEDINGS} seedings the graph holds only {recall:.1%} of the audited links")
 
 
-def _summarize(graph: DataFrame, bridges: DataFrame, vectors: DataFrame, descent: Descent) -> DataFrame:
-    """Keep the edges that reach the threshold, and derive components and link counts from them."""
-    edges = graph.select(*named(a="node", b="explode(slice(neighbors, 1, int(n_linked)))"))
+def _connected(edges: DataFrame, known: MeasuredTable | None) -> MeasuredTable:
+    """The components that ``edges`` make of those already ``known``."""
+    return measured(connected_components(edges.union(known.frame) if known else edges))
+
+
+def _labelled(nodes: DataFrame, components: MeasuredTable) -> DataFrame:
+    return lookup(nodes, components, ["node"]).withColumn("component", F.coalesce("component", "node"))
+
+
+def _bridged(
+    components: MeasuredTable, graph: DataFrame, vectors: DataFrame, descent: Descent, seed: int
+) -> MeasuredTable:
+    """Join the components that are linked only between dense nodes, whose lists had no room to show it."""
+    dense_nodes = _labelled(graph.where("dense").select("node"), components)
+    dense = measured(dense_nodes, several="min(component) != max(component)")
+    if not dense.facts["several"]:
+        return components
+    bridges = find_bridges(lookup(vectors, dense, ["node"], "inner"), descent, seed)
+    return components if bridges is None else _connected(bridges, components)
+
+
+def _with_link_counts(
+    nodes: DataFrame, components: MeasuredTable, graph: DataFrame, vectors: DataFrame, descent: Descent
+) -> DataFrame:
+    """Add ``component`` and ``n_links``, which is counted anew in components with a dense node."""
+    edges = links(graph)
     ends = edges.union(edges.select("b", "a")).distinct().toDF("counted", "node")
-    weighted = lookup(ends, vectors.where("copies > 1").select("node", "copies"), ["node"])
+    weighted = lookup(ends, nodes.where("copies > 1").select("node", "copies"), ["node"])
     listed = weighted.groupBy(*named(node="counted")).agg(*named(listed="sum(coalesce(copies, 1))"))
 
-    components = measured(connected_components(edges.union(bridges)))
-    placed = lookup(vectors, components, ["node"]).withColumn("component", F.coalesce("component", "node"))
-    overflowing = lookup(graph.where(f"n_linked >= {descent.max_neighbors}"), components, ["node"])
-    dense = measured(overflowing.select(*named(component="coalesce(component, node)")).distinct())
-    counted = placed.drop("embedding").join(listed, "node", "left").withColumn("n_links", F.expr("coalesce(listed, 0)"))
+    placed = _labelled(nodes, components)
+    counted = placed.join(listed, "node", "left").withColumn("n_links", F.expr("coalesce(listed, 0)"))
+    dense = measured(_labelled(graph.where("dense").select("node"), components).select("component").distinct())
     if dense.n_rows:
-        exact = _count_within(lookup(placed, dense, ["component"], "left_semi"), descent)
+        members = lookup(placed.drop("content"), dense, ["component"], "left_semi")
+        exact = count_links(lookup(vectors, members, ["node"], "inner"), descent)
         counted = counted.join(exact, "node", "left").withColumn("n_links", F.coalesce("exact", "n_links"))
-    return counted.select("node", "content", "copies", "component", "n_links")
-
-
-def _count_within(members: DataFrame, descent: Descent) -> DataFrame:
-    """Each member's ``exact`` number of links within its component.
+    return counted.select(*placed.columns, "n_links")
 
-    The core, which lies within half a link's angle of the component's mean, is all linked by the triangle
-    inequality and needs only a sum. The fringe is compared with the whole component in tiles.
-    """
-    coordinates = members.select("component", F.posexplode("embedding")).groupBy("component", "pos").avg("col")
-    means = coordinates.toDF("component", "pos", "x").groupBy("component").agg(
-        *named(mean="sort_array(collect_list(struct(pos, x))).x")
-    )
 
-    def dot(first: str, second: str) -> str:
-        return f"aggregate(zip_with({first}, {second}, (x, y) -> double(x) * y), 0D, (total, x) -> total + x)"
-
-    cosine = f"try_divide({dot('embedding', 'mean')}, sqrt({dot('embedding', 'embedding')} * {dot('mean', 'mean')}))"
-    in_core = f"coalesce({cosine} BETWEEN {math.cos(descent.angle / 2) + 1e-9}D AND 2, false)"
-    split = materialize(lookup(members, means, ["component"]).withColumn("in_core", F.expr(in_core)).drop("mean"))
-    sizes = split.groupBy("component").agg(
-        *named(n_left="count_if(NOT in_core)", n_right="count(*)", core="sum(if(in_core, copies, 0))")
-    )
-    sized = lookup(split, sizes, ["component"])
-    fringe, everyone = tiled(sized.where("NOT in_core"), sized.where("n_left > 0"), TILE_SIDE)
-    tiles = fringe.withColumn("is_left", F.lit(True)).union(everyone.withColumn("is_left", F.lit(False)))
-    count_tile = partial(_count_tile, descent.threshold)
-    compared = apply_to_groups(tiles, ["component", *TILE], count_tile, "node bigint, links bigint")
-    within_core = sized.where("in_core").select("node", *named(links="core - copies"))
-    return compared.union(within_core).groupBy("node").agg(*named(exact="sum(links)"))
-
-
-def _count_tile(threshold: float, tile: pa.Table) -> pa.Table:
-    """The links of the fringe rows on the left to all on the right, and of the core on the right to the left."""
-    nodes, copies, left, in_core = (tile[name].to_numpy() for name in ("node", "copies", "is_left", "in_core"))
-    vectors = unit_rows(tile["embedding"])
-    linked = (vectors[left] @ vectors[~left].T >= threshold) & (nodes[left, None] != nodes[~left])
-    links = np.zeros(len(nodes), np.int64)
-    links[left] = linked @ copies[~left]
-    links[~left] = copies[left] @ linked * in_core[~left]
-    return pa.table({"node": nodes, "links": links})
-
-
-def _true_link_counts(vectors: DataFrame, threshold: float, audit_size: int) -> DataFrame:
-    """By brute force, ``true_links`` for those of the audited vectors that have any."""
-    audited = vectors.select("node", "embedding").orderBy(F.xxhash64("node")).limit(audit_size).toArrow()
-    nodes = audited["node"].to_numpy()
-    queries = {matrix.shape[1]: (nodes[rows], matrix) for rows, matrix in by_dimension(audited["embedding"])}
+def _true_link_counts(nodes: DataFrame, vectors: DataFrame, threshold: float, audit_size: int) -> DataFrame:
+    """By brute force, ``true_links`` for those of the audited nodes that have any. Their own copies do not count."""
+    drawn = nodes.select("node").orderBy(F.xxhash64("node")).limit(audit_size)
+    hashed = vectors.withColumn("hash", F.xxhash64("embedding"))
+    audited = hashed.join(F.broadcast(drawn), "node", "left_semi").toArrow()
+    ids, hashes = audited["node"].to_numpy(), audited["hash"].to_numpy()
+    queries = {unit.shape[1]: (ids[rows], hashes[rows], unit) for rows, unit in by_dimension(audited["embedding"])}
     shared = vectors.sparkSession.sparkContext.broadcast(queries)
-    counts = vectors.mapInArrow(partial(_count_audited, shared, threshold), "node bigint, links bigint")
+    counts = hashed.mapInArrow(partial(_count_audited, shared, threshold), "node bigint, links bigint")
     return counts.groupBy("node").agg(*named(true_links="sum(links)"))
 
 
 def _count_audited(shared: Broadcast, threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in (batch[start : start + TILE_SIDE] for batch in batches for start in range(0, len(batch), TILE_SIDE)):
+    for block in (batch.slice(start, AUDIT_BLOCK) for batch in batches for start in range(0, len(batch), AUDIT_BLOCK)):
         for rows, matrix in by_dimension(block["embedding"]):
             if matrix.shape[1] in shared.value:
-                nodes, queries = shared.value[matrix.shape[1]]
-                linked = (queries @ matrix.T >= threshold) & (nodes[:, None] != block["node"].to_numpy()[rows])
-                hit = linked.any(axis=1)
-                yield pa.record_batch({"node": nodes[hit], "links": linked[hit] @ block["copies"].to_numpy()[rows]})
+                nodes, hashes, queries = shared.value[matrix.shape[1]]
+                linked = (queries @ matrix.T >= threshold) & (hashes[:, None] != block["hash"].to_numpy()[rows])
+                yield pa.record_batch({"node": nodes, "links": linked.sum(axis=1)}).filter(linked.any(axis=1))

@@ -9,14 +9,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, measured
 
 TILE = ("left_block", "right_block")
 
 
 def split_large_groups(rows: DataFrame, by: Column, max_rows: int) -> DataFrame:
     """Deal each ``group`` of more than ``max_rows`` into new groups of about that size, by a hash of ``by``."""
-    large = rows.groupBy("group").agg(*named(n_parts=f"ceil(count(*) / {max_rows})")).where("n_parts > 1")
+    large = measured(rows.groupBy("group").agg(*named(n_parts=f"ceil(count(*) / {max_rows})")).where("n_parts > 1"))
+    if not large.n_rows:
+        return rows
     part = F.xxhash64("group", F.pmod(F.xxhash64("group", by), "n_parts"))
     renamed = F.when(F.col("n_parts").isNull(), F.col("group")).otherwise(part)
     return lookup(rows, large, ["group"]).withColumn("group", renamed).drop("n_parts")

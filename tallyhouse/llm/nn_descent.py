@@ -1,42 +1,37 @@
 """NN-descent (Dong, Charikar and Li 2011) for a graph that is to hold all pairs above a cosine threshold.
 
-Random projections give every vector its first neighbours. Each step then compares a vector with its neighbours'
+Signatures give every vector its first neighbours. Each step then compares a vector with its neighbours'
 neighbours. Vectors that choose the same hub among their neighbours pool their lists, so a dense region ships each
-candidate once per hub instead of once per vector. Every step costs a bounded amount per vector.
+candidate once per hub instead of once per vector. A step costs a bounded amount per vector that can still gain.
 
-A graph is a table of ``node``, its ``neighbors`` from the nearest on, and ``n_linked``, the number of them that
-reach the threshold. Nodes without neighbours have no row.
+A graph is a table of ``node``, its ``neighbors`` from the nearest on, ``n_linked``, the number of them that reach the
+threshold, and ``dense``, which says that the node has more links than a list can hold. Nodes without neighbours have
+no row and are in no list.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
-from tallyhouse.learning.components import join_roots
-from tallyhouse.learning.vectors import from_matrix, to_lists, to_matrix
+from tallyhouse.learning.vectors import to_lists
 from tallyhouse.llm.grouping import apply_to_groups, split_large_groups
+from tallyhouse.llm.signatures import bits_of_angle, compare_in_windows, differing_bits, table_draws, unit_rows
+from tallyhouse.llm.slabs import mix
 from tallyhouse.operators.joins import MeasuredTable, lookup, measured
-from tallyhouse.runtime import materialize
 
-CODE_BITS = 62
-# Seeding sorts buckets of about this many vectors by code, and compares them in half-overlapping windows.
-BUCKET_ROWS = 2048
-WINDOW_ROWS = 256
-SEED_MISS_RATE = 0.02
 MEMBERS_PER_HUB = 64
 
 _POOLED_LISTS = "array_distinct(flatten(collect_list(neighbors)))"
+_LIST_SCHEMA = "node bigint, neighbors array<bigint>, dense boolean"
 
 
 @dataclass(frozen=True)
@@ -52,6 +47,10 @@ class Descent:
     max_neighbors: int = 256
     tolerance: float = 1e-4
 
+    def __post_init__(self) -> None:
+        if not (0 < self.threshold <= 1 and 1 <= self.n_neighbors <= self.max_neighbors):
+            raise ValueError("threshold must lie between 0 and 1, and n_neighbors between 1 and max_neighbors")
+
     @property
     def angle(self) -> float:
         """The widest angle of a link."""
@@ -63,123 +62,101 @@ class Descent:
         return math.cos(min(3 * self.angle, math.pi))
 
 
-def unit_rows(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Equally long, finite, non-zero vectors as rows of length one, in double precision."""
-    matrix = to_matrix(embeddings).astype(np.float64)
-    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+def seed_lists(signatures: MeasuredTable, descent: Descent, seed: int, graph: DataFrame | None = None) -> DataFrame:
+    """Unconfirmed ``neighbors`` for each ``node`` whose signature has any, added to those of an earlier ``graph``."""
+    proposed = compare_in_windows(signatures, descent.angle, seed, partial(_propose, descent), _LIST_SCHEMA)
+    lists = proposed.groupBy("node").agg(
+        *named(neighbors=f"if(any(dense), collect_set(neighbors[0]), {_POOLED_LISTS})", dense="any(dense)")
+    )
+    if graph is not None:
+        both = lists.union(graph.select(lists.columns))
+        lists = both.groupBy("node").agg(*named(neighbors=_POOLED_LISTS, dense="any(dense)"))
+    return measured(lists).frame
 
 
-def by_dimension(embeddings: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length that occurs, the numbers of its vectors and their :func:`unit_rows`."""
-    lengths = pc.list_value_length(embeddings).to_numpy()
-    for length in np.unique(lengths):
-        rows = np.flatnonzero(lengths == length)
-        yield rows, unit_rows(embeddings.take(rows))
+def descend(lists: DataFrame, vectors: MeasuredTable, descent: Descent, seed: int) -> DataFrame:
+    """Refine seed lists by the exact cosines of ``vectors`` (``node``, ``embedding``) until they stop gaining links."""
+    graph = lists.select("*", *named(n_linked="0L", settled="false"))
+    for step in count():
+        unchanged = graph.where("settled").withColumn("gained", F.lit(False))
+        stepped = _step(graph, vectors, descent, f"{seed}, {step}").unionByName(unchanged)
+        refined = measured(stepped, gained="count_if(gained)", open="count_if(NOT settled)")
+        graph = refined.frame.drop("gained")
+        if not refined.facts["open"] or refined.facts["gained"] <= descent.tolerance * refined.n_rows:
+            return graph.drop("settled")
 
 
-def seed_lists(vectors: MeasuredTable, descent: Descent, seed: int) -> DataFrame:
-    """First neighbours for ``vectors`` (``node``, ``embedding``), in several rows per node.
+def links(graph: DataFrame) -> DataFrame:
+    """The edges from ``a`` to ``b`` that reach the threshold."""
+    return graph.select(*named(a="node", b="explode(slice(neighbors, 1, int(n_linked)))"))
 
-    ``root`` stands for all nodes that links connect within the same window. It preserves the connections for which
-    a full list has no room.
-    """
-    depth = math.log2(max(vectors.n_rows / WINDOW_ROWS, 1))
-    separated = 1 - (1 - descent.angle / math.pi) ** depth
-    n_tables = math.ceil(math.log(SEED_MISS_RATE) / math.log(max(separated, SEED_MISS_RATE)))
-    shift = CODE_BITS - (vectors.n_rows // BUCKET_ROWS).bit_length()
-
-    @F.arrow_udf("array<bigint>")
-    def codes(embeddings: pa.Array) -> pa.Array:
-        found = np.zeros((len(embeddings), n_tables), np.int64)
-        for rows, matrix in by_dimension(embeddings):
-            for table in range(n_tables):
-                planes = np.random.default_rng([seed, table]).normal(size=(matrix.shape[1], CODE_BITS))
-                found[rows, table] = (matrix @ planes > 0) @ (1 << np.arange(CODE_BITS))
-        return from_matrix(found)
-
-    coded = materialize(vectors.frame.select("node", "embedding", codes("embedding").alias("codes")))
-    entries = coded.select("node", "embedding", F.posexplode("codes").alias("table", "code"))
-    buckets = entries.withColumn("group", F.xxhash64("table", F.size("embedding"), F.shiftright("code", shift)))
-    # More bits keep close vectors together in a full bucket. Only vectors that those cannot part are dealt by id.
-    for finer in (F.shiftright("code", shift - 8), F.col("node")):
-        buckets = split_large_groups(buckets, finer, 4 * BUCKET_ROWS)
-    schema = "node bigint, neighbors array<bigint>, root bigint"
-    return measured(apply_to_groups(buckets, ["group"], partial(_compare_windows, descent), schema)).frame
 
+def _propose(descent: Descent, window: pa.Table, own: np.ndarray) -> pa.Table:
+    """The nearest signatures. All that are as near as a link's rank alike, and a draw decides among them.
 
-def descend(lists: DataFrame, vectors: MeasuredTable, descent: Descent, seed: int) -> DataFrame:
-    """Merge the rows of ``lists`` by node, and refine the graph until it stops gaining links."""
-    merged = lists.groupBy("node").agg(*named(neighbors=_POOLED_LISTS))
-    graph = measured(merged.withColumn("n_linked", F.lit(0))).frame
-    # No step reaches a vector that is not listed yet, and in most corpora that is true of most vectors.
-    listed = graph.select(*named(node="explode(array_append(neighbors, node))")).distinct()
-    vectors = measured(vectors.frame.select("node", "embedding").join(listed, "node", "left_semi"))
-    for step in count():
-        refined = measured(_step(graph, vectors, descent, f"{seed}, {step}"), gained="count_if(gained)")
-        graph = refined.frame.drop("gained")
-        if refined.facts["gained"] <= descent.tolerance * refined.n_rows:
-            return graph
+    Each node draws for itself, so that its lists from several tables cover a group. Dense nodes need only be tied
+    to their group, so they take one neighbour each and all draw the same.
+    """
+    usual, most = bits_of_angle(descent.angle)
+    nodes, distances = window["node"].to_numpy(), differing_bits(window, own)
+    has_any = distances.min(axis=1) <= most
+    own, distances = own[has_any], distances[has_any]
+    dense = (distances <= usual).sum(axis=1) >= descent.max_neighbors
+    draws = mix(nodes.view(np.uint64) ^ np.where(dense, 0, table_draws(window)[own])[:, None]) / 2.0**64
+    ranks = np.where(distances <= most, np.maximum(distances, usual // 1) + draws, np.inf)
+    neighbors = _lowest(ranks, nodes, np.where(dense, 1, descent.n_neighbors))
+    return pa.table({"node": nodes[own], "neighbors": neighbors, "dense": dense})
 
 
 def _step(graph: DataFrame, vectors: MeasuredTable, descent: Descent, salt: str) -> DataFrame:
-    """Compare every node with its hub, the other nodes of that hub, and the neighbours of them all."""
+    """Compare every unsettled node with its hub, the other nodes of that hub, and the neighbours of them all."""
     hub = f"array_min(transform(array_append(neighbors, node), id -> struct(xxhash64(id, {salt}), id))).id"
-    choices = graph.withColumn("hub", F.expr(hub)).withColumn("group", F.col("hub"))
+    choices = graph.where("NOT settled").withColumn("hub", F.expr(hub)).withColumn("group", F.col("hub"))
     members = split_large_groups(choices, F.col("node"), MEMBERS_PER_HUB)
     hub_lists = members.select("group", "hub").distinct().join(graph.select(*named(hub="node"), "neighbors"), "hub")
     lists = members.select("group", "neighbors").union(hub_lists.select("group", "neighbors"))
     offered = lists.groupBy("group").agg(*named(neighbors=_POOLED_LISTS))
     participants = (
-        offered.select("group", F.explode("neighbors").alias("node"), *named(n_linked="NULL"))
-        .union(members.select("group", "node", "n_linked"))
+        offered.select("group", F.explode("neighbors").alias("node"), *named(n_linked="NULL", dense="false"))
+        .union(members.select("group", "node", "n_linked", "dense"))
         .groupBy("group", "node")
-        .agg(*named(n_linked="max(n_linked)"))
+        .agg(*named(n_linked="max(n_linked)", dense="any(dense)"))
     )
     groups = lookup(participants, vectors, ["node"], "inner")
-    schema = "node bigint, neighbors array<bigint>, n_linked bigint, gained boolean"
+    schema = f"{_LIST_SCHEMA}, n_linked bigint, settled boolean, gained boolean"
     return apply_to_groups(groups, ["group"], partial(_refine, descent), schema)
 
 
-def _compare_windows(descent: Descent, bucket: pa.Table) -> pa.Table:
-    bucket = bucket.sort_by([("code", "ascending"), ("node", "ascending")])
-    all_nodes, all_vectors = bucket["node"].to_numpy(), unit_rows(bucket["embedding"])
-    found = []
-    for start in range(0, max(len(bucket) - WINDOW_ROWS // 2, 1), WINDOW_ROWS // 2):
-        nodes, vectors = all_nodes[start : start + WINDOW_ROWS], all_vectors[start : start + WINDOW_ROWS]
-        cosines = vectors @ vectors.T
-        np.fill_diagonal(cosines, -np.inf)
-        roots = join_roots(np.arange(len(nodes)), *np.nonzero(cosines >= descent.threshold))
-        near = np.flatnonzero(cosines.max(axis=1) >= descent.floor)
-        neighbors = _nearest(cosines[near], nodes, np.full(len(near), descent.n_neighbors), descent.floor)
-        found.append(pa.table({"node": nodes[near], "neighbors": neighbors, "root": nodes[roots[near]]}))
-    return pa.concat_tables(found).combine_chunks()
-
-
 def _refine(descent: Descent, group: pa.Table) -> pa.Table:
-    """New lists for the members of a group, which are its rows that have ``n_linked``."""
+    """New lists for the members of a group, which are its rows that have ``n_linked``.
+
+    They are settled if no list leads out of the group. So is a dense node, once a link ties it to a component.
+    """
     group = group.sort_by("node")
     nodes, vectors = group["node"].to_numpy(), unit_rows(group["embedding"])
     members = np.flatnonzero(group["n_linked"].is_valid().to_numpy())
     cosines = vectors[members] @ vectors.T
     cosines[np.arange(len(members)), members] = -np.inf
     n_links = (cosines >= descent.threshold).sum(axis=1)
+    was_dense = group["dense"].to_numpy()[members]
     capacity = np.full(len(members), descent.n_neighbors)
-    while (saturated := (n_links >= capacity) & (capacity < descent.max_neighbors)).any():
+    while (saturated := (n_links >= capacity) & (capacity < descent.max_neighbors) & ~was_dense).any():
         capacity[saturated] = np.minimum(2 * capacity[saturated], descent.max_neighbors)
-    n_linked = np.minimum(n_links, capacity)
+    n_linked, dense = np.minimum(n_links, capacity), was_dense | (n_links >= descent.max_neighbors)
     return pa.table(
         {
             "node": nodes[members],
-            "neighbors": _nearest(cosines, nodes, capacity, descent.floor),
+            "neighbors": _lowest(np.where(cosines >= descent.floor, -cosines, np.inf), nodes, capacity),
+            "dense": dense,
             "n_linked": n_linked,
+            "settled": (len(members) == len(nodes)) | dense & (n_links > 0),
             "gained": n_linked > group["n_linked"].take(members).to_numpy(),
         }
     )
 
 
-def _nearest(cosines: np.ndarray, nodes: np.ndarray, capacity: np.ndarray, floor: float) -> pa.ListArray:
-    """For each row, up to its capacity of the nodes that reach the floor, nearest first."""
-    lengths = np.minimum((cosines >= floor).sum(axis=1), capacity)
-    order = np.argsort(-cosines, axis=1)[:, : lengths.max(initial=0)]
+def _lowest(ranks: np.ndarray, nodes: np.ndarray, capacity: np.ndarray) -> pa.ListArray:
+    """For each row, up to its capacity of the nodes with a finite rank, lowest first."""
+    lengths = np.minimum(np.isfinite(ranks).sum(axis=1), capacity)
+    order = np.argsort(ranks, axis=1)[:, : lengths.max(initial=0)]
     return to_lists(nodes[order[np.arange(order.shape[1]) < lengths[:, None]]], lengths)

@@ -1,9 +1,11 @@
 """Links and groups of vectors equal those of comparing all pairs."""
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from tallyhouse.llm import embedding_duplicates, jobs, nn_descent
+from tallyhouse.llm import dense_groups, embedding_duplicates, jobs, nn_descent, signatures
 from tallyhouse.llm.embedding_duplicates import find_embedding_duplicates
 from tallyhouse.llm.nn_descent import Descent, descend
 from tallyhouse.operators.joins import measured
@@ -39,24 +41,52 @@ def test_pairs_copies_and_lists_that_must_grow(spark):
 
 
 def test_groups_beyond_the_longest_list_are_counted_exactly(spark, monkeypatch):
-    monkeypatch.setattr(embedding_duplicates, "TILE_SIDE", 64)
-    monkeypatch.setattr(nn_descent, "BUCKET_ROWS", 64)
+    monkeypatch.setattr(dense_groups, "TILE_SIDE", 64)
+    monkeypatch.setattr(signatures, "BUCKET_ROWS", 64)
     matrix = clusters([(300, 50), (600, 0.05), (200, 0.16)])
     matrix = np.vstack([matrix, matrix[:50]])
     assert_rows(found_for(spark, matrix, Descent(n_neighbors=4, max_neighbors=16)), all_pairs_result(matrix))
 
 
+def test_dense_groups_are_joined_exactly_if_they_are_linked(spark):
+    generator = np.random.default_rng(1)
+    plane = np.linalg.qr(generator.normal(size=(32, 2))).Q.T
+    # A link spans 0.3176 radians: the first three groups form a chain, and the last group and the pair stay apart.
+    angles = np.repeat([0, 0.3, 0.6, 0.94, -0.33], [300, 300, 300, 300, 2])
+    centres = np.column_stack([np.cos(angles), np.sin(angles)]) @ plane
+    matrix = (centres + 0.001 * generator.normal(size=centres.shape)).astype(np.float32).astype(np.float64)
+    expected = all_pairs_result(matrix)
+    assert {component for _, _, component, _ in expected} == {0, 900, 1200}
+    assert_rows(found_for(spark, matrix, Descent(n_neighbors=4, max_neighbors=16)), expected)
+
+
+def test_lone_vectors_stay_out_of_the_descent_and_a_huge_group_passes_it_once(spark, monkeypatch, tmp_path):
+    shipped, apply = [], nn_descent.apply_to_groups
+
+    def counting(rows, *arguments):
+        shipped.append(rows.count())
+        return apply(rows, *arguments)
+
+    monkeypatch.setattr(nn_descent, "apply_to_groups", counting)
+    matrix, path = clusters([(20_000, 50), (10_000, 0.03)]), str(tmp_path / "embeddings.parquet")
+    pq.write_table(pa.table({"vec_id": range(len(matrix)), "embedding": list(matrix)}), path)
+    groups = find_embedding_duplicates(spark.read.parquet(path)).groupBy("component_id", "n_links").count()
+    assert_rows(groups.groupBy("n_links").count(), [(0, 20_000), (9_999, 1)])
+    assert sum(shipped) < 3 * 10_000
+
+
 def test_the_descent_alone_completes_a_graph_from_a_chain(spark):
     matrix = clusters([(40, 0.05)])
     table = measured(vectors(spark, enumerate(matrix.tolist())).toDF("node", "embedding"))
-    chain = spark.range(40).selectExpr("id AS node", "array((id + 1) % 40, (id + 7) % 40) AS neighbors")
+    ahead = "array((id + 1) % 40, (id + 7) % 40)"
+    chain = spark.range(40).selectExpr("id AS node", f"{ahead} AS neighbors", "false AS dense")
     graph = descend(chain, table, Descent(n_neighbors=2), seed=0)
     assert_rows(graph.select("node", "n_linked"), [(node, 39) for node in range(40)])
 
 
 def test_the_audit_asks_for_more_seeds_and_refuses_a_poor_graph(spark, monkeypatch):
-    monkeypatch.setattr(nn_descent, "WINDOW_ROWS", 32)
-    monkeypatch.setattr(nn_descent, "SEED_MISS_RATE", 0.9)
+    monkeypatch.setattr(signatures, "WINDOW_ROWS", 32)
+    monkeypatch.setattr(signatures, "MISS_RATE", 0.9)
     matrix = clusters([(2, 0.2)] * 300)
     found, true = sorted(found_for(spark, matrix, Descent(), 0.9).collect()), all_pairs_result(matrix)
     assert all(row.n_links <= expected[1] for row, expected in zip(found, true))
@@ -75,6 +105,12 @@ def test_odd_rows(spark):
     assert_rows(find_embedding_duplicates(rows).drop("audited_recall"), alone + linked)
 
 
+@pytest.mark.parametrize("settings", [{"threshold": 0}, {"n_neighbors": 0}, {"max_neighbors": 8}])
+def test_impossible_settings_are_refused(settings):
+    with pytest.raises(ValueError, match="must lie between"):
+        Descent(**settings)
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert find_embedding_duplicates(vectors(spark, [])).collect() == []
 
