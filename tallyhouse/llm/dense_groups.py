@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,11 +16,49 @@ from tallyhouse.functions.columns import named
 from tallyhouse.learning.components import join_roots
 from tallyhouse.llm.grouping import TILE, apply_to_groups, tiled
 from tallyhouse.llm.nn_descent import Descent
-from tallyhouse.llm.signatures import bits_of_angle, compare_in_windows, differing_bits, signed, unit_rows
-from tallyhouse.operators.joins import lookup, measured
+from tallyhouse.llm.signatures import bits_of_angle, by_dimension, compare_in_windows, differing_bits, signed, unit_rows
+from tallyhouse.operators.joins import MeasuredTable, lookup, measured, union_all
 from tallyhouse.runtime import materialize
 
 TILE_SIDE = 1024
+# One pass over the vectors tests them against about this many bytes of shells.
+SHELL_BYTES_PER_PASS = 16 * 1024 * 1024
+# Widens every bound by more than an arc cosine can be off through rounding.
+ANGLE_SLACK = 1e-5
+
+_SHELL = ("target", "shell")
+
+
+def find_outside_links(
+    members: MeasuredTable, everyone: DataFrame, vectors: DataFrame, descent: Descent
+) -> DataFrame | None:
+    """All pairs of components ``a`` and ``b`` that a link from ``members`` to ``everyone`` joins, or None.
+
+    Both have ``node`` and ``component``. The members are sorted into shells by their angle to the component's mean.
+    By the triangle inequality, a vector can link into a shell only if its own angle to that mean is within a link
+    of the shell's. Every such vector is compared with the whole shell in tiles.
+    """
+    inside = lookup(vectors, members, ["node"], "inner")
+    means = measured(_means(inside))
+    angle = F.arrow_udf(_angles, "double")("embedding", "mean")
+    angled = lookup(inside, means, ["component"]).withColumn("angle", angle)
+    shell = named(target="component", shell=f"floor(angle / {descent.angle / 2 + ANGLE_SLACK}D)")
+    layered = materialize(angled.drop("mean").select("*", *shell))
+    extents = layered.groupBy(*_SHELL).agg(*named(nearest="min(angle)", furthest="max(angle)", n_right="count(*)"))
+    shells = measured(extents.join(means.for_join().toDF("target", "mean"), "target"))
+
+    reaching = _within_reach(vectors, shells, descent.angle).join(everyone, "node").where("component != target")
+    near = measured(reaching.select("node", "component", *_SHELL))
+    if not near.n_rows:
+        return None
+    n_near = near.frame.groupBy(*_SHELL).agg(*named(n_left="count(*)"))
+    sizes = measured(n_near.join(shells.frame.select(*_SHELL, "n_right"), list(_SHELL)))
+    sides = lookup(vectors, near, ["node"], "inner"), layered.drop("angle")
+    left, right = tiled(*(lookup(side, sizes, _SHELL, "inner") for side in sides), TILE_SIDE)
+    tiles = left.withColumn("is_left", F.lit(True)).unionByName(right.withColumn("is_left", F.lit(False)))
+    link_tile = partial(_link_tile, descent.threshold)
+    found = measured(apply_to_groups(tiles, [*_SHELL, *TILE], link_tile, "a bigint, b bigint").distinct())
+    return found.frame if found.n_rows else None
 
 
 def find_bridges(dense: DataFrame, descent: Descent, seed: int) -> DataFrame | None:
@@ -42,10 +82,7 @@ def count_links(members: DataFrame, descent: Descent) -> DataFrame:
     The core, which lies within half a link's angle of the component's mean, is all linked by the triangle
     inequality and needs only a sum. The fringe is compared with the whole component in tiles.
     """
-    coordinates = members.select("component", F.posexplode("embedding")).groupBy("component", "pos").avg("col")
-    means = coordinates.toDF("component", "pos", "x").groupBy("component").agg(
-        *named(mean="sort_array(collect_list(struct(pos, x))).x")
-    )
+    means = _means(members)
 
     def dot(first: str, second: str) -> str:
         return f"aggregate(zip_with({first}, {second}, (x, y) -> double(x) * y), 0D, (total, x) -> total + x)"
@@ -65,6 +102,63 @@ def count_links(members: DataFrame, descent: Descent) -> DataFrame:
     return compared.union(within_core).groupBy("node").agg(*named(exact="sum(links)"))
 
 
+def _means(members: DataFrame) -> DataFrame:
+    """The ``mean`` of each ``component``. Bounds hold around any axis, so the diagonal replaces an unusable one."""
+    coordinates = members.select("component", F.posexplode("embedding")).groupBy("component", "pos").avg("col")
+    means = coordinates.toDF("component", "pos", "x").groupBy("component").agg(
+        *named(mean="sort_array(collect_list(struct(pos, x))).x")
+    )
+    usable = "exists(mean, x -> x != 0) AND forall(mean, x -> abs(x) < double('inf'))"
+    return means.withColumn("mean", F.expr(f"if({usable}, mean, array_repeat(1D, size(mean)))"))
+
+
+def _angles(embeddings: pa.Array, means: pa.Array) -> pa.Array:
+    cosines = np.zeros(len(embeddings))
+    for rows, matrix in by_dimension(embeddings):
+        cosines[rows] = np.einsum("ij,ij->i", matrix, unit_rows(means.take(rows)))
+    return pa.array(np.arccos(cosines.clip(-1, 1)))
+
+
+def _within_reach(vectors: DataFrame, shells: MeasuredTable, angle: float) -> DataFrame:
+    """Each ``node`` with every shell that it may link into. The shells go to the vectors, a bounded part at a time."""
+    n_passes, reach, found = shells.n_bytes // SHELL_BYTES_PER_PASS + 1, angle + ANGLE_SLACK, []
+    bounds = named(
+        lowest=f"if(furthest + {reach}D < pi(), cos(furthest + {reach}D), -2)",
+        highest=f"if(nearest > {reach}D, cos(nearest - {reach}D), 2)",
+    )
+    for number in range(n_passes):
+        part = shells.frame.where(F.pmod(F.xxhash64(*_SHELL), F.lit(n_passes)) == number)
+        table = part.select(*_SHELL, "mean", *bounds).toArrow()
+        by_length = {
+            means.shape[1]: (means, *(table[name].to_numpy()[rows] for name in (*_SHELL, "lowest", "highest")))
+            for rows, means in by_dimension(table["mean"])
+        }
+        match = partial(_match_shells, vectors.sparkSession.sparkContext.broadcast(by_length))
+        found.append(materialize(vectors.mapInArrow(match, "node bigint, target bigint, shell bigint")))
+    return union_all(found)
+
+
+def _match_shells(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows, matrix in by_dimension(batch["embedding"]):
+            if matrix.shape[1] not in shared.value:
+                continue
+            means, targets, shells, lowest, highest = shared.value[matrix.shape[1]]
+            nodes, step = batch["node"].to_numpy()[rows], TILE_SIDE**2 // len(means) + 1
+            for start in range(0, len(nodes), step):
+                cosines = matrix[start : start + step] @ means.T
+                row, hit = np.nonzero((cosines >= lowest) & (cosines <= highest))
+                yield pa.record_batch({"node": nodes[start + row], "target": targets[hit], "shell": shells[hit]})
+
+
+def _link_tile(threshold: float, tile: pa.Table) -> pa.Table:
+    """The component of each row on the left that has a link to the right, paired with the component there."""
+    components, targets, left = (tile[name].to_numpy() for name in ("component", "target", "is_left"))
+    vectors = unit_rows(tile["embedding"])
+    linked = (vectors[left] @ vectors[~left].T >= threshold).any(axis=1)
+    return pa.table({"a": components[left][linked], "b": targets[left][linked]})
+
+
 def _near_other_components(descent: Descent, window: pa.Table, own: np.ndarray) -> pa.Table:
     _, most = bits_of_angle(descent.angle)
     components = window["component"].to_numpy()

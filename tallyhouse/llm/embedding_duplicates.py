@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
 from tallyhouse.learning.components import connected_components
-from tallyhouse.llm.dense_groups import count_links, find_bridges
+from tallyhouse.llm.dense_groups import count_links, find_bridges, find_outside_links
 from tallyhouse.llm.nn_descent import Descent, descend, links, seed_lists
 from tallyhouse.llm.signatures import by_dimension, signed
 from tallyhouse.operators.joins import MeasuredTable, lookup, measured
@@ -86,7 +86,8 @@ def _audited_search(
         listed = measured(vectors.join(measured(lists.select("node")).for_join(), "node", "left_semi"))
         graph = descend(lists, listed, descent, seed)
         components = _bridged(_connected(links(graph), components), graph, listed.frame, descent, seed)
-        counted = materialize(_with_link_counts(nodes, components, graph, listed.frame, descent))
+        components, dense = _completed(components, graph, nodes.select("node"), vectors, descent)
+        counted = materialize(_with_link_counts(nodes, components, graph, dense, vectors, descent))
         shares = truth.join(counted, "node").agg(*named(recall="coalesce(avg(least(n_links / true_links, 1)), 1)"))
         if (recall := shares.first().recall) >= min_recall:
             return counted, recall
@@ -114,10 +115,39 @@ def _bridged(
     return components if bridges is None else _connected(bridges, components)
 
 
+def _dense_members(nodes: DataFrame, components: MeasuredTable, graph: DataFrame) -> MeasuredTable:
+    """Each ``node`` whose ``component`` has a dense node."""
+    dense = _labelled(graph.where("dense").select("node"), components).select("component").distinct()
+    return measured(lookup(_labelled(nodes, components), dense, ["component"], "left_semi"))
+
+
+def _completed(
+    components: MeasuredTable, graph: DataFrame, nodes: DataFrame, vectors: DataFrame, descent: Descent
+) -> tuple[MeasuredTable, MeasuredTable]:
+    """The components once no link leaves a dense one, and the members of the dense ones.
+
+    The lists of dense nodes have no room to show all links. Vectors that join are searched around in their turn.
+    """
+    members = fresh = _dense_members(nodes, components, graph)
+    while fresh.n_rows:
+        found = find_outside_links(fresh, _labelled(nodes, components), vectors, descent)
+        if found is None:
+            break
+        components = _connected(found, components)
+        searched, members = members, _dense_members(nodes, components, graph)
+        fresh = measured(lookup(members.frame, searched, ["node"], "left_anti"))
+    return components, members
+
+
 def _with_link_counts(
-    nodes: DataFrame, components: MeasuredTable, graph: DataFrame, vectors: DataFrame, descent: Descent
+    nodes: DataFrame,
+    components: MeasuredTable,
+    graph: DataFrame,
+    dense: MeasuredTable,
+    vectors: DataFrame,
+    descent: Descent,
 ) -> DataFrame:
-    """Add ``component`` and ``n_links``, which is counted anew in components with a dense node."""
+    """Add ``component`` and ``n_links``, which is counted anew for the members of ``dense`` components."""
     edges = links(graph)
     ends = edges.union(edges.select("b", "a")).distinct().toDF("counted", "node")
     weighted = lookup(ends, nodes.where("copies > 1").select("node", "copies"), ["node"])
@@ -125,9 +155,8 @@ def _with_link_counts(
 
     placed = _labelled(nodes, components)
     counted = placed.join(listed, "node", "left").withColumn("n_links", F.expr("coalesce(listed, 0)"))
-    dense = measured(_labelled(graph.where("dense").select("node"), components).select("component").distinct())
     if dense.n_rows:
-        members = lookup(placed.drop("content"), dense, ["component"], "left_semi")
+        members = lookup(placed.drop("content"), dense, ["node"], "left_semi")
         exact = count_links(lookup(vectors, members, ["node"], "inner"), descent)
         counted = counted.join(exact, "node", "left").withColumn("n_links", F.coalesce("exact", "n_links"))
     return counted.select(*placed.columns, "n_links")

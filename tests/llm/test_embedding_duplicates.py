@@ -60,6 +60,28 @@ def test_dense_groups_are_joined_exactly_if_they_are_linked(spark):
     assert_rows(found_for(spark, matrix, Descent(n_neighbors=4, max_neighbors=16)), expected)
 
 
+def around(angle, n_rows, spread, seed=0):
+    centre = np.r_[np.cos(angle), np.sin(angle), np.zeros(30)]
+    return centre + np.random.default_rng(seed).normal(0, spread, (n_rows, 32))
+
+
+def assert_one_group(spark, parts):
+    matrix = np.vstack(parts).astype(np.float32).astype(np.float64)
+    unit = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    found = sorted(found_for(spark, matrix).collect())
+    assert sum(row.kept for row in found) == 1
+    assert [tuple(row) for row in found] == [(i, (unit @ x >= 0.95).sum() - 1, 0, i == 0) for i, x in enumerate(unit)]
+
+
+def test_vectors_linked_to_few_members_of_a_dense_group_join_it(spark):
+    group, centre = around(0, 6000, 0.015), around(0, 1, 0)
+    sideways = group[:20] * (1 - centre)
+    lengths = np.linalg.norm(sideways, axis=1, keepdims=True)
+    # Straight outwards from twenty members lie two vectors each, just under a link apart.
+    steps = [np.arctan2(lengths, group[:20, :1]) + step for step in (0.317, 0.634)]
+    assert_one_group(spark, [group, *(np.cos(step) * centre + np.sin(step) * sideways / lengths for step in steps)])
+
+
 def test_lone_vectors_stay_out_of_the_descent_and_a_huge_group_passes_it_once(spark, monkeypatch, tmp_path):
     shipped, apply = [], nn_descent.apply_to_groups
 
