@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
-from tallyhouse.learning.components import join_roots
 from tallyhouse.llm.grouping import TILE, apply_to_groups, tiled
 from tallyhouse.llm.nn_descent import Descent
-from tallyhouse.llm.signatures import bits_of_angle, by_dimension, compare_in_windows, differing_bits, signed, unit_rows
+from tallyhouse.llm.signatures import by_dimension, unit_rows
 from tallyhouse.operators.joins import MeasuredTable, lookup, measured, union_all
 from tallyhouse.runtime import materialize
 
@@ -61,21 +60,6 @@ def find_outside_links(
     return found.frame if found.n_rows else None
 
 
-def find_bridges(dense: DataFrame, descent: Descent, seed: int) -> DataFrame | None:
-    """Pairs ``a`` and ``b`` that confirmed links connect, or None if no two components come close.
-
-    ``dense`` has ``node``, ``component`` and ``embedding``. A link between two such nodes may be in neither's list.
-    Signatures show which of them lie near another component, and only their vectors are compared.
-    """
-    signatures = measured(signed(dense).drop("embedding"))
-    near = compare_in_windows(signatures, descent.angle, seed, partial(_near_other_components, descent), "node bigint")
-    borders = measured(near.distinct())
-    if not borders.n_rows:
-        return None
-    vectors = measured(signed(lookup(dense, borders, ["node"], "left_semi")))
-    return compare_in_windows(vectors, descent.angle, seed, partial(_spanning_links, descent), "a bigint, b bigint")
-
-
 def count_links(members: DataFrame, descent: Descent) -> DataFrame:
     """The ``exact`` number of links within its ``component`` for each ``node``, which stands for ``copies`` vectors.
 
@@ -159,22 +143,6 @@ def _link_tile(threshold: float, tile: pa.Table) -> pa.Table:
     return pa.table({"a": components[left][linked], "b": targets[left][linked]})
 
 
-def _near_other_components(descent: Descent, window: pa.Table, own: np.ndarray) -> pa.Table:
-    _, most = bits_of_angle(descent.angle)
-    components = window["component"].to_numpy()
-    near = (differing_bits(window, own) <= most) & (components[own, None] != components)
-    return window.select(["node"]).take(own[near.any(axis=1)])
-
-
-def _spanning_links(descent: Descent, window: pa.Table, own: np.ndarray) -> pa.Table:
-    """Tie each component of a window to the smallest that its links there reach."""
-    vectors = unit_rows(window["embedding"])
-    components, numbers = np.unique(window["component"].to_numpy(), return_inverse=True)
-    first, second = np.nonzero(vectors[own] @ vectors.T >= descent.threshold)
-    roots = components[join_roots(np.arange(len(components)), numbers[own[first]], numbers[second])]
-    return pa.table({"a": components, "b": roots}).filter(components != roots)
-
-
 def _count_tile(threshold: float, tile: pa.Table) -> pa.Table:
     """The links of the fringe rows on the left to all on the right, and of the core on the right to the left."""
     nodes, copies, left, in_core = (tile[name].to_numpy() for name in ("node", "copies", "is_left", "in_core"))

@@ -2,8 +2,9 @@
 
 Equal vectors are merged by their hashes and first neighbours are found by signatures, so only vectors that have a
 neighbour enter the descent. Where a group is so dense that even the enlarged lists overflow, its links are counted
-exactly without being listed. A sample of vectors is then compared with all others; while the graph holds too few of
-their links, it gets fresh seeds and descends again.
+exactly without being listed, and it is compared with every vector within its reach, be that alone or in another
+group. A sample of vectors is then compared with all others; while the graph holds too few of their links, it gets
+fresh seeds and descends again.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
 from tallyhouse.learning.components import connected_components
-from tallyhouse.llm.dense_groups import count_links, find_bridges, find_outside_links
+from tallyhouse.llm.dense_groups import count_links, find_outside_links
 from tallyhouse.llm.nn_descent import Descent, descend, links, seed_lists
 from tallyhouse.llm.signatures import by_dimension, signed
 from tallyhouse.operators.joins import MeasuredTable, lookup, measured
@@ -85,7 +86,7 @@ def _audited_search(
         lists = seed_lists(signatures, descent, seed, graph)
         listed = measured(vectors.join(measured(lists.select("node")).for_join(), "node", "left_semi"))
         graph = descend(lists, listed, descent, seed)
-        components = _bridged(_connected(links(graph), components), graph, listed.frame, descent, seed)
+        components = _connected(links(graph), components)
         components, dense = _completed(components, graph, nodes.select("node"), vectors, descent)
         counted = materialize(_with_link_counts(nodes, components, graph, dense, vectors, descent))
         shares = truth.join(counted, "node").agg(*named(recall="coalesce(avg(least(n_links / true_links, 1)), 1)"))
@@ -103,18 +104,6 @@ def _labelled(nodes: DataFrame, components: MeasuredTable) -> DataFrame:
     return lookup(nodes, components, ["node"]).withColumn("component", F.coalesce("component", "node"))
 
 
-def _bridged(
-    components: MeasuredTable, graph: DataFrame, vectors: DataFrame, descent: Descent, seed: int
-) -> MeasuredTable:
-    """Join the components that are linked only between dense nodes, whose lists had no room to show it."""
-    dense_nodes = _labelled(graph.where("dense").select("node"), components)
-    dense = measured(dense_nodes, several="min(component) != max(component)")
-    if not dense.facts["several"]:
-        return components
-    bridges = find_bridges(lookup(vectors, dense, ["node"], "inner"), descent, seed)
-    return components if bridges is None else _connected(bridges, components)
-
-
 def _dense_members(nodes: DataFrame, components: MeasuredTable, graph: DataFrame) -> MeasuredTable:
     """Each ``node`` whose ``component`` has a dense node."""
     dense = _labelled(graph.where("dense").select("node"), components).select("component").distinct()

@@ -82,6 +82,11 @@ def test_vectors_linked_to_few_members_of_a_dense_group_join_it(spark):
     assert_one_group(spark, [group, *(np.cos(step) * centre + np.sin(step) * sideways / lengths for step in steps)])
 
 
+def test_a_single_link_joins_two_dense_groups(spark):
+    bridge = [around(0.062, 1, 0), around(0.378, 1, 0)]
+    assert_one_group(spark, [around(0, 5000, 0.015, seed=1), around(0.44, 5000, 0.015, seed=2), *bridge])
+
+
 def test_lone_vectors_stay_out_of_the_descent_and_a_huge_group_passes_it_once(spark, monkeypatch, tmp_path):
     shipped, apply = [], nn_descent.apply_to_groups
 
