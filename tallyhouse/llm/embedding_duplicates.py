@@ -28,6 +28,10 @@ from tallyhouse.runtime import materialize
 MAX_SEEDINGS = 6
 # The audited vectors are compared with this many rows at a time.
 AUDIT_BLOCK = 1024
+# The audit goes on until it has this many vectors that have a link and lie outside dense components.
+MIN_AUDITED = 256
+# Each further draw of the audit takes at least this many vectors.
+FURTHER_DRAW = 4096
 
 _USABLE = "exists(embedding, x -> x != 0) AND forall(embedding, x -> abs(x) < double('inf'))"
 
@@ -38,8 +42,11 @@ def find_embedding_duplicates(
     """For every row of ``vec_id`` and ``embedding``: ``n_links``, ``component_id``, ``kept`` and ``audited_recall``.
 
     Every link has a cosine of at least the threshold in double precision. ``audited_recall`` is the mean share of
-    their links that was found for ``audit_size`` vectors drawn by hash. If it stays below ``min_recall``, an error
-    is raised. ``embeddings`` is read several times instead of being copied, so it should be a stored table.
+    their links that was found for the audited vectors outside dense components, or null if no vector there has a
+    link. The audit draws ``audit_size`` vectors by hash, and then more until ``MIN_AUDITED`` such vectors are among
+    them or none is left: the rarer links are, the nearer it comes to comparing all pairs. If the share stays below
+    ``min_recall`` outside or inside dense components, an error is raised. ``embeddings`` is read several times
+    instead of being copied, so it should be a stored table.
 
     Vectors that are null, empty or zero, or hold a null or non-finite component, link with nothing; nor do vectors
     of different lengths. A row with a null id is kept and has a null component. Rows that share an id count as one
@@ -61,7 +68,7 @@ def find_embedding_duplicates(
             component_id="coalesce(component, node)",
             kept="coalesce(component = node, true)",
         ),
-        F.lit(recall).alias("audited_recall"),
+        F.lit(recall).cast("double").alias("audited_recall"),
     )
 
 
@@ -76,11 +83,11 @@ def _one_per_node(vectors: DataFrame) -> DataFrame:
 
 def _audited_search(
     distinct: MeasuredTable, vectors: DataFrame, descent: Descent, min_recall: float, audit_size: int
-) -> tuple[DataFrame, float]:
+) -> tuple[DataFrame, float | None]:
     """Each distinct vector's component and links to other vectors, and the recall that the audit measured."""
     nodes = distinct.frame.select("node", "content", "copies")
     signatures = MeasuredTable(distinct.frame.drop("content", "copies"), distinct.n_rows, distinct.n_bytes)
-    truth = materialize(_true_link_counts(nodes, vectors, descent.threshold, audit_size))
+    audit = _Audit(nodes, vectors, descent.threshold, audit_size)
     graph = components = None
     for seed in range(MAX_SEEDINGS):
         lists = seed_lists(signatures, descent, seed, graph)
@@ -89,10 +96,46 @@ def _audited_search(
         components = _connected(links(graph), components)
         components, dense = _completed(components, graph, nodes.select("node"), vectors, descent)
         counted = materialize(_with_link_counts(nodes, components, graph, dense, vectors, descent))
-        shares = truth.join(counted, "node").agg(*named(recall="coalesce(avg(least(n_links / true_links, 1)), 1)"))
-        if (recall := shares.first().recall) >= min_recall:
-            return counted, recall
-    raise RuntimeError(f"after {MAX_SEEDINGS} seedings the graph holds only {recall:.1%} of the audited links")
+        outside, inside = audit.recalls(counted, dense)
+        lowest = min((recall for recall in (outside, inside) if recall is not None), default=None)
+        if lowest is None or lowest >= min_recall:
+            return counted, outside
+    raise RuntimeError(f"after {MAX_SEEDINGS} seedings the graph holds only {lowest:.1%} of the audited links")
+
+
+class _Audit:
+    """The true link counts of nodes that are drawn in the order of their hashes, as far as they are needed."""
+
+    def __init__(self, nodes: DataFrame, vectors: DataFrame, threshold: float, first_draw: int):
+        self._count = partial(_true_link_counts, vectors=vectors, threshold=threshold)
+        self._nodes = self._undrawn = nodes.select("node", *named(draw="xxhash64(node)"))
+        self._further_draw = max(first_draw, FURTHER_DRAW)
+        self._truth: DataFrame | None = None
+        self._exhausted = False
+        self._draw(self._undrawn, first_draw)
+
+    def recalls(self, counted: DataFrame, dense: MeasuredTable) -> tuple[float | None, float | None]:
+        """The mean share of their links that nodes outside and inside ``dense`` got, or None where none has any."""
+        share = "least(n_links / true_links, 1)"
+        measures = named(
+            n_outside="count_if(component IS NULL)",
+            outside=f"avg(if(component IS NULL, {share}, NULL))",
+            inside=f"avg(if(component IS NULL, NULL, {share}))",
+        )
+        while True:
+            audited = self._truth.join(counted.select("node", "n_links"), "node")
+            found = lookup(audited, dense, ["node"]).agg(*measures).first()
+            if found.n_outside >= MIN_AUDITED or self._exhausted:
+                return found.outside, found.inside
+            self._draw(lookup(self._undrawn, dense, ["node"], "left_anti"), self._further_draw)
+
+    def _draw(self, pool: DataFrame, size: int) -> None:
+        drawn = measured(pool.orderBy("draw").limit(size), last="max(draw)")
+        truth = self._count(drawn.frame.select("node"))
+        self._truth = measured(truth if self._truth is None else self._truth.union(truth)).frame
+        self._exhausted = drawn.n_rows < size
+        if drawn.n_rows:
+            self._undrawn = self._nodes.where(F.col("draw") > drawn.facts["last"])
 
 
 def _connected(edges: DataFrame, known: MeasuredTable | None) -> MeasuredTable:
@@ -151,9 +194,8 @@ def _with_link_counts(
     return counted.select(*placed.columns, "n_links")
 
 
-def _true_link_counts(nodes: DataFrame, vectors: DataFrame, threshold: float, audit_size: int) -> DataFrame:
+def _true_link_counts(drawn: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
     """By brute force, ``true_links`` for those of the audited nodes that have any. Their own copies do not count."""
-    drawn = nodes.select("node").orderBy(F.xxhash64("node")).limit(audit_size)
     hashed = vectors.withColumn("hash", F.xxhash64("embedding"))
     audited = hashed.join(F.broadcast(drawn), "node", "left_semi").toArrow()
     ids, hashes = audited["node"].to_numpy(), audited["hash"].to_numpy()

@@ -123,6 +123,21 @@ def test_the_audit_asks_for_more_seeds_and_refuses_a_poor_graph(spark, monkeypat
         found_for(spark, matrix, Descent(), 0.9)
 
 
+@pytest.mark.parametrize("others", [(3000, 50), (3000, 0.03)], ids=["lone vectors", "dense group"])
+def test_the_audit_notices_missed_pairs_however_rare_they_are(spark, monkeypatch, others):
+    monkeypatch.setattr(signatures, "WINDOW_ROWS", 32)
+    monkeypatch.setattr(signatures, "MISS_RATE", 0.9)
+    monkeypatch.setattr(signatures, "BUCKET_ROWS", 64)
+    monkeypatch.setattr(embedding_duplicates, "MAX_SEEDINGS", 1)
+    with pytest.raises(RuntimeError, match="audited links"):
+        found_for(spark, clusters([others, *[(2, 0.2)] * 20]), Descent(n_neighbors=4, max_neighbors=16), 0.98, 16)
+
+
+def test_an_audit_without_links_reports_no_recall(spark):
+    found = find_embedding_duplicates(vectors(spark, enumerate(np.eye(8).tolist())))
+    assert_rows(found.select("audited_recall").distinct(), [(None,)])
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]] * 2
     usable = [(20, [1.0, 0.0]), (20, [1.0, 0.0]), (21, [3e38, 0.0]), (22, [1e-44, 0.0]), (23, [1.0, 0.0, 0.0])]
