@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,6 @@ from tallyhouse.runtime import materialize, task_count
 N_FOLDS = 5
 # A term must be this many times as frequent in toxic text as in clean text.
 MIN_RATE_RATIO = 4
-CANDIDATES_PER_TERM = 16
 # Examples that share one of this many smallest shingle hashes are taken for copies of each other.
 FAMILY_KEYS = 4
 EXAMPLES_PER_TASK = 4000
@@ -48,7 +49,7 @@ def draw_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> Data
     return lookup(described, copies.select("doc_id"), ["doc_id"], "left_anti")
 
 
-def select_terms(examples: DataFrame, max_terms: int) -> list[np.ndarray]:
+def select_terms(examples: DataFrame) -> list[np.ndarray]:
     """The vocabulary that all examples give, followed by those that the examples outside each fold give."""
     measures = {"toxic": "if(toxic, 1 + ln(count), 0)", "clean": "if(toxic, 0, 1 + ln(count))", "texts": "int(toxic)"}
     sums = {
@@ -56,30 +57,17 @@ def select_terms(examples: DataFrame, max_terms: int) -> list[np.ndarray]:
         for name, value in measures.items()
         for fold in range(N_FOLDS)
     }
-    toxic, clean, texts = (" + ".join(f"{name}_{fold}" for fold in range(N_FOLDS)) for name in measures)
     occurrences = _occurrences(examples)
     all_text = np.array([total or 0 for total in occurrences.agg(*named(**sums)).first()]).reshape(-1, N_FOLDS)
-    toxic_text, clean_text, _ = all_text.sum(axis=1)
     tested = measured(occurrences.where("toxic").groupBy("term").count().where("count >= 2").select("term"))
-    candidates = (
-        lookup(occurrences, tested, ["term"], "left_semi")
-        .groupBy("term")
-        .agg(*named(**sums))
-        .where(f"({toxic}) * {clean_text}D >= {MIN_RATE_RATIO / 2} * ({clean}) * {toxic_text}D")
-        .orderBy(F.expr(f"round(({toxic}) / sqrt({clean} + 1), 9)").desc(), "term")
-        .limit(CANDIDATES_PER_TERM * max_terms)
-        .toArrow()
-    )
-    table = np.array([candidates[name].to_numpy() for name in sums]).reshape(len(measures), N_FOLDS, len(candidates))
-    selections = [np.ones(N_FOLDS), *(1 - np.eye(N_FOLDS))]
-    return [
-        candidates["term"].to_numpy()[_significant(folds @ table, all_text @ folds, tested.n_rows)[:max_terms]]
-        for folds in selections
-    ]
+    candidates = lookup(occurrences, tested, ["term"], "left_semi").groupBy("term").agg(*named(**sums))
+    passing = candidates.mapInArrow(partial(_test_terms, all_text, tested.n_rows), "term bigint, vocabulary bigint")
+    terms, vocabularies = (column.to_numpy() for column in passing.toArrow().sort_by("term"))
+    return [terms[vocabularies == number] for number in range(N_FOLDS + 1)]
 
 
 def collect_counts(examples: DataFrame, doc_ids: np.ndarray, vocabulary: np.ndarray) -> SparseRows:
-    """How often each example holds each term of the vocabulary. The model's two limits bound both."""
+    """How often each example holds each term of the vocabulary."""
     wanted = F.broadcast(examples.sparkSession.createDataFrame(pa.table({"term": vocabulary})))
     entries = _occurrences(examples).join(wanted, "term").select("doc_id", "term", "count").toArrow()
     owners, terms, counts = (
@@ -107,13 +95,22 @@ def _occurrences(examples: DataFrame) -> DataFrame:
     return examples.select("doc_id", "toxic", "fold", F.inline(F.arrays_zip("term", "count")))
 
 
+def _test_terms(all_text: np.ndarray, n_tested: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each term with the number of every vocabulary that it enters. Its other columns are sums by measure and fold."""
+    for batch in batches:
+        terms, *sums = (column.to_numpy() for column in batch.columns)
+        table = np.array(sums).reshape(*all_text.shape, len(terms))
+        for number, folds in enumerate([np.ones(N_FOLDS), *(1 - np.eye(N_FOLDS))]):
+            passing = terms[_significant(folds @ table, all_text @ folds, n_tested)]
+            yield pa.record_batch({"term": passing, "vocabulary": np.full(len(passing), number)})
+
+
 def _significant(terms: np.ndarray, all_text: np.ndarray, n_tested: int) -> np.ndarray:
-    """The terms whose likelihood ratio exceeds what chance gives any of ``n_tested``, strongest first."""
+    """Whether each term's likelihood ratio exceeds what chance gives any of ``n_tested``."""
     (toxic, clean, toxic_texts), (toxic_text, clean_text, _) = terms, all_text + 1
     observed = np.array([toxic, clean])
     expected = np.outer([toxic_text, clean_text], toxic + clean) / (toxic_text + clean_text)
     ratios = np.divide(observed, expected, out=np.ones_like(observed), where=observed > 0)
     log_likelihood = (observed * np.log(ratios)).sum(axis=0).round(9)
     leans = (toxic_texts >= 2) & (toxic / toxic_text >= MIN_RATE_RATIO * clean / clean_text)
-    passing = np.flatnonzero(leans & (log_likelihood >= math.log(n_tested + 1)))
-    return passing[np.argsort(-log_likelihood[passing], kind="stable")]
+    return leans & (log_likelihood >= math.log(n_tested + 1))

@@ -57,14 +57,12 @@ class ToxicityModel:
         return struct_array(score=score, evidence=to_lists(evidence, found.sum(axis=1)))
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, k: int = 9, max_examples: int = 20_000, max_terms: int = 1024
-) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, k: int = 9, max_examples: int = 20_000) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
 
-    At most ``max_examples`` of them, drawn by a hash of the id, and ``max_terms`` terms make the model, which
-    bounds its size. Document frequencies come from all of ``docs``. Terms are lower-cased words and their first
-    five letters. Copies and near copies among the examples count once.
+    At most ``max_examples`` of them, drawn by a hash of the id, make the model, with every term that they single
+    out. Document frequencies come from all of ``docs``. Terms are lower-cased words and their first five letters.
+    Copies and near copies among the examples count once.
 
     Null ids and null labels are skipped. An id that has both labels is toxic, and of several texts with one id the
     greatest is the example. Without any example every text scores 0.5.
@@ -72,7 +70,7 @@ def fit_toxicity(
     if max_examples > MAX_EXAMPLES:
         raise ValueError(f"more than {MAX_EXAMPLES} examples")
     examples = draw_examples(docs, labels, max_examples)
-    vocabulary, *fold_vocabularies = select_terms(examples, max_terms)
+    vocabulary, *fold_vocabularies = select_terms(examples)
     known = np.unique(np.concatenate([vocabulary, *fold_vocabularies]))
     idf = inverse_document_frequencies(docs, known)
     listed = examples.select("doc_id", "toxic", "fold", "n_terms").toArrow().sort_by("doc_id")

@@ -6,7 +6,7 @@ import zlib
 import numpy as np
 import pytest
 
-from tallyhouse.llm import jobs
+from tallyhouse.llm import jobs, term_selection
 from tallyhouse.llm.block_max import NO_EXAMPLE, BlockMaxIndex, SparseRows
 from tallyhouse.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from tallyhouse.runtime import local_frame
@@ -77,6 +77,29 @@ def test_unseen_texts_are_told_apart_with_evidence(spark, model):
     assert len(cosines) == model.k and cosines == sorted(cosines, reverse=True)
 
 
+def test_every_significant_term_gets_a_dimension(spark):
+    n_marked = 17_000
+    examples = spark.range(60).selectExpr(
+        "id AS doc_id",
+        "id < 30 AS toxic",
+        "id % 5 AS fold",
+        f"if(id < 30, sequence(1L, {n_marked}), sequence(-1L, -{n_marked})) AS term",
+        f"array_repeat(1, {n_marked}) AS count",
+    )
+    assert [len(terms) for terms in term_selection.select_terms(examples)] == [n_marked] * 6
+
+
+def test_texts_are_told_apart_by_any_of_thousands_of_insults(spark):
+    # These insults are made up for the test.
+    def tirade(kind):
+        return " ".join(f"q{100 * kind + number}" for number in range(100))
+
+    toxic = [(seed, f"{prose(seed, 60)} {tirade(seed % 30)}") for seed in range(600) if seed < 300 or seed % 30 < 15]
+    rows = [*toxic, *((seed, prose(seed, 160)) for seed in range(-2500, -1000))]
+    fitted = fit_toxicity(documents(spark, rows), labels(spark, [(doc_id, int(doc_id >= 0)) for doc_id, _ in rows]))
+    assert drop_toxic(documents(spark, toxic[:30]), fitted).count() == 0
+
+
 def test_odd_rows_are_clean_and_stay_unchanged(spark, model):
     docs = with_clashing_columns(documents(spark, [*odd_rows(), (99, insulting(99))])).selectExpr("*", "1 AS toxicity")
     assert_rows(drop_toxic(docs, model), docs.where("doc_id IS DISTINCT FROM 99"))
