@@ -14,20 +14,27 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import named
 from tallyhouse.learning.vectors import to_lists
 from tallyhouse.llm.block_max import SparseRows
+from tallyhouse.llm.grouping import TILE, apply_to_groups, tiled
+from tallyhouse.llm.overlaps import overlap_matrix, shingle_holders
 from tallyhouse.llm.sketches import hashed_shingles
 from tallyhouse.llm.slabs import Slab, ranges, slab_udf, struct_array
 from tallyhouse.llm.term_vectors import hashed_terms, tally
-from tallyhouse.operators.joins import lookup, measured
+from tallyhouse.operators.joins import MeasuredTable, lookup, measured
 from tallyhouse.runtime import materialize, task_count
 
 N_FOLDS = 5
 # A term must be this many times as frequent in toxic text as in clean text.
 MIN_RATE_RATIO = 4
-# Examples that share one of this many smallest shingle hashes are taken for copies of each other.
+# Examples that share one of this many smallest shingle hashes are compared with each other.
 FAMILY_KEYS = 4
+SHINGLE_WORDS = 5
+# The Jaccard similarity of their shingles from which two examples are near copies.
+MIN_SIMILARITY = 0.75
+TILE_SIDE = 256
 EXAMPLES_PER_TASK = 4000
 
 _CONTENT = "struct<term: array<bigint>, count: array<int>, n_terms: bigint, family_keys: array<bigint>>"
+_FAMILY = ("key", "toxic")
 
 
 def draw_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -38,15 +45,13 @@ def draw_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> Data
     drawn = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     labelled = lookup(docs.select("doc_id", "text"), drawn, ["doc_id"], "inner")
     texts = labelled.groupBy("doc_id", "toxic").agg(*named(text="max(text)"))
+    fold = f"pmod(xxhash64(doc_id), {N_FOLDS})"
     described = materialize(
         texts.repartition(task_count(spark, max_examples, EXAMPLES_PER_TASK), "doc_id")
         .withColumn("content", slab_udf(spark, _describe, _CONTENT)("text"))
-        .select(*named(doc_id="bigint(doc_id)", fold=f"pmod(xxhash64(doc_id), {N_FOLDS})"), "toxic", "content.*")
+        .select(*named(doc_id="bigint(doc_id)", fold=fold), "toxic", "text", "content.*")
     )
-    keys = described.select("doc_id", "toxic", F.explode("family_keys").alias("key"))
-    families = keys.groupBy("key", "toxic").agg(*named(first="min(doc_id)", size="count(*)")).where("size > 1")
-    copies = lookup(keys, families, ["key", "toxic"], "inner").where("doc_id > first")
-    return lookup(described, copies.select("doc_id"), ["doc_id"], "left_anti")
+    return lookup(described.drop("text"), _near_copies(described), ["doc_id"], "left_anti")
 
 
 def select_terms(examples: DataFrame) -> list[np.ndarray]:
@@ -76,12 +81,57 @@ def collect_counts(examples: DataFrame, doc_ids: np.ndarray, vocabulary: np.ndar
     return SparseRows(len(doc_ids), np.searchsorted(doc_ids, owners), np.searchsorted(vocabulary, terms), counts)
 
 
+def _near_copies(examples: DataFrame) -> DataFrame:
+    """The ``doc_id`` of each example that is confirmed as a near copy of one with a smaller id that stays.
+
+    An undecided example goes if it resembles one that stays. Otherwise it stays, unless it resembles an earlier
+    undecided one and has to wait for that. Most of a large family thus goes after one comparison.
+    """
+    keys = examples.select(*named(node="doc_id"), "toxic", "text", F.explode("family_keys").alias("key"))
+    families = keys.groupBy(*_FAMILY).agg(*named(first="min(node)", size="count(*)")).where("size > 1")
+    waiting = measured(lookup(keys, families.drop("size"), _FAMILY, "inner")).frame
+    undecided = measured(waiting.where("node > first").select("node").distinct())
+    copies = waiting.select("node").limit(0)
+    while undecided.n_rows:
+        staying, waiting = (lookup(waiting, undecided, ["node"], how) for how in ("left_anti", "left_semi"))
+        confirmed = _resembling(waiting, staying)
+        copies = materialize(copies.union(confirmed.frame))
+        waiting = measured(lookup(waiting, confirmed, ["node"], "left_anti")).frame
+        undecided = _resembling(waiting, waiting)
+    return copies.toDF("doc_id")
+
+
+def _resembling(later: DataFrame, earlier: DataFrame) -> MeasuredTable:
+    """Each ``node`` of ``later`` that is a near copy of a smaller one of its family in ``earlier``."""
+    both = later.withColumn("is_left", F.lit(True)).union(earlier.withColumn("is_left", F.lit(False)))
+    sizes = both.groupBy(*_FAMILY).agg(
+        *named(
+            n_left="count_if(is_left)",
+            n_right="count_if(NOT is_left)",
+            has_pairs="max(if(is_left, node, NULL)) > min(if(is_left, NULL, node))",
+        )
+    )
+    sized = lookup(both, sizes.where("has_pairs"), _FAMILY, "inner")
+    left, right = tiled(sized.where("is_left"), sized.where("NOT is_left"), TILE_SIDE)
+    return measured(apply_to_groups(left.union(right), [*_FAMILY, *TILE], _confirm_tile, "node bigint").distinct())
+
+
+def _confirm_tile(tile: pa.Table) -> pa.Table:
+    tile = tile.sort_by("node")
+    nodes, left = tile["node"].to_numpy(), tile["is_left"].to_numpy()
+    shingles, texts = shingle_holders(Slab.of(tile["text"].combine_chunks()), SHINGLE_WORDS)
+    sizes = np.bincount(texts, minlength=len(tile))
+    common = overlap_matrix(shingles, texts, len(tile))[np.ix_(~left, left)]
+    similar = common >= MIN_SIMILARITY * (sizes[~left, None] + sizes[left] - common)
+    return pa.table({"node": nodes[left][(similar & (nodes[~left, None] < nodes[left])).any(axis=0)]})
+
+
 def _describe(slab: Slab) -> pa.StructArray:
     texts, hashes = hashed_terms(slab)
     distinct, terms = np.unique(hashes, return_inverse=True)
     counts = tally(len(slab), texts, terms, len(distinct))
     n_distinct = np.bincount(counts.rows, minlength=len(slab))
-    shingles, offsets = hashed_shingles(slab, width=5)
+    shingles, offsets = hashed_shingles(slab, SHINGLE_WORDS)
     n_keys = np.minimum(np.diff(offsets), FAMILY_KEYS)
     return struct_array(
         term=to_lists(distinct[counts.terms], n_distinct),

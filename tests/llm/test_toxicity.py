@@ -100,6 +100,24 @@ def test_texts_are_told_apart_by_any_of_thousands_of_insults(spark):
     assert drop_toxic(documents(spark, toxic[:30]), fitted).count() == 0
 
 
+def drawn_ids(spark, texts):
+    marks = labels(spark, [(doc_id, 1) for doc_id in range(len(texts))])
+    examples = term_selection.draw_examples(documents(spark, enumerate(texts)), marks, len(texts))
+    return sorted(row.doc_id for row in examples.collect())
+
+
+def test_examples_that_share_only_a_passage_stay_and_their_copies_go(spark):
+    texts = [f"{prose(0, 40)} {prose(seed, 15)}" for seed in range(1, 301)]
+    kept = drawn_ids(spark, [*texts, *texts, *(f"{text} too" for text in texts)])
+    assert len(kept) == 300 and kept == list(range(300))
+
+
+def test_an_example_is_dropped_only_for_a_similar_one_that_stays(spark):
+    # Each text has a similarity of 0.82 to the next, and of 0.67 to the one after that.
+    texts = [" ".join(f"w{number}" for number in range(start, start + 104)) for start in range(0, 50, 10)]
+    assert drawn_ids(spark, texts) == [0, 2, 4]
+
+
 def test_odd_rows_are_clean_and_stay_unchanged(spark, model):
     docs = with_clashing_columns(documents(spark, [*odd_rows(), (99, insulting(99))])).selectExpr("*", "1 AS toxicity")
     assert_rows(drop_toxic(docs, model), docs.where("doc_id IS DISTINCT FROM 99"))
