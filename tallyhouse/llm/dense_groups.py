@@ -16,7 +16,7 @@ from tallyhouse.functions.columns import named
 from tallyhouse.llm.grouping import TILE, apply_to_groups, tiled
 from tallyhouse.llm.nn_descent import Descent
 from tallyhouse.llm.signatures import by_dimension, unit_rows
-from tallyhouse.operators.joins import MeasuredTable, lookup, measured, union_all
+from tallyhouse.operators.joins import MeasuredTable, lookup, measured, measured_afresh, union_all
 from tallyhouse.runtime import materialize
 
 TILE_SIDE = 1024
@@ -44,10 +44,10 @@ def find_outside_links(
     shell = named(target="component", shell=f"floor(angle / {descent.angle / 2 + ANGLE_SLACK}D)")
     layered = materialize(angled.drop("mean").select("*", *shell))
     extents = layered.groupBy(*_SHELL).agg(*named(nearest="min(angle)", furthest="max(angle)", n_right="count(*)"))
-    shells = measured(extents.join(means.for_join().toDF("target", "mean"), "target"))
+    shells = measured_afresh(extents.join(means.for_join().toDF("target", "mean"), "target"))
 
     reaching = _within_reach(vectors, shells, descent.angle).join(everyone, "node").where("component != target")
-    near = measured(reaching.select("node", "component", *_SHELL))
+    near = measured_afresh(reaching.select("node", "component", *_SHELL))
     if not near.n_rows:
         return None
     n_near = near.frame.groupBy(*_SHELL).agg(*named(n_left="count(*)"))
@@ -56,7 +56,7 @@ def find_outside_links(
     left, right = tiled(*(lookup(side, sizes, _SHELL, "inner") for side in sides), TILE_SIDE)
     tiles = left.withColumn("is_left", F.lit(True)).unionByName(right.withColumn("is_left", F.lit(False)))
     link_tile = partial(_link_tile, descent.threshold)
-    found = measured(apply_to_groups(tiles, [*_SHELL, *TILE], link_tile, "a bigint, b bigint").distinct())
+    found = measured_afresh(apply_to_groups(tiles, [*_SHELL, *TILE], link_tile, "a bigint, b bigint").distinct())
     return found.frame if found.n_rows else None
 
 

@@ -22,7 +22,7 @@ from tallyhouse.learning.components import connected_components
 from tallyhouse.llm.dense_groups import count_links, find_outside_links
 from tallyhouse.llm.nn_descent import Descent, descend, links, seed_lists
 from tallyhouse.llm.signatures import by_dimension, signed
-from tallyhouse.operators.joins import MeasuredTable, lookup, measured
+from tallyhouse.operators.joins import MeasuredTable, lookup, measured, measured_afresh
 from tallyhouse.runtime import materialize
 
 MAX_SEEDINGS = 6
@@ -140,7 +140,7 @@ class _Audit:
 
 def _connected(edges: DataFrame, known: MeasuredTable | None) -> MeasuredTable:
     """The components that ``edges`` make of those already ``known``."""
-    return measured(connected_components(edges.union(known.frame) if known else edges))
+    return measured_afresh(connected_components(edges.union(known.frame) if known else edges))
 
 
 def _labelled(nodes: DataFrame, components: MeasuredTable) -> DataFrame:
@@ -150,7 +150,7 @@ def _labelled(nodes: DataFrame, components: MeasuredTable) -> DataFrame:
 def _dense_members(nodes: DataFrame, components: MeasuredTable, graph: DataFrame) -> MeasuredTable:
     """Each ``node`` whose ``component`` has a dense node."""
     dense = _labelled(graph.where("dense").select("node"), components).select("component").distinct()
-    return measured(lookup(_labelled(nodes, components), dense, ["component"], "left_semi"))
+    return measured_afresh(lookup(_labelled(nodes, components), dense, ["component"], "left_semi"))
 
 
 def _completed(

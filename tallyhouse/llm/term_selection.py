@@ -19,7 +19,7 @@ from tallyhouse.llm.overlaps import overlap_matrix, shingle_holders
 from tallyhouse.llm.sketches import hashed_shingles
 from tallyhouse.llm.slabs import Slab, ranges, slab_udf, struct_array
 from tallyhouse.llm.term_vectors import hashed_terms, tally
-from tallyhouse.operators.joins import MeasuredTable, lookup, measured
+from tallyhouse.operators.joins import MeasuredTable, lookup, measured, measured_afresh
 from tallyhouse.runtime import materialize, task_count
 
 N_FOLDS = 5
@@ -113,7 +113,8 @@ def _resembling(later: DataFrame, earlier: DataFrame) -> MeasuredTable:
     )
     sized = lookup(both, sizes.where("has_pairs"), _FAMILY, "inner")
     left, right = tiled(sized.where("is_left"), sized.where("NOT is_left"), TILE_SIDE)
-    return measured(apply_to_groups(left.union(right), [*_FAMILY, *TILE], _confirm_tile, "node bigint").distinct())
+    confirmed = apply_to_groups(left.union(right), [*_FAMILY, *TILE], _confirm_tile, "node bigint")
+    return measured_afresh(confirmed.distinct())
 
 
 def _confirm_tile(tile: pa.Table) -> pa.Table:

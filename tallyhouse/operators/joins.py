@@ -79,6 +79,13 @@ def measured(table: DataFrame, **facts: str) -> MeasuredTable:
     return MeasuredTable(compact, found["rows"], found["bytes"], found)
 
 
+def measured_afresh(table: DataFrame) -> MeasuredTable:
+    """Like :func:`measured`, but without Spark's size estimate, whose digits multiply in a loop of joins."""
+    stored, spark = measured(table), table.sparkSession
+    rows = spark._jsparkSession.createDataFrame(stored.frame._jdf.rdd(), stored.frame._jdf.schema())
+    return MeasuredTable(DataFrame(rows, spark), stored.n_rows, stored.n_bytes)
+
+
 def lookup(rows: DataFrame, table: DataFrame | MeasuredTable, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to ``table`` on null-safe keys without sending all rows of a key to one task.
 

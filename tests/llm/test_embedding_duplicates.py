@@ -65,26 +65,29 @@ def around(angle, n_rows, spread, seed=0):
     return centre + np.random.default_rng(seed).normal(0, spread, (n_rows, 32))
 
 
-def assert_one_group(spark, parts):
-    matrix = np.vstack(parts).astype(np.float32).astype(np.float64)
+def assert_one_group(spark, folder, parts):
+    matrix, path = np.vstack(parts).astype(np.float32).astype(np.float64), str(folder / "embeddings.parquet")
+    pq.write_table(pa.table({"vec_id": range(len(matrix)), "embedding": list(matrix)}), path)
+    found = find_embedding_duplicates(spark.read.parquet(path)).toArrow().sort_by("vec_id")
+    assert np.flatnonzero(found["kept"].to_numpy()).tolist() == [0]
+    assert set(found["component_id"].to_pylist()) == {0}
     unit = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-    found = sorted(found_for(spark, matrix).collect())
-    assert sum(row.kept for row in found) == 1
-    assert [tuple(row) for row in found] == [(i, (unit @ x >= 0.95).sum() - 1, 0, i == 0) for i, x in enumerate(unit)]
+    np.testing.assert_array_equal(found["n_links"].to_numpy(), [(unit @ row >= 0.95).sum() - 1 for row in unit])
 
 
-def test_vectors_linked_to_few_members_of_a_dense_group_join_it(spark):
+def test_vectors_linked_to_few_members_of_a_dense_group_join_it(spark, tmp_path):
     group, centre = around(0, 6000, 0.015), around(0, 1, 0)
     sideways = group[:20] * (1 - centre)
     lengths = np.linalg.norm(sideways, axis=1, keepdims=True)
     # Straight outwards from twenty members lie two vectors each, just under a link apart.
     steps = [np.arctan2(lengths, group[:20, :1]) + step for step in (0.317, 0.634)]
-    assert_one_group(spark, [group, *(np.cos(step) * centre + np.sin(step) * sideways / lengths for step in steps)])
+    loose = [np.cos(step) * centre + np.sin(step) * sideways / lengths for step in steps]
+    assert_one_group(spark, tmp_path, [group, *loose])
 
 
-def test_a_single_link_joins_two_dense_groups(spark):
+def test_a_single_link_joins_two_dense_groups(spark, tmp_path):
     bridge = [around(0.062, 1, 0), around(0.378, 1, 0)]
-    assert_one_group(spark, [around(0, 5000, 0.015, seed=1), around(0.44, 5000, 0.015, seed=2), *bridge])
+    assert_one_group(spark, tmp_path, [around(0, 5000, 0.015, seed=1), around(0.44, 5000, 0.015, seed=2), *bridge])
 
 
 def test_lone_vectors_stay_out_of_the_descent_and_a_huge_group_passes_it_once(spark, monkeypatch, tmp_path):
