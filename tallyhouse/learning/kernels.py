@@ -48,7 +48,7 @@ class FeatureMap:
 
 def _kernel_values(kernel: str, gamma: float, points: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
     if kernel == "rbf":
-        tiles = [squared for _, squared in distance_tiles(points, landmarks)]
+        tiles = [squared.copy() for _, squared in distance_tiles(points, landmarks)]
         return np.exp(-gamma * np.vstack([np.empty((0, len(landmarks))), *tiles]))
     products = points @ (gamma * landmarks.T)
     return products * products * products if kernel == "poly" else np.tanh(products)

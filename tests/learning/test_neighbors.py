@@ -106,3 +106,20 @@ def test_weights_fall_back_to_one_and_zero_when_no_scale_fits(spark):
     assert_rows(
         fuzzy_graph(Points.of(points.frame(spark))), [(first, second, 1.0), (second, third, 1.0), (first, third, 0.0)]
     )
+
+
+@pytest.mark.parametrize("blocks", [5, 6])
+def test_silhouettes_measure_each_pair_of_blocks_once(spark, with_copies, monkeypatch, blocks):
+    def recorded(residents, visitors, *rest):
+        homes = residents.selectExpr("id", "cell AS home")
+        meetings.extend(visitors.join(homes, "id").select("home", "cell").distinct().collect())
+        return cells.visit_cells(residents, visitors, *rest)
+
+    meetings = []
+    monkeypatch.setattr(silhouette, "visit_cells", recorded)
+    monkeypatch.setattr(silhouette, "MIN_POINTS_PER_TASK", 1)
+    monkeypatch.setattr(silhouette, "task_count", lambda *_: blocks)
+    points = Specimens(with_copies.ids, with_copies.features, np.r_[99, with_copies.labels[1:]])
+    scored = silhouette.silhouettes(points.frame(spark)).select("id", "silhouette")
+    assert_rows(scored, zip(points.ids.tolist(), points.silhouettes(points.labels)))
+    assert sorted(map(sorted, meetings)) == [[low, high] for low in range(blocks) for high in range(low, blocks)]
