@@ -10,6 +10,8 @@ from tallyhouse.learning.vectors import squared_norms
 
 # Covers the rounding of a rotation, so that no box is missed by a last digit.
 _SLACK = 1e-12
+# This many points stay in the processor's cache while they are held against every box.
+_POINTS_PER_STEP = 4096
 
 
 def principal_axes(sample: np.ndarray) -> np.ndarray:
@@ -103,17 +105,30 @@ class Leaves:
     def of(cls, points: np.ndarray, size: int) -> Leaves:
         """Halve the points until no group has more than ``size``."""
         rotation = principal_axes(points)
-        rotated, members = points @ rotation, [np.arange(len(points))]
+        columns, members = np.ascontiguousarray((points @ rotation).T), [np.arange(len(points))]
         while len(members[0]) > size:
-            ordered = (rows[rotated[rows, rotated[rows].var(axis=0).argmax()].argsort()] for rows in members)
+            groups = ((rows, columns.take(rows, axis=1)) for rows in members)
+            ordered = (rows[group[group.var(axis=1).argmax()].argsort()] for rows, group in groups)
             members = [half for rows in ordered for half in np.array_split(rows, 2)]
-        corners = (np.array([pick(rotated[rows], axis=0) for rows in members]) for pick in (np.min, np.max, np.mean))
+        leaves = [columns.take(rows, axis=1) for rows in members]
+        corners = (np.array([pick(leaf, axis=1) for leaf in leaves]) for pick in (np.min, np.max, np.mean))
         return cls(rotation, members, *corners)
 
     def squared_gaps(self, rotated: np.ndarray) -> np.ndarray:
-        """From each rotated point to each leaf's box."""
-        return np.column_stack([squared_norms(rotated - rotated.clip(*box)) for box in zip(self.lows, self.highs)])
+        """From each leaf's box to each rotated point."""
+        gaps = np.empty((len(self.members), len(rotated)))
+        for start in range(0, len(rotated), _POINTS_PER_STEP):
+            some = slice(start, start + _POINTS_PER_STEP)
+            columns = np.ascontiguousarray(rotated[some].T)
+            offsets = np.empty_like(columns)
+            for gap, low, high in zip(gaps, self.lows[:, :, None], self.highs[:, :, None]):
+                np.subtract(columns, columns.clip(low, high, out=offsets), out=offsets)
+                np.einsum("ij,ij->j", offsets, offsets, out=gap[some])
+        return gaps
 
     def ranks(self, rotated: np.ndarray) -> np.ndarray:
-        """For each rotated point and leaf, how many leaves have a nearer mean."""
-        return (squared_norms(self.means) - 2 * rotated @ self.means.T).argsort(axis=1).argsort(axis=1)
+        """For each leaf and rotated point, how many leaves have a nearer mean."""
+        order = (squared_norms(self.means) - 2 * rotated @ self.means.T).argsort(axis=1)
+        ranks = np.empty(order.shape, np.min_scalar_type(len(self.members)))
+        np.put_along_axis(ranks, order, np.arange(len(self.members), dtype=ranks.dtype), axis=1)
+        return np.ascontiguousarray(ranks.T)

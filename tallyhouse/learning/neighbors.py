@@ -2,22 +2,22 @@
 
 The search has three steps, each one shuffle (after Lu et al. 2012):
 
-1. A query searches its own cell. The k-th distance there bounds the true one.
-2. It visits the other cells within that radius, and brings back at most k candidates from each.
-3. Its candidates are merged.
+1. A query looks around in its own cell. The k-th distance there bounds the true one.
+2. It visits the other cells within that radius, and brings home at most k candidates from each.
+3. It searches its own cell and merges what it brought. Most neighbours live there, and are never shuffled.
 
 Cells are large, so that the radius is tight and few lie within it. Inside a task a cell is cut into leaves. A
 query tries the nearest leaves first, shrinks its radius, and skips every leaf whose bounding box lies beyond it.
+It does so by bounds on the distances, and measures only the few points that are left in the end.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
-from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -27,18 +27,16 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
 from tallyhouse.learning.boxes import Leaves, squared_reach
-from tallyhouse.learning.cells import Cells, map_cells, visit_cells
+from tallyhouse.learning.cells import Cells, visit_cells
 from tallyhouse.learning.points import Points
-from tallyhouse.learning.vectors import exact_distances, kth_distance_bound, pairs_within, to_lists, to_matrix
-from tallyhouse.runtime import materialize
+from tallyhouse.learning.vectors import Candidates, Sieve, exact_distances, kth_distance_bound, to_lists, to_matrix
+from tallyhouse.runtime import core_count, materialize
 
 POINTS_PER_SEARCH_CELL = 131_072
 POINTS_PER_LEAF = 1024
 # A query tightens its radius after this many of the nearest leaves.
 WAVES = (1, 4, 16)
-QUERIES_PER_MERGE = 2048
 
-Rows = TypeVar("Rows", pa.RecordBatch, pa.Table)
 Pairs = tuple[np.ndarray, np.ndarray]
 
 
@@ -71,37 +69,41 @@ def nearest_neighbors(
     carry: Sequence[str] = (),
     apart: str | None = None,
     effort: Effort = EXACT,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """For each query ``id``, its ``k`` nearest ``points``, nearest first and ties by smaller id.
 
     They come as the lists ``distances``, ``neighbor_ids`` and ``neighbor_<column>s`` for each of the ``carry``
     columns. A point is skipped if it has the query's value in the integer column ``apart``. Without ``queries``,
     every point looks for the others. No cut can separate equal vectors, so merge large groups of copies first.
+    The queries' own ``keep`` columns stay beside their ids.
     """
     if queries is None:
         queries, apart = points, apart or "id"
     details = {f"neighbor_{column}s": column for column in ("id", *carry)}
     search = _Search(k, effort, list(details), skips_own_side=apart is not None)
-    cells = Cells.around(points, POINTS_PER_SEARCH_CELL)
+    # Cells do not affect an exact result, so they are halved if they are too few to keep all cores busy.
+    too_few = effort == EXACT and points.count < 2 * core_count(points.spark) * POINTS_PER_SEARCH_CELL
+    cells = Cells.around(points, POINTS_PER_SEARCH_CELL // 2 if too_few else POINTS_PER_SEARCH_CELL)
 
     place = ["id", "features", *named(side=f"bigint({apart or 0})")]
-    residents = materialize(cells.with_home(points.rows.select(*place, *named(**details))))
-    askers = residents.drop(*details) if queries is points else cells.with_home(queries.rows.select(*place))
-    lists = ", ".join(f"{name} array<{data_type}>" for name, data_type in residents.select(*details).dtypes)
-    found = f"id bigint, distances array<double>, {lists}"
+    own = keep if queries is points else ()
+    residents = materialize(cells.with_home(points.rows.select(*place, *own, *named(**details))))
+    askers = residents.drop(*details) if queries is points else cells.with_home(queries.rows.select(*place, *keep))
+    asking = {name: f"{name} {data_type}" for name, data_type in askers.dtypes}
+    items = {"distances": "double", **dict(residents.select(*details).dtypes)}
+    lists = [f"{name} array<{data_type}>" for name, data_type in items.items()]
+    host = partial(_Host, POINTS_PER_LEAF)
 
-    def ask(visitors: DataFrame, answer: partial, schema: str) -> DataFrame:
-        return visit_cells(residents, visitors, cells.count, answer, schema, _Host)
+    def ask(visitors: DataFrame, answer: partial, columns: list[str], together: str | None = None) -> DataFrame:
+        return visit_cells(residents, visitors, cells.count, answer, ", ".join(columns), host, together=together)
 
-    at_home = materialize(
-        ask(askers, partial(_search_home, search), f"features array<double>, side bigint, cell int, {found}")
-    )
-    radius = named(radius=f"coalesce(get(distances, {k - 1:d}), double('inf'))")
-    visits = cells.with_visits(at_home.select("id", "features", "side", "cell", *radius), effort.cells)
-    candidates = ask(visits, partial(_search_visited, search), found).union(at_home.select("id", "distances", *details))
-    merges = max(math.ceil(queries.count / QUERIES_PER_MERGE), 1)
-    dealt = candidates.select("*", *named(cell=f"int(pmod(xxhash64(id), {merges}))"))
-    return map_cells(dealt, merges, partial(_merge_candidates, search), found)
+    bounded = materialize(ask(askers, partial(_look_around, search, [*asking]), [*asking.values(), "radius double"]))
+    visits = cells.with_visits(bounded.drop(*keep).withColumn("origin", F.col("cell")), effort.cells)
+    found = ask(visits, partial(_search_visited, search), ["id bigint", "origin int", *lists])
+    brought = found.toDF("id", "cell", *(f"brought_{name}" for name in items))
+    at_home, kept = bounded.unionByName(brought, allowMissingColumns=True), ["id", *keep]
+    return ask(at_home, partial(_search_home, search, kept), [*map(asking.get, kept), *lists], together="id")
 
 
 def neighbor_table(points: Points, k: int, effort: Effort = EXACT) -> DataFrame:
@@ -116,82 +118,110 @@ def neighbor_table(points: Points, k: int, effort: Effort = EXACT) -> DataFrame:
 class _Host:
     """The residents of one cell, cut into leaves."""
 
-    def __init__(self, residents: pa.RecordBatch):
+    def __init__(self, leaf_size: int, residents: pa.RecordBatch):
         self.residents = residents.sort_by("id")
         self.points, self.sides = to_matrix(self.residents["features"]), self.residents["side"].to_numpy()
-        self.leaves = Leaves.of(self.points, POINTS_PER_LEAF) if len(residents) else None
-
-    def nearest(self, search: _Search, visitors: Rows, radii: np.ndarray, columns: list[str]) -> Rows:
-        """These ``columns`` of the visitors, with lists of their nearest residents within their radii."""
+        self.leaves = Leaves.of(self.points, leaf_size) if len(residents) else None
+        self.sieves = [Sieve(self.points[members]) for members in self.leaves.members] if self.leaves else []
+
+    def nearest(
+        self, search: _Search, visitors: pa.RecordBatch, waves: Sequence[float]
+    ) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+        """The visitors' nearest residents within their ``radius``: whose each one is, and its distance and details."""
+        radii = visitors["radius"].to_numpy()
+        (query, point), _ = self.shortlist(search, visitors, radii, waves)
+        distances = exact_distances(to_matrix(visitors["features"]), self.points, (query, point))
+        within = distances <= radii[query]
+        details = {name: self.residents[name].to_numpy()[point[within]] for name in search.details}
+        return query[within], {"distances": distances[within], **details}
+
+    def shortlist(
+        self, search: _Search, visitors: pa.RecordBatch, radii: np.ndarray, waves: Sequence[float]
+    ) -> tuple[Pairs, np.ndarray]:
+        """The pairs that can still be among the nearest after these ``waves`` of leaves, and the tightened radii."""
+        found = np.empty(0, int), np.empty(0, int), np.empty(0), np.empty(0)
+        if not self.leaves:
+            return found[:2], radii
         queries = to_matrix(visitors["features"])
-        query, point, distances = np.empty(0, int), np.empty(0, int), np.empty(0)
-        if self.leaves:
-            rotated = queries @ self.leaves.rotation
-            gaps, ranks = self.leaves.squared_gaps(rotated), self.leaves.ranks(rotated)
-            sides = visitors["side"].to_numpy() if search.skips_own_side else None
-            n_leaves = min(search.effort.leaves or math.inf, len(self.leaves.members))
-            for start, end in pairwise([0, *(wave for wave in WAVES if wave < n_leaves), n_leaves]):
-                radii = np.minimum(radii, _kth_distances(query, distances, search.k, len(queries)))
-                wanted = (start <= ranks) & (ranks < end) & (gaps <= squared_reach(rotated, radii)[:, None])
-                pairs = self._pairs(queries, sides, radii, wanted, search.k)
-                kept = distances <= radii[query]
-                query, point = np.r_[query[kept], pairs[0]], np.r_[point[kept], pairs[1]]
-                distances = np.r_[distances[kept], exact_distances(queries, self.points, pairs)]
-        details = {name: self.residents[name].to_numpy()[point] for name in search.details}
-        return _keep_nearest(visitors.select(columns), query, {"distances": distances, **details}, search.k)
-
-    def _pairs(
+        rotated = queries @ self.leaves.rotation
+        gaps, ranks = self.leaves.squared_gaps(rotated), self.leaves.ranks(rotated)
+        sides = visitors["side"].to_numpy() if search.skips_own_side else None
+        n_leaves = min(search.effort.leaves or math.inf, len(self.sieves), waves[-1])
+        for start, end in pairwise([0, *(wave for wave in waves if wave < n_leaves), n_leaves]):
+            wanted = (start <= ranks) & (ranks < end) & (gaps <= squared_reach(rotated, radii))
+            more = self._candidates(queries, sides, radii, wanted, search.k)
+            query, point, squared, error = map(np.concatenate, zip(found, *more))
+            radii = np.fmin(radii, np.sqrt(_kth_bounds(query, squared + error, search.k, len(queries))))
+            kept = np.flatnonzero(squared - error <= np.square(radii)[query])
+            found = query[kept], point[kept], squared[kept], error[kept]
+        return found[:2], radii
+
+    def _candidates(
         self, queries: np.ndarray, sides: np.ndarray | None, radii: np.ndarray, wanted: np.ndarray, k: int
-    ) -> Pairs:
+    ) -> Iterator[Candidates]:
         """Queries and the residents of their ``wanted`` leaves that may be among their ``k`` nearest."""
-        found = [np.empty((2, 0), int)]
-        for members, askers in zip(self.leaves.members, map(np.flatnonzero, wanted.T)):
-            own, others, reach = queries[askers], self.points[members], radii[askers]
+        for members, sieve, askers in zip(self.leaves.members, self.sieves, map(np.flatnonzero, wanted)):
+            if not len(askers):
+                continue
+            own, reach = queries.take(askers, axis=0), radii[askers]
             if (unbounded := np.isinf(reach)).any():
                 groups = None if sides is None else (sides[askers[unbounded]], self.sides[members])
-                reach[unbounded] = kth_distance_bound(own[unbounded], others, k, groups)
-            found += [(askers[query], members[point]) for query, point in pairs_within(own, others, reach)]
-        query, point = np.hstack(found)
-        apart = slice(None) if sides is None else sides[query] != self.sides[point]
-        return query[apart], point[apart]
+                reach[unbounded] = kth_distance_bound(own[unbounded], sieve.points, k, groups)
+            for asker, member, squared, error in sieve.candidates(own, np.square(reach)):
+                query, point = askers[asker], members[member]
+                apart = slice(None) if sides is None else np.flatnonzero(sides[query] != self.sides[point])
+                yield query[apart], point[apart], squared[apart], error[apart]
+
+
+def _sort_keys(query: np.ndarray, values: np.ndarray, query_bits: int) -> np.ndarray:
+    """Integers that sort by query and then by a value that is not negative, whose last ``query_bits`` are lost."""
+    return (query << (63 - query_bits)) | (values.view(np.int64) >> query_bits)
 
 
-def _kth_distances(query: np.ndarray, distances: np.ndarray, k: int, n_queries: int) -> np.ndarray:
-    """Each query's k-th smallest distance, or infinity if it has fewer."""
-    in_order = np.append(np.sort(query + 1j * distances).imag, np.inf)
-    counts = np.bincount(query, minlength=n_queries)
-    return in_order[np.where(counts >= k, np.cumsum(counts) - counts + k - 1, -1)]
+def _kth_bounds(query: np.ndarray, values: np.ndarray, k: int, n_queries: int) -> np.ndarray:
+    """Each query's k-th smallest value, rounded up in its last digits, or infinity if it has fewer."""
+    bits = n_queries.bit_length()
+    counts, bounds = np.bincount(query, minlength=n_queries), np.full(n_queries, np.inf)
+    keys = np.sort(_sort_keys(query, values, bits))[(np.cumsum(counts) - counts + k - 1)[counts >= k]]
+    bounds[counts >= k] = ((keys % (1 << (63 - bits)) + 1) << bits).view(np.float64)
+    return bounds
 
 
-def _search_home(search: _Search, host: _Host, visitors: pa.RecordBatch) -> pa.RecordBatch:
-    return host.nearest(search, visitors, np.full(len(visitors), np.inf), ["features", "side", "cell", "id"])
+def _look_around(search: _Search, columns: list[str], host: _Host, visitors: pa.RecordBatch) -> pa.RecordBatch:
+    _, radii = host.shortlist(search, visitors, np.full(len(visitors), np.inf), WAVES)
+    return visitors.select(columns).append_column("radius", pa.array(radii))
 
 
 def _search_visited(search: _Search, host: _Host, visitors: pa.RecordBatch) -> pa.RecordBatch:
-    return _successful(host.nearest(search, visitors, visitors["radius"].to_numpy(), ["id"]))
+    query, candidates = host.nearest(search, visitors, [*WAVES, math.inf])
+    return _successful(_keep_nearest(visitors.select(["id", "origin"]), query, candidates, search.k))
 
 
-def _merge_candidates(search: _Search, found: pa.Table) -> pa.Table:
-    """One row per query, from one row per query and visited cell."""
-    _, first_rows, query_of_row = np.unique(found["id"].to_numpy(), return_index=True, return_inverse=True)
-    lists = {name: found[name].combine_chunks() for name in ("distances", *search.details)}
-    query = query_of_row[lists["distances"].value_parent_indices().to_numpy()]
-    candidates = {name: column.flatten().to_numpy() for name, column in lists.items()}
-    return _successful(_keep_nearest(found.select(["id"]).take(first_rows), query, candidates, search.k))
+def _search_home(search: _Search, columns: list[str], host: _Host, rows: pa.RecordBatch) -> pa.RecordBatch:
+    """One row per query, from its own row and one row for each cell from which it brought candidates."""
+    askers = rows.filter(rows["radius"].is_valid())
+    ids, first_rows, query_of_asker = np.unique(askers["id"], return_index=True, return_inverse=True)
+    asker, own = host.nearest(search, askers, [math.inf])
+    lengths = rows["brought_distances"].value_lengths().fill_null(0).to_numpy()
+    query = np.r_[query_of_asker[asker], np.repeat(np.searchsorted(ids, rows["id"]), lengths)]
+    candidates = {name: np.r_[values, rows[f"brought_{name}"].flatten().to_numpy()] for name, values in own.items()}
+    return _successful(_keep_nearest(askers.select(columns).take(first_rows), query, candidates, search.k))
 
 
-def _successful(queries: Rows) -> Rows:
+def _successful(queries: pa.RecordBatch) -> pa.RecordBatch:
     return queries.filter(pc.list_value_length(queries["distances"]).to_numpy() > 0)
 
 
-def _keep_nearest(queries: Rows, query: np.ndarray, candidates: Mapping[str, np.ndarray], k: int) -> Rows:
+def _keep_nearest(
+    queries: pa.RecordBatch, query: np.ndarray, candidates: Mapping[str, np.ndarray], k: int
+) -> pa.RecordBatch:
     """The ``queries`` with lists of their ``k`` nearest candidates. ``query`` says whose each one is."""
-    # Complex numbers sort by their real part first, several times faster than a sort on two keys.
-    keys = query + 1j * candidates["distances"]
-    order = keys.argsort(kind="stable")
+    keys = _sort_keys(query, candidates["distances"], len(queries).bit_length())
+    order = keys.argsort()
     same_as_next = np.diff(keys[order]) == 0
-    tied = np.flatnonzero(np.r_[same_as_next, False] | np.r_[False, same_as_next])
-    order[tied] = order[tied][np.lexsort((candidates["neighbor_ids"][order[tied]], keys[order[tied]]))]
+    places = np.flatnonzero(np.r_[same_as_next, False] | np.r_[False, same_as_next])
+    tied = order[places]
+    order[places] = tied[np.lexsort((candidates["neighbor_ids"][tied], candidates["distances"][tied], keys[tied]))]
 
     counts = np.bincount(query, minlength=len(queries))
     ranks = np.arange(len(order)) - np.repeat(np.cumsum(counts) - counts, counts)

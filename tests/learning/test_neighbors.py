@@ -3,9 +3,10 @@
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tallyhouse.learning import cells, components, neighbors, silhouette
+from tallyhouse.learning import cells, components, neighbors, silhouette, vectors
 from tallyhouse.learning.components import connected_components
 from tallyhouse.learning.dbscan import dbscan
 from tallyhouse.learning.knn import knn_classify
@@ -123,3 +124,29 @@ def test_silhouettes_measure_each_pair_of_blocks_once(spark, with_copies, monkey
     scored = silhouette.silhouettes(points.frame(spark)).select("id", "silhouette")
     assert_rows(scored, zip(points.ids.tolist(), points.silhouettes(points.labels)))
     assert sorted(map(sorted, meetings)) == [[low, high] for low in range(blocks) for high in range(low, blocks)]
+
+
+@pytest.mark.parametrize("scale", [1e-25, 1.0, 1e25])
+def test_a_search_measures_little_more_than_the_neighbors_it_returns(monkeypatch, scale):
+    def counted(first, second, pairs):
+        measured.append(len(pairs[0]))
+        return exact_distances(first, second, pairs)
+
+    measured, exact_distances = [], vectors.exact_distances
+    for module in (neighbors, vectors):
+        monkeypatch.setattr(module, "exact_distances", counted)
+    points = Specimens.of(np.random.default_rng(7).normal(1000, 1, (3000, 12)) * scale)
+    columns = dict.fromkeys(["id", "side", "neighbor_ids", "origin"], points.ids)
+    rows = pa.record_batch({**columns, "features": vectors.from_matrix(points.features), "radius": [np.inf] * 3000})
+    search = neighbors._Search(20, neighbors.EXACT, ["neighbor_ids"], skips_own_side=True)
+    found = neighbors._search_visited(search, neighbors._Host(64, rows), rows[:300])
+    assert found["neighbor_ids"].to_pylist() == points.ids[points.nearest(points.features[:300], 21)[:, 1:]].tolist()
+    assert sum(measured) <= 1.05 * 20 * 300
+
+
+def test_a_radius_parts_pairs_that_single_precision_cannot_tell_apart():
+    chance = np.random.default_rng(14)
+    directions, inside = chance.normal(size=(2000, 12)), chance.random(2000) < 0.5
+    lengths = np.where(inside, 1 - 1e-12, 1 + 1e-12) / np.linalg.norm(directions, axis=1)
+    pairs = vectors.pairs_within(np.full((1, 12), 3.0), 3 + directions * lengths[:, None], 1.0)
+    assert sorted(np.concatenate([point for _, point in pairs])) == np.flatnonzero(inside).tolist()
