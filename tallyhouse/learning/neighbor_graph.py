@@ -3,19 +3,25 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import named
+from tallyhouse.learning.cells import map_cells, parcels
 from tallyhouse.learning.neighbors import nearest_neighbors
-from tallyhouse.learning.points import Points
-from tallyhouse.learning.vectors import from_matrix, to_matrix
+from tallyhouse.learning.points import MIN_POINTS_PER_TASK, Points
+from tallyhouse.learning.vectors import flattened, to_matrix
+from tallyhouse.runtime import task_count
 
 # A neighbourhood counts the point itself.
 NEIGHBORHOOD = 60
+EDGES_PER_PART = 1_000_000
+
+_EDGES = "cell int, ids array<bigint>, others array<bigint>, weights array<double>"
+_HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def directed_weights(distances: np.ndarray, neighborhood: int) -> np.ndarray:
@@ -44,13 +50,25 @@ def fuzzy_graph(points: Points, neighborhood: int = NEIGHBORHOOD) -> DataFrame:
 
     Its ``weight`` is the fuzzy union ``a + b - a * b`` of the two directed weights.
     """
+    parts = task_count(points.spark, points.count * neighborhood, EDGES_PER_PART)
+    parts = min(parts, points.count // MIN_POINTS_PER_TASK + 1)
+    edges = nearest_neighbors(points, neighborhood - 1).mapInArrow(partial(_edges_by_part, neighborhood, parts), _EDGES)
+    return map_cells(edges, parts, _unite_directions, "id_a bigint, id_b bigint, weight double")
+
+
+def _edges_by_part(neighborhood: int, parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Address every weighted edge by a hash of its smaller id, so that the two directions of a pair meet."""
+    for batch in filter(len, batches):
+        weights = directed_weights(to_matrix(batch["distances"]), neighborhood)
+        ids, others = np.repeat(batch["id"].to_numpy(), weights.shape[1]), flattened(batch["neighbor_ids"])
+        hashes = (np.minimum(ids, others).view(np.uint64) * _HASH_MULTIPLIER) >> 32
+        yield parcels((hashes.view(np.int64) * parts) >> 32, ids=ids, others=others, weights=weights.ravel())
 
-    def weigh(distances: pa.Array) -> pa.Array:
-        return from_matrix(directed_weights(to_matrix(distances), neighborhood))
 
-    return (
-        nearest_neighbors(points, neighborhood - 1)
-        .select("*", F.posexplode(F.arrow_udf(weigh, "array<double>")("distances")).alias("place", "weight"))
-        .groupBy(*named(id_a="least(id, neighbor_ids[place])", id_b="greatest(id, neighbor_ids[place])"))
-        .agg(*named(weight="sum(weight) - if(count(*) = 2, min(weight) * max(weight), 0)"))
-    )
+def _unite_directions(edges: pa.Table) -> pa.Table:
+    ids, others, weights = (flattened(edges[name]) for name in ("ids", "others", "weights"))
+    directed = pa.table({"id_a": np.minimum(ids, others), "id_b": np.maximum(ids, others), "weight": weights})
+    totals = ("sum", "product", "count")
+    pairs = directed.group_by(["id_a", "id_b"], use_threads=False).aggregate([("weight", total) for total in totals])
+    sums, products, counts = (pairs[f"weight_{total}"].to_numpy() for total in totals)
+    return pairs.select(["id_a", "id_b"]).append_column("weight", pa.array(sums - np.where(counts == 2, products, 0)))

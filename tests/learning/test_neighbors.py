@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallyhouse.learning import cells, components, neighbors, silhouette, vectors
+from tallyhouse.learning import cells, components, neighbor_graph, neighbors, silhouette, vectors
 from tallyhouse.learning.components import connected_components
 from tallyhouse.learning.dbscan import dbscan
 from tallyhouse.learning.knn import knn_classify
@@ -150,3 +150,22 @@ def test_a_radius_parts_pairs_that_single_precision_cannot_tell_apart():
     lengths = np.where(inside, 1 - 1e-12, 1 + 1e-12) / np.linalg.norm(directions, axis=1)
     pairs = vectors.pairs_within(np.full((1, 12), 3.0), 3 + directions * lengths[:, None], 1.0)
     assert sorted(np.concatenate([point for _, point in pairs])) == np.flatnonzero(inside).tolist()
+
+
+def test_the_edges_of_the_graph_travel_in_bulk_and_still_meet_their_reverse(spark, monkeypatch):
+    def recorded(edges, *rest):
+        shuffled.append(edges.count())
+        return cells.map_cells(edges, *rest)
+
+    points, shuffled = Specimens.of(np.random.default_rng(15).normal(size=(150, 4))), []
+    monkeypatch.setattr(neighbor_graph, "map_cells", recorded)
+    monkeypatch.setattr(neighbor_graph, "MIN_POINTS_PER_TASK", 60)
+    nearest = points.nearest(points.features, 60)[:, 1:]
+    distances = np.linalg.norm(points.features[nearest] - points.features[:, None], axis=2)
+    directed = np.zeros((150, 150))
+    np.put_along_axis(directed, nearest, neighbor_graph.directed_weights(distances, 60), axis=1)
+    united = np.triu(directed + directed.T - directed * directed.T)
+    first, second = np.nonzero(united)
+    expected = zip(points.ids[first].tolist(), points.ids[second].tolist(), united[first, second].tolist())
+    assert_rows(fuzzy_graph(Points.of(points.frame(spark))), expected)
+    assert shuffled[0] < len(points)
