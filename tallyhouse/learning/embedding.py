@@ -2,7 +2,7 @@
 
 UMAP moves one point at a time in shared memory. Here the graph is cut into cells. Every cell moves
 its own points for a number of epochs while the rest of the map stands still, and the cells then
-exchange positions through a shuffle.
+exchange positions through a shuffle. The graph itself stays where it is.
 """
 
 from __future__ import annotations
@@ -14,20 +14,22 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
-from tallyhouse.learning.cells import Cells, group_cells, map_cells
+from tallyhouse.learning.cells import Cells, group_cells, map_cells, parcels, spread_cells
 from tallyhouse.learning.neighbor_graph import NEIGHBORHOOD, directed_weights
 from tallyhouse.learning.neighbors import EXACT, Effort, nearest_neighbors
 from tallyhouse.learning.points import Points
 from tallyhouse.learning.scoring import linear_formula
-from tallyhouse.learning.vectors import flattened, from_matrix, to_lists, to_matrix
+from tallyhouse.learning.vectors import flattened, to_lists, to_matrix
 from tallyhouse.runtime import materialize
 
 EPOCHS = 80
-MIN_EXCHANGES = 4
+EXCHANGES = 4
 FIRST_STEP = 2.5
 # The starting map is the principal plane, scaled to this deviation along its first axis.
 START_SPREAD = 5.0
@@ -35,10 +37,14 @@ START_SPREAD = 5.0
 REPELLERS = 16
 REPULSION = 5.0
 MAX_PUSH = 4.0
+TIES_PER_ROW = 65_536
 
 _POSITIONS = "id bigint, x double, y double"
 _EDGES = "cell int, ids array<bigint>, others array<bigint>, weights array<float>"
-_TIES = "cell int, own array<bigint>, watched array<bigint>, heads array<int>, tails array<int>, weights array<float>"
+_TIES = (
+    "cell int, part int, own array<bigint>, watched array<bigint>, "
+    "counts array<int>, tails array<int>, weights array<float>"
+)
 
 
 def embed(
@@ -48,25 +54,29 @@ def embed(
     if points.count < 2:
         return points.rows.select("id", *named(x="0D", y="0D"))
     cells = Cells.around(points)
-    placed = replace(points, rows=materialize(cells.with_home(points.rows)))
+    placed = replace(points, rows=materialize(cells.with_home(points.rows).withColumnRenamed("cell", "home")))
     # A cell gets its points' own edges and those that lead to them, and geometry limits how many can.
-    lists = nearest_neighbors(placed, neighborhood - 1, carry=["cell"], effort=effort)
-    homes = placed.rows.select("id", *named(home="cell"))
-    edges = lists.join(homes, "id").mapInArrow(partial(_edges_by_cell, neighborhood), _EDGES)
-    ties = materialize(map_cells(edges, cells.count, _pack_ties, _TIES))
+    lists = nearest_neighbors(placed, neighborhood - 1, carry=["home"], effort=effort, keep=["home"])
+    edges = lists.mapInArrow(partial(_edges_by_cell, neighborhood), _EDGES)
+    # Unlike a checkpoint, a cached table is known to be dealt by cell, once it has been computed.
+    ties = spread_cells(map_cells(edges, cells.count, _pack_ties, _TIES), cells.count).persist(StorageLevel.DISK_ONLY)
+    try:
+        ties.count()
+        return _lay_out(ties, cells.count, _principal_plane(points), _Forces.fit(min_distance), seed)
+    finally:
+        ties.unpersist()
+
+
+def _lay_out(ties: DataFrame, n_cells: int, positions: DataFrame, forces: _Forces, seed: int) -> DataFrame:
+    """The positions after all epochs."""
     watched = ties.select("cell", F.explode("watched").alias("id"))
-
-    positions = _principal_plane(points)
-    forces = _Forces.fit(min_distance)
-    # The more often space is cut, the more ties lead out of a cell and the sooner its view grows stale.
-    exchanges = max(MIN_EXCHANGES, cells.depth + 1)
-    for exchange in range(exchanges):
-        epochs = range(exchange * EPOCHS // exchanges, (exchange + 1) * EPOCHS // exchanges)
+    for exchange in range(EXCHANGES):
+        epochs = range(exchange * EPOCHS // EXCHANGES, (exchange + 1) * EPOCHS // EXCHANGES)
         # Besides the points it watches, every cell is sent a fresh random share of all points as repellers.
-        random_cell = f"int(pmod(xxhash64(id, {seed:d}, {exchange}), {cells.count}))"
+        random_cell = f"int(pmod(xxhash64(id, {seed:d}, {exchange}), {n_cells}))"
         repellers = positions.select("*", *named(cell=random_cell, repels="true"))
         sent = repellers.unionByName(watched.join(positions, "id", "left").select("*", *named(repels="false")))
-        by_cell = group_cells(ties, cells.count).cogroup(group_cells(sent, cells.count))
+        by_cell = ties.groupBy("cell").cogroup(group_cells(sent, n_cells))
         positions = materialize(by_cell.applyInArrow(partial(_relax, forces, seed, epochs), _POSITIONS))
     return positions
 
@@ -116,32 +126,44 @@ class _Forces:
 
 
 def _edges_by_cell(neighborhood: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Address every weighted edge to the cells of both its ends, as one row of lists per batch and cell."""
-    for batch in batches:
+    """Address every weighted edge to the cell of its start and, turned round, to that of its end if it is another."""
+    for batch in filter(len, batches):
         weights = directed_weights(to_matrix(batch["distances"]), neighborhood).astype(np.float32)
         ids, homes = (np.repeat(batch[name].to_numpy(), weights.shape[1]) for name in ("id", "home"))
-        others = flattened(batch["neighbor_ids"])
-        edges = {"ids": np.r_[ids, others], "others": np.r_[others, ids], "weights": np.tile(weights.ravel(), 2)}
-        addresses = np.r_[homes, flattened(batch["neighbor_cells"])]
-        order = addresses.argsort(kind="stable")
-        cells, counts = np.unique(addresses, return_counts=True)
-        yield pa.record_batch({"cell": cells, **{name: to_lists(each[order], counts) for name, each in edges.items()}})
+        others, other_homes = flattened(batch["neighbor_ids"]), flattened(batch["neighbor_homes"])
+        leaving = np.flatnonzero(homes != other_homes)
+        yield parcels(
+            np.r_[homes, other_homes[leaving]],
+            ids=np.r_[ids, others[leaving]],
+            others=np.r_[others, ids[leaving]],
+            weights=np.r_[weights.ravel(), weights.take(leaving)],
+        )
 
 
 def _pack_ties(edges: pa.Table) -> pa.Table:
-    """One row with a cell's whole share of the graph, numbered so that no exchange has to do it again.
+    """A cell's whole share of the graph, numbered so that no exchange has to do it again.
 
-    ``watched`` lists the ids that it involves. A tie joins the ``heads``-th of the ``own`` points to
-    the ``tails``-th watched one, and its weight is the fuzzy union of the pair's two directions.
+    Each column is one list, continued from ``part`` to part. ``watched`` lists the ids that the cell involves. The
+    ``own`` points have ``counts`` ties each. A tie leads to the ``tails``-th watched point, and its weight is the
+    fuzzy union of the pair's two directions.
     """
-    own, heads = np.unique(flattened(edges["ids"]), return_inverse=True)
-    watched, tails = np.unique(np.r_[flattened(edges["others"]), own], return_inverse=True)
-    pairs, pair_nos = np.unique(heads * len(watched) + tails[: len(heads)], return_inverse=True)
-    untied = np.ones(len(pairs), np.float32)
-    np.multiply.at(untied, pair_nos, 1 - flattened(edges["weights"]))
-    heads, tails = np.array(np.divmod(pairs, len(watched)), np.int32)
-    lists = {"own": own, "watched": watched, "heads": heads, "tails": tails, "weights": 1 - untied}
-    return pa.table({"cell": edges["cell"][:1], **{name: from_matrix(values[None]) for name, values in lists.items()}})
+    ids, others = pc.list_flatten(edges["ids"]), pc.list_flatten(edges["others"])
+    own = np.sort(ids.unique())
+    watched = np.union1d(others.unique(), own)
+    heads, tails = (pc.index_in(ends, pa.array(watched)).to_numpy() for ends in (ids, others))
+    is_own, size = np.isin(watched, own), np.int64(len(watched))
+    inner, untied = is_own[tails], 1 - flattened(edges["weights"])
+    pairs = np.r_[heads * size + tails, tails[inner] * size + heads[inner]]
+    untied = np.r_[untied, untied[inner]][pairs.argsort()]
+    pairs.sort()
+    firsts = np.flatnonzero(np.r_[True, pairs[1:] != pairs[:-1]])
+    pairs, weights = pairs[firsts], 1 - np.multiply.reduceat(untied, firsts)
+    counts, tails = np.bincount(pairs // size, minlength=size)[is_own].astype(np.int32), (pairs % size).astype(np.int32)
+
+    parts = math.ceil(len(pairs) / TIES_PER_ROW)
+    lists = {"own": own, "watched": watched, "counts": counts, "tails": tails, "weights": weights}
+    cut = {name: to_lists(each, np.diff(np.arange(parts + 1) * len(each) // parts)) for name, each in lists.items()}
+    return pa.table({"cell": pa.repeat(edges["cell"][0], parts), "part": np.arange(parts, dtype=np.int32), **cut})
 
 
 def _relax(forces: _Forces, seed: int, epochs: range, ties: pa.Table, sent: pa.Table) -> pa.Table:
@@ -153,7 +175,9 @@ def _relax(forces: _Forces, seed: int, epochs: range, ties: pa.Table, sent: pa.T
     repels = sent["repels"].to_numpy()
     positions, repellers = places[~repels], places[repels]
 
-    own_ids, heads, tails, weights = (flattened(ties[name]) for name in ("own", "heads", "tails", "weights"))
+    ties = ties.sort_by("part")
+    own_ids, counts, tails, weights = (flattened(ties[name]) for name in ("own", "counts", "tails", "weights"))
+    heads = np.repeat(np.arange(len(own_ids), dtype=np.int32), counts)
     own = np.searchsorted(flattened(ties["watched"]), own_ids)
     degrees = np.bincount(heads, weights)
     chance = np.random.default_rng([seed, epochs.start, ties["cell"][0].as_py()])

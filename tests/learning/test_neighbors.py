@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallyhouse.learning import cells, components, neighbor_graph, neighbors, silhouette, vectors
+from tallyhouse.learning import cells, components, embedding, neighbor_graph, neighbors, silhouette, vectors
 from tallyhouse.learning.components import connected_components
 from tallyhouse.learning.dbscan import dbscan
 from tallyhouse.learning.knn import knn_classify
@@ -169,3 +169,25 @@ def test_the_edges_of_the_graph_travel_in_bulk_and_still_meet_their_reverse(spar
     expected = zip(points.ids[first].tolist(), points.ids[second].tolist(), united[first, second].tolist())
     assert_rows(fuzzy_graph(Points.of(points.frame(spark))), expected)
     assert shuffled[0] < len(points)
+
+
+def shuffled_columns(plan):
+    """The names of all columns that a physical plan shuffles, apart from those inside its cached tables."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_columns(plan.initialPlan())
+    own = set(plan.schema().fieldNames()) if plan.nodeName() == "Exchange" else set()
+    return own.union(*(shuffled_columns(plan.children().apply(no)) for no in range(plan.children().size())))
+
+
+def test_the_cells_of_a_map_exchange_only_positions_and_equally_often_however_many_they_are(spark, monkeypatch):
+    def recorded(df):
+        if "x" in df.columns:
+            exchanges.append(shuffled_columns(df._jdf.queryExecution().executedPlan()))
+        return materialize(df)
+
+    exchanges, materialize = [], embedding.materialize
+    monkeypatch.setattr(embedding, "materialize", recorded)
+    points = Specimens.of(np.random.default_rng(16).normal(size=(150, 4)))
+    positions = embedding.embed(Points.of(points.frame(spark)), seed=1).toPandas()
+    assert sorted(positions["id"]) == points.ids.tolist() and np.isfinite(positions).all(axis=None)
+    assert exchanges == [{"id", "x", "y", "cell", "repels"}] * 4
