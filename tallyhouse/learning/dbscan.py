@@ -1,11 +1,13 @@
 """Exact DBSCAN without a table of neighbouring pairs, which would grow with the square of the density.
 
 Every cell settles what it can alone. Points visit nearby cells only for what is still open, and
-bring back a count or the names of the clusters that they touch.
+bring back a count or the names of the clusters that they touch. Cells are large, so that few lie
+within the radius, and inside a task they are cut into leaves, so that few points are compared.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tallyhouse.functions.columns import named
+from tallyhouse.learning.boxes import Leaves, squared_reach
 from tallyhouse.learning.cells import Cells, map_cells, visit_cells
 from tallyhouse.learning.components import connected_components, join_roots
 from tallyhouse.learning.points import Points
@@ -23,8 +26,10 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.runtime import local_frame, materialize
 
 NOISE = -1
-# With more cells than this, one core point in SCOUT_SPACING goes ahead of the others.
+POINTS_PER_LEAF = 1024
+# With more cells or more points than this, one core point in SCOUT_SPACING goes ahead of the others.
 SCOUTING_FROM_CELLS = 16
+SCOUTING_FROM_POINTS = 65_536
 SCOUT_SPACING = 256
 
 
@@ -39,7 +44,7 @@ def dbscan(points: Points, radius: float, min_points: int) -> DataFrame:
         return local_frame(points.spark, "id bigint, point_role string, cluster_id bigint", [])
     cells = Cells.around(points)
     counted = materialize(_mark_cores(points, cells, radius, min_points))
-    cores = _partial_clusters(counted.where("is_core").select("id", "features", "cell"), cells, radius)
+    cores = _partial_clusters(counted.where("is_core").select("id", "features", "cell"), cells, radius, points.count)
     others = counted.where("NOT is_core")
 
     # One last set of visits both completes the clusters and finds the borders.
@@ -62,11 +67,13 @@ def dbscan(points: Points, radius: float, min_points: int) -> DataFrame:
 def _mark_cores(points: Points, cells: Cells, radius: float, min_points: int) -> DataFrame:
     """Add ``cell``, ``is_core`` and, for the other points, the few cells that hold their neighbours."""
     located = cells.with_home(points.rows.select("id", "features"))
-    located = materialize(map_cells(located, cells.count, partial(_count_at_home, radius), _plus(located, "at_home")))
+    count_at_home = partial(_count_at_home, radius, min_points)
+    located = materialize(map_cells(located, cells.count, count_at_home, _plus(located, "at_home")))
 
     visits = _to_nearby_cells(located.where(F.col("at_home") < min_points), cells, radius)
+    schema = "id bigint, cell int, found bigint"
     elsewhere = (
-        visit_cells(located, visits, cells.count, partial(_count_visited, radius), "id bigint, cell int, found bigint")
+        visit_cells(located, visits, cells.count, partial(_count_visited, radius), schema, _Residents)
         .groupBy("id")
         .agg(*named(elsewhere="sum(found)", other_cells="collect_list(cell)"))
     )
@@ -77,14 +84,14 @@ def _mark_cores(points: Points, cells: Cells, radius: float, min_points: int) ->
     return located.join(elsewhere, "id", "left").select("id", "features", "cell", *verdict)
 
 
-def _partial_clusters(cores: DataFrame, cells: Cells, radius: float) -> DataFrame:
+def _partial_clusters(cores: DataFrame, cells: Cells, radius: float, n_points: int) -> DataFrame:
     """Add a provisional ``cluster_id``, from the chains inside each cell.
 
-    With many cells, a few scouts then join most of these pieces. That only saves work: whatever they
+    In a large table, a few scouts then join most of these pieces. That only saves work: whatever they
     miss is found by the visits of all core points that follow.
     """
     linked = materialize(map_cells(cores, cells.count, partial(_link_at_home, radius), _plus(cores, "cluster_id")))
-    if cells.count <= SCOUTING_FROM_CELLS:
+    if cells.count <= SCOUTING_FROM_CELLS and n_points <= SCOUTING_FROM_POINTS:
         return linked
     scouts = _to_nearby_cells(linked.where(f"pmod(xxhash64(id), {SCOUT_SPACING}) = 0"), cells, radius)
     return materialize(_renamed(linked, _merges(_contacts(linked, _as_core_visits(scouts), cells, radius))))
@@ -116,7 +123,7 @@ def _as_core_visits(cores: DataFrame) -> DataFrame:
 def _contacts(cores: DataFrame, visits: DataFrame, cells: Cells, radius: float) -> DataFrame:
     """Each ``cluster_id`` that a ``source`` touches. A source is a core visitor's cluster or another visitor's id."""
     schema = "source bigint, is_core boolean, cluster_id bigint"
-    return visit_cells(cores.drop("id"), visits, cells.count, partial(_find_contacts, radius), schema)
+    return visit_cells(cores.drop("id"), visits, cells.count, partial(_find_contacts, radius), schema, _Residents)
 
 
 def _merges(contacts: DataFrame) -> DataFrame:
@@ -134,6 +141,45 @@ def _plus(df: DataFrame, name: str) -> StructType:
     return StructType([*df.schema, StructField(name, LongType())])
 
 
+class _Residents:
+    """The ``rows`` of one cell, with the row numbers of each leaf as its ``members``."""
+
+    def __init__(self, rows: pa.RecordBatch | pa.Table):
+        self.rows, self.points = rows, to_matrix(rows["features"])
+        self._leaves = Leaves.of(self.points, POINTS_PER_LEAF) if len(rows) else None
+        self.members = self._leaves.members if self._leaves else []
+
+    def counts(self, queries: np.ndarray, radius: float) -> np.ndarray:
+        """How many residents lie within the radius of each query."""
+        counts = np.zeros(len(queries), np.int64)
+        for askers, members in self._within_reach(queries, radius):
+            counts[askers] += _neighbor_counts(queries[askers], self.points[members], radius)
+        return counts
+
+    def pairs_across(
+        self, queries: np.ndarray, query_groups: np.ndarray, groups: np.ndarray, radius: float
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Queries and residents within the radius: all pairs of different groups, and some others.
+
+        The groups are read anew for every leaf, so the caller may merge them on the way.
+        """
+        for askers, members in self._within_reach(queries, radius):
+            # In a dense region nearly all pairs lie within one cluster, and tell nothing.
+            names, sizes = np.unique(query_groups[askers], return_counts=True)
+            commonest = names[sizes.argmax()]
+            usual, foreign = query_groups[askers] == commonest, groups[members] != commonest
+            for own, others in ((askers[usual], members[foreign]), (askers[~usual], members)):
+                for query, point in pairs_within(queries[own], self.points[others], radius):
+                    yield own[query], others[point]
+
+    def _within_reach(self, queries: np.ndarray, radius: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each leaf whose box lies within the radius of any query, these queries and its members."""
+        if self._leaves:
+            rotated = queries @ self._leaves.rotation
+            reached = self._leaves.squared_gaps(rotated) <= squared_reach(rotated, radius)
+            yield from ((np.flatnonzero(near), members) for near, members in zip(reached, self.members) if near.any())
+
+
 def _neighbor_counts(queries: np.ndarray, points: np.ndarray, radius: float) -> np.ndarray:
     counts = np.zeros(len(queries), np.int64)
     for query, _ in pairs_within(queries, points, radius):
@@ -141,37 +187,37 @@ def _neighbor_counts(queries: np.ndarray, points: np.ndarray, radius: float) ->
     return counts
 
 
-def _count_at_home(radius: float, cell: pa.Table) -> pa.Table:
-    features = to_matrix(cell["features"])
-    return cell.append_column("at_home", pa.array(_neighbor_counts(features, features, radius)))
+def _count_at_home(radius: float, enough: int, cell: pa.Table) -> pa.Table:
+    """Add how many neighbours each point has ``at_home``. One that has ``enough`` in its own leaf looks no further."""
+    home, counts = _Residents(cell), np.zeros(len(cell), np.int64)
+    for members in home.members:
+        counts[members] = _neighbor_counts(home.points[members], home.points[members], radius)
+    counts[counts < enough] = home.counts(home.points[counts < enough], radius)
+    return cell.append_column("at_home", pa.array(counts))
 
 
-def _count_visited(radius: float, residents: pa.RecordBatch, visitors: pa.RecordBatch) -> pa.RecordBatch:
-    found = _neighbor_counts(to_matrix(visitors["features"]), to_matrix(residents["features"]), radius)
+def _count_visited(radius: float, residents: _Residents, visitors: pa.RecordBatch) -> pa.RecordBatch:
+    found = residents.counts(to_matrix(visitors["features"]), radius)
     return visitors.select(["id", "cell"]).append_column("found", pa.array(found)).filter(found > 0)
 
 
 def _link_at_home(radius: float, cell: pa.Table) -> pa.Table:
     cell = cell.sort_by("id")
-    features = to_matrix(cell["features"])
-    roots = np.arange(len(cell))
-    for first, second in pairs_within(features, features, radius):
-        roots = join_roots(roots, first, second)
+    home, roots = _Residents(cell), np.arange(len(cell))
+    for members in home.members:
+        for first, second in pairs_within(home.points[members], home.points[members], radius):
+            roots = join_roots(roots, members[first], members[second])
+    for first, second in home.pairs_across(home.points, roots, roots, radius):
+        roots[:] = join_roots(roots, first, second)
     return cell.append_column("cluster_id", cell["id"].take(roots))
 
 
-def _find_contacts(radius: float, cores: pa.RecordBatch, visitors: pa.RecordBatch) -> pa.RecordBatch:
-    sources, first_rows, source_nos = np.unique(visitors["source"].to_numpy(), return_index=True, return_inverse=True)
-    clusters, cluster_nos = np.unique(cores["cluster_id"].to_numpy(), return_inverse=True)
-    touching = np.zeros((len(sources), len(clusters)), bool)
-    queries, points = to_matrix(visitors["features"]), to_matrix(cores["features"])
-    # In a dense region nearly all pairs lie within one cluster, and tell nothing.
-    from_commonest = source_nos == np.bincount(source_nos).argmax()
-    foreign = clusters[cluster_nos] != sources[source_nos[from_commonest][0]]
-    for askers, hosts in ((from_commonest, foreign), (~from_commonest, slice(None))):
-        own_nos, other_nos = source_nos[askers], cluster_nos[hosts]
-        for visitor, core in pairs_within(queries[askers], points[hosts], radius):
-            touching[own_nos[visitor], other_nos[core]] = True
-    source, cluster = np.nonzero(touching)
+def _find_contacts(radius: float, cores: _Residents, visitors: pa.RecordBatch) -> pa.RecordBatch:
+    sources, cluster_ids = visitors["source"].to_numpy(), cores.rows["cluster_id"].to_numpy()
+    _, first_rows, source_nos = np.unique(sources, return_index=True, return_inverse=True)
+    clusters, cluster_nos = np.unique(cluster_ids, return_inverse=True)
+    pairs = cores.pairs_across(to_matrix(visitors["features"]), sources, cluster_ids, radius)
+    touching = [np.unique(cluster_nos[core] * len(sources) + source_nos[visitor]) for visitor, core in pairs]
+    cluster, source = np.divmod(np.unique(np.concatenate([np.empty(0, int), *touching])), len(sources))
     contacts = visitors.select(["source", "is_core"]).take(first_rows[source])
     return contacts.append_column("cluster_id", pa.array(clusters[cluster]))

@@ -1,10 +1,11 @@
 """Splits, metrics and models on small inputs with odd labels and extreme values."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyhouse import runtime
-from tallyhouse.learning import kmeans, metrics, newton, svm
+from tallyhouse.learning import dbscan, kmeans, metrics, newton, svm
 from tallyhouse.learning import points as points_module
 from tallyhouse.learning.distributions import Gaussian, KernelDensity, Parametric
 from tallyhouse.learning.kmeans import fit_kmeans
@@ -15,6 +16,7 @@ from tallyhouse.learning.points import Points
 from tallyhouse.learning.silhouette import mean_silhouettes
 from tallyhouse.learning.splits import train_test_split
 from tallyhouse.learning.svm import fit_svms, svm_classify
+from tallyhouse.learning.vectors import from_matrix
 from tallyhouse.learning.ward import ward_clusters
 from tallyhouse.plans.learning.classifiers import score_with_stored_model
 from tallyhouse.runtime import local_frame
@@ -203,3 +205,23 @@ def test_a_stored_model_scores_without_labels_and_its_logarithms_stay_finite(spa
     remote.write.parquet(str(tmp_path / "specimens.parquet"))
     later = score_with_stored_model(spark, str(tmp_path), model_dir=str(tmp_path)).toPandas()["log_probability"]
     assert later.max() == 0 and -np.inf < later.min() < -1000
+
+
+def test_density_clusters_are_exact_in_cells_of_several_leaves(spark, monkeypatch):
+    monkeypatch.setattr("tallyhouse.learning.cells.MIN_CELLS", 2)
+    points = Specimens.of(np.random.default_rng(17).random((5000, 3)))
+    assert_rows(dbscan.dbscan(Points.of(points.frame(spark)), 0.06, 5), points.dbscan(0.06, 5))
+
+
+def test_a_dense_cell_is_counted_and_linked_without_comparing_all_its_pairs(monkeypatch):
+    def counted(queries, points, radius):
+        compared.append(len(queries) * len(points))
+        return pairs_within(queries, points, radius)
+
+    compared, pairs_within, size = [], dbscan.pairs_within, 16_000
+    monkeypatch.setattr(dbscan, "pairs_within", counted)
+    cell = pa.table({"id": np.arange(size), "features": from_matrix(np.random.default_rng(18).random((size, 4)))})
+    assert dbscan._link_at_home(0.25, cell)["cluster_id"].to_pylist() == [0] * size
+    assert sum(compared) < size**2 / 4
+    assert min(dbscan._count_at_home(0.25, 5, cell)["at_home"].to_pylist()) >= 5
+    assert sum(compared) < size**2 / 3
