@@ -10,11 +10,35 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from tallyhouse.learning.vectors import distance_tiles
+from tallyhouse.learning.vectors import PAIRS_PER_TILE, distance_tiles
 
 KERNELS = ("linear", "rbf", "poly", "sigmoid")
 
 
+@dataclass(frozen=True)
+class Design:
+    """The coordinates of some rows, left as the product of their kernel ``values`` and a ``basis``, and a last 1.
+
+    Multiplying the two out costs more than all else in a pass, and only few rows ever need it.
+    """
+
+    values: np.ndarray
+    basis: np.ndarray
+
+    def scores(self, weights: np.ndarray) -> np.ndarray:
+        """For each row of ``weights``, its dot product with the coordinates of every row."""
+        return weights[:, :-1] @ self.basis.T @ self.values.T + weights[:, -1:]
+
+    def total(self, rows: np.ndarray, factors: np.ndarray) -> np.ndarray:
+        """The coordinates of these rows, times their ``factors`` and added up."""
+        return np.append(factors @ self.values[rows] @ self.basis, factors.sum())
+
+    def coordinates(self, rows: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """The coordinates of these rows."""
+        values = self.values[rows]
+        return np.column_stack([values @ self.basis, np.ones(len(values))])
+
+
 @dataclass(frozen=True)
 class FeatureMap:
     """Coordinates whose dot products approximate a kernel. The last one is 1, for an intercept."""
@@ -38,17 +62,33 @@ class FeatureMap:
         return cls(kernel, gamma, landmarks, directions[:, kept] / np.sqrt(strength[kept]))
 
     def __call__(self, points: np.ndarray) -> np.ndarray:
-        # Moving the origin to a landmark changes only the intercept, and keeps the equations well conditioned.
-        shifted = self._raw(points) - self._raw(self.landmarks[:1])
-        return np.column_stack([shifted @ self.basis, np.ones(len(points))])
+        return self.design(points).coordinates()
 
-    def _raw(self, points: np.ndarray) -> np.ndarray:
-        return points if self.kernel == "linear" else _kernel_values(self.kernel, self.gamma, points, self.landmarks)
+    def design(self, points: np.ndarray) -> Design:
+        """The coordinates of ``points``, not yet multiplied out."""
+        # Moving the origin to a landmark changes only the intercept, and keeps the equations well conditioned.
+        if self.kernel == "linear":
+            return Design(points - self.landmarks[:1], self.basis)
+        origin = _kernel_values(self.kernel, self.gamma, self.landmarks[:1], self.landmarks)
+        return Design(_kernel_values(self.kernel, self.gamma, points, self.landmarks, origin), self.basis)
 
 
-def _kernel_values(kernel: str, gamma: float, points: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
+def _kernel_values(
+    kernel: str, gamma: float, points: np.ndarray, landmarks: np.ndarray, less: np.ndarray | float = 0.0
+) -> np.ndarray:
+    """The kernel of each point and landmark, minus ``less``, worked out in tiles that stay in the processor's cache."""
+    values = np.empty((len(points), len(landmarks)))
     if kernel == "rbf":
-        tiles = [squared.copy() for _, squared in distance_tiles(points, landmarks)]
-        return np.exp(-gamma * np.vstack([np.empty((0, len(landmarks))), *tiles]))
-    products = points @ (gamma * landmarks.T)
-    return products * products * products if kernel == "poly" else np.tanh(products)
+        for rows, squared in distance_tiles(points, landmarks):
+            squared *= -gamma
+            np.subtract(np.exp(squared, out=squared), less, out=values[rows])
+        return values
+    step, scaled = PAIRS_PER_TILE // (2 * len(landmarks)) + 1, np.ascontiguousarray(gamma * landmarks.T)
+    for start in range(0, len(points), step):
+        tile = np.matmul(points[start : start + step], scaled, out=values[start : start + step])
+        if kernel == "poly":
+            tile *= tile * tile
+        else:
+            np.tanh(tile, out=tile)
+        tile -= less
+    return values

@@ -7,10 +7,10 @@ data up to a hundred times for each of them.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import combinations
+from itertools import batched, combinations, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
-from tallyhouse.learning.kernels import KERNELS, FeatureMap
+from tallyhouse.learning.kernels import KERNELS, Design, FeatureMap
 from tallyhouse.learning.newton import STEP_FRACTIONS, WARM_START_ROWS, Solver, warm_start
 from tallyhouse.learning.points import MAX_CLASSES, Points
 from tallyhouse.learning.tuning import MAX_FOLDS, Scores, Search, score_settings
@@ -29,6 +29,7 @@ from tallyhouse.runtime import collect_bounded
 NARROWING = 8
 FIRST_SMOOTHING = 0.25
 MAX_PASSES = 500
+SOLVERS_PER_PRODUCT = 16
 # Rows just outside the parabola get up to this share of its curvature, or steps would overshoot into them.
 SHOULDER = 0.06
 
@@ -92,10 +93,10 @@ class SvmModel:
         """The label that wins most of its pairs, the smallest on ties. A model without rows is always wrong."""
         if not self.labels:
             return np.full(len(points), np.iinfo(np.int32).min)
-        design = self.feature_map(points)
+        design = self.feature_map.design(points)
         votes = {label: np.zeros(len(points)) for label in self.labels}
         for (first, second), separator in self.separators.items():
-            first_wins = design @ separator.solver.weights >= 0
+            first_wins = design.scores(separator.solver.weights[None])[0] >= 0
             votes[first] += first_wins
             votes[second] += ~first_wins
         return np.array(self.labels, np.int32)[np.argmax(list(votes.values()), axis=0)]
@@ -178,10 +179,15 @@ def _start(kernel: str, fold: int, groups: Sequence[Row], sample: pa.Table, sett
     gamma = 1 / (points.shape[1] * variance) if variance else 1.0
     feature_map = FeatureMap.fit(points[: settings.landmarks], kernel, gamma)
 
-    design, labels, separators = feature_map(points), np.unique(labels).tolist(), {}
+    design, labels, separators = feature_map.design(points), np.unique(labels).tolist(), {}
+
+    def on_sample(signs: np.ndarray, solver: Solver) -> np.ndarray:
+        [scores] = _step_scores(design, [solver])
+        return _hinge_statistics(design, scores, signs, settings.penalty, FIRST_SMOOTHING)[:-1]
+
     for pair in combinations(labels, 2):
-        on_sample = partial(_hinge_statistics, design, _signs(sample["label"].to_numpy(), pair), settings.penalty)
-        start = warm_start(np.zeros(design.shape[1]), 1e-3, lambda solver: on_sample(FIRST_SMOOTHING, solver)[:-1])
+        signs = _signs(sample["label"].to_numpy(), pair)
+        start = warm_start(np.zeros(design.basis.shape[1] + 1), 1e-3, partial(on_sample, signs))
         separators[pair] = Separator(start, settings.tolerance if kernel == "linear" else settings.kernel_tolerance)
     return SvmModel(feature_map, fold, labels, separators)
 
@@ -190,13 +196,15 @@ def _advance_together(train: Points, unfinished: Sequence[tuple[SvmModel, Pair]]
     """Advance these separators by one step each, in a single pass over the training rows."""
 
     def statistics(batch: pa.RecordBatch) -> np.ndarray:
-        parts, previous = [], None
-        for model, pair in unfinished:
-            if model is not previous:
-                rows = batch.filter(batch["fold"].to_numpy() != model.held_out_fold)
-                design, previous = model.feature_map(to_matrix(rows["features"]).reshape(-1, dimensions)), model
-            signs, separator = _signs(rows["label"].to_numpy(), pair), model.separators[pair]
-            parts.append(_hinge_statistics(design, signs, penalty, separator.smoothing, separator.solver))
+        points = to_matrix(batch["features"]).reshape(-1, dimensions)
+        labels, folds, parts = batch["label"].to_numpy(), batch["fold"].to_numpy(), []
+        for _, entries in groupby(unfinished, key=lambda entry: id(entry[0])):
+            (model, *_), pairs = zip(*entries)
+            rows = np.flatnonzero(folds != model.held_out_fold)
+            design = model.feature_map.design(points.take(rows, axis=0))
+            for pair, scores in zip(pairs, _step_scores(design, [model.separators[pair].solver for pair in pairs])):
+                signs, smoothing = _signs(labels[rows], pair), model.separators[pair].smoothing
+                parts.append(_hinge_statistics(design, scores, signs, penalty, smoothing))
         return np.concatenate(parts)
 
     dimensions, separators = train.dimensions, [model.separators[pair] for model, pair in unfinished]
@@ -211,27 +219,33 @@ def _signs(labels: np.ndarray, pair: Pair) -> np.ndarray:
     return (labels == pair[0]).astype(float) - (labels == pair[1])
 
 
+def _step_scores(design: Design, solvers: Sequence[Solver]) -> Iterator[np.ndarray]:
+    """For each solver, the scores of all rows before and after its step."""
+    for some in batched(solvers, SOLVERS_PER_PRODUCT):
+        ends = [end for solver in some for end in (solver.weights, solver.weights + solver.step)]
+        yield from np.split(design.scores(np.array(ends)), len(some))
+
+
 def _hinge_statistics(
-    design: np.ndarray, signs: np.ndarray, penalty: float, smoothing: float, solver: Solver
+    design: Design, scores: np.ndarray, signs: np.ndarray, penalty: float, smoothing: float
 ) -> np.ndarray:
-    """What ``solver`` needs to know about the smoothed hinge loss of these rows, and then the distortion.
+    """What a solver needs to know about the smoothed hinge loss of these rows, and then the distortion.
 
     The hinge is replaced by a parabola within ``smoothing`` of its corner. At the smoothed minimum, the distortion
     is the duality gap of the true problem, so it bounds how far the true objective is from its own minimum.
     """
-    margins = signs * (design @ np.column_stack([solver.weights, solver.weights + solver.step])).T
+    margins = signs * scores
     reach = min(NARROWING * smoothing, FIRST_SMOOTHING)
-    costly = (signs != 0) & (margins.min(axis=0) < 1 + reach)
-    design, signs = design[costly], signs[costly]
+    costly = np.flatnonzero((signs != 0) & (margins.min(axis=0) < 1 + reach))
     before, after = margins[:, costly]
 
     shortfalls = 1 + smoothing - before - STEP_FRACTIONS[:, None] * (after - before)
     slopes = np.clip(shortfalls / (2 * smoothing), 0, 1)
     losses = (slopes * (shortfalls - smoothing * slopes)).sum(axis=1)
-    gradient = -(slopes[0] * signs) @ design
+    gradient = design.total(costly, -slopes[0] * signs[costly])
     near = np.abs(1 - after) < reach
     widths = np.maximum(np.abs(1 - after[near]) / smoothing, 1)
-    bent = design[near] * np.where(widths > 1, SHOULDER**0.5 / widths, 1)[:, None]
+    bent = design.coordinates(costly[near]) * np.where(widths > 1, SHOULDER**0.5 / widths, 1)[:, None]
     curvature = bent.T @ bent / (2 * smoothing)
     distortion = (np.maximum(1 - after, 0) - slopes[0] * (1 - after)).sum()
     return penalty * np.concatenate([losses, gradient, curvature.ravel(), [distortion]])

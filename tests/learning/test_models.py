@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from tallyhouse import runtime
-from tallyhouse.learning import dbscan, kmeans, metrics, newton, svm
+from tallyhouse.learning import dbscan, kernels, kmeans, metrics, newton, svm
 from tallyhouse.learning import points as points_module
 from tallyhouse.learning.distributions import Gaussian, KernelDensity, Parametric
 from tallyhouse.learning.kmeans import fit_kmeans
@@ -225,3 +225,24 @@ def test_a_dense_cell_is_counted_and_linked_without_comparing_all_its_pairs(monk
     assert sum(compared) < size**2 / 4
     assert min(dbscan._count_at_home(0.25, 5, cell)["at_home"].to_pylist()) >= 5
     assert sum(compared) < size**2 / 3
+
+
+@pytest.mark.parametrize("kernel", kernels.KERNELS)
+def test_only_rows_near_the_margin_get_their_kernel_coordinates(monkeypatch, kernel):
+    def counted(design, chosen):
+        expanded.append(len(chosen))
+        return multiply_out(design, chosen)
+
+    rows, expanded, multiply_out = overlapping_classes(3000), [], kernels.Design.coordinates
+    feature_map, signs = kernels.FeatureMap.fit(rows.features[:16], kernel, 0.1), 1.0 - 2 * rows.labels
+    coordinates, design = feature_map(rows.features), feature_map.design(rows.features)
+    weights = 4 * np.linalg.lstsq(coordinates, signs)[0]
+    monkeypatch.setattr(kernels.Design, "coordinates", counted)
+    found = svm._hinge_statistics(design, design.scores(np.array([weights, weights])), signs, 1.0, 0.25)
+
+    margins = signs * (coordinates @ weights)
+    gradient = -(np.clip((1.25 - margins) / 0.5, 0, 1) * signs) @ coordinates
+    near = coordinates[np.abs(1 - margins) < 0.25]
+    expected = np.r_[gradient, (near.T @ near / 0.5).ravel()]
+    np.testing.assert_allclose(found[len(newton.STEP_FRACTIONS) : -1], expected, rtol=1e-8, atol=1e-8)
+    assert expanded == [len(near)] and len(near) < len(rows) / 4
